@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -130,3 +132,8 @@ def signal_slot(signal: str) -> Column:
 def per_band(*stems: str, bands: tuple[int, ...] = BANDS) -> list[str]:
     """Column names of each stem for every band: `per_band("snr")` is snr1, snr2, snr3."""
     return [f"{stem}{band}" for stem in stems for band in bands]
+
+
+def bands_in(columns: Collection[str], *stems: str) -> tuple[int, ...]:
+    """The bands that have a column of any of these stems among `columns`."""
+    return tuple(band for band in BANDS if any(f"{stem}{band}" in columns for stem in stems))

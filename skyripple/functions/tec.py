@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 SPEED_OF_LIGHT = 299_792_458
 # Electrons per square metre in one TEC unit.
 TEC_UNIT = 1e16
+# The low-cost receivers measure TEC by pairing band 1 with each of these.
+TEC_BANDS = (2, 3)
 
 
 def _hertz(mhz: str) -> str:
@@ -33,3 +35,23 @@ def phase_tec(radians_1: str, radians_2: str, mhz_1: str, mhz_2: str) -> Column:
 def code_tec(metres_1: str, metres_2: str, mhz_1: str, mhz_2: str) -> Column:
     """TEC from two pseudoranges: absolute up to hardware biases, but noisy."""
     return F.expr(f"{_electrons_per_metre(mhz_1, mhz_2)} * (({metres_2}) - ({metres_1}))")
+
+
+def code_tec_columns() -> dict[str, Column]:
+    """`tec_rng12` and `tec_rng13` of a sample."""
+    return {f"tec_rng1{b}": code_tec("rng1", f"rng{b}", "freq_1", f"freq_{b}") for b in TEC_BANDS}
+
+
+def slant_tec_columns() -> dict[str, Column]:
+    """`tec_cph12` and `tec_cph13` of a sample, before any slip repair, and its code TEC."""
+    return {
+        f"tec_cph1{b}": carrier_tec("cph1", f"cph{b}", "freq_1", f"freq_{b}") for b in TEC_BANDS
+    } | code_tec_columns()
+
+
+def fluctuation_tec_columns() -> dict[str, Column]:
+    """`tec12` and `tec13`: TEC from detrended phases, in which the receiver clock cancels."""
+    return {
+        f"tec1{b}": phase_tec("detrended_cph1", f"detrended_cph{b}", "freq_1", f"freq_{b}")
+        for b in TEC_BANDS
+    }

@@ -25,8 +25,9 @@ def measured(column: str) -> Column:
 
 
 def _number(text: str) -> str:
-    parsed = rf"IF({text} RLIKE r'^ *{NUMBER_PATTERN} *\z', try_cast({text} AS DOUBLE), NULL)"
-    return f"nullif(nullif({parsed}, double('inf')), double('-inf'))"
+    value = f"try_cast({text} AS DOUBLE)"
+    is_number = rf"{text} RLIKE r'^ *{NUMBER_PATTERN} *\z' AND abs({value}) < double('inf')"
+    return f"IF({is_number}, {value}, NULL)"
 
 
 def to_number(text: str) -> Column:

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyripple.functions.paths import format_version, level0_path
+from skyripple.functions.times import utc_date
 from skyripple.session import checkpoint
 from skyripple.sources.files import Paths, find_files, with_file_ids
 from skyripple.sources.recordings import LEVEL0_SCHEMA, inspect_recordings, read_level0
-from skyripple.sources.store import KeyedTable, UnitTable
+from skyripple.sources.store import DAY, KeyedTable, UnitTable
 
 QUARANTINE_SCHEMA = "file_id bigint, path string, reason string"
 
@@ -31,7 +32,7 @@ def level0_table(
     return UnitTable(
         spark,
         f"{output_root}/lvl0",
-        LEVEL0_SCHEMA,
+        f"{LEVEL0_SCHEMA}, {DAY} date",
         unit_schema="file_id bigint, path string, output_path string",
         unit_id=["file_id"],
         key=[key],
@@ -56,7 +57,8 @@ def validate(
     catalog: DataFrame | None = None,
 ) -> DataFrame:
     """Check uploads without converting them, and list the unusable ones in a quarantine table."""
-    inspected = inspect_recordings(with_file_ids(find_files(spark, input_root, inputs), catalog))
+    files = with_file_ids(find_files(spark, input_root, inputs), catalog)
+    inspected = checkpoint(inspect_recordings(files))
     KeyedTable(spark, quarantine_root, QUARANTINE_SCHEMA, ["path"]).upsert(rejects(inspected))
     return inspected.select("file_id", "path", "version", "status", "n_records", "tail_bytes")
 
@@ -69,15 +71,18 @@ def convert_files(files: DataFrame, table: UnitTable, overwrite: bool = False) -
     that are stored for the file's output afterwards.
     """
     files = checkpoint(files.withColumn("output_path", level0_path("path")))
-    inspected = inspect_recordings(
-        files if overwrite else files.join(table.units(), table.key, "left_anti")
-    ).withColumn("output_path", level0_path("path"))
-    twins = f"PARTITION BY coalesce({table.key[0]}, path)"
-    inspected = inspected.withColumn(
-        "source", F.expr(f"min(IF(status = 'ok', path, NULL)) OVER ({twins})")
+    pending = files if overwrite else files.join(table.units(), table.key, "left_anti")
+    # Of the files that would make the same output, the first sound one is its source.
+    source = f"min(IF(status = 'ok', path, NULL)) OVER (PARTITION BY nvl({table.key[0]}, path))"
+    inspected = checkpoint(
+        inspect_recordings(pending)
+        .withColumn("output_path", level0_path("path"))
+        .withColumn("source", F.expr(source))
     )
-    chosen = inspected.where("path = source")
-    table.replace(chosen, read_level0(chosen), rejects(inspected))
+    if not inspected.isEmpty():
+        sources = inspected.where("path = source")
+        rows = read_level0(sources).withColumn(DAY, utc_date("datetime"))
+        table.replace(sources, rows, rejects(inspected))
 
     attempts = inspected.where("source IS NULL OR path <= source").selectExpr(
         "path", "IF(status = 'ok', 'converted', 'failed') AS status", "nullif(status, 'ok') AS reason"

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyripple.jobs.process import LEVEL3_SCHEMA
-from skyripple.operators.phase import PhaseChain, PhaseSettings
+from skyripple.jobs.process import LEVEL3_SCHEMA, PRODUCT_ORDER
+from skyripple.operators.phase import STANDARD, PhaseChain, PhaseSettings
 from skyripple.operators.products import minute_products
 from skyripple.operators.skew import broadcast_if_small
 from skyripple.session import checkpoint
-from skyripple.sources.store import UnitTable, greatest_per_key
+from skyripple.sources.store import UnitTable, by_day, greatest_per_key
 from skyripple.sources.tables import SCHEMAS
 
 # Deliveries of one path are versions of one recording, in this order.
@@ -25,7 +25,9 @@ def delivered_table(spark: SparkSession, root: str) -> UnitTable:
 
 def deliveries_of(observations: DataFrame, recordings: DataFrame) -> DataFrame:
     """The recordings that have level-0 records."""
-    return recordings.join(observations.select("file_id").distinct(), "file_id", "left_semi")
+    lowest, highest = recordings.selectExpr("min(file_id)", "max(file_id)").first()
+    stored = observations.where(F.col("file_id").between(lowest, highest)).select("file_id")
+    return recordings.join(stored.distinct(), "file_id", "left_semi")
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def merge_deliveries(
     table: UnitTable,
     deliveries: DataFrame,
     observations: DataFrame,
-    settings: PhaseSettings = PhaseSettings(),
+    settings: PhaseSettings = STANDARD,
 ) -> int:
     """Process the deliveries that are newer than what the table holds for their path.
 
@@ -58,5 +60,6 @@ def merge_deliveries(
         # Ids grow with time, so the range lets the scan skip most of a large archive.
         in_range = observations.where(f"file_id BETWEEN {lowest} AND {highest}")
         chain = PhaseChain(in_range.join(lookup, "file_id", "left_semi"), settings)
-        table.replace(fresh, minute_products(chain).join(lookup, "file_id"))
+        products = minute_products(chain).join(lookup, "file_id")
+        table.replace(fresh, by_day(products, "minbin", *PRODUCT_ORDER))
     return n_fresh

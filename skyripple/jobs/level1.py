@@ -46,7 +46,7 @@ def write_level1(
     files = checkpoint(with_file_ids(find_files(spark, input_root, inputs), catalog))
     is_binary = format_version("path").isin(*BINARY_LAYOUTS)
     is_input = (F.col("path").endswith(".bin.zip") & is_binary).eqNullSafe(True)
-    inspected = inspect_recordings(files.where(is_input))
+    inspected = checkpoint(inspect_recordings(files.where(is_input)))
     skipped = files.where(~is_input).selectExpr("file_id", "path", "'skipped' AS reason")
 
     # The records are counted per series and then processed; inflating them once is cheaper.

@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import pyarrow as pa
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyripple.operators.minutes import distinct_minutes
-from skyripple.session import MAX_GROUP_ROWS, checkpoint
+from skyripple.session import checkpoint
 
 FEATURES = ("s4", "sig_phi_l1", "tau", "elev")
 PLAUSIBLE = """elev BETWEEN 0 AND 90 AND s4 BETWEEN 0 AND 2 AND sig_phi_l1 BETWEEN 0 AND 2
     AND tau IS NOT NULL"""
 
+Point = Sequence[float]
+
 _SCALED = [f"z_{name}" for name in FEATURES]
+_POINTS_PER_TASK = 250_000
 _MAX_STARTS = 20
 
 
-def _scaling(rows: DataFrame) -> tuple[int, dict[str, tuple[float, float]]]:
+def _scaling(rows: DataFrame) -> tuple[int, dict[str, list[float]]]:
     """The row count, and each feature's mean and standard deviation (0 if it is constant)."""
     moments = (
         f"array(nvl(avg({name}), 0), IF(min({name}) < max({name}), stddev_pop({name}), 0))"
@@ -30,29 +35,36 @@ def _scaling(rows: DataFrame) -> tuple[int, dict[str, tuple[float, float]]]:
     return n_rows, dict(zip(FEATURES, scales))
 
 
-def _fit(scaled: DataFrame, n_rows: int, k: int, seed: int) -> KMeansModel:
+def _find_centres(scaled: DataFrame, n_rows: int, k: int, seed: int) -> list[Point]:
     # Seeding samples by position, so a layout that depends only on the values makes it repeatable.
-    n_partitions = math.ceil(n_rows / MAX_GROUP_ROWS.get(scaled.sparkSession))
     points = checkpoint(
-        scaled.groupBy(*_SCALED)
+        scaled.repartition(math.ceil(n_rows / _POINTS_PER_TASK), *FEATURES)
+        .groupBy(*FEATURES, *_SCALED)
         .count()
-        .repartition(n_partitions, *_SCALED)
-        .sortWithinPartitions(*_SCALED)
+        .sortWithinPartitions(*FEATURES)
         .select(array_to_vector(F.array(*_SCALED)).alias("features"), "count")
     )
-    wanted = min(k, points.count())
+    few = points.take(k + 1)
+    if len(few) <= k:
+        return [point.features for point in few]
     for start in range(_MAX_STARTS):
-        seeding = "random" if start else "k-means||"
-        model = KMeans(k=k, seed=seed + start, initMode=seeding, maxIter=300, weightCol="count").fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-            return model
+        kmeans = KMeans(k=k, seed=seed + start, maxIter=300, weightCol="count")
+        model = kmeans.setInitMode("random" if start else "k-means||").fit(points)
+        if min(model.summary.clusterSizes) > 0:
+            return model.clusterCenters()
     raise RuntimeError(f"k-means left a cluster empty in each of {_MAX_STARTS} starts")
 
 
+def _distances(points: Sequence[Point]) -> str:
+    """SQL for the array of a row's distances from each of the points."""
+    squares = ([f"pow({z} - {float(x)!r}D, 2)" for z, x in zip(_SCALED, point)] for point in points)
+    return "array(" + ", ".join(f"sqrt({' + '.join(terms)})" for terms in squares) + ")"
+
+
 def cluster_conditions(minutes: DataFrame, model_path: str, k: int = 4, seed: int = 0) -> DataFrame:
     """Each plausible minute's `cluster`, numbered by rising mean S4, and `distance` from its mean.
 
-    Features are standardised. The centres and the scaling are stored as Parquet at a new path.
+    Features are standardised. The scaling and the clusters' means are stored at a new path.
     """
     key = ["file_id", "minbin", "prn"]
     rows = checkpoint(distinct_minutes(minutes, PLAUSIBLE, *FEATURES))
@@ -60,25 +72,25 @@ def cluster_conditions(minutes: DataFrame, model_path: str, k: int = 4, seed: in
     if not n_rows:
         return rows.selectExpr(*key, "0 AS cluster", "0D AS distance")
 
-    scaled = rows.selectExpr(
-        *key,
-        *(
-            f"({name} - {mean!r}D) / {spread!r}D AS z_{name}" if spread else f"0D AS z_{name}"
+    scaled = rows.withColumns(
+        {
+            f"z_{name}": F.expr(f"({name} - {mean!r}D) / {spread!r}D" if spread else "0D")
             for name, (mean, spread) in scaling.items()
-        ),
+        }
     )
-    model = _fit(scaled, n_rows, k, seed)
-    assigned = model.transform(scaled.withColumn("features", array_to_vector(F.array(*_SCALED))))
-
-    means = assigned.groupBy("prediction").agg(*(F.avg(f"z_{n}").alias(f"centre_{n}") for n in FEATURES))
-    by_s4 = F.sort_array(F.collect_list(F.struct(*means.columns[1:], "prediction")))
-    means.agg(by_s4.alias("centres")).select(F.posexplode("centres")).selectExpr(
-        "pos AS cluster",
-        "col.*",
-        *(f"{mean!r}D AS mean_{name}" for name, (mean, _) in scaling.items()),
-        *(f"{spread!r}D AS stddev_{name}" for name, (_, spread) in scaling.items()),
-    ).write.parquet(model_path)
-
-    squares = " + ".join(f"pow(z_{name} - centre_{name}, 2)" for name in FEATURES)
-    centres = F.broadcast(rows.sparkSession.read.parquet(model_path))
-    return assigned.join(centres, "prediction").selectExpr(*key, "cluster", f"sqrt({squares}) AS distance")
+    assigned = scaled.withColumn("away", F.expr(_distances(_find_centres(scaled, n_rows, k, seed))))
+    assigned = assigned.withColumn("centre", F.expr("array_position(away, array_min(away))"))
+    means = assigned.groupBy("centre").agg(F.array(*map(F.avg, _SCALED)).alias("mean"))
+    clusters = means.orderBy("mean").take(k)
+
+    model = [
+        {"cluster": number, "feature": name, "centre": centre, "mean": mean, "stddev": spread}
+        for number, cluster in enumerate(clusters)
+        for centre, (name, (mean, spread)) in zip(cluster.mean, scaling.items())
+    ]
+    rows.sparkSession.createDataFrame(pa.Table.from_pylist(model)).coalesce(1).write.parquet(model_path)
+
+    by_s4 = ", ".join(str(cluster.centre) for cluster in clusters)
+    numbered = assigned.withColumn("cluster", F.expr(f"int(array_position(array({by_s4}), centre)) - 1"))
+    distance = f"{_distances([cluster.mean for cluster in clusters])}[cluster] AS distance"
+    return numbered.selectExpr(*key, "cluster", distance)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from skyripple.operators.observations import IN_RECORD_ORDER, samples_of
+from skyripple.operators.observations import IN_RECORD_ORDER, longest_series, samples_of
 from skyripple.operators.series import Series, before, per_series
 from skyripple.operators.skew import broadcast_if_small
 from skyripple.session import checkpoint
@@ -108,7 +108,8 @@ def fit_doppler(observations: DataFrame) -> DataFrame:
     samples = samples_of(observations).selectExpr(
         "file_id", "prn", "rec_no", "unix_micros(datetime) AS at_us", "cph1"
     )
-    return per_series(samples, IN_RECORD_ORDER, _fit_whole, _fit_split).selectExpr(
+    longest = longest_series(observations)
+    return per_series(samples, IN_RECORD_ORDER, _fit_whole, _fit_split, longest).selectExpr(
         *("file_id", "prn", "n_steps"),
         *(f"c[{power}] AS {name}" for power, name in enumerate(_COEFFICIENTS)),
         "loss",

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +17,7 @@ HORIZON_MINUTES = 5
 HISTORY_MINUTES = 10
 
 _SCALE = "ln(least(greatest({}, 0.01D), 2D))"
-_RECENT = f"""OVER (PARTITION BY file_id, prn, day ORDER BY at_us
-    RANGE BETWEEN {{}} PRECEDING AND CURRENT ROW)"""
+_RECENT = "OVER (PARTITION BY file_id, prn, day ORDER BY at_us RANGE {} PRECEDING)"
 _HISTORY = _RECENT.format(HISTORY_MINUTES * MINUTE_US)
 # Everything here is known by the end of the example's own minute.
 _FEATURES = {
@@ -65,18 +62,19 @@ def link_features(minutes: DataFrame) -> DataFrame:
     )
 
 
+def _with_vector(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("features", array_to_vector(F.array(*_FEATURES)))
+
+
 def train(examples: DataFrame, model_path: str) -> None:
     """Fit a logistic regression to labelled examples and save it at a new path."""
-    stages = [
-        VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
-        LogisticRegression(regParam=1e-3, tol=1e-5, family="binomial"),
-    ]
-    Pipeline(stages=stages).fit(examples).save(model_path)
+    regression = LogisticRegression(regParam=1e-3, tol=1e-5, family="binomial")
+    regression.fit(_with_vector(examples)).save(model_path)
 
 
 def predict(examples: DataFrame, model_path: str) -> DataFrame:
     """Add the saved model's `probability` of scintillation at the horizon."""
-    scored = PipelineModel.load(model_path).transform(examples)
+    scored = LogisticRegressionModel.load(model_path).transform(_with_vector(examples))
     return scored.select(*examples.columns, vector_to_array("probability")[1].alias("probability"))
 
 

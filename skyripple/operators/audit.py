@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from skyripple.functions.gnss import system_letter
 from skyripple.functions.times import SECOND_US, floor_time, micros_between, utc_date
 from skyripple.functions.values import measured
+from skyripple.operators import clock
 from skyripple.operators.observations import (
     GAP_SECONDS,
     IN_RECORD_ORDER,
     IN_TIME_ORDER,
     label,
+    longest_series,
     samples_of,
 )
 from skyripple.operators.phase import PhaseChain
@@ -95,7 +97,7 @@ def sample_intervals(observations: DataFrame) -> DataFrame:
         )
 
     samples = samples_of(observations).select("file_id", "prn", "datetime", "rec_no")
-    return per_series(samples, IN_TIME_ORDER, summarize)
+    return per_series(samples, IN_TIME_ORDER, summarize, longest=longest_series(observations))
 
 
 def monthly_coverage(observations: DataFrame) -> DataFrame:
@@ -126,7 +128,7 @@ def glonass_clock_slices(chain: PhaseChain, slice_seconds: int = 10) -> DataFram
     """Spread of each GLONASS satellite's phase per short slice, less the clock at nominal scale."""
     bands = tuple(_NOMINAL_MHZ)
     return (
-        chain.with_unrated(chain.clock_free(bands))
+        chain.with_unrated(chain.select("prn", "clock_term", *clock.inputs(bands)))
         .where("startswith(prn, 'R') AND elev > 0")
         .groupBy("file_id", "prn", floor_time("datetime", slice_seconds).alias("slice_start"))
         .agg(

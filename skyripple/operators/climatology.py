@@ -15,7 +15,7 @@ from skyripple.operators.minutes import (
     enrich_minutes,
 )
 from skyripple.operators.series import Series, before, per_series, running_sum
-from skyripple.operators.skew import with_median_inputs
+from skyripple.operators.skew import prepare_medians
 from skyripple.operators.stations import with_stations
 from skyripple.session import checkpoint
 
@@ -39,17 +39,14 @@ def occurrence_by_dip_and_hour(
             *("station_id", "s4", "sig_phi_l1"),
         )
     )
-    return (
-        with_median_inputs(links, group, ["s4", "sig_phi_l1"])
-        .groupBy(*group)
-        .agg(
-            F.count("*").alias("n_minutes"),
-            F.expr("bigint(size(collect_set(station_id))) AS n_stations"),
-            F.expr(f"count_if(s4 > {DISTURBED_S4}) AS n_disturbed"),
-            F.expr(f"count_if(s4 > {DISTURBED_S4}) / count(*) AS occurrence"),
-            F.median("s4_central").alias("s4_median"),
-            F.median("sig_phi_l1_central").alias("sig_phi_median"),
-        )
+    links, median = prepare_medians(links, group, ["s4", "sig_phi_l1"])
+    return links.groupBy(*group).agg(
+        F.count("*").alias("n_minutes"),
+        F.count_distinct("station_id").alias("n_stations"),
+        F.expr(f"count_if(s4 > {DISTURBED_S4}) AS n_disturbed"),
+        F.expr(f"count_if(s4 > {DISTURBED_S4}) / count(*) AS occurrence"),
+        F.expr(median["s4"]).alias("s4_median"),
+        F.expr(median["sig_phi_l1"]).alias("sig_phi_median"),
     )
 
 
@@ -121,18 +118,15 @@ def sky_profile(minutes: DataFrame, recordings: DataFrame, stations: DataFrame)
             "s4",
         )
     )
-    baseline = (
-        with_median_inputs(links, ["station_id"], ["s4"])
-        .groupBy("station_id")
-        .agg(F.median("s4_central").alias("station_median"))
-    )
+    by_station, median = prepare_medians(links, ["station_id"], ["s4"])
+    baseline = by_station.groupBy("station_id").agg(F.expr(median["s4"]).alias("station_median"))
+    by_cell, median = prepare_medians(links, cell, ["s4"])
     return (
-        with_median_inputs(links, cell, ["s4"])
-        .groupBy(*cell)
+        by_cell.groupBy(*cell)
         .agg(
             F.count("*").alias("n_minutes"),
-            F.expr("bigint(size(collect_set(day))) AS n_days"),
-            F.median("s4_central").alias("s4_median"),
+            F.count_distinct("day").alias("n_days"),
+            F.expr(median["s4"]).alias("s4_median"),
         )
         .join(baseline, "station_id")
         .withColumn("excess", F.try_divide("s4_median", "station_median"))

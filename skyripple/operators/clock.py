@@ -6,54 +6,53 @@ samples per satellite and minute, which bounds every group below.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MEDIAN_OF_VOTES = "(get(_votes, (size(_votes) - 1) DIV 2) + get(_votes, size(_votes) DIV 2)) / 2"
+from skyripple.functions.gnss import per_band
+
+
+def inputs(bands: tuple[int, ...]) -> list[str]:
+    """The columns that it takes to estimate the clock from, or remove it from, these bands."""
+    return ["file_id", "datetime", "elev", *per_band("detrended_cph", "freq_", bands=bands)]
 
 
-def _votes(bands: Sequence[int], min_elevation: float, over: str = "") -> str:
-    """An epoch's sorted phases per MHz. `elev < 90` also leaves out wrapped negative angles."""
+def _with_votes(detrended: DataFrame, bands: tuple[int, ...], min_elevation: float) -> DataFrame:
+    """One row per sample and band, with the phase per MHz if it counts towards the clock.
+
+    `elev < 90` also leaves out satellites below the horizon, whose stored elevation is wrapped.
+    """
     usable = f"elev > {min_elevation} AND elev < 90"
-    lists = (
-        f"collect_list(IF({usable}, detrended_cph{band} / freq_{band}, NULL)) {over}"
-        for band in bands
-    )
-    return f"sort_array(concat({', '.join(lists)})) AS _votes"
+    votes = ", ".join(f"IF({usable}, detrended_cph{band} / freq_{band}, NULL)" for band in bands)
+    return detrended.selectExpr("*", f"posexplode(array({votes})) AS (_vote_no, _vote)")
 
 
-def clock_by_epoch(detrended: DataFrame, bands: Sequence[int], min_elevation: float) -> DataFrame:
+def clock_by_epoch(detrended: DataFrame, bands: tuple[int, ...], min_elevation: float) -> DataFrame:
     """Per file and epoch, `clock_term`: the median over `n_values` phases, in radians per MHz."""
+    # An epoch's satellites come from different tasks, so aggregating first would reduce nothing.
     return (
-        detrended.groupBy("datetime", "file_id")
-        .agg(F.expr(_votes(bands, min_elevation)))
-        .selectExpr(
-            "file_id",
-            "datetime",
-            "bigint(size(_votes)) AS n_values",
-            f"{_MEDIAN_OF_VOTES} AS clock_term",
-        )
+        _with_votes(detrended.repartition("datetime", "file_id"), bands, min_elevation)
+        .groupBy("datetime", "file_id")
+        .agg(F.count("_vote").alias("n_values"), F.median("_vote").alias("clock_term"))
+        .select("file_id", "datetime", "n_values", "clock_term")
     )
 
 
-def with_clock(detrended: DataFrame, bands: Sequence[int], min_elevation: float) -> DataFrame:
+def with_clock(detrended: DataFrame, bands: tuple[int, ...], min_elevation: float) -> DataFrame:
     """Add its epoch's `clock_term` to every sample.
 
     The rows are shuffled by file and minute, so that grouping them by satellite and minute (or
     second) afterwards moves no data.
     """
-    epoch = "OVER (PARTITION BY datetime, file_id, minbin)"
     return (
-        detrended.repartition("file_id", "minbin")
-        .selectExpr("*", _votes(bands, min_elevation, epoch))
-        .withColumn("clock_term", F.expr(_MEDIAN_OF_VOTES))
-        .drop("_votes")
+        _with_votes(detrended.repartition("file_id", "minbin"), bands, min_elevation)
+        .selectExpr("*", "median(_vote) OVER (PARTITION BY datetime, file_id, minbin) AS clock_term")
+        .where("_vote_no = 0")
+        .drop("_vote_no", "_vote")
     )
 
 
-def remove_clock(rows: DataFrame, bands: Sequence[int]) -> DataFrame:
+def remove_clock(rows: DataFrame, bands: tuple[int, ...]) -> DataFrame:
     """Add `detrended_noclk_cph<band>`: detrended phase less the clock at that band's frequency."""
     return rows.selectExpr(
         "*",

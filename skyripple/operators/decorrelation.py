@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from skyripple.functions.indices import linear_power
-from skyripple.operators.observations import MINUTE_KEY, samples_of
+from skyripple.operators.observations import MINUTE_KEY, longest_series, samples_of
 from skyripple.operators.series import Series, SplitSeries, per_series, running_sum
 from skyripple.session import checkpoint
 
@@ -118,5 +118,6 @@ def snr_decorrelation(observations: DataFrame, time_per_lag: float | None = None
     """Per file, satellite and minute: the decorrelation lag and time `tau` of `n` band-1 powers."""
     samples = samples_of(observations).select(*MINUTE_KEY, "rec_no", "snr1")
     minute = Series(tuple(MINUTE_KEY), ("rec_no",))
-    lags = per_series(samples, minute, _lags_of_whole_minutes, _lags_of_split_minutes)
+    at_most = longest_series(observations)
+    lags = per_series(samples, minute, _lags_of_whole_minutes, _lags_of_split_minutes, at_most)
     return lags.withColumn("tau", decorrelation_time("lag_samples", "n", time_per_lag))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from skyripple.operators.series import ColumnReader, Series
+from skyripple.operators.series import ColumnReader, Series, SplitSeries
 
 # Phase is detrended by the customary sixth-order filter with a cut-off of 0.1 Hz.
 DETREND_ORDER = 6
@@ -73,25 +74,28 @@ def memory_seconds(cutoff_hz: float) -> int:
 def high_pass(
     rows: DataFrame,
     series: Series,
-    column: str,
-    into: str,
+    columns: Sequence[str],
     fs: int | str,
     cutoff_hz: float = DETREND_CUTOFF_HZ,
 ) -> DataFrame:
-    """Replace `column` by its detrended version `into`: zero state, one step per non-null row.
+    """Replace each column by its detrended version: from zero state, one step per non-null value.
 
     `fs` is the sampling rate in Hz or the name of a column that holds it.
     """
+    if isinstance(series, SplitSeries) and len(columns) > 1:
+        # The filter's reach is counted in values, and each column has gaps of its own.
+        for name in columns:
+            rows = high_pass(rows, series, [name], fs, cutoff_hz)
+        return rows
 
     def kernel(read: ColumnReader) -> dict[str, np.ndarray]:
-        rate = read(fs)[0] if isinstance(fs, str) else fs
-        return {into: detrending_filter(rate, cutoff_hz).run(read(column))}
+        detrend = detrending_filter(read(fs)[0] if isinstance(fs, str) else fs, cutoff_hz)
+        return {name: detrend.run(read(name)) for name in columns}
 
     return series.apply(
         rows,
         kernel,
-        adds=f"{into} double",
-        drops=[column],
+        adds=", ".join(f"{name} double" for name in columns),
         reach=f"{fs} * {memory_seconds(cutoff_hz)}",
-        active=f"{column} IS NOT NULL",
+        active=" OR ".join(f"{name} IS NOT NULL" for name in columns),
     )

@@ -15,6 +15,7 @@ from skyripple.functions.gnss import BANDS, per_band
 from skyripple.functions.times import floor_time
 from skyripple.functions.values import measured, present
 from skyripple.operators.series import Series
+from skyripple.operators.skew import largest_group
 
 # Late in a GPS week several samples share a timestamp, so only rec_no tells their true order.
 IN_RECORD_ORDER = Series(keys=("file_id", "prn"), order=("rec_no",))
@@ -79,6 +80,11 @@ def samples_of(observations: DataFrame) -> DataFrame:
     return normalize(observations.where(has_satellite_name(observations)))
 
 
+def longest_series(observations: DataFrame) -> int:
+    """The most records of one file and satellite, counted without labelling them."""
+    return largest_group(observations, ["file_id", "cons", "svid"])
+
+
 def stack_bands(rows: DataFrame, keep: list[str], **stems: str) -> DataFrame:
     """One row per row and band; `snr="snr"` makes a column snr out of snr1, snr2 and snr3."""
     values = ", ".join(

@@ -22,10 +22,19 @@ from skyripple.operators.observations import (
     has_satellite_name,
     is_unidentified,
     label,
+    longest_series,
     samples_of,
 )
 from skyripple.operators.resample import expand_ticks
-from skyripple.operators.series import Series, after, backfill, before, per_series, running_sum
+from skyripple.operators.series import (
+    Series,
+    Work,
+    after,
+    backfill,
+    before,
+    per_series,
+    running_sum,
+)
 from skyripple.operators.slips import flag_slips
 from skyripple.session import checkpoint
 
@@ -89,32 +98,43 @@ def repair_by_bin_medians(rows: DataFrame, series: Series, threshold: float) ->
     )
 
 
-def _usable_radians(band: int) -> Column:
-    return F.expr(f"IF(snr1 IS NULL, NULL, 2 * pi() * cph{band})")
+def detrend_by_bin_medians(rows: DataFrame, series: Series, threshold: float, fs: int) -> DataFrame:
+    """Replace `radians` by `slip` and by `dphi`, the repaired phase after the high-pass."""
+    rows = repair_by_bin_medians(rows, series, threshold).withColumnRenamed("repaired", "dphi")
+    return high_pass(rows, series, ["dphi"], fs)
 
 
-def _band_one(observations: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    return samples_of(observations).select(*_RECORD, *keep, _usable_radians(1).alias("radians"))
+def _usable_radians(band: int) -> Column:
+    return F.expr(f"IF(snr1 IS NULL, NULL, 2 * pi() * cph{band})")
 
 
-def _repair_epochs(rows: DataFrame, series: Series) -> DataFrame:
-    usable = series.drop_repeats(rows).where("radians IS NOT NULL")
-    return repair_by_bin_medians(usable, series, SLIP_THRESHOLD)
+def _per_band_one_series(observations: DataFrame, work: Work, keep: Sequence[str] = ()) -> DataFrame:
+    rows = samples_of(observations).select(*_RECORD, *keep, _usable_radians(1).alias("radians"))
+    return per_series(rows, IN_TIME_ORDER, work, longest=longest_series(observations))
 
 
-def _detrend_epochs(rows: DataFrame, series: Series) -> DataFrame:
-    return high_pass(_repair_epochs(rows, series), series, "repaired", "dphi", FILTER_RATE_HZ)
+def _usable_epochs(rows: DataFrame, series: Series) -> DataFrame:
+    return series.drop_repeats(rows).where("radians IS NOT NULL")
 
 
 def repaired_phase(observations: DataFrame) -> DataFrame:
     """`slip` and `repaired` band-1 phase of each satellite and epoch with phase and strength."""
-    repaired = per_series(_band_one(observations), IN_TIME_ORDER, _repair_epochs)
-    return repaired.select("file_id", "prn", "datetime", "rec_no", "slip", "repaired")
+
+    def repair(rows: DataFrame, series: Series) -> DataFrame:
+        rows = repair_by_bin_medians(_usable_epochs(rows, series), series, SLIP_THRESHOLD)
+        return rows.select("file_id", "prn", "datetime", "rec_no", "slip", "repaired")
+
+    return _per_band_one_series(observations, repair)
 
 
 def detrended_phase(observations: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The rows of `repaired_phase` with their high-passed phase `dphi` and the columns `keep`."""
-    return per_series(_band_one(observations, keep), IN_TIME_ORDER, _detrend_epochs)
+
+    def detrend(rows: DataFrame, series: Series) -> DataFrame:
+        epochs = _usable_epochs(rows, series)
+        return detrend_by_bin_medians(epochs, series, SLIP_THRESHOLD, FILTER_RATE_HZ)
+
+    return _per_band_one_series(observations, detrend, keep)
 
 
 def backfilled_phase(
@@ -124,7 +144,7 @@ def backfilled_phase(
     and replaces a slip by the next good step instead of interpolating."""
 
     def repair(rows: DataFrame, series: Series) -> DataFrame:
-        rows = series.drop_repeats(rows).where("radians IS NOT NULL").withColumn("fs", F.lit(fs))
+        rows = _usable_epochs(rows, series).withColumn("fs", F.lit(fs))
         rows = flag_slips(rows, series, {"radians": str(threshold)}).withColumns(
             {
                 "origin": F.expr("IF(radians_step IS NULL, radians, NULL)"),
@@ -135,7 +155,7 @@ def backfilled_phase(
         rows = series.scan(rows, start=running_sum("origin"), travelled=running_sum("step"))
         return rows.selectExpr(*_RECORD, "radians_slip AS slip", "start + travelled AS repaired")
 
-    return per_series(_band_one(observations), IN_TIME_ORDER, repair)
+    return _per_band_one_series(observations, repair)
 
 
 def with_detrended_phases(observations: DataFrame, bands: tuple[int, ...] = (1, 2)) -> DataFrame:
@@ -151,16 +171,14 @@ def with_detrended_phases(observations: DataFrame, bands: tuple[int, ...] = (1,
             rows = repair_by_bin_medians(rows.drop(f"cph{band}"), series, SLIP_THRESHOLD)
             rows = rows.drop("slip").withColumnRenamed("repaired", f"detrended_cph{band}")
         names = per_band("detrended_cph", bands=bands)
-        for name in names:
-            rows = high_pass(rows, series, name, name, FILTER_RATE_HZ)
+        rows = high_pass(rows.drop("snr1"), series, names, FILTER_RATE_HZ)
         rows = series.scan(rows, leader=before(f"IF(leads, struct({', '.join(names)}), NULL)"))
         return rows.selectExpr(*_RECORD, *(f"IF(leads, {n}, leader.{n}) AS {n}" for n in names))
 
     samples = samples_of(observations).select(*_RECORD, "snr1", *per_band("cph", bands=bands))
     others = observations.where(~has_satellite_name(observations) | is_unidentified(observations))
-    return per_series(samples, IN_TIME_ORDER, detrend).unionByName(
-        label(others).select(*_RECORD), allowMissingColumns=True
-    )
+    detrended = per_series(samples, IN_TIME_ORDER, detrend, longest=longest_series(observations))
+    return detrended.unionByName(label(others).select(*_RECORD), allowMissingColumns=True)
 
 
 def median_phase(detrended: DataFrame) -> DataFrame:
@@ -222,13 +240,12 @@ def sigma_phi_about_median(observations: DataFrame) -> DataFrame:
     def detrend(rows: DataFrame, series: Series) -> DataFrame:
         rows = series.spread(series.mark_first(rows, "leads"), ["datetime"], weight="count(*)")
         rows = rows.where("leads AND radians IS NOT NULL").drop("leads")
-        rows = repair_by_bin_medians(rows, series, SLIP_THRESHOLD)
-        return high_pass(rows, series, "repaired", "dphi", FILTER_RATE_HZ)
+        return detrend_by_bin_medians(rows, series, SLIP_THRESHOLD, FILTER_RATE_HZ)
 
     median = "percentile(dphi, 0.5, weight) OVER (PARTITION BY datetime, file_id)"
     mean, square = (f"sum(weight * {x}) / sum(weight)" for x in ("residual", "residual * residual"))
     return (
-        per_series(_band_one(observations), IN_TIME_ORDER, detrend)
+        _per_band_one_series(observations, detrend)
         .where("dphi IS NOT NULL")
         .withColumns({"residual": F.expr(f"dphi - {median}"), "minbin": floor_time("datetime", 60)})
         .groupBy(*MINUTE_KEY)

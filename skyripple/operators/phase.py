@@ -6,49 +6,25 @@ ordered steps, and by file and minute for the clock.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyripple.functions.gnss import BANDS, per_band
-from skyripple.functions.tec import carrier_tec
+from skyripple.functions.gnss import bands_in, per_band
+from skyripple.functions.tec import slant_tec_columns
 from skyripple.functions.times import floor_time
 from skyripple.operators import clock
-from skyripple.operators.edges import mask_edges, near_breaks
-from skyripple.operators.filters import DETREND_CUTOFF_HZ, detrending_filter, high_pass
+from skyripple.operators.filters import DETREND_CUTOFF_HZ
 from skyripple.operators.observations import GAP_SECONDS, IN_RECORD_ORDER, samples_of, stack_bands
+from skyripple.operators.phase_steps import OrderedSteps
 from skyripple.operators.rates import profile_files
-from skyripple.operators.series import (
-    ColumnReader,
-    Series,
-    Work,
-    interpolate,
-    per_series,
-    running_sum,
-)
+from skyripple.operators.series import per_series
 from skyripple.operators.skew import broadcast_if_small
-from skyripple.operators.slips import (
-    fill_gaps,
-    find_slips,
-    flag_slips,
-    is_hopeless,
-    rebuild_without_slips,
-    remove_slips,
-)
 from skyripple.session import checkpoint
 
-# Band 1 is paired with these bands to measure TEC.
-TEC_BANDS = (2, 3)
-CARRIER_TEC_COLUMNS = [f"tec_cph1{band}" for band in TEC_BANDS]
-# Slip threshold of carrier TEC, in electrons per square metre.
-TEC_SLIP_THRESHOLD = 1
-
-_SAMPLE_KEY = ["file_id", "rec_no", "prn"]
+SAMPLE_KEY = ["file_id", "rec_no", "prn"]
 
 
 @dataclass(frozen=True)
@@ -66,223 +42,88 @@ class PhaseSettings:
     clock_min_elevation: float = 0
 
 
+STANDARD = PhaseSettings()
+
+
 class PhaseChain:
-    """The stages of phase processing over one set of level-0 records.
+    """Phase processing over one set of level-0 records.
 
-    Creating it profiles the files once. Its stages cover the samples of files with a known rate;
-    the others have no phase products, skip both shuffles, and rejoin through `with_unrated`.
+    Creating it profiles the files once. Only the `rated` samples, of files with a known rate, are
+    processed; the `unrated` ones skip both shuffles and can rejoin through `with_unrated`.
     """
 
-    def __init__(self, observations: DataFrame, settings: PhaseSettings = PhaseSettings()):
+    def __init__(self, observations: DataFrame, settings: PhaseSettings = STANDARD):
         self.observations = observations
         self.settings = settings
         files = profile_files(observations)
-        self.files = checkpoint(files.withColumn("fs", F.lit(settings.fs)) if settings.fs else files)
-        self._n_files, self._longest = self.files.selectExpr(
-            "count(*)", "coalesce(max(longest_series) FILTER (WHERE fs IS NOT NULL), 0)"
+        if settings.fs:
+            files = files.withColumn("fs", F.lit(settings.fs))
+        self.files = checkpoint(files)
+        self.n_files, self.n_without_prn, self._longest = self.files.selectExpr(
+            "count(*)",
+            "coalesce(sum(n_no_prn), 0)",
+            "coalesce(max(longest_series) FILTER (WHERE fs IS NOT NULL), 0)",
         ).first()
         self.samples = samples_of(observations)
-        with_rates = self.with_file_facts(self.samples, "fs", *per_band("threshold_"))
+        with_rates = self.samples.join(self._file_facts(), "file_id")
         self.rated = with_rates.where("fs IS NOT NULL")
         self.unrated = with_rates.where("fs IS NULL")
 
-    def with_file_facts(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add columns of `files` to rows that were derived from these recordings."""
-        facts = self.files.select("file_id", *columns)
-        return rows.join(broadcast_if_small(facts, self._n_files), "file_id")
+    def select(self, *columns: str) -> DataFrame:
+        """These columns of the rated samples, running only the steps that they need.
 
-    def with_unrated(self, stage: DataFrame) -> DataFrame:
-        """Append the samples of unknown rate to a stage, with null values and false flags."""
-        unrated = self.unrated.select(*(c for c in stage.columns if c in self.unrated.columns))
-        return stage.unionByName(unrated, allowMissingColumns=True).fillna(False)
+        Besides the columns of `normalize`, there are, for each band:
 
-    def repaired(self) -> DataFrame:
-        """One row per sample and tracked band, showing each step of the slip repair.
-
-        `phase` is in radians with gaps `filled`; `repaired` is that phase without its slips,
-        or unchanged if the series was `given_up` for having too many (`n_slips`).
+        * `detrended_cph<band>`: the repaired and high-passed phase, in radians;
+        * `detrended_noclk_cph<band>`: that less the epoch's `clock_term` at the band's frequency;
+        * `cycleslips_cph<band>`: whether the measured phase slipped at this sample;
+        * `edgegap_mask_cph<band>`: whether the sample lies near an edge or a break of tracking;
+        * `tec_cph1<band>`, `tec_rng1<band>`: slip-repaired carrier TEC and code TEC with band 1.
         """
-        rows = self.rated.select(*_SAMPLE_KEY, "fs", *per_band("cph", "threshold_"))
-        wide = self._per_series(rows, _repair_in_one_pass, _repair_stepwise)
-        stems = {name: f"{name}_" for name in _REPAIR_COLUMNS}
-        return stack_bands(wide, _SAMPLE_KEY, **stems).where("phase IS NOT NULL")
-
-    def edge_masks(self) -> DataFrame:
-        """`edgegap_mask_cph<band>` of each sample, without the cost of detrending."""
-        rows = self.rated.select(*_SAMPLE_KEY, "fs", "datetime", *per_band("cph"))
-        gap, pad = self.settings.gap_seconds, self.settings.pad_seconds
-        masked = self._per_series(rows, lambda part, series: mask_edges(part, series, BANDS, gap, pad))
-        return masked.select(*_SAMPLE_KEY, *per_band("edgegap_mask_cph"))
-
-    def carrier_tec(self, keep: Sequence[str] = ()) -> DataFrame:
-        """Slip-repaired `tec_cph12` and `tec_cph13` of each sample, with the columns in `keep`."""
-        rows = _with_carrier_tec(self.rated).select(*_SAMPLE_KEY, "fs", *keep, *CARRIER_TEC_COLUMNS)
-        return self._per_series(rows, _repair_tec_in_one_pass, _repair_tec_stepwise)
-
-    def detrended(
-        self, bands: tuple[int, ...] = BANDS, keep: Sequence[str] = (), tec: bool = False
-    ) -> DataFrame:
-        """`detrended_cph`, `cycleslips_cph` and `edgegap_mask_cph` of each sample and band.
-
-        Time, elevation, frequencies and the sample columns in `keep` ride along. With `tec`, the
-        columns of `carrier_tec` are computed in the same pass.
+        cleaned = bands_in(columns, "detrended_noclk_cph")
+        if not cleaned and "clock_term" not in columns:
+            return self._in_series_order(columns)
+
+        voting, min_elevation = self.settings.clock_bands, self.settings.clock_min_elevation
+        from_clock = ["clock_term", *per_band("detrended_noclk_cph")]
+        needed = [name for name in columns if name not in from_clock]
+        needed += ["minbin", *clock.inputs(voting + cleaned)]
+        clocked = clock.with_clock(self._in_series_order(needed), voting, min_elevation)
+        return clock.remove_clock(clocked, cleaned).select(*columns)
+
+    def with_unrated(self, rated: DataFrame) -> DataFrame:
+        """Append the unrated samples to a selection, with null values and false flags."""
+        unrated = self.unrated.select(*(c for c in rated.columns if c in self.unrated.columns))
+        return rated.unionByName(unrated, allowMissingColumns=True).fillna(False)
+
+    def repair_steps(self, *steps: str) -> DataFrame:
+        """One row per rated sample and tracked `band`, with these results of the slip repair.
+
+        `phase` is in radians, with its gaps `filled`. `repaired` is that phase without each `slip`,
+        or unchanged if the series was `given_up` for having too many (`n_slips`).
         """
-        columns = [*_SAMPLE_KEY, "datetime", "elev", "fs", *keep]
-        columns += per_band("cph", "freq_", "threshold_", bands=bands)
-        rows = self.rated
-        if tec:
-            rows, columns = _with_carrier_tec(rows), columns + CARRIER_TEC_COLUMNS
-        options = {"bands": bands, "settings": self.settings, "tec": tec}
-        return self._per_series(
-            rows.select(*columns),
-            partial(_detrend_in_one_pass, **options),
-            partial(_detrend_stepwise, **options),
-        ).withColumn("minbin", floor_time("datetime", 60))
+        stems = {step: f"{step}_" for step in ("phase", *steps)}
+        bands = stack_bands(self.select(*SAMPLE_KEY, *per_band(*stems.values())), SAMPLE_KEY, **stems)
+        return bands.where("phase IS NOT NULL").select("file_id", "rec_no", "band", "prn", *steps)
 
     def clock(self) -> DataFrame:
         """The clock of every epoch that has a sample; null in files of unknown rate."""
-        bands = self.settings.clock_bands
-        known = clock.clock_by_epoch(self.detrended(bands), bands, self.settings.clock_min_elevation)
+        voting, min_elevation = self.settings.clock_bands, self.settings.clock_min_elevation
+        known = clock.clock_by_epoch(self.select(*clock.inputs(voting)), voting, min_elevation)
         unknown = self.unrated.selectExpr("file_id", "datetime", "0L AS n_values").distinct()
         return known.unionByName(unknown, allowMissingColumns=True)
 
-    def clock_free(
-        self, bands: tuple[int, ...] = BANDS, keep: Sequence[str] = (), tec: bool = False
-    ) -> DataFrame:
-        """The columns of `detrended` plus `clock_term` and `detrended_noclk_cph<band>`."""
-        settings = self.settings
-        detrended = self.detrended(tuple(sorted({*bands, *settings.clock_bands})), keep, tec)
-        clocked = clock.with_clock(detrended, settings.clock_bands, settings.clock_min_elevation)
-        return clock.remove_clock(clocked, bands)
-
-    def _per_series(self, rows: DataFrame, work: Work, split_work: Work | None = None) -> DataFrame:
-        return per_series(rows, IN_RECORD_ORDER, work, split_work, self._longest)
-
-
-def _with_carrier_tec(samples: DataFrame) -> DataFrame:
-    return samples.withColumns(
-        {f"tec_cph1{b}": carrier_tec("cph1", f"cph{b}", "freq_1", f"freq_{b}") for b in TEC_BANDS}
-    )
-
-
-# Series that fit in a task: every ordered step in one Arrow pass.
-
-_REPAIR_COLUMNS = {
-    "filled": "boolean",
-    "phase": "double",
-    "slip": "boolean",
-    "repaired": "double",
-    "n_slips": "bigint",
-    "given_up": "boolean",
-}
-_CARRIER_TEC_SCHEMA = ", ".join(f"{name} double" for name in CARRIER_TEC_COLUMNS)
-
-
-def _repair_band(read: ColumnReader, band: int) -> dict[str, np.ndarray]:
-    cycles = read(f"cph{band}")
-    phase = math.tau * fill_gaps(cycles)
-    slips = find_slips(phase, read("fs")[0], read(f"threshold_{band}")[0])
-    return {
-        "filled": np.isnan(cycles),
-        "phase": phase,
-        "slip": slips,
-        "repaired": remove_slips(phase, slips),
-        "n_slips": np.full(len(slips), slips.sum()),
-        "given_up": np.full(len(slips), is_hopeless(slips)),
-    }
+    def _file_facts(self) -> DataFrame:
+        facts = self.files.select("file_id", "fs", *per_band("threshold_"))
+        return broadcast_if_small(facts, self.n_files)
 
-
-def _repair_tec(read: ColumnReader) -> dict[str, np.ndarray]:
-    return {
-        name: remove_slips(read(name), find_slips(read(name), read("fs")[0], TEC_SLIP_THRESHOLD))
-        for name in CARRIER_TEC_COLUMNS
-    }
-
-
-def _repair_in_one_pass(rows: DataFrame, series: Series) -> DataFrame:
-    def kernel(read: ColumnReader) -> dict[str, np.ndarray]:
-        return {f"{name}_{b}": array for b in BANDS for name, array in _repair_band(read, b).items()}
-
-    adds = ", ".join(f"{name}_{b} {kind}" for name, kind in _REPAIR_COLUMNS.items() for b in BANDS)
-    return series.apply(rows, kernel, adds, drops=["fs", *per_band("cph", "threshold_")])
-
-
-def _repair_tec_in_one_pass(rows: DataFrame, series: Series) -> DataFrame:
-    return series.apply(rows, _repair_tec, _CARRIER_TEC_SCHEMA, drops=["fs"])
-
-
-def _detrend_in_one_pass(
-    rows: DataFrame, series: Series, bands: tuple[int, ...], settings: PhaseSettings, tec: bool
-) -> DataFrame:
-    cutoff_hz, gap, pad = settings.cutoff_hz, settings.gap_seconds, settings.pad_seconds
-
-    def kernel(read: ColumnReader) -> dict[str, np.ndarray]:
-        fs, times = read("fs")[0], read("datetime")
-        detrend = detrending_filter(fs, cutoff_hz)
-        results = _repair_tec(read) if tec else {}
-        for band in bands:
-            repair = _repair_band(read, band)
-            missing = repair["filled"]
-            detrended = detrend.run(repair["repaired"])
-            results[f"detrended_cph{band}"] = np.where(missing, np.nan, detrended)
-            results[f"cycleslips_cph{band}"] = repair["slip"] & ~missing
-            results[f"edgegap_mask_cph{band}"] = near_breaks(times, missing, fs, gap, pad)
-        return results
-
-    adds = [
-        f"detrended_cph{b} double, cycleslips_cph{b} boolean, edgegap_mask_cph{b} boolean"
-        for b in bands
-    ]
-    if tec:
-        adds.append(_CARRIER_TEC_SCHEMA)
-    drops = per_band("cph", "threshold_", bands=bands)
-    return series.apply(rows, kernel, ", ".join(adds), drops)
-
-
-# Split series: the same steps as windows over blocks.
-
-
-def _repair_stepwise(rows: DataFrame, series: Series, bands: tuple[int, ...] = BANDS) -> DataFrame:
-    phases = {f"phase_{band}": band for band in bands}
-    rows = series.scan(rows, position=running_sum("1"))
-    rows = rows.withColumns({name: F.col(f"cph{band}") for name, band in phases.items()})
-    rows = interpolate(rows, series, list(phases), axis="position")
-    rows = rows.withColumns({name: F.expr(f"2 * pi() * {name}") for name in phases})
-    rows = flag_slips(rows, series, {name: f"threshold_{band}" for name, band in phases.items()})
-    rows = rebuild_without_slips(rows, series, list(phases))
-    renamed = {
-        f"{name}_{part}": f"{part}_{band}"
-        for name, band in phases.items()
-        for part in ("slip", "repaired", "n_slips", "given_up")
-    }
-    return (
-        rows.withColumns({f"filled_{band}": F.isnull(f"cph{band}") for band in bands})
-        .withColumnsRenamed(renamed)
-        .drop("position", *(f"{name}_step" for name in phases))
-    )
-
-
-def _repair_tec_stepwise(rows: DataFrame, series: Series) -> DataFrame:
-    thresholds = dict.fromkeys(CARRIER_TEC_COLUMNS, str(TEC_SLIP_THRESHOLD))
-    flagged = flag_slips(series.scan(rows, position=running_sum("1")), series, thresholds)
-    rebuilt = rebuild_without_slips(flagged, series, CARRIER_TEC_COLUMNS)
-    repaired = {name: F.col(f"{name}_repaired") for name in CARRIER_TEC_COLUMNS}
-    return rebuilt.withColumns(repaired).select(*rows.columns)
-
-
-def _detrend_stepwise(
-    rows: DataFrame, series: Series, bands: tuple[int, ...], settings: PhaseSettings, tec: bool
-) -> DataFrame:
-    if tec:
-        rows = _repair_tec_stepwise(rows, series)
-    rows = mask_edges(rows, series, bands, settings.gap_seconds, settings.pad_seconds)
-    rows = _repair_stepwise(rows, series, bands).selectExpr(
-        *rows.columns,
-        *per_band("repaired_", bands=bands),
-        *(f"slip_{b} AND NOT filled_{b} AS cycleslips_cph{b}" for b in bands),
-    )
-    for band in bands:
-        name = f"detrended_cph{band}"
-        rows = high_pass(rows, series, f"repaired_{band}", name, "fs", settings.cutoff_hz)
-        rows = rows.withColumn(name, F.expr(f"IF(cph{band} IS NULL, NULL, {name})"))
-    return rows
+    def _in_series_order(self, columns: Sequence[str]) -> DataFrame:
+        # Spark cannot prune columns through Python, so only what is needed is sent there.
+        wanted = list(dict.fromkeys("datetime" if name == "minbin" else name for name in columns))
+        settings = self.settings
+        steps = OrderedSteps(wanted, settings.cutoff_hz, settings.gap_seconds, settings.pad_seconds)
+        samples = self.rated.withColumns(slant_tec_columns()).select(*steps.inputs)
+        rows = per_series(samples, IN_RECORD_ORDER, steps.in_one_pass, steps.stepwise, self._longest)
+        if "minbin" in columns:
+            rows = rows.withColumn("minbin", floor_time("datetime", 60))
+        return rows.select(*dict.fromkeys(columns))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skyripple.functions.gnss import BANDS, per_band, system_letter
 from skyripple.functions.indices import first_present, sigma_phi
+from skyripple.functions.tec import TEC_BANDS, code_tec_columns, fluctuation_tec_columns
 from skyripple.functions.times import floor_time
 from skyripple.operators.amplitude import (
     ALWAYS_HIGH,
@@ -20,16 +21,20 @@ from skyripple.operators.amplitude import (
     with_s4,
 )
 from skyripple.operators.observations import MINUTE_KEY, has_satellite_name, label, stack_bands
-from skyripple.operators.phase import CARRIER_TEC_COLUMNS, PhaseChain
+from skyripple.operators.phase import PhaseChain
 from skyripple.operators.skew import as_lookup
-from skyripple.operators.tec import code_tec_columns, fluctuation_tec_columns
 
 PHASE_COUNTS = per_band("n_", "n_cycleslip_", "quality_")
 PHASE_INDICES = [*per_band("sigma_phi_"), *PHASE_COUNTS]
 MINUTE_INDICES = [*PHASE_INDICES, *per_band("s4_", "s4_corrected_")]
 
+_INDEX_INPUTS = ("detrended_noclk_cph", "cycleslips_cph", "edgegap_mask_cph")
 _PHASE_FLAGS = per_band("cycleslips_cph", "edgegap_mask_cph")
-_PHASE_VALUES = ["clock_term", *per_band("detrended_cph", "detrended_noclk_cph")]
+_CHAIN_RESULTS = [
+    "clock_term",
+    *per_band("tec_cph1", bands=TEC_BANDS),
+    *per_band("detrended_cph", *_INDEX_INPUTS),
+]
 _OVER_MINUTE = "OVER (PARTITION BY minbin, file_id, prn)"
 
 
@@ -49,10 +54,15 @@ def _with_sigma_phi(moments: DataFrame, bands: tuple[int, ...] = BANDS) -> DataF
     return moments.withColumns(indices).drop(*per_band("phase_mean_", "phase_var_"))
 
 
-def rated_sigma_phi(chain: PhaseChain, *others: Column, bands: tuple[int, ...] = BANDS) -> DataFrame:
-    """`sigma_phi_by_minute` for files of known rate only, with `fs` and any `others` aggregates."""
-    minutes = chain.clock_free(bands).groupBy(*MINUTE_KEY, "fs")
-    return _with_sigma_phi(minutes.agg(*_phase_moments(bands=bands), *others), bands)
+def rated_sigma_phi(chain: PhaseChain, *firsts: str, bands: tuple[int, ...] = BANDS) -> DataFrame:
+    """`sigma_phi_by_minute` for files of known rate, with the first value of each of `firsts`."""
+    passengers = ["rec_no", *firsts] if firsts else []
+    minutes = (
+        chain.select(*MINUTE_KEY, *passengers, *per_band(*_INDEX_INPUTS, bands=bands))
+        .groupBy(*MINUTE_KEY)
+        .agg(*_phase_moments(bands=bands), *map(first_present, firsts))
+    )
+    return _with_sigma_phi(minutes, bands)
 
 
 def sigma_phi_by_minute(chain: PhaseChain) -> DataFrame:
@@ -78,12 +88,11 @@ def _reduce_to_bins(chain: PhaseChain, finer_bins: dict[str, Column]) -> DataFra
         .groupBy(*key, "cons")
         .agg(*(first_present(c) for c in columns if c not in (*key, "cons")), *power_moments())
     )
-    phase_columns = [*CARRIER_TEC_COLUMNS, *fluctuation, *_PHASE_VALUES, *_PHASE_FLAGS]
     derived = (
-        chain.clock_free(tec=True)
+        chain.select(*MINUTE_KEY, "rec_no", "datetime", *per_band("freq_"), *_CHAIN_RESULTS)
         .withColumns(finer_bins | fluctuation)
         .groupBy(*key)
-        .agg(*map(first_present, phase_columns), *_phase_moments())
+        .agg(*map(first_present, [*_CHAIN_RESULTS, *fluctuation]), *_phase_moments())
     )
     # Like the phase products, code TEC is given only for files with a known rate.
     if_rated = {name: F.expr(f"IF(n_1 IS NULL, NULL, {name})") for name in code_tec}
@@ -124,11 +133,12 @@ def full_rate_products(chain: PhaseChain) -> DataFrame:
 
     Records of unknown constellations stay, with nothing attached.
     """
-    samples = with_power(chain.clock_free(keep=per_band("snr")))
+    record = ["file_id", "rec_no", "prn", "datetime", "minbin"]
+    samples = with_power(chain.select(*record, *per_band("snr", *_INDEX_INPUTS)))
     rated = samples.select("*", *_phase_moments(_OVER_MINUTE), *power_moments(_OVER_MINUTE))
     # Minutes of unknown rate can be of any size, so they are aggregated and joined back instead.
     unrated = (
-        chain.unrated.select("rec_no", "datetime", *MINUTE_KEY)
+        chain.unrated.select(*record)
         .join(as_lookup(s4_of_samples(chain.unrated)), MINUTE_KEY)
         .selectExpr("*", *(f"0 AS {name}" for name in PHASE_COUNTS))
     )
@@ -139,11 +149,7 @@ def full_rate_products(chain: PhaseChain) -> DataFrame:
         with_s4(_with_sigma_phi(rated))
         .unionByName(unrated, allowMissingColumns=True)
         .unionByName(unnamed, allowMissingColumns=True)
-        .select(
-            *("file_id", "rec_no", "prn", "datetime", "minbin"),
-            *per_band("detrended_noclk_cph"),
-            *MINUTE_INDICES,
-        )
+        .select(*record, *per_band("detrended_noclk_cph"), *MINUTE_INDICES)
     )
 
 
@@ -159,7 +165,7 @@ def tracking_loss_by_s4(chain: PhaseChain) -> DataFrame:
         *(F.expr(f"count_if(cph{band} IS NULL) AS n_lost_{band}") for band in BANDS),
     )
     slips = (
-        chain.detrended()
+        chain.select(*MINUTE_KEY, *per_band("cycleslips_cph"))
         .groupBy(*MINUTE_KEY)
         .agg(*(F.expr(f"count_if(cycleslips_cph{band}) AS n_slips_{band}") for band in BANDS))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyripple.functions.gnss import per_band
 from skyripple.operators.observations import MINUTE_KEY
-from skyripple.operators.skew import with_median_inputs
+from skyripple.operators.skew import prepare_medians
 from skyripple.session import spread_work
 
 MEASUREMENTS = ("elev", "azim", *per_band("snr", "cph", "rng"))
@@ -19,7 +19,7 @@ METHODS = {
     "first": "min_by({0}, rec_no) FILTER (WHERE {0} IS NOT NULL)",
     "last": "max_by({0}, rec_no) FILTER (WHERE {0} IS NOT NULL)",
     "mean": "avg({0})",
-    "median": "median({0}_central)",
+    "median": "{median}",
     "min": "min({0})",
     "max": "max({0})",
     "sum": "sum({0})",
@@ -44,11 +44,13 @@ def resample(
     methods = [methods] if isinstance(methods, str) else list(methods)
     if not methods or not set(methods) <= set(METHODS):
         raise ValueError(f"methods must be among {', '.join(METHODS)}; got {methods}")
+    medians = {}
     if "median" in methods:
-        samples = with_median_inputs(samples, key, columns)
+        samples, medians = prepare_medians(samples, key, columns)
 
     def reduced(method: str) -> str:
-        fields = ", ".join(f"double({METHODS[method].format(name)}) AS {name}" for name in columns)
+        values = (METHODS[method].format(name, median=medians.get(name)) for name in columns)
+        fields = ", ".join(f"double({value}) AS {name}" for value, name in zip(values, columns))
         return f"struct('{method}' AS method, {fields})"
 
     results = F.expr(f"array({', '.join(map(reduced, methods))}) AS results")

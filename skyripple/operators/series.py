@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -202,6 +203,7 @@ def _apply_to_groups(
     def run(group: pa.Table) -> pa.Table:
         group = group.sort_by(sort_keys)
 
+        @cache
         def column(name: str) -> np.ndarray:
             values = group[name].to_numpy()
             return values.view(np.int64) if values.dtype.kind == "M" else values
@@ -227,7 +229,7 @@ def per_series(
     """Run `work` on every series of `rows`, splitting those that are too long for one task.
 
     `work` must pass on columns it does not know until its last step on the series. `split_work`
-    replaces it for split series. Passing the `longest` series' row count saves counting it.
+    replaces it for split series. A known bound on the `longest` series saves counting them.
     """
     limit = MAX_GROUP_ROWS.get(rows.sparkSession)
     keys = list(series.keys)

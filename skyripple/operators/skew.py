@@ -31,35 +31,42 @@ def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
 
 
-def with_median_inputs(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add `<column>_central`, which has the column's exact median in every group of `keys`.
+def _median_by_sorting(column: str) -> str:
+    values, n = f"sort_array(collect_list(double({column})))", f"int(count({column}))"
+    return f"((get({values}, ({n} - 1) DIV 2) + get({values}, {n} DIV 2)) / 2)"
 
-    Spark's `median` keeps each distinct value of a group in one task. If some group is too large
-    for that, a quantile sketch brackets its median and values outside the bracket are moved to
-    its ends. That cannot move the median, and leaves about sqrt(n) distinct values out of n.
-    The keys must not be null.
+
+def prepare_medians(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
+) -> tuple[DataFrame, dict[str, str]]:
+    """The rows to group by the non-null `keys`, and SQL for each column's exact median in them.
+
+    If every group fits in a task, its values are simply sorted. Otherwise a quantile sketch
+    brackets the median of each large group, and values outside the bracket are moved to its ends.
+    That cannot move the median, and leaves Spark's `median`, which holds each distinct value of a
+    group, only about sqrt(n) of the n values.
     """
     limit = MAX_GROUP_ROWS.get(rows.sparkSession)
     largest = largest_group(rows, keys)
     if largest <= limit:
-        return rows.selectExpr("*", *(f"{name} AS {name}_central" for name in columns))
+        return rows, {name: _median_by_sorting(name) for name in columns}
 
     accuracy = max(10_000, math.isqrt(largest))
+    # The margin covers the sketch's error and both middle values, in groups above the limit.
     margin = min(0.5, 3 / accuracy + 2 / limit)
-    hot = rows.groupBy(*keys).count().where(f"count > {limit}").drop("count")
-    brackets = (
-        rows.join(as_lookup(hot), list(keys))
-        .groupBy(*keys)
-        .agg(
-            *(
-                F.percentile_approx(name, [0.5 - margin, 0.5 + margin], accuracy).alias(f"_{name}")
-                for name in columns
-            )
+    sketches = (
+        F.expr(
+            f"""IF(count({name}) > {limit},
+                percentile_approx({name}, array({0.5 - margin}D, {0.5 + margin}D), {accuracy}),
+                NULL) AS _{name}"""
         )
-    )
-    clamped = (
-        f"""CASE WHEN {name} < _{name}[0] THEN _{name}[0] WHEN {name} > _{name}[1] THEN _{name}[1]
-            ELSE {name} END AS {name}_central"""
         for name in columns
     )
-    return rows.join(as_lookup(brackets), list(keys), "left").selectExpr(*rows.columns, *clamped)
+    large = rows.groupBy(*keys).count().where(f"count > {limit}").drop("count")
+    brackets = rows.join(as_lookup(large), list(keys)).groupBy(*keys).agg(*sketches)
+    medians = {
+        name: f"""median(CASE WHEN {name} < _{name}[0] THEN _{name}[0]
+            WHEN {name} > _{name}[1] THEN _{name}[1] ELSE {name} END)"""
+        for name in columns
+    }
+    return rows.join(as_lookup(brackets), list(keys), "left"), medians

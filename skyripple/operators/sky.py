@@ -9,7 +9,7 @@ from skyripple.functions import geo
 from skyripple.functions.indices import DISTURBED_S4
 from skyripple.functions.times import floor_time
 from skyripple.operators.minutes import HIGH_ELEVATION, distinct_minutes
-from skyripple.operators.skew import with_median_inputs
+from skyripple.operators.skew import prepare_medians
 from skyripple.operators.stations import file_positions, with_stations
 from skyripple.session import checkpoint
 
@@ -53,17 +53,14 @@ def scintillation_map(
     points = with_cells(locate(links, recordings)).withColumn(
         "window_start", floor_time("minbin", window_seconds)
     )
-    return (
-        with_median_inputs(points, cell, ["sig_phi_l1"])
-        .groupBy(*cell)
-        .agg(
-            F.count("*").alias("n_minutes"),
-            F.count_distinct("file_id").alias("n_files"),
-            F.expr(f"count_if(s4 > {DISTURBED_S4}) AS n_disturbed"),
-            F.avg("s4").alias("s4_mean"),
-            F.max("s4").alias("s4_max"),
-            F.median("sig_phi_l1_central").alias("sig_phi_median"),
-        )
+    points, median = prepare_medians(points, cell, ["sig_phi_l1"])
+    return points.groupBy(*cell).agg(
+        F.count("*").alias("n_minutes"),
+        F.count_distinct("file_id").alias("n_files"),
+        F.expr(f"count_if(s4 > {DISTURBED_S4}) AS n_disturbed"),
+        F.avg("s4").alias("s4_mean"),
+        F.max("s4").alias("s4_max"),
+        F.expr(median["sig_phi_l1"]).alias("sig_phi_median"),
     )
 
 

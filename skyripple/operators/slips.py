@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,9 +98,30 @@ def step_trend(steps: np.ndarray, fs: int) -> np.ndarray:
     return window.median().to_numpy()
 
 
+def _clear_cases(steps: np.ndarray, fs: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The steps that are surely good and surely slips, at a twentieth of the cost of the trend.
+
+    The windows of two seconds of samples nearly coincide, so two order statistics of their union
+    enclose all of their medians.
+    """
+    window, stride = TREND_SECONDS * fs, 2 * fs
+    padded = np.pad(steps, (window // 2, window // 2 + stride), constant_values=np.nan)
+    unions = np.sort(sliding_window_view(padded, window + stride)[: len(steps) : stride])
+    n_known = np.count_nonzero(~np.isnan(unions), axis=1)
+    rank = np.maximum(n_known - stride, 0) // 2 - 1
+    bounds = np.take_along_axis(unions, np.stack([rank, n_known - 1 - rank], axis=1), axis=1)
+    bounds[n_known - stride < max(3, fs)] = np.nan
+    low, high = np.repeat(bounds, stride, axis=0)[: len(steps)].T
+    good = (steps - low <= threshold) & (high - steps <= threshold)
+    return good, np.isnan(steps) | (steps - high > threshold) | (low - steps > threshold)
+
+
 def find_slips(values: np.ndarray, fs: int, threshold: float) -> np.ndarray:
     """Array form of `flag_slips`."""
     steps = np.diff(values, prepend=np.nan)
+    good, slips = _clear_cases(steps, fs, threshold)
+    if (good | slips).all():
+        return slips
     trend = pd.Series(step_trend(steps, fs)).bfill().ffill().to_numpy()
     return ~(np.abs(steps - trend) <= threshold)
 
@@ -118,3 +140,11 @@ def remove_slips(values: np.ndarray, slips: np.ndarray) -> np.ndarray:
     steps = fill_gaps(np.where(slips, np.nan, np.diff(values, prepend=np.nan)))
     steps[:start] = 0
     return np.where(missing, np.nan, values[start] + np.cumsum(steps))
+
+
+def repair(values: np.ndarray, fs: int, threshold: float) -> np.ndarray:
+    """Find and remove slips, stopping early if the clear ones already make the series hopeless."""
+    start = np.isnan(values).argmin()
+    if is_hopeless(_clear_cases(np.diff(values[start:], prepend=np.nan), fs, threshold)[1]):
+        return values
+    return remove_slips(values, find_slips(values, fs, threshold))

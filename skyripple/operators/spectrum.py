@@ -56,7 +56,7 @@ def phase_spectra(chain: PhaseChain, band_hz: tuple[float, float] = FIT_BAND_HZ)
 
     phases = ", ".join(per_band("detrended_noclk_cph"))
     minutes = (
-        chain.clock_free()
+        chain.select(*MINUTE_KEY, "fs", "rec_no", *per_band("detrended_noclk_cph", "edgegap_mask_cph"))
         .groupBy(*MINUTE_KEY, "fs")
         .agg(
             F.expr(f"sort_array(collect_list(struct(rec_no, {phases}))) AS samples"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyripple.functions import geo
 from skyripple.functions.paths import path_latitude, path_longitude
 from skyripple.functions.values import present
-from skyripple.operators.skew import as_lookup, with_median_inputs
+from skyripple.operators.skew import as_lookup, prepare_medians
 
 MATCH_TOLERANCE_KM = 1.0
 # Positions without a station nearby are looked up at these reaches; the last spans the globe.
@@ -108,13 +108,13 @@ def position_check(
         "file_id", *(f"IF({has_fix}, double({name}), NULL) AS {name}" for name in ("lat", "lon"))
     )
     named = file_positions(recordings).withColumnsRenamed({"lat": "name_lat", "lon": "name_lon"})
+    fixes, median = prepare_medians(fixes, ["file_id"], ["lat", "lon"])
     return (
-        with_median_inputs(fixes, ["file_id"], ["lat", "lon"])
-        .groupBy("file_id")
+        fixes.groupBy("file_id")
         .agg(
             F.count("lat").alias("n_fixes"),
-            F.median("lat_central").alias("fix_lat"),
-            F.median("lon_central").alias("fix_lon"),
+            F.expr(median["lat"]).alias("fix_lat"),
+            F.expr(median["lon"]).alias("fix_lon"),
         )
         .join(named, "file_id", "left")
         .withColumn("offset_km", geo.distance_km("fix_lat", "fix_lon", "name_lat", "name_lon"))

@@ -4,17 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyripple.functions.geo import vertical_factor
 from skyripple.functions.gnss import per_band
-from skyripple.functions.tec import TEC_UNIT, carrier_tec, code_tec, phase_tec
+from skyripple.functions.tec import (
+    TEC_UNIT,
+    carrier_tec,
+    code_tec,
+    fluctuation_tec_columns,
+    slant_tec_columns,
+)
 from skyripple.functions.times import MINUTE_US, SECOND_US, floor_time
-from skyripple.operators.observations import GAP_SECONDS, IN_TIME_ORDER, samples_of
-from skyripple.operators.phase import CARRIER_TEC_COLUMNS, TEC_BANDS, PhaseChain
-from skyripple.operators.series import Series, before, per_series, running_sum
-from skyripple.operators.skew import with_median_inputs
+from skyripple.operators.observations import GAP_SECONDS, IN_TIME_ORDER, longest_series, samples_of
+from skyripple.operators.phase import SAMPLE_KEY, PhaseChain
+from skyripple.operators.series import Series, Work, before, per_series, running_sum
+from skyripple.operators.skew import prepare_medians
 from skyripple.operators.sky import with_cells, with_pierce_points
 from skyripple.operators.stations import file_positions
 from skyripple.session import checkpoint
@@ -23,40 +29,26 @@ from skyripple.session import checkpoint
 ARC_BREAK_TECU = 1
 
 
-def code_tec_columns() -> dict[str, Column]:
-    """`tec_rng12` and `tec_rng13`: slant TEC from a sample's pseudoranges."""
-    return {f"tec_rng1{b}": code_tec("rng1", f"rng{b}", "freq_1", f"freq_{b}") for b in TEC_BANDS}
-
-
-def fluctuation_tec_columns() -> dict[str, Column]:
-    """`tec12` and `tec13`: TEC from detrended phases, in which the receiver clock cancels."""
-    return {
-        f"tec1{b}": phase_tec("detrended_cph1", f"detrended_cph{b}", "freq_1", f"freq_{b}")
-        for b in TEC_BANDS
-    }
-
-
 def slant_tec(chain: PhaseChain) -> DataFrame:
     """Carrier and code TEC of every sample; null in files of unknown rate."""
-    code = code_tec_columns()
-    rated = chain.carrier_tec(keep=per_band("rng", "freq_")).withColumns(code)
-    return chain.with_unrated(rated.select("file_id", "rec_no", "prn", *CARRIER_TEC_COLUMNS, *code))
+    return chain.with_unrated(chain.select(*SAMPLE_KEY, *slant_tec_columns()))
 
 
 def tec_fluctuation(chain: PhaseChain) -> DataFrame:
     """The fast part of TEC at every sample; null in files of unknown rate."""
-    fluctuation = fluctuation_tec_columns()
-    rated = chain.detrended().withColumns(fluctuation)
-    return chain.with_unrated(rated.select("file_id", "rec_no", "prn", *fluctuation))
+    inputs = per_band("detrended_cph", "freq_")
+    rated = chain.select(*SAMPLE_KEY, *inputs).withColumns(fluctuation_tec_columns())
+    return chain.with_unrated(rated.drop(*inputs))
 
 
-def _dual_frequency_samples(observations: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def _per_tec_series(observations: DataFrame, work: Work, keep: Sequence[str] = ()) -> DataFrame:
     code = code_tec("nullif(rng1, 0)", "nullif(rng2, 0)", "freq_1", "freq_2")
-    return samples_of(observations).select(
+    rows = samples_of(observations).select(
         *("file_id", "prn", "datetime", "rec_no", *keep),
         (carrier_tec("cph1", "cph2", "freq_1", "freq_2") / TEC_UNIT).alias("carrier"),
         (code / TEC_UNIT).alias("code"),
     )
+    return per_series(rows, IN_TIME_ORDER, work, longest=longest_series(observations))
 
 
 def _with_arc_starts(rows: DataFrame, series: Series) -> DataFrame:
@@ -82,7 +74,7 @@ def leveled_arcs(observations: DataFrame, keep: Sequence[str] = ()) -> DataFrame
             *keep,
         )
 
-    return per_series(_dual_frequency_samples(observations, keep), IN_TIME_ORDER, level)
+    return _per_tec_series(observations, level, keep)
 
 
 def rate_of_tec_index(observations: DataFrame, window_seconds: int = 300) -> DataFrame:
@@ -100,7 +92,7 @@ def rate_of_tec_index(observations: DataFrame, window_seconds: int = 300) -> Dat
         )
 
     return (
-        per_series(_dual_frequency_samples(observations), IN_TIME_ORDER, rates)
+        _per_tec_series(observations, rates)
         .groupBy("file_id", "prn", floor_time("datetime", window_seconds).alias("window_start"))
         .agg(
             F.count("*").alias("n_rates"),
@@ -123,12 +115,9 @@ def vertical_tec_map(observations: DataFrame, recordings: DataFrame) -> DataFram
         *("lat_cell", "lon_cell", "file_id", "prn"),
         (vertical_factor("elev") * F.col("tec")).alias("vtec"),
     )
-    return (
-        with_median_inputs(checkpoint(points), cell, ["vtec"])
-        .groupBy(*cell)
-        .agg(
-            F.count("*").alias("n_samples"),
-            F.count_distinct("file_id", "prn").alias("n_links"),
-            F.median("vtec_central").alias("vtec"),
-        )
+    points, median = prepare_medians(checkpoint(points), cell, ["vtec"])
+    return points.groupBy(*cell).agg(
+        F.count("*").alias("n_samples"),
+        F.count_distinct("file_id", "prn").alias("n_links"),
+        F.expr(median["vtec"]).alias("vtec"),
     )

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from skyripple.functions.gnss import signal_frequency, signal_slot
 from skyripple.functions.times import SECOND_US
 from skyripple.functions.values import present
-from skyripple.operators.filters import HighPass, high_pass
+from skyripple.operators.filters import HighPass
 from skyripple.operators.jumps import remove_jumps, remove_jumps_along_slope
-from skyripple.operators.older import repair_by_bin_medians
+from skyripple.operators.older import detrend_by_bin_medians
 from skyripple.operators.resample import expand_ticks
 from skyripple.operators.series import (
     ColumnReader,
@@ -74,8 +74,8 @@ def detrend_tracks(signal_obs: DataFrame, threshold: float = SLIP_THRESHOLD) ->
 
     def detrend(rows: DataFrame, series: Series) -> DataFrame:
         rows = rows.where("phase IS NOT NULL").withColumn("radians", F.expr("2 * pi() * phase"))
-        rows = repair_by_bin_medians(rows.drop("phase"), series, threshold)
-        return high_pass(rows, series, "repaired", "dphi", LOG_RATE_HZ).select(*_ROW, "slip", "dphi")
+        rows = detrend_by_bin_medians(rows.drop("phase"), series, threshold, LOG_RATE_HZ)
+        return rows.select(*_ROW, "slip", "dphi")
 
     return per_track(signal_obs, ["phase"], detrend)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyripple.functions.gnss import per_band
 from skyripple.operators import audit, spectrum
-from skyripple.operators.phase import PhaseChain
+from skyripple.operators.phase import SAMPLE_KEY, PhaseChain
 from skyripple.sources.tables import read_table
 
 
@@ -17,27 +17,25 @@ def read_chain(spark: SparkSession, data_dir: str) -> PhaseChain:
 
 def cycle_slip_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sample and band: the gap-filled phase and whether its step is a cycle slip."""
-    bands = read_chain(spark, data_dir).repaired()
-    return bands.select("file_id", "rec_no", "band", "prn", "filled", "phase", "slip")
+    return read_chain(spark, data_dir).repair_steps("filled", "phase", "slip")
 
 
 def cycle_slip_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sample and band: the phase rebuilt without its slips, unless the series is hopeless."""
-    bands = read_chain(spark, data_dir).repaired()
-    return bands.select("file_id", "rec_no", "band", "prn", "repaired", "n_slips", "given_up")
+    return read_chain(spark, data_dir).repair_steps("repaired", "n_slips", "given_up")
 
 
 def edge_gap_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which samples lie within three minutes of the start, the end or a break of tracking."""
     chain = read_chain(spark, data_dir)
-    return chain.with_unrated(chain.edge_masks())
+    return chain.with_unrated(chain.select(*SAMPLE_KEY, *per_band("edgegap_mask_cph")))
 
 
 def phase_detrend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's repaired and high-passed phases, with its slip flags."""
     chain = read_chain(spark, data_dir)
-    columns = ["file_id", "rec_no", "prn", *per_band("detrended_cph", "cycleslips_cph")]
-    return chain.with_unrated(chain.detrended().select(*columns))
+    columns = [*SAMPLE_KEY, *per_band("detrended_cph", "cycleslips_cph")]
+    return chain.with_unrated(chain.select(*columns))
 
 
 def receiver_clock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +46,8 @@ def receiver_clock(spark: SparkSession, data_dir: str) -> DataFrame:
 def clock_free_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ionospheric phase fluctuation of every sample: detrended, and without the clock."""
     chain = read_chain(spark, data_dir)
-    columns = ["file_id", "rec_no", "prn", "datetime", *per_band("detrended_noclk_cph")]
-    return chain.with_unrated(chain.clock_free().select(*columns))
+    columns = [*SAMPLE_KEY, "datetime", *per_band("detrended_noclk_cph")]
+    return chain.with_unrated(chain.select(*columns))
 
 
 def glonass_clock_slices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyripple.functions.indices import first_present
 from skyripple.jobs import logs
 from skyripple.operators import amplitude, compare, older, products
 from skyripple.operators.minutes import enrich_minutes
@@ -41,7 +40,7 @@ def compare_by_satellite_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_old_new_sigma_phi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current sigma-phi against the older software's minute files from the same station."""
-    new = products.rated_sigma_phi(read_chain(spark, data_dir), first_present("elev"), bands=(1,))
+    new = products.rated_sigma_phi(read_chain(spark, data_dir), "elev", "fs", bands=(1,))
     old = enrich_minutes(*read_tables(spark, data_dir, "legacy_minutes", "recordings", "stations"))
     return compare.old_against_new(_at_stations(new, data_dir), old)
 

@@ -26,9 +26,10 @@ from skyripple.sources.layouts import BINARY_LAYOUTS, TEXT_VERSION
 
 FILE_COLUMNS = ["file_id", "path", "uri", "size_bytes", "version"]
 
-_FILE_SCHEMA = "file_id bigint, path string, uri string, size_bytes bigint, version string"
 # Every layout has a record boundary at each multiple of this, and no header is longer.
 _ALIGNMENT = math.lcm(*(layout.record_bytes for layout in BINARY_LAYOUTS.values()))
+# A large archive's pieces go to a new task after this many.
+_PIECES_PER_STRETCH = 8
 # The many ways in which the standard library reports a damaged or encrypted archive.
 _ARCHIVE_ERRORS = (
     zipfile.BadZipFile,
@@ -102,11 +103,11 @@ def _measure(task: dict, size: int) -> Iterator[dict]:
 
 
 def _run_tasks(
-    files: DataFrame, by_range: str, read: Callable[[dict, int], Iterator[dict]], columns: str
+    files: DataFrame, by_range: str, read: Callable[[dict, int], Iterator[dict]], adds: str
 ) -> DataFrame:
     """Run `read` once per file, or once per byte range of the plain files that meet `by_range`."""
     size = _piece_bytes(files.sparkSession)
-    schema = StructType.fromDDL(columns)
+    schema = StructType([*files.schema.toNullable(), *StructType.fromDDL(f"offset bigint, {adds}")])
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,16 +137,18 @@ def measure_pieces(files: DataFrame) -> DataFrame:
         ),
         by_range=f"version = '{TEXT_VERSION}'",
         read=_measure,
-        columns=f"{_FILE_SCHEMA}, offset bigint, n_bytes bigint, data binary, fault string",
+        adds="n_bytes bigint, data binary, fault string",
     )
 
 
-def read_pieces(files: DataFrame) -> DataFrame:
-    """`file_id`, `offset`, the file's `header` and the `data` of every piece of sound files."""
-    pieces = _run_tasks(
-        files.select(*FILE_COLUMNS),
-        by_range="true",
-        read=_cut,
-        columns="file_id bigint, offset bigint, header binary, data binary",
-    )
-    return pieces.repartition("file_id", "offset")
+def read_pieces(files: DataFrame, *keep: str) -> DataFrame:
+    """`file_id`, `offset`, the file's `header` and `keep` columns, and the `data` of every piece.
+
+    Pieces are regrouped into tasks of even size. Those whose names hold the same date stay
+    together, so the records can be stored by day without shuffling them again.
+    """
+    pieces = _run_tasks(files.select(*FILE_COLUMNS, *keep), "true", _cut, "header binary, data binary")
+    stretch = _PIECES_PER_STRETCH * _piece_bytes(files.sparkSession)
+    day = r"coalesce(regexp_substr(path, r'_\d{8}_'), path)"
+    lots = pieces.withColumn("lot", F.expr(f"xxhash64({day}, offset DIV {stretch})"))
+    return lots.hint("rebalance", "lot").select("file_id", "offset", "header", "data", *keep)

@@ -9,6 +9,7 @@ than what the table holds. A table expects one writer at a time.
 from __future__ import annotations
 
 import time
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -16,10 +17,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from skyripple.functions.times import utc_date
 from skyripple.sources.files import hadoop_path
 from skyripple.sources.tables import no_rows
 
 PARQUET_OPTIONS = {"compression": "zstd"}
+# A table that has this column is partitioned by it, so a filter on it skips whole folders.
+DAY = "day"
 # Label of a run that holds the whole table, so that readers can skip all runs before it.
 _COMPLETE = "complete"
 
@@ -34,7 +38,13 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[s
     return _ranked(rows, key, precedence).where("_rank = 1").drop("_rank")
 
 
-class RunTable:
+def by_day(rows: DataFrame, timestamp: str, *order: str) -> DataFrame:
+    """Add the `day` of a time column and gather each day's rows into few, sorted, full-size files."""
+    days = rows.withColumn(DAY, utc_date(timestamp)).hint("rebalance", DAY)
+    return days.sortWithinPartitions(DAY, *order)
+
+
+class RunTable(ABC):
     """The committed runs under one folder; subclasses say how runs combine into a table."""
 
     def __init__(
@@ -59,16 +69,21 @@ class RunTable:
             current = self._current_parts()
             with self._new_run(_COMPLETE) as run:
                 for part, rows in current.items():
-                    self._write(part, run, rows)
+                    by_day = [DAY] if DAY in rows.columns else []
+                    self._write(part, run, rows.hint("rebalance", *by_day))
 
+    @abstractmethod
     def _current_parts(self) -> dict[str, DataFrame]:
-        raise NotImplementedError
+        """The content of each part, without what later runs have replaced."""
+
+    def _list(self, name: str) -> list[str]:
+        system, folder = hadoop_path(self.spark, f"{self.root}/{name}")
+        entries = system.listStatus(folder) if system.exists(folder) else []
+        return [entry.getPath().getName() for entry in entries]
 
     def _commits(self) -> dict[int, str]:
-        system, folder = hadoop_path(self.spark, f"{self.root}/commits")
-        markers = system.listStatus(folder) if system.exists(folder) else []
-        names = (marker.getPath().getName().split(".", 1) for marker in markers)
-        return {int(run): label for run, label in names}
+        markers = (name.split(".", 1) for name in self._list("commits"))
+        return {int(run): label for run, label in markers}
 
     def _live_runs(self) -> list[int]:
         commits = self._commits()
@@ -83,15 +98,19 @@ class RunTable:
         system.create(marker, False).close()
 
     def _write(self, part: str, run: int, rows: DataFrame) -> None:
-        writer = rows.to(self._schemas[part]).write.options(**self._options)
+        schema = self._schemas[part]
+        writer = rows.to(schema).write.options(**self._options)
+        if DAY in schema.names:
+            writer = writer.partitionBy(DAY)
         writer.parquet(f"{self.root}/{part}/run={run}")
 
     def _read(self, part: str, runs: Sequence[int]) -> DataFrame:
         schema = StructType([*self._schemas[part], StructField("run", LongType())])
-        if not runs:
+        folders = sorted({f"run={run}" for run in runs} & set(self._list(part)))
+        if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{part}")
-        return reader.parquet(*(f"{self.root}/{part}/run={run}" for run in runs))
+        return reader.parquet(*(f"{self.root}/{part}/{folder}" for folder in folders))
 
 
 class KeyedTable(RunTable):
@@ -155,8 +174,8 @@ class UnitTable(RunTable):
             written = self._read("rows", [run]).groupBy(*self.unit_id).count()
             ledger = units.join(written, self.unit_id, "left")
             self._write("units", run, ledger.withColumn("n_rows", F.expr("coalesce(count, 0)")))
-            if "quarantine" in self._schemas:
-                self._write("quarantine", run, rejected or self._read("quarantine", []))
+            if rejected is not None:
+                self._write("quarantine", run, rejected)
         return self._read("units", [run]).drop("run")
 
     def units(self) -> DataFrame:

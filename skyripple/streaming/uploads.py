@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyripple.jobs.convert import convert_files
 from skyripple.jobs.deliveries import deliveries_of, merge_deliveries
-from skyripple.operators.phase import PhaseSettings
+from skyripple.operators.phase import STANDARD, PhaseSettings
 from skyripple.sources.files import find_files, qualify, with_file_ids
 from skyripple.sources.store import UnitTable
 from skyripple.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, keep_updated
@@ -57,7 +57,7 @@ def start_level3(
     table: UnitTable,
     notices: DataFrame,
     read_observations: Callable[[], DataFrame],
-    settings: PhaseSettings = PhaseSettings(),
+    settings: PhaseSettings = STANDARD,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Merge level-3 products into a `delivered_table` as deliveries are announced.

@@ -84,7 +84,7 @@ def test_the_main_job_takes_raw_and_level0_files_alike(spark, tmp_path):
     pq.write_table(desktop_file, f"{inputs}/d_lvl0.pq", row_group_size=100, compression="brotli")
 
     report = process(spark, inputs, output)
-    assert (report.n_files, report.n_rows, report.n_failed, report.n_ignored) == (2, 4, 2, 1)
+    assert (column(report.written, "n_rows"), report.n_failed, report.n_ignored) == ([2, 2], 2, 1)
     rows = dicts(report.table.rows(), "prn", "minbin")
     assert [(r["prn"], r["minbin"], r["rec_no"], r["n_1"], r["sig_1"]) for r in rows] == [
         (prn, at(minutes=m), first, n, "GPS_L1CA")

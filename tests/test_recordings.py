@@ -3,7 +3,7 @@
 import pytest
 
 from skyripple.jobs.convert import validate
-from skyripple.session import PIECE_BYTES
+from skyripple.session import PIECE_BYTES, checkpoint
 from skyripple.sources.files import find_files, with_file_ids
 from skyripple.sources.layouts import VERSIONS
 from skyripple.sources.recordings import inspect_recordings, read_level0, read_records
@@ -80,6 +80,10 @@ def catalog(spark):
     return frame(spark, "file_id bigint, path string", (verdict for verdict, _ in BY_HAND))
 
 
+def inspected_uploads(spark, folder, catalog):
+    return checkpoint(inspect_recordings(with_file_ids(find_files(spark, folder), catalog)))
+
+
 def test_every_upload_gets_its_verdict_and_rejects_are_stored(spark, folder, catalog, tmp_path):
     verdicts = dicts(validate(spark, folder, str(tmp_path), catalog=catalog), "file_id")
     assert [row["status"] for row in verdicts] == [status for _, status in UPLOADS.values()]
@@ -91,7 +95,7 @@ def test_every_upload_gets_its_verdict_and_rejects_are_stored(spark, folder, cat
 @pytest.mark.parametrize("piece_bytes", [PIECE_BYTES.default, 192])
 def test_records_are_the_same_however_files_are_cut(spark, folder, catalog, set_limit, piece_bytes):
     set_limit(PIECE_BYTES, piece_bytes)
-    inspected = inspect_recordings(with_file_ids(find_files(spark, folder), catalog))
+    inspected = inspected_uploads(spark, folder, catalog)
     assert dicts(inspected.select(*BY_HAND[0][0]), "file_id") == [verdict for verdict, _ in BY_HAND]
     for version in VERSIONS:
         expected = [r for verdict, records in BY_HAND for r in records if verdict["version"] == version]
@@ -99,7 +103,7 @@ def test_records_are_the_same_however_files_are_cut(spark, folder, catalog, set_
 
 
 def test_level0_wraps_angles_and_drops_unidentified_satellites(spark, folder, catalog):
-    level0 = read_level0(inspect_recordings(with_file_ids(find_files(spark, folder), catalog)))
+    level0 = read_level0(inspected_uploads(spark, folder, catalog))
     rows = dicts(level0, "file_id", "rec_no")
     assert rows == raw_by_hand.level0_table(BY_HAND)
     odd = [(r["rec_no"], r["datetime"], r["elev"], r["azim"], r["cph1"]) for r in rows if r["file_id"] == 1]
