@@ -86,7 +86,7 @@ def station(station_id, lat, lon, code="ABC", inclination=20.0):
 
 
 def delivery(file_id, lat=10.0, lon=20.0, receiver="rx1", name=None, arrived=0):
-    position = f"{abs(lon):.4f}{'EW'[lon < 0]}_{abs(lat):.4f}{'NS'[lat < 0]}"
+    position = f"{abs(lon):.4f}{'W' if lon < 0 else 'E'}_{abs(lat):.4f}{'S' if lat < 0 else 'N'}"
     path = f"out/{receiver}/{name or f'log{file_id}'}_{position}_v325_lvl0.pq"
     return {"file_id": file_id, "path": path, "arrived_at": at(minutes=arrived)}
 

@@ -15,6 +15,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # Larger hand-made tables are distributed, not folded into every query plan.
+        "spark.sql.execution.arrow.localRelationThreshold": "64k",
         # An awkward zone, so that any result that depends on it shows up as a failure.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
