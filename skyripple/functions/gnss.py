@@ -96,11 +96,10 @@ def satellite_name(constellation: str, svid: str) -> Column:
 
 def logged_satellite_name(svid: str) -> Column:
     """Satellite name for a commercial receiver's satellite number; null if it is unassigned."""
-    cases = " ".join(
-        f"WHEN {svid} BETWEEN {first} AND {last} THEN '{letter}' || lpad({svid} - {offset}, 2, '0')"
-        for first, last, letter, offset in LOG_SVID_RANGES
-    )
-    return F.expr(f"CASE {cases} END")
+    names = ["NULL"] * 256
+    for first, last, letter, offset in LOG_SVID_RANGES:
+        names[first : last + 1] = (f"'{letter}{n - offset:02}'" for n in range(first, last + 1))
+    return F.expr(f"get(array({', '.join(names)}), {svid})")
 
 
 def system_letter(prn: str) -> Column:

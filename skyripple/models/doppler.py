@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from skyripple.operators.observations import IN_RECORD_ORDER, longest_series, samples_of
-from skyripple.operators.series import Series, before, per_series
-from skyripple.operators.skew import broadcast_if_small
+from skyripple.operators.series import Series, SplitSeries, before, per_series
+from skyripple.operators.skew import as_lookup, broadcast_if_small
 from skyripple.session import checkpoint
 
 MIN_TIMES = 100
@@ -33,7 +33,7 @@ def _steps(rows: DataFrame, series: Series) -> DataFrame:
     rows = rows.withColumn("step", F.expr("2 * pi() * (cph1 - previous.cph1)"))
     rows = series.spread(rows.where("step IS NOT NULL"), first_us="min(at_us)", last_us="max(at_us)")
     u = "2 * try_divide(at_us - first_us, last_us - first_us) - 1"
-    return rows.selectExpr(*series.keys, "step", f"{u} AS u")
+    return rows.selectExpr(*series.keys, "rec_no", "step", f"{u} AS u")
 
 
 def _huber_loss(residuals: np.ndarray) -> float:
@@ -41,9 +41,7 @@ def _huber_loss(residuals: np.ndarray) -> float:
     return float(np.where(size <= 1, size * size / 2, size - 0.5).sum())
 
 
-def _fit_one(steps: pd.DataFrame) -> pd.DataFrame:
-    if steps["u"].nunique() < MIN_TIMES:
-        return pd.DataFrame()
+def _huber_fit(steps: pd.DataFrame) -> pd.DataFrame:
     y = steps["step"].to_numpy()
     powers = np.vander(steps["u"], N_TERMS, increasing=True)
     basis, to_basis = np.linalg.qr(powers)
@@ -55,12 +53,16 @@ def _fit_one(steps: pd.DataFrame) -> pd.DataFrame:
         if last_loss - loss <= _TOLERANCE * loss:
             break
     c = np.linalg.lstsq(to_basis, basis.T @ trend)[0]
-    fit = steps.iloc[:1, :2]
+    fit = steps[["file_id", "prn"]].head(1)
     return fit.assign(n_steps=len(y), c=[c], loss=_huber_loss(y - powers @ c))
 
 
+def _fit_if_long_enough(steps: pd.DataFrame) -> pd.DataFrame:
+    return _huber_fit(steps) if steps["u"].nunique() >= MIN_TIMES else pd.DataFrame()
+
+
 def _fit_whole(rows: DataFrame, series: Series) -> DataFrame:
-    return _steps(rows, series).groupBy(*series.keys).applyInPandas(_fit_one, _FIT_SCHEMA)
+    return _steps(rows, series).groupBy(*series.keys).applyInPandas(_fit_if_long_enough, _FIT_SCHEMA)
 
 
 @F.pandas_udf(ArrayType(DoubleType()))
@@ -70,30 +72,34 @@ def _improve(coefficients: pd.Series, moments: pd.Series, pulls: pd.Series) -> p
     return pd.Series([c + np.linalg.lstsq(moment[power], pull)[0] for c, moment, pull in terms])
 
 
-def _fit_split(rows: DataFrame, series: Series) -> DataFrame:
+def _first_guesses(steps: DataFrame, series: SplitSeries) -> DataFrame:
+    """Fits to a block's worth of each series, from which few passes over all steps remain."""
+    sizes = steps.groupBy(*series.keys).agg(F.count("*").alias("n_all"), F.count_distinct("u").alias("n_times"))
+    sizes = as_lookup(sizes.where(f"n_times >= {MIN_TIMES}"))
+    return (
+        steps.join(sizes, list(series.keys))
+        .where(f"pmod(xxhash64(rec_no), n_all) < {max(series.block_rows, MIN_TIMES)}")
+        .groupBy(*series.keys)
+        .applyInPandas(_huber_fit, _FIT_SCHEMA)
+    )
+
+
+def _fit_split(rows: DataFrame, series: SplitSeries) -> DataFrame:
     keys = list(series.keys)
     steps = checkpoint(_steps(rows, series))
-    fits = checkpoint(
-        steps.groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_steps"),
-            F.count_distinct("u").alias("n_times"),
-            F.expr("array(avg(step), 0D, 0D, 0D) AS next_c"),
-        )
-        .where(f"n_times >= {MIN_TIMES}")
-        .selectExpr(*keys, "n_steps", "next_c", "double('inf') AS loss")
-    )
+    fits = checkpoint(_first_guesses(steps, series).selectExpr(*keys, "c AS next_c", "double('inf') AS loss"))
     n_series = fits.count()
     moments = ", ".join(f"sum(weight * pow(u, {power}))" for power in range(2 * N_TERMS - 1))
     pulls = ", ".join(f"sum(weight * pow(u, {power}) * r)" for power in range(N_TERMS))
     for _ in range(_MAX_ITERATIONS):
-        trial = fits.selectExpr(*keys, "n_steps", "next_c AS c", "loss AS last_loss")
+        trial = fits.selectExpr(*keys, "next_c AS c", "loss AS last_loss")
         fits = checkpoint(
             steps.join(broadcast_if_small(trial, n_series), keys)
             .withColumn("r", F.expr("step - (c[0] + u * (c[1] + u * (c[2] + u * c[3])))"))
             .withColumn("weight", F.expr("1 / greatest(1, abs(r))"))
             .groupBy(*trial.columns)
             .agg(
+                F.count("*").alias("n_steps"),
                 F.expr("sum(IF(abs(r) <= 1, r * r / 2, abs(r) - 0.5)) AS loss"),
                 _improve("c", F.expr(f"array({moments})"), F.expr(f"array({pulls})")).alias("next_c"),
             )

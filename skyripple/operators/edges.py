@@ -2,48 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyripple.functions.times import SECOND_US
-from skyripple.operators.series import Series, after, before, running_sum
-
-
-def mask_edges(
-    rows: DataFrame, series: Series, bands: Sequence[int], gap_seconds: float, pad_seconds: float
-) -> DataFrame:
-    """Add `edgegap_mask_cph<band>`: true within `pad_seconds` worth of samples of a break.
-
-    Breaks are the ends of the series, samples after a silence of more than `gap_seconds` and
-    samples without phase. A band that was never tracked has no mask.
-    """
-    rows = series.scan(rows, _row=running_sum("1"), _last_us=before("unix_micros(datetime)"))
-    tracked = {f"_n_phases{band}": f"count(cph{band})" for band in bands}
-    rows = series.spread(rows, _n_rows="count(*)", **tracked)
-
-    after_silence = f"unix_micros(datetime) - _last_us > {round(gap_seconds * SECOND_US)}"
-    scans, masks = {}, {}
-    for band in bands:
-        is_break = f"(_row IN (1, _n_rows) OR {after_silence} OR cph{band} IS NULL)"
-        scans[f"_last_break{band}"] = before(f"IF({is_break}, _row, NULL)")
-        scans[f"_next_break{band}"] = after(f"IF({is_break}, _row, NULL)")
-        distance = f"IF({is_break}, 0, least(_row - _last_break{band}, _next_break{band} - _row))"
-        masks[f"edgegap_mask_cph{band}"] = F.expr(
-            f"_n_phases{band} > 0 AND {distance} <= rint(fs * {pad_seconds}D)"
-        )
-    helpers = ["_row", "_last_us", "_n_rows", *tracked, *scans]
-    return series.scan(rows, **scans).withColumns(masks).drop(*helpers)
 
 
 def near_breaks(
     times_us: np.ndarray, missing: np.ndarray, fs: int, gap_seconds: float, pad_seconds: float
 ) -> np.ndarray:
-    """Array form of `mask_edges`, for one band of a series that fits in a task."""
-    if missing.all():
-        return ~missing
+    """Which samples have a break within `pad_seconds` worth of samples.
+
+    Breaks are both ends, samples after a silence of more than `gap_seconds`, and `missing` ones.
+    """
     breaks = missing | (np.diff(times_us, prepend=times_us[0]) > round(gap_seconds * SECOND_US))
     breaks[[0, -1]] = True
     pad = round(fs * pad_seconds)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from skyripple.operators.series import ColumnReader, Series, SplitSeries
+from skyripple.operators.series import ColumnReader, Reach, Series, SplitSeries
 
 # Phase is detrended by the customary sixth-order filter with a cut-off of 0.1 Hz.
 DETREND_ORDER = 6
@@ -77,12 +77,14 @@ def high_pass(
     columns: Sequence[str],
     fs: int | str,
     cutoff_hz: float = DETREND_CUTOFF_HZ,
+    position: str | None = None,
 ) -> DataFrame:
     """Replace each column by its detrended version: from zero state, one step per non-null value.
 
-    `fs` is the sampling rate in Hz or the name of a column that holds it.
+    `fs` is the sampling rate in Hz or the name of a column that holds it. If the columns have no
+    gaps, a column `position` that numbers the rows saves numbering split series.
     """
-    if isinstance(series, SplitSeries) and len(columns) > 1:
+    if isinstance(series, SplitSeries) and len(columns) > 1 and position is None:
         # The filter's reach is counted in values, and each column has gaps of its own.
         for name in columns:
             rows = high_pass(rows, series, [name], fs, cutoff_hz)
@@ -92,10 +94,6 @@ def high_pass(
         detrend = detrending_filter(read(fs)[0] if isinstance(fs, str) else fs, cutoff_hz)
         return {name: detrend.run(read(name)) for name in columns}
 
-    return series.apply(
-        rows,
-        kernel,
-        adds=", ".join(f"{name} double" for name in columns),
-        reach=f"{fs} * {memory_seconds(cutoff_hz)}",
-        active=" OR ".join(f"{name} IS NOT NULL" for name in columns),
-    )
+    has_value = " OR ".join(f"{name} IS NOT NULL" for name in columns)
+    reach = Reach(f"{fs} * {memory_seconds(cutoff_hz)}", has_value, position)
+    return series.apply(rows, kernel, ", ".join(f"{name} double" for name in columns), reach=reach)

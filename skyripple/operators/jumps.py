@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyripple.functions.times import SECOND_US
-from skyripple.operators.series import Series, after, before, running_sum
+from skyripple.operators.series import Series, after, before, overall, running_sum
 
 # A slope is carried across a gap for at most this many seconds.
 MAX_SPAN_SECONDS = 5
@@ -64,26 +64,23 @@ def remove_jumps_along_slope(
     ends, previous, flags, damping, anchors, shifts = {}, {}, {}, {}, {}, {}
     for name in columns:
         at = f"IF({name} IS NULL, NULL, datetime)"
-        ends |= {
-            f"_{name}_start": f"min({at})",
-            f"_{name}_end": f"max({at})",
-            f"_{name}_first": f"min_by({name}, {at})",
-            f"_{name}_last": f"max_by({name}, {at})",
-        }
+        point = f"IF({name} IS NULL, NULL, struct(datetime AS time, {name} AS value))"
+        first, last = f"_{name}_first", f"_{name}_last"
+        ends |= {first: overall("min", point), last: overall("max", point)}
         previous |= {f"_{name}_time": before(at), f"_{name}_value": before(name)}
         step, dt = f"({name} - _{name}_value)", _seconds(f"_{name}_time", "datetime")
         span = f"least({dt}, {MAX_SPAN_SECONDS})"
         flags[f"{name}_jump"] = F.expr(f"(abs({step}) / {span} > {threshold}) IS TRUE")
         damping[f"_{name}_damping"] = running_sum(f"IF({name}_jump, ln({span} / {dt}), 0)")
 
-        duration = _seconds(f"_{name}_start", f"_{name}_end")
-        slope = f"coalesce({step} / {dt}, try_divide(_{name}_last - _{name}_first, {duration}))"
+        duration = _seconds(f"{first}.time", f"{last}.time")
+        slope = f"coalesce({step} / {dt}, try_divide({last}.value - {first}.value, {duration}))"
         anchor = f"struct({slope} AS slope, _{name}_damping AS damping)"
         anchors[f"_{name}_anchor"] = before(f"IF({name} IS NULL OR {name}_jump, NULL, {anchor})")
         carried = f"_{name}_anchor.slope * exp(_{name}_damping - _{name}_anchor.damping) * {dt}"
         shifts[f"_{name}_shift"] = running_sum(f"IF({name}_jump, {step} - {carried}, 0)")
 
-    rows = series.spread(series.scan(rows, **previous).withColumns(flags), **ends)
+    rows = series.scan(rows, **previous, **ends).withColumns(flags)
     for scans in (damping, anchors, shifts):
         rows = series.scan(rows, **scans)
     corrected = {name: F.expr(f"{name} - _{name}_shift") for name in columns}

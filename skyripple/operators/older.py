@@ -32,6 +32,7 @@ from skyripple.operators.series import (
     after,
     backfill,
     before,
+    overall,
     per_series,
     running_sum,
 )
@@ -145,15 +146,14 @@ def backfilled_phase(
 
     def repair(rows: DataFrame, series: Series) -> DataFrame:
         rows = _usable_epochs(rows, series).withColumn("fs", F.lit(fs))
-        rows = flag_slips(rows, series, {"radians": str(threshold)}).withColumns(
-            {
-                "origin": F.expr("IF(radians_step IS NULL, radians, NULL)"),
-                "step": F.expr("IF(radians_slip, NULL, radians_step)"),
-            }
+        rows = flag_slips(rows, series, {"radians": str(threshold)})
+        rows = series.scan(
+            backfill(rows, series, ["radians_step"]),
+            origin=overall("min", "struct(datetime, radians)"),
+            travelled=running_sum("radians_step"),
         )
-        rows = backfill(rows, series, ["step"])
-        rows = series.scan(rows, start=running_sum("origin"), travelled=running_sum("step"))
-        return rows.selectExpr(*_RECORD, "radians_slip AS slip", "start + travelled AS repaired")
+        repaired = "origin.radians + travelled AS repaired"
+        return rows.selectExpr(*_RECORD, "radians_slip AS slip", repaired)
 
     return _per_band_one_series(observations, repair)
 

@@ -15,9 +15,16 @@ from pyspark.sql import functions as F
 
 from skyripple.functions.gnss import BANDS, bands_in, per_band
 from skyripple.operators import slips
-from skyripple.operators.edges import mask_edges, near_breaks
+from skyripple.operators.edges import near_breaks
 from skyripple.operators.filters import detrending_filter, high_pass
-from skyripple.operators.series import ColumnReader, Series, interpolate, running_sum
+from skyripple.operators.series import (
+    ColumnReader,
+    Reach,
+    Series,
+    interpolate,
+    overall,
+    running_sum,
+)
 
 # Slip threshold of carrier TEC, in electrons per square metre.
 TEC_SLIP_THRESHOLD = 1
@@ -45,7 +52,7 @@ class OrderedSteps:
     ):
         self._wanted = list(wanted)
         self._cutoff_hz = cutoff_hz
-        self._edges = (gap_seconds, pad_seconds)
+        self._gap_seconds, self._pad_seconds = gap_seconds, pad_seconds
         self._repaired = bands_in(wanted, *_REPAIR_TYPES, "detrended_cph")
         self._detrended = bands_in(wanted, "detrended_cph")
         self._masked = bands_in(wanted, "edgegap_mask_cph")
@@ -67,14 +74,17 @@ class OrderedSteps:
         spent = [name for name in rows.columns if name not in self._wanted]
         return series.apply(rows, self._kernel, ", ".join(results), spent) if results else rows
 
+    def _mask(self, read: ColumnReader, band: int) -> np.ndarray:
+        missing, fs = np.isnan(read(f"cph{band}")), read("fs")[0]
+        return near_breaks(read("datetime"), missing, fs, self._gap_seconds, self._pad_seconds)
+
     def _kernel(self, read: ColumnReader) -> dict[str, np.ndarray]:
         fs = read("fs")[0]
         detrend = detrending_filter(fs, self._cutoff_hz)
         results = {name: slips.repair(read(name), fs, TEC_SLIP_THRESHOLD) for name in self._tec}
         for band in self._masked:
-            missing = np.isnan(read(f"cph{band}"))
-            mask = near_breaks(read("datetime"), missing, fs, *self._edges)
-            results[f"edgegap_mask_cph{band}"] = mask
+            tracked = not np.isnan(read(f"cph{band}")).all()
+            results[f"edgegap_mask_cph{band}"] = tracked & self._mask(read, band)
         for band in self._repaired:
             missing = np.isnan(read(f"cph{band}"))
             phase = math.tau * slips.fill_gaps(read(f"cph{band}"))
@@ -95,35 +105,55 @@ class OrderedSteps:
 
     def stepwise(self, rows: DataFrame, series: Series) -> DataFrame:
         """The work for split series."""
+        tracked = {f"tracked_{b}": overall("max", f"cph{b} IS NOT NULL") for b in self._masked}
+        rows = series.scan(rows, position=running_sum("1"), **tracked)
         if self._masked:
-            rows = mask_edges(rows, series, self._masked, *self._edges)
+            rows = self._mask_tiles(rows, series).drop(*tracked)
         if self._repaired or self._tec:
-            rows = self._repair(series.scan(rows, position=running_sum("1")), series)
+            rows = self._repair_blocks(rows, series)
         if self._detrended:
             names = {f"detrended_cph{band}": band for band in self._detrended}
             rows = rows.withColumns({name: F.col(f"repaired_{b}") for name, b in names.items()})
-            rows = rows.drop(*(name for name in _RESULT_TYPES if name not in self._wanted))
-            rows = high_pass(rows, series, list(names), "fs", self._cutoff_hz).withColumns(
-                {name: F.expr(f"IF(cph{b} IS NULL, NULL, {name})") for name, b in names.items()}
+            rows = self._without_spent(rows, *_RESULT_TYPES, keep=per_band("filled_"))
+            rows = high_pass(rows, series, list(names), "fs", self._cutoff_hz, "position")
+            rows = rows.withColumns(
+                {name: F.expr(f"IF(filled_{band}, NULL, {name})") for name, band in names.items()}
             )
         return rows
 
-    def _repair(self, rows: DataFrame, series: Series) -> DataFrame:
-        others = [name for name in rows.columns if name not in (*self._tec, "position")]
+    def _without_spent(self, rows: DataFrame, *spent: str, keep: Sequence[str] = ()) -> DataFrame:
+        return rows.drop(*(name for name in spent if name not in (*self._wanted, *keep)))
+
+    def _mask_tiles(self, rows: DataFrame, series: Series) -> DataFrame:
+        names = {f"edgegap_mask_cph{band}": band for band in self._masked}
+
+        def kernel(read: ColumnReader) -> dict[str, np.ndarray]:
+            return {name: read(f"tracked_{b}") & self._mask(read, b) for name, b in names.items()}
+
+        reach = Reach(f"ceil(fs * {self._pad_seconds}D) + 1", position="position")
+        return series.apply(rows, kernel, ", ".join(f"{n} boolean" for n in names), reach=reach)
+
+    def _repair_blocks(self, rows: DataFrame, series: Series) -> DataFrame:
         phases = {f"phase_{band}": band for band in self._repaired}
         if phases:
-            rows = rows.withColumns({name: F.col(f"cph{band}") for name, band in phases.items()})
+            rows = rows.selectExpr(
+                "*",
+                *(f"cph{band} AS phase_{band}" for band in self._repaired),
+                *(f"cph{band} IS NULL AS filled_{band}" for band in self._repaired),
+            )
+            rows = self._without_spent(rows, *per_band("cph"))
             rows = interpolate(rows, series, list(phases), axis="position")
             rows = rows.withColumns({name: F.expr(f"2 * pi() * {name}") for name in phases})
+        others = [name for name in rows.columns if name not in (*self._tec, *per_band("threshold_"))]
+
         thresholds = {name: f"threshold_{band}" for name, band in phases.items()}
         thresholds |= dict.fromkeys(self._tec, str(TEC_SLIP_THRESHOLD))
-        rows = slips.flag_slips(rows, series, thresholds)
-        rows = slips.rebuild_without_slips(rows, series, list(thresholds))
+        rows = slips.flag_slips(rows, series, thresholds, with_gaps=self._tec, position="position")
+        rows = slips.rebuild_without_slips(rows.drop(*per_band("threshold_")), series, list(thresholds))
 
         results = [f"{name}_repaired AS {name}" for name in self._tec]
         for name, band in phases.items():
             parts = ("slip", "repaired", "n_slips", "given_up")
-            results += [name, *(f"{name}_{part} AS {part}_{band}" for part in parts)]
-            results.append(f"cph{band} IS NULL AS filled_{band}")
-            results.append(f"{name}_slip AND cph{band} IS NOT NULL AS cycleslips_cph{band}")
+            results += [f"{name}_{part} AS {part}_{band}" for part in parts]
+            results.append(f"{name}_slip AND NOT filled_{band} AS cycleslips_cph{band}")
         return rows.selectExpr(*others, *results)

@@ -2,7 +2,7 @@
 
 An algorithm is written once, as a function `work(rows, series)` that uses three steps:
 
-* `series.scan`: values from earlier or later rows, and running sums;
+* `series.scan`: values from earlier or later rows, running sums and overall totals;
 * `series.spread`: aggregates of a series (or part of one), repeated on each of its rows;
 * `series.apply`: a numpy kernel whose result at a row depends on nearby rows only.
 
@@ -20,7 +20,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +34,7 @@ ColumnReader = Callable[[str], np.ndarray]
 Kernel = Callable[[ColumnReader], Mapping[str, np.ndarray]]
 
 _BLOCK = "_block"
+_BLOCKS_PER_LIMIT = 8
 
 
 @dataclass(frozen=True)
@@ -70,6 +71,24 @@ def running_sum(value: str) -> Scan:
     )
 
 
+def overall(function: str, value: str) -> Scan:
+    """The `sum`, `min` or `max` of the value over the whole series."""
+    aggregate = function + "({value})"
+    frame = " OVER ({over} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    return Scan(value, aggregate + frame, aggregate, aggregate + frame, merge="{carried}")
+
+
+@dataclass(frozen=True)
+class Reach:
+    """A promise that a kernel's result at a row depends only on so many `rows` on either side."""
+
+    rows: str
+    # The rows that count. The kernel passes over the others and gives null for them.
+    active: str = "true"
+    # A column that already numbers the active rows, if there is one.
+    position: str | None = None
+
+
 def _over(keys: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
 
@@ -103,14 +122,11 @@ class Series:
         kernel: Kernel,
         adds: str,
         drops: Sequence[str] = (),
-        reach: str | None = None,
-        active: str = "true",
+        reach: Reach | None = None,
     ) -> DataFrame:
         """Add the columns that `kernel` computes, declared in `adds`, and remove `drops`.
 
-        `reach` promises that the result at a row depends only on that many rows on either side,
-        counting those that are `active`; the kernel must give null for the others. A kernel that
-        makes no such promise cannot run on split series.
+        Only a kernel with a bounded `reach` can run on split series.
         """
         return _apply_to_groups(rows, self.keys, self.order, kernel, adds, drops)
 
@@ -163,27 +179,25 @@ class SplitSeries(Series):
         kernel: Kernel,
         adds: str,
         drops: Sequence[str] = (),
-        reach: str | None = None,
-        active: str = "true",
+        reach: Reach | None = None,
     ) -> DataFrame:
         if reach is None:
             raise ValueError("a kernel needs a bounded reach to run on split series")
-        # Rows are dealt into tiles and lent to the neighbouring tiles that they can influence.
-        size = f"greatest({self.block_rows}, {reach})"
-        numbered = self.scan(rows, _place=running_sum(f"int({active})"))
-        lent_to = f"sequence((_place - ({reach})) DIV {size}, (_place + ({reach})) DIV {size})"
-        tiles = (
-            numbered.where(active)
-            .withColumn("_tile", F.explode(F.expr(lent_to)))
-            .withColumn("_own", F.expr(f"_tile = _place DIV {size}"))
-        )
-        done = _apply_to_groups(tiles, (*self.keys, "_tile"), self.order, kernel, adds, drops)
-        passed_over = numbered.where(f"NOT ({active})").drop(*drops)
-        return (
-            done.where("_own")
-            .unionByName(passed_over, allowMissingColumns=True)
-            .drop("_place", "_tile", "_own")
+        if reach.position:
+            numbered = rows.withColumn("_place", F.col(reach.position))
+        else:
+            numbered = self.scan(rows, _place=running_sum(f"int({reach.active})"))
+        # Active rows are dealt into tiles and lent to the neighbouring tiles that they influence.
+        # The others stay with their block.
+        size = f"greatest({self.block_rows}, {reach.rows})"
+        first, last = (f"(_place {sign} ({reach.rows})) DIV {size}" for sign in "-+")
+        tiles = f"IF({reach.active}, sequence({first}, {last}), array(-1L - {_BLOCK}))"
+        dealt = numbered.withColumn("_tile", F.explode(F.expr(tiles))).withColumn(
+            "_own", F.expr(f"_tile < 0 OR _tile = _place DIV {size}")
         )
+        tile = (*self.keys, "_tile")
+        done = _apply_to_groups(dealt, tile, self.order, kernel, adds, (*drops, "_place", "_tile"))
+        return done.where("_own").drop("_own")
 
 
 def _apply_to_groups(
@@ -242,8 +256,9 @@ def per_series(
         return work(rows, series)
 
     long_series = broadcast_if_small(sizes.select(*keys), n_series)
-    split = SplitSeries(series.keys, series.order, block_rows=math.ceil(limit / 4))
-    blocks = checkpoint(
+    split = SplitSeries(series.keys, series.order, math.ceil(limit / _BLOCKS_PER_LIMIT))
+    # The first step on these rows checkpoints them, which fixes their block numbers.
+    blocks = (
         rows.join(long_series, keys, "left_semi")
         .repartitionByRange(math.ceil(n_rows / split.block_rows), *keys, *series.order)
         .withColumn(_BLOCK, F.spark_partition_id())
@@ -252,8 +267,11 @@ def per_series(
     return short.unionByName((split_work or work)(blocks, split).select(*short.columns))
 
 
-def interpolate(rows: DataFrame, series: Series, columns: Sequence[str], axis: str) -> DataFrame:
-    """Fill nulls linearly along the numeric column `axis`, holding the nearest value at the ends."""
+def linear_fill(columns: Sequence[str], axis: str) -> tuple[dict[str, Scan], dict[str, Column]]:
+    """Scans, and the columns made from them, that fill nulls linearly along the column `axis`.
+
+    The nearest value is held at either end.
+    """
     scans, filled = {}, {}
     for name in columns:
         point = f"IF({name} IS NULL, NULL, struct({axis} AS x, {name} AS y))"
@@ -261,6 +279,12 @@ def interpolate(rows: DataFrame, series: Series, columns: Sequence[str], axis: s
         scans |= {left: before(point), right: after(point)}
         line = f"({right}.y - {left}.y) / ({right}.x - {left}.x) * ({axis} - {left}.x) + {left}.y"
         filled[name] = F.expr(f"coalesce({name}, {line}, {left}.y, {right}.y)")
+    return scans, filled
+
+
+def interpolate(rows: DataFrame, series: Series, columns: Sequence[str], axis: str) -> DataFrame:
+    """Fill the nulls of these columns by `linear_fill`."""
+    scans, filled = linear_fill(columns, axis)
     return series.scan(rows, **scans).withColumns(filled).drop(*scans)
 
 

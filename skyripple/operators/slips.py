@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from skyripple.operators.series import (
     ColumnReader,
+    Reach,
     Series,
     backfill,
-    before,
-    interpolate,
+    linear_fill,
+    overall,
     running_sum,
 )
 
@@ -30,28 +31,36 @@ HOPELESS_LENGTH = 10
 HOPELESS_SHARE = 0.2
 
 
-def flag_slips(rows: DataFrame, series: Series, thresholds: Mapping[str, str]) -> DataFrame:
-    """Add `<column>_step` and `<column>_slip` for each column that `thresholds` names.
+def flag_slips(
+    rows: DataFrame,
+    series: Series,
+    thresholds: Mapping[str, str],
+    with_gaps: Sequence[str] = (),
+    position: str | None = None,
+) -> DataFrame:
+    """Add `<column>_slip`, and `<column>_step` unless it is one, for each column in `thresholds`.
 
     The rows need their rate in `fs`. A row is a slip unless it has a step within the threshold
-    of the trend, so the first row of a series always is one.
+    of the trend, so the first row of a series always is one. Columns `with_gaps` borrow a trend
+    from further on, or further back, where too few steps are near.
     """
-    previous = {f"_previous_{name}": before(f"struct({name} AS value)") for name in thresholds}
-    steps = {f"{name}_step": F.expr(f"{name} - _previous_{name}.value") for name in thresholds}
-    rows = series.scan(rows, **previous).withColumns(steps).drop(*previous)
-
-    trends = {f"{name}_trend": f"{name}_step" for name in thresholds}
 
     def kernel(read: ColumnReader) -> dict[str, np.ndarray]:
-        return {trend: step_trend(read(step), read("fs")[0]) for trend, step in trends.items()}
-
-    declared = ", ".join(f"{trend} double" for trend in trends)
-    rows = series.apply(rows, kernel, declared, reach=f"fs * {TREND_SECONDS // 2}")
-    slips = {
-        f"{name}_slip": F.expr(f"(abs({name}_step - {name}_trend) <= {threshold}) IS NOT TRUE")
-        for name, threshold in thresholds.items()
-    }
-    return backfill(rows, series, list(trends)).withColumns(slips).drop(*trends)
+        steps = {name: np.diff(read(name), prepend=np.nan) for name in thresholds}
+        trends = {f"{name}_trend": step_trend(steps[name], read("fs")[0]) for name in steps}
+        return trends | {f"{name}_step": steps[name] for name in steps}
+
+    declared = ", ".join(f"{name}_step double, {name}_trend double" for name in thresholds)
+    reach = Reach(f"fs * {TREND_SECONDS // 2} + 1", position=position)
+    rows = series.apply(rows, kernel, declared, reach=reach)
+    if with_gaps:
+        rows = backfill(rows, series, [f"{name}_trend" for name in with_gaps])
+    verdicts = {}
+    for name, threshold in thresholds.items():
+        good = f"(abs({name}_step - {name}_trend) <= {threshold})"
+        verdicts[f"{name}_slip"] = F.expr(f"{good} IS NOT TRUE")
+        verdicts[f"{name}_step"] = F.expr(f"IF({good}, {name}_step, NULL)")
+    return rows.withColumns(verdicts).drop(*(f"{name}_trend" for name in thresholds))
 
 
 def rebuild_without_slips(rows: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
@@ -60,26 +69,24 @@ def rebuild_without_slips(rows: DataFrame, series: Series, columns: Sequence[str
     The rows need their place in the series, from 1, in `position`. From the column's first value
     on, slips get a step interpolated from the good ones and the steps are added to that value.
     """
-    totals, verdicts, sums, repaired = {"_length": "count(*)"}, {}, {}, {}
+    scans, results = linear_fill([f"{name}_step" for name in columns], axis="position")
+    scans["_end"] = overall("max", "position")
+    origins, sums, repaired = {}, {}, {}
     for name in columns:
-        known_position = f"IF({name} IS NULL, NULL, position)"
-        totals[f"_{name}_start"] = f"min({known_position})"
-        totals[f"_{name}_first"] = f"min_by({name}, {known_position})"
-        totals[f"_{name}_good"] = f"count_if(NOT {name}_slip)"
-        length = f"(_length - _{name}_start + 1)"
-        n_slips = f"({length} - _{name}_good)"
-        verdicts[f"{name}_n_slips"] = F.expr(n_slips)
-        verdicts[f"{name}_given_up"] = F.expr(
-            f"{length} > {HOPELESS_LENGTH} AND {n_slips} / {length} > {HOPELESS_SHARE}D"
+        origin, n_good = f"_{name}_origin", f"_{name}_good"
+        origins[origin] = overall("min", f"IF({name} IS NULL, NULL, struct(position, {name}))")
+        scans[n_good] = overall("sum", f"int(NOT {name}_slip)")
+        length = f"(_end - {origin}.position + 1)"
+        results[f"{name}_n_slips"] = F.expr(f"{length} - {n_good}")
+        results[f"{name}_given_up"] = F.expr(
+            f"{length} > {HOPELESS_LENGTH} AND ({length} - {n_good}) / {length} > {HOPELESS_SHARE}D"
         )
-        verdicts[f"{name}_step"] = F.expr(f"IF({name}_slip, NULL, {name}_step)")
-        sums[f"_{name}_sum"] = running_sum(f"IF(position >= _{name}_start, {name}_step, NULL)")
+        sums[f"_{name}_sum"] = running_sum(f"IF(position >= {origin}.position, {name}_step, NULL)")
         repaired[f"{name}_repaired"] = F.expr(
-            f"IF({name}_given_up OR {name} IS NULL, {name}, _{name}_first + _{name}_sum)"
+            f"IF({name}_given_up OR {name} IS NULL, {name}, {origin}.{name} + _{name}_sum)"
         )
-    rows = series.spread(rows, **totals).withColumns(verdicts)
-    rows = interpolate(rows, series, [f"{name}_step" for name in columns], axis="position")
-    return series.scan(rows, **sums).withColumns(repaired).drop(*totals, *sums)
+    rows = series.scan(rows, **scans, **origins).withColumns(results).drop(*scans)
+    return series.scan(rows, **sums).withColumns(repaired).drop(*origins, *sums)
 
 
 def fill_gaps(values: np.ndarray) -> np.ndarray:

@@ -22,6 +22,7 @@ from skyripple.operators.older import detrend_by_bin_medians
 from skyripple.operators.resample import expand_ticks
 from skyripple.operators.series import (
     ColumnReader,
+    Reach,
     Series,
     Work,
     after,
@@ -149,7 +150,7 @@ def equalize_snr(signal_obs: DataFrame) -> DataFrame:
         rows = series.scan(rows, n_missing=running_sum("int(snr IS NULL)"))
         rows = rows.withColumn("segment", F.expr("IF(snr IS NULL, -1, n_missing)"))
         rows = series.spread(rows, ["segment"], length="count(snr)")
-        rows = series.apply(rows, kernel, "fast double", reach=str(2 * fast_part.memory))
+        rows = series.apply(rows, kernel, "fast double", reach=Reach(str(2 * fast_part.memory)))
         return rows.selectExpr(
             *_ROW,
             "nullif(length, 0) AS segment_length",

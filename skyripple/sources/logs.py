@@ -137,5 +137,5 @@ def read_log_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def split_lines(lines: DataFrame, log_format: LogFormat) -> DataFrame:
     """Replace the column `line` by the format's fields; those that a line lacks are null."""
     fields = F.from_csv("line", log_format.field_schema, _CSV_OPTIONS)
-    # As a generator the line is parsed once; as a struct, again for each field in a later filter.
-    return lines.select("*", F.inline(F.array(fields))).drop("line")
+    # Behind a generator, a line is parsed once, however many later filters look at its fields.
+    return lines.withColumn("line", F.explode(F.array(fields))).select("*", "line.*").drop("line")

@@ -86,5 +86,5 @@ def test_the_mask_covers_the_pad_around_every_break(samples):
     seconds, missing = np.cumsum([step for step, _ in samples]), [die == 9 for _, die in samples]
     last = len(samples) - 1
     breaks = [n for n in range(last + 1) if n in (0, last) or missing[n] or samples[n][0] > 2]
-    expected = [not all(missing) and any(abs(n - b) <= 2 for b in breaks) for n in range(last + 1)]
+    expected = [any(abs(n - b) <= 2 for b in breaks) for n in range(last + 1)]
     assert near_breaks(seconds * 10**6, np.array(missing), 1, 2, 2).tolist() == expected

@@ -5,7 +5,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from skyripple.operators.series import Series, after, before, interpolate, per_series, running_sum
+from skyripple.operators.series import (
+    Reach,
+    Series,
+    after,
+    before,
+    interpolate,
+    overall,
+    per_series,
+    running_sum,
+)
 from skyripple.operators.skew import as_lookup, prepare_medians
 from skyripple.session import MAX_BROADCAST_ROWS
 from tests.builders import column, frame
@@ -26,8 +35,9 @@ def test_every_step_gives_the_same_on_split_series(spark, oversized):
         return {"peak": peak.to_numpy(), "held": np.full(len(peak), len(peak))}
 
     def work(part, series):
-        part = series.scan(part, earlier=before("x"), later=after("x"), total=running_sum("x"))
-        part = series.apply(series.spread(part, mean="avg(x)"), nearby, "peak double, held int", reach="3")
+        part = series.scan(part, earlier=before("x"), later=after("x"))
+        part = series.scan(part, total=running_sum("x"), lowest=overall("min", "x"))
+        part = series.apply(series.spread(part, mean="avg(x)"), nearby, "peak double, held int", reach=Reach("3"))
         return interpolate(part, series, ["x"], axis="at")
 
     result = per_series(rows, Series(("key",), ("at",)), work).toPandas().sort_values("at")
@@ -38,6 +48,7 @@ def test_every_step_gives_the_same_on_split_series(spark, oversized):
             "earlier": x.ffill().shift(),
             "later": x.bfill().shift(-1),
             "total": x.cumsum().ffill(),
+            "lowest": x.min(),
             "mean": x.mean(),
             "peak": x.rolling(7, center=True, min_periods=1).max(),
             "x": x.interpolate("index", limit_direction="both"),
