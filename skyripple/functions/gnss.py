@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -88,18 +88,28 @@ def constellation_name(code: str) -> Column:
     return lookup(code, CONSTELLATION_NAMES)
 
 
-def satellite_name(constellation: str, svid: str) -> Column:
-    """System letter plus satellite number of at least two digits, such as G05 or S133."""
-    number = F.expr(f"IF({svid} BETWEEN 0 AND 9, concat('0', int({svid})), string(int({svid})))")
-    return F.concat(lookup(constellation, CONSTELLATION_LETTERS), number)
+def _of_constellation(constellation: str, by_name: Mapping, coded: bool) -> Column:
+    by_code = {code: by_name.get(name) for code, name in CONSTELLATION_NAMES.items()}
+    return lookup(constellation, by_code if coded else by_name)
+
+
+def satellite_name(constellation: str, svid: str, coded: bool = False) -> Column:
+    """System letter plus satellite number of at least two digits, such as G05 or S133.
+
+    Here and below, the constellation is a name unless it is said to be `coded`.
+    """
+    letter = _of_constellation(constellation, CONSTELLATION_LETTERS, coded)
+    return F.concat(letter, F.expr(f"concat(IF({svid} >= 0 AND {svid} < 10, '0', ''), int({svid}))"))
 
 
 def logged_satellite_name(svid: str) -> Column:
     """Satellite name for a commercial receiver's satellite number; null if it is unassigned."""
-    names = ["NULL"] * 256
-    for first, last, letter, offset in LOG_SVID_RANGES:
-        names[first : last + 1] = (f"'{letter}{n - offset:02}'" for n in range(first, last + 1))
-    return F.expr(f"get(array({', '.join(names)}), {svid})")
+    names = {
+        number: f"{letter}{number - offset:02}"
+        for first, last, letter, offset in LOG_SVID_RANGES
+        for number in range(first, last + 1)
+    }
+    return lookup(svid, names)
 
 
 def system_letter(prn: str) -> Column:
@@ -107,15 +117,16 @@ def system_letter(prn: str) -> Column:
     return F.substring(prn, 1, 1)
 
 
-def band_signal(constellation: str, band: int) -> Column:
-    """The signal that a low-cost receiver tracks on a band of the named constellation."""
-    return lookup(constellation, {name: sigs[band - 1] for name, sigs in BAND_SIGNALS.items()})
+def band_signal(constellation: str, band: int, coded: bool = False) -> Column:
+    """The signal that a low-cost receiver tracks on a band of the constellation."""
+    signals = {name: sigs[band - 1] for name, sigs in BAND_SIGNALS.items()}
+    return _of_constellation(constellation, signals, coded)
 
 
-def band_frequency(constellation: str, band: int) -> Column:
+def band_frequency(constellation: str, band: int, coded: bool = False) -> Column:
     """Frequency of `band_signal` in MHz."""
-    by_name = {name: SIGNALS[sigs[band - 1]][0] for name, sigs in BAND_SIGNALS.items()}
-    return lookup(constellation, by_name)
+    frequencies = {name: SIGNALS[sigs[band - 1]][0] for name, sigs in BAND_SIGNALS.items()}
+    return _of_constellation(constellation, frequencies, coded)
 
 
 def signal_frequency(signal: str) -> Column:

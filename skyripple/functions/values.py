@@ -41,11 +41,16 @@ def to_whole_number(text: str) -> Column:
     return F.expr(f"IF({number} % 1 = 0, try_cast({number} AS INT), NULL)")
 
 
-def _literal(value: str | int | float) -> str:
+def _literal(value: str | int | float | None) -> str:
+    if value is None:
+        return "NULL"
     return f"{value!r}D" if isinstance(value, float) else repr(value)
 
 
 def lookup(column: str, table: Mapping) -> Column:
-    """The entry of a small constant table for the column's value, or null."""
-    cases = " ".join(f"WHEN {_literal(key)} THEN {_literal(value)}" for key, value in table.items())
+    """The entry of a constant table, keyed by text or by small codes, for the column; or null."""
+    if all(isinstance(key, int) for key in table):
+        entries = ", ".join(_literal(table.get(code)) for code in range(max(table) + 1))
+        return F.expr(f"get(array({entries}), try_cast({column} AS INT))")
+    cases = " ".join(f"WHEN {key!r} THEN {_literal(value)}" for key, value in table.items())
     return F.expr(f"CASE {column} {cases} END")

@@ -48,15 +48,16 @@ def label(observations: DataFrame) -> DataFrame:
 
     `cons` may hold codes or names. Signal columns that the rows already have are respected.
     """
-    if _has_codes(observations):
-        observations = observations.withColumn("cons", gnss.constellation_name("cons"))
-    columns = {"prn": gnss.satellite_name("cons", "svid")}
+    coded = _has_codes(observations)
+    columns = {"prn": gnss.satellite_name("cons", "svid", coded)}
+    if coded:
+        columns["cons"] = gnss.constellation_name("cons")
     for band in BANDS:
         if f"sig_{band}" in observations.columns:
             columns[f"freq_{band}"] = gnss.signal_frequency(f"sig_{band}")
         else:
-            columns[f"sig_{band}"] = gnss.band_signal("cons", band)
-            columns[f"freq_{band}"] = gnss.band_frequency("cons", band)
+            columns[f"sig_{band}"] = gnss.band_signal("cons", band, coded)
+            columns[f"freq_{band}"] = gnss.band_frequency("cons", band, coded)
     return observations.withColumns(columns)
 
 
