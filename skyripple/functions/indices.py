@@ -47,11 +47,6 @@ def first_present(column: str, order: str = "rec_no") -> Column:
     return F.expr(f"min_by({column}, {order}) FILTER (WHERE {column} IS NOT NULL) AS {column}")
 
 
-def last_present(column: str, order: str = "rec_no") -> Column:
-    """Aggregate: the last non-null value by `order`, under the column's own name."""
-    return F.expr(f"max_by({column}, {order}) FILTER (WHERE {column} IS NOT NULL) AS {column}")
-
-
 def identity_r2(truth: str, estimate: str) -> Column:
     """Aggregate: agreement with the line truth = estimate; null if the truth never varies."""
     return F.expr(

@@ -22,13 +22,11 @@ def gps_time(week: str, second_of_week: str) -> Column:
 
     It is null if either part is missing or garbage puts it outside the calendar.
     """
-    week_start = f"({GPS_EPOCH_S}L + {week} * {WEEK_S}L)"
+    start = f"({GPS_EPOCH_S}L + try_cast({week} AS INT) * {WEEK_S}L)"
     seconds = f"double({second_of_week})"
-    return F.expr(
-        f"""IF(abs({seconds}) < {_LAST_S} AND {week_start} + {seconds} BETWEEN {_FIRST_S} AND {_LAST_S},
-            timestamp_micros({week_start} * {SECOND_US} + floor({seconds} * {SECOND_US} + 0.5D)),
-            NULL)"""
-    )
+    valid = f"abs({seconds}) < {_LAST_S} AND {start} + {seconds} BETWEEN {_FIRST_S} AND {_LAST_S}"
+    micros = f"{start} * {SECOND_US} + floor({seconds} * {SECOND_US} + 0.5D)"
+    return F.expr(f"IF({valid}, timestamp_micros({micros}), NULL)")
 
 
 def floor_time(time: str, seconds: int) -> Column:

@@ -36,9 +36,9 @@ def to_number(text: str) -> Column:
 
 
 def to_whole_number(text: str) -> Column:
-    """Decimal text as an int; null unless it is a number without a fraction."""
+    """Decimal text as a bigint; null unless it is a number without a fraction."""
     number = _number(text)
-    return F.expr(f"IF({number} % 1 = 0, try_cast({number} AS INT), NULL)")
+    return F.expr(f"IF({number} % 1 = 0, try_cast({number} AS BIGINT), NULL)")
 
 
 def _literal(value: str | int | float | None) -> str:

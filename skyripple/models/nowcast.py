@@ -5,7 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,20 +62,20 @@ def link_features(minutes: DataFrame) -> DataFrame:
     )
 
 
-def _with_vector(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("features", array_to_vector(F.array(*_FEATURES)))
-
-
 def train(examples: DataFrame, model_path: str) -> None:
     """Fit a logistic regression to labelled examples and save it at a new path."""
-    regression = LogisticRegression(regParam=1e-3, tol=1e-5, family="binomial")
-    regression.fit(_with_vector(examples)).save(model_path)
+    vectors = examples.withColumn("features", array_to_vector(F.array(*_FEATURES)))
+    LogisticRegression(regParam=1e-3, tol=1e-5, family="binomial").fit(vectors).save(model_path)
 
 
 def predict(examples: DataFrame, model_path: str) -> DataFrame:
     """Add the saved model's `probability` of scintillation at the horizon."""
-    scored = LogisticRegressionModel.load(model_path).transform(_with_vector(examples))
-    return scored.select(*examples.columns, vector_to_array("probability")[1].alias("probability"))
+    model = LogisticRegressionModel.load(model_path)
+    # The weights' last digits depend on the order in which tasks were summed; without them,
+    # training again on the same data gives the very same forecasts.
+    terms = (f"{weight:.4f}D * {name}" for weight, name in zip(model.coefficients, _FEATURES))
+    log_odds = f"double('{model.intercept:.4f}') + {' + '.join(terms)}"
+    return examples.withColumn("probability", F.expr(f"1 / (1 + exp(-({log_odds})))"))
 
 
 def backtest(examples: DataFrame, split: str, model_path: str) -> tuple[DataFrame, Skill]:

@@ -17,8 +17,10 @@ from skyripple.functions.gnss import system_letter
 from skyripple.functions.paths import receiver_name
 from skyripple.functions.times import floor_time, utc_date
 from skyripple.operators.minutes import HIGH_ELEVATION
+from skyripple.operators.skew import as_lookup
 from skyripple.operators.stations import with_stations
 from skyripple.operators.tec import leveled_arcs
+from skyripple.session import checkpoint
 
 WINDOW_SECONDS = 900
 # Expected sizes in TEC units: the error of a link's mean over at least that many samples, and the
@@ -29,6 +31,7 @@ PRIOR_TECU = {"receiver": 100.0, "satellite": 30.0}
 # The solver is dense; this many biases take 800 MB.
 MAX_BIASES = 10_000
 
+_WEIGHT = f"least(n_samples / {FULL_WEIGHT_SAMPLES}, 1) / {LINK_ERROR_TECU**2}D"
 _BIAS_SCHEMA = """
     kind string, constellation string, name string, n_links bigint, bias_tecu double,
     sigma_tecu double"""
@@ -69,8 +72,6 @@ def _normal_equations(links: pd.DataFrame) -> pd.DataFrame:
 
 
 def _solve(equations: pd.DataFrame) -> pd.DataFrame:
-    if equations["bias"].nunique() > MAX_BIASES:
-        raise ValueError(f"more than {MAX_BIASES} biases; fit the network region by region")
     table = equations.pivot(index="bias", columns="term", values="value").fillna(0)
     biases = table.index.to_series().str.split(":", n=2, expand=True)
     biases.columns = ["kind", "constellation", "name"]
@@ -92,28 +93,52 @@ def fit_biases(links: DataFrame) -> DataFrame:
     `kind` tells which; `bias_tecu` is what the hardware adds to slant TEC, and `sigma_tecu` its
     standard error, which stays large unless the `n_links` span a range of elevations.
     """
-    equations = (
+    equations = checkpoint(
         links.select(
             *("station_id", "window_start", "tec", "slant"),
             utc_date("window_start").alias("day"),
             F.expr("concat_ws(':', 'receiver', left(prn, 1), receiver) AS receiver"),
             F.expr("concat_ws(':', 'satellite', left(prn, 1), prn) AS satellite"),
-            F.expr(f"least(n_samples / {FULL_WEIGHT_SAMPLES}, 1) / {LINK_ERROR_TECU**2}D AS weight"),
+            F.expr(_WEIGHT).alias("weight"),
         )
         .groupBy("station_id", "day")
         .applyInPandas(_normal_equations, "bias string, term string, value double")
         .groupBy("bias", "term")
         .agg(F.sum("value").alias("value"))
     )
+    if equations.where(f"term = '{_COUNT}'").count() > MAX_BIASES:
+        raise ValueError(f"more than {MAX_BIASES} biases; fit the network region by region")
     return equations.groupBy().applyInPandas(_solve, _BIAS_SCHEMA)
 
 
-def absolute_tec(arcs: DataFrame, recordings: DataFrame, biases: DataFrame) -> DataFrame:
-    """Add `absolute_tec` to the rows of `leveled_arcs`; null where a bias was not fitted."""
-    rows = _with_receivers(arcs, recordings).withColumn("constellation", system_letter("prn"))
+def _without_biases(rows: DataFrame, biases: DataFrame) -> DataFrame:
+    rows = rows.withColumn("constellation", system_letter("prn"))
     for kind, column in (("receiver", "receiver"), ("satellite", "prn")):
         own = biases.where(f"kind = '{kind}'").selectExpr(
             "constellation", f"name AS {column}", f"bias_tecu AS {kind}_bias"
         )
-        rows = rows.join(own, ["constellation", column], "left")
-    return rows.selectExpr(*arcs.columns, "tec - receiver_bias - satellite_bias AS absolute_tec")
+        rows = rows.join(as_lookup(own), ["constellation", column], "left")
+    return rows.withColumn("absolute_tec", F.expr("tec - receiver_bias - satellite_bias"))
+
+
+def absolute_tec(arcs: DataFrame, recordings: DataFrame, biases: DataFrame) -> DataFrame:
+    """Add `absolute_tec` to the rows of `leveled_arcs`; null where a bias was not fitted."""
+    corrected = _without_biases(_with_receivers(arcs, recordings), biases)
+    return corrected.select(*arcs.columns, "absolute_tec")
+
+
+def station_vertical_tec(links: DataFrame, biases: DataFrame) -> DataFrame:
+    """From `link_means`: absolute vertical TEC over each station per quarter hour.
+
+    `vtec_spread` is how far the station's links disagree, by gradients or by poorly known biases.
+    """
+    return (
+        _without_biases(links, biases)
+        .withColumn("weight", F.expr(_WEIGHT))
+        .groupBy("station_id", "window_start")
+        .agg(
+            F.count("*").alias("n_links"),
+            F.expr("sum(weight * slant * absolute_tec) / sum(weight * slant * slant) AS vtec"),
+            F.expr("stddev_pop(absolute_tec / slant) AS vtec_spread"),
+        )
+    )

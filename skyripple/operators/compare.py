@@ -76,6 +76,19 @@ def score_sigma_phi(level3: DataFrame, exports: DataFrame, trusted: str = TRUSTE
     )
 
 
+def sigma_phi_pairs(
+    level3: DataFrame, exports: DataFrame, trusted: str = TRUSTED_PHASE
+) -> DataFrame:
+    """The pairs that `score_sigma_phi` scores; `n_exports` counts the copies of each `ref_phi`."""
+    values = (
+        clean_exports(exports)
+        .groupBy(*LINK_MINUTE, F.col("phi60_1").alias("ref_phi"))
+        .agg(F.count("*").alias("n_exports"))
+    )
+    ours = level3.where(trusted).select(*LINK_MINUTE, "file_id", "elev", "sigma_phi_1")
+    return ours.join(values, LINK_MINUTE).dropna()
+
+
 def score_s4(s4_minutes: DataFrame, exports: DataFrame) -> DataFrame:
     """Per station and constellation: bias, error and `r2` of noise-corrected band-1 S4."""
     high = clean_exports(exports).where("elevation > 30 AND elevation <= 90 AND s4l1 IS NOT NULL")

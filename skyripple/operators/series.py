@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyripple.operators.skew import broadcast_if_small, largest_group
-from skyripple.session import MAX_GROUP_ROWS, checkpoint
+from skyripple.session import MAX_GROUP_ROWS, checkpoint, spread_work
 
 # A kernel gets a function that returns any column of the ordered rows as an array (NaN for null,
 # microseconds for timestamps) and returns its new columns by name.
@@ -248,12 +248,12 @@ def per_series(
     limit = MAX_GROUP_ROWS.get(rows.sparkSession)
     keys = list(series.keys)
     if (largest_group(rows, keys) if longest is None else longest) <= limit:
-        return work(rows, series)
+        return work(spread_work(rows, *keys), series)
 
     sizes = checkpoint(rows.groupBy(*keys).count().where(f"count > {limit}"))
     n_series, n_rows = sizes.agg(F.count("*"), F.sum("count")).first()
     if not n_series:
-        return work(rows, series)
+        return work(spread_work(rows, *keys), series)
 
     long_series = broadcast_if_small(sizes.select(*keys), n_series)
     split = SplitSeries(series.keys, series.order, math.ceil(limit / _BLOCKS_PER_LIMIT))
@@ -263,7 +263,7 @@ def per_series(
         .repartitionByRange(math.ceil(n_rows / split.block_rows), *keys, *series.order)
         .withColumn(_BLOCK, F.spark_partition_id())
     )
-    short = work(rows.join(long_series, keys, "left_anti"), series)
+    short = work(spread_work(rows.join(long_series, keys, "left_anti"), *keys), series)
     return short.unionByName((split_work or work)(blocks, split).select(*short.columns))
 
 

@@ -37,6 +37,13 @@ def tec_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return tec_bias.fit_biases(tec_bias.link_means(*tables))
 
 
+def station_vertical_tec(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absolute vertical TEC over each station per quarter hour, with hardware biases removed."""
+    tables = read_tables(spark, data_dir, "observations", "recordings", "stations")
+    links = checkpoint(tec_bias.link_means(*tables))
+    return tec_bias.station_vertical_tec(links, checkpoint(tec_bias.fit_biases(links)))
+
+
 def scintillation_nowcast(spark: SparkSession, data_dir: str, split: str = "2025-09-01") -> DataFrame:
     """Five-minute forecasts of scintillation from `split` on, by a model trained before it."""
     features = nowcast.link_features(read_table(spark, data_dir, "legacy_minutes"))

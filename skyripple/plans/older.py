@@ -28,6 +28,12 @@ def median_reference_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     return older.median_phase(older.detrended_phase(read_table(spark, data_dir, "observations")))
 
 
+def sigma_phi_about_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Older-style minute sigma-phi of the satellites above 30 degrees, about their median."""
+    observations = read_table(spark, data_dir, "observations")
+    return older.sigma_phi_about_median(observations.where("elev > 30"))
+
+
 def older_minute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older minute product: phase index, S4, decorrelation time, slips and direction."""
     return older.minute_summary(read_table(spark, data_dir, "observations"))

@@ -1,3 +1,4 @@
+-- Bands 1 and 2 repaired by the older rule.
 -- uses: first_samples
 WITH input AS (
     SELECT *, dense_rank() OVER (ORDER BY file_id, prn, band) AS series, 1 AS threshold

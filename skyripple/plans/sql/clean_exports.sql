@@ -1,3 +1,4 @@
+-- The commercial minute exports with numeric phase indices and null for missing values.
 SELECT station_id, minbin, prn,
     if(isfinite(elevation), elevation, NULL) AS elevation,
     if(isfinite(azimuth), azimuth, NULL) AS azimuth,

@@ -1,3 +1,4 @@
+-- Every level-0 record with its names and frequencies, and null for missing measurements.
 SELECT file_id, rec_no, datetime, time_bucket(INTERVAL 1 MINUTE, datetime) AS minbin,
     s.name AS cons, svid, s.letter || printf('%02d', svid) AS prn, elev, azim,
     sig_1, sig_2, sig_3, freq_1, freq_2, freq_3,

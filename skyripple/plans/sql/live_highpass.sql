@@ -1,3 +1,4 @@
+-- What the stream of high-passed phases holds once it has caught up.
 WITH accepted AS (
     SELECT * FROM signal_obs WHERE svid IS NOT NULL AND sig IS NOT NULL AND isfinite(phase)
     QUALIFY coalesce(datetime > max(datetime) OVER (PARTITION BY log_id, svid, sig ORDER BY line_no

@@ -1,3 +1,4 @@
+-- The distinct minute rows that have a pierce point.
 -- uses: clean_minutes, named_positions
 WITH input AS (
     SELECT DISTINCT * FROM clean_minutes JOIN named_positions USING (file_id)

@@ -1,3 +1,4 @@
+-- Each tracked band's phase y with gaps filled, its slips and its repair.
 -- uses: sample_bands
 WITH neighbours AS (
     SELECT *,

@@ -1,3 +1,4 @@
+-- One row per sample and band, with the file's rate and slip threshold.
 -- uses: samples, sampling_rate
 SELECT file_id, rec_no, band, prn, datetime, minbin, elev, pos, fs,
     dense_rank() OVER (ORDER BY file_id, prn, band) AS series,

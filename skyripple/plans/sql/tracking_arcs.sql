@@ -1,3 +1,4 @@
+-- What the stream of tracking arcs holds once it has caught up.
 -- uses: samples
 WITH gaps AS (
     SELECT *, epoch_us(datetime) - lag(epoch_us(datetime)) OVER forth > 2000000 AS after_gap

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyripple.jobs import logs
-from skyripple.operators import amplitude, compare, older, products
+from skyripple.operators import amplitude, compare, products
 from skyripple.operators.minutes import enrich_minutes
 from skyripple.operators.stations import with_stations
+from skyripple.plans.older import sigma_phi_about_median
 from skyripple.plans.phase import read_chain
 from skyripple.plans.products import store_products
 from skyripple.session import new_work_folder
@@ -25,6 +26,13 @@ def compare_with_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.score_sigma_phi(level3, read_table(spark, data_dir, "ref_minutes"))
 
 
+def sigma_phi_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trusted minute's sigma-phi beside the commercial receiver's, for a scatter plot."""
+    minutes = products.rated_sigma_phi(read_chain(spark, data_dir), "elev", bands=(1,))
+    exports = read_table(spark, data_dir, "ref_minutes")
+    return compare.sigma_phi_pairs(_at_stations(minutes, data_dir), exports)
+
+
 def compare_s4_with_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and constellation, the agreement of corrected S4 with the commercial receiver."""
     observations, exports = read_tables(spark, data_dir, "observations", "ref_minutes")
@@ -33,9 +41,8 @@ def compare_s4_with_reference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_by_satellite_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Older-style sigma-phi of high satellites beside the commercial receiver's mean for each."""
-    observations, exports = read_tables(spark, data_dir, "observations", "ref_minutes")
-    minutes = older.sigma_phi_about_median(observations.where("elev > 30"))
-    return compare.beside_satellite_means(_at_stations(minutes, data_dir), exports)
+    minutes = _at_stations(sigma_phi_about_median(spark, data_dir), data_dir)
+    return compare.beside_satellite_means(minutes, read_table(spark, data_dir, "ref_minutes"))
 
 
 def compare_old_new_sigma_phi(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,10 +77,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def spread_work(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal small rows that each stand for much work (a file to read, say) over all cores.
+    """Shuffle by `keys` rows that take much work for their size, such as names of files to read.
 
-    The fixed partition count keeps adaptive execution from packing them into one task.
+    The fixed partition count keeps adaptive execution from packing them into too few tasks.
     """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or conf.get("spark.sql.shuffle.partitions"))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(partitions, cores), *keys)

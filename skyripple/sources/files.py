@@ -10,6 +10,7 @@ import io
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import takewhile
 
 import pyarrow as pa
@@ -91,6 +92,11 @@ def _is_literal(text: str) -> bool:
     return not any(wildcard in text for wildcard in "*?[")
 
 
+def _list_pattern(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    folder = "/".join(takewhile(_is_literal, pattern.split("/")))
+    return _list_entries(spark, root, [folder]).where(matches_glob("path", pattern))
+
+
 def _below(root: str, path: str) -> str:
     """A path as seen from the root, to which it is already relative unless it is absolute."""
     base, own = (_URI.fullmatch(uri).group(3) for uri in (root, path))
@@ -110,10 +116,11 @@ def find_files(spark: SparkSession, root: str | os.PathLike, inputs: Paths = "")
     root = qualify(spark, root)
     named = [inputs] if isinstance(inputs, str | os.PathLike) else list(inputs)
     entries = [_below(root, os.fspath(entry)) for entry in named]
-    files = _list_entries(spark, root, [entry for entry in entries if _is_literal(entry)])
-    for pattern in (entry for entry in entries if not _is_literal(entry)):
-        folder = "/".join(takewhile(_is_literal, pattern.split("/")))
-        files = files.union(_list_entries(spark, root, [folder]).where(matches_glob("path", pattern)))
+    literals = [entry for entry in entries if _is_literal(entry)]
+    listings = [_list_pattern(spark, root, entry) for entry in entries if not _is_literal(entry)]
+    if literals or not listings:
+        listings.append(_list_entries(spark, root, literals))
+    files = reduce(DataFrame.union, listings)
     files = files.distinct() if len(entries) > 1 else files
     return files.withColumn("uri", F.concat(F.lit(f"{root}/"), "path"))
 

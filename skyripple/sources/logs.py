@@ -78,7 +78,7 @@ def _convert_signals(fields: DataFrame) -> DataFrame:
     parsed = {name: to_number(name) for name in ("tow", "pr", "phase", "snr")}
     reason = F.when(F.expr("line_no IN (0, 1)"), "header").otherwise(_first_missing("tow", "wn"))
     return fields.withColumns(parsed | {"wn": to_whole_number("wn")}).withColumns(
-        {"datetime": gps_time("wn", "tow"), "reason": reason}
+        {"datetime": gps_time("wn", "tow"), "wn": F.expr("try_cast(wn AS INT)"), "reason": reason}
     )
 
 

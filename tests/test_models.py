@@ -39,11 +39,12 @@ def test_hardware_biases_are_recovered(spark):
     receivers, satellites = {1: 12.0, 2: -7.0}, {1: 3.0, 2: -5.0, 3: 4.0, 4: -2.0}
     f1, f2 = 1575.42e6, 1227.6e6
     metres_per_tecu = 40.3e16 * (1 / f2**2 - 1 / f1**2)
-    random, rows, truth = np.random.default_rng(2), [], []
+    random, rows, truth, verticals = np.random.default_rng(2), [], [], []
     for receiver, receiver_bias in receivers.items():
         passes = []
         for window in range(10):
             vertical = random.uniform(10, 60)
+            verticals.append(vertical)
             for svid, satellite_bias in satellites.items():
                 elev = int(random.integers(21, 90))
                 slant = vertical / np.sqrt(1 - (6371 * np.cos(np.radians(elev)) / 6721) ** 2)
@@ -56,11 +57,15 @@ def test_hardware_biases_are_recovered(spark):
     recordings = frame(spark, "recordings", [delivery(n, lat=n, receiver=f"rx{n}") for n in receivers])
     stations = frame(spark, "stations", [station(n, n, 20.0) for n in receivers])
 
-    biases = tec_bias.fit_biases(tec_bias.link_means(observations, recordings, stations))
+    links = tec_bias.link_means(observations, recordings, stations)
+    biases = tec_bias.fit_biases(links)
     fitted = column(biases, "bias_tecu", "kind", "name")
     assert fitted == pytest.approx([*receivers.values(), *satellites.values()], abs=0.01)
     absolute = tec_bias.absolute_tec(leveled_arcs(observations), recordings, biases)
-    np.testing.assert_allclose(column(absolute, "absolute_tec", "file_id", "rec_no"), truth, atol=0.01)
+    slants = column(absolute, "absolute_tec", "file_id", "rec_no")
+    np.testing.assert_allclose(slants, truth, atol=0.01)
+    overhead = tec_bias.station_vertical_tec(links, biases)
+    assert column(overhead, "vtec", "station_id", "window_start") == pytest.approx(verticals, abs=0.01)
 
 
 def stormy_links(n_links, first_minute):
