@@ -75,7 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("query", help="run a ready-made query on a folder of tables")
     command.add_argument("name", choices=all_queries(), metavar="name")
     command.add_argument("data_dir")
-    command.add_argument("--output", help="new folder for the result; without it, a preview is shown")
+    command.add_argument("--output", help="new folder for the result, instead of a preview")
     command.set_defaults(run=_query)
 
     commands.add_parser("list", help="describe the ready-made queries").set_defaults(run=_list)

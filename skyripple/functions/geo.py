@@ -23,8 +23,9 @@ def _sine_at_shell(elev: str, height_km: float) -> str:
 
 def distance_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     """Great-circle distance by the haversine formula."""
-    haversine = f"""pow(sin(radians({lat_b} - {lat_a}) / 2), 2)
-        + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"""
+    northward = f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2)"
+    eastward = f"pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"
+    haversine = f"{northward} + cos(radians({lat_a})) * cos(radians({lat_b})) * {eastward}"
     return F.expr(f"2 * {MEAN_EARTH_RADIUS_KM}D * {_asin(f'sqrt({haversine})')}")
 
 
@@ -33,10 +34,9 @@ def pierce_point(
 ) -> tuple[Column, Column]:
     """Latitude and (unwrapped) longitude at which a line of sight crosses the shell."""
     arc = f"(pi() / 2 - radians({elev}) - asin({_sine_at_shell(elev, height_km)}))"
-    latitude = _asin(
-        f"sin(radians({lat})) * cos({arc}) + cos(radians({lat})) * sin({arc}) * cos(radians({azim}))"
-    )
-    eastward = _asin(f"sin({arc}) * sin(radians({azim})) / cos({latitude})")
+    start, bearing = f"radians({lat})", f"radians({azim})"
+    latitude = _asin(f"sin({start}) * cos({arc}) + cos({start}) * sin({arc}) * cos({bearing})")
+    eastward = _asin(f"sin({arc}) * sin({bearing}) / cos({latitude})")
     return F.expr(f"degrees({latitude})"), F.expr(f"{lon} + degrees({eastward})")
 
 

@@ -99,7 +99,8 @@ def satellite_name(constellation: str, svid: str, coded: bool = False) -> Column
     Here and below, the constellation is a name unless it is said to be `coded`.
     """
     letter = _of_constellation(constellation, CONSTELLATION_LETTERS, coded)
-    return F.concat(letter, F.expr(f"concat(IF({svid} >= 0 AND {svid} < 10, '0', ''), int({svid}))"))
+    number = F.expr(f"concat(IF({svid} >= 0 AND {svid} < 10, '0', ''), int({svid}))")
+    return F.concat(letter, number)
 
 
 def logged_satellite_name(svid: str) -> Column:

@@ -18,12 +18,12 @@ _WILDCARDS = {"**/": "(?:.*/)?", "*": "[^/]*", "?": "[^/]"}
 
 def file_kind(path: str) -> Column:
     """binzip, bin, lvl0 to lvl3 or pq, by the path's ending in any case; otherwise null."""
-    level = r"(?i)_(lvl[0-3])\.(?:pq|parquet)\z"
+    level = r"(?i)_lvl([0-3])\.(?:pq|parquet)\z"
     return F.expr(
         rf"""CASE
             WHEN {path} RLIKE r'(?i)\.bin\.zip\z' THEN 'binzip'
             WHEN {path} RLIKE r'(?i)\.bin\z' THEN 'bin'
-            WHEN {path} RLIKE r'{level}' THEN translate(regexp_extract({path}, r'{level}'), 'LV', 'lv')
+            WHEN {path} RLIKE r'{level}' THEN 'lvl' || regexp_extract({path}, r'{level}')
             WHEN {path} RLIKE r'(?i)\.(?:pq|parquet)\z' THEN 'pq'
         END"""
     )

@@ -85,7 +85,9 @@ def convert_files(files: DataFrame, table: UnitTable, overwrite: bool = False) -
         table.replace(sources, rows, rejects(inspected))
 
     attempts = inspected.where("source IS NULL OR path <= source").selectExpr(
-        "path", "IF(status = 'ok', 'converted', 'failed') AS status", "nullif(status, 'ok') AS reason"
+        "path",
+        "IF(status = 'ok', 'converted', 'failed') AS status",
+        "nullif(status, 'ok') AS reason",
     )
     return (
         files.join(attempts, "path", "left")
@@ -130,7 +132,8 @@ def convert(
 
 def upload_report(table: UnitTable) -> DataFrame:
     """One row per file that the table has taken or rejected, with what is stored of it."""
-    verdicts = table.units().selectExpr("file_id", "path", "'ok' AS status").union(table.quarantine())
+    converted = table.units().selectExpr("file_id", "path", "'ok' AS status")
+    verdicts = converted.unionByName(table.quarantine().withColumnRenamed("reason", "status"))
     stored = table.rows().groupBy("file_id").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("cons", "svid").alias("n_satellites"),

@@ -56,7 +56,11 @@ def write_level1(
         .select("file_id", "rec_no", "datetime", "cons", "svid", "elev", "azim", "snr1", "cph1")
     )
     rows = detrended_phase(records, keep=["snr1", "elev", "azim"]).withColumns(
-        {"sig_phi_l1": F.col("dphi"), "cycleslips": F.expr("int(slip)"), "snr": linear_power("snr1")}
+        {
+            "sig_phi_l1": F.col("dphi"),
+            "cycleslips": F.expr("int(slip)"),
+            "snr": linear_power("snr1"),
+        }
     )
     table = level1_table(spark, output_root)
     table.replace(inspected.where("status = 'ok'"), rows, rejects(inspected).union(skipped))

@@ -28,7 +28,9 @@ def log_table(spark: SparkSession, root: str, log_format: LogFormat) -> UnitTabl
     )
 
 
-def ingest_logs(fields: DataFrame, log_format: LogFormat, root: str, redo: bool = False) -> UnitTable:
+def ingest_logs(
+    fields: DataFrame, log_format: LogFormat, root: str, redo: bool = False
+) -> UnitTable:
     """Store whole logs (from `read_collected` or `split_lines`) as typed rows.
 
     Logs that the table already holds are left as they are unless `redo` is set.

@@ -1,4 +1,4 @@
-"""Straight-line models per station: the phase-index calibration and the signal-strength baseline."""
+"""Straight lines per station: the phase-index calibration and the signal-strength baseline."""
 
 from __future__ import annotations
 
@@ -66,12 +66,14 @@ def calibrate(pairs: DataFrame, table: KeyedTable) -> DataFrame:
         )
     )
     return lines.join(errors, "station_id", "left").selectExpr(
-        *("station_id", "n_train", "coalesce(n_test, 0) AS n_test"),
-        *("slope", "intercept", "rmse_before", "rmse_after"),
+        "station_id", "n_train", "coalesce(n_test, 0) AS n_test",
+        "slope", "intercept", "rmse_before", "rmse_after",
     )
 
 
-def snr_by_elevation(observations: DataFrame, recordings: DataFrame, stations: DataFrame) -> DataFrame:
+def snr_by_elevation(
+    observations: DataFrame, recordings: DataFrame, stations: DataFrame
+) -> DataFrame:
     """Per station, constellation and band, the fit snr = intercept + slope * sin(elevation).
 
     An antenna or cable that degrades shows as a drop from this baseline.
@@ -85,8 +87,9 @@ def snr_by_elevation(observations: DataFrame, recordings: DataFrame, stations: D
             sqrt(try_divide(greatest({unexplained}, 0), count(snr{band}))) AS rmse,
             min({elev}) AS min_elev, max({elev}) AS max_elev)"""
 
+    visible = samples_of(observations).where("elev > 0 AND elev <= 90")
     return (
-        with_stations(samples_of(observations).where("elev > 0 AND elev <= 90"), recordings, stations)
+        with_stations(visible, recordings, stations)
         .withColumn("sine", F.sin(F.radians("elev")))
         .groupBy("station_id", system_letter("prn").alias("constellation"))
         .agg(F.expr(f"array({', '.join(map(fit, BANDS))}) AS fits"))

@@ -88,9 +88,11 @@ def cluster_conditions(minutes: DataFrame, model_path: str, k: int = 4, seed: in
         for number, cluster in enumerate(clusters)
         for centre, (name, (mean, spread)) in zip(cluster.mean, scaling.items())
     ]
-    rows.sparkSession.createDataFrame(pa.Table.from_pylist(model)).coalesce(1).write.parquet(model_path)
+    stored = rows.sparkSession.createDataFrame(pa.Table.from_pylist(model))
+    stored.coalesce(1).write.parquet(model_path)
 
     by_s4 = ", ".join(str(cluster.centre) for cluster in clusters)
-    numbered = assigned.withColumn("cluster", F.expr(f"int(array_position(array({by_s4}), centre)) - 1"))
+    number = F.expr(f"int(array_position(array({by_s4}), centre)) - 1")
+    numbered = assigned.withColumn("cluster", number)
     distance = f"{_distances([cluster.mean for cluster in clusters])}[cluster] AS distance"
     return numbered.selectExpr(*key, "cluster", distance)

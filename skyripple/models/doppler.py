@@ -31,7 +31,8 @@ def _steps(rows: DataFrame, series: Series) -> DataFrame:
     """Each `step` in radians, and its time `u` scaled to run from -1 to 1."""
     rows = series.scan(rows, previous=before("struct(cph1)"))
     rows = rows.withColumn("step", F.expr("2 * pi() * (cph1 - previous.cph1)"))
-    rows = series.spread(rows.where("step IS NOT NULL"), first_us="min(at_us)", last_us="max(at_us)")
+    rows = rows.where("step IS NOT NULL").drop("cph1", "previous")
+    rows = series.spread(rows, first_us="min(at_us)", last_us="max(at_us)")
     u = "2 * try_divide(at_us - first_us, last_us - first_us) - 1"
     return rows.selectExpr(*series.keys, "rec_no", "step", f"{u} AS u")
 
@@ -62,7 +63,8 @@ def _fit_if_long_enough(steps: pd.DataFrame) -> pd.DataFrame:
 
 
 def _fit_whole(rows: DataFrame, series: Series) -> DataFrame:
-    return _steps(rows, series).groupBy(*series.keys).applyInPandas(_fit_if_long_enough, _FIT_SCHEMA)
+    steps = _steps(rows, series).drop("rec_no")
+    return steps.groupBy(*series.keys).applyInPandas(_fit_if_long_enough, _FIT_SCHEMA)
 
 
 @F.pandas_udf(ArrayType(DoubleType()))
@@ -74,7 +76,9 @@ def _improve(coefficients: pd.Series, moments: pd.Series, pulls: pd.Series) -> p
 
 def _first_guesses(steps: DataFrame, series: SplitSeries) -> DataFrame:
     """Fits to a block's worth of each series, from which few passes over all steps remain."""
-    sizes = steps.groupBy(*series.keys).agg(F.count("*").alias("n_all"), F.count_distinct("u").alias("n_times"))
+    sizes = steps.groupBy(*series.keys).agg(
+        F.count("*").alias("n_all"), F.count_distinct("u").alias("n_times")
+    )
     sizes = as_lookup(sizes.where(f"n_times >= {MIN_TIMES}"))
     return (
         steps.join(sizes, list(series.keys))
@@ -87,10 +91,12 @@ def _first_guesses(steps: DataFrame, series: SplitSeries) -> DataFrame:
 def _fit_split(rows: DataFrame, series: SplitSeries) -> DataFrame:
     keys = list(series.keys)
     steps = checkpoint(_steps(rows, series))
-    fits = checkpoint(_first_guesses(steps, series).selectExpr(*keys, "c AS next_c", "double('inf') AS loss"))
+    guesses = _first_guesses(steps, series)
+    fits = checkpoint(guesses.selectExpr(*keys, "c AS next_c", "double('inf') AS loss"))
     n_series = fits.count()
     moments = ", ".join(f"sum(weight * pow(u, {power}))" for power in range(2 * N_TERMS - 1))
     pulls = ", ".join(f"sum(weight * pow(u, {power}) * r)" for power in range(N_TERMS))
+    next_c = _improve("c", F.expr(f"array({moments})"), F.expr(f"array({pulls})"))
     for _ in range(_MAX_ITERATIONS):
         trial = fits.selectExpr(*keys, "next_c AS c", "loss AS last_loss")
         fits = checkpoint(
@@ -101,7 +107,7 @@ def _fit_split(rows: DataFrame, series: SplitSeries) -> DataFrame:
             .agg(
                 F.count("*").alias("n_steps"),
                 F.expr("sum(IF(abs(r) <= 1, r * r / 2, abs(r) - 0.5)) AS loss"),
-                _improve("c", F.expr(f"array({moments})"), F.expr(f"array({pulls})")).alias("next_c"),
+                next_c.alias("next_c"),
             )
         )
         if fits.where(f"last_loss - loss > {_TOLERANCE} * loss").isEmpty():
@@ -110,13 +116,13 @@ def _fit_split(rows: DataFrame, series: SplitSeries) -> DataFrame:
 
 
 def fit_doppler(observations: DataFrame) -> DataFrame:
-    """Per series with enough steps of band-1 phase: the coefficients `c0` to `c3` and their `loss`."""
+    """Per series with enough steps of band-1 phase: coefficients `c0` to `c3` and their `loss`."""
     samples = samples_of(observations).selectExpr(
         "file_id", "prn", "rec_no", "unix_micros(datetime) AS at_us", "cph1"
     )
     longest = longest_series(observations)
     return per_series(samples, IN_RECORD_ORDER, _fit_whole, _fit_split, longest).selectExpr(
-        *("file_id", "prn", "n_steps"),
+        "file_id", "prn", "n_steps",
         *(f"c[{power}] AS {name}" for power, name in enumerate(_COEFFICIENTS)),
         "loss",
     )

@@ -79,7 +79,7 @@ def predict(examples: DataFrame, model_path: str) -> DataFrame:
 
 
 def backtest(examples: DataFrame, split: str, model_path: str) -> tuple[DataFrame, Skill]:
-    """Train on outcomes known before the UTC date `split`; predict and score the minutes from then on.
+    """Train on outcomes known before the UTC date `split`; predict and score those from then on.
 
     With nothing to train on, every probability is one half.
     """

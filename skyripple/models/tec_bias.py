@@ -40,7 +40,8 @@ _TEC, _COUNT = "tec", "count"
 
 
 def _with_receivers(rows: DataFrame, recordings: DataFrame) -> DataFrame:
-    return rows.join(recordings.select("file_id", receiver_name("path").alias("receiver")), "file_id")
+    receivers = recordings.select("file_id", receiver_name("path").alias("receiver"))
+    return rows.join(receivers, "file_id")
 
 
 def link_means(observations: DataFrame, recordings: DataFrame, stations: DataFrame) -> DataFrame:
@@ -48,7 +49,9 @@ def link_means(observations: DataFrame, recordings: DataFrame, stations: DataFra
     arcs = leveled_arcs(observations, keep=["elev"]).where(HIGH_ELEVATION)
     window = floor_time("datetime", WINDOW_SECONDS).alias("window_start")
     per_file = arcs.groupBy("file_id", "prn", window).agg(
-        F.count("*").alias("n"), F.sum("tec").alias("tec"), F.sum(1 / vertical_factor("elev")).alias("slant")
+        F.count("*").alias("n"),
+        F.sum("tec").alias("tec"),
+        F.sum(1 / vertical_factor("elev")).alias("slant"),
     )
     return (
         _with_receivers(with_stations(per_file, recordings, stations), recordings)
@@ -78,7 +81,8 @@ def _solve(equations: pd.DataFrame) -> pd.DataFrame:
     normal = table[table.index].to_numpy() + np.diag(biases["kind"].map(PRIOR_TECU) ** -2)
     # Only sums of a receiver's and a satellite's bias can be observed. By convention the
     # satellite biases of each constellation add up to zero.
-    fleets = pd.get_dummies(biases["constellation"].where(biases["kind"] == "satellite"), dtype=float)
+    fleet = biases["constellation"].where(biases["kind"] == "satellite")
+    fleets = pd.get_dummies(fleet, dtype=float)
     covariance = np.linalg.inv(normal + 1e4 * fleets.to_numpy() @ fleets.to_numpy().T)
     return biases.assign(
         n_links=table[_COUNT].round().astype("int64"),
@@ -95,7 +99,7 @@ def fit_biases(links: DataFrame) -> DataFrame:
     """
     equations = checkpoint(
         links.select(
-            *("station_id", "window_start", "tec", "slant"),
+            "station_id", "window_start", "tec", "slant",
             utc_date("window_start").alias("day"),
             F.expr("concat_ws(':', 'receiver', left(prn, 1), receiver) AS receiver"),
             F.expr("concat_ws(':', 'satellite', left(prn, 1), prn) AS satellite"),

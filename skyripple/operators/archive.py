@@ -36,6 +36,7 @@ def missing_inputs(
     listing: DataFrame, pattern: str = "raw/*/*.bin.zip", versions: Collection[str] = VERSIONS
 ) -> DataFrame:
     """The inputs of these versions that match the pattern and whose level-0 file is not listed."""
+    outputs = listing.where("endswith(path, '_lvl0.pq')").selectExpr("path AS output_path")
     return (
         listing.where(paths.matches_glob("path", pattern))
         .select(
@@ -45,11 +46,7 @@ def missing_inputs(
         )
         .where(F.col("version").isin(*versions))
         .distinct()
-        .join(
-            listing.where("endswith(path, '_lvl0.pq')").selectExpr("path AS output_path").distinct(),
-            "output_path",
-            "left_anti",
-        )
+        .join(outputs.distinct(), "output_path", "left_anti")
         .select("path", "version", "output_path")
     )
 

@@ -35,7 +35,7 @@ def _with_intervals(rows: DataFrame, series: Series) -> DataFrame:
 def audit_recordings(observations: DataFrame) -> DataFrame:
     """Per file: the records that processing drops, and the flaws of the samples that it keeps."""
     records = label(observations).select(
-        *("file_id", "rec_no", "datetime", "elev"),
+        "file_id", "rec_no", "datetime", "elev",
         F.expr("coalesce(prn, '') AS prn"),
         measured("cph1").isNull().alias("no_cph1"),
         measured("snr1").isNull().alias("no_snr1"),
@@ -90,7 +90,9 @@ def sample_intervals(observations: DataFrame) -> DataFrame:
             .groupBy(*series.keys)
             .agg(
                 F.count("interval_us").alias("n_intervals"),
-                *(F.expr(f"{f}(interval_us) / {SECOND_US} AS {f}_dt") for f in ("min", "median", "max")),
+                F.expr(f"min(interval_us) / {SECOND_US} AS min_dt"),
+                F.expr(f"median(interval_us) / {SECOND_US} AS median_dt"),
+                F.expr(f"max(interval_us) / {SECOND_US} AS max_dt"),
                 F.expr("count_if(interval_us = 0) AS n_zero"),
                 F.expr(f"count_if(interval_us > {_GAP_US}) AS n_gaps"),
             )
@@ -102,6 +104,7 @@ def sample_intervals(observations: DataFrame) -> DataFrame:
 
 def monthly_coverage(observations: DataFrame) -> DataFrame:
     """Sketched number of distinct satellite-seconds per constellation, by month and over `all`."""
+    satellite_second = F.xxhash64("prn", F.unix_seconds("datetime"))
     months = (
         samples_of(observations)
         .where("snr1 IS NOT NULL")
@@ -111,15 +114,16 @@ def monthly_coverage(observations: DataFrame) -> DataFrame:
         )
         .agg(
             F.count("*").alias("n_samples"),
-            F.theta_sketch_agg(F.xxhash64("prn", F.unix_seconds("datetime")), _SKETCH_LOG_SIZE).alias("seen"),
+            F.theta_sketch_agg(satellite_second, _SKETCH_LOG_SIZE).alias("seen"),
         )
     )
+    all_seen = F.theta_union_agg("seen", _SKETCH_LOG_SIZE)
     return (
         months.withColumn("period", F.expr("explode(array(left(string(month), 7), 'all'))"))
         .groupBy("constellation", "period")
         .agg(
             F.sum("n_samples").alias("n_samples"),
-            F.theta_sketch_estimate(F.theta_union_agg("seen", _SKETCH_LOG_SIZE)).alias("satellite_seconds"),
+            F.theta_sketch_estimate(all_seen).alias("satellite_seconds"),
         )
     )
 

@@ -36,7 +36,7 @@ def occurrence_by_dip_and_hour(
             F.expr("int(floor(dip0 / 10) * 10) AS dip_band"),
             F.month(utc_date("local_time")).alias("local_month"),
             utc_hour("local_time").alias("local_hour"),
-            *("station_id", "s4", "sig_phi_l1"),
+            "station_id", "s4", "sig_phi_l1",
         )
     )
     links, median = prepare_medians(links, group, ["s4", "sig_phi_l1"])
@@ -96,7 +96,8 @@ def strongest_minutes(
     return (
         with_stations(links, recordings, stations)
         .withColumn("month_start", F.trunc(utc_date("minbin"), "month"))
-        .select("station_id", "month_start", F.row_number().over(ranking).alias("place"), *links.columns)
+        .withColumn("place", F.row_number().over(ranking))
+        .select("station_id", "month_start", "place", *links.columns)
         .where(f"place <= {places}")
     )
 

@@ -6,7 +6,7 @@ samples per satellite and minute, which bounds every group below.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyripple.functions.gnss import per_band
@@ -44,9 +44,10 @@ def with_clock(detrended: DataFrame, bands: tuple[int, ...], min_elevation: floa
     The rows are shuffled by file and minute, so that grouping them by satellite and minute (or
     second) afterwards moves no data.
     """
+    epoch = Window.partitionBy("datetime", "file_id", "minbin")
     return (
         _with_votes(detrended.repartition("file_id", "minbin"), bands, min_elevation)
-        .selectExpr("*", "median(_vote) OVER (PARTITION BY datetime, file_id, minbin) AS clock_term")
+        .withColumn("clock_term", F.median("_vote").over(epoch))
         .where("_vote_no = 0")
         .drop("_vote_no", "_vote")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyripple.functions.gnss import system_letter
-from skyripple.functions.times import HOUR_US
+from skyripple.functions.times import HOUR_US, floor_time
 from skyripple.functions.values import present, to_number
 from skyripple.operators.amplitude import WELL_SAMPLED
 from skyripple.operators.minutes import FULLY_SAMPLED
@@ -49,7 +49,9 @@ def _summarize_exports(exports: DataFrame, column: str) -> DataFrame:
     )
 
 
-def score_sigma_phi(level3: DataFrame, exports: DataFrame, trusted: str = TRUSTED_PHASE) -> DataFrame:
+def score_sigma_phi(
+    level3: DataFrame, exports: DataFrame, trusted: str = TRUSTED_PHASE
+) -> DataFrame:
     """Per station, how closely band-1 sigma-phi follows the commercial receiver's.
 
     `level3` needs a `station_id`. Of `n_pairs` matching minutes, `n_kept` are `trusted`, and `n`
@@ -62,7 +64,8 @@ def score_sigma_phi(level3: DataFrame, exports: DataFrame, trusted: str = TRUSTE
             "station_id",
             "n_exports",
             f"IF({trusted}, n_exports, 0) AS n_kept",
-            f"IF({scored}, struct(sigma_phi_1 AS x, n_y, y_mean, y_var, y_min, y_max), NULL) AS pair",
+            f"""IF({scored},
+                struct(sigma_phi_1 AS x, n_y, y_mean, y_var, y_min, y_max), NULL) AS pair""",
         )
         .select("station_id", "n_exports", "n_kept", "pair.*")
         .groupBy("station_id")
@@ -130,8 +133,8 @@ def beside_satellite_means(
         .where("minbin BETWEEN core_start AND core_end")
         .where(f"ref_elevation >= 30 AND n_samples >= {WELL_SAMPLED}")
         .select(
-            *("file_id", "prn", "minbin", "station_id"),
-            *("n_samples", "sigphi_1", "ref_phi", "ref_elevation"),
+            "file_id", "prn", "minbin", "station_id",
+            "n_samples", "sigphi_1", "ref_phi", "ref_elevation",
         )
     )
 
@@ -178,7 +181,7 @@ def quiet_satellites(spans: DataFrame, exports: DataFrame) -> DataFrame:
         .groupBy(*LINK_MINUTE)
         .agg(F.count("phi60_1").alias("n_values"), F.max("phi60_1").alias("phi"))
         .withColumn("opens_minute", F.row_number().over(minute) == 1)
-        .withColumn("tick_us", F.expr(f"unix_micros(minbin) - pmod(unix_micros(minbin), {HOUR_US})"))
+        .withColumn("tick_us", F.unix_micros(floor_time("minbin", 3600)))
     )
     satellites = (
         expand_ticks(spans, f"first_us - pmod(first_us, {HOUR_US})", "last_us", HOUR_US)
@@ -201,7 +204,9 @@ def quiet_satellites(spans: DataFrame, exports: DataFrame) -> DataFrame:
         spans.join(choices, "file_id", "left")
         .fillna(0, ["n_epochs", "n_candidates"])
         .selectExpr(
-            *("file_id", "station_id", "n_epochs", "n_candidates", "calmest.prn", "calmest.max_phi"),
+            "file_id", "station_id", "n_epochs", "n_candidates",
+            "calmest.prn",
+            "calmest.max_phi",
             f"calmest.max_phi <= {QUIET_PHI} AS is_quiet",
         )
     )

@@ -30,7 +30,10 @@ def remove_jumps(
     """
     previous = {f"_{name}_previous": before(name) for name in columns}
     steps = {name: f"({name} - _{name}_previous)" for name in columns}
-    flags = {f"{name}_jump": F.expr(f"(abs({steps[name]}) > {threshold}) IS TRUE") for name in columns}
+    flags = {
+        f"{name}_jump": F.expr(f"(abs({step}) > {threshold}) IS TRUE")
+        for name, step in steps.items()
+    }
     rows = series.scan(rows, **previous).withColumns(flags)
 
     following = {}
@@ -39,7 +42,9 @@ def remove_jumps(
         rows = series.scan(rows, **following)
         steps = {name: f"{step} - coalesce(_{name}_next, 0)" for name, step in steps.items()}
 
-    shifts = {f"_{name}_shift": running_sum(f"IF({name}_jump, {steps[name]}, 0)") for name in columns}
+    shifts = {
+        f"_{name}_shift": running_sum(f"IF({name}_jump, {step}, 0)") for name, step in steps.items()
+    }
     return (
         series.scan(rows, **shifts)
         .withColumns({name: F.expr(f"{name} - _{name}_shift") for name in columns})

@@ -32,8 +32,8 @@ def enrich_minutes(minutes: DataFrame, recordings: DataFrame, stations: DataFram
     return (
         with_stations(clean_minutes(minutes), recordings, stations)
         .selectExpr(
-            *("file_id", "minbin", "prn", "sig_phi_l1", "n_samples", "cycleslips", "s4", "tau"),
-            *("elev", "azim", "station_id", "code", "lat AS lat0", "lon AS lon0", "dip0"),
+            "file_id", "minbin", "prn", "sig_phi_l1", "n_samples", "cycleslips", "s4", "tau",
+            "elev", "azim", "station_id", "code", "lat AS lat0", "lon AS lon0", "dip0",
         )
         .dropna()
     )

@@ -106,8 +106,8 @@ def to_long(observations: DataFrame) -> DataFrame:
         snr="snr",
     )
     return bands.where("snr IS NOT NULL OR phase IS NOT NULL").selectExpr(
-        *("file_id", "rec_no", "band", "datetime", "prn AS svid"),
-        *("sig", "freq_mhz", "pr", "phase", "double(snr) AS snr"),
+        "file_id", "rec_no", "band", "datetime", "prn AS svid",
+        "sig", "freq_mhz", "pr", "phase", "double(snr) AS snr",
     )
 
 

@@ -109,7 +109,9 @@ def _usable_radians(band: int) -> Column:
     return F.expr(f"IF(snr1 IS NULL, NULL, 2 * pi() * cph{band})")
 
 
-def _per_band_one_series(observations: DataFrame, work: Work, keep: Sequence[str] = ()) -> DataFrame:
+def _per_band_one_series(
+    observations: DataFrame, work: Work, keep: Sequence[str] = ()
+) -> DataFrame:
     rows = samples_of(observations).select(*_RECORD, *keep, _usable_radians(1).alias("radians"))
     return per_series(rows, IN_TIME_ORDER, work, longest=longest_series(observations))
 
@@ -187,7 +189,7 @@ def median_phase(detrended: DataFrame) -> DataFrame:
 
     def number(epochs: DataFrame, series: Series) -> DataFrame:
         return series.scan(epochs, ordinal=running_sum("1")).selectExpr(
-            *("file_id", "datetime", "ordinal - 1 AS epoch_no", "n_values"),
+            "file_id", "datetime", "ordinal - 1 AS epoch_no", "n_values",
             f"IF(ordinal > {SETTLING_EPOCHS}, median, NULL) AS ref_phase",
         )
 

@@ -103,7 +103,8 @@ class PhaseChain:
         or unchanged if the series was `given_up` for having too many (`n_slips`).
         """
         stems = {step: f"{step}_" for step in ("phase", *steps)}
-        bands = stack_bands(self.select(*SAMPLE_KEY, *per_band(*stems.values())), SAMPLE_KEY, **stems)
+        wide = self.select(*SAMPLE_KEY, *per_band(*stems.values()))
+        bands = stack_bands(wide, SAMPLE_KEY, **stems)
         return bands.where("phase IS NOT NULL").select("file_id", "rec_no", "band", "prn", *steps)
 
     def clock(self) -> DataFrame:
@@ -123,7 +124,9 @@ class PhaseChain:
         settings = self.settings
         steps = OrderedSteps(wanted, settings.cutoff_hz, settings.gap_seconds, settings.pad_seconds)
         samples = self.rated.withColumns(slant_tec_columns()).select(*steps.inputs)
-        rows = per_series(samples, IN_RECORD_ORDER, steps.in_one_pass, steps.stepwise, self._longest)
+        rows = per_series(
+            samples, IN_RECORD_ORDER, steps.in_one_pass, steps.stepwise, self._longest
+        )
         if "minbin" in columns:
             rows = rows.withColumn("minbin", floor_time("datetime", 60))
         return rows.select(*dict.fromkeys(columns))

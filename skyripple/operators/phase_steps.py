@@ -70,7 +70,7 @@ class OrderedSteps:
 
     def in_one_pass(self, rows: DataFrame, series: Series) -> DataFrame:
         """The work for series that fit in a task."""
-        results = [f"{name} {_RESULT_TYPES[name]}" for name in self._wanted if name in _RESULT_TYPES]
+        results = [f"{name} {kind}" for name, kind in _RESULT_TYPES.items() if name in self._wanted]
         spent = [name for name in rows.columns if name not in self._wanted]
         return series.apply(rows, self._kernel, ", ".join(results), spent) if results else rows
 
@@ -144,12 +144,13 @@ class OrderedSteps:
             rows = self._without_spent(rows, *per_band("cph"))
             rows = interpolate(rows, series, list(phases), axis="position")
             rows = rows.withColumns({name: F.expr(f"2 * pi() * {name}") for name in phases})
-        others = [name for name in rows.columns if name not in (*self._tec, *per_band("threshold_"))]
+        others = rows.drop(*self._tec, *per_band("threshold_")).columns
 
         thresholds = {name: f"threshold_{band}" for name, band in phases.items()}
         thresholds |= dict.fromkeys(self._tec, str(TEC_SLIP_THRESHOLD))
         rows = slips.flag_slips(rows, series, thresholds, with_gaps=self._tec, position="position")
-        rows = slips.rebuild_without_slips(rows.drop(*per_band("threshold_")), series, list(thresholds))
+        rows = rows.drop(*per_band("threshold_"))
+        rows = slips.rebuild_without_slips(rows, series, list(thresholds))
 
         results = [f"{name}_repaired AS {name}" for name in self._tec]
         for name, band in phases.items():

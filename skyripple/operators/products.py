@@ -81,7 +81,8 @@ def _reduce_to_bins(chain: PhaseChain, finer_bins: dict[str, Column]) -> DataFra
     """Per minute, or finer bin: each sample column's first value, and the indices' moments."""
     key = [*MINUTE_KEY, *finer_bins]
     code_tec, fluctuation = code_tec_columns(), fluctuation_tec_columns()
-    columns = dict.fromkeys([*chain.observations.columns, *per_band("snr", "cph", "rng"), *code_tec])
+    measurements = per_band("snr", "cph", "rng")
+    columns = dict.fromkeys([*chain.observations.columns, *measurements, *code_tec])
     recorded = (
         with_power(chain.samples)
         .withColumns(finer_bins | code_tec)
@@ -112,7 +113,8 @@ def _pool_over_minute(seconds: DataFrame) -> DataFrame:
         for stem, count in (("power", f"n_snr_{band}"), ("phase", f"n_{band}")):
             mean, variance = f"{stem}_mean_{band}", f"{stem}_var_{band}"
             total = f"sum({count}) {_OVER_MINUTE}"
-            totals[f"_{mean}"] = F.expr(f"try_divide(sum({count} * {mean}) {_OVER_MINUTE}, {total})")
+            weighted = f"sum({count} * {mean}) {_OVER_MINUTE}"
+            totals[f"_{mean}"] = F.expr(f"try_divide({weighted}, {total})")
             scatter = f"sum({count} * ({variance} + pow({mean} - _{mean}, 2))) {_OVER_MINUTE}"
             pooled[variance] = F.expr(f"try_divide({scatter}, {total})")
             pooled[count] = F.expr(total)
@@ -123,7 +125,7 @@ def _pool_over_minute(seconds: DataFrame) -> DataFrame:
 
 
 def second_products(chain: PhaseChain) -> DataFrame:
-    """Level 2: per file, satellite and second, each column's first value and the minute's indices."""
+    """Level 2: per file, satellite and second, the first values and the minute's indices."""
     seconds = _reduce_to_bins(chain, {"secbin": floor_time("datetime", 1)})
     return with_s4(_with_sigma_phi(_pool_over_minute(seconds)))
 

@@ -28,7 +28,8 @@ _FORWARD_STEPS = [step for step in itertools.product((-1, 0, 1), repeat=3) if st
 
 def _node(d_minute: int = 0, d_lat: int = 0, d_lon: int = 0) -> str:
     """Number of the node at an offset from the row's own; longitude wraps, latitude does not."""
-    return f"((minute + {d_minute}) * 256 + lat_cell + {d_lat}) * 360 + pmod(lon_cell + {d_lon}, 360)"
+    row = f"(minute + {d_minute}) * 256 + lat_cell + {d_lat}"
+    return f"({row}) * 360 + pmod(lon_cell + {d_lon}, 360)"
 
 
 def _join_up(edges: pa.Table) -> pa.Table:
@@ -99,6 +100,6 @@ def disturbance_regions(minutes: DataFrame, recordings: DataFrame) -> DataFrame:
             "origin.minbin AS first_minute",
             "origin.lat_cell AS first_lat_cell",
             "origin.lon_cell AS first_lon_cell",
-            *("last_minute", "n_nodes", "n_points", "n_files", "s4_max"),
+            "last_minute", "n_nodes", "n_points", "n_files", "s4_max",
         )
     )

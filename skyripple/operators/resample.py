@@ -63,6 +63,7 @@ def expand_ticks(rows: DataFrame, first_us: str, last_us: str, step_us: int) ->
     Long ranges are cut into chunks and dealt over the cluster before they are expanded.
     """
     chunk_us = step_us * _TICKS_PER_CHUNK
-    chunks = rows.selectExpr("*", f"explode(sequence({first_us}, {last_us}, {chunk_us}L)) AS _start")
+    starts = F.expr(f"sequence({first_us}, {last_us}, {chunk_us}L)")
+    chunks = rows.withColumn("_start", F.explode(starts))
     ticks = f"sequence(_start, least({last_us}, _start + {chunk_us - 1}), {step_us}L)"
     return spread_work(chunks, "_start").selectExpr(*rows.columns, f"explode({ticks}) AS tick_us")

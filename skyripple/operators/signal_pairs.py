@@ -132,7 +132,8 @@ def _of_system(field: str) -> Column:
 
 def satellite_tec(signal_obs: DataFrame) -> DataFrame:
     """Jump-corrected phase TEC `ptec` and code TEC `ctec` per satellite and epoch, in TEC units."""
-    side = F.when(F.col("sig") == _of_system("sig_1"), 1).when(F.col("sig") == _of_system("sig_2"), 2)
+    sig = F.col("sig")
+    side = F.when(sig == _of_system("sig_1"), 1).when(sig == _of_system("sig_2"), 2)
     epochs = (
         signal_obs.withColumns({"side": side, "pr": present("pr"), "phase": present("phase")})
         .where("side IS NOT NULL")
@@ -146,7 +147,8 @@ def satellite_tec(signal_obs: DataFrame) -> DataFrame:
         )
         .select(
             *_EPOCH,
-            *((F.col(f"phase_{n}") * _of_system(f"wavelength_{n}")).alias(f"path_{n}") for n in (1, 2)),
+            (F.col("phase_1") * _of_system("wavelength_1")).alias("path_1"),
+            (F.col("phase_2") * _of_system("wavelength_2")).alias("path_2"),
             (_of_system("tecu_per_metre") * F.expr("pr_1 - pr_2")).alias("ctec"),
         )
     )
@@ -169,7 +171,9 @@ def l1_l5_tec(signal_obs: DataFrame) -> DataFrame:
         .groupBy(*_EPOCH)
         .agg(
             *(
-                F.expr(f"min_by(phase, line_no) FILTER (WHERE contains(sig, '{sig}')) * {metres}D AS {sig}")
+                F.expr(
+                    f"min_by(phase, line_no) FILTER (WHERE contains(sig, '{sig}')) * {metres}D"
+                ).alias(sig)
                 for sig, metres in sides
             )
         )

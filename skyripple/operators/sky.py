@@ -79,7 +79,8 @@ def _nearby_pairs(points: DataFrame, reach_km: float) -> DataFrame:
         point.alias("b"),
     )
     occupied = homes.groupBy(*place).agg(F.expr(f"ceil(count(*) / {_PACK_SIZE}) AS n_packs"))
-    packs = homes.join(occupied, place).selectExpr(*place, "b", "pmod(xxhash64(b), n_packs) AS pack")
+    pack = "pmod(xxhash64(b), n_packs) AS pack"
+    packs = homes.join(occupied, place).selectExpr(*place, "b", pack)
     visits = (
         points.select(
             "minbin",

@@ -14,7 +14,7 @@ from skyripple.operators.phase import PhaseChain
 # Welch segments are this long and overlap by half.
 SEGMENT_SECONDS = 15
 MIN_SEGMENTS = 3
-# The fit starts clear of the detrending filter's roll-off and ends before receiver noise takes over.
+# The fit starts clear of the detrending filter's roll-off and ends before noise takes over.
 FIT_BAND_HZ = (0.2, 3.0)
 
 _FIT = ["n_segments", "slope", "strength", "fit_r2"]
@@ -55,8 +55,9 @@ def phase_spectra(chain: PhaseChain, band_hz: tuple[float, float] = FIT_BAND_HZ)
         return pd.DataFrame(fits, columns=_FIT)
 
     phases = ", ".join(per_band("detrended_noclk_cph"))
+    inputs = per_band("detrended_noclk_cph", "edgegap_mask_cph")
     minutes = (
-        chain.select(*MINUTE_KEY, "fs", "rec_no", *per_band("detrended_noclk_cph", "edgegap_mask_cph"))
+        chain.select(*MINUTE_KEY, "fs", "rec_no", *inputs)
         .groupBy(*MINUTE_KEY, "fs")
         .agg(
             F.expr(f"sort_array(collect_list(struct(rec_no, {phases}))) AS samples"),

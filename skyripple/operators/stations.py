@@ -30,7 +30,7 @@ def _search(positions: DataFrame, stations: DataFrame, reach_km: float) -> DataF
     """Set `nearest`, where it is not yet known, to the nearest station within the reach."""
     sites = stations.select(
         F.explode(geo.cells_in_reach("lat0", "lon0", reach_km)).alias("cell"),
-        *("station_id", "code", "inclination", "lat0", "lon0"),
+        "station_id", "code", "inclination", "lat0", "lon0",
     )
     known = "nearest" if "nearest" in positions.columns else "NULL"
     cell = F.when(F.expr(f"{known} IS NULL"), geo.search_cell("lat", "lon", reach_km))
@@ -55,7 +55,7 @@ def station_files(
         _search(file_positions(recordings), stations, tolerance_km)
         .where("nearest.code IS NOT NULL")
         .select(
-            *("file_id", "lat", "lon", "nearest.station_id", "nearest.code"),
+            "file_id", "lat", "lon", "nearest.station_id", "nearest.code",
             geo.dip_latitude("nearest.inclination").alias("dip0"),
         )
     )
@@ -79,7 +79,7 @@ def match_report(
         WHEN nearest.code IS NULL THEN 'no_code'
         ELSE 'matched' END"""
     return positions.withColumn("status", F.expr(status)).selectExpr(
-        *("file_id", "lat", "lon", "nearest.km AS distance_km", "status"),
+        "file_id", "lat", "lon", "nearest.km AS distance_km", "status",
         "IF(status = 'matched', nearest.station_id, NULL) AS station_id",
         "IF(status = 'matched', nearest.code, NULL) AS code",
     )

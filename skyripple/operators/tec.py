@@ -44,7 +44,7 @@ def tec_fluctuation(chain: PhaseChain) -> DataFrame:
 def _per_tec_series(observations: DataFrame, work: Work, keep: Sequence[str] = ()) -> DataFrame:
     code = code_tec("nullif(rng1, 0)", "nullif(rng2, 0)", "freq_1", "freq_2")
     rows = samples_of(observations).select(
-        *("file_id", "prn", "datetime", "rec_no", *keep),
+        "file_id", "prn", "datetime", "rec_no", *keep,
         (carrier_tec("cph1", "cph2", "freq_1", "freq_2") / TEC_UNIT).alias("carrier"),
         (code / TEC_UNIT).alias("code"),
     )
@@ -69,7 +69,7 @@ def leveled_arcs(observations: DataFrame, keep: Sequence[str] = ()) -> DataFrame
         arcs = series.scan(_with_arc_starts(rows, series), arc_no=running_sum("int(starts_arc)"))
         arcs = series.spread(arcs, ["arc_no"], arc_length="count(*)", shift="avg(code - carrier)")
         return arcs.selectExpr(
-            *("file_id", "prn", "datetime", "rec_no", "arc_no", "arc_length"),
+            "file_id", "prn", "datetime", "rec_no", "arc_no", "arc_length",
             "carrier + shift AS tec",
             *keep,
         )
@@ -88,7 +88,7 @@ def rate_of_tec_index(observations: DataFrame, window_seconds: int = 300) -> Dat
         return (
             series.scan(seconds, earlier=before("struct(datetime, carrier)"))
             .where("NOT starts_arc AND unix_seconds(datetime) = unix_seconds(earlier.datetime) + 1")
-            .selectExpr(*series.keys, "datetime", f"(carrier - earlier.carrier) / ({minutes}) AS rate")
+            .withColumn("rate", F.expr(f"(carrier - earlier.carrier) / ({minutes})"))
         )
 
     return (
@@ -112,7 +112,7 @@ def vertical_tec_map(observations: DataFrame, recordings: DataFrame) -> DataFram
     )
     points = with_cells(with_pierce_points(links)).select(
         floor_time("datetime", 3600).alias("hour_start"),
-        *("lat_cell", "lon_cell", "file_id", "prn"),
+        "lat_cell", "lon_cell", "file_id", "prn",
         (vertical_factor("elev") * F.col("tec")).alias("vtec"),
     )
     points, median = prepare_medians(checkpoint(points), cell, ["vtec"])

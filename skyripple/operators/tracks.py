@@ -108,7 +108,7 @@ def regular_grid(
     def anchors(rows: DataFrame, series: Series) -> DataFrame:
         rows = rows.withColumn("at_us", F.unix_micros("datetime"))
         rows = series.spread(rows, start_us="min(at_us)", end_us="max(at_us)")
-        points = {name: f"IF({name} IS NULL, NULL, struct(at_us AS x, {name} AS y))" for name in columns}
+        points = {c: f"IF({c} IS NULL, NULL, struct(at_us AS x, {c} AS y))" for c in columns}
         rows = series.scan(
             rows.where(f"(at_us - start_us) % {step_us} = 0"),
             next_us=after("at_us"),
@@ -116,7 +116,7 @@ def regular_grid(
             **{f"right_{name}": after(point) for name, point in points.items()},
         )
         return rows.selectExpr(
-            *(*series.keys, "at_us", "coalesce(next_us - 1, end_us) AS until_us"),
+            *series.keys, "at_us", "coalesce(next_us - 1, end_us) AS until_us",
             *(f"coalesce({point}, left_{name}) AS left_{name}" for name, point in points.items()),
             *(f"right_{name}" for name in columns),
         )
@@ -128,7 +128,7 @@ def regular_grid(
 
     ticks = expand_ticks(per_track(signal_obs, columns, anchors), "at_us", "until_us", step_us)
     return ticks.selectExpr(
-        *(*TRACK.keys, "timestamp_micros(tick_us) AS datetime", "tick_us = at_us AS observed"),
+        *TRACK.keys, "timestamp_micros(tick_us) AS datetime", "tick_us = at_us AS observed",
         *map(value, columns),
     )
 

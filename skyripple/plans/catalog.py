@@ -20,7 +20,18 @@ from skyripple.plans import (
     validation,
 )
 
-_MODULES = (archive, observations, phase, products, older, signals, tec, network, validation, models)
+_MODULES = (
+    archive,
+    observations,
+    phase,
+    products,
+    older,
+    signals,
+    tec,
+    network,
+    validation,
+    models,
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

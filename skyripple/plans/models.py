@@ -44,7 +44,9 @@ def station_vertical_tec(spark: SparkSession, data_dir: str) -> DataFrame:
     return tec_bias.station_vertical_tec(links, checkpoint(tec_bias.fit_biases(links)))
 
 
-def scintillation_nowcast(spark: SparkSession, data_dir: str, split: str = "2025-09-01") -> DataFrame:
+def scintillation_nowcast(
+    spark: SparkSession, data_dir: str, split: str = "2025-09-01"
+) -> DataFrame:
     """Five-minute forecasts of scintillation from `split` on, by a model trained before it."""
     features = nowcast.link_features(read_table(spark, data_dir, "legacy_minutes"))
     examples = checkpoint(features.where("label IS NOT NULL"))

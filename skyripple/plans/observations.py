@@ -12,7 +12,7 @@ from skyripple.sources.tables import read_table, read_tables
 def normalize_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records with satellite and signal names, frequencies, their minute, and null for missing."""
     return observations.normalize(read_table(spark, data_dir, "observations")).select(
-        *("file_id", "rec_no", "datetime", "minbin", "cons", "svid", "prn", "elev", "azim"),
+        "file_id", "rec_no", "datetime", "minbin", "cons", "svid", "prn", "elev", "azim",
         *per_band("sig_", "freq_", "snr", "cph", "rng"),
     )
 
@@ -40,7 +40,7 @@ def resample_minute_methods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recording_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file: dropped rows, wrapped elevations, missing values, repeats, late records and gaps."""
+    """Per file: dropped rows, wrapped elevations, missing values, repeats, late rows and gaps."""
     return audit.audit_recordings(read_table(spark, data_dir, "observations"))
 
 

@@ -15,13 +15,13 @@ from skyripple.sources.store import UnitTable
 from skyripple.sources.tables import read_table, read_tables
 
 _FIRST_VALUES = [
-    *("datetime", "elev", "azim", *per_band("snr")),
-    *("tec_cph12", "tec_cph13", "tec_rng12", "tec_rng13", "tec12", "tec13", "clock_term"),
+    "datetime", "elev", "azim", *per_band("snr"),
+    "tec_cph12", "tec_cph13", "tec_rng12", "tec_rng13", "tec12", "tec13", "clock_term",
 ]
 # The columns of the stored products that most studies use.
 LEVEL3_COLUMNS = ["file_id", "prn", "minbin", *_FIRST_VALUES, *MINUTE_INDICES]
 LEVEL2_COLUMNS = [
-    *("file_id", "prn", "secbin", "minbin", *_FIRST_VALUES),
+    "file_id", "prn", "secbin", "minbin", *_FIRST_VALUES,
     *per_band("cph", "rng", "detrended_noclk_cph"),
     *MINUTE_INDICES,
 ]

@@ -5,6 +5,7 @@ WITH pairs AS (
     JOIN clean_exports USING (station_id, minbin, prn)
     WHERE n_snr_1 > 590 AND elevation > 30 AND elevation <= 90 AND y IS NOT NULL
 )
-SELECT station_id, constellation, count(*) AS n, avg(x - y) AS bias, sqrt(avg(pow(x - y, 2))) AS rmse,
+SELECT station_id, constellation, count(*) AS n,
+    avg(x - y) AS bias, sqrt(avg(pow(x - y, 2))) AS rmse,
     if(count(DISTINCT y) > 1, 1 - sum(pow(y - x, 2)) / (count(y) * var_pop(y)), NULL) AS r2
 FROM pairs GROUP BY ALL

@@ -5,7 +5,7 @@ WITH lines AS (
 )
 SELECT log_id, line_no, station_id,
     TIMESTAMPTZ '1980-01-06 00:00:00+00'
-        + to_microseconds(f[1]::BIGINT * 604800000000 + CAST((f[2] - 60) * 1e6 AS BIGINT)) AS datetime,
+        + to_microseconds(f[1]::BIGINT * 604800000000 + ((f[2] - 60) * 1e6)::BIGINT) AS datetime,
     letter || printf('%02d', f[3]::INT - shift) AS prn, f[6] AS elevation, f[5] AS azimuth,
     f[14] AS phi60_1, f[39] AS phi60_2, f[8] AS total_s4_1,
     sqrt(if(squares[1] < 0, 0, squares[1])) AS s4l1,

@@ -1,7 +1,8 @@
 -- The position in each recording's path; null if there is none.
 WITH parts AS (
     SELECT file_id, regexp_extract(
-        path, '_([0-9]+(?:\.[0-9]+)?)([EW])_([0-9]+(?:\.[0-9]+)?)([NS])', ['x', 'ew', 'y', 'ns']) AS p,
+            path, '_([0-9]+(?:\.[0-9]+)?)([EW])_([0-9]+(?:\.[0-9]+)?)([NS])', ['x', 'ew', 'y', 'ns']
+        ) AS p,
         TRY_CAST(p['x'] AS DOUBLE) AS x, TRY_CAST(p['y'] AS DOUBLE) AS y
     FROM recordings
 )

@@ -1,6 +1,7 @@
 -- uses: samples
 WITH measurements AS (
-    SELECT file_id, prn, minbin, rec_no, COLUMNS('^(elev|azim|snr.|cph.|rng.)$')::DOUBLE FROM samples
+    SELECT file_id, prn, minbin, rec_no, COLUMNS('^(elev|azim|snr.|cph.|rng.)$')::DOUBLE
+    FROM samples
 )
 SELECT file_id, prn, minbin, method,
     CASE method

@@ -7,7 +7,8 @@ WITH pairs AS (
     ) USING (station_id, minbin, prn)
     WHERE elev > 30 AND elev <= 90 AND n_samples > 590 AND cycleslips < 10 AND x BETWEEN 0 AND 1
 ), lines AS (
-    SELECT station_id, count(*) AS n_train, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept
+    SELECT station_id, count(*) AS n_train,
+        regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept
     FROM pairs WHERE NOT held_out GROUP BY ALL HAVING count(DISTINCT x) > 1
 )
 SELECT station_id, n_train, count(x) AS n_test, slope, intercept,

@@ -9,7 +9,8 @@ WITH slant AS (
         OR abs(carrier - lag(carrier) OVER forth) > 1, true) AS is_start
     FROM slant WINDOW forth AS (PARTITION BY file_id, prn ORDER BY datetime)
 ), arcs AS (
-    SELECT *, count(*) FILTER (is_start) OVER (PARTITION BY file_id, prn ORDER BY datetime) AS arc_no
+    SELECT *,
+        count(*) FILTER (is_start) OVER (PARTITION BY file_id, prn ORDER BY datetime) AS arc_no
     FROM starts
 )
 SELECT file_id, prn, datetime, rec_no, arc_no, count(*) OVER arc AS arc_length,

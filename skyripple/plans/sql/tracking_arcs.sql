@@ -2,7 +2,8 @@
 -- uses: samples
 WITH gaps AS (
     SELECT *, epoch_us(datetime) - lag(epoch_us(datetime)) OVER forth > 2000000 AS after_gap
-    FROM samples WHERE cph1 IS NOT NULL WINDOW forth AS (PARTITION BY file_id, prn ORDER BY datetime)
+    FROM samples WHERE cph1 IS NOT NULL
+    WINDOW forth AS (PARTITION BY file_id, prn ORDER BY datetime)
 ), arcs AS (
     SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY file_id, prn ORDER BY datetime) AS arc
     FROM gaps

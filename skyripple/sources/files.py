@@ -126,7 +126,7 @@ def find_files(spark: SparkSession, root: str | os.PathLike, inputs: Paths = "")
 
 
 def with_file_ids(files: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """Add `file_id`: the one that a catalog of `path` and `file_id` gives, else a hash of the path."""
+    """Add `file_id`: from a catalog of `path` and `file_id`, or else a hash of the path."""
     if catalog is None:
         return files.withColumn("file_id", F.xxhash64("path"))
     known = files.join(catalog.select("path", "file_id"), "path", "left")

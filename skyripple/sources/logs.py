@@ -108,7 +108,7 @@ def read_collected(spark: SparkSession, path: str, log_format: LogFormat) -> Dat
 
 
 def read_log_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """`path`, `log_id`, `line_no` and `line` of logs that are one file each, as receivers write them.
+    """`path`, `log_id`, `line_no` and `line` of logs that are one file each, as receivers log them.
 
     Folders named like `station_id=101` become columns. Lines are numbered within each file split
     and shifted by the splits before, so a long log is still read by many tasks.
@@ -120,15 +120,13 @@ def read_log_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_read_order"),
     )
-    shifts = (
-        lines.groupBy("path", "_split")
-        .count()
-        .selectExpr("path", "_split", "sum(count) OVER (PARTITION BY path ORDER BY _split) - count AS _shift")
-    )
+    lines_before = "sum(count) OVER (PARTITION BY path ORDER BY _split) - count AS _shift"
+    shifts = lines.groupBy("path", "_split").count().selectExpr("path", "_split", lines_before)
+    place_in_split = "row_number() OVER (PARTITION BY path, _split ORDER BY _read_order) - 1"
     return lines.join(shifts, ["path", "_split"], "left").selectExpr(
         "path",
         "xxhash64(path) AS log_id",
-        "_shift + row_number() OVER (PARTITION BY path, _split ORDER BY _read_order) - 1 AS line_no",
+        f"_shift + {place_in_split} AS line_no",
         *text.columns[1:],
         "value AS line",
     )

@@ -147,7 +147,12 @@ def read_pieces(files: DataFrame, *keep: str) -> DataFrame:
     Pieces are regrouped into tasks of even size. Those whose names hold the same date stay
     together, so the records can be stored by day without shuffling them again.
     """
-    pieces = _run_tasks(files.select(*FILE_COLUMNS, *keep), "true", _cut, "header binary, data binary")
+    pieces = _run_tasks(
+        files.select(*FILE_COLUMNS, *keep),
+        by_range="true",
+        read=_cut,
+        adds="header binary, data binary",
+    )
     stretch = _PIECES_PER_STRETCH * _piece_bytes(files.sparkSession)
     day = r"coalesce(regexp_substr(path, r'_\d{8}_'), path)"
     lots = pieces.withColumn("lot", F.expr(f"xxhash64({day}, offset DIV {stretch})"))

@@ -39,7 +39,7 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[s
 
 
 def by_day(rows: DataFrame, timestamp: str, *order: str) -> DataFrame:
-    """Add the `day` of a time column and gather each day's rows into few, sorted, full-size files."""
+    """Add the `day` of a time column and gather each day's rows into few, sorted files."""
     days = rows.withColumn(DAY, utc_date(timestamp)).hint("rebalance", DAY)
     return days.sortWithinPartitions(DAY, *order)
 
@@ -112,6 +112,11 @@ class RunTable(ABC):
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{part}")
         return reader.parquet(*(f"{self.root}/{part}/{folder}" for folder in folders))
 
+    def _latest(self, part: str, key: Sequence[str]) -> DataFrame:
+        runs = self._live_runs()
+        rows = self._read(part, runs)
+        return (greatest_per_key(rows, key, ["run"]) if len(runs) > 1 else rows).drop("run")
+
 
 class KeyedTable(RunTable):
     """A table with one row per key, updated by upserts."""
@@ -127,9 +132,7 @@ class KeyedTable(RunTable):
 
     def rows(self) -> DataFrame:
         """The current rows."""
-        runs = self._live_runs()
-        rows = self._read("rows", runs)
-        return (greatest_per_key(rows, self.key, ["run"]) if len(runs) > 1 else rows).drop("run")
+        return self._latest("rows", self.key)
 
     def _current_parts(self) -> dict[str, DataFrame]:
         return {"rows": self.rows()}
@@ -180,9 +183,7 @@ class UnitTable(RunTable):
 
     def units(self) -> DataFrame:
         """The current units and their `n_rows`."""
-        runs = self._live_runs()
-        ledger = self._read("units", runs)
-        return (greatest_per_key(ledger, self.key, ["run"]) if len(runs) > 1 else ledger).drop("run")
+        return self._latest("units", self.key)
 
     def rows(self) -> DataFrame:
         """The rows of the current units."""

@@ -32,7 +32,9 @@ def start_highpass(
     detrend = detrending_filter(fs)
     at_rest = (np.iinfo(np.int64).min, 0, 0.0, [0.0] * 2 * detrend.n_modes)
 
-    def advance(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def advance(
+        _: tuple, parts: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         last_us, n_samples, last_radians, modes = state.get if state.exists else at_rest
         lines = pd.concat(parts, ignore_index=True).sort_values("line_no")
         latest = np.maximum.accumulate(np.append(last_us, lines["at_us"]))
@@ -40,14 +42,16 @@ def start_highpass(
         if lines.empty:
             return
         radians = math.tau * lines["phase"].to_numpy()
-        dphi, modes = detrend.resume(np.diff(radians, prepend=last_radians), np.array(modes).view(complex))
+        steps = np.diff(radians, prepend=last_radians)
+        dphi, modes = detrend.resume(steps, np.array(modes).view(complex))
         total = n_samples + len(lines)
-        state.update((int(latest[-1]), total, float(radians[-1]), modes.copy().view(float).tolist()))
+        modes = modes.copy().view(float).tolist()
+        state.update((int(latest[-1]), total, float(radians[-1]), modes))
         yield lines.drop(columns="phase").assign(sample_no=np.arange(n_samples, total), dphi=dphi)
 
     filtered = (
         signal_obs.select(
-            *("log_id", "line_no", "svid", "sig"),
+            "log_id", "line_no", "svid", "sig",
             F.unix_micros("datetime").alias("at_us"),
             present("phase").alias("phase"),
         )

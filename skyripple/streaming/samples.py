@@ -46,7 +46,8 @@ def start_s4(
 
 def arcs_table(spark: SparkSession, root: str) -> UnitTable:
     """The live table of unbroken runs of band-1 phase tracking."""
-    schema = f"{_SERIES_SCHEMA}, arc_start timestamp, arc_end timestamp, n_samples bigint, min_snr1 int"
+    arc = "arc_start timestamp, arc_end timestamp, n_samples bigint, min_snr1 int"
+    schema = f"{_SERIES_SCHEMA}, {arc}"
     return UnitTable(spark, root, schema, _SERIES_SCHEMA, unit_id=_SERIES)
 
 
@@ -69,10 +70,14 @@ def _fuse_touching(arcs: DataFrame, *scope: str) -> DataFrame:
 
 
 def _arcs_by_hour(observations: DataFrame) -> DataFrame:
-    """Arcs cut at full hours. Samples of one second always touch, so they fuse before the shuffle."""
+    """Arcs cut at full hours. A second's samples always touch, so they fuse before the shuffle."""
     samples = samples_of(observations).where("cph1 IS NOT NULL")
     points = samples.selectExpr(
-        *_SERIES, "datetime AS arc_start", "datetime AS arc_end", "1L AS n_samples", "snr1 AS min_snr1"
+        *_SERIES,
+        "datetime AS arc_start",
+        "datetime AS arc_end",
+        "1L AS n_samples",
+        "snr1 AS min_snr1",
     )
     seconds = _fuse(points.withColumn("second", floor_time("arc_start", 1)), "second")
     return _fuse_touching(seconds.withColumn("hour", floor_time("arc_start", 3600)), "hour")

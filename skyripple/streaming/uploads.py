@@ -41,13 +41,15 @@ def start_conversion(
             F.col("length").alias("size_bytes"),
         )
     )
-    return keep_updated(
-        table, arrivals, lambda files, _: convert_files(with_file_ids(files, catalog), table), trigger
-    )
+
+    def convert(files: DataFrame, _: int) -> None:
+        convert_files(with_file_ids(files, catalog), table)
+
+    return keep_updated(table, arrivals, convert, trigger)
 
 
 def sweep_uploads(table: UnitTable, upload_root: str, catalog: DataFrame | None = None) -> None:
-    """Settle the uploads that a file stream never shows, such as empty ones, while it is stopped."""
+    """While the stream is stopped, settle the uploads that it never shows, such as empty ones."""
     seen = table.units().select("path").union(table.quarantine().select("path"))
     unseen = find_files(table.spark, upload_root).join(seen, "path", "left_anti")
     convert_files(with_file_ids(unseen, catalog), table)

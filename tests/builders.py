@@ -25,7 +25,8 @@ def at(seconds=0.0, minutes=0):
 
 
 def _arrow(schema, rows):
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema))))
+    columns = StructType.fromDDL(SCHEMAS.get(schema, schema))
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(columns))
 
 
 def frame(spark, schema, rows):
@@ -49,7 +50,7 @@ def column(rows, name, *order):
 
 
 def series(phases, svid=5, cons=0, fs=10, start=0.0, **fields):
-    """Records of one satellite with these band-1 phases. A field is a value or a function of the place."""
+    """One satellite's records of these phases. A field is a value or a function of the place."""
     fields = {"elev": 45, "azim": 100, "snr1": 40} | fields
     return [
         {"datetime": at(start + n / fs), "cons": cons, "svid": svid, "cph1": phase}
@@ -105,12 +106,15 @@ def v326_file(*records, week=WEEK):
 
 def v326_record(towe, svid=5, cons=0, elev=45, azim=100, cph1=1e8):
     return struct.pack(
-        "<f3Bbi6B6x4d2i", towe, cons, 9, svid, elev, azim, 41, 242, 1, 2, 3, 4, cph1, 8e7, 2.1e7, 2.2e7, 7, -8
+        "<f3Bbi6B6x4d2i",
+        *(towe, cons, 9, svid, elev, azim, 41, 242, 1, 2, 3, 4),
+        *(cph1, 8e7, 2.1e7, 2.2e7, 7, -8),
     )
 
 
 def v324_line(towe, svid=5, cons=0, elev=45, azim=100, cph1="100000000.25"):
-    return f"{WEEK} {towe} 18 {cons} {svid} {elev} {azim} 41 42 {cph1} 1 8e7 1 21000000.5 4 22000000.5 4"
+    measurements = f"41 42 {cph1} 1 8e7 1 21000000.5 4 22000000.5 4"
+    return f"{WEEK} {towe} 18 {cons} {svid} {elev} {azim} {measurements}"
 
 
 def zipped(members):

@@ -13,7 +13,8 @@ from fractions import Fraction
 
 V325 = """week towe leap cons sats svid elev azim snr1 snr2 snr3 pst1 pst2 pst3 rst1 rst2 rst3
     cph1 cph2 cph3 rng1 rng2 rng3 lon lat hei""".split()
-V326 = "towe cons sats svid elev azim snr1 snr2 pst1 pst2 rst1 rst2 cph1 cph2 rng1 rng2 lck1 lck2".split()
+V326 = """towe cons sats svid elev azim snr1 snr2 pst1 pst2 rst1 rst2
+    cph1 cph2 rng1 rng2 lck1 lck2""".split()
 V324 = "week towe - cons svid elev azim snr1 snr2 cph1 - cph2 - rng1 - rng2".split()
 LEVEL0 = """cons svid elev azim snr1 snr2 snr3 cph1 cph2 cph3 rng1 rng2 rng3 leap pst3 rst3
     lon lat hei""".split()
@@ -28,10 +29,11 @@ def _text_field(name, token):
 
 
 def _text_records(data):
-    lines = [line.split() + ["nan"] * 16 for line in data.decode("latin-1").split("\n") if line.strip()]
+    lines = [line.split() for line in data.decode("latin-1").split("\n") if line.strip()]
     if not lines:
         raise ValueError("no lines")
-    return [{n: _text_field(n, token) for n, token in zip(V324, line) if n != "-"} for line in lines]
+    fields = (zip(V324, line + ["nan"] * len(V324)) for line in lines)
+    return [{n: _text_field(n, token) for n, token in line if n != "-"} for line in fields]
 
 
 def _binary_records(data, layout, names, **constant):
@@ -87,8 +89,9 @@ def level0_rows(verdict, records, wrap=True):
             micros = math.floor(Fraction(record["towe"]) * 10**6 + Fraction(1, 2))
             since_1980 = timedelta(weeks=record["week"], microseconds=micros)
             time = datetime(1980, 1, 6, tzinfo=timezone.utc) + since_1980
-        row = {"file_id": record["file_id"], "rec_no": record["rec_no"], "version": verdict["version"]}
-        row |= {"datetime": time} | {name: record.get(name) for name in LEVEL0}
+        row = {name: record[name] for name in ("file_id", "rec_no")}
+        row |= {"version": verdict["version"], "datetime": time}
+        row |= {name: record.get(name) for name in LEVEL0}
         rows.append(row | {"elev": row["elev"] % 256, "azim": row["azim"] % 65536} if wrap else row)
     return rows
 
@@ -97,4 +100,5 @@ def level0_table(uploads):
     """The level-0 rows of all (verdict, records); a sound plain file wins over its zipped twin."""
     sound = {verdict["path"] for verdict, _ in uploads if verdict["status"] == "ok"}
     twins = {f"{path}.zip" for path in sound}
-    return [row for upload in uploads if upload[0]["path"] not in twins for row in level0_rows(*upload)]
+    sources = (upload for upload in uploads if upload[0]["path"] not in twins)
+    return [row for upload in sources for row in level0_rows(*upload)]

@@ -11,7 +11,8 @@ def evaluate(spark):
     """The results of an expression over `x` for each of the given values."""
 
     def run(expression, sql_type, inputs):
-        rows = frame(spark, f"n int, x {sql_type}", [{"n": n, "x": x} for n, x in enumerate(inputs)])
+        numbered = [{"n": n, "x": x} for n, x in enumerate(inputs)]
+        rows = frame(spark, f"n int, x {sql_type}", numbered)
         return column(rows.withColumn("y", expression), "y", "n")
 
     return run
@@ -34,7 +35,8 @@ def test_only_decimal_text_is_a_number(check):
     numbers = {" 1.5 ": 1.5, "+.5": 0.5, "5.": 5.0, "-1E-2": -0.01}
     others = dict.fromkeys(["", "nan", "inf", "--", "1d", "0x10", "1\n", "\t1", "١", "1e999", None])
     check(values.to_number("x"), "string", numbers | others)
-    check(values.to_whole_number("x"), "string", {"7": 7, " 7.0": 7, "7.5": None, "1e12": None})
+    whole = {"7": 7, " 7.0": 7, "7.5": None, "1e12": 10**12, "1e30": None}
+    check(values.to_whole_number("x"), "string", whole)
 
 
 def test_satellite_names(check):
@@ -54,7 +56,7 @@ def test_file_kinds_versions_and_outputs(check):
     kinds = {"a.BIN.zip": "binzip", "a.bin": "bin", "a_LVL2.Parquet": "lvl2", "a_lvl4.pq": "pq"}
     check(paths.file_kind("x"), "string", kinds | {"a.bin ": None, "a.bin\n": None})
     check(paths.format_version("x"), "string", {"a_vx_v02/b_v325": "v02", "a_V325": None})
-    outputs = {"raw/raw/a.bin.zip": "out/raw/a_lvl0.pq", "b/a.bin": "b/a_lvl0.pq", "raw/a.BIN": None}
+    outputs = {"raw/raw/a.bin.zip": "out/raw/a_lvl0.pq", "b/a.bin": "b/a_lvl0.pq", "a.BIN": None}
     check(paths.level0_path("x"), "string", outputs)
 
 

@@ -80,7 +80,8 @@ def test_the_main_job_takes_raw_and_level0_files_alike(spark, tmp_path):
     inputs, output = write_files(tmp_path / "in", uploads), str(tmp_path / "out")
     narrow = {"datetime": pa.timestamp("ns"), "azim": pa.uint16(), "cph1": pa.float64()}
     narrow |= dict.fromkeys(["cons", "svid", "elev", "snr1"], pa.uint8())
-    desktop_file = pa.Table.from_pylist(series([1e8 + 50 * i for i in range(650)], svid=6), pa.schema(narrow))
+    same_phases = series([1e8 + 50 * i for i in range(650)], svid=6)
+    desktop_file = pa.Table.from_pylist(same_phases, pa.schema(narrow))
     pq.write_table(desktop_file, f"{inputs}/d_lvl0.pq", row_group_size=100, compression="brotli")
 
     report = process(spark, inputs, output)

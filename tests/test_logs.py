@@ -4,7 +4,13 @@ import pytest
 
 from skyripple.jobs.logs import ingest_logs
 from skyripple.plans import sql
-from skyripple.sources.logs import MINUTE_LOG, SIGNAL_LOG, read_collected, read_log_lines, split_lines
+from skyripple.sources.logs import (
+    MINUTE_LOG,
+    SIGNAL_LOG,
+    read_collected,
+    read_log_lines,
+    split_lines,
+)
 from skyripple.sources.tables import read_table
 from tests.builders import at, column, dicts, frame, write_files
 from tests.comparison import assert_same_rows, run_sql
@@ -29,7 +35,9 @@ def test_the_minute_log_declares_all_its_fields():
     ("table", "log_format", "statement"),
     [("ismr_lines", MINUTE_LOG, "ismr_ingest"), ("signal_lines", SIGNAL_LOG, "signal_log_ingest")],
 )
-def test_ingested_lines_match_their_statement(spark, data_dir, tmp_path, table, log_format, statement):
+def test_ingested_lines_match_their_statement(
+    spark, data_dir, tmp_path, table, log_format, statement
+):
     lines = read_table(spark, data_dir, table)
     stored = ingest_logs(split_lines(lines, log_format), log_format, str(tmp_path))
     assert_same_rows(stored.rows().toArrow(), run_sql(sql.statement(statement), data_dir))
@@ -38,7 +46,8 @@ def test_ingested_lines_match_their_statement(spark, data_dir, tmp_path, table,
 
 def test_dirty_fields_cost_a_value_and_dirty_times_cost_the_line(spark, tmp_path):
     text = "\n".join(f"7,{n},{line}" for n, line in enumerate(SIGNAL_LINES))
-    fields = read_collected(spark, write_files(tmp_path / "in", {"a.csv": text.encode()}), SIGNAL_LOG)
+    folder = write_files(tmp_path / "in", {"a.csv": text.encode()})
+    fields = read_collected(spark, folder, SIGNAL_LOG)
     table = ingest_logs(fields, SIGNAL_LOG, str(tmp_path / "out"))
     assert [tuple(row.values())[1:] for row in dicts(table.rows(), "line_no")] == [
         (2, at(1.05), 2356, 1.05, " G01 ", "GPS_L1CA", 0.0, None, 45.0),
@@ -50,8 +59,9 @@ def test_dirty_fields_cost_a_value_and_dirty_times_cost_the_line(spark, tmp_path
 
 def test_a_loaded_log_is_reused_unless_a_redo_is_asked_for(spark, tmp_path):
     def load(pr, redo=False):
-        lines = frame(spark, "signal_lines", [{"log_id": 1, "line_no": 2, "line": f"1,2356,,,,{pr}"}])
-        return column(ingest_logs(split_lines(lines, SIGNAL_LOG), SIGNAL_LOG, str(tmp_path), redo).rows(), "pr")
+        line = {"log_id": 1, "line_no": 2, "line": f"1,2356,,,,{pr}"}
+        fields = split_lines(frame(spark, "signal_lines", [line]), SIGNAL_LOG)
+        return column(ingest_logs(fields, SIGNAL_LOG, str(tmp_path), redo).rows(), "pr")
 
     assert [load(1), load(2), load(3, redo=True)] == [[1], [1], [3]]
 

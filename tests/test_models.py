@@ -5,7 +5,18 @@ import pytest
 
 from skyripple.models import conditions, doppler, nowcast, tec_bias
 from skyripple.operators.tec import leveled_arcs
-from tests.builders import INF, NAN, column, delivery, dicts, frame, minute, recording, series, station
+from tests.builders import (
+    INF,
+    NAN,
+    column,
+    delivery,
+    dicts,
+    frame,
+    minute,
+    recording,
+    series,
+    station,
+)
 
 
 def huber_loss(residuals):
@@ -31,7 +42,8 @@ def test_the_doppler_fit_reaches_the_least_loss(spark, oversized, limit, noise):
     rows = recording(series([*phases, 0.0, 5.0, NAN]), series(phases[:100], svid=6))
     (fit,) = dicts(doppler.fit_doppler(frame(spark, "observations", rows)))
     assert (fit["prn"], fit["n_steps"]) == ("G05", 400)
-    assert fit["loss"] == pytest.approx(huber_loss(steps - powers @ [fit[f"c{n}"] for n in range(4)]))
+    trend = powers @ [fit[f"c{n}"] for n in range(4)]
+    assert fit["loss"] == pytest.approx(huber_loss(steps - trend))
     assert fit["loss"] == pytest.approx(least_huber_loss(powers, steps), rel=1e-6)
 
 
@@ -54,7 +66,7 @@ def test_hardware_biases_are_recovered(spark):
                 truth += [slant] * 600
         rows += recording(*passes, series([1.0], cons=1), file_id=receiver)
     observations = frame(spark, "observations", rows)
-    recordings = frame(spark, "recordings", [delivery(n, lat=n, receiver=f"rx{n}") for n in receivers])
+    recordings = frame(spark, "recordings", [delivery(n, n, receiver=f"rx{n}") for n in receivers])
     stations = frame(spark, "stations", [station(n, n, 20.0) for n in receivers])
 
     links = tec_bias.link_means(observations, recordings, stations)
@@ -65,7 +77,8 @@ def test_hardware_biases_are_recovered(spark):
     slants = column(absolute, "absolute_tec", "file_id", "rec_no")
     np.testing.assert_allclose(slants, truth, atol=0.01)
     overhead = tec_bias.station_vertical_tec(links, biases)
-    assert column(overhead, "vtec", "station_id", "window_start") == pytest.approx(verticals, abs=0.01)
+    vtec = column(overhead, "vtec", "station_id", "window_start")
+    assert vtec == pytest.approx(verticals, abs=0.01)
 
 
 def stormy_links(n_links, first_minute):
@@ -108,17 +121,19 @@ def test_the_nowcast_copes_with_no_or_only_calm_training_data(spark, tmp_path, s
 
 def test_clusters_are_a_repeatable_k_means_optimum(spark, tmp_path):
     features = np.random.default_rng(3).random((400, 4)) * [1, 2, 0, 90]
-    rows = [minute(n=n, **dict(zip(conditions.FEATURES, point))) for n, point in enumerate(features)]
+    rows = [minute(n=n) | dict(zip(conditions.FEATURES, point)) for n, point in enumerate(features)]
     rows += [rows[0], minute(n=-1, s4=NAN), minute(n=-2, tau=None), minute(n=-3, elev=-91.0)]
-    first, again = (
-        dicts(conditions.cluster_conditions(frame(spark, "legacy_minutes", order), f"{tmp_path}/{n}"), "minbin")
-        for n, order in enumerate((rows, rows[::-1]))
-    )
+
+    def cluster(minutes, name):
+        table = frame(spark, "legacy_minutes", minutes)
+        return dicts(conditions.cluster_conditions(table, f"{tmp_path}/{name}"), "minbin")
+
+    first, again = cluster(rows, "first"), cluster(rows[::-1], "again")
     labels = np.array([row["cluster"] for row in first])
     assert labels.tolist() == [row["cluster"] for row in again]
 
     scaled = (features - features.mean(0)) / np.where(features.std(0), features.std(0), 1)
-    means = np.array([scaled[labels == cluster].mean(0) for cluster in range(4)])
+    means = np.array([scaled[labels == label].mean(0) for label in range(4)])
     distances = np.linalg.norm(scaled[:, None] - means, axis=2)
     assert (np.diff(means[:, 0]) > 0).all()
     assert (distances.argmin(1) == labels).mean() >= 0.99

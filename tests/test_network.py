@@ -22,7 +22,8 @@ def assert_matches_statement(spark, folder, query, **tables):
 def test_the_nearest_station_is_found_at_any_distance(spark, tmp_path):
     random = np.random.default_rng(0)
     places = [(0.0, 179.999), (89.999, 10.0), (-30.0, 0.0), (-30.0, 0.004), (-30.0, 0.004)]
-    stations = [station(n, *place, code=None if n == 2 else "ABC") for n, place in enumerate(places)]
+    stations = [station(n, *place) for n, place in enumerate(places)]
+    stations[2]["code"] = None
     recordings = [delivery(-1) | {"path": "out/rx1/nowhere_v325_lvl0.pq"}]
     for n in range(400):
         lat, lon = places[n % 4] + random.normal(size=2) * 10 ** random.uniform(-3, 2)
@@ -42,7 +43,8 @@ def test_no_conjunction_is_missed_in_a_crowd_across_longitude_180(spark, tmp_pat
     random = np.random.default_rng(1)
     places = [(-16.0, 179.7), (-16.0, -179.8), (-16.6, 179.9)]
     minutes = [
-        minute(n % 3, 0, f"G{n}", elev=random.uniform(82, 90), azim=random.uniform(0, 360), s4=n % 7 / 10)
+        minute(n % 3, 0, f"G{n}", s4=n % 7 / 10)
+        | {"elev": random.uniform(82, 90), "azim": random.uniform(0, 360)}
         for n in range(2400)
     ]
     minutes += [minute(n % 3, 1, f"G{n}") for n in range(30)] * 2 + [minute(0, 1, "E01", s4=NAN)]
@@ -70,7 +72,12 @@ def test_regions_are_closed_across_days_and_longitude_180(spark, bridge, n_regio
 def test_sketched_quantiles_are_values_of_nearly_the_right_rank(spark):
     n = 30_000
     rows = [minute(n=rank, s4=float(rank), sig_phi_l1=NAN) for rank in range(1, n + 1)]
-    tables = {"legacy_minutes": rows + rows[:999], "recordings": [delivery(1)], "stations": [station(1, 10.0, 20.0)]}
+    tables = {
+        "legacy_minutes": rows + rows[:999],
+        "recordings": [delivery(1)],
+        "stations": [station(1, 10.0, 20.0)],
+    }
     (row,) = dicts(index_quantiles(*(frame(spark, *table) for table in tables.items())))
     assert (row["index_name"], row["n"]) == ("s4", n)
-    assert [row["p50"], row["p90"], row["p99"]] == pytest.approx([0.5 * n, 0.9 * n, 0.99 * n], abs=6)
+    ranks = [row["p50"], row["p90"], row["p99"]]
+    assert ranks == pytest.approx([0.5 * n, 0.9 * n, 0.99 * n], abs=6)

@@ -34,17 +34,20 @@ def by_satellite(rows, name):
 def test_the_rate_is_known_only_near_a_full_minute(spark):
     sizes = {590: None, 591: 10, 609: 10, 610: None, 1195: 20}
     rows = [row for n in sizes for row in recording(series([1.0] * n, fs=100), file_id=n)]
-    rows += recording(series([1.0] * 600, cons=6, svid=255), series([1.0] * 600, cons=None), file_id=2000)
+    no_samples = series([1.0] * 600, cons=6, svid=255) + series([1.0] * 600, cons=None)
+    rows += recording(no_samples, file_id=2000)
     files = dicts(profile_files(frame(spark, "observations", rows)), "file_id")
     assert [file["fs"] for file in files] == [*sizes.values(), None]
-    assert (files[0]["threshold_1"], files[-1]["max_per_minute"], files[-1]["n_no_prn"]) == (1, None, 600)
+    assert files[0]["threshold_1"] == 1
+    assert (files[-1]["max_per_minute"], files[-1]["n_no_prn"]) == (None, 600)
 
 
 def test_named_constellations_and_given_signals_are_respected(spark):
     schema = "datetime timestamp, cons string, svid int, sig_2 string, cph1 double"
     rows = series([0.0], cons="QZSS", sig_2="QZS_L5") + series([1.0], cons="GLO", svid=255)
     (row,) = dicts(normalize(frame(spark, schema, rows)))
-    assert (row["prn"], row["sig_1"], row["freq_2"], row["cph1"]) == ("J05", "QZS_L1CA", 1176.45, None)
+    assert (row["prn"], row["sig_1"]) == ("J05", "QZS_L1CA")
+    assert (row["freq_2"], row["cph1"]) == (1176.45, None)
 
 
 @pytest.mark.parametrize("limit", [10_000, 9])
@@ -71,7 +74,8 @@ def test_slip_repair_of_odd_series(spark, oversized, limit):
 def test_carrier_tec_is_repaired_from_its_first_value_on(spark, oversized, limit):
     oversized(limit)
     steady = [None] * 20 + [1e8] * 15 + [None] + [1e8 + 1] * 15
-    chain = chain_of(spark, series(steady, 1, cph2=7e7), series([None] * 15 + ramp(10), 2, cph2=7e7))
+    brief = [None] * 15 + ramp(10)
+    chain = chain_of(spark, series(steady, 1, cph2=7e7), series(brief, 2, cph2=7e7))
     tec = by_satellite(dicts(slant_tec(chain), "rec_no"), "tec_cph12")
     assert tec["G01"] == [value and tec["G01"][20] for value in steady] and tec["G01"][20] > 0
     assert tec["G02"] == [None] * 25
@@ -79,7 +83,8 @@ def test_carrier_tec_is_repaired_from_its_first_value_on(spark, oversized, limit
 
 def test_masks_follow_the_settings(spark):
     records = series(ramp(10)) + series(ramp(10), start=1.5)
-    chain = chain_of(spark, records, settings=PhaseSettings(fs=10, gap_seconds=0.5, pad_seconds=0.1))
+    settings = PhaseSettings(fs=10, gap_seconds=0.5, pad_seconds=0.1)
+    chain = chain_of(spark, records, settings=settings)
     rows = dicts(chain.select("rec_no", "edgegap_mask_cph1", "edgegap_mask_cph2"), "rec_no")
     assert [row["rec_no"] for row in rows if row["edgegap_mask_cph1"]] == [0, 1, 9, 10, 11, 18, 19]
     assert not any(row["edgegap_mask_cph2"] for row in rows)
@@ -92,7 +97,8 @@ def test_the_clock_cancels_and_the_ionosphere_remains(spark):
     phases = [1e8 + svid * 100 * seconds + clock + ripple * (svid == 3) for svid in (1, 2, 3)]
     chain = chain_of(spark, *(series(phase.tolist(), svid) for svid, phase in enumerate(phases, 1)))
     settled = sigma_phi_by_minute(chain).where("quality_1 = 0")
-    assert column(settled, "sigma_phi_1", "prn") == pytest.approx([0, 0, 0.3 / math.sqrt(2)], rel=1e-3)
+    expected = [0, 0, 0.3 / math.sqrt(2)]
+    assert column(settled, "sigma_phi_1", "prn") == pytest.approx(expected, rel=1e-3)
 
 
 def test_a_power_law_spectrum_is_recovered(spark):

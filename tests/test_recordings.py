@@ -98,7 +98,8 @@ def test_records_are_the_same_however_files_are_cut(spark, folder, catalog, set_
     inspected = inspected_uploads(spark, folder, catalog)
     assert dicts(inspected.select(*BY_HAND[0][0]), "file_id") == [verdict for verdict, _ in BY_HAND]
     for version in VERSIONS:
-        expected = [r for verdict, records in BY_HAND for r in records if verdict["version"] == version]
+        files = (records for verdict, records in BY_HAND if verdict["version"] == version)
+        expected = [record for records in files for record in records]
         assert dicts(read_records(inspected, version), "file_id", "rec_no") == expected
 
 
@@ -106,7 +107,8 @@ def test_level0_wraps_angles_and_drops_unidentified_satellites(spark, folder, ca
     level0 = read_level0(inspected_uploads(spark, folder, catalog))
     rows = dicts(level0, "file_id", "rec_no")
     assert rows == raw_by_hand.level0_table(BY_HAND)
-    odd = [(r["rec_no"], r["datetime"], r["elev"], r["azim"], r["cph1"]) for r in rows if r["file_id"] == 1]
+    names = ("rec_no", "datetime", "elev", "azim", "cph1")
+    odd = [tuple(map(row.get, names)) for row in rows if row["file_id"] == 1]
     assert odd == [(0, None, 45, 100, 1e8), (2, at(2), 255, 65535, None)]
 
 
@@ -116,7 +118,10 @@ def test_level0_wraps_angles_and_drops_unidentified_satellites(spark, folder, ca
         ("rx5", ["rx5/unversioned.bin", "rx5/upper_v325.BIN"]),
         ("*/[ab]_v32?.bin.zip", ["rx 2/b_v326.bin.zip"]),
         ("**/a_*", ["rx 2/mástil/a_v325.bin.zip"]),
-        (["rx5/*.BIN", "{root}/rx5/upper_v325.BIN", "gone.bin"], ["gone.bin", "rx5/upper_v325.BIN"]),
+        (
+            ["rx5/*.BIN", "{root}/rx5/upper_v325.BIN", "gone.bin"],
+            ["gone.bin", "rx5/upper_v325.BIN"],
+        ),
         ("nowhere/*.bin", []),
         ([], []),
     ],

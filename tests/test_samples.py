@@ -29,10 +29,14 @@ def test_decorrelation_matches_direct_sums(spark, oversized, limit):
     oversized(limit)
     fading = [[round(40 + 5 * math.sin(n / period)) for n in range(750)] for period in (4, 50)]
     strengths = [*fading, [0, 40] * 100, [40, 41, None] * 4]
-    stuck_clock = (series([1.0] * len(s), n, fs=1e9, snr1=s.__getitem__) for n, s in enumerate(strengths))
+    stuck_clock = (
+        series([1.0] * len(snr), svid, fs=1e9, snr1=snr.__getitem__)
+        for svid, snr in enumerate(strengths)
+    )
     rows = dicts(snr_decorrelation(frame(spark, "observations", recording(*stuck_clock))), "prn")
     expected = [(750, lag, 20 * lag) for lag in map(lag_by_hand, fading)]
-    assert [(r["n"], r["lag_samples"], r["tau"]) for r in rows] == [*expected, (100, 99, 990), (8, None, None)]
+    expected += [(100, 99, 990), (8, None, None)]
+    assert [(row["n"], row["lag_samples"], row["tau"]) for row in rows] == expected
 
 
 def test_satellites_are_drawn_evenly_and_repeatably(spark):
@@ -45,7 +49,8 @@ def test_satellites_are_drawn_evenly_and_repeatably(spark):
         for order in (rows, rows[::-1])
     )
     assert draws == again
-    assert [(r["draw"], r["n_candidates"]) for r in draws] == [(1, 6), (2, 6), (3, 6)] * n_minutes + [(1, 1)]
+    places = [(row["draw"], row["n_candidates"]) for row in draws]
+    assert places == [(1, 6), (2, 6), (3, 6)] * n_minutes + [(1, 1)]
     counts = Counter(row["svid"] for row in draws[:-1])
     assert counts == pytest.approx(dict.fromkeys(range(1, 7), n_minutes / 2), abs=45)
 

@@ -24,7 +24,8 @@ def test_every_step_gives_the_same_on_split_series(spark, oversized):
     oversized(40)
     random = np.random.default_rng(0)
     # One long series, unevenly spaced and with a gap of several blocks, and two short ones.
-    table = pd.DataFrame({"key": ["long"] * 150 + ["short"] * 20 + ["void"], "at": np.arange(171) ** 3})
+    keys = ["long"] * 150 + ["short"] * 20 + ["void"]
+    table = pd.DataFrame({"key": keys, "at": np.arange(171) ** 3})
     table["x"] = np.where(random.random(171) < 0.3, np.nan, random.normal(size=171))
     table.loc[[*range(15), *range(60, 95), 170], "x"] = np.nan
     shuffled = table.sample(frac=1, random_state=0).replace({np.nan: None})
@@ -37,7 +38,8 @@ def test_every_step_gives_the_same_on_split_series(spark, oversized):
     def work(part, series):
         part = series.scan(part, earlier=before("x"), later=after("x"))
         part = series.scan(part, total=running_sum("x"), lowest=overall("min", "x"))
-        part = series.apply(series.spread(part, mean="avg(x)"), nearby, "peak double, held int", reach=Reach("3"))
+        part = series.spread(part, mean="avg(x)")
+        part = series.apply(part, nearby, "peak double, held int", reach=Reach("3"))
         return interpolate(part, series, ["x"], axis="at")
 
     result = per_series(rows, Series(("key",), ("at",)), work).toPandas().sort_values("at")
@@ -69,7 +71,8 @@ def test_medians_are_exact_for_groups_of_any_size(spark, oversized, limit):
         [None] * 100,
         [3.0],
     ]
-    rows = frame(spark, "n int, x double", [{"n": n, "x": x} for n, xs in enumerate(groups) for x in xs])
+    values = [{"n": n, "x": x} for n, xs in enumerate(groups) for x in xs]
+    rows = frame(spark, "n int, x double", values)
     rows, median = prepare_medians(rows, ["n"], ["x"])
     expected = [pd.Series(xs, dtype=float).dropna().median() for xs in groups]
     medians = column(rows.groupBy("n").agg(F.expr(median["x"]).alias("median")), "median", "n")
@@ -81,5 +84,6 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(MAX_BROADCAST_ROWS.setting, "10")
     for size, broadcast in ((10, True), (11, False)):
-        session.range(100).join(as_lookup(session.range(size)), "id").createOrReplaceTempView("joined")
+        joined = session.range(100).join(as_lookup(session.range(size)), "id")
+        joined.createOrReplaceTempView("joined")
         assert ("Broadcast" in session.sql("EXPLAIN TABLE joined").first().plan) == broadcast

@@ -50,7 +50,8 @@ def minute_feed(spark, tmp_path):
 
 
 def test_s4_takes_in_late_samples(spark, tmp_path):
-    inbox, table = Inbox(spark, tmp_path, "observations"), samples.s4_table(spark, f"{tmp_path}/out")
+    inbox = Inbox(spark, tmp_path, "observations")
+    table = samples.s4_table(spark, f"{tmp_path}/out")
     rows = recording(series([1.0] * 150, fs=1, snr1=lambda n: n % 9 * 5), series([1.0], cons=None))
     for batch in (rows[100:] + rows[:100:2], rows[1:100:2]):
         inbox.receive(batch)
@@ -59,7 +60,8 @@ def test_s4_takes_in_late_samples(spark, tmp_path):
 
 
 def test_a_late_sample_joins_arcs_and_a_replayed_batch_adds_nothing(spark, tmp_path):
-    inbox, table = Inbox(spark, tmp_path, "observations"), samples.arcs_table(spark, f"{tmp_path}/out")
+    inbox = Inbox(spark, tmp_path, "observations")
+    table = samples.arcs_table(spark, f"{tmp_path}/out")
     seconds = [3597, 3597, 3599, 3603, 3605.000001, 3601]
     rows = recording(series([1.0], svid=9), *(series([1.0], start=second) for second in seconds))
     for batch, n_samples in ((rows[:-1], [3, 1, 1, 1]), (rows[-1:], [5, 1, 1])):
@@ -94,8 +96,14 @@ def test_matches_ignore_copies_but_not_revisions(spark, tmp_path, minute_feed):
         return {"station_id": 101, "minbin": at(minutes=n), "prn": "G01", "phi60_1": text}
 
     batches = [
-        ([minute(n=0), minute(n=0), minute(n=2, cycleslips=10)], [export(1, "0.20"), export(2, "0.3")]),
-        ([minute(n=1), minute(n=0)], [export(0, "0.1"), export(0, "nan"), export(1, " 2e-1"), export(1, "0.25")]),
+        (
+            [minute(n=0), minute(n=0), minute(n=2, cycleslips=10)],
+            [export(1, "0.20"), export(2, "0.3")],
+        ),
+        (
+            [minute(n=1), minute(n=0)],
+            [export(0, "0.1"), export(0, "nan"), export(1, " 2e-1"), export(1, "0.25")],
+        ),
     ]
     for minute_rows, export_rows in batches:
         ours.receive(minute_rows)

@@ -7,10 +7,13 @@ from skyripple.operators.tracks import TRACK, continuous_pseudorange, regular_gr
 from tests.builders import NAN, column, dicts, frame, track
 
 
-@pytest.mark.parametrize(("take_next_step", "expected"), [(False, [0, 1, 1, 3, 3]), (True, [0, 1, 3, 5, 5])])
+@pytest.mark.parametrize(
+    ("take_next_step", "expected"), [(False, [0, 1, 1, 3, 3]), (True, [0, 1, 3, 5, 5])]
+)
 def test_a_jump_is_replaced_by_no_step_or_the_next(spark, take_next_step, expected):
     rows = frame(spark, "signal_obs", track([0.0, 1.0, 101.0, 103.0, 0.0], "pr"))
-    assert column(remove_jumps(rows, TRACK, ["pr"], 50, take_next_step), "pr", "datetime") == expected
+    smoothed = remove_jumps(rows, TRACK, ["pr"], 50, take_next_step)
+    assert column(smoothed, "pr", "datetime") == expected
 
 
 @pytest.mark.parametrize(
@@ -30,7 +33,8 @@ def test_a_jump_continues_the_previous_slope(spark, seconds, ranges, expected):
 
 
 def test_rows_off_the_grid_extend_it_but_lend_no_values(spark):
-    lines = track([NAN, 1.0, 9.0, 99.0, 4.0, 99.0], "phase", seconds=[0, 0.05, 0.05, 0.12, 0.2, 0.26])
+    seconds = [0, 0.05, 0.05, 0.12, 0.2, 0.26]
+    lines = track([NAN, 1.0, 9.0, 99.0, 4.0, 99.0], "phase", seconds=seconds)
     grid = dicts(regular_grid(frame(spark, "signal_obs", lines)), "datetime")
     assert [row["phase"] for row in grid] == pytest.approx([None, 1, 2, 3, 4, 4])
     assert [row["observed"] for row in grid] == [True, True, False, False, True, False]
