@@ -22,6 +22,7 @@ Point = Sequence[float]
 
 _SCALED = [f"z_{name}" for name in FEATURES]
 _POINTS_PER_TASK = 250_000
+_MIN_TASKS = 8
 _MAX_STARTS = 20
 
 
@@ -37,8 +38,9 @@ def _scaling(rows: DataFrame) -> tuple[int, dict[str, list[float]]]:
 
 def _find_centres(scaled: DataFrame, n_rows: int, k: int, seed: int) -> list[Point]:
     # Seeding samples by position, so a layout that depends only on the values makes it repeatable.
+    n_tasks = max(_MIN_TASKS, math.ceil(n_rows / _POINTS_PER_TASK))
     points = checkpoint(
-        scaled.repartition(math.ceil(n_rows / _POINTS_PER_TASK), *FEATURES)
+        scaled.repartition(n_tasks, *FEATURES)
         .groupBy(*FEATURES, *_SCALED)
         .count()
         .sortWithinPartitions(*FEATURES)

@@ -27,7 +27,7 @@ WINDOW_SECONDS = 900
 # biases themselves. The latter keep a bias that the data barely constrain near zero.
 LINK_ERROR_TECU = 1.0
 FULL_WEIGHT_SAMPLES = 600
-PRIOR_TECU = {"receiver": 100.0, "satellite": 30.0}
+PRIOR_TECU = {"receiver": 30.0, "satellite": 15.0}
 # The solver is dense; this many biases take 800 MB.
 MAX_BIASES = 10_000
 
