@@ -1 +1,5 @@
-"""Column expressions: each takes column names (or SQL expressions) and returns a Column."""
+"""Column expressions: each takes column names (or SQL expressions) and returns a Column.
+
+Formulas are written as SQL text. Products have hundreds of columns, and a formula built operator by
+operator costs a call into the JVM for each, about thirty times as much as parsing it whole.
+"""

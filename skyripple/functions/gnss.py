@@ -130,6 +130,15 @@ def band_frequency(constellation: str, band: int, coded: bool = False) -> Column
     return _of_constellation(constellation, frequencies, coded)
 
 
+def satellite_frequency(prn: str, band: int) -> Column:
+    """`band_frequency` by a satellite's name."""
+    by_letter = {
+        ord(CONSTELLATION_LETTERS[name]): SIGNALS[sigs[band - 1]][0]
+        for name, sigs in BAND_SIGNALS.items()
+    }
+    return lookup(f"ascii({prn})", by_letter)
+
+
 def signal_frequency(signal: str) -> Column:
     """Frequency of a named signal in MHz; null for unlisted names."""
     return lookup(signal, {name: mhz for name, (mhz, _) in SIGNALS.items()})

@@ -57,7 +57,7 @@ def merge_deliveries(
     n_fresh, lowest, highest = fresh.selectExpr("count(*)", "min(file_id)", "max(file_id)").first()
     if n_fresh:
         lookup = broadcast_if_small(fresh, n_fresh)
-        # Ids grow with time, so the range lets the scan skip most of a large archive.
+        # Where ids grow with time, the range lets the scan skip most of a large archive.
         in_range = observations.where(f"file_id BETWEEN {lowest} AND {highest}")
         chain = PhaseChain(in_range.join(lookup, "file_id", "left_semi"), settings)
         products = minute_products(chain).join(lookup, "file_id")

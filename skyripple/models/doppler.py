@@ -75,7 +75,7 @@ def _improve(coefficients: pd.Series, moments: pd.Series, pulls: pd.Series) -> p
 
 
 def _first_guesses(steps: DataFrame, series: SplitSeries) -> DataFrame:
-    """Fits to a block's worth of each series, from which few passes over all steps remain."""
+    """Starting values only: fits to a block's worth of steps. The iterations use all steps."""
     sizes = steps.groupBy(*series.keys).agg(
         F.count("*").alias("n_all"), F.count_distinct("u").alias("n_times")
     )

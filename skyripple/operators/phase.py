@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyripple.functions.gnss import bands_in, per_band
+from skyripple.functions.gnss import BANDS, bands_in, per_band, satellite_frequency
 from skyripple.functions.tec import slant_tec_columns
 from skyripple.functions.times import floor_time
 from skyripple.operators import clock
@@ -65,7 +65,8 @@ class PhaseChain:
             "coalesce(max(longest_series) FILTER (WHERE fs IS NOT NULL), 0)",
         ).first()
         self.samples = samples_of(observations)
-        with_rates = self.samples.join(self._file_facts(), "file_id")
+        rates = self.files.select("file_id", "fs", *per_band("threshold_"))
+        with_rates = self.samples.join(broadcast_if_small(rates, self.n_files), "file_id")
         self.rated = with_rates.where("fs IS NOT NULL")
         self.unrated = with_rates.where("fs IS NULL")
 
@@ -114,19 +115,23 @@ class PhaseChain:
         unknown = self.unrated.selectExpr("file_id", "datetime", "0L AS n_values").distinct()
         return known.unionByName(unknown, allowMissingColumns=True)
 
-    def _file_facts(self) -> DataFrame:
-        facts = self.files.select("file_id", "fs", *per_band("threshold_"))
-        return broadcast_if_small(facts, self.n_files)
+    def _implied_columns(self) -> dict[str, tuple[str, Column]]:
+        """Columns that follow from one other column: that column, and how."""
+        implied = {"minbin": ("datetime", floor_time("datetime", 60))}
+        for band in BANDS:
+            if f"sig_{band}" not in self.observations.columns:
+                implied[f"freq_{band}"] = ("prn", satellite_frequency("prn", band))
+        return implied
 
     def _in_series_order(self, columns: Sequence[str]) -> DataFrame:
         # Spark cannot prune columns through Python, so only what is needed is sent there.
-        wanted = list(dict.fromkeys("datetime" if name == "minbin" else name for name in columns))
+        implied = {name: how for name, how in self._implied_columns().items() if name in columns}
+        wanted = [implied[name][0] if name in implied else name for name in columns]
         settings = self.settings
         steps = OrderedSteps(wanted, settings.cutoff_hz, settings.gap_seconds, settings.pad_seconds)
         samples = self.rated.withColumns(slant_tec_columns()).select(*steps.inputs)
         rows = per_series(
             samples, IN_RECORD_ORDER, steps.in_one_pass, steps.stepwise, self._longest
         )
-        if "minbin" in columns:
-            rows = rows.withColumn("minbin", floor_time("datetime", 60))
+        rows = rows.withColumns({name: value for name, (_, value) in implied.items()})
         return rows.select(*dict.fromkeys(columns))

@@ -20,7 +20,13 @@ from skyripple.operators.amplitude import (
     with_power,
     with_s4,
 )
-from skyripple.operators.observations import MINUTE_KEY, has_satellite_name, label, stack_bands
+from skyripple.operators.observations import (
+    MINUTE_KEY,
+    has_satellite_name,
+    label,
+    samples_of,
+    stack_bands,
+)
 from skyripple.operators.phase import PhaseChain
 from skyripple.operators.skew import as_lookup
 
@@ -77,28 +83,40 @@ def sigma_phi_by_minute(chain: PhaseChain) -> DataFrame:
     )
 
 
-def _reduce_to_bins(chain: PhaseChain, finer_bins: dict[str, Column]) -> DataFrame:
-    """Per minute, or finer bin: each sample column's first value, and the indices' moments."""
-    key = [*MINUTE_KEY, *finer_bins]
-    code_tec, fluctuation = code_tec_columns(), fluctuation_tec_columns()
-    measurements = per_band("snr", "cph", "rng")
-    columns = dict.fromkeys([*chain.observations.columns, *measurements, *code_tec])
-    recorded = (
-        with_power(chain.samples)
+def _recorded_bins(observations: DataFrame, finer_bins: dict[str, Column]) -> DataFrame:
+    """Per bin: the first value of each recorded column and of code TEC, and the power moments."""
+    key, code_tec = [*MINUTE_KEY, *finer_bins], code_tec_columns()
+    # The constellation's code is aggregated and named afterwards; text would force a sort.
+    coded = observations.withColumn("given_cons", F.col("cons"))
+    columns = dict.fromkeys([*coded.columns, *per_band("snr", "cph", "rng"), *code_tec])
+    return label(
+        with_power(samples_of(coded))
         .withColumns(finer_bins | code_tec)
-        .groupBy(*key, "cons")
+        .groupBy(*key)
         .agg(*(first_present(c) for c in columns if c not in (*key, "cons")), *power_moments())
+        .withColumnRenamed("given_cons", "cons")
     )
-    derived = (
+
+
+def _derived_bins(chain: PhaseChain, finer_bins: dict[str, Column]) -> DataFrame:
+    """Per bin of rated files: the first value of the chain's results, and the phase moments."""
+    fluctuation = fluctuation_tec_columns()
+    return (
         chain.select(*MINUTE_KEY, "rec_no", "datetime", *per_band("freq_"), *_CHAIN_RESULTS)
         .withColumns(finer_bins | fluctuation)
-        .groupBy(*key)
+        .groupBy(*MINUTE_KEY, *finer_bins)
         .agg(*map(first_present, [*_CHAIN_RESULTS, *fluctuation]), *_phase_moments())
     )
+
+
+def _reduce_to_bins(chain: PhaseChain, finer_bins: dict[str, Column]) -> DataFrame:
+    """Per minute, or finer bin: each sample column's first value, and the indices' moments."""
+    recorded = _recorded_bins(chain.observations, finer_bins)
+    joined = recorded.join(_derived_bins(chain, finer_bins), [*MINUTE_KEY, *finer_bins], "left")
     # Like the phase products, code TEC is given only for files with a known rate.
-    if_rated = {name: F.expr(f"IF(n_1 IS NULL, NULL, {name})") for name in code_tec}
-    joined = label(recorded).join(derived, key, "left").withColumns(if_rated)
-    return joined.fillna(dict.fromkeys(PHASE_COUNTS, 0) | dict.fromkeys(_PHASE_FLAGS, False))
+    if_rated = {name: F.expr(f"IF(n_1 IS NULL, NULL, {name})") for name in code_tec_columns()}
+    defaults = dict.fromkeys(PHASE_COUNTS, 0) | dict.fromkeys(_PHASE_FLAGS, False)
+    return joined.withColumns(if_rated).fillna(defaults)
 
 
 def minute_products(chain: PhaseChain) -> DataFrame:

@@ -19,19 +19,16 @@ from skyripple.functions.values import to_number, to_whole_number
 
 _CSV_OPTIONS = {"quote": "", "mode": "PERMISSIVE", "maxColumns": "1000000"}
 
-
-def _per_signal(n: int) -> str:
-    phase_indices = " ".join(f"phi{seconds:02}_{n}" for seconds in (1, 3, 10, 30, 60))
-    return f"cn0_{n} total_s4_{n} s4_correction_{n} {phase_indices} ccd_mean_{n} ccd_sigma_{n}"
-
-
-# The 62 fields of the ISMR format, in order.
-_MINUTE_FIELDS = f"""
-    wn tow svid rx_state azimuth elevation {_per_signal(1)}
+# The 62 fields of the ISMR format, in order, for signals 1 to 3.
+_MINUTE_FIELDS = """
+    wn tow svid rx_state azimuth elevation
+    cn0_1 total_s4_1 s4_correction_1 phi01_1 phi03_1 phi10_1 phi30_1 phi60_1 ccd_mean_1 ccd_sigma_1
     tec_45s dtec_45s tec_30s dtec_30s tec_15s dtec_15s tec_0s dtec_0s
     lock_time_1 converter_version tec_lock_time tec_cn0 si_1 si_numerator_1 slope_1
-    {_per_signal(2)} lock_time_2 si_2 si_numerator_2 slope_2
-    {_per_signal(3)} lock_time_3 si_3 si_numerator_3 slope_3
+    cn0_2 total_s4_2 s4_correction_2 phi01_2 phi03_2 phi10_2 phi30_2 phi60_2 ccd_mean_2 ccd_sigma_2
+    lock_time_2 si_2 si_numerator_2 slope_2
+    cn0_3 total_s4_3 s4_correction_3 phi01_3 phi03_3 phi10_3 phi30_3 phi60_3 ccd_mean_3 ccd_sigma_3
+    lock_time_3 si_3 si_numerator_3 slope_3
     strength_1 strength_2 strength_3"""
 _SIGNAL_FIELDS = "tow wn svid sig antenna pr phase doppler snr lock_time"
 

@@ -7,6 +7,7 @@ import pytest
 from skyripple.plans import sql
 from skyripple.plans.catalog import all_queries
 from tests.comparison import assert_same_rows, run_sql
+from tests.rough_tables import roughen
 
 QUERIES = all_queries()
 # Queries whose work takes another route for oversized groups, with a limit that some of the
@@ -30,6 +31,22 @@ GROUP_LIMITS = {
     "scintillation_events": 8,
 }
 
+# Between them, these read every column that `roughen` spoils.
+ON_ROUGH_TABLES = [
+    "full_rate_products",
+    "tec_by_sample",
+    "dedupe_epochs",
+    "bin_median_slip_repair",
+    "receiver_position_check",
+    "tec_all_satellites",
+    "signal_equalizer",
+    "scintillation_map",
+    "station_enriched_minutes",
+    "ismr_merge_minutes",
+    "file_inventory",
+    "archive_backlog",
+]
+
 
 @cache
 def expected(name, data_dir):
@@ -45,3 +62,13 @@ def test_query_matches_its_statement(spark, data_dir, name):
 def test_splitting_oversized_groups_changes_nothing(spark, data_dir, oversized, name):
     oversized(GROUP_LIMITS[name])
     assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), expected(name, data_dir))
+
+
+@pytest.fixture(scope="module")
+def rough_dir(spark, data_dir, tmp_path_factory):
+    return roughen(data_dir, tmp_path_factory.mktemp("rough"))
+
+
+@pytest.mark.parametrize("name", ON_ROUGH_TABLES)
+def test_query_matches_its_statement_on_rough_tables(spark, rough_dir, name):
+    assert_same_rows(QUERIES[name](spark, rough_dir).toArrow(), expected(name, rough_dir))

@@ -7,6 +7,7 @@ from skyripple.jobs.convert import level0_table, upload_report
 from skyripple.jobs.deliveries import delivered_table
 from skyripple.operators.stations import with_stations
 from skyripple.plans import sql
+from skyripple.sources.tables import read_tables
 from skyripple.streaming import highpass, minutes, samples, uploads
 from skyripple.streaming.feeds import read_feed
 from tests.builders import (
@@ -44,9 +45,11 @@ class Inbox:
 @pytest.fixture
 def minute_feed(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "legacy_minutes")
-    recordings = frame(spark, "recordings", [delivery(1), delivery(2), delivery(3, lat=50.0)])
-    stations = frame(spark, "stations", [station(101, 10.0, 20.0)])
-    return inbox, with_stations(inbox.stream, recordings, stations)
+    recordings = [delivery(1), delivery(2), delivery(3, lat=50.0)]
+    write_parquet(tmp_path / "recordings.parquet", "recordings", recordings)
+    write_parquet(tmp_path / "stations.parquet", "stations", [station(101, 10.0, 20.0)])
+    static = read_tables(spark, str(tmp_path), "recordings", "stations")
+    return inbox, with_stations(inbox.stream, *static)
 
 
 def test_s4_takes_in_late_samples(spark, tmp_path):
@@ -59,6 +62,15 @@ def test_s4_takes_in_late_samples(spark, tmp_path):
         assert_same_rows(table.rows().toArrow(), run_sql(sql.statement("s4_by_minute"), tmp_path))
 
 
+def test_a_limit_on_lateness_closes_old_minutes(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "observations")
+    table = samples.s4_table(spark, f"{tmp_path}/out")
+    for _ in range(2):
+        inbox.receive(recording(series([1.0]), series([1.0], start=7200)))
+        samples.start_s4(table, inbox.stream, max_lateness="1 hour").awaitTermination()
+    assert column(table.rows(), "n_snr_1", "minbin") == [1, 2]
+
+
 def test_a_late_sample_joins_arcs_and_a_replayed_batch_adds_nothing(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "observations")
     table = samples.arcs_table(spark, f"{tmp_path}/out")
@@ -89,7 +101,8 @@ def test_the_filter_keeps_its_memory_across_restarts(spark, tmp_path):
     assert_same_rows(stored, run_sql(sql.statement("live_highpass"), tmp_path))
 
 
-def test_matches_ignore_copies_but_not_revisions(spark, tmp_path, minute_feed):
+@pytest.mark.parametrize("max_lateness", [None, "1 day"])
+def test_matches_ignore_copies_but_not_revisions(spark, tmp_path, minute_feed, max_lateness):
     (ours, stream), theirs = minute_feed, Inbox(spark, tmp_path, "ref_minutes")
 
     def export(n, text):
@@ -108,9 +121,11 @@ def test_matches_ignore_copies_but_not_revisions(spark, tmp_path, minute_feed):
     for minute_rows, export_rows in batches:
         ours.receive(minute_rows)
         theirs.receive(export_rows)
-        minutes.start_matching(f"{tmp_path}/out", stream, theirs.stream).awaitTermination()
+        query = minutes.start_matching(f"{tmp_path}/out", stream, theirs.stream, max_lateness)
+        query.awaitTermination()
     matches = minutes.matched_rows(spark, f"{tmp_path}/out")
     assert column(matches, "ref_phi", "ref_phi") == [0.1, 0.2, 0.25]
+    assert_same_rows(matches.toArrow(), run_sql(sql.statement("minute_matches"), tmp_path))
 
 
 def test_the_status_board_never_goes_back(spark, tmp_path, minute_feed):
@@ -124,6 +139,7 @@ def test_the_status_board_never_goes_back(spark, tmp_path, minute_feed):
         minutes.start_status(table, stream).awaitTermination()
     (status,) = dicts(table.rows())
     assert tuple(status.values()) == (101, "ABC", at(minutes=5), 2, 0.3, "G01", True)
+    assert_same_rows(table.rows().toArrow(), run_sql(sql.statement("station_status"), tmp_path))
 
 
 def test_uploads_are_converted_once_as_they_arrive(spark, tmp_path):
