@@ -1,6 +1,6 @@
 """Removing jumps, such as a receiver's millisecond clock steps, from a series' values.
 
-Both rules judge jumps on the original values and pass over rows where the value is null.
+Both rules find jumps in the original values and pass over rows where the value is null.
 """
 
 from __future__ import annotations

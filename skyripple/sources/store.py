@@ -24,8 +24,9 @@ from skyripple.sources.tables import no_rows
 PARQUET_OPTIONS = {"compression": "zstd"}
 # A table that has this column is partitioned by it, so a filter on it skips whole folders.
 DAY = "day"
-# Label of a run that holds the whole table, so that readers can skip all runs before it.
-_COMPLETE = "complete"
+# A run labelled `merged-<tier>-<n>` stands for all runs from n up to itself. Its tier counts how
+# often its rows have been merged.
+_MERGED = "merged"
 
 
 def _ranked(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
@@ -63,18 +64,32 @@ class RunTable(ABC):
         """Whether a run with this label was ever committed."""
         return label in self._commits().values()
 
-    def compact(self, max_runs: int = 1) -> None:
-        """Rewrite the table as one run if it has more. Older folders may then be retired."""
-        if len(self._live_runs()) > max_runs:
-            current = self._current_parts()
-            with self._new_run(_COMPLETE) as run:
-                for part, rows in current.items():
-                    by_day = [DAY] if DAY in rows.columns else []
-                    self._write(part, run, rows.hint("rebalance", *by_day))
+    def compact(self) -> None:
+        """Rewrite the table as one run. All older folders and markers may then be retired."""
+        tiers = self._live_tiers()
+        if len(tiers) > 1:
+            self._merge(list(tiers), max(tiers.values()) + 1)
+
+    def merge_recent(self, fan_in: int) -> None:
+        """Merge the newest runs whenever `fan_in` of one tier have piled up.
+
+        A table that gets many small runs thus keeps few, yet rewrites a row only once per tier.
+        """
+        while True:
+            newest = dict(list(self._live_tiers().items())[-fan_in:])
+            if len(newest) < fan_in or len(set(newest.values())) > 1:
+                return
+            self._merge(list(newest), max(newest.values()) + 1)
 
     @abstractmethod
-    def _current_parts(self) -> dict[str, DataFrame]:
-        """The content of each part, without what later runs have replaced."""
+    def _current(self, part: str, runs: Sequence[int]) -> DataFrame:
+        """The content of a part in these runs, without what later ones among them replaced."""
+
+    def _merge(self, runs: Sequence[int], tier: int) -> None:
+        with self._new_run(f"{_MERGED}-{tier}-{runs[0]}") as run:
+            for part, schema in self._schemas.items():
+                days = [DAY] if DAY in schema.names else []
+                self._write(part, run, self._current(part, runs).hint("rebalance", *days))
 
     def _list(self, name: str) -> list[str]:
         system, folder = hadoop_path(self.spark, f"{self.root}/{name}")
@@ -85,10 +100,19 @@ class RunTable(ABC):
         markers = (name.split(".", 1) for name in self._list("commits"))
         return {int(run): label for run, label in markers}
 
-    def _live_runs(self) -> list[int]:
-        commits = self._commits()
-        start = max((run for run, label in commits.items() if label == _COMPLETE), default=0)
-        return sorted(run for run in commits if run >= start)
+    def _live_tiers(self) -> dict[int, int]:
+        """The tier of each run that readers need, oldest first."""
+        live = {}
+        for run, label in sorted(self._commits().items()):
+            tier = 0
+            if label.startswith(f"{_MERGED}-"):
+                tier, first = map(int, label.split("-")[1:])
+                live = {earlier: its_tier for earlier, its_tier in live.items() if earlier < first}
+            live[run] = tier
+        return live
+
+    def _view(self, part: str) -> DataFrame:
+        return self._current(part, list(self._live_tiers())).select(*self._schemas[part].names)
 
     @contextmanager
     def _new_run(self, label: str) -> Iterator[int]:
@@ -112,10 +136,9 @@ class RunTable(ABC):
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{part}")
         return reader.parquet(*(f"{self.root}/{part}/{folder}" for folder in folders))
 
-    def _latest(self, part: str, key: Sequence[str]) -> DataFrame:
-        runs = self._live_runs()
+    def _latest(self, part: str, runs: Sequence[int], key: Sequence[str]) -> DataFrame:
         rows = self._read(part, runs)
-        return (greatest_per_key(rows, key, ["run"]) if len(runs) > 1 else rows).drop("run")
+        return greatest_per_key(rows, key, ["run"]) if len(runs) > 1 else rows
 
 
 class KeyedTable(RunTable):
@@ -132,10 +155,10 @@ class KeyedTable(RunTable):
 
     def rows(self) -> DataFrame:
         """The current rows."""
-        return self._latest("rows", self.key)
+        return self._view("rows")
 
-    def _current_parts(self) -> dict[str, DataFrame]:
-        return {"rows": self.rows()}
+    def _current(self, part: str, runs: Sequence[int]) -> DataFrame:
+        return self._latest(part, runs, self.key)
 
 
 class UnitTable(RunTable):
@@ -183,26 +206,24 @@ class UnitTable(RunTable):
 
     def units(self) -> DataFrame:
         """The current units and their `n_rows`."""
-        return self._latest("units", self.key)
+        return self._view("units")
 
     def rows(self) -> DataFrame:
         """The rows of the current units."""
-        runs = self._live_runs()
-        rows = self._read("rows", runs)
-        if len(runs) > 1:
-            replaced = _ranked(self._read("units", runs), self.key, ["run"]).where("_rank > 1")
-            rows = rows.join(replaced, [*self.unit_id, "run"], "left_anti")
-        return rows.select(*self._schemas["rows"].names)
+        return self._view("rows")
 
     def quarantine(self) -> DataFrame:
         """What was rejected the last time that its unit was offered."""
-        runs = self._live_runs()
+        return self._view("quarantine")
+
+    def _current(self, part: str, runs: Sequence[int]) -> DataFrame:
+        if part == "units" or len(runs) <= 1:
+            return self._latest(part, runs, self.key)
+        content, ledger = self._read(part, runs), self._read("units", runs)
         attempt = [*self.unit_id, "run"]
-        rejected = self._read("quarantine", runs)
-        attempts = rejected.select(*attempt).union(self._read("units", runs).select(*attempt))
+        if part == "rows":
+            replaced = _ranked(ledger, self.key, ["run"]).where("_rank > 1")
+            return content.join(replaced, attempt, "left_anti")
+        attempts = content.select(*attempt).union(ledger.select(*attempt))
         last = attempts.groupBy(*self.unit_id).agg(F.max("run").alias("run"))
-        return rejected.join(last, attempt, "left_semi").select(*self._schemas["quarantine"].names)
-
-    def _current_parts(self) -> dict[str, DataFrame]:
-        readers = {"rows": self.rows, "units": self.units, "quarantine": self.quarantine}
-        return {part: readers[part]() for part in self._schemas}
+        return content.join(last, attempt, "left_semi")

@@ -13,8 +13,8 @@ from skyripple.sources.tables import SCHEMAS
 Trigger = Mapping[str, object]
 # Work off what has arrived, then stop. Pass {"processingTime": "1 minute"} to keep running.
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
-# A table that is updated by every batch is rewritten as one run when it has more than this many.
-MAX_RUNS = 100
+# Every batch adds a run to its table; this many are merged at a time.
+RUNS_PER_MERGE = 16
 
 
 def read_feed(
@@ -42,7 +42,7 @@ def keep_updated(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         update(batch, batch_id)
-        table.compact(MAX_RUNS)
+        table.merge_recent(RUNS_PER_MERGE)
 
     return _writer(stream, table.root, trigger).outputMode(mode).foreachBatch(handle).start()
 

@@ -18,6 +18,7 @@ from skyripple.operators.tracks import LOG_RATE_HZ, TRACK
 from skyripple.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, appended_rows, keep_appending
 
 _LINE = "log_id bigint, line_no bigint, svid string, sig string"
+_ROWS_PER_OUTPUT = 10_000
 _STATE = "last_us bigint, n_samples bigint, last_radians double, modes array<double>"
 
 
@@ -33,10 +34,11 @@ def start_highpass(
     at_rest = (np.iinfo(np.int64).min, 0, 0.0, [0.0] * 2 * detrend.n_modes)
 
     def advance(
-        _: tuple, parts: Iterator[pd.DataFrame], state: GroupState
+        key: tuple, parts: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         last_us, n_samples, last_radians, modes = state.get if state.exists else at_rest
-        lines = pd.concat(parts, ignore_index=True).sort_values("line_no")
+        lines = pd.concat(part[["line_no", "at_us", "phase"]] for part in parts)
+        lines = lines.sort_values("line_no", ignore_index=True)
         latest = np.maximum.accumulate(np.append(last_us, lines["at_us"]))
         lines = lines[lines["at_us"].to_numpy() > latest[:-1]]
         if lines.empty:
@@ -47,7 +49,10 @@ def start_highpass(
         total = n_samples + len(lines)
         modes = modes.copy().view(float).tolist()
         state.update((int(latest[-1]), total, float(radians[-1]), modes))
-        yield lines.drop(columns="phase").assign(sample_no=np.arange(n_samples, total), dphi=dphi)
+
+        lines = lines.drop(columns="phase").assign(sample_no=np.arange(n_samples, total), dphi=dphi)
+        for start in range(0, len(lines), _ROWS_PER_OUTPUT):
+            yield lines.iloc[start : start + _ROWS_PER_OUTPUT].assign(**dict(zip(TRACK.keys, key)))
 
     filtered = (
         signal_obs.select(

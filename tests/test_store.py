@@ -34,6 +34,22 @@ def test_an_upsert_replaces_rows_whole_and_compaction_keeps_them(spark, tmp_path
     assert len({path.rpartition("/")[0] for path in table.rows().inputFiles()}) == 1
 
 
+def test_merging_recent_runs_leaves_older_ones_alone(spark, units):
+    def folders():
+        return {path.rpartition("/")[0] for path in units.units().inputFiles()}
+
+    n_runs = []
+    for n in range(6):
+        before = folders()
+        rows = rows_of(spark, (n % 3, str(n)))
+        units.replace(rows, rows.where("value != '5'"))
+        units.merge_recent(fan_in=2)
+        n_runs.append(len(folders()))
+    assert n_runs == [1, 1, 2, 1, 2, 2]
+    assert min(before) in folders()
+    assert pairs_in(units) == [(0, "3"), (1, "4")]
+
+
 def test_a_unit_without_rows_hides_its_earlier_rows(spark, units):
     units.replace(rows_of(spark, (1, ""), (2, "")), rows_of(spark, (1, "a"), (1, "b"), (2, "c")))
     units.replace(rows_of(spark, (1, "")), rows_of(spark), rejected=rows_of(spark, (3, "broken")))
