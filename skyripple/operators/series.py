@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyripple.operators.skew import broadcast_if_small, largest_group
-from skyripple.session import MAX_GROUP_ROWS, checkpoint, spread_work
+from skyripple.session import MAX_GROUP_ROWS, checkpoint, spread_work, work_partitions
 
 # A kernel gets a function that returns any column of the ordered rows as an array (NaN for null,
 # microseconds for timestamps) and returns its new columns by name.
@@ -143,25 +143,30 @@ class Series:
 
 @dataclass(frozen=True)
 class SplitSeries(Series):
-    """Series cut into blocks of about `block_rows` rows, numbered in series order."""
+    """Series cut into at most `n_blocks` blocks of about `block_rows` rows, numbered in order."""
 
     block_rows: int
+    n_blocks: int
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         rows = checkpoint(rows)
-        block = [*self.keys, _BLOCK]
+        block = (*self.keys, _BLOCK)
         order = f"struct({', '.join(self.order)})"
-        summaries, carries, results = [], [], []
+        summaries, carries, merged = [], [], []
         for name, scan in scans.items():
-            carried = f"_carried_{name}"
             summary = scan.block_summary.format(value=scan.value, order=order)
             carry = scan.carry_window.format(value=name, over=_over(self.keys, [_BLOCK]))
-            own = scan.window.format(value=scan.value, over=_over(block, self.order))
             summaries.append(F.expr(f"{summary} AS {name}"))
-            carries.append(f"{carry} AS {carried}")
-            results.append(f"{scan.merge.format(own=own, carried=carried)} AS {name}")
-        carried_in = rows.groupBy(*block).agg(*summaries).selectExpr(*block, *carries)
-        return rows.join(carried_in, block, "left").selectExpr(*rows.columns, *results)
+            carries.append(f"{carry} AS _carried_{name}")
+            merged.append(f"{scan.merge.format(own=name, carried=f'_carried_{name}')} AS {name}")
+        carried = rows.groupBy(*block).agg(*summaries).selectExpr(*block, *carries)
+        dealt = rows.repartitionById(work_partitions(rows.sparkSession), _BLOCK)
+        return (
+            Series(block, self.order)
+            .scan(dealt, **scans)
+            .join(broadcast_if_small(carried, self.n_blocks), list(block), "left")
+            .selectExpr(*rows.columns, *merged)
+        )
 
     def spread(self, rows: DataFrame, by: Sequence[str] = (), **aggregates: str) -> DataFrame:
         rows = checkpoint(rows)
@@ -192,11 +197,15 @@ class SplitSeries(Series):
         size = f"greatest({self.block_rows}, {reach.rows})"
         first, last = (f"(_place {sign} ({reach.rows})) DIV {size}" for sign in "-+")
         tiles = f"IF({reach.active}, sequence({first}, {last}), array(-1L - {_BLOCK}))"
-        dealt = numbered.withColumn("_tile", F.explode(F.expr(tiles))).withColumn(
-            "_own", F.expr(f"_tile < 0 OR _tile = _place DIV {size}")
+        n_tasks = work_partitions(rows.sparkSession)
+        task = f"int(pmod(hash({', '.join(self.keys)}) + _tile, {n_tasks}))"
+        dealt = (
+            numbered.withColumn("_tile", F.explode(F.expr(tiles)))
+            .selectExpr("*", f"_tile < 0 OR _tile = _place DIV {size} AS _own", f"{task} AS _task")
+            .repartitionById(n_tasks, "_task")
         )
-        tile = (*self.keys, "_tile")
-        done = _apply_to_groups(dealt, tile, self.order, kernel, adds, (*drops, "_place", "_tile"))
+        tile, helpers = (*self.keys, "_tile", "_task"), ("_place", "_tile", "_task")
+        done = _apply_to_groups(dealt, tile, self.order, kernel, adds, (*drops, *helpers))
         return done.where("_own").drop("_own")
 
 
@@ -256,11 +265,13 @@ def per_series(
         return work(spread_work(rows, *keys), series)
 
     long_series = broadcast_if_small(sizes.select(*keys), n_series)
-    split = SplitSeries(series.keys, series.order, math.ceil(limit / _BLOCKS_PER_LIMIT))
+    block_rows = math.ceil(limit / _BLOCKS_PER_LIMIT)
+    n_ranges = math.ceil(n_rows / block_rows)
+    split = SplitSeries(series.keys, series.order, block_rows, n_blocks=n_ranges + n_series)
     # The first step on these rows checkpoints them, which fixes their block numbers.
     blocks = (
         rows.join(long_series, keys, "left_semi")
-        .repartitionByRange(math.ceil(n_rows / split.block_rows), *keys, *series.order)
+        .repartitionByRange(n_ranges, *keys, *series.order)
         .withColumn(_BLOCK, F.spark_partition_id())
     )
     short = work(spread_work(rows.join(long_series, keys, "left_anti"), *keys), series)

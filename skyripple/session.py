@@ -76,13 +76,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def work_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, but at least one per core."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def spread_work(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by `keys` rows that take much work for their size, such as names of files to read.
 
     The fixed partition count keeps adaptive execution from packing them into too few tasks.
     """
-    conf = rows.sparkSession.conf
-    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(initial or conf.get("spark.sql.shuffle.partitions"))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(partitions, cores), *keys)
+    return rows.repartition(work_partitions(rows.sparkSession), *keys)
