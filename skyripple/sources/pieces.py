@@ -42,6 +42,10 @@ _ARCHIVE_ERRORS = (
 )
 
 
+class MissingMemberError(Exception):
+    """An archive does not hold the recording that it is named after."""
+
+
 def _piece_bytes(spark: SparkSession) -> int:
     return max(1, PIECE_BYTES.get(spark) // _ALIGNMENT) * _ALIGNMENT
 
@@ -51,33 +55,42 @@ def _read_on(stream: BinaryIO, n_bytes: int, is_text: bool) -> bytes:
     return data + stream.readline() if is_text and data and not data.endswith(b"\n") else data
 
 
+def _plain_piece(file: BinaryIO, offset: int, size: int, is_text: bool) -> dict:
+    header = file.read(_ALIGNMENT)
+    file.seek(offset)
+    if is_text and offset:
+        # A line belongs to the piece in which it starts.
+        file.seek(offset - 1)
+        file.readline()
+    data = _read_on(file, offset + size - file.tell(), is_text)
+    return {"offset": offset, "header": header, "data": data}
+
+
+def _archived_pieces(file: BinaryIO, name: str, size: int, is_text: bool) -> Iterator[dict]:
+    with zipfile.ZipFile(file) as archive:
+        # Other members are read only to have their checksums verified.
+        for other in (entry for entry in archive.infolist() if entry.filename != name):
+            with archive.open(other) as member:
+                while member.read(size):
+                    pass
+        if name not in archive.namelist():
+            raise MissingMemberError(name)
+        with archive.open(name) as member:
+            header, offset = None, 0
+            while data := _read_on(member, size, is_text):
+                header = header or data[:_ALIGNMENT]
+                yield {"offset": offset, "header": header, "data": data}
+                offset += len(data)
+
+
 def _cut(task: dict, size: int) -> Iterator[dict]:
     """The piece of a plain file at the task's offset, or all pieces of an archived recording."""
-    is_text = task["version"] == TEXT_VERSION
+    name, is_text = task["path"].rpartition("/")[2], task["version"] == TEXT_VERSION
     with open_file(task["uri"]) as file:
-        if not task["path"].endswith(".zip"):
-            header, offset = file.read(_ALIGNMENT), task["offset"]
-            file.seek(offset)
-            if is_text and offset:
-                # A line belongs to the piece in which it starts.
-                file.seek(offset - 1)
-                file.readline()
-            data = _read_on(file, offset + size - file.tell(), is_text)
-            yield {"offset": offset, "header": header, "data": data}
-            return
-
-        name = task["path"].rpartition("/")[2].removesuffix(".zip")
-        with zipfile.ZipFile(file) as archive:
-            for other in (entry for entry in archive.infolist() if entry.filename != name):
-                with archive.open(other) as member:
-                    while member.read(size):
-                        pass
-            with archive.open(name) as member:
-                header, offset = None, 0
-                while data := _read_on(member, size, is_text):
-                    header = header or data[:_ALIGNMENT]
-                    yield {"offset": offset, "header": header, "data": data}
-                    offset += len(data)
+        if name.endswith(".zip"):
+            yield from _archived_pieces(file, name.removesuffix(".zip"), size, is_text)
+        else:
+            yield _plain_piece(file, task["offset"], size, is_text)
 
 
 def _measure(task: dict, size: int) -> Iterator[dict]:
@@ -88,11 +101,12 @@ def _measure(task: dict, size: int) -> Iterator[dict]:
             for piece in _cut(task, size):
                 data = piece["data"]
                 yield piece | {"n_bytes": len(data), "data": data if is_text else None}
+            # An empty member has no pieces, but its file still needs a row.
             yield {"n_bytes": 0}
         else:
             open_file(task["uri"]).close()
             yield {"n_bytes": task["size_bytes"]}
-    except KeyError:
+    except MissingMemberError:
         yield {"fault": "no_member"}
     except (FileNotFoundError, PermissionError):
         yield {"fault": "unreadable"}

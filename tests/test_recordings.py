@@ -132,6 +132,18 @@ def test_inputs_can_be_folders_patterns_or_files(spark, folder, inputs, found):
     assert column(find_files(spark, folder, inputs), "path", "path") == found
 
 
+def test_no_damage_to_an_archive_stops_the_job_or_slips_through(spark, tmp_path):
+    # Each byte of a made-up archive is flipped in turn.
+    archive = zipped({"a_v325.bin": V325[:96]})
+    damaged = {
+        f"{n}/a_v325.bin.zip": archive[:n] + bytes([byte ^ 0xFF]) + archive[n + 1 :]
+        for n, byte in enumerate(archive)
+    }
+    inspected = inspected_uploads(spark, write_files(tmp_path, damaged), catalog=None)
+    assert inspected.count() == len(archive)
+    assert read_records(inspected, "v325").drop("file_id").distinct().count() == 1
+
+
 def test_a_missing_file_is_reported_not_fatal(spark, folder, tmp_path):
     verdicts = validate(spark, folder, str(tmp_path), ["gone_v325.bin", "gone_v324.bin.zip"])
     assert column(verdicts, "status") == ["unreadable", "unreadable"]
