@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import itertools
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyripple.functions.indices import DISTURBED_S4
 from skyripple.functions.times import minute_number
+from skyripple.operators.components import smallest_connected
 from skyripple.operators.minutes import distinct_minutes
 from skyripple.operators.sky import MAPPABLE, locate, with_cells
 from skyripple.session import checkpoint
@@ -34,15 +34,8 @@ def _node(d_minute: int = 0, d_lat: int = 0, d_lon: int = 0) -> str:
 
 def _join_up(edges: pa.Table) -> pa.Table:
     """Map each node of the edges to the least node connected with it."""
-    ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
-    nodes, index = np.unique(ends, return_inverse=True)
-    a, b = index.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    return pa.table({"old": nodes, "new": nodes[root]})
+    nodes, least = smallest_connected(edges["a"].to_numpy(), edges["b"].to_numpy())
+    return pa.table({"old": nodes, "new": least})
 
 
 def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:

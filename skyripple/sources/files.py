@@ -9,7 +9,9 @@ from __future__ import annotations
 import io
 import os
 import re
+import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 from itertools import takewhile
 
@@ -54,6 +56,21 @@ def open_file(uri: str) -> io.BufferedReader:
     return io.BufferedReader(system.open_input_file(path))
 
 
+@contextmanager
+def whole_file(uri: str) -> Iterator[pa.NativeFile]:
+    """Write a file under a hidden name, and give it its own only once it is complete.
+
+    Readers thus never see half a file, and a task that is lost midway can be run again.
+    """
+    system, path = arrow_path(uri)
+    folder = path.rpartition("/")[0]
+    system.create_dir(folder)
+    unfinished = f"{folder}/.{uuid.uuid4().hex}.open"
+    with system.open_output_stream(unfinished, compression=None, buffer_size=2**20) as file:
+        yield file
+    system.move(unfinished, path)
+
+
 def _fan_out(system: fs.FileSystem, folder: str) -> list[tuple[str, bool]]:
     """Split the listing of a folder into (folder, recursive) tasks at its first fork."""
     children = system.get_file_info(fs.FileSelector(folder))
