@@ -47,7 +47,7 @@ class _Mixture(NamedTuple):
 
 
 def _grams(texts: pa.Array, depth: int) -> Ragged:
-    """Each byte with its context as one number, the oldest byte lowest and the byte itself highest."""
+    """Each byte with its context as one number: the oldest byte lowest, itself highest."""
     data = lowered_bytes(texts, START * depth, END)
     whole = np.ones(len(data.values), np.bool_)
     whole[data.offsets[1:, None] - 1 - np.arange(depth)] = False

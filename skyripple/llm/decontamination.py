@@ -1,6 +1,6 @@
 """Finding benchmark text in training documents by winnowing (Schleimer, Wilkerson, Aiken, 2003).
 
-Of every `w` consecutive k-gram hashes of a text, the smallest is a fingerprint. Two texts that share
+The smallest of every `w` consecutive k-gram hashes is a fingerprint. Two texts that share
 `w + k - 1` words therefore share a fingerprint at the same place in those words, while only about
 2 / (w + 1) of the k-grams are joined. Each match is then extended to the whole benchmark window
 around it and compared word by word, so the result is exact. Everything here is built-in SQL.
@@ -89,7 +89,8 @@ def _window_fingerprints(item_windows: DataFrame, lengths: list[int], k: int) ->
         own = winnow(F.col("window"), *_schemes([length], k)[0])[0]
         mark = F.when(F.size("window") == length, own).otherwise(mark)
     marked = item_windows.select("window").distinct().withColumn("mark", mark)
-    return marked.select("window", _fingerprint(marked.mark), _position(marked.mark).alias("offset"))
+    offset = _position(marked.mark).alias("offset")
+    return marked.select("window", _fingerprint(marked.mark), offset)
 
 
 def _seeds(docs: DataFrame, fingerprints: DataFrame, schemes: list[tuple[int, int]]) -> DataFrame:

@@ -55,7 +55,8 @@ def _count_grams(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
 def _vectors(texts: pa.Array, idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each text's features and their TF-IDF values, scaled to length 1."""
     features, counts = _count_grams(texts)
-    values = Ragged((1 + np.log(counts.astype(np.float32))) * idf[features.values], features.offsets)
+    damped = 1 + np.log(counts.astype(np.float32))
+    values = Ragged(damped * idf[features.values], features.offsets)
     for own, weights in zip(features.lists(), values.lists()):
         yield own, weights / np.sqrt(weights @ weights)
 
@@ -76,7 +77,7 @@ def _has_letter() -> Column:
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The optimiser. Its state is, per weight, an adjusted sum of gradients and their squares' sum."""
+    """The optimiser. Its state is, per weight, the sums of adjusted and of squared gradients."""
 
     alpha: float = 1.0
     beta: float = 0.05
@@ -91,7 +92,9 @@ class Ftrl:
         shrunk = sums - np.clip(sums, -self.l1, self.l1)
         return -shrunk / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int) -> None:
+    def learn(
+        self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int
+    ) -> None:
         """Update the state with one example."""
         sums, squares = own = state.take(features, axis=1)
         weights = self.weights(own)

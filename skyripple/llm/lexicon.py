@@ -1,6 +1,6 @@
 """Token log-odds of toxic against clean text, under Dirichlet priors.
 
-A word's prior is centred on its five-byte stem, that stem's on the four-byte stem, and that one's on
+A word's prior is centred on its five-byte stem, that stem's on the four-byte one, and that one's on
 the corpus, so a rare or unseen inflection inherits what is known of its stem. Tokens that do not
 lean toxic both clearly and significantly are pooled into one neutral token with a negative score.
 """

@@ -41,7 +41,7 @@ class Forest:
             raise ValueError("max_depth must be 0 to 6 beyond min_depth, and leaf_size at least 2")
 
     def labels(self, sets: Ragged) -> np.ndarray:
-        """A label per set and tree: the first `min_depth` digits hashed together, then the others."""
+        """A label per set and tree: its first `min_depth` digits hashed as one, then the others."""
         filled = sets.lengths() > 0
         starts, values = sets.offsets[:-1][filled], sets.values.astype(np.uint32)
         count = self.max_depth * self.trees

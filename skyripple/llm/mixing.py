@@ -39,7 +39,7 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def share_budget(sources: DataFrame, budget: float, max_repeats: float) -> DataFrame:
-    """Add to rows of `source_size` and `weight` their `target`, a share of `budget` times all sizes.
+    """Add to rows of `source_size` and `weight` a `target`: a share of `budget` times all sizes.
 
     A target stops at `max_repeats` times its source's size, and the excess is shared again by
     weight. That only ever raises the words per weight, so the loop ends once no more sources fill.
@@ -78,7 +78,8 @@ def _sample_sizes(units: DataFrame) -> DataFrame:
 
     def allot(state: Column, stratum: Column) -> Column:
         wanted = state["owed"] + F.col("fraction") * stratum["class_words"]
-        n = F.greatest(F.lit(0), F.least(F.round(wanted / stratum["drawn_size"]), stratum["members"]))
+        rounded = F.round(wanted / stratum["drawn_size"])
+        n = F.greatest(F.lit(0), F.least(rounded, stratum["members"]))
         expected = F.least(n * stratum["drawn_size"], stratum["class_words"])
         return F.struct((wanted - expected).alias("owed"), F.array_append(state["n"], n).alias("n"))
 
@@ -90,7 +91,7 @@ def _sample_sizes(units: DataFrame) -> DataFrame:
 
 
 def pareto_sample(units: DataFrame, strata: Sequence[str], seed: int = 0) -> DataFrame:
-    """Add `drawn` to rows with a `row_key`, an `inclusion` probability and their stratum's size `n`.
+    """Add `drawn` to rows with a `row_key`, an `inclusion` probability and a sample size `n`.
 
     Exactly n rows of each stratum are drawn, and no stratum has to fit in a task.
     """

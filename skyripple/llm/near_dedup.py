@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyripple.llm.components import connected_components, with_component
 from skyripple.llm.lsh_forest import Forest
 from skyripple.llm.prefix_filter import PrefixIndex
 from skyripple.llm.rows import ROW_KEY, attach, row_key, without_repeats
 from skyripple.llm.shingles import Similarity
 from skyripple.llm.texts import matrix_column, text_slices
+from skyripple.operators.components import connected_components, with_component
 from skyripple.operators.skew import as_lookup, broadcast_if_small
 from skyripple.session import checkpoint
 
@@ -69,7 +69,9 @@ def _components(links: DataFrame) -> DataFrame:
     return broadcast_if_small(components, components.count())
 
 
-def _connect(originals: DataFrame, docs: DataFrame, similarity: Similarity, forest: Forest):
+def _connect(
+    originals: DataFrame, docs: DataFrame, similarity: Similarity, forest: Forest
+) -> DataFrame:
     found = checkpoint(forest.neighbours(originals, similarity))
     neighbours, crowded = found.where("right IS NOT NULL"), found.where("right IS NULL")
     involved = found.select(F.explode(F.array_compact(F.array("left", "right"))))

@@ -179,7 +179,7 @@ class PageTree(HTMLParser):
         return len(self.elements) - 1
 
     def _unmark_wrappers(self) -> None:
-        """What holds the main heading and most of the text is no furniture, whatever it is called."""
+        """What holds the main heading and most of the text is no furniture, whatever its name."""
         sizes = [0] * len(self.elements)
         for block in self.blocks:
             sizes[block.element] += block.plain

@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyripple.llm.components import with_component
 from skyripple.llm.shingles import Similarity
 from skyripple.llm.texts import Ragged, matrix_column, places_in, text_slices
 from skyripple.llm.vocabulary import count_keys, split_vocabulary
+from skyripple.operators.components import with_component
 from skyripple.operators.skew import as_lookup
 from skyripple.session import checkpoint
 
@@ -86,7 +86,8 @@ def _postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("n_shared", F.size("rare") + F.col("n_frequent"))
         .withColumn("n_early", F.expr(f"int(n_shared - (size * {percent} + 99) DIV 100 + 1)"))
         .where("n_early > 0")
-        .selectExpr("*", "posexplode(slice(concat(rare, frequent), 1, n_early)) AS (place, shingle)")
+        .withColumn("early", F.expr("slice(concat(rare, frequent), 1, n_early)"))
+        .select("*", F.posexplode("early").alias("place", "shingle"))
         .selectExpr(
             "shingle",
             "doc_id",
@@ -141,7 +142,8 @@ class PrefixIndex:
         )
         possible = lefts.join(rights, ["shingle", "salt"]).where(
             f"""a.doc_id_component != b.doc_id_component AND a.size <= b.reach AND b.size <= a.reach
-            AND ({differing}) * {100 + self._percent} <= (a.size + b.size) * {100 - self._percent}"""
+            AND ({differing}) * {100 + self._percent}
+                <= (a.size + b.size) * {100 - self._percent}"""
         )
         return possible.selectExpr(
             "least(a.doc_id, b.doc_id) AS left", "greatest(a.doc_id, b.doc_id) AS right"

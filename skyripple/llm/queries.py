@@ -28,7 +28,7 @@ TOXIC_FROM = 0.5
 
 
 def in_fold(fold: int, folds: int) -> Column:
-    """Whether the CRC-32 of a row's `doc_id`, as text, leaves this remainder; false without an id."""
+    """Whether the CRC-32 of a row's `doc_id`, as text, leaves this remainder; false if null."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
@@ -68,7 +68,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages with each payload once, and list what the archives say of every page."""
     folder = new_work_folder(spark, "warc")
-    write_deduplicated(read_table(spark, data_dir, "pages").withColumnRenamed("html", "payload"), folder)
+    pages = read_table(spark, data_dir, "pages").withColumnRenamed("html", "payload")
+    write_deduplicated(pages, folder)
     headers = read_warc(spark, folder).selectExpr(
         "page_id", "bigint(octet_length(payload)) AS payload_bytes", "payload_digest", "record_type"
     )

@@ -24,7 +24,8 @@ _REPEATS_PER_ROW = 4096
 def _record_id(capture: Column, repeat: Column) -> Column:
     """A name-based UUID, so that writing the same captures again gives the same ids."""
     name = F.md5(F.concat_ws("/", F.hex(capture), repeat))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    parts = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, parts, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _captures(pages: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from skyripple.llm.texts import Ragged, Words, mix, text_slices
 
+_SIDES = ["left", "right"]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -52,9 +53,9 @@ class Similarity:
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in text_slices(batches, "left_text"):
-                sets = (self.shingle_sets(rows[side]).lists() for side in ("left_text", "right_text"))
-                yield rows.select(["left", "right"]).filter(pa.array(map(self.links, *sets)))
+                sets = (self.shingle_sets(rows[f"{side}_text"]).lists() for side in _SIDES)
+                yield rows.select(_SIDES).filter(pa.array(map(self.links, *sets)))
 
-        for side in ("left", "right"):
+        for side in _SIDES:
             pairs = pairs.join(texts.selectExpr(f"doc_id AS {side}", f"text AS {side}_text"), side)
         return pairs.mapInArrow(compare, "left long, right long")

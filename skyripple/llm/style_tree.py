@@ -84,7 +84,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def site_style_trees(parsed: DataFrame) -> DataFrame:
-    """Per node of every site (`path`): its `pages`, and its `presentation` and `content` importance.
+    """Per node of every site (`path`): its `pages`, and `presentation` and `content` importance.
 
     Both lie between 0 and 1, being entropies to the base of the node's number of pages. A block
     that c pages hold has the entropy log c, and blocks weigh by their length.
@@ -185,7 +185,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
                 kept, lines = _kept_nodes(page, threshold), page["lines"].split("\n")
                 blocks = zip(page["blocks"], lines)
                 texts.append("\n\n".join(line for block, line in blocks if kept[block["node"]]))
-            yield rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+            yield pa.record_batch({"page_id": rows["page_id"], "url": rows["url"], "text": texts})
 
     parsed = parse_pages(pages)
     rated = _with_importance(parsed, site_style_trees(parsed))

@@ -168,7 +168,8 @@ def top_k(
             index = BlockIndex(shard["id"].to_numpy(), _matrix(shard["vector"], width), block_size)
             for start in range(0, len(asked), _QUERIES_AT_ONCE):
                 some = asked.slice(start, _QUERIES_AT_ONCE)
-                results.append(index.search(some["id"].to_numpy(), _matrix(some["vector"], width), k))
+                vectors = _matrix(some["vector"], width)
+                results.append(index.search(some["id"].to_numpy(), vectors, k))
         return pa.concat_tables(results)
 
     tile = ["batch", "shard"]

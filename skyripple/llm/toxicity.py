@@ -97,11 +97,13 @@ class Chance:
         return cls(segments / tokens, segments / excess)
 
     def significant(self) -> Column:
-        """The significant `passages`, each with its `surprise`: minus the log of its expected count."""
+        """The significant `passages`, each with its `surprise`: minus its log expected count."""
         expected = F.log(F.col("n_tokens") * self.rate)
         rated = F.transform(
             "passages",
-            lambda p: p.withField("surprise", self.decay * (p["log_odds"] - MIN_LOG_ODDS) - expected),
+            lambda passage: passage.withField(
+                "surprise", self.decay * (passage["log_odds"] - MIN_LOG_ODDS) - expected
+            ),
         )
         return F.filter(rated, lambda passage: passage["surprise"] >= -np.log(self.significance))
 
@@ -113,7 +115,8 @@ def _evidence() -> Column:
     """
     total = "aggregate(passages.surprise, 0D, (sum, surprise) -> sum + surprise)"
     orders = "aggregate(sequence(2, size(passages)), 0D, (sum, r) -> sum + ln(r) + ln(r - 1))"
-    together = f"IF(size(passages) > 1, {total} - (size(passages) - 1) * ln({total}) + {orders}, 0D)"
+    statistic = f"{total} - (size(passages) - 1) * ln({total}) + {orders}"
+    together = f"IF(size(passages) > 1, {statistic}, 0D)"
     return F.expr(f"log1p(greatest({together}, array_max(passages.surprise)))")
 
 

@@ -9,7 +9,6 @@ import base64
 import hashlib
 import io
 import re
-import uuid
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -21,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyripple.llm.texts import SLICE_BYTES, SLICE_ROWS, text_slices
 from skyripple.session import checkpoint, spread_work
-from skyripple.sources.files import arrow_path, find_files, hadoop_path
+from skyripple.sources.files import arrow_path, find_files, hadoop_path, whole_file
 
 # The header field of each column.
 HEADERS = {
@@ -40,7 +39,9 @@ _RECORDS = pa.schema(
     dict.fromkeys(HEADERS, pa.string())
     | {"page_id": pa.int64(), "payload": pa.binary(), "intact": pa.bool_(), "file": pa.string()}
 )
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 _GZIP_MEMBER = 31
 
@@ -84,13 +85,10 @@ def write_warc(records: DataFrame, folder: str, compression_level: int = 1) -> D
         first = next(rows, None)
         if first is None:
             return
-        files, base = arrow_path(uri)
         name = f"archive-{TaskContext.get().partitionId():06d}.warc.gz"
-        unfinished, count = f"{base}/.{name}.{uuid.uuid4().hex}.open", 0
-        with files.open_output_stream(unfinished, compression=None, buffer_size=2**20) as stream:
+        with whole_file(f"{uri}/{name}") as file:
             for count, record in enumerate(chain([first], rows), start=1):
-                stream.write(zlib.compress(_encode(record), compression_level, _GZIP_MEMBER))
-        files.move(unfinished, f"{base}/{name}")
+                file.write(zlib.compress(_encode(record), compression_level, _GZIP_MEMBER))
         yield pa.record_batch({"file": [name], "records": [count]})
 
     return checkpoint(records.mapInArrow(write, "file string, records long"))
@@ -123,7 +121,8 @@ def _decode(fields: dict[str, str], block: bytes) -> dict:
     if fields.get("content-type", "").startswith("application/http"):
         block = block.partition(b"\r\n\r\n")[2]
     digest = _digest(block)
-    return record | {"payload": block, "payload_digest": digest, "intact": declared in (None, digest)}
+    intact = declared in (None, digest)
+    return record | {"payload": block, "payload_digest": digest, "intact": intact}
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
