@@ -53,3 +53,22 @@ def identity_r2(truth: str, estimate: str) -> Column:
         f"""IF(min({truth}) < max({truth}),
             1 - try_divide(avg(pow({truth} - {estimate}, 2)), var_pop({truth})), NULL)"""
     )
+
+
+def pooled_moments(count: str, mean: str, variance: str) -> Column:
+    """Aggregate: a struct of `n`, `mean` and `variance` of a whole, from those of its few parts.
+
+    Only differences of means are squared, so a large mean costs no digits.
+    """
+    part = f"struct(bigint({count}) AS n, {mean} AS mean, {variance} AS variance)"
+    share, shift = "(part.n / (whole.n + part.n))", "(part.mean - whole.mean)"
+    return F.expr(
+        f"""aggregate(
+            collect_list(IF({count} > 0, {part}, NULL)),
+            struct(0L AS n, 0D AS mean, 0D AS variance),
+            (whole, part) -> struct(
+                whole.n + part.n AS n,
+                whole.mean + {share} * {shift} AS mean,
+                (1 - {share}) * (whole.variance + {share} * pow({shift}, 2))
+                    + {share} * part.variance AS variance))"""
+    )

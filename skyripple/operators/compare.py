@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyripple.functions.gnss import system_letter
+from skyripple.functions.indices import pooled_moments
 from skyripple.functions.times import HOUR_US, floor_time
 from skyripple.functions.values import present, to_number
 from skyripple.operators.amplitude import WELL_SAMPLED
@@ -26,10 +27,6 @@ TRUSTED_PHASE = f"elev > 30 AND n_1 > {WELL_SAMPLED} AND quality_1 = 0 AND n_cyc
 # A satellite whose phase index never exceeds this many radians can stand in for the clock.
 QUIET_PHI = 0.08
 
-_SQUARED_ERROR = "sum(n_y * (y_var + pow(y_mean - x, 2)))"
-_SCATTER = "(sum(n_y * (y_var + y_mean * y_mean)) - pow(sum(n_y * y_mean), 2) / sum(n_y))"
-_IDENTITY_R2 = f"IF(min(y_min) < max(y_max), 1 - try_divide({_SQUARED_ERROR}, {_SCATTER}), NULL)"
-
 
 def clean_exports(exports: DataFrame) -> DataFrame:
     """The commercial receivers' minute exports with numeric phase indices and null for missing."""
@@ -49,6 +46,39 @@ def _summarize_exports(exports: DataFrame, column: str) -> DataFrame:
     )
 
 
+def _agreement(pairs: DataFrame, group: list[str], *counts: str) -> DataFrame:
+    """Per group, how our values `x` agree with summarized exports, and the sums of `counts`.
+
+    Pairs of equal weight are aggregated first, so that the scatter of y comes from centred moments.
+    """
+    sums = {"error": "n_y * (x - y_mean)", "squared_error": "n_y * (y_var + pow(y_mean - x, 2))"}
+    sums |= {name: name for name in counts}
+    extremes = [F.min("y_min").alias("y_min"), F.max("y_max").alias("y_max"), F.max("x").alias("x")]
+    by_weight = pairs.groupBy(*group, "n_y").agg(
+        F.sum("n_y").alias("n"),
+        F.avg("y_mean").alias("mean"),
+        F.expr("var_pop(y_mean) + avg(y_var) AS variance"),
+        *(F.expr(f"sum({value}) AS {name}") for name, value in sums.items()),
+        *extremes,
+    )
+    return (
+        by_weight.groupBy(*group)
+        .agg(
+            pooled_moments("n", "mean", "variance").alias("y"),
+            *(F.sum(name).alias(name) for name in sums),
+            *extremes,
+        )
+        .selectExpr(
+            *group, *counts,
+            "y.n",
+            "try_divide(error, y.n) AS bias",
+            "sqrt(try_divide(squared_error, y.n)) AS rmse",
+            "IF(y_min < y_max, 1 - try_divide(squared_error, y.n * y.variance), NULL) AS r2",
+            "greatest(x, y_max) AS max_value",
+        )
+    )
+
+
 def score_sigma_phi(
     level3: DataFrame, exports: DataFrame, trusted: str = TRUSTED_PHASE
 ) -> DataFrame:
@@ -58,25 +88,18 @@ def score_sigma_phi(
     of those have both values; `r2` is their agreement with the identity line.
     """
     scored = f"({trusted}) AND sigma_phi_1 IS NOT NULL AND n_y > 0"
-    return (
+    pairs = (
         level3.join(_summarize_exports(clean_exports(exports), "phi60_1"), LINK_MINUTE)
         .selectExpr(
             "station_id",
-            "n_exports",
+            "n_exports AS n_pairs",
             f"IF({trusted}, n_exports, 0) AS n_kept",
             f"""IF({scored},
                 struct(sigma_phi_1 AS x, n_y, y_mean, y_var, y_min, y_max), NULL) AS pair""",
         )
-        .select("station_id", "n_exports", "n_kept", "pair.*")
-        .groupBy("station_id")
-        .agg(
-            F.sum("n_exports").alias("n_pairs"),
-            F.sum("n_kept").alias("n_kept"),
-            F.expr("coalesce(sum(n_y), 0) AS n"),
-            F.expr(f"{_IDENTITY_R2} AS r2"),
-            F.expr("max(greatest(x, y_max)) AS max_value"),
-        )
+        .select("station_id", "n_pairs", "n_kept", "pair.*")
     )
+    return _agreement(pairs, ["station_id"], "n_pairs", "n_kept").drop("bias", "rmse")
 
 
 def sigma_phi_pairs(
@@ -95,18 +118,12 @@ def sigma_phi_pairs(
 def score_s4(s4_minutes: DataFrame, exports: DataFrame) -> DataFrame:
     """Per station and constellation: bias, error and `r2` of noise-corrected band-1 S4."""
     high = clean_exports(exports).where("elevation > 30 AND elevation <= 90 AND s4l1 IS NOT NULL")
-    return (
+    pairs = (
         s4_minutes.where(f"n_snr_1 > {WELL_SAMPLED}")
-        .withColumnRenamed("s4_corrected_1", "x")
+        .withColumns({"x": F.col("s4_corrected_1"), "constellation": system_letter("prn")})
         .join(_summarize_exports(high, "s4l1"), LINK_MINUTE)
-        .groupBy("station_id", system_letter("prn").alias("constellation"))
-        .agg(
-            F.sum("n_y").alias("n"),
-            F.expr("sum(n_y * (x - y_mean)) / sum(n_y) AS bias"),
-            F.expr(f"sqrt({_SQUARED_ERROR} / sum(n_y)) AS rmse"),
-            F.expr(f"{_IDENTITY_R2} AS r2"),
-        )
     )
+    return _agreement(pairs, ["station_id", "constellation"]).drop("max_value")
 
 
 def beside_satellite_means(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyripple.functions.gnss import per_band
-from skyripple.functions.indices import linear_power
+from skyripple.functions.indices import linear_power, pooled_moments
 from skyripple.functions.times import MINUTE_US, SECOND_US, floor_time
 from skyripple.operators.decorrelation import decorrelation_lag, decorrelation_time
 from skyripple.operators.filters import high_pass
@@ -245,14 +245,17 @@ def sigma_phi_about_median(observations: DataFrame) -> DataFrame:
         return detrend_by_bin_medians(rows, series, SLIP_THRESHOLD, FILTER_RATE_HZ)
 
     median = "percentile(dphi, 0.5, weight) OVER (PARTITION BY datetime, file_id)"
-    mean, square = (f"sum(weight * {x}) / sum(weight)" for x in ("residual", "residual * residual"))
     return (
         _per_band_one_series(observations, detrend)
         .where("dphi IS NOT NULL")
         .withColumns({"residual": F.expr(f"dphi - {median}"), "minbin": floor_time("datetime", 60)})
-        .groupBy(*MINUTE_KEY)
+        .groupBy(*MINUTE_KEY, "weight")
         .agg(
-            F.sum("weight").alias("n_samples"),
-            F.expr(f"sqrt(greatest({square} - pow({mean}, 2), 0)) AS sigphi_1"),
+            F.sum("weight").alias("n"),
+            F.avg("residual").alias("mean"),
+            F.var_pop("residual").alias("variance"),
         )
+        .groupBy(*MINUTE_KEY)
+        .agg(pooled_moments("n", "mean", "variance").alias("minute"))
+        .selectExpr(*MINUTE_KEY, "minute.n AS n_samples", "sqrt(minute.variance) AS sigphi_1")
     )

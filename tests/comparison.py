@@ -9,8 +9,6 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-from skyripple.sources.tables import SCHEMAS
-
 # Rounding differs between two correct implementations wherever phases near 1e9 are summed or
 # filtered. These are the absolute errors allowed for such columns, on top of a relative 1e-6.
 FILTERED_COLUMNS = {
@@ -26,11 +24,9 @@ FILTERED_COLUMNS = {
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a statement over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 
@@ -46,9 +42,20 @@ def _in_order(table: pa.Table) -> pa.Table:
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
+def _kind(data_type: pa.DataType) -> str:
+    """A type but for its width and zone. DuckDB sums integers into decimals without a fraction."""
+    if pa.types.is_decimal(data_type):
+        return "floating" if data_type.scale else "integer"
+    if pa.types.is_integer(data_type):
+        return "integer"
+    return "floating" if pa.types.is_floating(data_type) else str(data_type).partition("[")[0]
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Equal columns and rows in any order: exact, except for rounding in floating-point values."""
-    assert actual.column_names == expected.column_names
+    """Equal columns, kinds of types and rows, in any order and up to floating-point rounding."""
+    ours, theirs = ([(f.name, _kind(f.type)) for f in table.schema] for table in (actual, expected))
+    assert ours == theirs, f"columns differ: {set(ours) ^ set(theirs)}"
+    assert len(expected), "two empty tables prove nothing"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     actual, expected = _in_order(actual), _in_order(expected)
     for field in actual.schema:
