@@ -8,7 +8,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyripple.operators.minutes import distinct_minutes
@@ -24,6 +24,8 @@ _SCALED = [f"z_{name}" for name in FEATURES]
 _POINTS_PER_TASK = 250_000
 _MIN_TASKS = 8
 _MAX_STARTS = 20
+# Clusters are final once at most this share of rows is nearer to another cluster's mean.
+_UNSETTLED_SHARE = 0.005
 
 
 def _scaling(rows: DataFrame) -> tuple[int, dict[str, list[float]]]:
@@ -63,6 +65,28 @@ def _distances(points: Sequence[Point]) -> str:
     return "array(" + ", ".join(f"sqrt({' + '.join(terms)})" for terms in squares) + ")"
 
 
+def _nearest(points: Sequence[Point]) -> Column:
+    """The number, from 0, of the point that is nearest to a row."""
+    place = "array_position(away, array_min(away)) - 1"
+    return F.expr(f"int(transform(array({_distances(points)}), away -> {place})[0])")
+
+
+def settle_clusters(scaled: DataFrame, centres: Sequence[Point]) -> tuple[DataFrame, list[Row]]:
+    """Give each row its nearest `centre`, and move the centres on until nearly all rows stay put.
+
+    Returns those rows and, in order of the means, each `centre` with the `mean` of its rows.
+    """
+    while True:
+        assigned = scaled.withColumn("centre", _nearest(centres))
+        means = assigned.groupBy("centre").agg(F.array(*map(F.avg, _SCALED)).alias("mean"))
+        clusters = means.orderBy("mean").take(len(centres))
+        centres = [cluster.mean for cluster in clusters]
+        next_centre = F.lit([cluster.centre for cluster in clusters])[_nearest(centres)]
+        moving = F.avg((next_centre != F.col("centre")).cast("int"))
+        if assigned.agg(moving).first()[0] <= _UNSETTLED_SHARE:
+            return assigned, clusters
+
+
 def cluster_conditions(minutes: DataFrame, model_path: str, k: int = 4, seed: int = 0) -> DataFrame:
     """Each plausible minute's `cluster`, numbered by rising mean S4, and `distance` from its mean.
 
@@ -80,10 +104,7 @@ def cluster_conditions(minutes: DataFrame, model_path: str, k: int = 4, seed: in
             for name, (mean, spread) in scaling.items()
         }
     )
-    assigned = scaled.withColumn("away", F.expr(_distances(_find_centres(scaled, n_rows, k, seed))))
-    assigned = assigned.withColumn("centre", F.expr("array_position(away, array_min(away))"))
-    means = assigned.groupBy("centre").agg(F.array(*map(F.avg, _SCALED)).alias("mean"))
-    clusters = means.orderBy("mean").take(k)
+    assigned, clusters = settle_clusters(scaled, _find_centres(scaled, n_rows, k, seed))
 
     model = [
         {"cluster": number, "feature": name, "centre": centre, "mean": mean, "stddev": spread}

@@ -22,9 +22,11 @@ N_TERMS = 4
 
 _COEFFICIENTS = [f"c{power}" for power in range(N_TERMS)]
 _FIT_SCHEMA = "file_id bigint, prn string, n_steps bigint, c array<double>, loss double"
-# Iteration ends when the loss falls by less than this share of itself.
+# Iteration ends only when the loss falls by less than this share of itself. Every iteration lowers
+# the loss, so that point is always reached.
 _TOLERANCE = 1e-9
-_MAX_ITERATIONS = 2000
+# The fit of a long series starts from the medians of so many stretches of it.
+_STRETCHES = 256
 
 
 def _steps(rows: DataFrame, series: Series) -> DataFrame:
@@ -46,13 +48,12 @@ def _huber_fit(steps: pd.DataFrame) -> pd.DataFrame:
     y = steps["step"].to_numpy()
     powers = np.vander(steps["u"], N_TERMS, increasing=True)
     basis, to_basis = np.linalg.qr(powers)
-    trend, loss = np.full(len(y), np.median(y)), np.inf
-    for _ in range(_MAX_ITERATIONS):
+    trend = np.full(len(y), np.median(y))
+    loss, last_loss = _huber_loss(y - trend), np.inf
+    while last_loss - loss > _TOLERANCE * loss:
         weighted = basis.T / np.maximum(1, np.abs(y - trend))
         trend += basis @ np.linalg.solve(weighted @ basis, weighted @ (y - trend))
         loss, last_loss = _huber_loss(y - trend), loss
-        if last_loss - loss <= _TOLERANCE * loss:
-            break
     c = np.linalg.lstsq(to_basis, basis.T @ trend)[0]
     fit = steps[["file_id", "prn"]].head(1)
     return fit.assign(n_steps=len(y), c=[c], loss=_huber_loss(y - powers @ c))
@@ -75,15 +76,14 @@ def _improve(coefficients: pd.Series, moments: pd.Series, pulls: pd.Series) -> p
 
 
 def _first_guesses(steps: DataFrame, series: SplitSeries) -> DataFrame:
-    """Starting values only: fits to a block's worth of steps. The iterations use all steps."""
-    sizes = steps.groupBy(*series.keys).agg(
-        F.count("*").alias("n_all"), F.count_distinct("u").alias("n_times")
-    )
-    sizes = as_lookup(sizes.where(f"n_times >= {MIN_TIMES}"))
+    """Starting values: fits to the median steps of short stretches, which sum up all steps."""
+    keys = list(series.keys)
+    n_times = steps.groupBy(*keys).agg(F.count_distinct("u").alias("n_times"))
     return (
-        steps.join(sizes, list(series.keys))
-        .where(f"pmod(xxhash64(rec_no), n_all) < {max(series.block_rows, MIN_TIMES)}")
-        .groupBy(*series.keys)
+        steps.groupBy(*keys, F.floor(F.col("u") * _STRETCHES / 2).alias("stretch"))
+        .agg(F.avg("u").alias("u"), F.percentile_approx("step", 0.5).alias("step"))
+        .join(as_lookup(n_times.where(f"n_times >= {MIN_TIMES}")), keys)
+        .groupBy(*keys)
         .applyInPandas(_huber_fit, _FIT_SCHEMA)
     )
 
@@ -97,7 +97,7 @@ def _fit_split(rows: DataFrame, series: SplitSeries) -> DataFrame:
     moments = ", ".join(f"sum(weight * pow(u, {power}))" for power in range(2 * N_TERMS - 1))
     pulls = ", ".join(f"sum(weight * pow(u, {power}) * r)" for power in range(N_TERMS))
     next_c = _improve("c", F.expr(f"array({moments})"), F.expr(f"array({pulls})"))
-    for _ in range(_MAX_ITERATIONS):
+    while True:
         trial = fits.selectExpr(*keys, "next_c AS c", "loss AS last_loss")
         fits = checkpoint(
             steps.join(broadcast_if_small(trial, n_series), keys)
@@ -110,9 +110,8 @@ def _fit_split(rows: DataFrame, series: SplitSeries) -> DataFrame:
                 next_c.alias("next_c"),
             )
         )
-        if fits.where(f"last_loss - loss > {_TOLERANCE} * loss").isEmpty():
-            break
-    return fits
+        if fits.where(f"nanvl(last_loss - loss, 0) > {_TOLERANCE} * loss").isEmpty():
+            return fits
 
 
 def fit_doppler(observations: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyripple.functions.indices import DISTURBED_S4
@@ -78,10 +78,16 @@ def predict(examples: DataFrame, model_path: str) -> DataFrame:
     return examples.withColumn("probability", F.expr(f"1 / (1 + exp(-({log_odds})))"))
 
 
+def stored_skill(spark: SparkSession, model_path: str) -> Skill:
+    """How a model did on the minutes that `backtest` held out."""
+    return Skill(*spark.read.parquet(f"{model_path}/skill").first())
+
+
 def backtest(examples: DataFrame, split: str, model_path: str) -> tuple[DataFrame, Skill]:
     """Train on outcomes known before the UTC date `split`; predict and score those from then on.
 
-    With nothing to train on, every probability is one half.
+    The score is stored beside the model, for `stored_skill`. With nothing to train on, every
+    probability is one half.
     """
     boundary = f"TIMESTAMP '{split} 00:00:00Z'"
     past = examples.where(f"minbin + INTERVAL {HORIZON_MINUTES} MINUTES < {boundary}")
@@ -94,5 +100,7 @@ def backtest(examples: DataFrame, split: str, model_path: str) -> tuple[DataFram
         train(past, model_path)
         forecast = predict(future, model_path)
     errors = (f"avg(pow({guess} - label, 2))" for guess in ("probability", f"{base_rate}D"))
-    skill = Skill(*forecast.selectExpr("count(*)", *errors).first())
+    scores = forecast.selectExpr("count(*)", *errors).toDF(*Skill._fields)
+    scores.write.parquet(f"{model_path}/skill")
+    skill = stored_skill(examples.sparkSession, model_path)
     return forecast.select("file_id", "prn", "minbin", "label", "probability"), skill

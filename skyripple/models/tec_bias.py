@@ -1,8 +1,10 @@
 """Hardware biases of receivers and satellites, fitted jointly so that leveled TEC becomes absolute.
 
 The model is  slant TEC = vertical TEC / vertical_factor + receiver bias + satellite bias,  with one
-vertical TEC per station and quarter hour. Those are eliminated where they occur, so only the normal
-equations of the biases are added up, and their size depends on the hardware, not on the data.
+vertical TEC per station and quarter hour. Unknowns are eliminated where they occur: vertical TEC
+within a station's day, and receiver biases within the stations that have shared a receiver. The
+system that remains has one row per satellite, however large the network is. Its solution goes back
+to those groups of stations and gives their receivers' biases.
 """
 
 from __future__ import annotations
@@ -11,16 +13,19 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyripple.functions.geo import vertical_factor
 from skyripple.functions.gnss import system_letter
 from skyripple.functions.paths import receiver_name
 from skyripple.functions.times import floor_time, utc_date
+from skyripple.operators.components import connected_components, with_component
 from skyripple.operators.minutes import HIGH_ELEVATION
 from skyripple.operators.skew import as_lookup
 from skyripple.operators.stations import with_stations
 from skyripple.operators.tec import leveled_arcs
-from skyripple.session import checkpoint
+from skyripple.session import checkpoint, spread_work
+from skyripple.sources.tables import no_rows
 
 WINDOW_SECONDS = 900
 # Expected sizes in TEC units: the error of a link's mean over at least that many samples, and the
@@ -28,13 +33,12 @@ WINDOW_SECONDS = 900
 LINK_ERROR_TECU = 1.0
 FULL_WEIGHT_SAMPLES = 600
 PRIOR_TECU = {"receiver": 100.0, "satellite": 30.0}
-# The solver is dense; this many biases take 800 MB.
-MAX_BIASES = 10_000
 
 _WEIGHT = f"least(n_samples / {FULL_WEIGHT_SAMPLES}, 1) / {LINK_ERROR_TECU**2}D"
 _BIAS_SCHEMA = """
     kind string, constellation string, name string, n_links bigint, bias_tecu double,
     sigma_tecu double"""
+_EQUATION_SCHEMA = "bias string, term string, value double"
 # Columns of the normal equations besides the biases: the right-hand side and a link count.
 _TEC, _COUNT = "tec", "count"
 
@@ -63,6 +67,22 @@ def link_means(observations: DataFrame, recordings: DataFrame, stations: DataFra
     )
 
 
+def _with_station_groups(links: DataFrame) -> DataFrame:
+    """Add `group`, which is equal for stations that a moved receiver connects."""
+    homes = checkpoint(links.selectExpr("receiver", "station_id AS right").distinct())
+    moves = homes.join(homes.groupBy("receiver").agg(F.min("right").alias("left")), "receiver")
+    grouped = with_component(links, connected_components(moves), "station_id")
+    return grouped.withColumnRenamed("station_id_component", "group")
+
+
+def _entries(matrix: pd.DataFrame) -> pd.DataFrame:
+    return matrix.stack().rename_axis(["bias", "term"]).reset_index(name="value")
+
+
+def _matrix(entries: pd.DataFrame) -> pd.DataFrame:
+    return entries.pivot(index="bias", columns="term", values="value").fillna(0)
+
+
 def _normal_equations(links: pd.DataFrame) -> pd.DataFrame:
     """One station-day's share, after projecting each window's vertical TEC out of its links."""
     design = pd.get_dummies(links[["receiver", "satellite"]], prefix="", prefix_sep="", dtype=float)
@@ -71,48 +91,94 @@ def _normal_equations(links: pd.DataFrame) -> pd.DataFrame:
     along = system.mul(slant, axis=0).groupby(links["window_start"]).transform("sum")
     system -= along.mul(slant / (slant**2).groupby(links["window_start"]).transform("sum"), axis=0)
     normal = (system[design.columns].T @ system).assign(**{_COUNT: design.sum()})
-    return normal.stack().rename_axis(["bias", "term"]).reset_index(name="value")
+    return _entries(normal).assign(group=links["group"].iloc[0])
+
+
+class _Group:
+    """The normal equations of one group of stations, solved for its receivers."""
+
+    def __init__(self, equations: pd.DataFrame):
+        self.table = _matrix(equations)
+        is_receiver = self.table.index.str.startswith("receiver")
+        self.receivers = self.table.index[is_receiver]
+        self.satellites = self.table.index[~is_receiver]
+        prior = np.eye(len(self.receivers)) / PRIOR_TECU["receiver"] ** 2
+        self.covariance = np.linalg.inv(self.table.loc[self.receivers, self.receivers] + prior)
+        # How far each receiver's bias falls when a satellite's rises by one.
+        self.coupling = self.covariance @ self.table.loc[self.receivers, self.satellites].to_numpy()
+
+    def satellite_equations(self) -> pd.DataFrame:
+        terms = [*self.satellites, _TEC]
+        share = self.table.loc[self.satellites, [*terms, _COUNT]]
+        share[terms] -= self.coupling.T @ self.table.loc[self.receivers, terms].to_numpy()
+        return _entries(share)
+
+    def receiver_biases(self, satellites: pd.Series, covariance: pd.DataFrame) -> pd.DataFrame:
+        own = self.table.loc[self.receivers]
+        alone = self.covariance @ own[_TEC].to_numpy()
+        shared = self.coupling @ covariance.loc[self.satellites, self.satellites].to_numpy()
+        return _describe(
+            own,
+            alone - self.coupling @ satellites[self.satellites].to_numpy(),
+            np.diag(self.covariance) + (shared * self.coupling).sum(axis=1),
+        )
 
 
-def _solve(equations: pd.DataFrame) -> pd.DataFrame:
-    table = equations.pivot(index="bias", columns="term", values="value").fillna(0)
-    biases = table.index.to_series().str.split(":", n=2, expand=True)
-    biases.columns = ["kind", "constellation", "name"]
-    normal = table[table.index].to_numpy() + np.diag(biases["kind"].map(PRIOR_TECU) ** -2)
-    # Only sums of a receiver's and a satellite's bias can be observed. By convention the
-    # satellite biases of each constellation add up to zero.
-    fleet = biases["constellation"].where(biases["kind"] == "satellite")
-    fleets = pd.get_dummies(fleet, dtype=float)
-    covariance = np.linalg.inv(normal + 1e4 * fleets.to_numpy() @ fleets.to_numpy().T)
-    return biases.assign(
+def _describe(table: pd.DataFrame, biases: np.ndarray, variances: np.ndarray) -> pd.DataFrame:
+    names = table.index.to_series().str.split(":", n=2, expand=True)
+    return names.set_axis(["kind", "constellation", "name"], axis=1).assign(
         n_links=table[_COUNT].round().astype("int64"),
-        bias_tecu=covariance @ table[_TEC].to_numpy(),
-        sigma_tecu=np.sqrt(np.diag(covariance)),
+        bias_tecu=biases,
+        sigma_tecu=np.sqrt(variances),
     )
 
 
+def _satellite_covariance(table: pd.DataFrame) -> pd.DataFrame:
+    normal = table[table.index].to_numpy() + np.eye(len(table)) / PRIOR_TECU["satellite"] ** 2
+    # Only sums of a receiver's and a satellite's bias can be observed. By convention the
+    # satellite biases of each constellation add up to zero.
+    fleets = pd.get_dummies(table.index.str.split(":").str[1], dtype=float).to_numpy()
+    return pd.DataFrame(np.linalg.inv(normal + 1e4 * fleets @ fleets.T), table.index, table.index)
+
+
 def fit_biases(links: DataFrame) -> DataFrame:
     """From `link_means`: the bias of each satellite, and of each receiver for each constellation.
 
     `kind` tells which; `bias_tecu` is what the hardware adds to slant TEC, and `sigma_tecu` its
     standard error, which stays large unless the `n_links` span a range of elevations.
     """
+    spark = links.sparkSession
+    terms = _with_station_groups(checkpoint(links)).select(
+        "group", "station_id", "window_start", "tec", "slant",
+        utc_date("window_start").alias("day"),
+        F.expr("concat_ws(':', 'receiver', left(prn, 1), receiver) AS receiver"),
+        F.expr("concat_ws(':', 'satellite', left(prn, 1), prn) AS satellite"),
+        F.expr(_WEIGHT).alias("weight"),
+    )
     equations = checkpoint(
-        links.select(
-            "station_id", "window_start", "tec", "slant",
-            utc_date("window_start").alias("day"),
-            F.expr("concat_ws(':', 'receiver', left(prn, 1), receiver) AS receiver"),
-            F.expr("concat_ws(':', 'satellite', left(prn, 1), prn) AS satellite"),
-            F.expr(_WEIGHT).alias("weight"),
-        )
+        spread_work(terms, "station_id", "day")
         .groupBy("station_id", "day")
-        .applyInPandas(_normal_equations, "bias string, term string, value double")
+        .applyInPandas(_normal_equations, f"{_EQUATION_SCHEMA}, group bigint")
+        .groupBy("group", "bias", "term")
+        .agg(F.sum("value").alias("value"))
+    )
+    groups = spread_work(equations, "group").groupBy("group")
+    entries = (
+        groups.applyInPandas(lambda rows: _Group(rows).satellite_equations(), _EQUATION_SCHEMA)
         .groupBy("bias", "term")
         .agg(F.sum("value").alias("value"))
+        .toPandas()
+    )
+    if entries.empty:
+        return no_rows(spark, StructType.fromDDL(_BIAS_SCHEMA))
+    table = _matrix(entries)
+    covariance = _satellite_covariance(table)
+    biases = covariance @ table[_TEC]
+    satellites = spark.createDataFrame(_describe(table, biases, np.diag(covariance)), _BIAS_SCHEMA)
+    receivers = groups.applyInPandas(
+        lambda rows: _Group(rows).receiver_biases(biases, covariance), _BIAS_SCHEMA
     )
-    if equations.where(f"term = '{_COUNT}'").count() > MAX_BIASES:
-        raise ValueError(f"more than {MAX_BIASES} biases; fit the network region by region")
-    return equations.groupBy().applyInPandas(_solve, _BIAS_SCHEMA)
+    return receivers.unionByName(satellites)
 
 
 def _without_biases(rows: DataFrame, biases: DataFrame) -> DataFrame:

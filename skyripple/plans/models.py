@@ -37,6 +37,12 @@ def tec_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return tec_bias.fit_biases(tec_bias.link_means(*tables))
 
 
+def pass_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same biases from whole satellite passes, whose range of elevations pins them down."""
+    tables = read_tables(spark, data_dir, "pass_obs", "pass_files", "stations")
+    return tec_bias.fit_biases(tec_bias.link_means(*tables))
+
+
 def station_vertical_tec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absolute vertical TEC over each station per quarter hour, with hardware biases removed."""
     tables = read_tables(spark, data_dir, "observations", "recordings", "stations")

@@ -5,17 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+RECORD_FIELDS = """
+    datetime timestamp, cons int, svid int, elev int, azim int,
+    snr1 int, snr2 int, snr3 int, cph1 double, cph2 double, cph3 double,
+    rng1 double, rng2 double, rng3 double, leap smallint, pst3 smallint, rst3 smallint,
+    lon float, lat float, hei float"""
+
 SCHEMAS = {
     # Full-rate level-0 records of the low-cost receivers.
-    "observations": """
-        file_id bigint, rec_no bigint, datetime timestamp, cons int, svid int, elev int, azim int,
-        snr1 int, snr2 int, snr3 int, cph1 double, cph2 double, cph3 double,
-        rng1 double, rng2 double, rng3 double, leap smallint, pst3 smallint, rst3 smallint,
-        lon float, lat float, hei float""",
+    "observations": f"file_id bigint, rec_no bigint, {RECORD_FIELDS}",
     # One row per delivered level-0 or minute file.
     "recordings": "file_id bigint, path string, arrived_at timestamp",
     # Recordings as they were uploaded.
     "raw_files": "file_id bigint, path string, modified_at timestamp, content binary",
+    # A working folder of single level-0 and product files that other software wrote.
+    "stored_files": "file_id bigint, path string, modified_at timestamp, content binary",
+    # Slow recordings of whole satellite passes, kept for calibration, and their records.
+    "pass_files": "file_id bigint, path string, arrived_at timestamp",
+    "pass_obs": """
+        file_id bigint, rec_no bigint, datetime timestamp, cons int, svid int, elev int, azim int,
+        cph1 double, cph2 double, rng1 double, rng2 double""",
     "archive_listing": "path string, size_bytes bigint, modified_at timestamp",
     "stations": """
         station_id bigint, region string, code string, lat0 double, lon0 double,

@@ -1,5 +1,7 @@
 """The fitted models, on made-up data whose truth is known."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -8,6 +10,7 @@ from skyripple.operators.tec import leveled_arcs
 from tests.builders import (
     INF,
     NAN,
+    at,
     column,
     delivery,
     dicts,
@@ -81,6 +84,31 @@ def test_hardware_biases_are_recovered(spark):
     assert vtec == pytest.approx(verticals, abs=0.01)
 
 
+def test_more_than_ten_thousand_biases_are_recovered(spark):
+    random, systems, satellite_biases = np.random.default_rng(4), "GECRJ", [4.0, -1.0, -3.0]
+    truth, rows = {}, []
+    for site in range(100):
+        verticals = random.uniform(10, 60, 2).tolist()
+        # Every tenth station has also run a receiver of its neighbour.
+        for receiver in range(21 * site, 21 * site + 21 + (site % 10 == 0)):
+            for system, window, svid in product(systems, range(2), range(3)):
+                bias = truth.setdefault((system, f"rx{receiver}"), random.normal(0, 10))
+                truth[system, f"{system}0{svid}"] = satellite_biases[svid]
+                slant = random.uniform(1, 2.2)
+                tec = verticals[window] * slant + bias + satellite_biases[svid]
+                link = (site, f"rx{receiver}", f"{system}0{svid}", at(900 * window))
+                rows.append((*link, tec, slant))
+    schema = """station_id long, receiver string, prn string, window_start timestamp, tec double,
+        slant double"""
+    links = spark.createDataFrame(rows, schema).selectExpr("*", "600 AS n_samples")
+    fitted = dicts(tec_bias.fit_biases(links))
+    assert len(fitted) == 10_515
+    found = {(row["constellation"], row["name"]): row["bias_tecu"] for row in fitted}
+    assert found == pytest.approx(truth, abs=0.01)
+    # Six links of error 1 give a receiver at least 1 / sqrt(6); the other unknowns add a little.
+    assert all(0.408 < row["sigma_tecu"] < 0.5 for row in fitted if row["n_links"] == 6)
+
+
 def stormy_links(n_links, first_minute):
     """Links that switch between calm and disturbed about every half hour."""
     random = np.random.default_rng(first_minute)
@@ -95,6 +123,7 @@ def test_the_nowcast_beats_the_constant_forecast_on_held_out_minutes(spark, tmp_
     examples = nowcast.link_features(frame(spark, "legacy_minutes", rows + rows[:50])).dropna()
     forecast, skill = nowcast.backtest(examples, "2025-03-03", f"{tmp_path}/model")
     assert skill.n_examples == 20 * 95
+    assert nowcast.stored_skill(spark, f"{tmp_path}/model") == skill
     assert skill.model_error < 0.7 * skill.constant_error
     assert all(0 <= probability <= 1 for probability in column(forecast, "probability"))
 
@@ -140,6 +169,13 @@ def test_clusters_are_a_repeatable_k_means_optimum(spark, tmp_path):
     np.testing.assert_allclose([row["distance"] for row in first], distances[range(400), labels])
 
 
+def test_unfinished_clusters_are_iterated_until_they_settle(spark):
+    zeros = (f"0D AS z_{name}" for name in conditions.FEATURES[1:])
+    scaled = spark.range(100).selectExpr("double(id) AS z_s4", *zeros)
+    _, clusters = conditions.settle_clusters(scaled, [[1, 0, 0, 0], [0, 0, 0, 0]])
+    assert [cluster.mean[0] for cluster in clusters] == [24.5, 74.5]
+
+
 @pytest.mark.parametrize("levels", [[], [0.3] * 3, [0.1] * 50 + [0.1001, 0.1002, 1.9]])
 def test_every_distinct_point_gets_a_cluster_while_there_are_few(spark, tmp_path, levels):
     rows = frame(spark, "legacy_minutes", [minute(n=n, s4=level) for n, level in enumerate(levels)])
