@@ -1,7 +1,7 @@
 """The receiver's clock noise: the part of detrended phase that all satellites have in common.
 
-These operators take the samples of files with a known rate. Such a file has at most about 3,000
-samples per satellite and minute, which bounds every group below.
+A file with a detected rate has at most about 3,000 samples per satellite and minute, which bounds
+its epochs. Where a clock may have `stuck`, they have no bound, and are aggregated and joined back.
 """
 
 from __future__ import annotations
@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyripple.functions.gnss import per_band
+from skyripple.operators.skew import as_lookup, prepare_medians
+from skyripple.session import checkpoint
+
+_EPOCH = ["datetime", "file_id"]
 
 
 def inputs(bands: tuple[int, ...]) -> list[str]:
@@ -27,23 +31,37 @@ def _with_votes(detrended: DataFrame, bands: tuple[int, ...], min_elevation: flo
     return detrended.selectExpr("*", f"posexplode(array({votes})) AS (_vote_no, _vote)")
 
 
-def clock_by_epoch(detrended: DataFrame, bands: tuple[int, ...], min_elevation: float) -> DataFrame:
+def clock_by_epoch(
+    detrended: DataFrame, bands: tuple[int, ...], min_elevation: float, stuck: bool = False
+) -> DataFrame:
     """Per file and epoch, `clock_term`: the median over `n_values` phases, in radians per MHz."""
-    # An epoch's satellites come from different tasks, so aggregating first would reduce nothing.
+    if stuck:
+        votes = checkpoint(_with_votes(detrended, bands, min_elevation).select(*_EPOCH, "_vote"))
+        votes, medians = prepare_medians(votes, _EPOCH, ["_vote"])
+        median = F.expr(medians["_vote"])
+    else:
+        # An epoch's satellites come from different tasks, so aggregating first reduces nothing.
+        votes = _with_votes(detrended.repartition(*_EPOCH), bands, min_elevation)
+        median = F.median("_vote")
     return (
-        _with_votes(detrended.repartition("datetime", "file_id"), bands, min_elevation)
-        .groupBy("datetime", "file_id")
-        .agg(F.count("_vote").alias("n_values"), F.median("_vote").alias("clock_term"))
+        votes.groupBy(*_EPOCH)
+        .agg(F.count("_vote").alias("n_values"), median.alias("clock_term"))
         .select("file_id", "datetime", "n_values", "clock_term")
     )
 
 
-def with_clock(detrended: DataFrame, bands: tuple[int, ...], min_elevation: float) -> DataFrame:
+def with_clock(
+    detrended: DataFrame, bands: tuple[int, ...], min_elevation: float, stuck: bool = False
+) -> DataFrame:
     """Add its epoch's `clock_term` to every sample.
 
     The rows are shuffled by file and minute, so that grouping them by satellite and minute (or
     second) afterwards moves no data.
     """
+    if stuck:
+        detrended = checkpoint(detrended)
+        clocks = clock_by_epoch(detrended, bands, min_elevation, stuck).drop("n_values")
+        return detrended.join(as_lookup(clocks), _EPOCH)
     epoch = Window.partitionBy("datetime", "file_id", "minbin")
     return (
         _with_votes(detrended.repartition("file_id", "minbin"), bands, min_elevation)

@@ -27,19 +27,20 @@ GAP_SECONDS = 2
 _BAND_TYPES = {"snr": "int", "cph": "double", "rng": "double"}
 
 
-def _has_codes(observations: DataFrame) -> bool:
+def has_codes(observations: DataFrame) -> bool:
+    """Whether `cons` holds constellation codes, as opposed to names."""
     return isinstance(observations.schema["cons"].dataType, NumericType)
 
 
 def has_satellite_name(observations: DataFrame) -> Column:
     """Condition for records of a known constellation, in a form that reaches the scan."""
-    known = gnss.CONSTELLATION_NAMES if _has_codes(observations) else gnss.CONSTELLATION_LETTERS
+    known = gnss.CONSTELLATION_NAMES if has_codes(observations) else gnss.CONSTELLATION_LETTERS
     return F.expr(f"cons IS NOT NULL AND cons IN {tuple(known)}")
 
 
 def is_unidentified(observations: DataFrame) -> Column:
     """Condition for GLONASS records logged before the receiver knew the satellite's slot."""
-    glonass = 6 if _has_codes(observations) else "'GLO'"
+    glonass = 6 if has_codes(observations) else "'GLO'"
     return F.expr(f"cons <=> {glonass} AND svid <=> {gnss.UNKNOWN_SVID}")
 
 
@@ -48,7 +49,7 @@ def label(observations: DataFrame) -> DataFrame:
 
     `cons` may hold codes or names. Signal columns that the rows already have are respected.
     """
-    coded = _has_codes(observations)
+    coded = has_codes(observations)
     columns = {"prn": gnss.satellite_name("cons", "svid", coded)}
     if coded:
         columns["cons"] = gnss.constellation_name("cons")

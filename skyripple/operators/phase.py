@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyripple.functions.gnss import BANDS, bands_in, per_band, satellite_frequency
@@ -19,7 +19,7 @@ from skyripple.operators import clock
 from skyripple.operators.filters import DETREND_CUTOFF_HZ
 from skyripple.operators.observations import GAP_SECONDS, IN_RECORD_ORDER, samples_of, stack_bands
 from skyripple.operators.phase_steps import OrderedSteps
-from skyripple.operators.rates import profile_files
+from skyripple.operators.rates import SAMPLING_RATES, profile_files
 from skyripple.operators.series import per_series
 from skyripple.operators.skew import broadcast_if_small
 from skyripple.session import checkpoint
@@ -33,6 +33,11 @@ class PhaseSettings:
 
     # Sampling rate in Hz for all files; detected per file if None.
     fs: int | None = None
+    # A phase step further than this many radians from its trend is a cycle slip. If None, it is
+    # one radian at L1, scaled to each file's and band's frequency.
+    slip_threshold: float | None = None
+    # The same for carrier TEC, in electrons per square metre.
+    tec_slip_threshold: float = 1
     cutoff_hz: float = DETREND_CUTOFF_HZ
     # Samples within `pad_seconds` of a silence longer than `gap_seconds` are masked.
     gap_seconds: float = GAP_SECONDS
@@ -48,22 +53,37 @@ STANDARD = PhaseSettings()
 class PhaseChain:
     """Phase processing over one set of level-0 records.
 
-    Creating it profiles the files once. Only the `rated` samples, of files with a known rate, are
-    processed; the `unrated` ones skip both shuffles and can rejoin through `with_unrated`.
+    Creating it profiles the files once, unless their `profile` is given. Only the `rated` samples,
+    of files with a known rate, are processed; the `unrated` ones skip both shuffles and can rejoin
+    through `with_unrated`.
+
+    A detected rate bounds the samples of a satellite-minute, but a forced one does not. If a file
+    then exceeds `minute_limit`, the chain `has_stuck_clock` and holds no minute in a task.
     """
 
-    def __init__(self, observations: DataFrame, settings: PhaseSettings = STANDARD):
+    def __init__(
+        self,
+        observations: DataFrame,
+        settings: PhaseSettings = STANDARD,
+        profile: DataFrame | None = None,
+    ):
         self.observations = observations
         self.settings = settings
-        files = profile_files(observations)
-        if settings.fs:
-            files = files.withColumn("fs", F.lit(settings.fs))
-        self.files = checkpoint(files)
-        self.n_files, self.n_without_prn, self._longest = self.files.selectExpr(
+        forced = dict.fromkeys(per_band("threshold_"), settings.slip_threshold)
+        forced["fs"] = settings.fs or None
+        self.files = checkpoint(
+            (profile_files(observations) if profile is None else profile).withColumns(
+                {name: F.lit(value) for name, value in forced.items() if value is not None}
+            )
+        )
+        self.n_files, self.n_without_prn, self.longest_series, fullest = self.files.selectExpr(
             "count(*)",
             "coalesce(sum(n_no_prn), 0)",
             "coalesce(max(longest_series) FILTER (WHERE fs IS NOT NULL), 0)",
+            "coalesce(max(max_per_minute) FILTER (WHERE fs IS NOT NULL), 0)",
         ).first()
+        self.minute_limit = 2 * 60 * max(settings.fs or 0, *SAMPLING_RATES)
+        self.has_stuck_clock = fullest > self.minute_limit
         self.samples = samples_of(observations)
         rates = self.files.select("file_id", "fs", *per_band("threshold_"))
         with_rates = self.samples.join(broadcast_if_small(rates, self.n_files), "file_id")
@@ -89,7 +109,8 @@ class PhaseChain:
         from_clock = ["clock_term", *per_band("detrended_noclk_cph")]
         needed = [name for name in columns if name not in from_clock]
         needed += ["minbin", *clock.inputs(voting + cleaned)]
-        clocked = clock.with_clock(self._in_series_order(needed), voting, min_elevation)
+        detrended = self._in_series_order(needed)
+        clocked = clock.with_clock(detrended, voting, min_elevation, self.has_stuck_clock)
         return clock.remove_clock(clocked, cleaned).select(*columns)
 
     def with_unrated(self, rated: DataFrame) -> DataFrame:
@@ -103,15 +124,16 @@ class PhaseChain:
         `phase` is in radians, with its gaps `filled`. `repaired` is that phase without each `slip`,
         or unchanged if the series was `given_up` for having too many (`n_slips`).
         """
-        stems = {step: f"{step}_" for step in ("phase", *steps)}
+        stems = {step: f"{step}_" for step in ("has_phase", *steps)}
         wide = self.select(*SAMPLE_KEY, *per_band(*stems.values()))
         bands = stack_bands(wide, SAMPLE_KEY, **stems)
-        return bands.where("phase IS NOT NULL").select("file_id", "rec_no", "band", "prn", *steps)
+        return bands.where("has_phase").select("file_id", "rec_no", "band", "prn", *steps)
 
     def clock(self) -> DataFrame:
         """The clock of every epoch that has a sample; null in files of unknown rate."""
         voting, min_elevation = self.settings.clock_bands, self.settings.clock_min_elevation
-        known = clock.clock_by_epoch(self.select(*clock.inputs(voting)), voting, min_elevation)
+        detrended = self.select(*clock.inputs(voting))
+        known = clock.clock_by_epoch(detrended, voting, min_elevation, self.has_stuck_clock)
         unknown = self.unrated.selectExpr("file_id", "datetime", "0L AS n_values").distinct()
         return known.unionByName(unknown, allowMissingColumns=True)
 
@@ -128,10 +150,16 @@ class PhaseChain:
         implied = {name: how for name, how in self._implied_columns().items() if name in columns}
         wanted = [implied[name][0] if name in implied else name for name in columns]
         settings = self.settings
-        steps = OrderedSteps(wanted, settings.cutoff_hz, settings.gap_seconds, settings.pad_seconds)
+        steps = OrderedSteps(
+            wanted,
+            settings.cutoff_hz,
+            settings.gap_seconds,
+            settings.pad_seconds,
+            settings.tec_slip_threshold,
+        )
         samples = self.rated.withColumns(slant_tec_columns()).select(*steps.inputs)
         rows = per_series(
-            samples, IN_RECORD_ORDER, steps.in_one_pass, steps.stepwise, self._longest
+            samples, IN_RECORD_ORDER, steps.in_one_pass, steps.stepwise, self.longest_series
         )
         rows = rows.withColumns({name: value for name, (_, value) in implied.items()})
         return rows.select(*dict.fromkeys(columns))

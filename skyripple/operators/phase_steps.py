@@ -26,11 +26,9 @@ from skyripple.operators.series import (
     running_sum,
 )
 
-# Slip threshold of carrier TEC, in electrons per square metre.
-TEC_SLIP_THRESHOLD = 1
-
 _REPAIR_TYPES = {
     "filled_": "boolean",
+    "has_phase_": "boolean",
     "phase_": "double",
     "slip_": "boolean",
     "repaired_": "double",
@@ -48,10 +46,15 @@ class OrderedSteps:
     """The work that gives the `wanted` columns; those that no step computes are passed through."""
 
     def __init__(
-        self, wanted: Sequence[str], cutoff_hz: float, gap_seconds: float, pad_seconds: float
+        self,
+        wanted: Sequence[str],
+        cutoff_hz: float,
+        gap_seconds: float,
+        pad_seconds: float,
+        tec_threshold: float,
     ):
         self._wanted = list(wanted)
-        self._cutoff_hz = cutoff_hz
+        self._cutoff_hz, self._tec_threshold = cutoff_hz, tec_threshold
         self._gap_seconds, self._pad_seconds = gap_seconds, pad_seconds
         self._repaired = bands_in(wanted, *_REPAIR_TYPES, "detrended_cph")
         self._detrended = bands_in(wanted, "detrended_cph")
@@ -81,7 +84,7 @@ class OrderedSteps:
     def _kernel(self, read: ColumnReader) -> dict[str, np.ndarray]:
         fs = read("fs")[0]
         detrend = detrending_filter(fs, self._cutoff_hz)
-        results = {name: slips.repair(read(name), fs, TEC_SLIP_THRESHOLD) for name in self._tec}
+        results = {name: slips.repair(read(name), fs, self._tec_threshold) for name in self._tec}
         for band in self._masked:
             tracked = not np.isnan(read(f"cph{band}")).all()
             results[f"edgegap_mask_cph{band}"] = tracked & self._mask(read, band)
@@ -92,6 +95,7 @@ class OrderedSteps:
             repaired = slips.remove_slips(phase, slipped)
             results |= {
                 f"filled_{band}": missing,
+                f"has_phase_{band}": ~np.isnan(phase),
                 f"phase_{band}": phase,
                 f"slip_{band}": slipped,
                 f"repaired_{band}": repaired,
@@ -147,7 +151,7 @@ class OrderedSteps:
         others = rows.drop(*self._tec, *per_band("threshold_")).columns
 
         thresholds = {name: f"threshold_{band}" for name, band in phases.items()}
-        thresholds |= dict.fromkeys(self._tec, str(TEC_SLIP_THRESHOLD))
+        thresholds |= dict.fromkeys(self._tec, f"{self._tec_threshold}D")
         rows = slips.flag_slips(rows, series, thresholds, with_gaps=self._tec, position="position")
         rows = rows.drop(*per_band("threshold_"))
         rows = slips.rebuild_without_slips(rows, series, list(thresholds))
@@ -156,5 +160,6 @@ class OrderedSteps:
         for name, band in phases.items():
             parts = ("slip", "repaired", "n_slips", "given_up")
             results += [f"{name}_{part} AS {part}_{band}" for part in parts]
+            results.append(f"{name} IS NOT NULL AS has_phase_{band}")
             results.append(f"{name}_slip AND NOT filled_{band} AS cycleslips_cph{band}")
         return rows.selectExpr(*others, *results)

@@ -23,7 +23,7 @@ def _rate_of(samples_per_minute: str) -> Column:
     return F.expr(f"CASE {cases} END")
 
 
-def profile_files(observations: DataFrame) -> DataFrame:
+def profile_files(observations: DataFrame, weight: str = "1") -> DataFrame:
     """One row per recording, from a single pass over its time and satellite columns.
 
     * `fs`: the rate in Hz shown by the fullest satellite-minute (`max_per_minute`), else null;
@@ -31,12 +31,14 @@ def profile_files(observations: DataFrame) -> DataFrame:
       one radian at L1, scaled by the median frequency of the file's samples;
     * `n_no_prn`: records that no product can use because their constellation is unknown;
     * `longest_series`: the most samples that any one satellite has.
+
+    With a `weight`, each row stands for that many records of its satellite and minute.
     """
     satellite = ["file_id", "cons", "svid"]
     signals = [F.min(name).alias(name) for name in per_band("sig_") if name in observations.columns]
     satellites = (
         observations.groupBy(*satellite, floor_time("datetime", 60))
-        .agg(F.count("*").alias("n"), *signals)
+        .agg(F.expr(f"sum({weight}) AS n"), *signals)
         .groupBy(*satellite)
         .agg(F.sum("n").alias("n"), F.max("n").alias("fullest"), *signals)
     )

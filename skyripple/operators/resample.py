@@ -57,13 +57,16 @@ def resample(
     return samples.groupBy(*key).agg(results).select(*key, F.inline("results"))
 
 
-def expand_ticks(rows: DataFrame, first_us: str, last_us: str, step_us: int) -> DataFrame:
+def expand_ticks(
+    rows: DataFrame, first_us: str, last_us: str, step_us: int, spread: bool = True
+) -> DataFrame:
     """Repeat each row for every `tick_us` from its `first_us` up to its `last_us`.
 
-    Long ranges are cut into chunks and dealt over the cluster before they are expanded.
+    Ranges are cut into chunks, which are `spread` over the cluster unless all are short.
     """
     chunk_us = step_us * _TICKS_PER_CHUNK
     starts = F.expr(f"sequence({first_us}, {last_us}, {chunk_us}L)")
     chunks = rows.withColumn("_start", F.explode(starts))
     ticks = f"sequence(_start, least({last_us}, _start + {chunk_us - 1}), {step_us}L)"
-    return spread_work(chunks, "_start").selectExpr(*rows.columns, f"explode({ticks}) AS tick_us")
+    chunks = spread_work(chunks, "_start") if spread else chunks
+    return chunks.selectExpr(*rows.columns, f"explode({ticks}) AS tick_us")

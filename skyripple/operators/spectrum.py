@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyripple.functions.gnss import BANDS, per_band
 from skyripple.operators.observations import MINUTE_KEY, stack_bands
 from skyripple.operators.phase import PhaseChain
+from skyripple.operators.skew import as_lookup
 
 # Welch segments are this long and overlap by half.
 SEGMENT_SECONDS = 15
@@ -45,8 +46,8 @@ def phase_spectra(chain: PhaseChain, band_hz: tuple[float, float] = FIT_BAND_HZ)
     """Per file, satellite, minute and band with clock-free phase: the fit S(f) = T * f^-p.
 
     `slope` is p and `strength` is T, the density at 1 Hz in rad^2/Hz; `fit_r2` tells how well a
-    power law holds. They are null if the minute has too few unbroken segments. As for sigma-phi,
-    `quality` is 1 near an edge or a break of tracking.
+    power law holds. They are null if the minute has too few unbroken segments, or so many samples
+    that its clock must have stuck. As for sigma-phi, `quality` is 1 near an edge or a break.
     """
 
     @F.pandas_udf("n_segments int, slope double, strength double, fit_r2 double")
@@ -56,14 +57,16 @@ def phase_spectra(chain: PhaseChain, band_hz: tuple[float, float] = FIT_BAND_HZ)
 
     phases = ", ".join(per_band("detrended_noclk_cph"))
     inputs = per_band("detrended_noclk_cph", "edgegap_mask_cph")
-    minutes = (
-        chain.select(*MINUTE_KEY, "fs", "rec_no", *inputs)
-        .groupBy(*MINUTE_KEY, "fs")
-        .agg(
-            F.expr(f"sort_array(collect_list(struct(rec_no, {phases}))) AS samples"),
-            *(F.expr(f"count(detrended_noclk_cph{band}) AS n_{band}") for band in BANDS),
-            *(F.expr(f"max(int(edgegap_mask_cph{band})) AS quality_{band}") for band in BANDS),
-        )
+    samples = chain.select(*MINUTE_KEY, "fs", "rec_no", *inputs)
+    sample = f"struct(rec_no, {phases})"
+    if chain.has_stuck_clock:
+        stuck = chain.rated.groupBy(*MINUTE_KEY).count().where(f"count > {chain.minute_limit}")
+        samples = samples.join(as_lookup(stuck), MINUTE_KEY, "left")
+        sample = f"IF(count IS NULL, {sample}, NULL)"
+    minutes = samples.groupBy(*MINUTE_KEY, "fs").agg(
+        F.expr(f"sort_array(collect_list({sample})) AS samples"),
+        *(F.expr(f"count(detrended_noclk_cph{band}) AS n_{band}") for band in BANDS),
+        *(F.expr(f"max(int(edgegap_mask_cph{band})) AS quality_{band}") for band in BANDS),
     )
     stems = {"n": "n_", "quality": "quality_", "phase": "samples.detrended_noclk_cph"}
     return (

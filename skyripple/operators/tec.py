@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyripple.functions.geo import vertical_factor
 from skyripple.functions.gnss import per_band
 from skyripple.functions.tec import (
+    TEC_BANDS,
     TEC_UNIT,
     carrier_tec,
     code_tec,
@@ -17,9 +19,16 @@ from skyripple.functions.tec import (
     slant_tec_columns,
 )
 from skyripple.functions.times import MINUTE_US, SECOND_US, floor_time
-from skyripple.operators.observations import GAP_SECONDS, IN_TIME_ORDER, longest_series, samples_of
+from skyripple.operators import slips
+from skyripple.operators.observations import (
+    GAP_SECONDS,
+    IN_RECORD_ORDER,
+    IN_TIME_ORDER,
+    longest_series,
+    samples_of,
+)
 from skyripple.operators.phase import SAMPLE_KEY, PhaseChain
-from skyripple.operators.series import Series, Work, before, per_series, running_sum
+from skyripple.operators.series import ColumnReader, Series, Work, before, per_series, running_sum
 from skyripple.operators.skew import prepare_medians
 from skyripple.operators.sky import with_cells, with_pierce_points
 from skyripple.operators.stations import file_positions
@@ -41,6 +50,52 @@ def tec_fluctuation(chain: PhaseChain) -> DataFrame:
     return chain.with_unrated(rated.drop(*inputs))
 
 
+def repair_tec(chain: PhaseChain, threshold_tecu: float = 1) -> DataFrame:
+    """Carrier TEC in TEC units, `raw` and `repaired`, per sample and band `pair` that has it.
+
+    The rule is that of `slips`, from a series' first value on. Gaps are not filled, so the steps
+    beside them count among the `n_slips` after which a series is `given_up`.
+    """
+    pairs = {f"tec_cph1{band}": 10 + band for band in TEC_BANDS}
+    types = {"slip": "boolean", "repaired": "double", "n_slips": "bigint", "given_up": "boolean"}
+
+    def kernel(read: ColumnReader) -> dict[str, np.ndarray]:
+        results = {}
+        for name in pairs:
+            slipped = slips.find_slips(read(name), read("fs")[0], threshold_tecu)
+            counted = slipped[np.isnan(read(name)).argmin() :]
+            results |= {
+                f"{name}_slip": slipped,
+                f"{name}_repaired": slips.remove_slips(read(name), slipped),
+                f"{name}_n_slips": np.full(len(slipped), counted.sum()),
+                f"{name}_given_up": np.full(len(slipped), slips.is_hopeless(counted)),
+            }
+        return results
+
+    def in_one_pass(rows: DataFrame, series: Series) -> DataFrame:
+        declared = (f"{name}_{part} {kind}" for name in pairs for part, kind in types.items())
+        return series.apply(rows, kernel, ", ".join(declared))
+
+    def stepwise(rows: DataFrame, series: Series) -> DataFrame:
+        rows = series.scan(rows, position=running_sum("1"))
+        thresholds = dict.fromkeys(pairs, f"{threshold_tecu}D")
+        rows = slips.flag_slips(rows, series, thresholds, list(pairs), "position")
+        return slips.rebuild_without_slips(rows, series, list(pairs))
+
+    raw = ((slant_tec_columns()[name] / TEC_UNIT).alias(name) for name in pairs)
+    samples = chain.rated.select(*SAMPLE_KEY, "fs", *raw)
+    stacked = ", ".join(
+        ", ".join([str(pair), name, *(f"{name}_{part}" for part in types)])
+        for name, pair in pairs.items()
+    )
+    return (
+        per_series(samples, IN_RECORD_ORDER, in_one_pass, stepwise, chain.longest_series)
+        .selectExpr("*", f"stack({len(pairs)}, {stacked}) AS (pair, raw, {', '.join(types)})")
+        .where("raw IS NOT NULL")
+        .select("file_id", "rec_no", "pair", "prn", "raw", *types)
+    )
+
+
 def _per_tec_series(observations: DataFrame, work: Work, keep: Sequence[str] = ()) -> DataFrame:
     code = code_tec("nullif(rng1, 0)", "nullif(rng2, 0)", "freq_1", "freq_2")
     rows = samples_of(observations).select(

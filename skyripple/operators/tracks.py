@@ -30,6 +30,7 @@ from skyripple.operators.series import (
     per_series,
     running_sum,
 )
+from skyripple.session import MAX_GROUP_ROWS
 
 TRACK = Series(keys=("log_id", "svid", "sig"), order=("datetime", "line_no"))
 LOG_RATE_HZ = 20
@@ -126,7 +127,12 @@ def regular_grid(
         slope = f"coalesce(({right}.y - {left}.y) / ({right}.x - {left}.x), 0)"
         return f"{slope} * (tick_us - {left}.x) + {left}.y AS {name}"
 
-    ticks = expand_ticks(per_track(signal_obs, columns, anchors), "at_us", "until_us", step_us)
+    spans = signal_obs.groupBy(*TRACK.keys).agg(
+        F.expr(f"(max(unix_micros(datetime)) - min(unix_micros(datetime))) / {step_us} AS n_ticks")
+    )
+    any_long = not spans.where(f"n_ticks > {MAX_GROUP_ROWS.get(spans.sparkSession)}").isEmpty()
+    anchored = per_track(signal_obs, columns, anchors)
+    ticks = expand_ticks(anchored, "at_us", "until_us", step_us, spread=any_long)
     return ticks.selectExpr(
         *TRACK.keys, "timestamp_micros(tick_us) AS datetime", "tick_us = at_us AS observed",
         *map(value, columns),

@@ -14,6 +14,13 @@ def tec_by_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return tec.slant_tec(read_chain(spark, data_dir))
 
 
+def tec_slip_repair_tecu(
+    spark: SparkSession, data_dir: str, threshold_tecu: float = 1
+) -> DataFrame:
+    """Carrier TEC with its cycle slips repaired at a threshold in TEC units."""
+    return tec.repair_tec(read_chain(spark, data_dir), threshold_tecu)
+
+
 def tec_detrended(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fast fluctuation of TEC, from detrended phases."""
     return tec.tec_fluctuation(read_chain(spark, data_dir))

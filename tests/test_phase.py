@@ -7,11 +7,11 @@ import pytest
 
 from skyripple.operators.observations import normalize
 from skyripple.operators.phase import PhaseChain, PhaseSettings
-from skyripple.operators.products import sigma_phi_by_minute
+from skyripple.operators.products import full_rate_products, sigma_phi_by_minute
 from skyripple.operators.rates import profile_files
 from skyripple.operators.spectrum import phase_spectra
-from skyripple.operators.tec import slant_tec
-from tests.builders import NAN, column, dicts, frame, recording, series
+from skyripple.operators.tec import repair_tec, slant_tec
+from tests.builders import NAN, at, column, dicts, frame, recording, series
 
 AT_10_HZ = PhaseSettings(fs=10)
 
@@ -81,6 +81,40 @@ def test_carrier_tec_is_repaired_from_its_first_value_on(spark, oversized, limit
     assert tec["G02"] == [None] * 25
 
 
+@pytest.mark.parametrize(("threshold", "slips"), [(None, [0, 12]), (4.0, [0])])
+def test_the_slip_threshold_is_a_setting(spark, threshold, slips):
+    phases = [phase + 0.5 * (n >= 12) for n, phase in enumerate(ramp(20))]
+    chain = chain_of(spark, series(phases), settings=PhaseSettings(10, slip_threshold=threshold))
+    assert column(chain.repair_steps("slip").where("slip"), "rec_no", "rec_no") == slips
+
+
+@pytest.mark.parametrize(("tecu", "n_slips", "rise"), [(1, 4, 0), (2, 3, 1.8115)])
+def test_tec_slips_are_judged_in_tec_units(spark, tecu, n_slips, rise):
+    # One L1 cycle is 1.81 TEC units, and the lost sample costs two steps.
+    phases = [None] * 5 + [1e4] * 15 + [0.0] + [1e4] * 9 + [1e4 + 1] * 10
+    rows = dicts(repair_tec(chain_of(spark, series(phases, cph2=7e3)), tecu), "rec_no")
+    assert [row["rec_no"] for row in rows] == [n for n, phase in enumerate(phases) if phase]
+    assert {(r["pair"], r["n_slips"], r["given_up"]) for r in rows} == {(12, n_slips, False)}
+    assert rows[-1]["repaired"] - rows[0]["raw"] == pytest.approx(rise, abs=1e-3)
+
+
+def test_a_stuck_clock_under_a_forced_rate_takes_no_window_and_loses_no_row(spark, capsys):
+    noisy = (ramp(6100) + np.random.default_rng(0).normal(0, 0.01, 6100)).tolist()
+    chain = chain_of(spark, series(noisy, datetime=at()), series(noisy[:700], svid=6))
+    assert chain.has_stuck_clock
+    full_rate_products(chain).explain()
+    assert "Window" not in capsys.readouterr().out
+    spectra = dicts(phase_spectra(chain), "prn", "minbin")
+    assert [(fit["n"], fit["n_segments"]) for fit in spectra] == [(6100, 0), (600, 7), (100, 0)]
+
+    joined = [dicts(full_rate_products(chain), "rec_no"), dicts(chain.clock(), "datetime")]
+    chain.has_stuck_clock = False
+    windowed = [dicts(full_rate_products(chain), "rec_no"), dicts(chain.clock(), "datetime")]
+    assert joined[1] == windowed[1]
+    for name in ("detrended_noclk_cph1", "sigma_phi_1", "n_1"):
+        assert [row[name] for row in joined[0]] == pytest.approx([row[name] for row in windowed[0]])
+
+
 def test_masks_follow_the_settings(spark):
     records = series(ramp(10)) + series(ramp(10), start=1.5)
     settings = PhaseSettings(fs=10, gap_seconds=0.5, pad_seconds=0.1)

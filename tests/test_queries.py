@@ -19,6 +19,7 @@ GROUP_LIMITS = {
     "median_reference_phase": 4000,
     "slip_repair_backfill": 4000,
     "tec_rate_index": 4000,
+    "tec_slip_repair_tecu": 4000,
     "vertical_tec_map": 4000,
     "recording_audit": 4000,
     "sample_intervals": 4000,
