@@ -1,4 +1,4 @@
-"""The command line: convert recordings, make products, or run a ready-made query."""
+"""The command line: convert recordings, make or exchange products, load logs, or run a query."""
 
 from __future__ import annotations
 
@@ -7,11 +7,15 @@ import logging
 from collections.abc import Sequence
 
 from skyripple.jobs.convert import convert
-from skyripple.jobs.process import LEVELS, process
+from skyripple.jobs.levels import LEVELS
+from skyripple.jobs.logs import load_logs
+from skyripple.jobs.process import process, product_table
+from skyripple.jobs.product_files import export_products, load_product_files
 from skyripple.operators.phase import PhaseSettings
 from skyripple.plans.catalog import all_queries
 from skyripple.session import build_session
 from skyripple.sources.layouts import VERSIONS
+from skyripple.sources.tables import SCHEMAS
 
 
 def _convert(args: argparse.Namespace) -> None:
@@ -34,10 +38,26 @@ def _process(args: argparse.Namespace) -> None:
         args.output_root,
         args.inputs or "",
         level=args.level,
-        settings=PhaseSettings(fs=args.fs),
+        settings=PhaseSettings(fs=args.fs, slip_threshold=args.slip_threshold),
     )
 
 
+def _export(args: argparse.Namespace) -> None:
+    table = product_table(build_session(args.master), args.products_root, args.level)
+    export_products(table, args.level, args.output_root)
+
+
+def _load_products(args: argparse.Namespace) -> None:
+    stations = build_session(args.master).read.schema(SCHEMAS["stations"]).parquet(args.stations)
+    load_product_files(stations, args.input_root, args.output_root, args.inputs or "")
+
+
+def _load_logs(args: argparse.Namespace) -> None:
+    spark = build_session(args.master)
+    n_logs = load_logs(spark, args.input_root, args.output_root, args.inputs or "", args.redo)
+    print(f"{n_logs} logs loaded")
+
+
 def _query(args: argparse.Namespace) -> None:
     rows = all_queries()[args.name](build_session(args.master), args.data_dir)
     if args.output:
@@ -70,8 +90,23 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("process", parents=[files], help="recordings to level 2 or 3")
     command.add_argument("--level", choices=LEVELS, default="lvl3")
     command.add_argument("--fs", type=int, help="sampling rate in Hz, instead of detecting it")
+    command.add_argument("--slip-threshold", type=float, help="in radians, instead of one at L1")
     command.set_defaults(run=_process)
 
+    command = commands.add_parser("export", help="publish products as one file per recording")
+    command.add_argument("products_root", help="the output root of the process command")
+    command.add_argument("output_root")
+    command.add_argument("--level", choices=LEVELS, default="lvl3")
+    command.set_defaults(run=_export)
+
+    command = commands.add_parser("load-products", parents=[files], help="combine product files")
+    command.add_argument("--stations", required=True, help="Parquet table of the stations")
+    command.set_defaults(run=_load_products)
+
+    command = commands.add_parser("load-logs", parents=[files], help="commercial receivers' logs")
+    command.add_argument("--redo", action="store_true", help="also those already loaded")
+    command.set_defaults(run=_load_logs)
+
     command = commands.add_parser("query", help="run a ready-made query on a folder of tables")
     command.add_argument("name", choices=all_queries(), metavar="name")
     command.add_argument("data_dir")

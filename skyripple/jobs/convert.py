@@ -44,11 +44,25 @@ def level0_table(
     )
 
 
+def stored_records(level0: UnitTable, files: DataFrame) -> DataFrame:
+    """As observations, the records that a level-0 table holds of some of its files."""
+    return level0.rows_of(files).where("datetime IS NOT NULL").drop("version", DAY)
+
+
 def rejects(inspected: DataFrame) -> DataFrame:
     """The quarantine rows of inspected files."""
     return inspected.where("status != 'ok'").selectExpr("file_id", "path", "status AS reason")
 
 
+def _verdicts(spark: SparkSession, quarantine_root: str) -> KeyedTable:
+    return KeyedTable(spark, quarantine_root, QUARANTINE_SCHEMA, ["path"])
+
+
+def quarantined(spark: SparkSession, quarantine_root: str) -> DataFrame:
+    """The uploads that `validate` rejected when it last saw them, with the `reason`."""
+    return _verdicts(spark, quarantine_root).rows().where("reason IS NOT NULL")
+
+
 def validate(
     spark: SparkSession,
     input_root: str,
@@ -56,10 +70,11 @@ def validate(
     inputs: Paths = "",
     catalog: DataFrame | None = None,
 ) -> DataFrame:
-    """Check uploads without converting them, and list the unusable ones in a quarantine table."""
+    """Check uploads without converting them, and store each verdict for `quarantined`."""
     files = with_file_ids(find_files(spark, input_root, inputs), catalog)
     inspected = checkpoint(inspect_recordings(files))
-    KeyedTable(spark, quarantine_root, QUARANTINE_SCHEMA, ["path"]).upsert(rejects(inspected))
+    reason = F.nullif("status", F.lit("ok"))
+    _verdicts(spark, quarantine_root).upsert(inspected.withColumn("reason", reason))
     return inspected.select("file_id", "path", "version", "status", "n_records", "tail_bytes")
 
 

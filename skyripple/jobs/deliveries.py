@@ -1,33 +1,51 @@
-"""A level-3 table that always shows the latest delivery of each recording."""
+"""A product table that always shows the latest delivery of each recording."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyripple.jobs.process import LEVEL3_SCHEMA, PRODUCT_ORDER
-from skyripple.operators.phase import STANDARD, PhaseChain, PhaseSettings
-from skyripple.operators.products import minute_products
-from skyripple.operators.skew import broadcast_if_small
+from skyripple.jobs.convert import stored_records
+from skyripple.jobs.levels import PRODUCT_ORDER, level_named, level_of
+from skyripple.operators.phase import STANDARD, PhaseSettings
+from skyripple.operators.skew import as_lookup, broadcast_if_small
 from skyripple.session import checkpoint
 from skyripple.sources.store import UnitTable, by_day, greatest_per_key
 from skyripple.sources.tables import SCHEMAS
 
+# Where the records are: the library's level-0 table, or any DataFrame of observations.
+Level0 = UnitTable | DataFrame
 # Deliveries of one path are versions of one recording, in this order.
 DELIVERY_ORDER = ["arrived_at", "file_id"]
+# So many ids can still be spelled out in a filter.
+_MOST_IDS_IN_A_FILTER = 20_000
 
 
-def delivered_table(spark: SparkSession, root: str) -> UnitTable:
-    """The table of level-3 rows with the `path` and `arrived_at` of their delivery."""
-    schema = f"path string, arrived_at timestamp, {LEVEL3_SCHEMA}"
+def delivered_table(spark: SparkSession, root: str, level: str = "lvl3") -> UnitTable:
+    """The table of a level's rows with the `path` and `arrived_at` of their delivery."""
+    schema = f"path string, arrived_at timestamp, {level_named(level).schema}"
     return UnitTable(spark, root, schema, SCHEMAS["recordings"], unit_id=["file_id"], key=["path"])
 
 
-def deliveries_of(observations: DataFrame, recordings: DataFrame) -> DataFrame:
+def _records_of(level0: Level0, files: DataFrame) -> DataFrame:
+    """The records of some files, found without reading those of the others.
+
+    The level-0 table knows each file's folders. In any other source the ids become a filter, by
+    which the scan skips partitions and row groups; only a bulk load is joined instead.
+    """
+    ids = files.select("file_id")
+    if isinstance(level0, UnitTable):
+        return stored_records(level0, ids)
+    listed = [str(file_id) for (file_id,) in ids.take(_MOST_IDS_IN_A_FILTER + 1)]
+    if len(listed) > _MOST_IDS_IN_A_FILTER:
+        return level0.join(as_lookup(ids), "file_id", "left_semi")
+    return level0.where(f"file_id IN ({', '.join(listed)})" if listed else "false")
+
+
+def deliveries_of(level0: Level0, recordings: DataFrame) -> DataFrame:
     """The recordings that have level-0 records."""
-    lowest, highest = recordings.selectExpr("min(file_id)", "max(file_id)").first()
-    stored = observations.where(F.col("file_id").between(lowest, highest)).select("file_id")
-    return recordings.join(stored.distinct(), "file_id", "left_semi")
+    stored = _records_of(level0, recordings).select("file_id").distinct()
+    return recordings.join(stored, "file_id", "left_semi")
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -37,29 +55,23 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def merge_deliveries(
-    table: UnitTable,
-    deliveries: DataFrame,
-    observations: DataFrame,
-    settings: PhaseSettings = STANDARD,
+    table: UnitTable, deliveries: DataFrame, level0: Level0, settings: PhaseSettings = STANDARD
 ) -> int:
     """Process the deliveries that are newer than what the table holds for their path.
 
     Each replaces its recording whole. Offering a delivery again, or an older one, does nothing.
     Returns the number of recordings that were added or replaced.
     """
-    stored = table.units().select("path", F.struct(*DELIVERY_ORDER).alias("stored"))
+    known = table.units().join(deliveries, "path", "left_semi")
     fresh = checkpoint(
         greatest_per_key(deliveries, ["path"], DELIVERY_ORDER)
-        .join(stored, "path", "left")
+        .join(known.select("path", F.struct(*DELIVERY_ORDER).alias("stored")), "path", "left")
         .where(f"stored IS NULL OR struct({', '.join(DELIVERY_ORDER)}) > stored")
         .select("file_id", "path", "arrived_at")
     )
-    n_fresh, lowest, highest = fresh.selectExpr("count(*)", "min(file_id)", "max(file_id)").first()
+    n_fresh = fresh.count()
     if n_fresh:
-        lookup = broadcast_if_small(fresh, n_fresh)
-        # Where ids grow with time, the range lets the scan skip most of a large archive.
-        in_range = observations.where(f"file_id BETWEEN {lowest} AND {highest}")
-        chain = PhaseChain(in_range.join(lookup, "file_id", "left_semi"), settings)
-        products = minute_products(chain).join(lookup, "file_id")
+        products = level_of(table).derive(_records_of(level0, fresh), settings).rows
+        products = products.join(broadcast_if_small(fresh, n_fresh), "file_id")
         table.replace(fresh, by_day(products, "minbin", *PRODUCT_ORDER))
     return n_fresh

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyripple.functions.times import floor_time
 from skyripple.operators.compare import LINK_MINUTE, clean_exports
-from skyripple.sources.logs import LogFormat
+from skyripple.operators.skew import broadcast_if_small
+from skyripple.session import checkpoint
+from skyripple.sources.files import Paths, find_files
+from skyripple.sources.logs import LOG_FORMATS, MINUTE_LOG, SIGNAL_LOG, LogFormat, read_logs
 from skyripple.sources.store import KeyedTable, UnitTable, greatest_per_key
 
 MERGED_MINUTES_SCHEMA = """
@@ -16,35 +22,83 @@ MERGED_MINUTES_SCHEMA = """
 _EXPORT_PRECEDENCE = ["phi60_1", "phi60_2", "s4l1", "total_s4_1", "elevation", "azimuth"]
 
 
-def log_table(spark: SparkSession, root: str, log_format: LogFormat) -> UnitTable:
-    """The typed table of one kind of log. Its quarantine lists the rejected lines."""
+def log_table(spark: SparkSession, output_root: str, log_format: LogFormat) -> UnitTable:
+    """The typed table of one kind of log. Its quarantine lists headers and rejected lines."""
     return UnitTable(
         spark,
-        root,
+        f"{output_root}/{log_format.kind}",
         log_format.schema,
-        unit_schema="log_id bigint",
+        unit_schema="log_id bigint, path string",
         unit_id=["log_id"],
-        quarantine_schema="log_id bigint, line_no bigint, reason string",
+        quarantine_schema="log_id bigint, path string, line_no bigint, reason string",
+    )
+
+
+def _number_in_path(name: str) -> Column:
+    return F.regexp_extract("path", rf"(?:^|/){name}=(-?\d+)", 1).try_cast("bigint")
+
+
+def load_logs(
+    spark: SparkSession, input_root: str, output_root: str, inputs: Paths = "", redo: bool = False
+) -> int:
+    """Store minute logs (`.ismr`) and 20 Hz logs (`.csv`) as typed rows; returns how many.
+
+    `inputs` are files, folders or patterns under `input_root`. Only a log's path says where it is
+    from, as in `station_id=101/log_id=7.ismr`; without a `log_id`, the id is a hash of the path.
+    A log that is already loaded is not even opened, unless `redo` is set.
+    """
+    ids = {
+        "log_id": F.coalesce(_number_in_path("log_id"), F.xxhash64("path")),
+        "station_id": _number_in_path("station_id"),
+    }
+    files, n_loaded = checkpoint(find_files(spark, input_root, inputs).withColumns(ids)), 0
+    for log_format in LOG_FORMATS:
+        table = log_table(spark, output_root, log_format)
+        logs = files.where(F.lower("path").endswith(log_format.ending))
+        logs = logs if redo else logs.join(table.units(), "log_id", "left_anti")
+        logs = checkpoint(greatest_per_key(logs, ["log_id"], ["path"]))
+        if n_logs := logs.count():
+            lines = read_logs(logs, log_format)
+            paths = broadcast_if_small(logs.select("log_id", "path"), n_logs)
+            rejected = lines.where("reason IS NOT NULL").join(paths, "log_id")
+            table.replace(logs, lines.where("reason IS NULL"), rejected)
+            n_loaded += n_logs
+    return n_loaded
+
+
+def _report_on(table: UnitTable, kind: str, value: str, satellite: str) -> DataFrame:
+    rows = table.rows().groupBy("log_id").agg(
+        F.count(value).alias("n_values"),
+        F.count_distinct(satellite).alias("n_satellites"),
+        F.min("datetime").alias("first_time"),
+        F.max("datetime").alias("last_time"),
+    )
+    others = table.quarantine().groupBy("log_id").agg(
+        F.count("*").alias("n_others"), F.expr("count_if(reason != 'header') AS n_rejected")
+    )
+    return (
+        table.units()
+        .join(rows, "log_id", "left")
+        .join(others, "log_id", "left")
+        .fillna(0)
+        .selectExpr(
+            f"'{kind}' AS kind", "log_id", "n_rows + n_others AS n_lines", "n_rows", "n_rejected",
+            "n_values", "n_satellites", "first_time", "last_time",
+        )
     )
 
 
-def ingest_logs(
-    fields: DataFrame, log_format: LogFormat, root: str, redo: bool = False
-) -> UnitTable:
-    """Store whole logs (from `read_collected` or `split_lines`) as typed rows.
+def log_report(spark: SparkSession, output_root: str) -> DataFrame:
+    """One row per loaded log: what became of its lines, and which times and satellites it covers.
 
-    Logs that the table already holds are left as they are unless `redo` is set.
+    `n_values` counts the rows with a band-1 phase index, or with a carrier phase.
     """
-    table = log_table(fields.sparkSession, root, log_format)
-    if not redo:
-        fields = fields.join(table.units(), "log_id", "left_anti")
-    lines = log_format.convert(fields)
-    table.replace(
-        fields.select("log_id").distinct(),
-        lines.where("reason IS NULL"),
-        lines.where("reason IS NOT NULL"),
+    counted = {MINUTE_LOG: ("phi60_1", "prn"), SIGNAL_LOG: ("phase", "svid")}
+    reports = (
+        _report_on(log_table(spark, output_root, log_format), log_format.kind, *columns)
+        for log_format, columns in counted.items()
     )
-    return table
+    return reduce(DataFrame.unionByName, reports)
 
 
 def merged_minutes_table(spark: SparkSession, root: str) -> KeyedTable:

@@ -1,15 +1,18 @@
 """The network's standard products: per minute (level 3), per second (level 2) and at full rate.
 
 Levels 2 and 3 are the join of two aggregates. Recorded values and S4 are reduced straight from
-the scan; only the columns that the phase chain needs are ever shuffled at full rate.
+the scan, and also show each file's rate; only the columns that the phase chain needs are ever
+shuffled at full rate.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyripple.functions.gnss import BANDS, per_band, system_letter
+from skyripple.functions.gnss import BANDS, CONSTELLATION_LETTERS, per_band, system_letter
 from skyripple.functions.indices import first_present, sigma_phi
 from skyripple.functions.tec import TEC_BANDS, code_tec_columns, fluctuation_tec_columns
 from skyripple.functions.times import floor_time
@@ -22,13 +25,16 @@ from skyripple.operators.amplitude import (
 )
 from skyripple.operators.observations import (
     MINUTE_KEY,
+    has_codes,
     has_satellite_name,
     label,
-    samples_of,
+    normalize,
     stack_bands,
 )
-from skyripple.operators.phase import PhaseChain
+from skyripple.operators.phase import STANDARD, PhaseChain, PhaseSettings
+from skyripple.operators.rates import profile_files
 from skyripple.operators.skew import as_lookup
+from skyripple.session import checkpoint
 
 PHASE_COUNTS = per_band("n_", "n_cycleslip_", "quality_")
 PHASE_INDICES = [*per_band("sigma_phi_"), *PHASE_COUNTS]
@@ -44,6 +50,13 @@ _CHAIN_RESULTS = [
 _OVER_MINUTE = "OVER (PARTITION BY minbin, file_id, prn)"
 
 
+class Products(NamedTuple):
+    """The rows of a product level, and the phase chain that made them."""
+
+    rows: DataFrame
+    chain: PhaseChain
+
+
 def _phase_moments(over: str = "", bands: tuple[int, ...] = BANDS) -> list[Column]:
     templates = (
         "count(detrended_noclk_cph{band}) {over} AS n_{band}",
@@ -84,17 +97,26 @@ def sigma_phi_by_minute(chain: PhaseChain) -> DataFrame:
 
 
 def _recorded_bins(observations: DataFrame, finer_bins: dict[str, Column]) -> DataFrame:
-    """Per bin: the first value of each recorded column and of code TEC, and the power moments."""
+    """Per bin: `n_records`, the first of each recorded column and code TEC, and the power moments.
+
+    Records without a satellite name have bins too, so that they can be counted.
+    """
     key, code_tec = [*MINUTE_KEY, *finer_bins], code_tec_columns()
-    # The constellation's code is aggregated and named afterwards; text would force a sort.
-    coded = observations.withColumn("given_cons", F.col("cons"))
-    columns = dict.fromkeys([*coded.columns, *per_band("snr", "cph", "rng"), *code_tec])
-    return label(
-        with_power(samples_of(coded))
+    # A constellation is aggregated as a number; text would force a sort.
+    as_number, as_given = F.col("cons"), F.col("cons_no")
+    if not has_codes(observations):
+        names = F.lit(list(CONSTELLATION_LETTERS))
+        as_number, as_given = F.array_position(names, as_number) - 1, F.get(names, as_given)
+    numbered = observations.withColumn("cons_no", as_number.cast("int"))
+    columns = dict.fromkeys([*numbered.columns, *per_band("snr", "cph", "rng"), *code_tec])
+    firsts = (first_present(name) for name in columns if name not in (*key, "cons"))
+    return (
+        with_power(normalize(numbered))
         .withColumns(finer_bins | code_tec)
         .groupBy(*key)
-        .agg(*(first_present(c) for c in columns if c not in (*key, "cons")), *power_moments())
-        .withColumnRenamed("given_cons", "cons")
+        .agg(F.count("*").alias("n_records"), *firsts, *power_moments())
+        .withColumn("cons", as_given)
+        .drop("cons_no")
     )
 
 
@@ -109,19 +131,24 @@ def _derived_bins(chain: PhaseChain, finer_bins: dict[str, Column]) -> DataFrame
     )
 
 
-def _reduce_to_bins(chain: PhaseChain, finer_bins: dict[str, Column]) -> DataFrame:
+def _reduce_to_bins(
+    observations: DataFrame, settings: PhaseSettings, finer_bins: dict[str, Column]
+) -> Products:
     """Per minute, or finer bin: each sample column's first value, and the indices' moments."""
-    recorded = _recorded_bins(chain.observations, finer_bins)
+    bins = checkpoint(_recorded_bins(observations, finer_bins))
+    chain = PhaseChain(observations, settings, profile_files(bins, weight="n_records"))
+    recorded = label(bins.where("prn IS NOT NULL").drop("n_records"))
     joined = recorded.join(_derived_bins(chain, finer_bins), [*MINUTE_KEY, *finer_bins], "left")
     # Like the phase products, code TEC is given only for files with a known rate.
     if_rated = {name: F.expr(f"IF(n_1 IS NULL, NULL, {name})") for name in code_tec_columns()}
     defaults = dict.fromkeys(PHASE_COUNTS, 0) | dict.fromkeys(_PHASE_FLAGS, False)
-    return joined.withColumns(if_rated).fillna(defaults)
+    return Products(joined.withColumns(if_rated).fillna(defaults), chain)
 
 
-def minute_products(chain: PhaseChain) -> DataFrame:
+def minute_products(observations: DataFrame, settings: PhaseSettings = STANDARD) -> Products:
     """Level 3: per file, satellite and minute, all indices and each column's first value."""
-    return with_s4(_with_sigma_phi(_reduce_to_bins(chain, {})))
+    minutes, chain = _reduce_to_bins(observations, settings, {})
+    return Products(with_s4(_with_sigma_phi(minutes)), chain)
 
 
 def _pool_over_minute(seconds: DataFrame) -> DataFrame:
@@ -142,10 +169,10 @@ def _pool_over_minute(seconds: DataFrame) -> DataFrame:
     return seconds.withColumns(totals).withColumns(pooled).drop(*totals)
 
 
-def second_products(chain: PhaseChain) -> DataFrame:
+def second_products(observations: DataFrame, settings: PhaseSettings = STANDARD) -> Products:
     """Level 2: per file, satellite and second, the first values and the minute's indices."""
-    seconds = _reduce_to_bins(chain, {"secbin": floor_time("datetime", 1)})
-    return with_s4(_with_sigma_phi(_pool_over_minute(seconds)))
+    seconds, chain = _reduce_to_bins(observations, settings, {"secbin": floor_time("datetime", 1)})
+    return Products(with_s4(_with_sigma_phi(_pool_over_minute(seconds))), chain)
 
 
 def full_rate_products(chain: PhaseChain) -> DataFrame:
@@ -155,8 +182,13 @@ def full_rate_products(chain: PhaseChain) -> DataFrame:
     """
     record = ["file_id", "rec_no", "prn", "datetime", "minbin"]
     samples = with_power(chain.select(*record, *per_band("snr", *_INDEX_INPUTS)))
-    rated = samples.select("*", *_phase_moments(_OVER_MINUTE), *power_moments(_OVER_MINUTE))
-    # Minutes of unknown rate can be of any size, so they are aggregated and joined back instead.
+    # Minutes of a stuck clock or an unknown rate can be of any size, so they take no window.
+    if chain.has_stuck_clock:
+        samples = checkpoint(samples)
+        moments = samples.groupBy(*MINUTE_KEY).agg(*_phase_moments(), *power_moments())
+        rated = samples.join(as_lookup(moments), MINUTE_KEY)
+    else:
+        rated = samples.select("*", *_phase_moments(_OVER_MINUTE), *power_moments(_OVER_MINUTE))
     unrated = (
         chain.unrated.select(*record)
         .join(as_lookup(s4_of_samples(chain.unrated)), MINUTE_KEY)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyripple.functions.gnss import per_band
 from skyripple.jobs import deliveries
+from skyripple.jobs.levels import LEVELS
 from skyripple.jobs.process import write_products
+from skyripple.jobs.product_files import describe_exports, export_products
 from skyripple.operators import amplitude, decorrelation, products
 from skyripple.operators.products import MINUTE_INDICES
 from skyripple.plans.phase import read_chain
@@ -63,17 +67,33 @@ def full_rate_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.full_rate_products(read_chain(spark, data_dir))
 
 
+def _first_and_later(observations: DataFrame, recordings: DataFrame) -> list[DataFrame]:
+    delivered = checkpoint(deliveries.deliveries_of(observations, recordings))
+    first = deliveries.first_deliveries(delivered)
+    return [first, delivered.join(first, "file_id", "left_anti")]
+
+
 def lvl3_replace_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """A level-3 table made from the first deliveries and then updated with the later ones."""
     observations, recordings = read_tables(spark, data_dir, "observations", "recordings")
     table = deliveries.delivered_table(spark, new_work_folder(spark, "delivered"))
-    delivered = checkpoint(deliveries.deliveries_of(observations, recordings))
-    first = deliveries.first_deliveries(delivered)
-    deliveries.merge_deliveries(table, first, observations)
-    deliveries.merge_deliveries(table, delivered.join(first, "file_id", "left_anti"), observations)
+    for delivered in _first_and_later(observations, recordings):
+        deliveries.merge_deliveries(table, delivered, observations)
     return table.rows().select("path", "prn", "minbin", "file_id", "arrived_at", *MINUTE_INDICES)
 
 
+def export_product_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recording's level-2 and level-3 file, published again if it was delivered again."""
+    observations, recordings = read_tables(spark, data_dir, "observations", "recordings")
+    stored, published = (new_work_folder(spark, name) for name in ("delivered", "published"))
+    for delivered in _first_and_later(observations, recordings):
+        for level in LEVELS:
+            table = deliveries.delivered_table(spark, f"{stored}/{level}", level)
+            deliveries.merge_deliveries(table, delivered, observations)
+            export_products(table, level, published)
+    return reduce(DataFrame.union, (describe_exports(spark, level, published) for level in LEVELS))
+
+
 def peak_window_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full-rate samples at each recording's strongest scintillation."""
     return amplitude.peak_windows(read_table(spark, data_dir, "observations"))

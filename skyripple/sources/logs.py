@@ -9,13 +9,17 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyripple.functions.gnss import logged_satellite_name
 from skyripple.functions.indices import s4_from_total
 from skyripple.functions.times import gps_time
 from skyripple.functions.values import to_number, to_whole_number
+from skyripple.operators.skew import as_lookup
+from skyripple.session import checkpoint
+from skyripple.sources.pieces import read_text_pieces
 
 _CSV_OPTIONS = {"quote": "", "mode": "PERMISSIVE", "maxColumns": "1000000"}
 
@@ -37,8 +41,10 @@ _SIGNAL_FIELDS = "tow wn svid sig antenna pr phase doppler snr lock_time"
 class LogFormat:
     """How to read one kind of log."""
 
-    # Columns that tell where a line came from.
-    origin: str
+    kind: str
+    # How the names of such logs end.
+    ending: str
+    header_lines: int
     fields: tuple[str, ...]
     # Turns text fields into the columns of `schema`, plus the `reason` why a line is unusable.
     convert: Callable[[DataFrame], DataFrame]
@@ -73,14 +79,16 @@ def _convert_minutes(fields: DataFrame) -> DataFrame:
 
 def _convert_signals(fields: DataFrame) -> DataFrame:
     parsed = {name: to_number(name) for name in ("tow", "pr", "phase", "snr")}
-    reason = F.when(F.expr("line_no IN (0, 1)"), "header").otherwise(_first_missing("tow", "wn"))
+    reason = _first_missing("tow", "wn")
     return fields.withColumns(parsed | {"wn": to_whole_number("wn")}).withColumns(
         {"datetime": gps_time("wn", "tow"), "wn": F.expr("try_cast(wn AS INT)"), "reason": reason}
     )
 
 
 MINUTE_LOG = LogFormat(
-    origin="log_id bigint, line_no bigint, station_id bigint",
+    kind="ismr",
+    ending=".ismr",
+    header_lines=0,
     fields=tuple(_MINUTE_FIELDS.split()),
     convert=_convert_minutes,
     schema="""
@@ -89,48 +97,44 @@ MINUTE_LOG = LogFormat(
         s4l1 double, s4l2 double, s4l3 double""",
 )
 SIGNAL_LOG = LogFormat(
-    origin="log_id bigint, line_no bigint",
+    kind="signal",
+    ending=".csv",
+    header_lines=2,
     fields=tuple(_SIGNAL_FIELDS.split()),
     convert=_convert_signals,
     schema="""
         log_id bigint, line_no bigint, datetime timestamp, wn int, tow double, svid string,
         sig string, pr double, phase double, snr double""",
 )
+LOG_FORMATS = (MINUTE_LOG, SIGNAL_LOG)
 
 
-def read_collected(spark: SparkSession, path: str, log_format: LogFormat) -> DataFrame:
-    """Fields of logs that were gathered into common CSV files, each line led by its origin."""
-    schema = f"{log_format.origin}, {log_format.field_schema}"
-    return spark.read.options(**_CSV_OPTIONS, lineSep="\n").csv(path, schema)
+def split_lines(lines: DataFrame, log_format: LogFormat) -> DataFrame:
+    """Replace the column `line` by the format's fields; those that a line lacks are null."""
+    fields = F.from_csv("line", log_format.field_schema, _CSV_OPTIONS)
+    # Behind a generator, a line is parsed once, however many later filters look at its fields.
+    return lines.withColumn("line", F.explode(F.array(fields))).select("*", "line.*").drop("line")
 
 
-def read_log_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """`path`, `log_id`, `line_no` and `line` of logs that are one file each, as receivers log them.
+def read_logs(files: DataFrame, log_format: LogFormat) -> DataFrame:
+    """Every line of some logs in the format's schema, with the `reason` if it is unusable.
 
-    Folders named like `station_id=101` become columns. Lines are numbered within each file split
-    and shifted by the splits before, so a long log is still read by many tasks.
+    `files` come from `find_files`, with a `log_id` and a `station_id`. Each line is read and parsed
+    once. A long log is read in pieces by many tasks, so lines are numbered within their piece and
+    then shifted by the pieces before it.
     """
-    text = spark.read.text(paths)
-    lines = text.select(
-        "*",
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_read_order"),
+    lines = r"split(regexp_replace(string(data), r'\r?\n\z', ''), r'\r?\n')"
+    placed = read_text_pieces(files).selectExpr(
+        "log_id", "station_id", "offset", f"posexplode({lines}) AS (line_no, line)"
     )
-    lines_before = "sum(count) OVER (PARTITION BY path ORDER BY _split) - count AS _shift"
-    shifts = lines.groupBy("path", "_split").count().selectExpr("path", "_split", lines_before)
-    place_in_split = "row_number() OVER (PARTITION BY path, _split ORDER BY _read_order) - 1"
-    return lines.join(shifts, ["path", "_split"], "left").selectExpr(
-        "path",
-        "xxhash64(path) AS log_id",
-        f"_shift + {place_in_split} AS line_no",
-        *text.columns[1:],
-        "value AS line",
+    columns = StructType.fromDDL(log_format.schema).names
+    parsed = log_format.convert(split_lines(placed, log_format))
+    parsed = checkpoint(parsed.select(*columns, "offset", "reason"))
+    before = F.expr("sum(count) OVER (PARTITION BY log_id ORDER BY offset) - count")
+    shifts = parsed.groupBy("log_id", "offset").count().withColumn("lines_before", before)
+    is_header = F.col("line_no") < log_format.header_lines
+    return (
+        parsed.join(as_lookup(shifts), ["log_id", "offset"])
+        .withColumn("line_no", F.expr("lines_before + line_no"))
+        .select(*columns, F.when(is_header, "header").otherwise(F.col("reason")).alias("reason"))
     )
-
-
-def split_lines(lines: DataFrame, log_format: LogFormat) -> DataFrame:
-    """Replace the column `line` by the format's fields; those that a line lacks are null."""
-    fields = F.from_csv("line", log_format.field_schema, _CSV_OPTIONS)
-    # Behind a generator, a line is parsed once, however many later filters look at its fields.
-    return lines.withColumn("line", F.explode(F.array(fields))).select("*", "line.*").drop("line")

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyripple.functions.paths import RAW_ENDING
-from skyripple.session import PIECE_BYTES, spread_work
+from skyripple.session import PIECE_BYTES, spread_work, work_partitions
 from skyripple.sources.files import open_file
 from skyripple.sources.layouts import BINARY_LAYOUTS, TEXT_VERSION
 
@@ -116,12 +116,18 @@ def _measure(task: dict, size: int) -> Iterator[dict]:
         yield {"fault": "bad_archive"}
 
 
+def _with_offsets(files: DataFrame, by_range: str) -> DataFrame:
+    """One task per file, or per byte range of the files that meet `by_range`."""
+    last_byte = f"IF({by_range}, greatest(size_bytes - 1, 0), 0)"
+    size = _piece_bytes(files.sparkSession)
+    return files.withColumn("offset", F.expr(f"explode(sequence(0L, {last_byte}, {size}L))"))
+
+
 def _run_tasks(
-    files: DataFrame, by_range: str, read: Callable[[dict, int], Iterator[dict]], adds: str
+    tasks: DataFrame, read: Callable[[dict, int], Iterator[dict]], adds: str
 ) -> DataFrame:
-    """Run `read` once per file, or once per byte range of the plain files that meet `by_range`."""
-    size = _piece_bytes(files.sparkSession)
-    schema = StructType([*files.schema.toNullable(), *StructType.fromDDL(f"offset bigint, {adds}")])
+    size = _piece_bytes(tasks.sparkSession)
+    schema = StructType([*tasks.schema.toNullable(), *StructType.fromDDL(adds)])
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,9 +141,7 @@ def _run_tasks(
                     rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    last_byte = f"IF(endswith(path, '.bin') AND {by_range}, greatest(size_bytes - 1, 0), 0)"
-    tasks = files.withColumn("offset", F.expr(f"explode(sequence(0L, {last_byte}, {size}L))"))
-    return spread_work(tasks, "path", "offset").mapInArrow(run, schema)
+    return tasks.mapInArrow(run, schema)
 
 
 def measure_pieces(files: DataFrame) -> DataFrame:
@@ -145,29 +149,38 @@ def measure_pieces(files: DataFrame) -> DataFrame:
 
     Archives are read to their end, since only there a checksum can fail.
     """
-    return _run_tasks(
-        files.selectExpr(
-            *FILE_COLUMNS, f"version IS NOT NULL AND path RLIKE r'{RAW_ENDING}' AS is_recording"
-        ),
-        by_range=f"version = '{TEXT_VERSION}'",
-        read=_measure,
-        adds="n_bytes bigint, data binary, fault string",
-    )
+    is_recording = f"version IS NOT NULL AND path RLIKE r'{RAW_ENDING}' AS is_recording"
+    is_plain_text = f"endswith(path, '.bin') AND version = '{TEXT_VERSION}'"
+    tasks = _with_offsets(files.selectExpr(*FILE_COLUMNS, is_recording), is_plain_text)
+    adds = "n_bytes bigint, data binary, fault string"
+    return _run_tasks(spread_work(tasks, "path", "offset"), _measure, adds)
 
 
 def read_pieces(files: DataFrame, *keep: str) -> DataFrame:
     """`file_id`, `offset`, the file's `header` and `keep` columns, and the `data` of every piece.
 
-    Pieces are regrouped into tasks of even size. Those whose names hold the same date stay
-    together, so the records can be stored by day without shuffling them again.
+    A plain file's pieces stay in the task that reads them; only inflated ones are shuffled, into
+    tasks of even size. Pieces whose names hold the same date lie together either way, so the
+    records can be stored by day without shuffling them again.
     """
-    pieces = _run_tasks(
-        files.select(*FILE_COLUMNS, *keep),
-        by_range="true",
-        read=_cut,
-        adds="header binary, data binary",
-    )
-    stretch = _PIECES_PER_STRETCH * _piece_bytes(files.sparkSession)
-    day = r"coalesce(regexp_substr(path, r'_\d{8}_'), path)"
-    lots = pieces.withColumn("lot", F.expr(f"xxhash64({day}, offset DIV {stretch})"))
-    return lots.hint("rebalance", "lot").select("file_id", "offset", "header", "data", *keep)
+    spark, is_plain = files.sparkSession, "endswith(path, '.bin')"
+    day = F.expr(r"coalesce(regexp_substr(path, r'_\d{8}_'), path)")
+    tasks = _with_offsets(files.select(*FILE_COLUMNS, *keep), is_plain)
+    ranges = tasks.where(is_plain).repartitionByRange(work_partitions(spark), day, "path", "offset")
+    archives = spread_work(tasks.where(f"NOT {is_plain}"), "path")
+    adds = "header binary, data binary"
+    plain, inflated = _run_tasks(ranges, _cut, adds), _run_tasks(archives, _cut, adds)
+    stretch = F.expr(f"offset DIV {_PIECES_PER_STRETCH * _piece_bytes(spark)}")
+    dealt = inflated.withColumn("lot", F.xxhash64(day, stretch)).hint("rebalance", "lot")
+    return plain.unionByName(dealt.drop("lot")).select("file_id", "offset", "header", "data", *keep)
+
+
+def read_text_pieces(files: DataFrame) -> DataFrame:
+    """Each text file's row once per piece of whole lines, with its `offset` and `data`."""
+
+    def cut(task: dict, size: int) -> Iterator[dict]:
+        with open_file(task["uri"]) as file:
+            yield _plain_piece(file, task["offset"], size, is_text=True)
+
+    tasks = spread_work(_with_offsets(files, "true"), "path", "offset")
+    return _run_tasks(tasks, cut, "data binary").where("length(data) > 0")

@@ -13,17 +13,20 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from skyripple.functions.times import utc_date
+from skyripple.operators.skew import as_lookup
 from skyripple.sources.files import hadoop_path
 from skyripple.sources.tables import no_rows
 
 PARQUET_OPTIONS = {"compression": "zstd"}
 # A table that has this column is partitioned by it, so a filter on it skips whole folders.
 DAY = "day"
+# The folders of some days, from `days_of`, or None for all.
+Days = Sequence[str] | None
 # A run labelled `merged-<tier>-<n>` stands for all runs from n up to itself. Its tier counts how
 # often its rows have been merged.
 _MERGED = "merged"
@@ -45,6 +48,15 @@ def by_day(rows: DataFrame, timestamp: str, *order: str) -> DataFrame:
     return days.sortWithinPartitions(DAY, *order)
 
 
+def _day_folder() -> Column:
+    return F.expr(f"'{DAY}=' || coalesce(string({DAY}), '__HIVE_DEFAULT_PARTITION__')")
+
+
+def days_of(rows: DataFrame) -> Days:
+    """The days that these rows touch, for reading only that part of a table."""
+    return [folder for (folder,) in rows.select(_day_folder()).distinct().collect()]
+
+
 class RunTable(ABC):
     """The committed runs under one folder; subclasses say how runs combine into a table."""
 
@@ -59,6 +71,11 @@ class RunTable(ABC):
         self.root = str(root)
         self._schemas = {part: StructType.fromDDL(ddl) for part, ddl in parts.items()}
         self._options = options
+        self.columns = self._schemas["rows"].names
+
+    def rows(self, days: Days = None) -> DataFrame:
+        """The current rows. With `days`, no other day's folders are even listed."""
+        return self._view("rows", days)
 
     def has_run(self, label: str) -> bool:
         """Whether a run with this label was ever committed."""
@@ -82,7 +99,7 @@ class RunTable(ABC):
             self._merge(list(newest), max(newest.values()) + 1)
 
     @abstractmethod
-    def _current(self, part: str, runs: Sequence[int]) -> DataFrame:
+    def _current(self, part: str, runs: Sequence[int], days: Days = None) -> DataFrame:
         """The content of a part in these runs, without what later ones among them replaced."""
 
     def _merge(self, runs: Sequence[int], tier: int) -> None:
@@ -111,8 +128,9 @@ class RunTable(ABC):
             live[run] = tier
         return live
 
-    def _view(self, part: str) -> DataFrame:
-        return self._current(part, list(self._live_tiers())).select(*self._schemas[part].names)
+    def _view(self, part: str, days: Days = None) -> DataFrame:
+        current = self._current(part, list(self._live_tiers()), days)
+        return current.select(*self._schemas[part].names)
 
     @contextmanager
     def _new_run(self, label: str) -> Iterator[int]:
@@ -128,43 +146,65 @@ class RunTable(ABC):
             writer = writer.partitionBy(DAY)
         writer.parquet(f"{self.root}/{part}/run={run}")
 
-    def _read(self, part: str, runs: Sequence[int]) -> DataFrame:
+    def _read_folders(self, part: str, folders: Sequence[str]) -> DataFrame:
         schema = StructType([*self._schemas[part], StructField("run", LongType())])
-        folders = sorted({f"run={run}" for run in runs} & set(self._list(part)))
-        if not folders:
+        system, base = hadoop_path(self.spark, f"{self.root}/{part}")
+        existing = [folder for folder in folders if system.exists(base.suffix(f"/{folder}"))]
+        if not existing:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{part}")
-        return reader.parquet(*(f"{self.root}/{part}/{folder}" for folder in folders))
+        return reader.parquet(*(f"{self.root}/{part}/{folder}" for folder in existing))
+
+    def _read(self, part: str, runs: Sequence[int], days: Days = None) -> DataFrame:
+        if days is None or DAY not in self._schemas[part].names:
+            days = [""]
+        return self._read_folders(part, [f"run={run}/{day}" for run in runs for day in days])
 
-    def _latest(self, part: str, runs: Sequence[int], key: Sequence[str]) -> DataFrame:
-        rows = self._read(part, runs)
+    def _latest(
+        self, part: str, runs: Sequence[int], key: Sequence[str], days: Days = None
+    ) -> DataFrame:
+        rows = self._read(part, runs, days)
         return greatest_per_key(rows, key, ["run"]) if len(runs) > 1 else rows
 
 
+class GrowingTable(RunTable):
+    """Parts that only ever gain rows, and do so together."""
+
+    def append(self, **parts: DataFrame) -> None:
+        """Add rows to the named parts, in one commit."""
+        with self._new_run("append") as run:
+            for part, rows in parts.items():
+                self._write(part, run, rows)
+
+    def part(self, name: str, days: Days = None) -> DataFrame:
+        """The rows of one part."""
+        return self._view(name, days)
+
+    def _current(self, part: str, runs: Sequence[int], days: Days = None) -> DataFrame:
+        return self._read(part, runs, days)
+
+
 class KeyedTable(RunTable):
-    """A table with one row per key, updated by upserts."""
+    """A table with one row per key, updated by upserts. A key must not change its day."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str, key: Sequence[str]):
         super().__init__(spark, root, {"rows": schema})
         self.key = list(key)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, label: str = "upsert") -> None:
         """Insert these rows, which have distinct keys, or replace the stored ones whole."""
-        with self._new_run("upsert") as run:
+        with self._new_run(label) as run:
             self._write("rows", run, rows)
 
-    def rows(self) -> DataFrame:
-        """The current rows."""
-        return self._view("rows")
-
-    def _current(self, part: str, runs: Sequence[int]) -> DataFrame:
-        return self._latest(part, runs, self.key)
+    def _current(self, part: str, runs: Sequence[int], days: Days = None) -> DataFrame:
+        return self._latest(part, runs, self.key, days)
 
 
 class UnitTable(RunTable):
     """A table that is replaced one whole unit at a time: a recording, a log or a series.
 
     A ledger lists the units, so that one without rows counts as done and hides earlier rows.
+    It notes each unit's `n_rows`, the `folders` they lie in, and the run it was `stored_in`.
     `unit_id` ties rows to their unit; units with the same `key` (by default the same id) replace
     each other. Inputs that a run could not use go to a quarantine, if it has a schema.
     """
@@ -180,7 +220,8 @@ class UnitTable(RunTable):
         quarantine_schema: str | None = None,
         options: Mapping[str, str] = PARQUET_OPTIONS,
     ):
-        parts = {"rows": schema, "units": f"{unit_schema}, n_rows bigint"}
+        ledger = f"{unit_schema}, n_rows bigint, folders array<string>, stored_in bigint"
+        parts = {"rows": schema, "units": ledger}
         if quarantine_schema:
             parts["quarantine"] = quarantine_schema
         super().__init__(spark, root, parts, options)
@@ -197,9 +238,14 @@ class UnitTable(RunTable):
         """Store `rows` as the whole content of `units`; returns those units with their `n_rows`."""
         with self._new_run(label) as run:
             self._write("rows", run, rows)
-            written = self._read("rows", [run]).groupBy(*self.unit_id).count()
-            ledger = units.join(written, self.unit_id, "left")
-            self._write("units", run, ledger.withColumn("n_rows", F.expr("coalesce(count, 0)")))
+            folder = _day_folder() if DAY in self.columns else F.lit("")
+            written = (
+                self._read("rows", [run])
+                .groupBy(*self.unit_id)
+                .agg(F.count("*").alias("n_rows"), F.collect_set(folder).alias("folders"))
+            )
+            ledger = units.join(written, self.unit_id, "left").fillna(0, ["n_rows"])
+            self._write("units", run, ledger.withColumn("stored_in", F.lit(run)))
             if rejected is not None:
                 self._write("quarantine", run, rejected)
         return self._read("units", [run]).drop("run")
@@ -208,18 +254,23 @@ class UnitTable(RunTable):
         """The current units and their `n_rows`."""
         return self._view("units")
 
-    def rows(self) -> DataFrame:
-        """The rows of the current units."""
-        return self._view("rows")
+    def rows_of(self, wanted: DataFrame) -> DataFrame:
+        """The rows of the current units that match a row of `wanted`, from their folders only."""
+        units = self._latest("units", list(self._live_tiers()), self.key)
+        chosen = units.join(wanted, wanted.columns, "left_semi").where("n_rows > 0")
+        chosen = as_lookup(chosen.select(*self.unit_id, "run", "folders"))
+        places = chosen.select("run", F.explode_outer("folders")).distinct().collect()
+        rows = self._read_folders("rows", [f"run={run}/{folder or ''}" for run, folder in places])
+        return rows.join(chosen, [*self.unit_id, "run"], "left_semi").select(*self.columns)
 
     def quarantine(self) -> DataFrame:
         """What was rejected the last time that its unit was offered."""
         return self._view("quarantine")
 
-    def _current(self, part: str, runs: Sequence[int]) -> DataFrame:
+    def _current(self, part: str, runs: Sequence[int], days: Days = None) -> DataFrame:
         if part == "units" or len(runs) <= 1:
-            return self._latest(part, runs, self.key)
-        content, ledger = self._read(part, runs), self._read("units", runs)
+            return self._latest(part, runs, self.key, days)
+        content, ledger = self._read(part, runs, days), self._read("units", runs, days)
         attempt = [*self.unit_id, "run"]
         if part == "rows":
             replaced = _ranked(ledger, self.key, ["run"]).where("_rank > 1")

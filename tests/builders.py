@@ -125,6 +125,14 @@ def zipped(members):
     return archive.getvalue()
 
 
+def spoil(folder, pattern):
+    """Deliberately corrupt stored files, so that a job which still reads them fails."""
+    paths = list(Path(folder).glob(pattern))
+    assert paths
+    for path in paths:
+        path.write_bytes(b"not Parquet any more")
+
+
 def write_files(folder, files):
     for name, content in files.items():
         path = Path(folder, name)

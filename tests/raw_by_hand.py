@@ -25,7 +25,11 @@ def _text_field(name, token):
         return None
     if not re.fullmatch(r"[-+.eE0-9]+", token):
         raise ValueError(token)
-    return float(token) if name[:3] in ("tow", "cph", "rng") else int(token)
+    if name[:3] in ("tow", "cph", "rng"):
+        return float(token)
+    if not -(2**31) <= int(token) < 2**31:
+        raise ValueError(f"{token} is no 32-bit integer")
+    return int(token)
 
 
 def _text_records(data):

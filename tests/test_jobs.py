@@ -17,14 +17,15 @@ from tests.builders import (
     frame,
     recording,
     series,
+    spoil,
     v325_record,
     write_files,
     zipped,
 )
 
 
-def records(n, **fields):
-    return b"".join(v325_record(i / 10, cph1=1e8 + 50 * i, **fields) for i in range(n))
+def records(n, start=0, **fields):
+    return b"".join(v325_record(start + i / 10, cph1=1e8 + 50 * i, **fields) for i in range(n))
 
 
 def outcomes(report):
@@ -98,6 +99,44 @@ def test_the_main_job_takes_raw_and_level0_files_alike(spark, tmp_path):
     assert dicts(report.table.rows(), "prn", "minbin") == rows
 
 
+def test_a_rerun_replaces_a_recording_whatever_file_now_holds_it(spark, tmp_path):
+    inputs, output = tmp_path / "in", str(tmp_path / "out")
+    versions = [
+        ("a_v325.bin.zip", zipped({"a_v325.bin": records(3)}), ["G05"]),
+        ("a_v325.bin", records(3, svid=6), ["G06"]),
+        ("a_v325.bin", b"", []),
+    ]
+    for name, content, satellites in versions:
+        convert(spark, write_files(inputs, {name: content}), output, "*", overwrite=True)
+        assert column(process(spark, str(inputs), output).table.rows(), "prn") == satellites
+
+
+def test_jobs_read_nothing_of_the_archive_but_the_files_they_are_given(spark, tmp_path):
+    archive = {f"{day}_v325.bin": records(3, start=86400 * day, svid=day) for day in range(1, 6)}
+    inputs, output = write_files(tmp_path / "in", archive), str(tmp_path / "out")
+    convert(spark, inputs, output, "*")
+    spoil(output, "lvl0/rows/*/day=2025-03-0[4-7]/*.parquet")
+
+    write_files(inputs, {"new_v325.bin": records(3, start=86400 * 5, svid=9)})
+    report = process(spark, inputs, output, ["1_v325.bin", "new_v325.bin"])
+    assert column(report.table.rows(), "prn", "prn") == ["G01", "G09"]
+    table = delivered_table(spark, f"{output}/delivered")
+    delivered = report.written.selectExpr("file_id", "path", "timestamp_seconds(0) AS arrived_at")
+    merge_deliveries(table, delivered, level0_table(spark, output))
+    assert column(table.rows(), "prn", "prn") == ["G01", "G09"]
+
+
+def test_scattered_ids_still_prune_a_foreign_table(spark, tmp_path):
+    ids = [-(2**62), 5, 2**62]
+    rows = [row for n in ids for row in recording(series([1.0]), file_id=n)]
+    frame(spark, "observations", rows).write.partitionBy("file_id").parquet(f"{tmp_path}/records")
+    observations = spark.read.parquet(f"{tmp_path}/records")
+    spoil(tmp_path, "records/file_id=5/*.parquet")
+    table = delivered_table(spark, f"{tmp_path}/out")
+    merge_deliveries(table, frame(spark, "recordings", map(delivery, ids[::2])), observations)
+    assert column(table.rows(), "file_id", "file_id") == ids[::2]
+
+
 def test_products_of_two_band_data_report_dropped_records(spark, tmp_path):
     rows = recording(series([None, 2.0, 3.0], fs=2), series([1.0] * 4, cons=5))
     two_bands = frame(spark, "observations", rows).drop("snr3", "cph3", "rng3", "lon", "lat")

@@ -1,18 +1,16 @@
-"""Reading the commercial receivers' CSV logs."""
+"""Loading the commercial receivers' CSV logs."""
 
+from collections import defaultdict
+
+import pyarrow.parquet as pq
 import pytest
 
-from skyripple.jobs.logs import ingest_logs
+from skyripple.cli import main
+from skyripple.jobs.logs import load_logs, log_report, log_table
 from skyripple.plans import sql
-from skyripple.sources.logs import (
-    MINUTE_LOG,
-    SIGNAL_LOG,
-    read_collected,
-    read_log_lines,
-    split_lines,
-)
-from skyripple.sources.tables import read_table
-from tests.builders import at, column, dicts, frame, write_files
+from skyripple.session import PIECE_BYTES
+from skyripple.sources.logs import MINUTE_LOG, SIGNAL_LOG
+from tests.builders import at, column, dicts, write_files
 from tests.comparison import assert_same_rows, run_sql
 
 # A made-up signal log, with deliberately garbled lines.
@@ -35,43 +33,52 @@ def test_the_minute_log_declares_all_its_fields():
     ("table", "log_format", "statement"),
     [("ismr_lines", MINUTE_LOG, "ismr_ingest"), ("signal_lines", SIGNAL_LOG, "signal_log_ingest")],
 )
-def test_ingested_lines_match_their_statement(
-    spark, data_dir, tmp_path, table, log_format, statement
-):
-    lines = read_table(spark, data_dir, table)
-    stored = ingest_logs(split_lines(lines, log_format), log_format, str(tmp_path))
+def test_typed_lines_match_their_statement(spark, data_dir, tmp_path, table, log_format, statement):
+    lines = pq.read_table(f"{data_dir}/{table}.parquet").sort_by("line_no")
+    logs = defaultdict(bytes)
+    for row in lines.to_pylist():
+        name = f"station_id={row.get('station_id')}/log_id={row['log_id']}{log_format.ending}"
+        logs[name] += f"{row['line']}\n".encode()
+    assert load_logs(spark, write_files(tmp_path / "in", logs), str(tmp_path)) == len(logs)
+    stored = log_table(spark, str(tmp_path), log_format)
     assert_same_rows(stored.rows().toArrow(), run_sql(sql.statement(statement), data_dir))
-    assert stored.rows().count() + stored.quarantine().count() == lines.count()
+    assert stored.rows().count() + stored.quarantine().count() == len(lines)
 
 
 def test_dirty_fields_cost_a_value_and_dirty_times_cost_the_line(spark, tmp_path):
-    text = "\n".join(f"7,{n},{line}" for n, line in enumerate(SIGNAL_LINES))
-    folder = write_files(tmp_path / "in", {"a.csv": text.encode()})
-    fields = read_collected(spark, folder, SIGNAL_LOG)
-    table = ingest_logs(fields, SIGNAL_LOG, str(tmp_path / "out"))
+    logs = {"log_id=7.csv": "\n".join(SIGNAL_LINES).encode(), "log_id=7.ismr": b"", "a.txt": b"?"}
+    main(["load-logs", write_files(tmp_path / "in", logs), str(tmp_path)])
+    table = log_table(spark, str(tmp_path), SIGNAL_LOG)
     assert [tuple(row.values())[1:] for row in dicts(table.rows(), "line_no")] == [
         (2, at(1.05), 2356, 1.05, " G01 ", "GPS_L1CA", 0.0, None, 45.0),
         (5, at(1.1), 2356, 1.1, '"G02', None, None, None, None),
     ]
-    reasons = column(table.quarantine(), "reason", "line_no")
+    reasons = column(table.quarantine().where("path = 'log_id=7.csv'"), "reason", "line_no")
     assert reasons == ["header", "header", "bad_tow", "bad_tow", "bad_wn"]
+    assert [tuple(row.values()) for row in dicts(log_report(spark, str(tmp_path)), "kind")] == [
+        ("ismr", 7, 0, 0, 0, 0, 0, None, None),
+        ("signal", 7, 7, 2, 3, 0, 2, at(1.05), at(1.1)),
+    ]
 
 
 def test_a_loaded_log_is_reused_unless_a_redo_is_asked_for(spark, tmp_path):
     def load(pr, redo=False):
-        line = {"log_id": 1, "line_no": 2, "line": f"1,2356,,,,{pr}"}
-        fields = split_lines(frame(spark, "signal_lines", [line]), SIGNAL_LOG)
-        return column(ingest_logs(fields, SIGNAL_LOG, str(tmp_path), redo).rows(), "pr")
+        folder = write_files(tmp_path / "in", {"rx é/a.csv": b"\n\n1,2356,,,,%d\n" % pr})
+        n_loaded = load_logs(spark, folder, str(tmp_path), redo=redo)
+        return n_loaded, column(log_table(spark, str(tmp_path), SIGNAL_LOG).rows(), "pr")
 
-    assert [load(1), load(2), load(3, redo=True)] == [[1], [1], [3]]
+    assert [load(1), load(2), load(3, redo=True)] == [(1, [1]), (0, [1]), (1, [3])]
 
 
-def test_lines_are_numbered_across_file_splits(spark, tmp_path):
-    lines = [f"line {n}" if n % 7 else "" for n in range(500)]
-    logs = {f"station_id={site}/a.ismr": "\r\n".join(lines).encode() for site in (101, 102)}
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    rows = dicts(read_log_lines(session, write_files(tmp_path, logs)), "station_id", "line_no")
-    assert [(row["station_id"], row["line_no"], row["line"]) for row in rows] == [
-        (site, n, line) for site in (101, 102) for n, line in enumerate(lines)
+def test_lines_are_numbered_across_pieces(spark, tmp_path, set_limit):
+    set_limit(PIECE_BYTES, 192)
+    # Every seventh line is blank, and some are longer than several pieces.
+    lines = [f"2356,{' ' * 600 * (n % 50 == 1)}{60 + n},1" if n % 7 else "" for n in range(498)]
+    content = "".join(f"{line}\r\n" for line in lines).encode()
+    folder = write_files(tmp_path / "in", {f"station_id={n}/a.ismr": content for n in (101, 102)})
+    load_logs(spark, folder, str(tmp_path))
+    rows = dicts(log_table(spark, str(tmp_path), MINUTE_LOG).rows(), "station_id", "line_no")
+    assert [(row["station_id"], row["line_no"], row["datetime"]) for row in rows] == [
+        (site, n, at(n)) for site in (101, 102) for n in range(498) if n % 7
     ]
+    assert column(log_report(spark, str(tmp_path)), "n_lines") == [498, 498]

@@ -6,7 +6,7 @@ import pytest
 
 from skyripple.operators.products import minute_products
 from skyripple.plans.catalog import all_queries
-from skyripple.plans.phase import read_chain
+from skyripple.sources.tables import read_table
 
 QUERIES = all_queries()
 
@@ -33,15 +33,23 @@ def test_s4_reads_only_its_columns_and_filters_at_the_scan(spark, data_dir, plan
 
 
 def test_level3_crosses_into_python_once_and_never_sorts_to_aggregate(spark, data_dir, plan_of):
-    plan = plan_of(minute_products(read_chain(spark, data_dir)))
-    assert operators(plan, "FlatMapGroupsInArrow") == 1
+    plan = plan_of(minute_products(read_table(spark, data_dir, "observations")).rows)
+    assert operators(plan, "Scan parquet") == operators(plan, "FlatMapGroupsInArrow") == 1
     assert operators(plan, "SortAggregate") == 0
     assert plan.count("REPARTITION_BY") == 2
 
 
 @pytest.mark.parametrize(
     "name",
-    ["s4_by_minute", "phase_detrend", "bin_median_slip_repair", "tec_leveled_arcs", "jump_removal"],
+    [
+        "s4_by_minute",
+        "phase_detrend",
+        "bin_median_slip_repair",
+        "tec_leveled_arcs",
+        "tec_slip_repair_tecu",
+        "jump_removal",
+        "regular_grid",
+    ],
 )
 def test_all_steps_share_one_shuffle(spark, data_dir, plan_of, name):
     assert operators(plan_of(QUERIES[name](spark, data_dir)), "Exchange") == 1

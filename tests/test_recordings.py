@@ -2,7 +2,7 @@
 
 import pytest
 
-from skyripple.jobs.convert import validate
+from skyripple.jobs.convert import quarantined, validate
 from skyripple.session import PIECE_BYTES, checkpoint
 from skyripple.sources.files import find_files, with_file_ids
 from skyripple.sources.layouts import VERSIONS
@@ -49,6 +49,10 @@ UPLOADS = {
         zipped({"crc_v324.bin": V324}).replace(b" 2.9 ", b" 2.8 "),
         "bad_archive",
     ),
+    "rx 2/extra_crc_v325.bin.zip": (
+        zipped({"extra_crc_v325.bin": V325, "notes.txt": "sound"}).replace(b"sound", b"wrong"),
+        "bad_archive",
+    ),
     "rx 2/cut_v999.bin.zip": (b"PK", "bad_archive"),
     "rx3/text_v324.bin": (V324, "ok"),
     "rx3/spaced_v324.bin": (
@@ -56,6 +60,8 @@ UPLOADS = {
         + b"2356 3.5 ? 0 5 -91 -1 4 \n2356 4e0 ? 0 +5 1 2",
         "ok",
     ),
+    "rx3/ten_digits_v324.bin": (v324_line(1, elev=-(2**31), azim=2**31 - 1).encode(), "ok"),
+    "rx3/overflow_v324.bin": (v324_line(1, azim=2**31).encode(), "bad_content"),
     "rx3/blank_v324.bin": (b" \n\r\n", "bad_content"),
     "rx3/late_garble_v324.bin": (V324 + b"\n" + v324_line(9, cph1="1d").encode(), "bad_content"),
     "rx3/fraction_v324.bin": (v324_line(1, svid=5.5).encode(), "bad_content"),
@@ -88,10 +94,16 @@ def test_every_upload_gets_its_verdict_and_rejects_are_stored(spark, folder, cat
     verdicts = dicts(validate(spark, folder, str(tmp_path), catalog=catalog), "file_id")
     assert [row["status"] for row in verdicts] == [status for _, status in UPLOADS.values()]
     assert verdicts == [verdict for verdict, _ in BY_HAND]
-    stored = {row["path"]: row["reason"] for row in dicts(spark.read.parquet(f"{tmp_path}/rows"))}
+    stored = {row["path"]: row["reason"] for row in dicts(quarantined(spark, str(tmp_path)))}
     assert stored == {path: status for path, (_, status) in UPLOADS.items() if status != "ok"}
 
 
+def test_a_repaired_upload_leaves_the_quarantine(spark, tmp_path):
+    for content, reasons in ((b"cut", ["bad_archive"]), (zipped({"a_v325.bin": V325}), [])):
+        validate(spark, write_files(tmp_path / "in", {"a_v325.bin.zip": content}), str(tmp_path))
+        assert column(quarantined(spark, str(tmp_path)), "reason") == reasons
+
+
 @pytest.mark.parametrize("piece_bytes", [PIECE_BYTES.default, 192])
 def test_records_are_the_same_however_files_are_cut(spark, folder, catalog, set_limit, piece_bytes):
     set_limit(PIECE_BYTES, piece_bytes)
