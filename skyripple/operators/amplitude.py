@@ -30,18 +30,22 @@ def power_moments(over: str = "") -> list[Column]:
     ]
 
 
-def with_s4(moments: DataFrame) -> DataFrame:
-    """Replace the mean and variance from `power_moments` by plain and noise-corrected S4."""
-    indices = {
+def s4_columns() -> dict[str, Column]:
+    """Plain and noise-corrected S4 of each band, from `power_moments`."""
+    return {
         f"{name}_{band}": index(f"power_mean_{band}", f"power_var_{band}")
         for name, index in (("s4", s4), ("s4_corrected", s4_corrected))
         for band in BANDS
     }
-    return moments.withColumns(indices).drop(*per_band("power_mean_", "power_var_"))
+
+
+def with_s4(moments: DataFrame) -> DataFrame:
+    """Replace the mean and variance from `power_moments` by `s4_columns`."""
+    return moments.withColumns(s4_columns()).drop(*per_band("power_mean_", "power_var_"))
 
 
 def s4_of_samples(samples: DataFrame, *others: Column) -> DataFrame:
-    """S4 and any `others` aggregates per file, satellite and minute; also works on streams."""
+    """S4 and any `others` aggregates per file, satellite and minute."""
     return with_s4(with_power(samples).groupBy(*MINUTE_KEY).agg(*power_moments(), *others))
 
 

@@ -1,4 +1,5 @@
 """Structured Streaming jobs. Each keeps its table and its progress under one folder.
 
-Field stations upload days late, so by default no row is ever dropped for being late.
+Field stations upload days late, so no row is ever dropped for being late. What a job has to
+remember of the past lies in tables partitioned by day, and a batch reads only the days it touches.
 """

@@ -15,10 +15,12 @@ Trigger = Mapping[str, object]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 # Every batch adds a run to its table; this many are merged at a time.
 RUNS_PER_MERGE = 16
+# A backlog is worked off in batches of about this size, in the order in which its files arrived.
+BATCH_BYTES = 128 * 2**20
 
 
 def read_feed(
-    spark: SparkSession, folder: str, table: str, max_bytes_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: str, max_bytes_per_batch: int | None = BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream in the schema of the named table."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
@@ -47,6 +49,21 @@ def keep_updated(
     return _writer(stream, table.root, trigger).outputMode(mode).foreachBatch(handle).start()
 
 
+def keep_merging(
+    table: RunTable, stream: DataFrame, merge: Callable[[DataFrame, str], object], trigger: Trigger
+) -> StreamingQuery:
+    """`keep_updated` for batches that add up, and so must not be merged twice.
+
+    `merge` commits each batch under the label it is given; one that comes again is passed over.
+    """
+
+    def merge_once(batch: DataFrame, batch_id: int) -> None:
+        if not table.has_run(label := f"batch{batch_id}"):
+            merge(batch, label)
+
+    return keep_updated(table, stream, merge_once, trigger)
+
+
 def keep_appending(root: str, stream: DataFrame, trigger: Trigger) -> StreamingQuery:
     """Append the stream's rows, exactly once, to the table that `appended_rows` reads."""
     writer = _writer(stream, root, trigger).format("parquet").options(**PARQUET_OPTIONS)

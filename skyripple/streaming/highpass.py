@@ -28,7 +28,7 @@ def start_highpass(
     """Append `dphi` for each line that is later than all before it of its log and signal.
 
     Each log must arrive in line order. A signal's state is nine numbers however long it runs; a
-    task holds one batch's lines of it, so bound the batches with `read_feed` when catching up.
+    task holds one batch's lines of it, and `read_feed` bounds the batches.
     """
     detrend = detrending_filter(fs)
     at_rest = (np.iinfo(np.int64).min, 0, 0.0, [0.0] * 2 * detrend.n_modes)

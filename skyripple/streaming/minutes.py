@@ -7,49 +7,62 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyripple.functions.indices import DISTURBED_S4
+from skyripple.functions.times import utc_date
 from skyripple.operators.compare import LINK_MINUTE, clean_exports
 from skyripple.operators.minutes import COMPARABLE, HIGH_ELEVATION, clean_minutes
-from skyripple.sources.store import KeyedTable
-from skyripple.streaming.feeds import (
-    UNTIL_CAUGHT_UP,
-    Trigger,
-    appended_rows,
-    keep_appending,
-    keep_updated,
-)
-
-_MATCH_SCHEMA = """
-    file_id bigint, minbin timestamp, prn string, ref_phi double, station_id bigint,
-    sig_phi_l1 double"""
+from skyripple.session import checkpoint
+from skyripple.sources.store import DAY, GrowingTable, KeyedTable, by_day, days_of
+from skyripple.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, keep_updated
+
+_LINK_SCHEMA = f"station_id bigint, minbin timestamp, prn string, {DAY} date"
+_MATCH_PARTS = {
+    "rows": f"""file_id bigint, minbin timestamp, prn string, ref_phi double, station_id bigint,
+        sig_phi_l1 double, {DAY} date""",
+    # Both sides' distinct values so far; those of the commercial receiver have no file.
+    "seen": f"{_LINK_SCHEMA}, file_id bigint, phi double",
+}
 _STATUS_SCHEMA = """
     station_id bigint, code string, last_minute timestamp, n_satellites bigint, s4_max double,
     worst_prn string, alert boolean"""
 
 
+def match_table(spark: SparkSession, root: str) -> GrowingTable:
+    """The live table of minutes beside the commercial receiver's value."""
+    return GrowingTable(spark, root, _MATCH_PARTS)
+
+
+def _matches(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    minutes = ours.where("file_id IS NOT NULL").withColumnRenamed("phi", "sig_phi_l1")
+    exports = theirs.where("file_id IS NULL").selectExpr(*LINK_MINUTE, "phi AS ref_phi")
+    return minutes.join(exports, LINK_MINUTE)
+
+
 def start_matching(
-    root: str,
-    minutes: DataFrame,
-    exports: DataFrame,
-    max_lateness: str | None = None,
-    trigger: Trigger = UNTIL_CAUGHT_UP,
+    table: GrowingTable, minutes: DataFrame, exports: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Append each good minute once for every distinct value that the commercial receiver gave it.
 
-    `minutes` needs a `station_id` (see `with_stations`). Either side may come first. With
-    `max_lateness` (say "7 days"), older minutes leave the state and match no more.
+    `minutes` needs a `station_id` (see `with_stations`). Either side may come first, by any length
+    of time. The table is the only state, and a batch that comes again holds nothing new.
     """
-    ours = clean_minutes(minutes).where(COMPARABLE).select(*LINK_MINUTE, "file_id", "sig_phi_l1")
+    ours = clean_minutes(minutes).where(COMPARABLE)
+    ours = ours.selectExpr(*LINK_MINUTE, "file_id", "sig_phi_l1 AS phi").dropna()
     # Adding zero makes -0.000 the same value as 0.000.
-    theirs = clean_exports(exports).selectExpr(*LINK_MINUTE, "phi60_1 + 0D AS ref_phi")
-    if max_lateness:
-        ours, theirs = (side.withWatermark("minbin", max_lateness) for side in (ours, theirs))
-    ours = ours.dropna().dropDuplicates(["file_id", "minbin", "prn"])
-    return keep_appending(root, ours.join(theirs.dropna().dropDuplicates(), LINK_MINUTE), trigger)
-
+    theirs = clean_exports(exports).selectExpr(*LINK_MINUTE, "phi60_1 + 0D AS phi").dropna()
+    value = F.struct(*LINK_MINUTE, "file_id", "phi")
+
+    def match(batch: DataFrame, _: int) -> None:
+        arrived = checkpoint(batch.distinct().withColumn(DAY, utc_date("minbin")))
+        seen = table.part("seen", days_of(arrived))
+        new = checkpoint(
+            arrived.withColumn("value", value)
+            .join(seen.select(value.alias("value")), "value", "left_anti")
+            .drop("value")
+        )
+        matches = _matches(new, seen.unionByName(new)).unionByName(_matches(seen, new))
+        table.append(rows=by_day(matches, "minbin"), seen=by_day(new, "minbin"))
 
-def matched_rows(spark: SparkSession, root: str) -> DataFrame:
-    """What `start_matching` has stored."""
-    return appended_rows(spark, root, _MATCH_SCHEMA)
+    return keep_updated(table, ours.unionByName(theirs, allowMissingColumns=True), match, trigger)
 
 
 def status_table(spark: SparkSession, root: str) -> KeyedTable:

@@ -6,49 +6,62 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyripple.functions.gnss import per_band
-from skyripple.functions.times import floor_time
-from skyripple.operators.amplitude import s4_of_samples
+from skyripple.functions.gnss import BANDS, per_band
+from skyripple.functions.indices import pooled_moments
+from skyripple.functions.times import floor_time, utc_date
+from skyripple.operators.amplitude import power_moments, s4_columns, with_power
 from skyripple.operators.observations import GAP_SECONDS, MINUTE_KEY, samples_of
 from skyripple.operators.skew import as_lookup
 from skyripple.session import checkpoint
-from skyripple.sources.store import KeyedTable, UnitTable
-from skyripple.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, keep_updated
+from skyripple.sources.store import DAY, KeyedTable, UnitTable, by_day, days_of
+from skyripple.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, keep_merging
+
+# The columns of `s4_by_minute`.
+S4_COLUMNS = [*MINUTE_KEY, *per_band("n_snr_", "s4_", "s4_corrected_")]
 
 _SERIES = ["file_id", "prn"]
-_SERIES_SCHEMA = "file_id bigint, prn string"
+_SERIES_DAY_SCHEMA = f"file_id bigint, prn string, {DAY} date"
+_POWER_MOMENTS = {"n": "n_snr_", "mean": "power_mean_", "variance": "power_var_"}
 
 
 def s4_table(spark: SparkSession, root: str) -> KeyedTable:
-    """The live table of `s4_by_minute`."""
-    columns = [_SERIES_SCHEMA, "minbin timestamp"]
+    """The live table of `S4_COLUMNS`, with the moments of power that later samples merge into."""
+    decimals = per_band("s4_", "s4_corrected_", "power_mean_", "power_var_")
+    columns = [_SERIES_DAY_SCHEMA, "minbin timestamp"]
     columns += [f"{name} bigint" for name in per_band("n_snr_")]
-    columns += [f"{name} double" for name in per_band("s4_", "s4_corrected_")]
+    columns += [f"{name} double" for name in decimals]
     return KeyedTable(spark, root, ", ".join(columns), MINUTE_KEY)
 
 
+def _pool_minutes(parts: DataFrame) -> DataFrame:
+    pooled = (
+        pooled_moments(*per_band(*_POWER_MOMENTS.values(), bands=(band,))).alias(f"band{band}")
+        for band in BANDS
+    )
+    fields = (f"band{b}.{key} AS {stem}{b}" for key, stem in _POWER_MOMENTS.items() for b in BANDS)
+    return parts.groupBy(*MINUTE_KEY).agg(*pooled).selectExpr(*MINUTE_KEY, *fields)
+
+
 def start_s4(
-    table: KeyedTable,
-    observations: DataFrame,
-    max_lateness: str | None = None,
-    trigger: Trigger = UNTIL_CAUGHT_UP,
+    table: KeyedTable, observations: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Upsert the minutes that each batch changes. The state is a few moments per minute.
+    """Merge each batch into the minutes that it touches. The table is the only state."""
 
-    With `max_lateness` (say "7 days"), older minutes leave the state and take no more samples.
-    """
-    samples = samples_of(observations)
-    if max_lateness:
-        samples = samples.withWatermark("minbin", max_lateness)
-    changes = s4_of_samples(samples)
-    return keep_updated(table, changes, lambda rows, _: table.upsert(rows), trigger, mode="update")
+    def merge(batch: DataFrame, label: str) -> None:
+        new = with_power(samples_of(batch)).groupBy(*MINUTE_KEY).agg(*power_moments())
+        new = checkpoint(new.withColumn(DAY, utc_date("minbin")))
+        stored = table.rows(days_of(new)).join(new, MINUTE_KEY, "left_semi").select(new.columns)
+        minutes = _pool_minutes(new.union(stored)).withColumns(s4_columns())
+        table.upsert(by_day(minutes, "minbin", *MINUTE_KEY), label)
+
+    return keep_merging(table, observations, merge, trigger)
 
 
 def arcs_table(spark: SparkSession, root: str) -> UnitTable:
-    """The live table of unbroken runs of band-1 phase tracking."""
+    """The live table of unbroken runs of band-1 phase tracking, cut at midnight."""
     arc = "arc_start timestamp, arc_end timestamp, n_samples bigint, min_snr1 int"
-    schema = f"{_SERIES_SCHEMA}, {arc}"
-    return UnitTable(spark, root, schema, _SERIES_SCHEMA, unit_id=_SERIES)
+    schema = f"{_SERIES_DAY_SCHEMA}, {arc}"
+    return UnitTable(spark, root, schema, _SERIES_DAY_SCHEMA, unit_id=[*_SERIES, DAY])
 
 
 def _fuse(arcs: DataFrame, *group: str) -> DataFrame:
@@ -86,19 +99,21 @@ def _arcs_by_hour(observations: DataFrame) -> DataFrame:
 def start_arcs(
     table: UnitTable, observations: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Fuse each batch's arcs with the stored ones of the same series.
+    """Fuse each batch's arcs with the stored ones of the same series and day.
 
     The table is the only state, so a sample that comes months late can still join two arcs.
     """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch{batch_id}"
-        # Sample counts add up, so a batch that comes again must not be merged again.
-        if table.has_run(label):
-            return
-        new = checkpoint(_arcs_by_hour(batch))
-        touched = new.select(*_SERIES).distinct()
-        stored = table.rows().join(as_lookup(touched), _SERIES, "left_semi")
-        table.replace(touched, _fuse_touching(new.unionByName(stored)), label=label)
-
-    return keep_updated(table, observations, merge, trigger)
+    def merge(batch: DataFrame, label: str) -> None:
+        new = checkpoint(_arcs_by_hour(batch).withColumn(DAY, utc_date("arc_start")))
+        touched = new.select(*table.unit_id).distinct()
+        stored = table.rows(days_of(new)).join(as_lookup(touched), table.unit_id, "left_semi")
+        fused = _fuse_touching(new.unionByName(stored), DAY)
+        table.replace(touched, by_day(fused, "arc_start", *_SERIES), label=label)
+
+    return keep_merging(table, observations, merge, trigger)
+
+
+def whole_arcs(table: UnitTable) -> DataFrame:
+    """The arcs of an `arcs_table`, joined where they run through midnight."""
+    return _fuse_touching(table.rows())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyripple.jobs.convert import convert_files
-from skyripple.jobs.deliveries import deliveries_of, merge_deliveries
+from skyripple.jobs.deliveries import Level0, deliveries_of, merge_deliveries
 from skyripple.operators.phase import STANDARD, PhaseSettings
+from skyripple.session import checkpoint
 from skyripple.sources.files import find_files, qualify, with_file_ids
 from skyripple.sources.store import UnitTable
 from skyripple.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, keep_updated
@@ -18,16 +20,10 @@ from skyripple.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, keep_updated
 _FILE_SOURCE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def start_conversion(
-    table: UnitTable,
-    upload_root: str,
-    catalog: DataFrame | None = None,
-    trigger: Trigger = UNTIL_CAUGHT_UP,
+def _start_conversion(
+    table: UnitTable, upload_root: str, catalog: DataFrame | None
 ) -> StreamingQuery:
-    """Watch a folder and convert each file that is moved into it, once, into a level-0 table.
-
-    The stream carries only names and sizes; the conversion reads the content piece by piece.
-    """
+    """The stream carries only names and sizes; the conversion reads the content piece by piece."""
     root = qualify(table.spark, upload_root)
     arrivals = (
         table.spark.readStream.format("binaryFile")
@@ -45,31 +41,45 @@ def start_conversion(
     def convert(files: DataFrame, _: int) -> None:
         convert_files(with_file_ids(files, catalog), table)
 
-    return keep_updated(table, arrivals, convert, trigger)
+    return keep_updated(table, arrivals, convert, UNTIL_CAUGHT_UP)
 
 
-def sweep_uploads(table: UnitTable, upload_root: str, catalog: DataFrame | None = None) -> None:
-    """While the stream is stopped, settle the uploads that it never shows, such as empty ones."""
-    seen = table.units().select("path").union(table.quarantine().select("path"))
-    unseen = find_files(table.spark, upload_root).join(seen, "path", "left_anti")
-    convert_files(with_file_ids(unseen, catalog), table)
+def watch_uploads(
+    table: UnitTable,
+    upload_root: str,
+    catalog: DataFrame | None = None,
+    pause_seconds: float | None = None,
+) -> None:
+    """Convert each file that has been moved into a folder, once, into a level-0 table.
+
+    Returns when it has caught up, unless `pause_seconds` says how soon to look again. Spark's file
+    stream never shows an empty or a hidden file, so each pass settles those itself.
+    """
+    while True:
+        _start_conversion(table, upload_root, catalog).awaitTermination()
+        seen = table.units().select("path").union(table.quarantine().select("path"))
+        unseen = find_files(table.spark, upload_root).join(seen, "path", "left_anti")
+        convert_files(with_file_ids(unseen, catalog), table)
+        if pause_seconds is None:
+            return
+        time.sleep(pause_seconds)
 
 
 def start_level3(
     table: UnitTable,
     notices: DataFrame,
-    read_observations: Callable[[], DataFrame],
+    level0: Callable[[], Level0],
     settings: PhaseSettings = STANDARD,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Merge level-3 products into a `delivered_table` as deliveries are announced.
 
     `notices` is a stream of recordings rows, each sent once its level-0 records are stored, so a
-    batch never holds part of a recording. `read_observations` gives those records afresh.
+    batch never holds part of a recording. `level0` gives their table afresh for each batch.
     """
 
     def merge(announced: DataFrame, _: int) -> None:
-        observations = read_observations()
-        merge_deliveries(table, deliveries_of(observations, announced), observations, settings)
+        records = level0()
+        merge_deliveries(table, checkpoint(deliveries_of(records, announced)), records, settings)
 
     return keep_updated(table, notices, merge, trigger)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from skyripple.jobs.convert import level0_table, upload_report
+from skyripple.jobs.convert import convert, level0_table, upload_report
 from skyripple.jobs.deliveries import delivered_table
 from skyripple.operators.stations import with_stations
 from skyripple.plans import sql
@@ -20,6 +20,7 @@ from tests.builders import (
     minute,
     recording,
     series,
+    spoil,
     station,
     track,
     v325_record,
@@ -59,33 +60,47 @@ def test_s4_takes_in_late_samples(spark, tmp_path):
     for batch in (rows[100:] + rows[:100:2], rows[1:100:2]):
         inbox.receive(batch)
         samples.start_s4(table, inbox.stream).awaitTermination()
-        assert_same_rows(table.rows().toArrow(), run_sql(sql.statement("s4_by_minute"), tmp_path))
+        stored = table.rows().select(*samples.S4_COLUMNS).toArrow()
+        assert_same_rows(stored, run_sql(sql.statement("s4_by_minute"), tmp_path))
 
 
-def test_a_limit_on_lateness_closes_old_minutes(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path, "observations")
-    table = samples.s4_table(spark, f"{tmp_path}/out")
-    for _ in range(2):
-        inbox.receive(recording(series([1.0]), series([1.0], start=7200)))
-        samples.start_s4(table, inbox.stream, max_lateness="1 hour").awaitTermination()
-    assert column(table.rows(), "n_snr_1", "minbin") == [1, 2]
+@pytest.mark.parametrize(
+    ("open_table", "start", "count"),
+    [
+        (samples.s4_table, samples.start_s4, "n_snr_1"),
+        (samples.arcs_table, samples.start_arcs, "n_samples"),
+    ],
+)
+def test_a_batch_keeps_no_state_and_reads_only_its_own_days(
+    spark, tmp_path, open_table, start, count
+):
+    inbox, table = Inbox(spark, tmp_path, "observations"), open_table(spark, f"{tmp_path}/out")
+    inbox.receive(recording(*(series([1.0], start=86400 * day) for day in (0, 1, 100))))
+    start(table, inbox.stream).awaitTermination()
+    spoil(tmp_path, "out/*/*/day=2025-*[30]/*.parquet")
+    inbox.receive(recording(series([1.0])))
+    query = start(table, inbox.stream)
+    query.awaitTermination()
+    assert not query.lastProgress.stateOperators
+    assert column(table.rows(["day=2025-03-02"]), count) == [2]
 
 
 def test_a_late_sample_joins_arcs_and_a_replayed_batch_adds_nothing(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "observations")
     table = samples.arcs_table(spark, f"{tmp_path}/out")
-    seconds = [3597, 3597, 3599, 3603, 3605.000001, 3601]
+    seconds = [-3, -3, -1, 3, 5.000001, 1]
     rows = recording(series([1.0], svid=9), *(series([1.0], start=second) for second in seconds))
     for batch, n_samples in ((rows[:-1], [3, 1, 1, 1]), (rows[-1:], [5, 1, 1])):
         inbox.receive(batch)
         samples.start_arcs(table, inbox.stream).awaitTermination()
-        assert column(table.rows(), "n_samples", "prn", "arc_start") == n_samples
+        assert column(samples.whole_arcs(table), "n_samples", "prn", "arc_start") == n_samples
 
     # As if the job had stopped after storing the last batch but before noting that.
     for note in ("1", ".1.crc"):
         (tmp_path / "out/progress/commits" / note).unlink()
     samples.start_arcs(table, inbox.stream).awaitTermination()
-    assert_same_rows(table.rows().toArrow(), run_sql(sql.statement("tracking_arcs"), tmp_path))
+    stored = samples.whole_arcs(table).toArrow()
+    assert_same_rows(stored, run_sql(sql.statement("tracking_arcs"), tmp_path))
 
 
 def test_the_filter_keeps_its_memory_across_restarts(spark, tmp_path):
@@ -101,29 +116,32 @@ def test_the_filter_keeps_its_memory_across_restarts(spark, tmp_path):
     assert_same_rows(stored, run_sql(sql.statement("live_highpass"), tmp_path))
 
 
-@pytest.mark.parametrize("max_lateness", [None, "1 day"])
-def test_matches_ignore_copies_but_not_revisions(spark, tmp_path, minute_feed, max_lateness):
+def test_matches_ignore_copies_but_not_revisions(spark, tmp_path, minute_feed):
     (ours, stream), theirs = minute_feed, Inbox(spark, tmp_path, "ref_minutes")
+    table = minutes.match_table(spark, f"{tmp_path}/out")
 
     def export(n, text):
         return {"station_id": 101, "minbin": at(minutes=n), "prn": "G01", "phi60_1": text}
 
     batches = [
         (
-            [minute(n=0), minute(n=0), minute(n=2, cycleslips=10)],
+            [minute(n=0), minute(n=0), minute(n=2, cycleslips=10), minute(n=1440 * 100)],
             [export(1, "0.20"), export(2, "0.3")],
         ),
         (
-            [minute(n=1), minute(n=0)],
+            [minute(n=1), minute(n=0), minute(n=3)],
             [export(0, "0.1"), export(0, "nan"), export(1, " 2e-1"), export(1, "0.25")],
         ),
+        ([minute(n=1)], [export(1, "0.25")]),
     ]
     for minute_rows, export_rows in batches:
         ours.receive(minute_rows)
         theirs.receive(export_rows)
-        query = minutes.start_matching(f"{tmp_path}/out", stream, theirs.stream, max_lateness)
+        query = minutes.start_matching(table, stream, theirs.stream)
         query.awaitTermination()
-    matches = minutes.matched_rows(spark, f"{tmp_path}/out")
+        assert not query.lastProgress.stateOperators
+        spoil(tmp_path, "out/seen/*/day=2025-06-10/*.parquet")
+    matches = table.rows().drop("day")
     assert column(matches, "ref_phi", "ref_phi") == [0.1, 0.2, 0.25]
     assert_same_rows(matches.toArrow(), run_sql(sql.statement("minute_matches"), tmp_path))
 
@@ -151,8 +169,7 @@ def test_uploads_are_converted_once_as_they_arrive(spark, tmp_path):
         {"rx é/a_v325.bin.zip": zipped({"a_v325.bin": content}), "rx é/c_v325.bin": b""},
     ]
     for batch in batches:
-        uploads.start_conversion(table, write_files(folder, batch)).awaitTermination()
-    uploads.sweep_uploads(table, str(folder))
+        uploads.watch_uploads(table, write_files(folder, batch))
     assert [tuple(row.values())[2:] for row in dicts(upload_report(table), "path")] == [
         ("ok", 2, 2, at(1), at(2)),
         ("ok", 2, 2, at(1), at(2)),
@@ -170,3 +187,15 @@ def test_an_older_delivery_that_is_announced_late_changes_nothing(spark, tmp_pat
         inbox.receive(batch)
         uploads.start_level3(table, inbox.stream, lambda: observations).awaitTermination()
     assert column(table.rows(), "prn") == ["G02"]
+
+
+def test_an_announced_delivery_reads_only_its_own_records(spark, tmp_path):
+    files = {f"{day}_v325.bin": v325_record(86400 * day, svid=day) for day in (1, 2, 3)}
+    converted = convert(spark, write_files(tmp_path / "in", files), str(tmp_path), "*")
+    announced = [row | {"arrived_at": at()} for row in dicts(converted, "path")[::2]]
+    spoil(tmp_path, "lvl0/rows/*/day=2025-03-04/*.parquet")
+    inbox, table = Inbox(spark, tmp_path, "recordings"), delivered_table(spark, f"{tmp_path}/out")
+    inbox.receive(announced)
+    level0 = level0_table(spark, str(tmp_path))
+    uploads.start_level3(table, inbox.stream, lambda: level0).awaitTermination()
+    assert column(table.rows(), "prn", "prn") == ["G01", "G03"]
