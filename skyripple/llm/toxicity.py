@@ -111,7 +111,7 @@ class Chance:
 def _evidence() -> Column:
     """The log of one plus minus the log chance of r significant passages of total surprise T.
 
-    That chance is exp(-T) T ** (r - 1) / (r! (r - 1)!). It is not allowed to outweigh the best one.
+    That chance is exp(-T) T ** (r - 1) / (r! (r - 1)!). The best passage alone sets a floor.
     """
     total = "aggregate(passages.surprise, 0D, (sum, surprise) -> sum + surprise)"
     orders = "aggregate(sequence(2, size(passages)), 0D, (sum, r) -> sum + ln(r) + ln(r - 1))"
@@ -141,14 +141,13 @@ class ToxicityModel:
         )
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_per_label: int) -> DataFrame:
+def _examples(docs: DataFrame, labelled: DataFrame, max_per_label: int) -> DataFrame:
     """`text`, `label` and `fold` of a sample in which a family of copies has one member."""
 
     def smallest_shingle(texts: pa.Array) -> pa.Array:
         return pa.array(Similarity().shingle_sets(texts).reduce(np.minimum))
 
     texts = docs.select("doc_id", "text")
-    labelled = labels.selectExpr("doc_id", "int(boolean(toxic)) AS label").dropna()
     chosen = (
         texts.join(as_lookup(sample_per_label(labelled, max_per_label)), "doc_id")
         .select("doc_id", "label", over_texts(smallest_shingle, "long").alias("family"))
@@ -202,6 +201,13 @@ def _fit_logistic(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, floa
             return max(float(weights[0]), 0.0), float(weights[1])
 
 
+def _sampling_bias(labelled: DataFrame, max_per_label: int) -> float:
+    """How much bounding both labels' examples has raised the log-odds of toxicity."""
+    sizes = labelled.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
+    clean, toxic = (max(size, max_per_label) for size in sizes)
+    return float(np.log(clean / toxic))
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_per_label: int = 50_000, max_forms: int = 500_000
 ) -> ToxicityModel:
@@ -212,7 +218,8 @@ def fit_toxicity(
     so that one much-copied text does not taint its ordinary words. Without toxic examples, no text
     is toxic.
     """
-    examples = _examples(docs, labels, max_per_label)
+    labelled = labels.selectExpr("doc_id", "int(boolean(toxic)) AS label").dropna()
+    examples = _examples(docs, labelled, max_per_label)
     lexicon, without_fold = _fit_lexicons(examples, max_forms)
 
     def scan_unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,6 +232,6 @@ def fit_toxicity(
     scans = checkpoint(examples.mapInArrow(scan_unseen, f"{_SCAN}, label int"))
     chance = Chance.fit(scans.where("label = 0"))
     rated = scans.withColumn("passages", chance.significant()).select(_evidence(), "label")
-    return ToxicityModel(
-        lexicon, chance, *_fit_logistic(*(column.to_numpy() for column in rated.toArrow().columns))
-    )
+    slope, intercept = _fit_logistic(*(column.to_numpy() for column in rated.toArrow().columns))
+    intercept -= _sampling_bias(labelled, max_per_label)
+    return ToxicityModel(lexicon, chance, slope, intercept)
