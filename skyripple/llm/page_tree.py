@@ -45,6 +45,8 @@ _FURNITURE_NAMES = set(
     "cookies footer header masthead menu nav navbar navigation newsletter notice pagination popup "
     "promo related share sidebar social sponsor sponsored subscribe".split()
 )
+# A class such as `has-sidebar` or `tag-cookies` describes an element instead of naming it.
+_DESCRIPTION = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _BEYOND_UNICODE = re.compile(r"&#\d{100,};?")
@@ -58,7 +60,8 @@ class Element:
     label: str
     marking: int = UNMARKED
     in_content: bool = False
-    has_heading: bool = False
+    # Whether it holds a main heading, or the first element that is declared to be content.
+    has_start: bool = False
     # The labels of its children in order, a run of equal ones counting once.
     style: list[str] = field(default_factory=list)
     labels_seen: Counter = field(default_factory=Counter)
@@ -90,7 +93,7 @@ class PageTree(HTMLParser):
         super().__init__()
         self.elements, self.blocks = [Element(-1, "")], []
         self._open, self._open_tags = [_Open("", 0, 0, False)], Counter()
-        self._pieces, self._linked = [], 0
+        self._pieces, self._linked, self._n_contents = [], 0, 0
         self.feed(_BEYOND_UNICODE.sub("�", html))
         self.close()
         while len(self._open) > 1:
@@ -116,12 +119,13 @@ class PageTree(HTMLParser):
             self.handle_data(" ")
         elif is_block:
             self._end_implied(tag)
-        if tag in _VOID:
+        if tag in _VOID or tag in ("html", "body"):
             return
         named = {name: value or "" for name, value in attrs}
         _, element, block, unread = self._open[-1]
         unread = unread or tag in _UNREAD or bool(named and self._is_hidden(named))
-        if not unread and (is_block or "class" in named or "id" in named):
+        is_named = ("class" in named or "id" in named) and not self._open_tags["pre"]
+        if not unread and (is_block or is_named):
             element = self._enter(element, tag, named, is_block)
         self._open.append(_Open(tag, element, len(self._open) if is_block else block, unread))
         self._open_tags[tag] += 1
@@ -157,8 +161,8 @@ class PageTree(HTMLParser):
     def _enter(self, at: int, tag: str, named: dict[str, str], is_block: bool) -> int:
         """The element that takes the text of a new tag: its parent's, or one of its own."""
         parent = self.elements[at]
-        names = _NAME_PART.findall(f"{named.get('class', '')} {named.get('id', '')}")
-        names = {name.lower() for name in names}
+        given = _DESCRIPTION.sub("", f"{named.get('class', '')} {named.get('id', '')}")
+        names = {name.lower() for name in _NAME_PART.findall(given)}
         roles = {tag, named.get("role", "").lower()}
         furniture = roles & _FURNITURE_ROLES | names & _FURNITURE_NAMES
         if parent.in_content:
@@ -168,25 +172,27 @@ class PageTree(HTMLParser):
         label = ".".join([tag, *sorted(names)])
         if parent.style[-1:] != [label]:
             parent.style.append(label)
-        parent.has_heading |= tag in ("h1", "main")
+        is_content = bool(roles & _CONTENT_ROLES)
+        self._n_contents += is_content
+        parent.has_start |= tag in ("h1", "main") or (is_content and self._n_contents == 1)
         if tag in _FLOW and not (furniture or "class" in named):
             return at
         self._end_block()
         parent.labels_seen[label] += 1
-        marking = FURNITURE if furniture else CONTENT if roles & _CONTENT_ROLES else UNMARKED
+        marking = FURNITURE if furniture else CONTENT if is_content else UNMARKED
         place = f"{label}:{parent.labels_seen[label]}"
         self.elements.append(Element(at, place, marking, parent.in_content or marking == CONTENT))
         return len(self.elements) - 1
 
     def _unmark_wrappers(self) -> None:
-        """What holds the main heading and most of the text is no furniture, whatever its name."""
+        """What holds the article's start and most of the text is no furniture, however named."""
         sizes = [0] * len(self.elements)
         for block in self.blocks:
             sizes[block.element] += block.plain
         total = sum(sizes)
         for at in range(len(self.elements) - 1, 0, -1):
             element = self.elements[at]
-            if element.marking == FURNITURE and element.has_heading and 2 * sizes[at] > total:
+            if element.marking == FURNITURE and element.has_start and 2 * sizes[at] > total:
                 element.marking = UNMARKED
             sizes[element.parent] += sizes[at]
-            self.elements[element.parent].has_heading |= element.has_heading
+            self.elements[element.parent].has_start |= element.has_start

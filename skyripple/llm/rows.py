@@ -46,10 +46,11 @@ def attach(rows: DataFrame, results: DataFrame, key: Column | None = None) -> Da
     return with_fields(joined, F.col(found)).drop(own, found)
 
 
-def without_repeats(rows: DataFrame, key: Column | str) -> DataFrame:
-    """One row per key. Every task drops its own repeats first, so a hot key stays small."""
+def without_repeats(rows: DataFrame, key: Column | str, order: Column | None = None) -> DataFrame:
+    """One row per key, the first by `order`. Tasks drop their own repeats before any shuffle."""
     number = unused_name(rows, "_number")
-    numbered = rows.withColumn(number, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    window = Window.partitionBy(key).orderBy(key if order is None else order)
+    numbered = rows.withColumn(number, F.row_number().over(window))
     return numbered.where(F.col(number) == 1).drop(number)
 
 

@@ -12,7 +12,7 @@ so what a page's markup declares, and its share of link text, weigh on the impor
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import xxhash
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyripple.llm.page_tree import CONTENT, FURNITURE, PageTree
+from skyripple.llm.rows import without_repeats
 from skyripple.llm.texts import text_slices
 from skyripple.operators.skew import as_lookup, broadcast_if_small
 from skyripple.session import checkpoint, new_work_folder
@@ -33,7 +34,7 @@ _PRIOR_PAGES = 4
 _OUTSIDE_ARTICLE = 0.25
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)"
 
-_NODE = {"path": pa.int64(), "style": pa.int64(), "parent": pa.int32(), "marking": pa.int32()}
+_NODE = {"path": pa.int64(), "style": pa.int64(), "parent": pa.int32(), "weight": pa.float32()}
 _BLOCK = {"node": pa.int32(), "hash": pa.int64(), "size": pa.int32(), "plain": pa.int32()}
 _PARSED = pa.schema(
     {
@@ -43,6 +44,8 @@ _PARSED = pa.schema(
         "blocks": pa.list_(pa.struct(_BLOCK)),
         # The blocks' texts, one per line.
         "lines": pa.string(),
+        # Equal for the pages of a site that differ at most in what they declare to be furniture.
+        "copy_key": pa.int64(),
     }
 )
 
@@ -51,17 +54,32 @@ def _hash(text: str, seed: int = 0) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1
 
 
-def _describe(host: str, html: str) -> tuple[list, list, str]:
-    """A page's nodes, blocks and lines. A page without a host is a site of its own."""
+def _declared_weights(nodes: Iterable[tuple[int, int]], with_text: Iterable[int]) -> list[float]:
+    """How much the markup lets each node's text count, given each node's parent and marking."""
+    markings = []
+    for parent, marking in nodes:
+        markings.append(max(marking, markings[parent]) if markings else marking)
+    has_article = any(markings[node] == CONTENT for node in with_text)
+    weights = {CONTENT: 1.0, FURNITURE: 0.0}
+    return [weights.get(marking, _OUTSIDE_ARTICLE if has_article else 1.0) for marking in markings]
+
+
+def _describe(host: str, html: str) -> tuple[list, list, str, int]:
+    """A page's nodes, blocks, lines and copy key. A page without a host is a site of its own."""
     page, paths = PageTree(html), []
     for element in page.elements:
         paths.append(_hash(element.label, paths[element.parent]) if paths else _hash(host or html))
+    weights = _declared_weights(
+        ((element.parent, element.marking) for element in page.elements),
+        (block.element for block in page.blocks),
+    )
     nodes = [
-        (path, _hash(" ".join(element.style)), element.parent, element.marking)
-        for path, element in zip(paths, page.elements)
+        (path, _hash(" ".join(element.style)), element.parent, weight)
+        for path, element, weight in zip(paths, page.elements, weights)
     ]
     blocks = [(element, _hash(text), len(text), plain) for element, text, plain in page.blocks]
-    return nodes, blocks, "\n".join(block.text for block in page.blocks)
+    content = str([value for node, value, *_ in blocks if weights[node] == 1])
+    return nodes, blocks, "\n".join(block.text for block in page.blocks), _hash(content, paths[0])
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -87,17 +105,20 @@ def site_style_trees(parsed: DataFrame) -> DataFrame:
     """Per node of every site (`path`): its `pages`, and `presentation` and `content` importance.
 
     Both lie between 0 and 1, being entropies to the base of the node's number of pages. A block
-    that c pages hold has the entropy log c, and blocks weigh by their length.
+    that c pages hold has the entropy log c, and blocks weigh by their length. Copies of a page
+    count once, so that a much-copied article does not pass for a template.
     """
+    structure = parsed.select("copy_key", "nodes", "blocks")
+    pages = checkpoint(without_repeats(structure, "copy_key", F.xxhash64("nodes", "blocks")))
     styles = (
-        parsed.selectExpr("inline(nodes)")
+        pages.selectExpr("inline(nodes)")
         .groupBy("path", "style")
         .count()
         .groupBy("path")
         .agg(F.sum("count").alias("pages"), F.expr("sum(count * ln(count)) AS sameness"))
     )
     contents = (
-        parsed.selectExpr("inline(transform(blocks, b -> struct(nodes[b.node].path AS path, b)))")
+        pages.selectExpr("inline(transform(blocks, b -> struct(nodes[b.node].path AS path, b)))")
         .groupBy("path", "b.hash")
         .agg(F.count("*").alias("count"), F.sum("b.size").alias("size"))
         .groupBy("path")
@@ -117,7 +138,8 @@ def _with_importance(parsed: DataFrame, trees: DataFrame) -> DataFrame:
     places = pages.select("layout", F.posexplode("nodes.path").alias("place", "path")).distinct()
     layouts = checkpoint(
         checkpoint(places)
-        .join(as_lookup(trees), "path")
+        .join(as_lookup(trees), "path", "left")
+        .fillna(1.0, ["presentation", "content"])
         .groupBy("layout")
         .agg(F.expr("sort_array(collect_list(struct(place, presentation, content))) AS importance"))
     )
@@ -125,16 +147,6 @@ def _with_importance(parsed: DataFrame, trees: DataFrame) -> DataFrame:
     return pages.join(broadcast_if_small(layouts, n_places), "layout")
 
 
-def _declared_weights(nodes: list[dict], sizes: list[int]) -> list[float]:
-    """How much the markup lets each node's text count."""
-    markings = []
-    for node in nodes:
-        markings.append(max(node["marking"], markings[node["parent"]] if markings else 0))
-    has_article = any(size and marking == CONTENT for size, marking in zip(sizes, markings))
-    weights = {CONTENT: 1.0, FURNITURE: 0.0}
-    return [weights.get(marking, _OUTSIDE_ARTICLE if has_article else 1.0) for marking in markings]
-
-
 def _kept_nodes(page: dict, threshold: float) -> list[bool]:
     """Whether the text that lies directly in each of a page's nodes stays."""
     nodes, importance = page["nodes"], page["importance"]
@@ -142,7 +154,7 @@ def _kept_nodes(page: dict, threshold: float) -> list[bool]:
     for block in page["blocks"]:
         sizes[block["node"]] += block["size"]
         plain[block["node"]] += block["plain"]
-    weights = _declared_weights(nodes, sizes)
+    weights = [node["weight"] for node in nodes]
 
     def blend(at: int, below: float) -> float:
         return (1 - _ATTENUATION) * importance[at]["presentation"] + _ATTENUATION * below
@@ -175,7 +187,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     A branch goes if it is less than `threshold` times as important as the page's best node.
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by an empty line. A page that is null, or has nothing but furniture, has an empty text.
-    Repeated rows each count as a page of their site. Other columns are not returned.
+    Repeated rows get the same text. Other columns are not returned.
     """
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

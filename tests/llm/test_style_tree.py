@@ -1,6 +1,7 @@
 """Main-text extraction. The pages are made up for the tests, the broken ones deliberately so."""
 
 import html
+import math
 import re
 
 import pytest
@@ -23,10 +24,12 @@ LONE_PAGES = {
     f"<main>x</main><div id=readerComments><article>{prose(1, 500)}</article></div>": "x",
     f"<article>x</article><div>{prose(2, 500)}</div><form><label>q</label></form>": "x",
     "<form><div class=has-sidebar><h1>Title</h1><p>Body<div class=sidebar>s</div>": "Title\n\nBody",
+    "<body class=menu-open><div class=left-sidebar><article class=tag-cookies>Recipe": "Recipe",
+    "<pre>x = 1 <span class=comment># why</span></pre>": "x = 1 # why",
     "<p class=ad>buy<p>one<span hidden>no</span> two<ul><li>i<li>j</ul>": "one two\n\ni\n\nj",
     "<div><a href=/>Home</a> <a>Blog</a></div><div>See <a>this</a> page</div>": "See this page",
     "<nav>only furniture</nav><footer>here</footer>": "",
-    "</div>a <![x b <": "a <![x b <",
+    "</div>a <![x b> < c": "a < c",
     "<div>" * 5000 + "deep": "deep",
     "": "",
 }
@@ -51,8 +54,7 @@ def unmarked_page(n):
 def test_markup_alone_serves_pages_without_a_site(spark):
     pages = pages_of(spark, [(None, page) for page in [*LONE_PAGES, None]])
     texts = column(extract_main_text(with_clashes(pages)), "text", "page_id")
-    for text, expected in zip(texts, [*LONE_PAGES.values(), ""], strict=True):
-        assert text == expected or "<![" in expected and text.startswith("a")
+    assert texts == [*LONE_PAGES.values(), ""]
 
 
 @pytest.mark.parametrize("broadcast", [True, False])
@@ -68,17 +70,21 @@ def test_entropy_alone_finds_the_article_of_a_site(spark, oversized, broadcast):
 
 
 def test_importance_is_entropy_to_the_base_of_the_page_count(spark):
-    bodies = ["<p>same</p>", "<p>same</p>", "<h2>same</h2>", "<h2>same</h2>"]
-    (root,) = dicts(site_style_trees(parse_pages(pages_of(spark, [("//a", b) for b in bodies]))))
+    bodies = [f"<{tag}>same</{tag}>own{n}" for n, tag in enumerate(["p", "p", "h2", "h2"])]
+    pages = pages_of(spark, [("//a.test", body) for body in bodies * 2])
+    (root,) = dicts(site_style_trees(parse_pages(pages)))
     assert (root["pages"], root["presentation"]) == (4, pytest.approx(0.5))
-    assert root["content"] == pytest.approx(1 / 3)
+    # Half of the text is on all four pages, and four more pages are imagined.
+    assert root["content"] == pytest.approx(1 - math.log(4, 8) / 2)
 
 
 def test_copies_and_repeated_rows_keep_their_article(spark):
     text = prose("long", 50_000)
-    page = {"page_id": None, "url": "http://a.test/", "html": f"<nav>n</nav><div>{text}</div>"}
-    extracted = extract_main_text(frame(spark, SCHEMAS["pages"], [page] * 12))
-    assert tuples(extracted, "page_id", "text") == [(None, text)] * 12
+    page = {"page_id": None, "url": "http://a.test/", "html": f"<div>{text}<ul><li>item</div>"}
+    copies = [page | {"html": f"<nav>{n % 6}</nav>{page['html']}"} for n in range(12)]
+    others = [page | {"page_id": n, "html": f"<div>{prose(n, 60_000)}</div>"} for n in range(3)]
+    extracted = extract_main_text(frame(spark, SCHEMAS["pages"], copies + others))
+    assert tuples(extracted.where("page_id IS NULL"), "text") == [(f"{text}\n\nitem",)] * 12
 
 
 @settings(deadline=None)
