@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
+    "labels": "doc_id bigint, toxic int",
+    "benchmark": "item_id string, text string",
     "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "embeddings": "vec_id bigint, embedding array<double>",
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, without any columns beyond the declared ones."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The declared columns of `<data_dir>/<name>.parquet`, which may store them in other types."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet").to(StructType.fromDDL(SCHEMAS[name]))

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyripple.llm.decontamination import find_contamination, winnow
-from skyripple.llm.tables import SCHEMAS
 from tests.builders import column, frame
 from tests.llm.builders import (
     ASCII_LOWER,
@@ -48,7 +47,8 @@ def by_all_windows(rows, items):
 
 
 def check(spark, rows, items, **settings):
-    benchmark = frame(spark, SCHEMAS["benchmark"], [{"item_id": n, "text": t} for n, t in items])
+    item_rows = [{"item_id": item_id, "text": text} for item_id, text in items]
+    benchmark = frame(spark, "item_id long, text string", item_rows)
     docs = with_clashes(documents(spark, rows))
     found = tuples(find_contamination(docs, with_clashes(benchmark), **settings), *RESULT)
     assert found == tuples(list(by_all_windows(rows, items)), *RESULT)

@@ -78,7 +78,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     texts[21] += f" {prose('exam', 12)}"
     labels = [{"doc_id": n, "toxic": int(n % 10 == 0)} for n in range(250)]
     write_parquet(tmp_path / "labels.parquet", SCHEMAS["labels"], labels)
-    items = [{"item_id": 1, "text": prose("exam", 30)}]
+    items = [{"item_id": "q1", "text": prose("exam", 30)}]
     write_parquet(tmp_path / "benchmark.parquet", SCHEMAS["benchmark"], items)
     rows = numbered(texts, source=lambda n: f"s{n % 6}") + odd_documents()
     docs = with_clashes(documents(spark, rows))
