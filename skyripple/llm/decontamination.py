@@ -19,7 +19,7 @@ from skyripple.operators.skew import as_lookup, broadcast_if_small
 from skyripple.session import checkpoint
 
 # Words are runs of ASCII letters and digits and of any characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[a-z0-9\x80-\x{10FFFF}]+"
 # A mark is a k-gram's hash with its position in the low bits; no Spark array of words is longer.
 _POSITION_BITS = 27
 _POSITION_MASK = 2**_POSITION_BITS - 1
@@ -37,20 +37,32 @@ def _words() -> Column:
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
-def _sliding(values: Column, width: int, each: Callable[[Column, Column], Column]) -> Column:
-    """`each(run, position)` for every run of `width` consecutive values."""
+def _run_starts(values: Column, width: int) -> Column:
+    """The position of every run of `width` consecutive values."""
     last = F.size(values) - width
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array())
-    return F.transform(starts, lambda start: each(F.slice(values, start + 1, width), start))
+    return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array())
+
+
+def _sliding(values: Column, width: int, each: Callable[[list[Column], Column], Column]) -> Column:
+    """`each(run, position)` for every run of `width` values, without building an array per run."""
+
+    def over(bound: Column) -> Column:
+        def at(start: Column) -> Column:
+            return each([F.get(bound, start + n if n else start) for n in range(width)], start)
+
+        return F.transform(_run_starts(bound, width), at)
+
+    return _let(values, over)
+
+
+def _mark(gram: list[Column], start: Column) -> Column:
+    return F.shiftleft(F.xxhash64(*gram), _POSITION_BITS).bitwiseOR(start)
 
 
 def winnow(words: Column, k: int, w: int) -> Column:
     """The marks of the k-grams whose hash is the smallest of `w` in a row; ties go left."""
-    marks = _sliding(
-        words, k, lambda gram, start: F.shiftleft(F.xxhash64(gram), _POSITION_BITS).bitwiseOR(start)
-    )
-    minima = _let(marks, lambda bound: _sliding(bound, w, lambda run, _start: F.array_min(run)))
-    return F.array_distinct(minima)
+    marks = _sliding(F.transform(words, lambda word: F.xxhash64(word)), k, _mark)
+    return F.array_distinct(_sliding(marks, w, lambda run, _: F.least(*run))) if w > 1 else marks
 
 
 def _fingerprint(mark: Column) -> Column:
@@ -75,7 +87,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The distinct pairs of `item_id` and `window`, an array of words."""
 
     def windows(words: Column) -> Column:
-        runs = _sliding(words, window, lambda run, _start: run)
+        runs = F.transform(_run_starts(words, window), lambda at: F.slice(words, at + 1, window))
         return F.when(F.size(words).between(1, window), F.array(words)).otherwise(runs)
 
     item_id = F.col("item_id").cast("string")
