@@ -39,7 +39,7 @@ def occurrence_by_dip_and_hour(
             "station_id", "s4", "sig_phi_l1",
         )
     )
-    links, median = prepare_medians(links, group, ["s4", "sig_phi_l1"])
+    links, median = prepare_medians(checkpoint(links), group, ["s4", "sig_phi_l1"])
     return links.groupBy(*group).agg(
         F.count("*").alias("n_minutes"),
         F.count_distinct("station_id").alias("n_stations"),
@@ -78,7 +78,7 @@ def scintillation_events(
         .groupBy("station_id", "prn", "minbin")
         .agg(F.max("s4").alias("level"))
     )
-    return per_series(levels, Series(("station_id", "prn"), ("minbin",)), events)
+    return per_series(checkpoint(levels), Series(("station_id", "prn"), ("minbin",)), events)
 
 
 def strongest_minutes(

@@ -53,6 +53,7 @@ def scintillation_map(
     points = with_cells(locate(links, recordings)).withColumn(
         "window_start", floor_time("minbin", window_seconds)
     )
+    points = checkpoint(points.select(*cell, "file_id", "s4", "sig_phi_l1"))
     points, median = prepare_medians(points, cell, ["sig_phi_l1"])
     return points.groupBy(*cell).agg(
         F.count("*").alias("n_minutes"),

@@ -12,9 +12,9 @@ import pyarrow as pa
 # Rounding differs between two correct implementations wherever phases near 1e9 are summed or
 # filtered. These are the absolute errors allowed for such columns, on top of a relative 1e-6.
 FILTERED_COLUMNS = {
-    r"detrended.*|dphi|ref_phase|repaired|sigma_phi_\d|sigma_new|sigphi_1|sig_phi_l1": 1e-3,
+    r"detrended.*|dphi|ref_phase|raw|repaired|.*sigma_phi_\d|sigma_new|sigphi_1|sig_phi_l1": 1e-3,
     r"clock_term|r2|tec|vtec|roti|max_abs_rate|max_value|rmse.*|slope|intercept": 1e-6,
-    r"s4|s4_\d|s4_corrected_\d": 1e-7,
+    r"s4|(mean_)?s4_\d|s4_corrected_\d": 1e-7,
     r"tec1\d": 2e13,
     r"tec_(cph|rng)1\d": 1e11,
     r"ptec": 0.05,
