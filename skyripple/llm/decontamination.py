@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyripple.llm.rows import attach, row_key, without_repeats
+from skyripple.llm.rows import attach, drop_listed, row_key, without_repeats
 from skyripple.operators.skew import as_lookup, broadcast_if_small
 from skyripple.session import checkpoint
 
@@ -167,22 +167,17 @@ def _merge_spans(spans: Column) -> Column:
     return _let(F.sort_array(F.array_distinct(covered)), runs)
 
 
-def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, k: int = 6
-) -> DataFrame:
-    """Mark the words of each document that lie in an occurrence of a benchmark window.
-
-    `benchmark` has an `item_id` and a `text`. A window is any `window` consecutive words of an
-    item, or a whole item that has fewer. A-Z compare in lower case and ASCII punctuation is
-    ignored. `k` only trades the number of fingerprints against chance matches.
-
-    Adds `n_words`, `n_hit`, `hit_spans` (word positions from 0, end excluded), `items` (the ids
-    of the items found, as sorted strings) and `contaminated`. A null text has no words. An item
-    without an id marks words but is not listed; repeated items count once.
-    """
+def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, k: int) -> DataFrame:
+    """The results per `row_key`."""
+    if window < 1 or k < 1:
+        raise ValueError("window and k must be positive")
     item_windows = checkpoint(_item_windows(benchmark, window))
-    n_pairs, lengths = item_windows.agg(F.count("*"), F.collect_set(F.size("window"))).first()
-    windows = as_lookup(_window_fingerprints(item_windows, lengths, k))
+    # The broadcast limit counts narrow rows, so a window weighs by its words and their length.
+    bulk, lengths = item_windows.selectExpr(
+        "coalesce(sum(size(window) / 2 + octet_length(array_join(window, '')) / 32), 0)",
+        "collect_set(size(window))",
+    ).first()
+    windows = broadcast_if_small(checkpoint(_window_fingerprints(item_windows, lengths, k)), bulk)
     fingerprints = as_lookup(windows.select("fingerprint").distinct())
     seeds = checkpoint(_seeds(docs, fingerprints, _schemes(lengths, k)))
     hits = checkpoint(_extend(docs, seeds, windows, window))
@@ -190,11 +185,11 @@ def find_contamination(
     items = (
         hits.select("row_key", "window")
         .distinct()
-        .join(broadcast_if_small(item_windows, n_pairs), "window")
+        .join(broadcast_if_small(item_windows, bulk), "window")
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_set("item_id")).alias("items"))
     )
-    results = (
+    return (
         seeds.join(spans, "row_key", "left")
         .join(items, "row_key", "left")
         .withColumn("hit_spans", _merge_spans(F.coalesce("spans", F.array())))
@@ -207,4 +202,26 @@ def find_contamination(
             "spans IS NOT NULL AS contaminated",
         )
     )
-    return attach(docs, results)
+
+
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, k: int = 6
+) -> DataFrame:
+    """Mark the words of each document that lie in an occurrence of a benchmark window.
+
+    `benchmark` has an `item_id` and a `text`. A window is any `window` consecutive words of an
+    item, or a whole item that has fewer. A-Z compare in lower case and ASCII punctuation is
+    ignored. `k` only trades the number of fingerprints against chance matches.
+
+    Adds `n_words`, `n_hit`, `hit_spans` (word positions from 0, end excluded), `items` (the ids
+    of the items found, as sorted strings) and `contaminated`. A null text has no words. An item
+    without an id marks words but is not listed; repeated items count once.
+    """
+    return attach(docs, _overlaps(docs, benchmark, window, k))
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, k: int = 6
+) -> DataFrame:
+    """The rows in which `find_contamination` finds nothing, unchanged."""
+    return drop_listed(docs, _overlaps(docs, benchmark, window, k).where("contaminated"))

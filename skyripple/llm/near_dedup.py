@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from skyripple.llm.lsh_forest import Forest
 from skyripple.llm.prefix_filter import PrefixIndex
-from skyripple.llm.rows import ROW_KEY, attach, row_key, without_repeats
+from skyripple.llm.rows import ROW_KEY, attach, drop_listed, keep_listed, row_key, without_repeats
 from skyripple.llm.shingles import Similarity
 from skyripple.llm.texts import matrix_column, text_slices
 from skyripple.operators.components import connected_components, with_component
@@ -95,6 +95,20 @@ def _connect(
     return _components(known.unionByName(similarity.confirm(bridges, texts)))
 
 
+def _groups(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
+    """The results per `row_key`, with the `count` of its rows."""
+    sketches = _sketch(docs, similarity, forest)
+    originals = sketches.where("doc_id = original AND n_shingles > 0")
+    components = _connect(originals, docs, similarity, forest)
+    results = with_component(sketches, components, "original").selectExpr(
+        "row_key",
+        "n_shingles",
+        "original_component AS component_id",
+        "original_component <=> doc_id AS kept",
+    )
+    return results.groupBy(*results.columns).count()
+
+
 def find_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()
 ) -> DataFrame:
@@ -108,13 +122,16 @@ def find_near_duplicates(
     either; it has no component and is kept. Rows with one id are one document, which has the links
     of all their texts.
     """
-    sketches = _sketch(docs, similarity, forest)
-    originals = sketches.where("doc_id = original AND n_shingles > 0")
-    components = _connect(originals, docs, similarity, forest)
-    results = with_component(sketches, components, "original").selectExpr(
-        "row_key",
-        "n_shingles",
-        "original_component AS component_id",
-        "original_component <=> doc_id AS kept",
-    )
-    return attach(docs, results.dropDuplicates(["row_key"]))
+    return attach(docs, _groups(docs, similarity, forest).drop("count"))
+
+
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()
+) -> DataFrame:
+    """The rows that `find_near_duplicates` keeps, unchanged, and a repeated one only once."""
+    groups = _groups(docs, similarity, forest)
+    affected = checkpoint(groups.where("NOT kept OR count > 1"))
+    others, repeated = drop_listed(docs, affected), affected.where("kept")
+    if repeated.isEmpty():
+        return others
+    return others.union(without_repeats(keep_listed(docs, repeated), row_key()))

@@ -46,6 +46,22 @@ def attach(rows: DataFrame, results: DataFrame, key: Column | None = None) -> Da
     return with_fields(joined, F.col(found)).drop(own, found)
 
 
+def _filter_by_keys(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    own = unused_name(rows, "_key")
+    keys = as_lookup(listed.select(F.col("row_key").alias(own)))
+    return rows.withColumn(own, row_key()).join(keys, own, how).drop(own)
+
+
+def keep_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows whose `row_key` is listed. While the list is short, no text is shuffled."""
+    return _filter_by_keys(rows, listed, "left_semi")
+
+
+def drop_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows whose `row_key` is not listed."""
+    return _filter_by_keys(rows, listed, "left_anti")
+
+
 def without_repeats(rows: DataFrame, key: Column | str, order: Column | None = None) -> DataFrame:
     """One row per key, the first by `order`. Tasks drop their own repeats before any shuffle."""
     number = unused_name(rows, "_number")
