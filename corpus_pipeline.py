@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyripple.llm.decontamination import find_contamination
+from skyripple.llm.decontamination import drop_contaminated
 from skyripple.llm.line_dedup import remove_boilerplate
 from skyripple.llm.mixing import apply_mix, cyclic_weights, plan_mix
-from skyripple.llm.near_dedup import find_near_duplicates
+from skyripple.llm.near_dedup import drop_near_duplicates
 from skyripple.llm.queries import SOURCE_WEIGHTS, TOXIC_FROM, in_fold
-from skyripple.llm.rows import row_key, without_repeats
 from skyripple.llm.tables import read_table
 from skyripple.llm.toxicity import fit_toxicity
 from skyripple.session import new_work_folder
@@ -52,19 +51,17 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return _unpack(cleaned.withColumn("rest", F.col("rest").withField("n_chars", n_chars)), docs)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group, and a repeated row once.
 
     Texts without words are nobody's duplicates.
     """
-    kept = find_near_duplicates(_pack(docs)).where("kept")
-    return without_repeats(_unpack(kept, docs), row_key())
+    return drop_near_duplicates(docs)
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold benchmark text. Null and empty texts stay."""
-    checked = find_contamination(_pack(docs), read_table(spark, sf_dir, "benchmark"))
-    return _unpack(checked.where("NOT contaminated"), docs)
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,8 +74,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("toxicity", drop_toxic),
     ("line_dedup", strip_boilerplate),
-    ("near_dedup", drop_near_duplicates),
-    ("decontamination", drop_contaminated),
+    ("near_dedup", keep_one_of_each_group),
+    ("decontamination", drop_benchmark_leaks),
     ("source_mixing", mix_sources),
 ]
 
