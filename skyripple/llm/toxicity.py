@@ -188,16 +188,23 @@ def _fit_lexicons(examples: DataFrame, max_forms: int) -> tuple[Lexicon, list[Le
 
 
 def _fit_logistic(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept under a weak ridge, by steps that each lower the loss."""
+    """Slope and intercept under a weak ridge, by Newton steps that are halved until they help."""
     design, ridge = np.column_stack([evidence, np.ones(len(evidence))]), 0.1
     # With nothing to learn from, a text leans clean.
     weights = prior = np.array([0.0, -1.0])
-    step = np.linalg.inv(design.T @ design / 4 + ridge * np.eye(2))
+
+    def loss(trial: np.ndarray) -> float:
+        odds = design @ trial
+        return (np.logaddexp(0, odds) - labels * odds).sum() + ridge / 2 * sum((trial - prior) ** 2)
+
     while True:
-        errors = 1 / (1 + np.exp(-design @ weights)) - labels
-        change = step @ (design.T @ errors + ridge * (weights - prior))
-        weights = weights - change
-        if np.abs(change).max() < 1e-7:
+        chances = np.exp(-np.logaddexp(0, -design @ weights))
+        curvature = design.T * chances * (1 - chances) @ design + ridge * np.eye(2)
+        step = np.linalg.solve(curvature, design.T @ (chances - labels) + ridge * (weights - prior))
+        while loss(weights - step) > loss(weights):
+            step /= 2
+        weights = weights - step
+        if np.abs(step).max() < 1e-7:
             return max(float(weights[0]), 0.0), float(weights[1])
 
 
