@@ -11,6 +11,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -147,18 +149,21 @@ def _epoch(shards: DataFrame, size: int, idf: np.ndarray, state: np.ndarray, ftr
     """Let every shard learn from `state`, then move it by the mean of their changes."""
     shared = shards.sparkSession.sparkContext.broadcast((idf, state))
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequencies, start = shared.value
-        own, seen = start.copy(), 0
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for rows in text_slices(batches):
-            seen += len(rows)
-            for vector, label in zip(_vectors(rows["text"], frequencies), rows["label"].to_numpy()):
+            vectors = _vectors(rows["text"], shared.value[0])
+            yield from zip(rows["shard"].to_pylist(), vectors, rows["label"].to_pylist())
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, shard in groupby(examples(batches), itemgetter(0)):
+            own = shared.value[1].copy()
+            for seen, (_, vector, label) in enumerate(shard, start=1):
                 ftrl.learn(own, *vector, label)
-        change = (own - start).ravel()
-        cells = np.flatnonzero(change)
-        yield pa.record_batch({"cell": cells, "change": change[cells].astype(float) * seen / size})
+            change = (own - shared.value[1]).ravel()
+            cells = np.flatnonzero(change)
+            yield pa.record_batch({"cell": cells, "change": change[cells] * seen / size})
 
-    changes = shards.mapInArrow(learn, "cell long, change double").groupBy("cell").sum("change")
+    changes = shards.mapInArrow(learn, "cell long, change float").groupBy("cell").sum("change")
     cells, change = (column.to_numpy() for column in changes.toArrow().columns)
     state.ravel()[cells] += change
     shared.destroy()
@@ -208,11 +213,14 @@ def fit_languages(
     # A language with few examples needs them all for training.
     common = [name for name in languages if sizes[name] * _CALIBRATION_SHARE >= 1]
     calibrates = (uniform("doc_id", seed=1) < _CALIBRATION_SHARE) & F.col("label").isin(common)
+    n_shards = math.ceil(sum(sizes.values()) / ftrl.shard_examples)
     examples = checkpoint(
         without_repeats(texts.join(chosen, ["doc_id", "label"], "left_semi"), "doc_id")
-        .repartition(math.ceil(sum(sizes.values()) / ftrl.shard_examples), "doc_id")
-        .sortWithinPartitions(uniform("doc_id", seed=2))
+        .withColumn("shard", F.pmod(F.xxhash64("doc_id"), n_shards))
+        .repartitionByRange(n_shards, "shard")
+        .sortWithinPartitions("shard", uniform("doc_id", seed=2))
         .select(
+            "shard",
             "text",
             calibrates.alias("calibrates"),
             (F.array_position(F.lit(languages), F.col("label")) - 1).alias("label"),
