@@ -11,16 +11,15 @@ from typing import NamedTuple
 # What a page's own markup says an element is.
 UNMARKED, CONTENT, FURNITURE = range(3)
 
-# Elements without an end tag; without readable text; that lay a page out; and that hold its text.
+# Elements without an end tag; without readable text; that can hold a whole article; that lay a page
+# out; and that hold its text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = set(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
-_LAYOUT = set(
-    "article aside center details dialog div dl fieldset figure footer form header main menu nav "
-    "ol section table ul".split()
-)
+_CONTAINERS = set("article aside center dialog div footer form header main nav section td".split())
+_LAYOUT = _CONTAINERS - {"td"} | set("details dl fieldset figure menu ol table ul".split())
 _FLOW = set(
     "address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre summary td th "
     "tr".split()
@@ -54,12 +53,16 @@ _BEYOND_UNICODE = re.compile(r"&#\d{100,};?")
 
 @dataclass
 class Element:
-    """A node of the layout. Its `label` and its ancestors' name the same place on other pages."""
+    """A node of the layout. Its `label` and `ordinal` name its place within its parent."""
 
     parent: int
     label: str
+    ordinal: int = 1
     marking: int = UNMARKED
     in_content: bool = False
+    # Whether it is a mere part of an article: below an article element, or a paragraph or list.
+    in_article: bool = False
+    has_title: bool = False
     # Whether it holds a main heading, or the first element that is declared to be content.
     has_start: bool = False
     # The labels of its children in order, a run of equal ones counting once.
@@ -174,14 +177,23 @@ class PageTree(HTMLParser):
             parent.style.append(label)
         is_content = bool(roles & _CONTENT_ROLES)
         self._n_contents += is_content
+        parent.has_title |= tag == "h1"
         parent.has_start |= tag in ("h1", "main") or (is_content and self._n_contents == 1)
         if tag in _FLOW and not (furniture or "class" in named):
             return at
         self._end_block()
         parent.labels_seen[label] += 1
         marking = FURNITURE if furniture else CONTENT if is_content else UNMARKED
-        place = f"{label}:{parent.labels_seen[label]}"
-        self.elements.append(Element(at, place, marking, parent.in_content or marking == CONTENT))
+        self.elements.append(
+            Element(
+                at,
+                label,
+                parent.labels_seen[label],
+                marking,
+                in_content=parent.in_content or is_content,
+                in_article=bool(self._open_tags["article"]) or tag not in _CONTAINERS,
+            )
+        )
         return len(self.elements) - 1
 
     def _unmark_wrappers(self) -> None:

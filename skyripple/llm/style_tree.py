@@ -7,12 +7,12 @@ pages. Each page then loses the branches that matter much less than its best one
 
 The tree exists only as rows of an aggregation, so a host may have any number of pages. Entropy
 cannot tell reader comments or rotating adverts from an article, and a host's only page has none;
-so what a page's markup declares, and its share of link text, weigh on the importance too.
+so a page's markup, its link text and the extent of its article weigh on the importance too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
@@ -20,21 +20,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from skyripple.llm.page_tree import CONTENT, FURNITURE, PageTree
+from skyripple.llm.page_pruning import RatedPage, declared_weights
+from skyripple.llm.page_tree import PageTree
 from skyripple.llm.rows import without_repeats
 from skyripple.llm.texts import text_slices
 from skyripple.operators.skew import as_lookup, broadcast_if_small
 from skyripple.session import checkpoint, new_work_folder
 
-# The share of a node's importance that comes from below it; the rest is its own presentation.
-_ATTENUATION = 0.9
 # Imagined pages on which everything differs, so that two equal pages prove little.
 _PRIOR_PAGES = 4
-# What is left of the importance of text outside the article that a page declares.
-_OUTSIDE_ARTICLE = 0.25
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)"
 
-_NODE = {"path": pa.int64(), "style": pa.int64(), "parent": pa.int32(), "weight": pa.float32()}
+_NODE = {
+    "path": pa.int64(),
+    "style": pa.int64(),
+    "kind": pa.int64(),
+    "parent": pa.int32(),
+    "weight": pa.float32(),
+    "in_article": pa.bool_(),
+    "has_title": pa.bool_(),
+}
 _BLOCK = {"node": pa.int32(), "hash": pa.int64(), "size": pa.int32(), "plain": pa.int32()}
 _PARSED = pa.schema(
     {
@@ -54,32 +59,26 @@ def _hash(text: str, seed: int = 0) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1
 
 
-def _declared_weights(nodes: Iterable[tuple[int, int]], with_text: Iterable[int]) -> list[float]:
-    """How much the markup lets each node's text count, given each node's parent and marking."""
-    markings = []
-    for parent, marking in nodes:
-        markings.append(max(marking, markings[parent]) if markings else marking)
-    has_article = any(markings[node] == CONTENT for node in with_text)
-    weights = {CONTENT: 1.0, FURNITURE: 0.0}
-    return [weights.get(marking, _OUTSIDE_ARTICLE if has_article else 1.0) for marking in markings]
-
-
 def _describe(host: str, html: str) -> tuple[list, list, str, int]:
     """A page's nodes, blocks, lines and copy key. A page without a host is a site of its own."""
-    page, paths = PageTree(html), []
-    for element in page.elements:
-        paths.append(_hash(element.label, paths[element.parent]) if paths else _hash(host or html))
-    weights = _declared_weights(
-        ((element.parent, element.marking) for element in page.elements),
-        (block.element for block in page.blocks),
-    )
-    nodes = [
-        (path, _hash(" ".join(element.style)), element.parent, weight)
-        for path, element, weight in zip(paths, page.elements, weights)
-    ]
+    page, nodes = PageTree(html), []
+    weights, site = declared_weights(page), _hash(host or html)
+    for element, weight in zip(page.elements, weights):
+        above = nodes[element.parent]["path"] if nodes else site
+        nodes.append(
+            {
+                "path": _hash(f"{element.label}:{element.ordinal}", above),
+                "style": _hash(" ".join(element.style)),
+                "kind": _hash(element.label),
+                "parent": element.parent,
+                "weight": weight,
+                "in_article": element.in_article,
+                "has_title": element.has_title,
+            }
+        )
     blocks = [(element, _hash(text), len(text), plain) for element, text, plain in page.blocks]
     content = str([value for node, value, *_ in blocks if weights[node] == 1])
-    return nodes, blocks, "\n".join(block.text for block in page.blocks), _hash(content, paths[0])
+    return nodes, blocks, "\n".join(block.text for block in page.blocks), _hash(content, site)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -147,40 +146,6 @@ def _with_importance(parsed: DataFrame, trees: DataFrame) -> DataFrame:
     return pages.join(broadcast_if_small(layouts, n_places), "layout")
 
 
-def _kept_nodes(page: dict, threshold: float) -> list[bool]:
-    """Whether the text that lies directly in each of a page's nodes stays."""
-    nodes, importance = page["nodes"], page["importance"]
-    sizes, plain = [0] * len(nodes), [0] * len(nodes)
-    for block in page["blocks"]:
-        sizes[block["node"]] += block["size"]
-        plain[block["node"]] += block["plain"]
-    weights = [node["weight"] for node in nodes]
-
-    def blend(at: int, below: float) -> float:
-        return (1 - _ATTENUATION) * importance[at]["presentation"] + _ATTENUATION * below
-
-    own = [
-        weights[at] * blend(at, importance[at]["content"]) * plain[at] / size if size else 0.0
-        for at, size in enumerate(sizes)
-    ]
-    masses = [value * size for value, size in zip(own, sizes)]
-    best = max(range(len(nodes)), key=lambda at: (weights[at] * bool(sizes[at]), masses[at]))
-    least = threshold * own[best]
-
-    # Bottom up, a branch is as important as the text in it; the way to the best node always stays.
-    sizes = [size * bool(weight) for size, weight in zip(sizes, weights)]
-    stays, on_the_way = [True] * len(nodes), best
-    for at in range(len(nodes) - 1, 0, -1):
-        parent, composite = nodes[at]["parent"], blend(at, masses[at] / max(sizes[at], 1))
-        masses[parent] += composite * sizes[at]
-        sizes[parent] += sizes[at]
-        stays[at] = composite >= least or at == on_the_way
-        on_the_way = parent if at == on_the_way else on_the_way
-    for at in range(1, len(nodes)):
-        stays[at] &= stays[nodes[at]["parent"]]
-    return [stays[at] and weights[at] > 0 and own[at] >= least for at in range(len(nodes))]
-
-
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     """`page_id`, `url` and the main `text` of every row of `page_id`, `url` and `html`.
 
@@ -192,11 +157,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, "lines"):
-            texts = []
-            for page in rows.select(["nodes", "blocks", "importance", "lines"]).to_pylist():
-                kept, lines = _kept_nodes(page, threshold), page["lines"].split("\n")
-                blocks = zip(page["blocks"], lines)
-                texts.append("\n\n".join(line for block, line in blocks if kept[block["node"]]))
+            described = rows.select(["nodes", "blocks", "importance", "lines"]).to_pylist()
+            texts = [RatedPage(**page).main_text(threshold) for page in described]
             yield pa.record_batch({"page_id": rows["page_id"], "url": rows["url"], "text": texts})
 
     parsed = parse_pages(pages)

@@ -25,6 +25,11 @@ LONE_PAGES = {
     f"<article>x</article><div>{prose(2, 500)}</div><form><label>q</label></form>": "x",
     "<form><div class=has-sidebar><h1>Title</h1><p>Body<div class=sidebar>s</div>": "Title\n\nBody",
     "<body class=menu-open><div class=left-sidebar><article class=tag-cookies>Recipe": "Recipe",
+    "<div class=x><h1>T</h1><p>The whole story</div><div class=y>A reply": "T\n\nThe whole story",
+    "<div class=x><h1>T</h1></div><div class=y>The whole story": "T\n\nThe whole story",
+    "<section>The longer part</section><section>End</section><div>Tip": "The longer part\n\nEnd",
+    "<p>In<p class=x>a very long paragraph": "In\n\na very long paragraph",
+    "<main><article><div>The whole story</div>End</article><div>Reply": "The whole story\n\nEnd",
     "<pre>x = 1 <span class=comment># why</span></pre>": "x = 1 # why",
     "<p class=ad>buy<p>one<span hidden>no</span> two<ul><li>i<li>j</ul>": "one two\n\ni\n\nj",
     "<div><a href=/>Home</a> <a>Blog</a></div><div>See <a>this</a> page</div>": "See this page",
