@@ -1,17 +1,20 @@
 """Parquet tables that jobs can update safely without a transactional table format.
 
-A job never changes or removes a file. It writes new folders `<part>/run=<n>` and then an empty
-marker `commits/<n>.<label>`. Readers see only the runs that have a marker and let later runs win.
-So a job that stops midway leaves no trace, can simply be repeated, and costs what it adds rather
-than what the table holds. A table expects one writer at a time.
+A job never changes or removes a file. It writes new folders `<part>/run=<n>` and then the next
+marker `commits/<version>`, which names the runs that count. Readers let later runs win. So a job
+that stops midway leaves no trace, can simply be repeated, and costs what it adds rather than what
+the table holds. A table expects one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import time
 from abc import ABC, abstractmethod
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,9 +30,14 @@ PARQUET_OPTIONS = {"compression": "zstd"}
 DAY = "day"
 # The folders of some days, from `days_of`, or None for all.
 Days = Sequence[str] | None
-# A run labelled `merged-<tier>-<n>` stands for all runs from n up to itself. Its tier counts how
-# often its rows have been merged.
-_MERGED = "merged"
+
+
+class _Commit(NamedTuple):
+    version: int
+    # The label of the last run that brought new data.
+    label: str
+    # The runs that readers need, oldest first, each with how often its rows have been merged.
+    tiers: dict[int, int]
 
 
 def _ranked(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
@@ -77,13 +85,13 @@ class RunTable(ABC):
         """The current rows. With `days`, no other day's folders are even listed."""
         return self._view("rows", days)
 
-    def has_run(self, label: str) -> bool:
-        """Whether a run with this label was ever committed."""
-        return label in self._commits().values()
+    def last_label(self) -> str:
+        """The label under which the table last got new data."""
+        return self._last_commit().label
 
     def compact(self) -> None:
-        """Rewrite the table as one run. All older folders and markers may then be retired."""
-        tiers = self._live_tiers()
+        """Rewrite the table as one run. The folders of all older runs may then be retired."""
+        tiers = self._last_commit().tiers
         if len(tiers) > 1:
             self._merge(list(tiers), max(tiers.values()) + 1)
 
@@ -93,7 +101,7 @@ class RunTable(ABC):
         A table that gets many small runs thus keeps few, yet rewrites a row only once per tier.
         """
         while True:
-            newest = dict(list(self._live_tiers().items())[-fan_in:])
+            newest = dict(list(self._last_commit().tiers.items())[-fan_in:])
             if len(newest) < fan_in or len(set(newest.values())) > 1:
                 return
             self._merge(list(newest), max(newest.values()) + 1)
@@ -103,41 +111,44 @@ class RunTable(ABC):
         """The content of a part in these runs, without what later ones among them replaced."""
 
     def _merge(self, runs: Sequence[int], tier: int) -> None:
-        with self._new_run(f"{_MERGED}-{tier}-{runs[0]}") as run:
+        with self._new_run(self.last_label(), runs, tier) as run:
             for part, schema in self._schemas.items():
                 days = [DAY] if DAY in schema.names else []
                 self._write(part, run, self._current(part, runs).hint("rebalance", *days))
 
-    def _list(self, name: str) -> list[str]:
-        system, folder = hadoop_path(self.spark, f"{self.root}/{name}")
-        entries = system.listStatus(folder) if system.exists(folder) else []
-        return [entry.getPath().getName() for entry in entries]
-
-    def _commits(self) -> dict[int, str]:
-        markers = (name.split(".", 1) for name in self._list("commits"))
-        return {int(run): label for run, label in markers}
-
-    def _live_tiers(self) -> dict[int, int]:
-        """The tier of each run that readers need, oldest first."""
-        live = {}
-        for run, label in sorted(self._commits().items()):
-            tier = 0
-            if label.startswith(f"{_MERGED}-"):
-                tier, first = map(int, label.split("-")[1:])
-                live = {earlier: its_tier for earlier, its_tier in live.items() if earlier < first}
-            live[run] = tier
-        return live
+    def _last_commit(self) -> _Commit:
+        """Found by bisection, since a stream leaves too many markers to list."""
+        system, folder = hadoop_path(self.spark, f"{self.root}/commits")
+
+        def is_absent(version: int) -> bool:
+            return not system.exists(folder.suffix(f"/{version}"))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        version = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_absent) - 1
+        if not version:
+            return _Commit(0, "", {})
+        with closing(system.open(folder.suffix(f"/{version}"))) as marker:
+            label, tiers = json.loads(marker.readAllBytes())
+        return _Commit(version, label, dict(tiers))
 
     def _view(self, part: str, days: Days = None) -> DataFrame:
-        current = self._current(part, list(self._live_tiers()), days)
+        current = self._current(part, list(self._last_commit().tiers), days)
         return current.select(*self._schemas[part].names)
 
     @contextmanager
-    def _new_run(self, label: str) -> Iterator[int]:
-        run = max(time.time_ns() // 1000, max(self._commits(), default=0) + 1)
+    def _new_run(self, label: str, merged: Sequence[int] = (), tier: int = 0) -> Iterator[int]:
+        version, _, tiers = self._last_commit()
+        run = max(time.time_ns() // 1000, max(tiers, default=0) + 1)
         yield run
-        system, marker = hadoop_path(self.spark, f"{self.root}/commits/{run}.{label}")
-        system.create(marker, False).close()
+        live = [*(pair for pair in tiers.items() if pair[0] not in merged), (run, tier)]
+        system, folder = hadoop_path(self.spark, f"{self.root}/commits")
+        draft, marker = folder.suffix(f"/.{run}"), folder.suffix(f"/{version + 1}")
+        with closing(system.create(draft, False)) as file:
+            file.write(json.dumps([label, live]).encode())
+        if system.exists(marker) or not system.rename(draft, marker):
+            raise RuntimeError(f"another job has written to {self.root} meanwhile")
 
     def _write(self, part: str, run: int, rows: DataFrame) -> None:
         schema = self._schemas[part]
@@ -256,7 +267,7 @@ class UnitTable(RunTable):
 
     def rows_of(self, wanted: DataFrame) -> DataFrame:
         """The rows of the current units that match a row of `wanted`, from their folders only."""
-        units = self._latest("units", list(self._live_tiers()), self.key)
+        units = self._latest("units", list(self._last_commit().tiers), self.key)
         chosen = units.join(wanted, wanted.columns, "left_semi").where("n_rows > 0")
         chosen = as_lookup(chosen.select(*self.unit_id, "run", "folders"))
         places = chosen.select("run", F.explode_outer("folders")).distinct().collect()

@@ -58,7 +58,7 @@ def keep_merging(
     """
 
     def merge_once(batch: DataFrame, batch_id: int) -> None:
-        if not table.has_run(label := f"batch{batch_id}"):
+        if table.last_label() != (label := f"batch{batch_id}"):
             merge(batch, label)
 
     return keep_updated(table, stream, merge_once, trigger)

@@ -42,8 +42,9 @@ def test_merging_recent_runs_leaves_older_ones_alone(spark, units):
     for n in range(6):
         before = folders()
         rows = rows_of(spark, (n % 3, str(n)))
-        units.replace(rows, rows.where("value != '5'"))
+        units.replace(rows, rows.where("value != '5'"), label=f"batch{n}")
         units.merge_recent(fan_in=2)
+        assert units.last_label() == f"batch{n}"
         n_runs.append(len(folders()))
     assert n_runs == [1, 1, 2, 1, 2, 2]
     assert min(before) in folders()
@@ -67,6 +68,6 @@ def test_a_run_that_stops_after_writing_its_rows_leaves_no_trace(spark, units, t
         units.replace(new, new, new.withColumn("value", F.raise_error(F.lit("stopped"))), "second")
     assert len(list(tmp_path.glob("rows/run=*"))) == 2
     assert pairs_in(units) == [(1, "old")]
-    assert units.has_run("first") and not units.has_run("second")
+    assert units.last_label() == "first"
     units.replace(new, new)
     assert pairs_in(units) == [(1, "new")]
