@@ -61,8 +61,36 @@ def widespread_lines(
     return likely.where(is_certain).unionByName(counted).select("line_hash")
 
 
+def _occurrences(lines: DataFrame, boilerplate: DataFrame, with_first: bool) -> DataFrame:
+    """Per `row_key`, its boilerplate as `removed_lines`: each one's number, and if it is `first`.
+
+    That is so in the document with the smallest id that has the line, and only `with_first`.
+    """
+    known, is_first = as_lookup(boilerplate), F.lit(False)
+    if with_first:
+        holders = lines.join(known, "line_hash").groupBy("line_hash")
+        known = as_lookup(holders.agg(F.min("row_key.id").alias("first_id")))
+        is_first = F.expr("row_key.id <=> first_id")
+    occurrence = F.struct("line_no", is_first.alias("first"))
+    return (
+        lines.join(known, "line_hash")
+        .groupBy("row_key")
+        .agg(F.sort_array(F.collect_set(occurrence)).alias("removed_lines"))
+    )
+
+
+def _lines_at(numbers: str) -> str:
+    """SQL for the text of some lines. Their `numbers` may refer to `lines`, which is split once."""
+    picked = f"array_join(transform({numbers}, number -> lines[number]), '\n')"
+    return f"transform(array(split(text, '\n')), lines -> {picked})[0]"
+
+
 def remove_boilerplate(
-    docs: DataFrame, site: str = "source", min_sites: int = 5, precision: int = 12
+    docs: DataFrame,
+    site: str = "source",
+    min_sites: int = 5,
+    precision: int = 12,
+    spare_originals: bool = False,
 ) -> DataFrame:
     """Remove from every `text` the lines that are on at least `min_sites` different sites.
 
@@ -70,22 +98,26 @@ def remove_boilerplate(
     `removed_lines`, their numbers from 0. Blank lines stay, and so do null and empty texts, which
     have no lines. A row without a site loses boilerplate but adds no site to a line, and neither
     does a repeated row.
+
+    An article that many sites reprint is widespread too, and would vanish from the corpus. With
+    `spare_originals`, a document keeps the lines that no smaller id has, if they make up over half
+    of its bytes. It still loses other boilerplate. Rows without an id count as one last document.
     """
     lines = checkpoint(hash_lines(docs, site))
     boilerplate = widespread_lines(lines, site_sketches(lines, precision), min_sites, precision)
-    removals = (
-        lines.join(as_lookup(boilerplate), "line_hash", "left_semi")
-        .groupBy("row_key")
-        .agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
-    )
-    kept_lines = """transform(array(split(text, '\n')), lines -> transform(
-        array_except(sequence(0, size(lines) - 1), removed_lines), number -> lines[number]))[0]"""
-    return attach(docs, removals).withColumns(
-        {
-            "text": F.expr(f"IF(removed_lines IS NULL, text, array_join({kept_lines}, '\n'))"),
-            "n_lines": F.expr(
-                "IF(text != '', octet_length(text) - octet_length(replace(text, '\n')) + 1, 0)"
-            ),
-            "removed_lines": F.expr("coalesce(removed_lines, array())"),
-        }
+    own = "filter(removed_lines, line -> line.first).line_no"
+    is_original = f"size({own}) > 0 AND 2L * octet_length({_lines_at(own)}) > octet_length(text)"
+    removed = f"array_except(removed_lines.line_no, IF({is_original}, {own}, array()))"
+    rest = _lines_at("array_except(sequence(0, size(lines) - 1), removed_lines)")
+    return (
+        attach(docs, _occurrences(lines, boilerplate, spare_originals))
+        .withColumn("removed_lines", F.expr(f"coalesce({removed}, array())"))
+        .withColumns(
+            {
+                "text": F.expr(f"IF(size(removed_lines) = 0, text, {rest})"),
+                "n_lines": F.expr(
+                    "IF(text != '', octet_length(text) - octet_length(replace(text, '\n')) + 1, 0)"
+                ),
+            }
+        )
     )

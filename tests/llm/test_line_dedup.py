@@ -3,10 +3,11 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyripple.llm import line_dedup
 from tests.builders import column
-from tests.llm.builders import documents, numbered, odd_documents, tuples, with_clashes
+from tests.llm.builders import documents, numbered, odd_documents, prose, tuples, with_clashes
 
 RESULT = ("doc_id", "text", "n_lines", "removed_lines")
 
@@ -45,6 +46,30 @@ def test_rough_sketches_still_decide_exactly_at_the_threshold(spark, oversized,
     assert tuples(cleaned, *RESULT) == tuples(list(by_counting(rows, 300)), *RESULT)
 
 
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_the_first_of_many_reprints_keeps_the_article_but_no_notice(spark, oversized, shuffled):
+    if shuffled:
+        oversized(1000)
+    article, other = f"{prose('lead', 40)}\n\n{prose('body', 60)}", prose("other", 30)
+    rows = numbered([f"{other}\nnotice", *[f"{article}\nnotice"] * 4, "notice"], source=str)
+    rows += [rows[1], rows[2] | {"doc_id": None}, *odd_documents()]
+    docs = with_clashes(documents(spark, rows)).withColumns({"line": F.lit(0), "lines": F.lit(0)})
+    cleaned = line_dedup.remove_boilerplate(docs, min_sites=3, spare_originals=True)
+
+    spared = {"text": article, "removed_lines": [3]}
+    expected = [row | spared if row["doc_id"] == 1 else row for row in by_counting(rows, 3)]
+    found = tuples(cleaned, *RESULT)
+    assert found == tuples(expected, *RESULT)
+    assert (0, other, 2, [1]) in found and (2, "", 4, [0, 2, 3]) in found
+
+
+def test_an_original_is_more_than_half_widespread(spark):
+    texts = ["abcd\nxyz", "efgh\nuv", "abcd", "efgh"]
+    docs = documents(spark, numbered(texts, source=str))
+    cleaned = line_dedup.remove_boilerplate(docs, min_sites=2, spare_originals=True)
+    assert column(cleaned, "text", "doc_id") == ["xyz", "efgh\nuv", "", ""]
+
+
 def test_sketches_of_two_crawls_merge(spark):
     crawls = [documents(spark, numbered(["shared"] * 3, first, source=str)) for first in (0, 2)]
     sketches = (line_dedup.site_sketches(line_dedup.hash_lines(crawl)) for crawl in crawls)
