@@ -43,10 +43,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and the documents that held nothing else.
 
-    `n_chars` follows a text that changes. Texts that were null or blank before stay.
+    An article that many sources reprint stays in its first copy. `n_chars` follows a text that
+    changes. Texts that were null or blank before stay.
     """
     changed = F.size("removed_lines") > 0
-    cleaned = remove_boilerplate(_pack(docs)).where(~changed | F.col("text").rlike(r"\S"))
+    stripped = remove_boilerplate(_pack(docs), spare_originals=True)
+    cleaned = stripped.where(~changed | F.col("text").rlike(r"\S"))
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("rest.n_chars"))
     return _unpack(cleaned.withColumn("rest", F.col("rest").withField("n_chars", n_chars)), docs)
 
