@@ -97,3 +97,11 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     shares = [np.mean([row["source"] == f"s{n}" for row in mix]) for n in range(6)]
     assert shares == pytest.approx([1 / 12, 2 / 12, 3 / 12] * 2, abs=0.01)
     assert len({(row["doc_id"], row["copy_no"]) for row in mix}) == len(mix)
+
+
+def test_one_copy_of_a_widely_reprinted_article_survives_deduplication(spark, tmp_path):
+    article = "\n".join(prose(f"paragraph {n}", 40) for n in range(3))
+    docs = documents(spark, numbered([article] * 8, source=str))
+    for stage in (corpus_pipeline.strip_boilerplate, corpus_pipeline.keep_one_of_each_group):
+        docs = checkpoint(stage(spark, docs, str(tmp_path)))
+    assert [(row["doc_id"], row["text"]) for row in dicts(docs)] == [(0, article)]
