@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyripple.functions.gnss import per_band
-from skyripple.operators.skew import as_lookup, prepare_medians
+from skyripple.operators.skew import as_lookup, median_by_sorting, prepare_medians
 from skyripple.session import checkpoint
 
 _EPOCH = ["datetime", "file_id"]
@@ -21,13 +21,18 @@ def inputs(bands: tuple[int, ...]) -> list[str]:
     return ["file_id", "datetime", "elev", *per_band("detrended_cph", "freq_", bands=bands)]
 
 
-def _with_votes(detrended: DataFrame, bands: tuple[int, ...], min_elevation: float) -> DataFrame:
-    """One row per sample and band, with the phase per MHz if it counts towards the clock.
+def _votes(bands: tuple[int, ...], min_elevation: float) -> list[str]:
+    """SQL for each band's phase per MHz, which is null unless it counts towards the clock.
 
     `elev < 90` also leaves out satellites below the horizon, whose stored elevation is wrapped.
     """
     usable = f"elev > {min_elevation} AND elev < 90"
-    votes = ", ".join(f"IF({usable}, detrended_cph{band} / freq_{band}, NULL)" for band in bands)
+    return [f"IF({usable}, detrended_cph{band} / freq_{band}, NULL)" for band in bands]
+
+
+def _with_votes(detrended: DataFrame, bands: tuple[int, ...], min_elevation: float) -> DataFrame:
+    """One row per sample and band, with its `_vote`."""
+    votes = ", ".join(_votes(bands, min_elevation))
     return detrended.selectExpr("*", f"posexplode(array({votes})) AS (_vote_no, _vote)")
 
 
@@ -38,14 +43,15 @@ def clock_by_epoch(
     if stuck:
         votes = checkpoint(_with_votes(detrended, bands, min_elevation).select(*_EPOCH, "_vote"))
         votes, medians = prepare_medians(votes, _EPOCH, ["_vote"])
-        median = F.expr(medians["_vote"])
+        count, median = "count(_vote)", medians["_vote"]
     else:
         # An epoch's satellites come from different tasks, so aggregating first reduces nothing.
-        votes = _with_votes(detrended.repartition(*_EPOCH), bands, min_elevation)
-        median = F.median("_vote")
+        named = {f"_vote_{n}": F.expr(vote) for n, vote in enumerate(_votes(bands, min_elevation))}
+        votes = detrended.withColumns(named).repartition(*_EPOCH)
+        count, median = " + ".join(f"count({name})" for name in named), median_by_sorting(*named)
     return (
         votes.groupBy(*_EPOCH)
-        .agg(F.count("_vote").alias("n_values"), median.alias("clock_term"))
+        .agg(F.expr(count).alias("n_values"), F.expr(median).alias("clock_term"))
         .select("file_id", "datetime", "n_values", "clock_term")
     )
 

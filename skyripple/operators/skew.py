@@ -31,8 +31,11 @@ def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
 
 
-def _median_by_sorting(column: str) -> str:
-    values, n = f"sort_array(collect_list(double({column})))", f"int(count({column}))"
+def median_by_sorting(*columns: str) -> str:
+    """SQL for the median of these columns' pooled values, in groups that fit in a task."""
+    pooled = ", ".join(f"collect_list(double({name}))" for name in columns)
+    counts = " + ".join(f"count({name})" for name in columns)
+    values, n = f"sort_array(concat({pooled}))", f"int({counts})"
     return f"((get({values}, ({n} - 1) DIV 2) + get({values}, {n} DIV 2)) / 2)"
 
 
@@ -49,7 +52,7 @@ def prepare_medians(
     limit = MAX_GROUP_ROWS.get(rows.sparkSession)
     largest = largest_group(rows, keys)
     if largest <= limit:
-        return rows, {name: _median_by_sorting(name) for name in columns}
+        return rows, {name: median_by_sorting(name) for name in columns}
 
     accuracy = max(10_000, math.isqrt(largest))
     # The margin covers the sketch's error and both middle values, in groups above the limit.
