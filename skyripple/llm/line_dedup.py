@@ -101,7 +101,8 @@ def remove_boilerplate(
 
     An article that many sites reprint is widespread too, and would vanish from the corpus. With
     `spare_originals`, a document keeps the lines that no smaller id has, if they make up over half
-    of its bytes. It still loses other boilerplate. Rows without an id count as one last document.
+    of its bytes. It still loses other boilerplate, and a text pieced together from lines of several
+    earlier documents has no original. Rows without an id count as one last document.
     """
     lines = checkpoint(hash_lines(docs, site))
     boilerplate = widespread_lines(lines, site_sketches(lines, precision), min_sites, precision)
