@@ -102,6 +102,25 @@ def write_deduplicated(
     return write_warc(deduplicate(pages, date or datetime.now(timezone.utc), min_bytes), folder)
 
 
+def follow_references(records: DataFrame) -> DataFrame:
+    """Give each revisit without a `payload_digest` that of the response whose id it states.
+
+    This lets `resolve_revisits` complete archives that use another hash than SHA-1, and revisits
+    that only record a server's "not modified". All other records pass unchanged.
+    """
+    lacking = F.col("record_type").eqNullSafe("revisit") & F.isnull("payload_digest")
+    revisits = checkpoint(records.where(lacking).drop("payload_digest"))
+    digests = checkpoint(
+        records.where("record_type = 'response'")
+        .selectExpr("record_id AS refers_to_id", "payload_digest")
+        .join(as_lookup(revisits.select("refers_to_id").distinct()), "refers_to_id", "semi")
+        .groupBy("refers_to_id")
+        .agg(F.min("payload_digest").alias("payload_digest"))
+    )
+    completed = revisits.join(as_lookup(digests), "refers_to_id", "left")
+    return records.where(~lacking).unionByName(completed)
+
+
 def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)) -> DataFrame:
     """The responses and revisits among `records`, each revisit completed from its original.
 

@@ -43,6 +43,11 @@ _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
+_END_OF_HTTP_HEAD = re.compile(rb"\n\r?\n")
+_CHUNKED = re.compile(rb"\ntransfer-encoding:[ \t]*chunked", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
+_HEX_SHA1 = re.compile("[0-9A-F]{40}")
+_INTEGER = re.compile("-?[0-9]{1,19}")
 _GZIP_MEMBER = 31
 
 
@@ -94,6 +99,19 @@ def write_warc(records: DataFrame, folder: str, compression_level: int = 1) -> D
     return checkpoint(records.mapInArrow(write, "file string, records long"))
 
 
+def _read_fields(stream: io.BufferedReader) -> dict[str, str]:
+    """The fields up to the next blank line. An indented line continues the field before it."""
+    fields, name = {}, None
+    while line := stream.readline().rstrip().decode(errors="replace"):
+        if name and line[0] in " \t":
+            value = f"{fields[name]} {line.lstrip()}"
+        else:
+            name, _, value = line.partition(":")
+            name = name.strip().lower()
+        fields[name] = value.strip(" \t")
+    return fields
+
+
 def _split_records(stream: io.BufferedReader, file: str) -> Iterator[tuple[dict[str, str], bytes]]:
     """The header fields, by lower-case name, and the block of each record in a stream."""
     for line in stream:
@@ -101,35 +119,69 @@ def _split_records(stream: io.BufferedReader, file: str) -> Iterator[tuple[dict[
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError(f"{file} has no record where one should start")
-        fields = {}
-        while line := stream.readline().strip():
-            name, _, value = line.decode(errors="replace").partition(":")
-            fields[name.lower()] = value.strip(" \t")
+        fields = _read_fields(stream)
         length = int(fields.get("content-length", -1))
         if length < 0 or len(block := stream.read(length)) < length:
             raise ValueError(f"{file} ends within a record")
         yield fields, block
 
 
+def _page_id(value: str | None) -> int | None:
+    """The id if it is a 64-bit integer; some crawlers put a UUID in the same field."""
+    fits = value and _INTEGER.fullmatch(value) and -(2**63) <= int(value) < 2**63
+    return int(value) if fits else None
+
+
+def _declared_sha1(value: str | None) -> str | None:
+    """A digest field's SHA-1, whether written in base32 or in hexadecimal, as bare base32."""
+    algorithm, _, digest = (value or "").upper().partition(":")
+    if _HEX_SHA1.fullmatch(digest):
+        digest = base64.b32encode(bytes.fromhex(digest)).decode()
+    return digest if algorithm in ("SHA1", "SHA-1") else None
+
+
+def _split_http(block: bytes) -> tuple[bytes, bytes]:
+    """The head and body of an HTTP message, whose lines may end in a bare line feed."""
+    end = _END_OF_HTTP_HEAD.search(block)
+    return (block[: end.start()], block[end.end() :]) if end else (block, b"")
+
+
+def _join_chunks(body: bytes) -> bytes:
+    """A body without its chunked transfer coding, or unchanged if it is no whole run of chunks."""
+    chunks, at = [], 0
+    while line := _CHUNK_SIZE.match(body, at):
+        size = int(line[1], 16)
+        if not size:
+            return b"".join(chunks)
+        chunks.append(body[line.end() : line.end() + size])
+        at = line.end() + size + len(b"\r\n")
+    return body
+
+
 def _decode(fields: dict[str, str], block: bytes) -> dict:
     record = {column: fields.get(name.lower()) for column, name in HEADERS.items()}
-    record["page_id"] = int(record["page_id"]) if record["page_id"] else None
-    algorithm, _, declared = (record["payload_digest"] or "").partition(":")
-    declared = declared.upper() if algorithm.lower() == "sha1" else None
+    record["page_id"] = _page_id(record["page_id"])
+    declared = _declared_sha1(record["payload_digest"])
     if record["record_type"] == "revisit":
         return record | {"payload_digest": declared}
-    if fields.get("content-type", "").startswith("application/http"):
-        block = block.partition(b"\r\n\r\n")[2]
-    digest = _digest(block)
+    is_http = fields.get("content-type", "").lower().startswith("application/http")
+    head, body = _split_http(block) if is_http else (b"", block)
+    payload = _join_chunks(body) if _CHUNKED.search(head) else body
+    digest = _digest(payload)
+    # Some crawlers digest a body with its chunk sizes, and their revisits state that digest.
+    if payload is not body and declared == _digest(body):
+        digest = declared
     intact = declared in (None, digest)
-    return record | {"payload": block, "payload_digest": digest, "intact": intact}
+    return record | {"payload": payload, "payload_digest": digest, "intact": intact}
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all `.warc` and `.warc.gz` files under a folder, each file read as a stream.
 
     `payload_digest` is a bare base32 SHA-1. It is computed from the payload, and `intact` says
-    whether the header agrees; a revisit has only its header's. A malformed file is an error.
+    whether the header agrees; a revisit has only its header's, and null if that is no SHA-1.
+    Chunked bodies are joined, but a content coding such as gzip stays. A page id that is no
+    integer is null. A malformed file is an error.
     """
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

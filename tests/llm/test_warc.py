@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.errors import PySparkException
 
-from skyripple.llm.revisits import resolve_revisits, write_deduplicated
+from skyripple.llm.revisits import follow_references, resolve_revisits, write_deduplicated
 from skyripple.llm.warc_files import read_warc
 from tests.builders import column, dicts, frame, write_files
 from tests.llm.builders import tuples, with_clashes
@@ -43,7 +43,11 @@ def digest(payload):
 
 
 def foreign_record(kind, block, declared):
-    head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Payload-Digest: sha1:{digest(declared)}\r\n"
+    return record_with(kind, block, f"WARC-Payload-Digest: sha1:{digest(declared)}")
+
+
+def record_with(kind, block, *fields):
+    head = "".join(f"{line}\r\n" for line in ("WARC/1.0", f"warc-type: {kind}", *fields))
     head += f"Content-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n"
     return head.encode() + block + b"\r\n\r\n"
 
@@ -99,6 +103,48 @@ def test_foreign_archives_with_a_wrong_digest_and_a_lost_original(spark, tmp_pat
     }
 
 
+def test_bodies_are_read_whatever_their_line_ends_and_transfer_coding(spark, tmp_path):
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n"
+    chunks = b"2;x=y\r\nab\r\nA\r\n0\r\n\r\n56789\r\n0\r\n\r\n"
+    joined = b"ab0\r\n\r\n56789"
+    # The stored block, what its header's digest was taken of, and its payload.
+    cases = [
+        (b"HTTP/1.0 200 OK\n\na\r\n\r\nb", b"a\r\n\r\nb", b"a\r\n\r\nb"),
+        (b"HTTP/1.1 204 No Content\r\n", b"", b""),
+        (chunked + chunks, joined, joined),
+        (chunked + chunks, chunks, joined),
+        (chunked + b"face\r\nvalue", b"face\r\nvalue", b"face\r\nvalue"),
+    ]
+    files = {
+        f"{n}.warc": foreign_record("response", block, of) + foreign_record("revisit", b"", of)
+        for n, (block, of, _) in enumerate(cases)
+    }
+    records = dicts(resolve_revisits(read_warc(spark, write_files(tmp_path, files))), "file")
+    assert [record["payload"] for record in records] == [c[2] for c in cases for _ in range(2)]
+    assert all(record["intact"] for record in records if record["record_type"] == "response")
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_revisits_by_hexadecimal_digest_or_by_record_id(spark, tmp_path, oversized, broadcast):
+    if not broadcast:
+        oversized(1000)
+    sha1, sha256 = (f"{name}:{hashlib.new(name, b'a').hexdigest()}" for name in ("sha1", "sha256"))
+    references = [
+        [f"WARC-Payload-Digest: {sha1}"],
+        [f"WARC-Payload-Digest: {sha256}", "WARC-Refers-To: <urn:a>"],
+        ["WARC-Refers-To:", "\t<urn:a>"],
+        ["WARC-Refers-To: <urn:lost>"],
+        [],
+    ]
+    fields = ("WARC-Record-ID: <urn:a>", "WARC-Page-ID: 0b5e-77")
+    archive = record_with("response", b"HTTP/1.1 200 OK\r\n\r\na", *fields)
+    for n, reference in enumerate(references):
+        archive += record_with("revisit", b"", f"WARC-Page-ID: {n}", *reference)
+    records = follow_references(read_warc(spark, write_files(tmp_path, {"1.warc": archive})))
+    payloads = [(0, b"a"), (1, b"a"), (2, b"a"), (3, None), (4, None), (None, b"a")]
+    assert tuples(resolve_revisits(records), "page_id", "payload") == payloads
+
+
 def test_a_cut_archive_is_an_error(spark, tmp_path):
     folder = write_files(tmp_path, {"cut.warc": foreign_record("response", b"x" * 50, b"")[:-20]})
     with pytest.raises(PySparkException, match="cut.warc ends within a record"):
