@@ -24,6 +24,7 @@ _FLOW = set(
     "address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre summary td th "
     "tr".split()
 )
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # The open elements, besides a paragraph, that a start tag ends.
 _ENDED_BY = {
     "li": {"li"},
@@ -126,6 +127,9 @@ class PageTree(HTMLParser):
             return
         named = {name: value or "" for name, value in attrs}
         _, element, block, unread = self._open[-1]
+        if "id" in named and self._is_article_heading(tag):
+            # A heading's id, such as `related-work`, repeats its words and names no part of a page.
+            del named["id"]
         unread = unread or tag in _UNREAD or bool(named and self._is_hidden(named))
         is_named = ("class" in named or "id" in named) and not self._open_tags["pre"]
         if not unread and (is_block or is_named):
@@ -148,6 +152,11 @@ class PageTree(HTMLParser):
     def _is_hidden(named: dict[str, str]) -> bool:
         return "hidden" in named or _HIDDEN.search(named.get("style", "")) is not None
 
+    def _is_article_heading(self, tag: str) -> bool:
+        """Whether a new tag starts, or lies in, a heading below an article element."""
+        around = self._open[self._open[-1].block].tag
+        return bool(self._open_tags["article"] and {tag, around} & _HEADINGS)
+
     def _end_implied(self, tag: str) -> None:
         ended = _ENDED_BY.get(tag, ())
         while (inner := self._open[self._open[-1].block].tag) == "p" or inner in ended:

@@ -30,6 +30,8 @@ LONE_PAGES = {
     "<section>The longer part</section><section>End</section><div>Tip": "The longer part\n\nEnd",
     "<p>In<p class=x>a very long paragraph": "In\n\na very long paragraph",
     "<main><article><div>The whole story</div>End</article><div>Reply": "The whole story\n\nEnd",
+    "<article><h2 id=related-work>Related work</h2>x<p id=related>More": "Related work\n\nx",
+    "<article><h2><span id=Navigation>At sea</span></h2>x<h3 class=share>Tell": "At sea\n\nx",
     "<pre>x = 1 <span class=comment># why</span></pre>": "x = 1 # why",
     "<p class=ad>buy<p>one<span hidden>no</span> two<ul><li>i<li>j</ul>": "one two\n\ni\n\nj",
     "<div><a href=/>Home</a> <a>Blog</a></div><div>See <a>this</a> page</div>": "See this page",
