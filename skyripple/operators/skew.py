@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyripple.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, checkpoint
@@ -26,6 +26,20 @@ def as_lookup(table: DataFrame) -> DataFrame:
     return broadcast_if_small(table, table.count())
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, uses: Column) -> DataFrame:
+    """Left-join a checkpointed table that has one row per `key` and knows its `uses` in `rows`.
+
+    If the table is too large to broadcast, the keys whose rows would overfill a task are taken
+    out of the shuffle. They are necessarily few, and so are broadcast on their own.
+    """
+    spark = rows.sparkSession
+    if table.count() <= MAX_BROADCAST_ROWS.get(spark):
+        return rows.join(F.broadcast(table), key, "left")
+    hot = as_lookup(table.where(uses > MAX_GROUP_ROWS.get(spark)))
+    others = rows.join(hot, key, "left_anti").join(table, key, "left")
+    return others.unionByName(rows.join(hot, key))
+
+
 def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     """Row count of the largest group; reads only the key columns."""
     return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
