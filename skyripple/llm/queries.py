@@ -11,6 +11,7 @@ from skyripple.llm.language_id import fit_languages
 from skyripple.llm.line_dedup import remove_boilerplate
 from skyripple.llm.mixing import cyclic_weights, plan_mix
 from skyripple.llm.near_dedup import find_near_duplicates
+from skyripple.llm.personal_data import RECOGNIZERS, find_personal_data
 from skyripple.llm.revisits import resolve_revisits, write_deduplicated
 from skyripple.llm.rows import attach
 from skyripple.llm.style_tree import extract_main_text
@@ -127,3 +128,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
         F.size("passages").alias("n_passages"),
     )
+
+
+def _listed(spans: Column) -> Column:
+    named = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return F.array_join(named, ",")
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data, with counts and a digest of the kinds that need no context."""
+    base = [recognizer.kind for recognizer in RECOGNIZERS if recognizer.always]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(_listed(of_kinds(*base)), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
