@@ -62,12 +62,18 @@ def drop_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
     return _filter_by_keys(rows, listed, "left_anti")
 
 
-def without_repeats(rows: DataFrame, key: Column | str, order: Column | None = None) -> DataFrame:
-    """One row per key, the first by `order`. Tasks drop their own repeats before any shuffle."""
+def first_per_key(
+    rows: DataFrame, key: Column | str, order: Sequence[Column | str], most: int
+) -> DataFrame:
+    """Each key's first few rows by `order`. Tasks drop their own surplus before any shuffle."""
     number = unused_name(rows, "_number")
-    window = Window.partitionBy(key).orderBy(key if order is None else order)
-    numbered = rows.withColumn(number, F.row_number().over(window))
-    return numbered.where(F.col(number) == 1).drop(number)
+    numbered = rows.withColumn(number, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    return numbered.where(F.col(number) <= most).drop(number)
+
+
+def without_repeats(rows: DataFrame, key: Column | str, order: Column | None = None) -> DataFrame:
+    """One row per key, the first by `order`."""
+    return first_per_key(rows, key, [key if order is None else order], 1)
 
 
 def with_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
