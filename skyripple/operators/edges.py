@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from skyripple.functions.times import SECOND_US
+from skyripple.operators.blocks import Exchanging, surroundings
 
 
 def near_breaks(
@@ -19,3 +20,16 @@ def near_breaks(
     pad = round(fs * pad_seconds)
     breaks_so_far = np.cumsum(np.pad(breaks, (pad + 1, pad)))
     return breaks_so_far[2 * pad + 1 :] > breaks_so_far[: len(breaks)]
+
+
+def near_breaks_in_blocks(
+    times_us: np.ndarray, missing: np.ndarray, fs: int, gap_seconds: float, pad_seconds: float
+) -> Exchanging[np.ndarray]:
+    """`near_breaks` for one block of a series, in two exchanges."""
+    places, pad = np.arange(len(missing)), round(fs * pad_seconds)
+    times = yield from surroundings(times_us)
+    silences = np.diff(times.values, prepend=times.values[0])[np.isin(times.places, places)]
+    breaks = missing | (silences > round(gap_seconds * SECOND_US))
+    breaks |= (places == times.start) | (places == times.end - 1)
+    found = (yield from surroundings(np.where(breaks, 1.0, np.nan))).places
+    return np.searchsorted(found, places + pad, "right") > np.searchsorted(found, places - pad)

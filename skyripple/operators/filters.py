@@ -4,11 +4,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from skyripple.operators.series import ColumnReader, Reach, Series, SplitSeries
+from skyripple.operators.blocks import (
+    BlockKernel,
+    Exchanging,
+    exchange,
+    in_blocks,
+    surroundings,
+    together,
+)
+from skyripple.operators.series import ColumnReader, Series, SplitSeries
 
 # Phase is detrended by the customary sixth-order filter with a cut-off of 0.1 Hz.
 DETREND_ORDER = 6
@@ -17,6 +26,17 @@ DETREND_CUTOFF_HZ = 0.1
 _FORGOTTEN_AFTER = 45
 
 
+@dataclass(frozen=True)
+class _Transition:
+    """What a stretch of input does to a filter's modes: they decay, and gain its response."""
+
+    decay: np.ndarray | float
+    response: np.ndarray
+
+    def __add__(self, later: _Transition) -> _Transition:
+        return _Transition(self.decay * later.decay, self.response * later.decay + later.response)
+
+
 class HighPass:
     """A Butterworth high-pass, made discrete by the bilinear transform.
 
@@ -34,7 +54,7 @@ class HighPass:
         self.n_modes = (order + 1) // 2
         residues[: order // 2] *= 2
         self._residues = residues[: self.n_modes]
-        log_poles = np.log(poles[: self.n_modes])
+        self._log_poles = log_poles = np.log(poles[: self.n_modes])
         self.memory = math.ceil(_FORGOTTEN_AFTER / -log_poles.real.max())
         self._stride = max(1, min(1024, int(200 / -log_poles.real.min())))
         self._decay = np.exp(np.outer(log_poles, np.arange(1, self._stride + 1)))
@@ -59,41 +79,46 @@ class HighPass:
         output[known] = self.resume(steps, np.zeros(self.n_modes, complex))[0]
         return output
 
+    def follow_steps(self, steps: np.ndarray) -> Exchanging[np.ndarray]:
+        """The output for one block's input steps, after those of all earlier blocks."""
+        at_rest = np.zeros(self.n_modes, complex)
+        response = self.resume(steps[-self.memory :], at_rest)[1]
+        own = _Transition(np.exp(self._log_poles * len(steps)), response)
+        earlier, _ = yield from exchange(own, _Transition(1.0, at_rest))
+        return self.resume(steps, earlier.response)[0]
+
+    def run_in_blocks(self, values: np.ndarray) -> Exchanging[np.ndarray]:
+        """`run` on one block of a series, in two exchanges."""
+        known, output = ~np.isnan(values), np.full(len(values), np.nan)
+        around = yield from surroundings(values)
+        previous = np.append(0.0, around.values[around.places < 0])[-1]
+        output[known] = yield from self.follow_steps(np.diff(values[known], prepend=previous))
+        return output
+
 
 def detrending_filter(fs: float, cutoff_hz: float = DETREND_CUTOFF_HZ) -> HighPass:
     """The filter that removes orbit and slow ionosphere from phase sampled at `fs` Hz."""
     return HighPass(DETREND_ORDER, math.pi * cutoff_hz / fs)
 
 
-def memory_seconds(cutoff_hz: float) -> int:
-    """Time after which the detrending filter has forgotten an input."""
-    slowest_decay = 2 * math.pi * cutoff_hz * math.sin(math.pi / (2 * DETREND_ORDER))
-    return math.ceil(_FORGOTTEN_AFTER / slowest_decay)
-
-
 def high_pass(
     rows: DataFrame,
     series: Series,
     columns: Sequence[str],
-    fs: int | str,
+    fs: int,
     cutoff_hz: float = DETREND_CUTOFF_HZ,
-    position: str | None = None,
 ) -> DataFrame:
     """Replace each column by its detrended version: from zero state, one step per non-null value.
 
-    `fs` is the sampling rate in Hz or the name of a column that holds it. If the columns have no
-    gaps, a column `position` that numbers the rows saves numbering split series.
+    A block of a split series maps the filter's state affinely, so a prefix over those maps gives
+    every block the state that it starts from.
     """
-    if isinstance(series, SplitSeries) and len(columns) > 1 and position is None:
-        # The filter's reach is counted in values, and each column has gaps of its own.
-        for name in columns:
-            rows = high_pass(rows, series, [name], fs, cutoff_hz)
-        return rows
-
-    def kernel(read: ColumnReader) -> dict[str, np.ndarray]:
-        detrend = detrending_filter(read(fs)[0] if isinstance(fs, str) else fs, cutoff_hz)
-        return {name: detrend.run(read(name)) for name in columns}
-
-    has_value = " OR ".join(f"{name} IS NOT NULL" for name in columns)
-    reach = Reach(f"{fs} * {memory_seconds(cutoff_hz)}", has_value, position)
-    return series.apply(rows, kernel, ", ".join(f"{name} double" for name in columns), reach=reach)
+    detrend, adds = detrending_filter(fs, cutoff_hz), ", ".join(f"{c} double" for c in columns)
+    if not isinstance(series, SplitSeries):
+        return series.apply(rows, lambda read: {c: detrend.run(read(c)) for c in columns}, adds)
+
+    def blockwise(read: ColumnReader) -> Exchanging[dict[str, np.ndarray]]:
+        outputs = yield from together(*(detrend.run_in_blocks(read(name)) for name in columns))
+        return dict(zip(columns, outputs))
+
+    return in_blocks(rows, series, BlockKernel(blockwise, n_exchanges=2), adds)

@@ -17,10 +17,10 @@ from skyripple.functions.tec import slant_tec_columns
 from skyripple.functions.times import floor_time
 from skyripple.operators import clock
 from skyripple.operators.filters import DETREND_CUTOFF_HZ
+from skyripple.operators.frequencies import FrequencyPlan
 from skyripple.operators.observations import GAP_SECONDS, IN_RECORD_ORDER, samples_of, stack_bands
 from skyripple.operators.phase_steps import OrderedSteps
 from skyripple.operators.rates import SAMPLING_RATES, profile_files
-from skyripple.operators.series import per_series
 from skyripple.operators.skew import broadcast_if_small
 from skyripple.session import checkpoint
 
@@ -45,6 +45,12 @@ class PhaseSettings:
     # Bands, and least elevation in degrees, of the samples that the clock is estimated from.
     clock_bands: tuple[int, ...] = (1, 2)
     clock_min_elevation: float = 0
+    # Frequencies that replace the nominal ones in TEC and in the clock; slip thresholds stay.
+    frequency_plan: FrequencyPlan | None = None
+
+    def tuned(self, samples: DataFrame) -> DataFrame:
+        """The samples with the frequencies of the plan, if there is one."""
+        return self.frequency_plan.apply(samples) if self.frequency_plan else samples
 
 
 STANDARD = PhaseSettings()
@@ -84,7 +90,7 @@ class PhaseChain:
         ).first()
         self.minute_limit = 2 * 60 * max(settings.fs or 0, *SAMPLING_RATES)
         self.has_stuck_clock = fullest > self.minute_limit
-        self.samples = samples_of(observations)
+        self.samples = settings.tuned(samples_of(observations))
         rates = self.files.select("file_id", "fs", *per_band("threshold_"))
         with_rates = self.samples.join(broadcast_if_small(rates, self.n_files), "file_id")
         self.rated = with_rates.where("fs IS NOT NULL")
@@ -141,7 +147,7 @@ class PhaseChain:
         """Columns that follow from one other column: that column, and how."""
         implied = {"minbin": ("datetime", floor_time("datetime", 60))}
         for band in BANDS:
-            if f"sig_{band}" not in self.observations.columns:
+            if f"sig_{band}" not in self.observations.columns and not self.settings.frequency_plan:
                 implied[f"freq_{band}"] = ("prn", satellite_frequency("prn", band))
         return implied
 
@@ -158,8 +164,6 @@ class PhaseChain:
             settings.tec_slip_threshold,
         )
         samples = self.rated.withColumns(slant_tec_columns()).select(*steps.inputs)
-        rows = per_series(
-            samples, IN_RECORD_ORDER, steps.in_one_pass, steps.stepwise, self.longest_series
-        )
+        rows = steps.run(samples, IN_RECORD_ORDER, self.longest_series)
         rows = rows.withColumns({name: value for name, (_, value) in implied.items()})
         return rows.select(*dict.fromkeys(columns))

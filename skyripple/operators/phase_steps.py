@@ -1,7 +1,7 @@
 """The steps of the phase chain that follow a series in record order.
 
-A series that fits in a task takes all of them in one Arrow pass. A split series takes the same
-steps one after another as windows over its blocks.
+A series that fits in a task takes all of them in one Arrow pass. The blocks of a longer one take
+them side by side, and share three or four exchanges of summaries.
 """
 
 from __future__ import annotations
@@ -11,21 +11,21 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyripple.functions.gnss import BANDS, bands_in, per_band
 from skyripple.operators import slips
-from skyripple.operators.edges import near_breaks
-from skyripple.operators.filters import detrending_filter, high_pass
-from skyripple.operators.series import (
-    ColumnReader,
-    Reach,
-    Series,
-    interpolate,
-    overall,
-    running_sum,
+from skyripple.operators.blocks import (
+    BlockKernel,
+    Exchanging,
+    apply_per_series,
+    surroundings,
+    together,
 )
+from skyripple.operators.edges import near_breaks, near_breaks_in_blocks
+from skyripple.operators.filters import detrending_filter
+from skyripple.operators.series import ColumnReader, Series
 
+_Results = dict[str, np.ndarray]
 _REPAIR_TYPES = {
     "filled_": "boolean",
     "has_phase_": "boolean",
@@ -42,6 +42,27 @@ _RESULT_TYPES = {
 }
 
 
+def _repair_results(
+    band: int,
+    missing: np.ndarray,
+    repaired: np.ndarray,
+    phase: np.ndarray,
+    slipped: np.ndarray,
+    n_slips: int,
+    given_up: bool,
+) -> _Results:
+    return {
+        f"filled_{band}": missing,
+        f"has_phase_{band}": ~np.isnan(phase),
+        f"phase_{band}": phase,
+        f"slip_{band}": slipped,
+        f"repaired_{band}": repaired,
+        f"n_slips_{band}": np.full(len(phase), n_slips),
+        f"given_up_{band}": np.full(len(phase), given_up),
+        f"cycleslips_cph{band}": slipped & ~missing,
+    }
+
+
 class OrderedSteps:
     """The work that gives the `wanted` columns; those that no step computes are passed through."""
 
@@ -71,17 +92,20 @@ class OrderedSteps:
         passengers = [name for name in self._wanted if name not in _RESULT_TYPES]
         return list(dict.fromkeys(needed + passengers))
 
-    def in_one_pass(self, rows: DataFrame, series: Series) -> DataFrame:
-        """The work for series that fit in a task."""
+    def run(self, rows: DataFrame, series: Series, longest: int) -> DataFrame:
+        """Do the work on series of any length, of which the `longest` is known."""
         results = [f"{name} {kind}" for name, kind in _RESULT_TYPES.items() if name in self._wanted]
-        spent = [name for name in rows.columns if name not in self._wanted]
-        return series.apply(rows, self._kernel, ", ".join(results), spent) if results else rows
+        if not results:
+            return rows
+        adds, spent = ", ".join(results), [c for c in rows.columns if c not in self._wanted]
+        blockwise = BlockKernel(self._blockwise, 4 if self._tec else 3 if self._repaired else 2)
+        return apply_per_series(rows, series, self._kernel, blockwise, adds, spent, longest)
 
     def _mask(self, read: ColumnReader, band: int) -> np.ndarray:
         missing, fs = np.isnan(read(f"cph{band}")), read("fs")[0]
         return near_breaks(read("datetime"), missing, fs, self._gap_seconds, self._pad_seconds)
 
-    def _kernel(self, read: ColumnReader) -> dict[str, np.ndarray]:
+    def _kernel(self, read: ColumnReader) -> _Results:
         fs = read("fs")[0]
         detrend = detrending_filter(fs, self._cutoff_hz)
         results = {name: slips.repair(read(name), fs, self._tec_threshold) for name in self._tec}
@@ -93,73 +117,35 @@ class OrderedSteps:
             phase = math.tau * slips.fill_gaps(read(f"cph{band}"))
             slipped = slips.find_slips(phase, fs, read(f"threshold_{band}")[0])
             repaired = slips.remove_slips(phase, slipped)
-            results |= {
-                f"filled_{band}": missing,
-                f"has_phase_{band}": ~np.isnan(phase),
-                f"phase_{band}": phase,
-                f"slip_{band}": slipped,
-                f"repaired_{band}": repaired,
-                f"n_slips_{band}": np.full(len(phase), slipped.sum()),
-                f"given_up_{band}": np.full(len(phase), slips.is_hopeless(slipped)),
-                f"cycleslips_cph{band}": slipped & ~missing,
-            }
+            verdict = slipped, slipped.sum(), slips.is_hopeless(slipped)
+            results |= _repair_results(band, missing, repaired, phase, *verdict)
             if band in self._detrended:
                 results[f"detrended_cph{band}"] = np.where(missing, np.nan, detrend.run(repaired))
         return results
 
-    def stepwise(self, rows: DataFrame, series: Series) -> DataFrame:
-        """The work for split series."""
-        tracked = {f"tracked_{b}": overall("max", f"cph{b} IS NOT NULL") for b in self._masked}
-        rows = series.scan(rows, position=running_sum("1"), **tracked)
-        if self._masked:
-            rows = self._mask_tiles(rows, series).drop(*tracked)
-        if self._repaired or self._tec:
-            rows = self._repair_blocks(rows, series)
-        if self._detrended:
-            names = {f"detrended_cph{band}": band for band in self._detrended}
-            rows = rows.withColumns({name: F.col(f"repaired_{b}") for name, b in names.items()})
-            rows = self._without_spent(rows, *_RESULT_TYPES, keep=per_band("filled_"))
-            rows = high_pass(rows, series, list(names), "fs", self._cutoff_hz, "position")
-            rows = rows.withColumns(
-                {name: F.expr(f"IF(filled_{band}, NULL, {name})") for name, band in names.items()}
-            )
-        return rows
-
-    def _without_spent(self, rows: DataFrame, *spent: str, keep: Sequence[str] = ()) -> DataFrame:
-        return rows.drop(*(name for name in spent if name not in (*self._wanted, *keep)))
-
-    def _mask_tiles(self, rows: DataFrame, series: Series) -> DataFrame:
-        names = {f"edgegap_mask_cph{band}": band for band in self._masked}
-
-        def kernel(read: ColumnReader) -> dict[str, np.ndarray]:
-            return {name: read(f"tracked_{b}") & self._mask(read, b) for name, b in names.items()}
-
-        reach = Reach(f"ceil(fs * {self._pad_seconds}D) + 1", position="position")
-        return series.apply(rows, kernel, ", ".join(f"{n} boolean" for n in names), reach=reach)
-
-    def _repair_blocks(self, rows: DataFrame, series: Series) -> DataFrame:
-        phases = {f"phase_{band}": band for band in self._repaired}
-        if phases:
-            rows = rows.selectExpr(
-                "*",
-                *(f"cph{band} AS phase_{band}" for band in self._repaired),
-                *(f"cph{band} IS NULL AS filled_{band}" for band in self._repaired),
-            )
-            rows = self._without_spent(rows, *per_band("cph"))
-            rows = interpolate(rows, series, list(phases), axis="position")
-            rows = rows.withColumns({name: F.expr(f"2 * pi() * {name}") for name in phases})
-        others = rows.drop(*self._tec, *per_band("threshold_")).columns
-
-        thresholds = {name: f"threshold_{band}" for name, band in phases.items()}
-        thresholds |= dict.fromkeys(self._tec, f"{self._tec_threshold}D")
-        rows = slips.flag_slips(rows, series, thresholds, with_gaps=self._tec, position="position")
-        rows = rows.drop(*per_band("threshold_"))
-        rows = slips.rebuild_without_slips(rows, series, list(thresholds))
-
-        results = [f"{name}_repaired AS {name}" for name in self._tec]
-        for name, band in phases.items():
-            parts = ("slip", "repaired", "n_slips", "given_up")
-            results += [f"{name}_{part} AS {part}_{band}" for part in parts]
-            results.append(f"{name} IS NOT NULL AS has_phase_{band}")
-            results.append(f"{name}_slip AND NOT filled_{band} AS cycleslips_cph{band}")
-        return rows.selectExpr(*others, *results)
+    def _blockwise(self, read: ColumnReader) -> Exchanging[_Results]:
+        parts = yield from together(
+            *(self._tec_block(read, name) for name in self._tec),
+            *(self._mask_block(read, band) for band in self._masked),
+            *(self._phase_block(read, band) for band in self._repaired),
+        )
+        return {name: values for part in parts for name, values in part.items()}
+
+    def _tec_block(self, read: ColumnReader, name: str) -> Exchanging[_Results]:
+        mended = yield from slips.mend_values(read(name), read("fs")[0], self._tec_threshold)
+        return {name: (yield from mended.repaired())}
+
+    def _mask_block(self, read: ColumnReader, band: int) -> Exchanging[_Results]:
+        cycles, limits = read(f"cph{band}"), (self._gap_seconds, self._pad_seconds)
+        masking = near_breaks_in_blocks(read("datetime"), np.isnan(cycles), read("fs")[0], *limits)
+        measured, near = yield from together(surroundings(cycles), masking)
+        return {f"edgegap_mask_cph{band}": near & (measured.n_known > 0)}
+
+    def _phase_block(self, read: ColumnReader, band: int) -> Exchanging[_Results]:
+        fs, missing = read("fs")[0], np.isnan(read(f"cph{band}"))
+        mended = yield from slips.mend_phase(read(f"cph{band}"), fs, read(f"threshold_{band}")[0])
+        filtering = detrending_filter(fs, self._cutoff_hz).follow_steps(mended.steps_from_rest())
+        repaired, detrended = yield from together(mended.repaired(), filtering)
+        verdict = mended.slips, mended.n_slips, mended.given_up
+        results = _repair_results(band, missing, repaired, mended.values, *verdict)
+        return results | {f"detrended_cph{band}": np.where(missing, np.nan, detrended)}

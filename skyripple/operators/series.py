@@ -8,7 +8,8 @@ An algorithm is written once, as a function `work(rows, series)` that uses three
 
 `per_series` counts the series first. Those that fit in a task get plain window functions, which
 all share one shuffle. Longer ones are cut into blocks; the same steps then run per block and
-exchange one summary row per block, so no task ever holds a long series.
+exchange one summary row per block, so no task ever holds a long series. Kernels that depend on
+rows at any distance are written for `blocks` instead.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ from skyripple.session import MAX_GROUP_ROWS, checkpoint, spread_work, work_part
 ColumnReader = Callable[[str], np.ndarray]
 Kernel = Callable[[ColumnReader], Mapping[str, np.ndarray]]
 
-_BLOCK = "_block"
+BLOCK = "_block"
 _BLOCKS_PER_LIMIT = 8
 
 
@@ -83,10 +85,6 @@ class Reach:
     """A promise that a kernel's result at a row depends only on so many `rows` on either side."""
 
     rows: str
-    # The rows that count. The kernel passes over the others and gives null for them.
-    active: str = "true"
-    # A column that already numbers the active rows, if there is one.
-    position: str | None = None
 
 
 def _over(keys: Sequence[str], order: Sequence[str]) -> str:
@@ -150,17 +148,17 @@ class SplitSeries(Series):
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         rows = checkpoint(rows)
-        block = (*self.keys, _BLOCK)
+        block = (*self.keys, BLOCK)
         order = f"struct({', '.join(self.order)})"
         summaries, carries, merged = [], [], []
         for name, scan in scans.items():
             summary = scan.block_summary.format(value=scan.value, order=order)
-            carry = scan.carry_window.format(value=name, over=_over(self.keys, [_BLOCK]))
+            carry = scan.carry_window.format(value=name, over=_over(self.keys, [BLOCK]))
             summaries.append(F.expr(f"{summary} AS {name}"))
             carries.append(f"{carry} AS _carried_{name}")
             merged.append(f"{scan.merge.format(own=name, carried=f'_carried_{name}')} AS {name}")
         carried = rows.groupBy(*block).agg(*summaries).selectExpr(*block, *carries)
-        dealt = rows.repartitionById(work_partitions(rows.sparkSession), _BLOCK)
+        dealt = rows.repartitionById(work_partitions(rows.sparkSession), BLOCK)
         return (
             Series(block, self.order)
             .scan(dealt, **scans)
@@ -172,11 +170,11 @@ class SplitSeries(Series):
         rows = checkpoint(rows)
         group = [*self.keys, *by]
         totals = rows.groupBy(*group).agg(
-            F.collect_set(_BLOCK).alias(_BLOCK),
+            F.collect_set(BLOCK).alias(BLOCK),
             *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()),
         )
-        per_block = totals.withColumn(_BLOCK, F.explode(_BLOCK))
-        return rows.join(per_block, [*group, _BLOCK], "left").select(*rows.columns, *aggregates)
+        per_block = totals.withColumn(BLOCK, F.explode(BLOCK))
+        return rows.join(per_block, [*group, BLOCK], "left").select(*rows.columns, *aggregates)
 
     def apply(
         self,
@@ -188,20 +186,16 @@ class SplitSeries(Series):
     ) -> DataFrame:
         if reach is None:
             raise ValueError("a kernel needs a bounded reach to run on split series")
-        if reach.position:
-            numbered = rows.withColumn("_place", F.col(reach.position))
-        else:
-            numbered = self.scan(rows, _place=running_sum(f"int({reach.active})"))
-        # Active rows are dealt into tiles and lent to the neighbouring tiles that they influence.
-        # The others stay with their block.
+        numbered = self.scan(rows, _place=running_sum("1"))
+        # Rows are dealt into tiles and lent to the neighbouring tiles that they influence.
         size = f"greatest({self.block_rows}, {reach.rows})"
         first, last = (f"(_place {sign} ({reach.rows})) DIV {size}" for sign in "-+")
-        tiles = f"IF({reach.active}, sequence({first}, {last}), array(-1L - {_BLOCK}))"
+        tiles = f"sequence({first}, {last})"
         n_tasks = work_partitions(rows.sparkSession)
         task = f"int(pmod(hash({', '.join(self.keys)}) + _tile, {n_tasks}))"
         dealt = (
             numbered.withColumn("_tile", F.explode(F.expr(tiles)))
-            .selectExpr("*", f"_tile < 0 OR _tile = _place DIV {size} AS _own", f"{task} AS _task")
+            .selectExpr("*", f"_tile = _place DIV {size} AS _own", f"{task} AS _task")
             .repartitionById(n_tasks, "_task")
         )
         tile, helpers = (*self.keys, "_tile", "_task"), ("_place", "_tile", "_task")
@@ -209,6 +203,34 @@ class SplitSeries(Series):
         return done.where("_own").drop("_own")
 
 
+def reader_of(ordered: pa.Table) -> ColumnReader:
+    """What a kernel reads these rows with."""
+
+    @cache
+    def column(name: str) -> np.ndarray:
+        values = ordered[name].to_numpy()
+        return values.view(np.int64) if values.dtype.kind == "M" else values
+
+    return column
+
+
+class Output:
+    """The columns of `rows` without `drops`, followed by those that a kernel `adds`."""
+
+    def __init__(self, rows: DataFrame, adds: str, drops: Sequence[str]):
+        added = StructType.fromDDL(adds)
+        kept = [f for f in rows.schema.toNullable() if f.name not in (*drops, *added.names)]
+        self.schema = StructType([*kept, *added])
+        self._kept, self._added = [field.name for field in kept], added.names
+        self._arrow_schema = to_arrow_schema(self.schema)
+
+    def table(self, ordered: pa.Table, results: Mapping[str, np.ndarray]) -> pa.Table:
+        """Some rows with the kernel's results for them, NaN becoming null."""
+        arrays = [ordered[name] for name in self._kept]
+        arrays += [pa.array(results[name], from_pandas=True) for name in self._added]
+        return pa.Table.from_arrays(arrays, schema=self._arrow_schema)
+
+
 def _apply_to_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -217,26 +239,37 @@ def _apply_to_groups(
     adds: str,
     drops: Sequence[str],
 ) -> DataFrame:
-    added = StructType.fromDDL(adds)
-    kept = [field for field in rows.schema.toNullable() if field.name not in (*drops, *added.names)]
-    schema = StructType([*kept, *added])
-    arrow_schema = to_arrow_schema(schema)
-    sort_keys = [(name, "ascending") for name in order]
+    output = Output(rows, adds, drops)
 
     def run(group: pa.Table) -> pa.Table:
-        group = group.sort_by(sort_keys)
+        group = group.sort_by([(name, "ascending") for name in order])
+        return output.table(group, kernel(reader_of(group)))
+
+    return rows.groupBy(*keys).applyInArrow(run, output.schema)
+
+
+class LongSeries(NamedTuple):
+    """The rows of the series that do not fit in a task."""
 
-        @cache
-        def column(name: str) -> np.ndarray:
-            values = group[name].to_numpy()
-            return values.view(np.int64) if values.dtype.kind == "M" else values
+    rows: DataFrame
+    n_series: int
+    n_rows: int
 
-        results = kernel(column)
-        arrays = [group[field.name] for field in kept]
-        arrays += [pa.array(results[name], from_pandas=True) for name in added.names]
-        return pa.Table.from_arrays(arrays, schema=arrow_schema)
 
-    return rows.groupBy(*keys).applyInArrow(run, schema)
+def set_apart(
+    rows: DataFrame, keys: Sequence[str], longest: int | None = None
+) -> tuple[DataFrame, LongSeries | None]:
+    """The rows of the series that fit in a task, and the others if there are any."""
+    limit, keys = MAX_GROUP_ROWS.get(rows.sparkSession), list(keys)
+    if (largest_group(rows, keys) if longest is None else longest) <= limit:
+        return rows, None
+    sizes = checkpoint(rows.groupBy(*keys).count().where(f"count > {limit}"))
+    n_series, n_rows = sizes.agg(F.count("*"), F.sum("count")).first()
+    if not n_series:
+        return rows, None
+    listed = broadcast_if_small(sizes.select(*keys), n_series)
+    short, long = (rows.join(listed, keys, how) for how in ("left_anti", "left_semi"))
+    return short, LongSeries(long, n_series, n_rows)
 
 
 Work = Callable[[DataFrame, Series], DataFrame]
@@ -254,28 +287,17 @@ def per_series(
     `work` must pass on columns it does not know until its last step on the series. `split_work`
     replaces it for split series. A known bound on the `longest` series saves counting them.
     """
-    limit = MAX_GROUP_ROWS.get(rows.sparkSession)
-    keys = list(series.keys)
-    if (largest_group(rows, keys) if longest is None else longest) <= limit:
-        return work(spread_work(rows, *keys), series)
-
-    sizes = checkpoint(rows.groupBy(*keys).count().where(f"count > {limit}"))
-    n_series, n_rows = sizes.agg(F.count("*"), F.sum("count")).first()
-    if not n_series:
-        return work(spread_work(rows, *keys), series)
-
-    long_series = broadcast_if_small(sizes.select(*keys), n_series)
-    block_rows = math.ceil(limit / _BLOCKS_PER_LIMIT)
-    n_ranges = math.ceil(n_rows / block_rows)
-    split = SplitSeries(series.keys, series.order, block_rows, n_blocks=n_ranges + n_series)
+    short, long = set_apart(rows, series.keys, longest)
+    done = work(spread_work(short, *series.keys), series)
+    if long is None:
+        return done
+    block_rows = math.ceil(MAX_GROUP_ROWS.get(rows.sparkSession) / _BLOCKS_PER_LIMIT)
+    n_ranges = math.ceil(long.n_rows / block_rows)
+    split = SplitSeries(series.keys, series.order, block_rows, n_blocks=n_ranges + long.n_series)
     # The first step on these rows checkpoints them, which fixes their block numbers.
-    blocks = (
-        rows.join(long_series, keys, "left_semi")
-        .repartitionByRange(n_ranges, *keys, *series.order)
-        .withColumn(_BLOCK, F.spark_partition_id())
-    )
-    short = work(spread_work(rows.join(long_series, keys, "left_anti"), *keys), series)
-    return short.unionByName((split_work or work)(blocks, split).select(*short.columns))
+    ranges = long.rows.repartitionByRange(n_ranges, *series.keys, *series.order)
+    blocks = ranges.withColumn(BLOCK, F.spark_partition_id())
+    return done.unionByName((split_work or work)(blocks, split).select(*done.columns))
 
 
 def linear_fill(columns: Sequence[str], axis: str) -> tuple[dict[str, Scan], dict[str, Column]]:

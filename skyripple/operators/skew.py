@@ -54,17 +54,17 @@ def median_by_sorting(*columns: str) -> str:
 
 
 def prepare_medians(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], largest: int | None = None
 ) -> tuple[DataFrame, dict[str, str]]:
     """The rows to group by the non-null `keys`, and SQL for each column's exact median in them.
 
     If every group fits in a task, its values are simply sorted. Otherwise a quantile sketch
     brackets the median of each large group, and values outside the bracket are moved to its ends.
     That cannot move the median, and leaves Spark's `median`, which holds each distinct value of a
-    group, only about sqrt(n) of the n values.
+    group, only about sqrt(n) of the n values. A known bound on the `largest` group saves counting.
     """
     limit = MAX_GROUP_ROWS.get(rows.sparkSession)
-    largest = largest_group(rows, keys)
+    largest = largest_group(rows, keys) if largest is None else largest
     if largest <= limit:
         return rows, {name: median_by_sorting(name) for name in columns}
 

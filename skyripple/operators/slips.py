@@ -1,13 +1,14 @@
 """Cycle slips: steps in carrier phase that depart from the median step of the nearest ten seconds.
 
-The rule exists in two forms that give the same result. The DataFrame steps work on series of any
-length. The array functions let a series that fits in a task go through the whole phase chain in
-one pass.
+The array functions let a series that fits in a task go through the whole phase chain in one pass.
+`mend_phase` and `mend_values` give the same results on the blocks of a longer one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -15,15 +16,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyripple.operators.series import (
-    ColumnReader,
-    Reach,
-    Series,
-    backfill,
-    linear_fill,
-    overall,
-    running_sum,
-)
+from skyripple.operators.blocks import Exchanging, Known, running_total, surroundings
+from skyripple.operators.series import ColumnReader, Reach, Series
 
 TREND_SECONDS = 10
 # A series is hopeless, and left as it is, if it is longer than this and slips more often than that.
@@ -31,18 +25,11 @@ HOPELESS_LENGTH = 10
 HOPELESS_SHARE = 0.2
 
 
-def flag_slips(
-    rows: DataFrame,
-    series: Series,
-    thresholds: Mapping[str, str],
-    with_gaps: Sequence[str] = (),
-    position: str | None = None,
-) -> DataFrame:
+def flag_slips(rows: DataFrame, series: Series, thresholds: Mapping[str, str]) -> DataFrame:
     """Add `<column>_slip`, and `<column>_step` unless it is one, for each column in `thresholds`.
 
-    The rows need their rate in `fs`. A row is a slip unless it has a step within the threshold
-    of the trend, so the first row of a series always is one. Columns `with_gaps` borrow a trend
-    from further on, or further back, where too few steps are near.
+    The rows need their rate in `fs`, and the columns have no gaps. A row is a slip unless it has a
+    step within the threshold of the trend, so the first row of a series always is one.
     """
 
     def kernel(read: ColumnReader) -> dict[str, np.ndarray]:
@@ -51,10 +38,7 @@ def flag_slips(
         return trends | {f"{name}_step": steps[name] for name in steps}
 
     declared = ", ".join(f"{name}_step double, {name}_trend double" for name in thresholds)
-    reach = Reach(f"fs * {TREND_SECONDS // 2} + 1", position=position)
-    rows = series.apply(rows, kernel, declared, reach=reach)
-    if with_gaps:
-        rows = backfill(rows, series, [f"{name}_trend" for name in with_gaps])
+    rows = series.apply(rows, kernel, declared, reach=Reach(f"fs * {TREND_SECONDS // 2} + 1"))
     verdicts = {}
     for name, threshold in thresholds.items():
         good = f"(abs({name}_step - {name}_trend) <= {threshold})"
@@ -63,32 +47,6 @@ def flag_slips(
     return rows.withColumns(verdicts).drop(*(f"{name}_trend" for name in thresholds))
 
 
-def rebuild_without_slips(rows: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
-    """Add `<column>_repaired`, `_n_slips` and `_given_up` to the result of `flag_slips`.
-
-    The rows need their place in the series, from 1, in `position`. From the column's first value
-    on, slips get a step interpolated from the good ones and the steps are added to that value.
-    """
-    scans, results = linear_fill([f"{name}_step" for name in columns], axis="position")
-    scans["_end"] = overall("max", "position")
-    origins, sums, repaired = {}, {}, {}
-    for name in columns:
-        origin, n_good = f"_{name}_origin", f"_{name}_good"
-        origins[origin] = overall("min", f"IF({name} IS NULL, NULL, struct(position, {name}))")
-        scans[n_good] = overall("sum", f"int(NOT {name}_slip)")
-        length = f"(_end - {origin}.position + 1)"
-        results[f"{name}_n_slips"] = F.expr(f"{length} - {n_good}")
-        results[f"{name}_given_up"] = F.expr(
-            f"{length} > {HOPELESS_LENGTH} AND ({length} - {n_good}) / {length} > {HOPELESS_SHARE}D"
-        )
-        sums[f"_{name}_sum"] = running_sum(f"IF(position >= {origin}.position, {name}_step, NULL)")
-        repaired[f"{name}_repaired"] = F.expr(
-            f"IF({name}_given_up OR {name} IS NULL, {name}, {origin}.{name} + _{name}_sum)"
-        )
-    rows = series.scan(rows, **scans, **origins).withColumns(results).drop(*scans)
-    return series.scan(rows, **sums).withColumns(repaired).drop(*origins, *sums)
-
-
 def fill_gaps(values: np.ndarray) -> np.ndarray:
     """Array form of `interpolate` by position."""
     known = ~np.isnan(values)
@@ -124,7 +82,7 @@ def _clear_cases(steps: np.ndarray, fs: int, threshold: float) -> tuple[np.ndarr
 
 
 def find_slips(values: np.ndarray, fs: int, threshold: float) -> np.ndarray:
-    """Array form of `flag_slips`."""
+    """Array form of `flag_slips`. Amid gaps, the next trend is borrowed, or else the last."""
     steps = np.diff(values, prepend=np.nan)
     good, slips = _clear_cases(steps, fs, threshold)
     if (good | slips).all():
@@ -133,13 +91,17 @@ def find_slips(values: np.ndarray, fs: int, threshold: float) -> np.ndarray:
     return ~(np.abs(steps - trend) <= threshold)
 
 
+def _too_many(n_slips: int, length: int) -> bool:
+    return bool(length > HOPELESS_LENGTH and n_slips / length > HOPELESS_SHARE)
+
+
 def is_hopeless(slips: np.ndarray) -> bool:
     """Whether a series slips too often to be repaired."""
-    return bool(len(slips) > HOPELESS_LENGTH and slips.mean() > HOPELESS_SHARE)
+    return _too_many(np.count_nonzero(slips), len(slips))
 
 
 def remove_slips(values: np.ndarray, slips: np.ndarray) -> np.ndarray:
-    """Array form of `rebuild_without_slips`."""
+    """Add up the steps from the first value on, a slip's being interpolated from good ones."""
     missing = np.isnan(values)
     start = missing.argmin()
     if is_hopeless(slips[start:]):
@@ -155,3 +117,62 @@ def repair(values: np.ndarray, fs: int, threshold: float) -> np.ndarray:
     if is_hopeless(_clear_cases(np.diff(values[start:], prepend=np.nan), fs, threshold)[1]):
         return values
     return remove_slips(values, find_slips(values, fs, threshold))
+
+
+class Mended(NamedTuple):
+    """One block's `values` and `slips`, the verdict on its series, and its steps without slips."""
+
+    values: np.ndarray
+    slips: np.ndarray
+    n_slips: int
+    given_up: bool
+    steps: np.ndarray
+    # The place of the series' first value, counted from this block's first row, and that value.
+    first: int
+    origin: float
+
+    def repaired(self) -> Exchanging[np.ndarray]:
+        """This block of `remove_slips`, in one exchange."""
+        rebuilt = self.origin + (yield from running_total(self.steps))
+        return np.where(self.given_up | np.isnan(self.values), self.values, rebuilt)
+
+    def steps_from_rest(self) -> np.ndarray:
+        """The steps of the repaired series if it had been zero before, as a filter takes them."""
+        return self.steps + self.origin * (np.arange(len(self.steps)) == self.first)
+
+
+def _with_margins(values: np.ndarray, fs: int) -> Exchanging[tuple[Known, np.ndarray, slice]]:
+    """What is known around a block, the places that its trends need, and its own among those."""
+    reach = fs * TREND_SECONDS // 2 + 1
+    known = yield from surroundings(values, reach)
+    span = np.arange(max(known.start, -reach), min(known.end, len(values) + reach))
+    return known, span, slice(-span[0], len(values) - span[0])
+
+
+def _mend(
+    values: np.ndarray, steps: np.ndarray, slips: np.ndarray, first: int, origin: float
+) -> Exchanging[Mended]:
+    good, places = (yield from surroundings(np.where(slips, np.nan, steps))), np.arange(len(steps))
+    n_slips = good.end - first - good.n_known
+    given_up = _too_many(n_slips, good.end - first)
+    mended = np.nan_to_num(steps) if given_up else good.interpolated(places)
+    return Mended(values, slips, n_slips, given_up, mended * (places >= first), first, origin)
+
+
+def mend_phase(cycles: np.ndarray, fs: int, threshold: float) -> Exchanging[Mended]:
+    """Fill the gaps of one block of carrier phase and judge it in radians, in two exchanges."""
+    known, span, own = yield from _with_margins(cycles, fs)
+    phase, (origin,) = (math.tau * known.interpolated(at) for at in (span, [known.start]))
+    steps, slips = np.diff(phase, prepend=np.nan), find_slips(phase, fs, threshold)
+    return (yield from _mend(phase[own], steps[own], slips[own], known.start, origin))
+
+
+def mend_values(values: np.ndarray, fs: int, threshold: float) -> Exchanging[Mended]:
+    """Judge one block of a series whose gaps stay. Borrowing trends takes a third exchange."""
+    known, span, own = yield from _with_margins(values, fs)
+    padded = np.where(np.isin(span, known.places), known.interpolated(span), np.nan)
+    steps = np.diff(padded, prepend=np.nan)
+    trends = yield from surroundings(step_trend(steps, fs)[own])
+    slips = ~(np.abs(steps[own] - trends.backfilled(np.arange(len(values)))) <= threshold)
+    first, origin = (known.places[0], known.values[0]) if known.n_known else (known.start, np.nan)
+    return (yield from _mend(values, steps[own], slips, first, origin))

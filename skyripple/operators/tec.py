@@ -20,6 +20,7 @@ from skyripple.functions.tec import (
 )
 from skyripple.functions.times import MINUTE_US, SECOND_US, floor_time
 from skyripple.operators import slips
+from skyripple.operators.blocks import BlockKernel, Exchanging, apply_per_series, together
 from skyripple.operators.observations import (
     GAP_SECONDS,
     IN_RECORD_ORDER,
@@ -38,9 +39,9 @@ from skyripple.session import checkpoint
 ARC_BREAK_TECU = 1
 
 
-def slant_tec(chain: PhaseChain) -> DataFrame:
-    """Carrier and code TEC of every sample; null in files of unknown rate."""
-    return chain.with_unrated(chain.select(*SAMPLE_KEY, *slant_tec_columns()))
+def slant_tec(chain: PhaseChain, keep: Sequence[str] = ()) -> DataFrame:
+    """Every sample's columns `keep`, and its carrier and code TEC; null at an unknown rate."""
+    return chain.with_unrated(chain.select(*SAMPLE_KEY, *keep, *slant_tec_columns()))
 
 
 def tec_fluctuation(chain: PhaseChain) -> DataFrame:
@@ -59,29 +60,28 @@ def repair_tec(chain: PhaseChain, threshold_tecu: float = 1) -> DataFrame:
     pairs = {f"tec_cph1{band}": 10 + band for band in TEC_BANDS}
     types = {"slip": "boolean", "repaired": "double", "n_slips": "bigint", "given_up": "boolean"}
 
+    def named(name: str, *parts: np.ndarray | int | bool) -> dict[str, np.ndarray]:
+        return {f"{name}_{part}": np.full(len(parts[0]), own) for part, own in zip(types, parts)}
+
     def kernel(read: ColumnReader) -> dict[str, np.ndarray]:
         results = {}
         for name in pairs:
             slipped = slips.find_slips(read(name), read("fs")[0], threshold_tecu)
+            repaired = slips.remove_slips(read(name), slipped)
             counted = slipped[np.isnan(read(name)).argmin() :]
-            results |= {
-                f"{name}_slip": slipped,
-                f"{name}_repaired": slips.remove_slips(read(name), slipped),
-                f"{name}_n_slips": np.full(len(slipped), counted.sum()),
-                f"{name}_given_up": np.full(len(slipped), slips.is_hopeless(counted)),
-            }
+            results |= named(name, slipped, repaired, counted.sum(), slips.is_hopeless(counted))
         return results
 
-    def in_one_pass(rows: DataFrame, series: Series) -> DataFrame:
-        declared = (f"{name}_{part} {kind}" for name in pairs for part, kind in types.items())
-        return series.apply(rows, kernel, ", ".join(declared))
-
-    def stepwise(rows: DataFrame, series: Series) -> DataFrame:
-        rows = series.scan(rows, position=running_sum("1"))
-        thresholds = dict.fromkeys(pairs, f"{threshold_tecu}D")
-        rows = slips.flag_slips(rows, series, thresholds, list(pairs), "position")
-        return slips.rebuild_without_slips(rows, series, list(pairs))
+    def blockwise(read: ColumnReader) -> Exchanging[dict[str, np.ndarray]]:
+        judging = (slips.mend_values(read(name), read("fs")[0], threshold_tecu) for name in pairs)
+        found, results = (yield from together(*judging)), {}
+        repairs = yield from together(*(mended.repaired() for mended in found))
+        for name, mended, repaired in zip(pairs, found, repairs):
+            results |= named(name, mended.slips, repaired, mended.n_slips, mended.given_up)
+        return results
 
+    kernels = kernel, BlockKernel(blockwise, n_exchanges=4)
+    adds = ", ".join(f"{name}_{part} {kind}" for name in pairs for part, kind in types.items())
     raw = ((slant_tec_columns()[name] / TEC_UNIT).alias(name) for name in pairs)
     samples = chain.rated.select(*SAMPLE_KEY, "fs", *raw)
     stacked = ", ".join(
@@ -89,7 +89,7 @@ def repair_tec(chain: PhaseChain, threshold_tecu: float = 1) -> DataFrame:
         for name, pair in pairs.items()
     )
     return (
-        per_series(samples, IN_RECORD_ORDER, in_one_pass, stepwise, chain.longest_series)
+        apply_per_series(samples, IN_RECORD_ORDER, *kernels, adds, longest=chain.longest_series)
         .selectExpr("*", f"stack({len(pairs)}, {stacked}) AS (pair, raw, {', '.join(types)})")
         .where("raw IS NOT NULL")
         .select("file_id", "rec_no", "pair", "prn", "raw", *types)

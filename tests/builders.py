@@ -8,12 +8,14 @@ import zipfile
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyripple.sources.tables import SCHEMAS
+from skyripple.streaming.feeds import read_feed
 
 NAN, INF = float("nan"), float("inf")
 # The start of GPS week 2356.
@@ -59,6 +61,18 @@ def series(phases, svid=5, cons=0, fs=10, start=0.0, **fields):
     ]
 
 
+def rough_phase(seed):
+    """Up to 400 phases in cycles, with any amount of noise, slips, dropouts and long gaps."""
+    draw = np.random.default_rng(seed)
+    n = draw.choice([draw.integers(1, 15), draw.integers(15, 400), 400])
+    slips = draw.normal(0, 5, n) * (draw.random(n) < draw.choice([0, 0.05, 0.3]))
+    steps = 50 + 0.004 * np.arange(n) + draw.normal(0, draw.choice([0.01, 0.1]), n) + slips
+    cycles = np.where(draw.random(n) < draw.choice([0, 0.02, 0.7]), NAN, 1e8 + np.cumsum(steps))
+    for start in draw.integers(-50, n, draw.integers(3)):
+        cycles[max(start, 0) : max(start + draw.integers(150), 0)] = NAN
+    return cycles
+
+
 def recording(*satellites, file_id=1):
     """One file's observations, numbered in the order given."""
     records = (record for satellite in satellites for record in satellite)
@@ -139,3 +153,15 @@ def write_files(folder, files):
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content)
     return str(folder)
+
+
+class Inbox:
+    """A folder named like a table, so that SQL can read all that has arrived in it."""
+
+    def __init__(self, spark, root, table):
+        self.table, self.folder = table, root / f"{table}.parquet"
+        self.folder.mkdir()
+        self.stream = read_feed(spark, str(self.folder), table)
+
+    def receive(self, rows):
+        write_parquet(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", self.table, rows)

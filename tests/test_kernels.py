@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from skyripple.operators import slips
 from skyripple.operators.edges import near_breaks
-from skyripple.operators.filters import HighPass, detrending_filter, memory_seconds
+from skyripple.operators.filters import HighPass, detrending_filter
 
 DAMPINGS = (math.sqrt(2 + math.sqrt(3)), math.sqrt(2), math.sqrt(2 - math.sqrt(3)))
 
@@ -54,7 +54,8 @@ def test_the_filter_is_the_cascade_of_three_sections(fs):
 
 
 def test_the_filter_forgets_what_lies_beyond_its_stated_memory():
-    phase, memory, detrend = orbit(8000), 10 * memory_seconds(0.1), detrending_filter(10)
+    phase, detrend = orbit(8000), detrending_filter(10)
+    memory = detrend.memory
     late_start = detrend.run(phase[3000:])[memory:]
     np.testing.assert_allclose(late_start, detrend.run(phase)[3000 + memory :], atol=1e-8)
 

@@ -9,9 +9,9 @@ from skyripple.operators.stations import with_stations
 from skyripple.plans import sql
 from skyripple.sources.tables import read_tables
 from skyripple.streaming import highpass, minutes, samples, uploads
-from skyripple.streaming.feeds import read_feed
 from tests.builders import (
     NAN,
+    Inbox,
     at,
     column,
     delivery,
@@ -31,18 +31,6 @@ from tests.builders import (
 from tests.comparison import assert_same_rows, run_sql
 
 
-class Inbox:
-    """A folder named like a table, so that SQL can read all that has arrived in it."""
-
-    def __init__(self, spark, root, table):
-        self.table, self.folder = table, root / f"{table}.parquet"
-        self.folder.mkdir()
-        self.stream = read_feed(spark, str(self.folder), table)
-
-    def receive(self, rows):
-        write_parquet(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", self.table, rows)
-
-
 @pytest.fixture
 def minute_feed(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "legacy_minutes")
