@@ -6,7 +6,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,8 @@ MAX_GROUP_ROWS = Limit("spark.skyripple.maxGroupRows", 500_000)
 MAX_BROADCAST_ROWS = Limit("spark.skyripple.maxBroadcastRows", 1_000_000)
 # Size of the pieces in which raw recordings are read and decoded.
 PIECE_BYTES = Limit("spark.skyripple.pieceBytes", 8 * 2**20)
+# Entries after which the listing of a folder hands its remaining subfolders on to other tasks.
+LISTING_ENTRIES = Limit("spark.skyripple.listingEntries", 2_000)
 
 
 def build_session(
@@ -53,6 +56,17 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def with_setting(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
+    """Change a setting for a while. A stream keeps the settings with which it was started."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _own_temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="skyripple-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -79,6 +93,19 @@ def new_work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """Make a new work folder, and remove that folder again when the work is over."""
+    folder = new_work_folder(spark, name)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        system.delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -60,6 +60,9 @@ def keep_merging(
     def merge_once(batch: DataFrame, batch_id: int) -> None:
         if table.last_label() != (label := f"batch{batch_id}"):
             merge(batch, label)
+        else:
+            # A stream's own state only moves on if the batch is computed.
+            batch.write.format("noop").mode("append").save()
 
     return keep_updated(table, stream, merge_once, trigger)
 
