@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyripple.functions.paths import format_version, level0_path
 from skyripple.functions.times import utc_date
-from skyripple.session import checkpoint
+from skyripple.session import checkpoint, scratch_folder
 from skyripple.sources.files import Paths, find_files, with_file_ids
 from skyripple.sources.recordings import LEVEL0_SCHEMA, inspect_recordings, read_level0
 from skyripple.sources.store import DAY, KeyedTable, UnitTable
@@ -54,12 +54,23 @@ def rejects(inspected: DataFrame) -> DataFrame:
     return inspected.where("status != 'ok'").selectExpr("file_id", "path", "status AS reason")
 
 
+def withdrawn(table: UnitTable, rejected: DataFrame) -> DataFrame:
+    """The rejected files that a table holds from earlier, and must now store without rows."""
+    return rejected.join(table.units(), "path", "left_semi").select("file_id", "path")
+
+
 def _verdicts(spark: SparkSession, quarantine_root: str) -> KeyedTable:
     return KeyedTable(spark, quarantine_root, QUARANTINE_SCHEMA, ["path"])
 
 
+def store_verdicts(inspected: DataFrame, quarantine_root: str) -> None:
+    """Note for `quarantined` which of these files were rejected, and which no longer are."""
+    verdicts = inspected.withColumn("reason", F.nullif("status", F.lit("ok")))
+    _verdicts(inspected.sparkSession, quarantine_root).upsert(verdicts)
+
+
 def quarantined(spark: SparkSession, quarantine_root: str) -> DataFrame:
-    """The uploads that `validate` rejected when it last saw them, with the `reason`."""
+    """The uploads that were rejected when they were last checked, with the `reason`."""
     return _verdicts(spark, quarantine_root).rows().where("reason IS NOT NULL")
 
 
@@ -72,9 +83,8 @@ def validate(
 ) -> DataFrame:
     """Check uploads without converting them, and store each verdict for `quarantined`."""
     files = with_file_ids(find_files(spark, input_root, inputs), catalog)
-    inspected = checkpoint(inspect_recordings(files))
-    reason = F.nullif("status", F.lit("ok"))
-    _verdicts(spark, quarantine_root).upsert(inspected.withColumn("reason", reason))
+    inspected = checkpoint(inspect_recordings(files, for_reading=False))
+    store_verdicts(inspected, quarantine_root)
     return inspected.select("file_id", "path", "version", "status", "n_records", "tail_bytes")
 
 
@@ -89,15 +99,16 @@ def convert_files(files: DataFrame, table: UnitTable, overwrite: bool = False) -
     pending = files if overwrite else files.join(table.units(), table.key, "left_anti")
     # Of the files that would make the same output, the first sound one is its source.
     source = f"min(IF(status = 'ok', path, NULL)) OVER (PARTITION BY nvl({table.key[0]}, path))"
-    inspected = checkpoint(
-        inspect_recordings(pending)
-        .withColumn("output_path", level0_path("path"))
-        .withColumn("source", F.expr(source))
-    )
-    if not inspected.isEmpty():
-        sources = inspected.where("path = source")
-        rows = read_level0(sources).withColumn(DAY, utc_date("datetime"))
-        table.replace(sources, rows, rejects(inspected))
+    with scratch_folder(table.spark, "pieces") as scratch:
+        inspected = checkpoint(
+            inspect_recordings(pending, scratch)
+            .withColumn("output_path", level0_path("path"))
+            .withColumn("source", F.expr(source))
+        )
+        if not inspected.isEmpty():
+            sources = inspected.where("path = source")
+            rows = read_level0(sources).withColumn(DAY, utc_date("datetime"))
+            table.replace(sources, rows, rejects(inspected))
 
     attempts = inspected.where("source IS NULL OR path <= source").selectExpr(
         "path",

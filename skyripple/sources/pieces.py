@@ -1,16 +1,20 @@
 """Cutting raw recordings, zipped or plain, into pieces that hold whole records.
 
 A plain file is read by many tasks, one byte range each. An archive cannot be entered midway, so one
-task inflates it as a stream; its pieces are then decoded all over the cluster.
+task inflates it as a stream, once. While that verifies the checksums, it also repacks the pieces
+as separate frames in the shared folder, from where they are read by byte range like any others.
 """
 
 from __future__ import annotations
 
 import lzma
 import math
+import uuid
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -21,15 +25,15 @@ from pyspark.sql.types import StructType
 
 from skyripple.functions.paths import RAW_ENDING
 from skyripple.session import PIECE_BYTES, spread_work, work_partitions
-from skyripple.sources.files import open_file
+from skyripple.sources.files import open_file, whole_file
 from skyripple.sources.layouts import BINARY_LAYOUTS, TEXT_VERSION
 
 FILE_COLUMNS = ["file_id", "path", "uri", "size_bytes", "version"]
 
 # Every layout has a record boundary at each multiple of this, and no header is longer.
 _ALIGNMENT = math.lcm(*(layout.record_bytes for layout in BINARY_LAYOUTS.values()))
-# A large archive's pieces go to a new task after this many.
-_PIECES_PER_STRETCH = 8
+# Where a repacked piece lies, and the size of what it holds: its file's header and its data.
+_FRAME = "struct<offset: bigint, uri: string, start: bigint, length: bigint, n_bytes: bigint>"
 # The many ways in which the standard library reports a damaged or encrypted archive.
 _ARCHIVE_ERRORS = (
     zipfile.BadZipFile,
@@ -42,11 +46,12 @@ _ARCHIVE_ERRORS = (
 )
 
 
-class MissingMemberError(Exception):
-    """An archive does not hold the recording that it is named after."""
+class UnusableFileError(Exception):
+    """A file gives no pieces. The message is the fault: unreadable, bad_archive or no_member."""
 
 
-def _piece_bytes(spark: SparkSession) -> int:
+def piece_bytes(spark: SparkSession) -> int:
+    """The session's size of a piece, rounded to whole records of every format."""
     return max(1, PIECE_BYTES.get(spark) // _ALIGNMENT) * _ALIGNMENT
 
 
@@ -74,7 +79,7 @@ def _archived_pieces(file: BinaryIO, name: str, size: int, is_text: bool) -> Ite
                 while member.read(size):
                     pass
         if name not in archive.namelist():
-            raise MissingMemberError(name)
+            raise UnusableFileError("no_member")
         with archive.open(name) as member:
             header, offset = None, 0
             while data := _read_on(member, size, is_text):
@@ -83,50 +88,77 @@ def _archived_pieces(file: BinaryIO, name: str, size: int, is_text: bool) -> Ite
                 offset += len(data)
 
 
-def _cut(task: dict, size: int) -> Iterator[dict]:
+def cut(task: dict, size: int) -> Iterator[dict]:
     """The piece of a plain file at the task's offset, or all pieces of an archived recording."""
     name, is_text = task["path"].rpartition("/")[2], task["version"] == TEXT_VERSION
-    with open_file(task["uri"]) as file:
-        if name.endswith(".zip"):
-            yield from _archived_pieces(file, name.removesuffix(".zip"), size, is_text)
-        else:
-            yield _plain_piece(file, task["offset"], size, is_text)
+    try:
+        with open_file(task["uri"]) as file:
+            if name.endswith(".zip"):
+                yield from _archived_pieces(file, name.removesuffix(".zip"), size, is_text)
+            else:
+                yield _plain_piece(file, task["offset"], size, is_text)
+    except (FileNotFoundError, PermissionError) as error:
+        raise UnusableFileError("unreadable") from error
+    except (*_ARCHIVE_ERRORS, OSError) as error:
+        if not name.endswith(".zip"):
+            raise
+        raise UnusableFileError("bad_archive") from error
+
+
+def _repacked(pieces: Iterator[dict], folder: str) -> Iterator[dict]:
+    """The pieces, each with the `frame` that now holds it. Every attempt writes its own file."""
+    with ExitStack() as stack:
+        uri, file = f"{folder}/{uuid.uuid4().hex}", None
+        for piece in pieces:
+            file = file or stack.enter_context(whole_file(uri))
+            content = piece["header"].ljust(_ALIGNMENT) + piece["data"]
+            place = {"offset": piece["offset"], "uri": uri, "start": file.tell()}
+            sizes = {"length": file.write(pa.compress(content, "zstd")), "n_bytes": len(content)}
+            yield piece | {"frame": place | sizes}
 
 
-def _measure(task: dict, size: int) -> Iterator[dict]:
+def _fetch(task: dict, size: int) -> Iterator[dict]:
+    """The one piece of a task: a repacked one, or a byte range of a plain file."""
+    if (frame := task["frame"]) is None:
+        yield from cut(task, size)
+        return
+    with open_file(frame["uri"]) as file:
+        file.seek(frame["start"])
+        content = pa.decompress(file.read(frame["length"]), frame["n_bytes"], "zstd", asbytes=True)
+    yield {"header": content[:_ALIGNMENT], "data": content[_ALIGNMENT:]}
+
+
+def _measure(folder: str | None, task: dict, size: int) -> Iterator[dict]:
     """Sizes of a file's pieces, the pieces themselves if they are text, and any fault."""
     zipped, is_text = task["path"].endswith(".zip"), task["version"] == TEXT_VERSION
-    try:
-        if task["is_recording"] and (zipped or is_text):
-            for piece in _cut(task, size):
-                data = piece["data"]
-                yield piece | {"n_bytes": len(data), "data": data if is_text else None}
-            # An empty member has no pieces, but its file still needs a row.
-            yield {"n_bytes": 0}
-        else:
+    if not (task["is_recording"] and (zipped or is_text)):
+        try:
             open_file(task["uri"]).close()
             yield {"n_bytes": task["size_bytes"]}
-    except MissingMemberError:
-        yield {"fault": "no_member"}
-    except (FileNotFoundError, PermissionError):
-        yield {"fault": "unreadable"}
-    except (*_ARCHIVE_ERRORS, OSError):
-        if not zipped:
-            raise
-        yield {"fault": "bad_archive"}
+        except (FileNotFoundError, PermissionError):
+            yield {"fault": "unreadable"}
+        return
+    try:
+        for piece in _repacked(cut(task, size), folder) if zipped and folder else cut(task, size):
+            data = piece["data"]
+            yield piece | {"n_bytes": len(data), "data": data if is_text else None}
+        # An empty member has no pieces, but its file still needs a row.
+        yield {"n_bytes": 0}
+    except UnusableFileError as fault:
+        yield {"fault": str(fault)}
 
 
-def _with_offsets(files: DataFrame, by_range: str) -> DataFrame:
+def with_offsets(files: DataFrame, by_range: str) -> DataFrame:
     """One task per file, or per byte range of the files that meet `by_range`."""
     last_byte = f"IF({by_range}, greatest(size_bytes - 1, 0), 0)"
-    size = _piece_bytes(files.sparkSession)
+    size = piece_bytes(files.sparkSession)
     return files.withColumn("offset", F.expr(f"explode(sequence(0L, {last_byte}, {size}L))"))
 
 
 def _run_tasks(
     tasks: DataFrame, read: Callable[[dict, int], Iterator[dict]], adds: str
 ) -> DataFrame:
-    size = _piece_bytes(tasks.sparkSession)
+    size = piece_bytes(tasks.sparkSession)
     schema = StructType([*tasks.schema.toNullable(), *StructType.fromDDL(adds)])
     arrow_schema = to_arrow_schema(schema)
 
@@ -144,43 +176,42 @@ def _run_tasks(
     return tasks.mapInArrow(run, schema)
 
 
-def measure_pieces(files: DataFrame) -> DataFrame:
+def measure_pieces(files: DataFrame, folder: str | None) -> DataFrame:
     """At least one row per file, with `n_bytes`, the `data` of text pieces, or a `fault`.
 
-    Archives are read to their end, since only there a checksum can fail.
+    Archives are read to their end, since only there a checksum can fail. Given a `folder`, their
+    pieces are repacked in it, and each one's row names its `frame`.
     """
     is_recording = f"version IS NOT NULL AND path RLIKE r'{RAW_ENDING}' AS is_recording"
     is_plain_text = f"endswith(path, '.bin') AND version = '{TEXT_VERSION}'"
-    tasks = _with_offsets(files.selectExpr(*FILE_COLUMNS, is_recording), is_plain_text)
-    adds = "n_bytes bigint, data binary, fault string"
-    return _run_tasks(spread_work(tasks, "path", "offset"), _measure, adds)
+    tasks = with_offsets(files.selectExpr(*FILE_COLUMNS, is_recording), is_plain_text)
+    adds = f"n_bytes bigint, data binary, frame {_FRAME}, fault string"
+    return _run_tasks(spread_work(tasks, "path", "offset"), partial(_measure, folder), adds)
 
 
 def read_pieces(files: DataFrame, *keep: str) -> DataFrame:
     """`file_id`, `offset`, the file's `header` and `keep` columns, and the `data` of every piece.
 
-    A plain file's pieces stay in the task that reads them; only inflated ones are shuffled, into
-    tasks of even size. Pieces whose names hold the same date lie together either way, so the
-    records can be stored by day without shuffling them again.
+    Archives need their `frames`. Only the pieces' addresses are shuffled, and those of files whose
+    names hold the same date lie together, so the records can be stored by day as they come.
     """
-    spark, is_plain = files.sparkSession, "endswith(path, '.bin')"
     day = F.expr(r"coalesce(regexp_substr(path, r'_\d{8}_'), path)")
-    tasks = _with_offsets(files.select(*FILE_COLUMNS, *keep), is_plain)
-    ranges = tasks.where(is_plain).repartitionByRange(work_partitions(spark), day, "path", "offset")
-    archives = spread_work(tasks.where(f"NOT {is_plain}"), "path")
-    adds = "header binary, data binary"
-    plain, inflated = _run_tasks(ranges, _cut, adds), _run_tasks(archives, _cut, adds)
-    stretch = F.expr(f"offset DIV {_PIECES_PER_STRETCH * _piece_bytes(spark)}")
-    dealt = inflated.withColumn("lot", F.xxhash64(day, stretch)).hint("rebalance", "lot")
-    return plain.unionByName(dealt.drop("lot")).select("file_id", "offset", "header", "data", *keep)
+    framed = files.select(*FILE_COLUMNS, *keep, F.explode_outer("frames").alias("frame"))
+    tasks = (
+        with_offsets(framed, "frame IS NULL")
+        .withColumn("offset", F.coalesce("frame.offset", "offset"))
+        .repartitionByRange(work_partitions(files.sparkSession), day, "path", "offset")
+    )
+    pieces = _run_tasks(tasks, _fetch, "header binary, data binary")
+    return pieces.select("file_id", "offset", "header", "data", *keep)
 
 
 def read_text_pieces(files: DataFrame) -> DataFrame:
     """Each text file's row once per piece of whole lines, with its `offset` and `data`."""
 
-    def cut(task: dict, size: int) -> Iterator[dict]:
+    def lines(task: dict, size: int) -> Iterator[dict]:
         with open_file(task["uri"]) as file:
             yield _plain_piece(file, task["offset"], size, is_text=True)
 
-    tasks = spread_work(_with_offsets(files, "true"), "path", "offset")
-    return _run_tasks(tasks, cut, "data binary").where("length(data) > 0")
+    tasks = spread_work(with_offsets(files, "true"), "path", "offset")
+    return _run_tasks(tasks, lines, "data binary").where("length(data) > 0")

@@ -15,6 +15,7 @@ from tests.builders import (
     column,
     dicts,
     frame,
+    spoil,
     v324_line,
     v325_record,
     v326_file,
@@ -156,6 +157,17 @@ def test_no_damage_to_an_archive_stops_the_job_or_slips_through(spark, tmp_path)
     assert read_records(inspected, "v325").drop("file_id").distinct().count() == 1
 
 
+def test_an_archive_is_inflated_once_and_then_read_by_many_tasks(spark, tmp_path, set_limit):
+    set_limit(PIECE_BYTES, 192)
+    archive = {"a_v326.bin.zip": zipped({"a_v326.bin": V326})}
+    inspected = inspected_uploads(spark, write_files(tmp_path, archive), catalog=None)
+    spoil(tmp_path, "*.zip")
+    records = read_records(inspected, "v326").selectExpr("svid", "spark_partition_id() AS task")
+    rows = dicts(records, "svid")
+    assert [row["svid"] for row in rows] == list(range(200, 230))
+    assert len({row["task"] for row in rows}) > 4
+
+
 def test_a_missing_file_is_reported_not_fatal(spark, folder, tmp_path):
     verdicts = validate(spark, folder, str(tmp_path), ["gone_v325.bin", "gone_v324.bin.zip"])
     assert column(verdicts, "status") == ["unreadable", "unreadable"]
