@@ -10,23 +10,28 @@ import io
 import os
 import re
 import uuid
+from collections import deque
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from functools import reduce
-from itertools import takewhile
+from functools import cache, reduce
+from itertools import islice, takewhile
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from skyripple.functions.paths import matches_glob
+from skyripple.session import LISTING_ENTRIES, checkpoint, spread_work
 
 Paths = str | os.PathLike | Iterable[str | os.PathLike]
 
 _URI = re.compile(r"(?:([a-z][a-z0-9]*):(?://([^/]*))?)?(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3"}
-_LISTING = pa.schema({"path": pa.string(), "size_bytes": pa.int64()})
+_ENTRY_FIELDS = "is_folder boolean, size_bytes bigint, modified_at timestamp"
+_ENTRIES_PER_BATCH = 10_000
 
 
 def hadoop_path(spark: SparkSession, path: str | os.PathLike):
@@ -71,38 +76,71 @@ def whole_file(uri: str) -> Iterator[pa.NativeFile]:
     system.move(unfinished, path)
 
 
-def _fan_out(system: fs.FileSystem, folder: str) -> list[tuple[str, bool]]:
-    """Split the listing of a folder into (folder, recursive) tasks at its first fork."""
-    children = system.get_file_info(fs.FileSelector(folder))
-    folders = [child.path for child in children if child.type == fs.FileType.Directory]
-    if len(folders) == 1:
-        return [(folder, False), *_fan_out(system, folders[0])]
-    return [(folder, False), *((child, True) for child in folders)]
+def file_exists(root: str, path: str) -> Column:
+    """Whether a column's path names a file below the full URI `root`; false for null."""
+    system, base = arrow_path(root)
+
+    def probe(paths: pa.Array) -> pa.Array:
+        found = system.get_file_info([f"{base}/{name or ''}" for name in paths.to_pylist()])
+        return pa.array((info.is_file for info in found), pa.bool_())
+
+    return F.arrow_udf(probe, "boolean")(path)
+
+
+def _walk(system: fs.FileSystem, start: str, budget: int) -> Iterator[fs.FileInfo]:
+    """The files found breadth first until `budget` entries were seen, and then the folders left."""
+    found, folders = [system.get_file_info(start)], deque()
+    while True:
+        folders.extend(info for info in found if info.type == fs.FileType.Directory)
+        yield from (info for info in found if info.type != fs.FileType.Directory)
+        if not folders or budget <= 0:
+            yield from folders
+            return
+        found = system.get_file_info(fs.FileSelector(folders.popleft().path, allow_not_found=True))
+        budget -= len(found)
+
+
+def list_folders(starts: DataFrame) -> DataFrame:
+    """What lies at and below each `path` of a `root`, with the other columns of its start.
+
+    A folder is listed whole or not at all. One that a task leaves to others, having done its share,
+    comes back as a row that `is_folder`. `starts` may be a stream.
+    """
+    budget = max(LISTING_ENTRIES.get(starts.sparkSession), 1)
+    schema = StructType([*starts.schema.toNullable(), *StructType.fromDDL(_ENTRY_FIELDS)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        connect = cache(arrow_path)
+        for start in (row for batch in batches for row in batch.to_pylist()):
+            system, base = connect(start["root"])
+            for info in _walk(system, f"{base}/{start['path']}".rstrip("/"), budget):
+                yield start | {
+                    "path": info.path[len(base) + 1 :],
+                    "is_folder": info.type == fs.FileType.Directory,
+                    "size_bytes": info.size,
+                    "modified_at": info.mtime,
+                }
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = entries(batches)
+        while some := list(islice(found, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return starts.mapInArrow(run, schema)
 
 
 def _list_entries(spark: SparkSession, root: str, entries: list[str]) -> DataFrame:
-    system, base = arrow_path(root)
-    tasks = [(f"{base}/{entry}".rstrip("/"), True) for entry in entries]
-    if len(tasks) == 1 and system.get_file_info(tasks[0][0]).type == fs.FileType.Directory:
-        tasks = _fan_out(system, tasks[0][0])
-
-    def list_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for task in (row for batch in batches for row in batch.to_pylist()):
-            found = [system.get_file_info(task["entry"])]
-            if found[0].type == fs.FileType.Directory:
-                found = system.get_file_info(fs.FileSelector(task["entry"], recursive=task["deep"]))
-            files = [
-                {"path": info.path[len(base) + 1 :], "size_bytes": info.size}
-                for info in found
-                if info.type != fs.FileType.Directory
-            ]
-            yield pa.RecordBatch.from_pylist(files, _LISTING)
-
-    work = pa.table(
-        [[entry for entry, _ in tasks], [deep for _, deep in tasks]],
-        schema=pa.schema({"entry": pa.string(), "deep": pa.bool_()}),
-    )
-    return spark.createDataFrame(work).mapInArrow(list_tasks, "path string, size_bytes bigint")
+    """The files at and below some paths, listed level by level."""
+    schema = pa.schema({"root": pa.string(), "path": pa.string()})
+    starts, levels = spark.createDataFrame(pa.table([[root] * len(entries), entries], schema)), []
+    while True:
+        levels.append(checkpoint(list_folders(starts)))
+        unlisted = levels[-1].where("is_folder").select("root", "path")
+        if not unlisted.count():
+            files = reduce(DataFrame.union, levels).where("NOT is_folder")
+            return files.select("path", "size_bytes")
+        starts = spread_work(unlisted, "path")
 
 
 def _is_literal(text: str) -> bool:

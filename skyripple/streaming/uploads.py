@@ -2,46 +2,19 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyripple.jobs.convert import convert_files
 from skyripple.jobs.deliveries import Level0, deliveries_of, merge_deliveries
 from skyripple.operators.phase import STANDARD, PhaseSettings
 from skyripple.session import checkpoint
-from skyripple.sources.files import find_files, qualify, with_file_ids
+from skyripple.sources.files import with_file_ids
 from skyripple.sources.store import UnitTable
-from skyripple.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, keep_updated
-
-_FILE_SOURCE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def _start_conversion(
-    table: UnitTable, upload_root: str, catalog: DataFrame | None
-) -> StreamingQuery:
-    """The stream carries only names and sizes; the conversion reads the content piece by piece."""
-    root = qualify(table.spark, upload_root)
-    arrivals = (
-        table.spark.readStream.format("binaryFile")
-        .schema(_FILE_SOURCE_SCHEMA)
-        # Uploads keep the time at which they were recorded, so none may count as too old.
-        .options(recursiveFileLookup=True, maxFileAge="36500d")
-        .load(root)
-        .select(
-            F.col("path").alias("uri"),
-            F.substr("path", F.lit(len(root) + 2)).alias("path"),
-            F.col("length").alias("size_bytes"),
-        )
-    )
-
-    def convert(files: DataFrame, _: int) -> None:
-        convert_files(with_file_ids(files, catalog), table)
-
-    return keep_updated(table, arrivals, convert, UNTIL_CAUGHT_UP)
+from skyripple.streaming.discovery import catalog_table, discover
+from skyripple.streaming.feeds import RUNS_PER_MERGE, UNTIL_CAUGHT_UP, Trigger, keep_updated
 
 
 def watch_uploads(
@@ -52,17 +25,17 @@ def watch_uploads(
 ) -> None:
     """Convert each file that has been moved into a folder, once, into a level-0 table.
 
-    Returns when it has caught up, unless `pause_seconds` says how soon to look again. Spark's file
-    stream never shows an empty or a hidden file, so each pass settles those itself.
+    Returns when it has caught up, unless `pause_seconds` says how soon to look again. Every file
+    that has been seen, empty and hidden ones too, is listed in a catalogue beside the table.
     """
-    while True:
-        _start_conversion(table, upload_root, catalog).awaitTermination()
-        seen = table.units().select("path").union(table.quarantine().select("path"))
-        unseen = find_files(table.spark, upload_root).join(seen, "path", "left_anti")
-        convert_files(with_file_ids(unseen, catalog), table)
-        if pause_seconds is None:
-            return
-        time.sleep(pause_seconds)
+
+    def convert(new: DataFrame) -> None:
+        files = new.selectExpr("location AS path", "size_bytes", "uri")
+        convert_files(with_file_ids(files, catalog), table)
+        table.merge_recent(RUNS_PER_MERGE)
+
+    seen = catalog_table(table.spark, f"{table.root}/uploads")
+    discover(seen, {"uploads": upload_root}, convert, pause_seconds)
 
 
 def start_level3(
