@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +30,14 @@ def gps_time(week: str, second_of_week: str) -> Column:
     return F.expr(f"IF({valid}, timestamp_micros({micros}), NULL)")
 
 
+def gps_micros(week: np.ndarray, second_of_week: np.ndarray) -> np.ma.MaskedArray:
+    """Array form of `gps_time`, in microseconds since 1970."""
+    start, seconds = GPS_EPOCH_S + week.astype(np.int64) * WEEK_S, second_of_week.astype(float)
+    valid = (abs(seconds) < _LAST_S) & (start + seconds >= _FIRST_S) & (start + seconds <= _LAST_S)
+    fraction = np.floor(np.where(valid, seconds, 0) * SECOND_US + 0.5).astype(np.int64)
+    return np.ma.array(start * valid * SECOND_US + fraction, mask=~valid)
+
+
 def floor_time(time: str, seconds: int) -> Column:
     """Start of the bin of that many seconds which holds the timestamp."""
     micros = f"unix_micros({time})"

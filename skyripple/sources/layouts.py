@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,8 +33,10 @@ class BinaryLayout:
         kinds = {"week": "i4"} | {name: kind for name, (kind, _) in self.fields.items()}
         return {name: _SQL_TYPES[_WIDENED.get(kind, kind)] for name, kind in kinds.items()}
 
-    def decode(self, header: bytes, data: bytes, offset: int) -> dict[str, np.ndarray]:
-        """`rec_no` and the columns of the whole records in `data`, found at `offset` of a file."""
+    def decode(
+        self, header: bytes, data: bytes, offset: int, wanted: Collection[str] | None = None
+    ) -> dict[str, np.ndarray]:
+        """`rec_no` and the `wanted` columns of the whole records in `data`, found at `offset`."""
         record = np.dtype(
             {
                 "names": list(self.fields),
@@ -50,7 +52,8 @@ class BinaryLayout:
         if self.week_offset is not None:
             columns["week"] = np.frombuffer(header, "<i4", 1, self.week_offset).repeat(len(records))
         for name, (kind, _) in self.fields.items():
-            columns[name] = records[name].astype(_WIDENED.get(kind, kind))
+            if wanted is None or name in wanted:
+                columns[name] = records[name].astype(_WIDENED.get(kind, kind))
         return columns
 
 
