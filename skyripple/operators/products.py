@@ -96,7 +96,9 @@ def sigma_phi_by_minute(chain: PhaseChain) -> DataFrame:
     )
 
 
-def _recorded_bins(observations: DataFrame, finer_bins: dict[str, Column]) -> DataFrame:
+def _recorded_bins(
+    observations: DataFrame, settings: PhaseSettings, finer_bins: dict[str, Column]
+) -> DataFrame:
     """Per bin: `n_records`, the first of each recorded column and code TEC, and the power moments.
 
     Records without a satellite name have bins too, so that they can be counted.
@@ -111,7 +113,7 @@ def _recorded_bins(observations: DataFrame, finer_bins: dict[str, Column]) -> Da
     columns = dict.fromkeys([*numbered.columns, *per_band("snr", "cph", "rng"), *code_tec])
     firsts = (first_present(name) for name in columns if name not in (*key, "cons"))
     return (
-        with_power(normalize(numbered))
+        with_power(settings.tuned(normalize(numbered)))
         .withColumns(finer_bins | code_tec)
         .groupBy(*key)
         .agg(F.count("*").alias("n_records"), *firsts, *power_moments())
@@ -135,9 +137,9 @@ def _reduce_to_bins(
     observations: DataFrame, settings: PhaseSettings, finer_bins: dict[str, Column]
 ) -> Products:
     """Per minute, or finer bin: each sample column's first value, and the indices' moments."""
-    bins = checkpoint(_recorded_bins(observations, finer_bins))
+    bins = checkpoint(_recorded_bins(observations, settings, finer_bins))
     chain = PhaseChain(observations, settings, profile_files(bins, weight="n_records"))
-    recorded = label(bins.where("prn IS NOT NULL").drop("n_records"))
+    recorded = settings.tuned(label(bins.where("prn IS NOT NULL"))).drop("n_records", "planned")
     joined = recorded.join(_derived_bins(chain, finer_bins), [*MINUTE_KEY, *finer_bins], "left")
     # Like the phase products, code TEC is given only for files with a known rate.
     if_rated = {name: F.expr(f"IF(n_1 IS NULL, NULL, {name})") for name in code_tec_columns()}
