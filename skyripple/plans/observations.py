@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyripple.functions.gnss import per_band
 from skyripple.operators import amplitude, audit, observations, rates, resample, stations
+from skyripple.operators.aggregates import MEAN_DIRECTION, MEAN_POWER, MEDIAN_STEP, resample_columns
 from skyripple.sources.tables import read_table, read_tables
 
 
@@ -39,6 +40,14 @@ def resample_minute_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample.resample(samples, ["first", "last", "mean", "median", "min", "max"])
 
 
+def resample_minute_custom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measurements per satellite and minute, each by the method that suits its unit."""
+    samples = observations.samples_of(read_table(spark, data_dir, "observations"))
+    by_stem = {"snr": MEAN_POWER, "cph": MEDIAN_STEP, "rng": "std"}
+    methods = {name: method for stem, method in by_stem.items() for name in per_band(stem)}
+    return resample_columns(samples, methods | {"elev": "max", "azim": MEAN_DIRECTION})
+
+
 def recording_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: dropped rows, wrapped elevations, missing values, repeats, late rows and gaps."""
     return audit.audit_recordings(read_table(spark, data_dir, "observations"))

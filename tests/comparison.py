@@ -13,8 +13,9 @@ import pyarrow as pa
 # filtered. These are the absolute errors allowed for such columns, on top of a relative 1e-6.
 FILTERED_COLUMNS = {
     r"detrended.*|dphi|ref_phase|raw|repaired|.*sigma_phi_\d|sigma_new|sigphi_1|sig_phi_l1": 1e-3,
+    r"median_abs_phase": 1e-3,
     r"clock_term|r2|tec|vtec|roti|max_abs_rate|max_value|rmse.*|slope|intercept": 1e-6,
-    r"s4|(mean_)?s4_\d|s4_corrected_\d": 1e-7,
+    r"s4|(mean_|max_)?s4_\d|s4_corrected_\d": 1e-7,
     r"tec1\d": 2e13,
     r"tec_(cph|rng)1\d": 1e11,
     r"ptec": 0.05,
@@ -30,7 +31,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def _tolerance(column: str) -> dict[str, float]:
+def _tolerance(column: str, spreads: str) -> dict[str, float]:
+    if re.fullmatch(spreads, column):
+        return {"rtol": 1e-10, "atol": 1e-7}
     for pattern, absolute in FILTERED_COLUMNS.items():
         if re.fullmatch(pattern, column):
             return {"rtol": 1e-6, "atol": absolute}
@@ -51,8 +54,11 @@ def _kind(data_type: pa.DataType) -> str:
     return "floating" if pa.types.is_floating(data_type) else str(data_type).partition("[")[0]
 
 
-def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Equal columns, kinds of types and rows, in any order and up to floating-point rounding."""
+def assert_same_rows(actual: pa.Table, expected: pa.Table, spreads: str = "") -> None:
+    """Equal columns, kinds of types and rows, in any order and up to floating-point rounding.
+
+    Columns that match `spreads` hold standard deviations of ranges, whose last digit is 4e-9 m.
+    """
     ours, theirs = ([(f.name, _kind(f.type)) for f in table.schema] for table in (actual, expected))
     assert ours == theirs, f"columns differ: {set(ours) ^ set(theirs)}"
     assert len(expected), "two empty tables prove nothing"
@@ -62,8 +68,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         ours, theirs = actual[field.name], expected[field.name].cast(field.type)
         assert ours.is_null().equals(theirs.is_null()), f"nulls of {field.name} differ"
         if pa.types.is_floating(field.type):
+            allowed = _tolerance(field.name, spreads)
             np.testing.assert_allclose(
-                ours.to_numpy(), theirs.to_numpy(), err_msg=field.name, **_tolerance(field.name)
+                ours.to_numpy(), theirs.to_numpy(), err_msg=field.name, **allowed
             )
         else:
             assert ours.equals(theirs), f"{field.name} differs"

@@ -24,6 +24,7 @@ GROUP_LIMITS = {
     "recording_audit": 4000,
     "sample_intervals": 4000,
     "receiver_position_check": 4000,
+    "resample_minute_custom": 1000,
     "regular_grid": 1000,
     "signal_equalizer": 1000,
     "tec_all_satellites": 1000,
@@ -54,15 +55,20 @@ def expected(name, data_dir):
     return run_sql(sql.statement(name), data_dir)
 
 
+def assert_as_stated(spark, name, data_dir):
+    spreads = r"rng\d" if name == "resample_minute_custom" else ""
+    assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), expected(name, data_dir), spreads)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in sql.names()])
 def test_query_matches_its_statement(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), expected(name, data_dir))
+    assert_as_stated(spark, name, data_dir)
 
 
 @pytest.mark.parametrize("name", GROUP_LIMITS)
 def test_splitting_oversized_groups_changes_nothing(spark, data_dir, oversized, name):
     oversized(GROUP_LIMITS[name])
-    assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), expected(name, data_dir))
+    assert_as_stated(spark, name, data_dir)
 
 
 @pytest.fixture(scope="module")
@@ -72,4 +78,4 @@ def rough_dir(spark, data_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("name", ON_ROUGH_TABLES)
 def test_query_matches_its_statement_on_rough_tables(spark, rough_dir, name):
-    assert_same_rows(QUERIES[name](spark, rough_dir).toArrow(), expected(name, rough_dir))
+    assert_as_stated(spark, name, rough_dir)
