@@ -27,7 +27,7 @@ def delivered_table(spark: SparkSession, root: str, level: str = "lvl3") -> Unit
     return UnitTable(spark, root, schema, SCHEMAS["recordings"], unit_id=["file_id"], key=["path"])
 
 
-def _records_of(level0: Level0, files: DataFrame) -> DataFrame:
+def records_of(level0: Level0, files: DataFrame) -> DataFrame:
     """The records of some files, found without reading those of the others.
 
     The level-0 table knows each file's folders. In any other source the ids become a filter, by
@@ -44,7 +44,7 @@ def _records_of(level0: Level0, files: DataFrame) -> DataFrame:
 
 def deliveries_of(level0: Level0, recordings: DataFrame) -> DataFrame:
     """The recordings that have level-0 records."""
-    stored = _records_of(level0, recordings).select("file_id").distinct()
+    stored = records_of(level0, recordings).select("file_id").distinct()
     return recordings.join(stored, "file_id", "left_semi")
 
 
@@ -54,6 +54,17 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
     return earliest.select("path", "earliest.*")
 
 
+def newer_deliveries(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The latest offered delivery of each path, if it is later than the stored one."""
+    known = stored.join(offered, "path", "left_semi")
+    return checkpoint(
+        greatest_per_key(offered, ["path"], DELIVERY_ORDER)
+        .join(known.select("path", F.struct(*DELIVERY_ORDER).alias("stored")), "path", "left")
+        .where(f"stored IS NULL OR struct({', '.join(DELIVERY_ORDER)}) > stored")
+        .select("file_id", "path", "arrived_at")
+    )
+
+
 def merge_deliveries(
     table: UnitTable, deliveries: DataFrame, level0: Level0, settings: PhaseSettings = STANDARD
 ) -> int:
@@ -62,16 +73,10 @@ def merge_deliveries(
     Each replaces its recording whole. Offering a delivery again, or an older one, does nothing.
     Returns the number of recordings that were added or replaced.
     """
-    known = table.units().join(deliveries, "path", "left_semi")
-    fresh = checkpoint(
-        greatest_per_key(deliveries, ["path"], DELIVERY_ORDER)
-        .join(known.select("path", F.struct(*DELIVERY_ORDER).alias("stored")), "path", "left")
-        .where(f"stored IS NULL OR struct({', '.join(DELIVERY_ORDER)}) > stored")
-        .select("file_id", "path", "arrived_at")
-    )
+    fresh = newer_deliveries(deliveries, table.units())
     n_fresh = fresh.count()
     if n_fresh:
-        products = level_of(table).derive(_records_of(level0, fresh), settings).rows
+        products = level_of(table).derive(records_of(level0, fresh), settings).rows
         products = products.join(broadcast_if_small(fresh, n_fresh), "file_id")
         table.replace(fresh, by_day(products, "minbin", *PRODUCT_ORDER))
     return n_fresh

@@ -11,6 +11,7 @@ from skyripple.jobs import deliveries
 from skyripple.jobs.levels import LEVELS
 from skyripple.jobs.process import write_products
 from skyripple.jobs.product_files import describe_exports, export_products
+from skyripple.jobs.station_store import StationStore, station_days
 from skyripple.operators import amplitude, decorrelation, products
 from skyripple.operators.products import MINUTE_INDICES
 from skyripple.plans.phase import read_chain
@@ -82,6 +83,15 @@ def lvl3_replace_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.rows().select("path", "prn", "minbin", "file_id", "arrived_at", *MINUTE_INDICES)
 
 
+def lvl3_station_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's days, summarised from a level-3 store that is laid out by station and day."""
+    observations, recordings = read_tables(spark, data_dir, "observations", "recordings")
+    store = StationStore(spark, new_work_folder(spark, "stations"))
+    for delivered in _first_and_later(observations, recordings):
+        store.merge(delivered, observations, read_table(spark, data_dir, "stations"))
+    return station_days(store.read())
+
+
 def export_product_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recording's level-2 and level-3 file, published again if it was delivered again."""
     observations, recordings = read_tables(spark, data_dir, "observations", "recordings")
