@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,8 @@ from skyripple.sources.files import Paths, find_files
 from skyripple.sources.logs import LOG_FORMATS, MINUTE_LOG, SIGNAL_LOG, LogFormat, read_logs
 from skyripple.sources.store import KeyedTable, UnitTable, greatest_per_key
 
+log = logging.getLogger(__name__)
+
 MERGED_MINUTES_SCHEMA = """
     station_id bigint, minbin timestamp, prn string, elevation double, azimuth double,
     phi60_1 double, phi60_2 double, s4l1 double, total_s4_1 double, source string"""
@@ -34,6 +37,24 @@ def log_table(spark: SparkSession, output_root: str, log_format: LogFormat) -> U
     )
 
 
+def _clashes(spark: SparkSession, output_root: str) -> KeyedTable:
+    schema = "path string, kind string, log_id bigint"
+    return KeyedTable(spark, f"{output_root}/clashes", schema, ["path"])
+
+
+def refused_logs(spark: SparkSession, output_root: str) -> DataFrame:
+    """The offered logs that are not loaded because the log at `loaded_path` has the same id."""
+    loaded = (
+        log_table(spark, output_root, log_format)
+        .units()
+        .selectExpr(f"'{log_format.kind}' AS kind", "log_id", "path AS loaded_path")
+        for log_format in LOG_FORMATS
+    )
+    offered = _clashes(spark, output_root).rows()
+    beside = offered.join(reduce(DataFrame.union, loaded), ["kind", "log_id"])
+    return beside.where("path != loaded_path").withColumn("reason", F.lit("duplicate_log_id"))
+
+
 def _number_in_path(name: str) -> Column:
     return F.regexp_extract("path", rf"(?:^|/){name}=(-?\d+)", 1).try_cast("bigint")
 
@@ -45,7 +66,8 @@ def load_logs(
 
     `inputs` are files, folders or patterns under `input_root`. Only a log's path says where it is
     from, as in `station_id=101/log_id=7.ismr`; without a `log_id`, the id is a hash of the path.
-    A log that is already loaded is not even opened, unless `redo` is set.
+    A log that is already loaded is not even opened, unless `redo` is set. Of logs with one id, only
+    one is loaded, and `refused_logs` lists the others.
     """
     ids = {
         "log_id": F.coalesce(_number_in_path("log_id"), F.xxhash64("path")),
@@ -54,8 +76,8 @@ def load_logs(
     files, n_loaded = checkpoint(find_files(spark, input_root, inputs).withColumns(ids)), 0
     for log_format in LOG_FORMATS:
         table = log_table(spark, output_root, log_format)
-        logs = files.where(F.lower("path").endswith(log_format.ending))
-        logs = logs if redo else logs.join(table.units(), "log_id", "left_anti")
+        offered = files.where(F.lower("path").endswith(log_format.ending))
+        logs = offered if redo else offered.join(table.units(), "log_id", "left_anti")
         logs = checkpoint(greatest_per_key(logs, ["log_id"], ["path"]))
         if n_logs := logs.count():
             lines = read_logs(logs, log_format)
@@ -63,6 +85,10 @@ def load_logs(
             rejected = lines.where("reason IS NOT NULL").join(paths, "log_id")
             table.replace(logs, lines.where("reason IS NULL"), rejected)
             n_loaded += n_logs
+        refused = offered.join(table.units(), "path", "left_anti")
+        if n_refused := refused.count():
+            log.warning("%d %s logs refused for repeating an id", n_refused, log_format.kind)
+            _clashes(spark, output_root).upsert(refused.withColumn("kind", F.lit(log_format.kind)))
     return n_loaded
 
 

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyripple.cli import main
-from skyripple.jobs.logs import load_logs, log_report, log_table
+from skyripple.jobs.logs import load_logs, log_report, log_table, refused_logs
 from skyripple.plans import sql
 from skyripple.session import PIECE_BYTES
 from skyripple.sources.logs import MINUTE_LOG, SIGNAL_LOG
@@ -70,6 +70,16 @@ def test_a_loaded_log_is_reused_unless_a_redo_is_asked_for(spark, tmp_path):
     assert [load(1), load(2), load(3, redo=True)] == [(1, [1]), (0, [1]), (1, [3])]
 
 
+def test_a_log_whose_id_is_taken_is_reported_until_it_is_loaded(spark, tmp_path):
+    paths = [f"station_id={n}/log_id=7.ismr" for n in (101, 102)]
+    folder = write_files(tmp_path / "in", dict.fromkeys(paths, b"2356,60,1"))
+    for inputs, redo, expected in (("", False, paths), (paths[0], True, paths[::-1])):
+        assert load_logs(spark, folder, str(tmp_path), inputs, redo) == 1
+        load_logs(spark, folder, str(tmp_path))
+        (row,) = dicts(refused_logs(spark, str(tmp_path)))
+        assert [row["path"], row["loaded_path"], row["reason"]] == [*expected, "duplicate_log_id"]
+
+
 def test_lines_are_numbered_across_pieces(spark, tmp_path, set_limit):
     set_limit(PIECE_BYTES, 192)
     # Every seventh line is blank, and some are longer than several pieces.
