@@ -1,4 +1,4 @@
-"""The command line: convert recordings, make or exchange products, load logs, or run a query."""
+"""The command line: find, convert or search recordings, make or exchange products, run a query."""
 
 from __future__ import annotations
 
@@ -6,16 +6,24 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from skyripple.jobs.convert import convert
+from pyspark.sql import DataFrame
+
+from skyripple.jobs.convert import convert, level0_table
+from skyripple.jobs.level0_export import export_level0
+from skyripple.jobs.level1 import export_level1
 from skyripple.jobs.levels import LEVELS
 from skyripple.jobs.logs import load_logs
 from skyripple.jobs.process import process, product_table
 from skyripple.jobs.product_files import export_products, load_product_files
+from skyripple.operators.frequencies import PLAN_SCHEMA, FrequencyPlan
 from skyripple.operators.phase import PhaseSettings
 from skyripple.plans.catalog import all_queries
 from skyripple.session import build_session
+from skyripple.sources.archive import select_records
 from skyripple.sources.layouts import VERSIONS
 from skyripple.sources.tables import SCHEMAS
+from skyripple.streaming.discovery import catalog_table, discover
+from skyripple.streaming.uploads import watch_uploads
 
 
 def _convert(args: argparse.Namespace) -> None:
@@ -32,14 +40,34 @@ def _convert(args: argparse.Namespace) -> None:
 
 
 def _process(args: argparse.Namespace) -> None:
-    process(
-        build_session(args.master),
-        args.input_root,
-        args.output_root,
-        args.inputs or "",
-        level=args.level,
-        settings=PhaseSettings(fs=args.fs, slip_threshold=args.slip_threshold),
-    )
+    spark, plan = build_session(args.master), None
+    if args.frequency_plan:
+        plan = FrequencyPlan(spark.read.schema(PLAN_SCHEMA).parquet(args.frequency_plan))
+    settings = PhaseSettings(fs=args.fs, slip_threshold=args.slip_threshold, frequency_plan=plan)
+    roots = args.input_root, args.output_root
+    process(spark, *roots, args.inputs or "", level=args.level, settings=settings)
+
+
+def _export_level0(args: argparse.Namespace) -> None:
+    spark, roots = build_session(args.master), (args.input_root, args.output_root)
+    report = export_level0(spark, *roots, args.inputs or "", overwrite=args.overwrite)
+    report.groupBy("status", "reason").count().orderBy("status", "reason").show()
+
+
+def _export_level1(args: argparse.Namespace) -> None:
+    spark = build_session(args.master)
+    report = export_level1(spark, args.input_root, args.output_root, args.inputs or "")
+    report.selectExpr("nvl(reason, 'written') AS outcome").groupBy("outcome").count().show()
+
+
+def _catalog(args: argparse.Namespace) -> None:
+    table = catalog_table(build_session(args.master), args.catalog_root)
+    discover(table, {root: root for root in args.roots}, pause_seconds=args.every)
+
+
+def _watch(args: argparse.Namespace) -> None:
+    table = level0_table(build_session(args.master), args.output_root)
+    watch_uploads(table, args.upload_root, pause_seconds=args.every)
 
 
 def _export(args: argparse.Namespace) -> None:
@@ -58,14 +86,22 @@ def _load_logs(args: argparse.Namespace) -> None:
     print(f"{n_logs} logs loaded")
 
 
-def _query(args: argparse.Namespace) -> None:
-    rows = all_queries()[args.name](build_session(args.master), args.data_dir)
-    if args.output:
-        rows.write.parquet(args.output)
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
         rows.show()
 
 
+def _select(args: argparse.Namespace) -> None:
+    spark = build_session(args.master)
+    _deliver(select_records(spark, args.input_root, args.selection, args.columns), args.output)
+
+
+def _query(args: argparse.Namespace) -> None:
+    _deliver(all_queries()[args.name](build_session(args.master), args.data_dir), args.output)
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, query in all_queries().items():
         print(f"{name:28}{query.__doc__}")
@@ -80,6 +116,26 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("input_root")
     files.add_argument("output_root")
     files.add_argument("inputs", nargs="*", help="files, folders or patterns under the input root")
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--output", help="new folder for the result, instead of a preview")
+    repeated = argparse.ArgumentParser(add_help=False)
+    repeated.add_argument("--every", type=float, help="seconds after which to look again")
+
+    command = commands.add_parser("catalog", parents=[repeated], help="list new files of folders")
+    command.add_argument("catalog_root")
+    command.add_argument("roots", nargs="+")
+    command.set_defaults(run=_catalog)
+
+    command = commands.add_parser("watch", parents=[repeated], help="new uploads to level 0")
+    command.add_argument("upload_root")
+    command.add_argument("output_root")
+    command.set_defaults(run=_watch)
+
+    command = commands.add_parser("select", parents=[result], help="query raw recordings in place")
+    command.add_argument("input_root")
+    command.add_argument("selection", help="SQL condition, such as 'lat0 < 0 AND elev > 20'")
+    command.add_argument("--columns", nargs="+")
+    command.set_defaults(run=_select)
 
     command = commands.add_parser("convert", parents=[files], help="raw recordings to level 0")
     command.add_argument("--missing-only", action="store_true", help="all that have no output yet")
@@ -91,8 +147,16 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--level", choices=LEVELS, default="lvl3")
     command.add_argument("--fs", type=int, help="sampling rate in Hz, instead of detecting it")
     command.add_argument("--slip-threshold", type=float, help="in radians, instead of one at L1")
+    command.add_argument("--frequency-plan", help="Parquet table of frequencies by validity period")
     command.set_defaults(run=_process)
 
+    command = commands.add_parser("export-lvl0", parents=[files], help="one level-0 file each")
+    command.add_argument("--overwrite", action="store_true")
+    command.set_defaults(run=_export_level0)
+
+    command = commands.add_parser("export-lvl1", parents=[files], help="one level-1 file each")
+    command.set_defaults(run=_export_level1)
+
     command = commands.add_parser("export", help="publish products as one file per recording")
     command.add_argument("products_root", help="the output root of the process command")
     command.add_argument("output_root")
@@ -107,10 +171,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--redo", action="store_true", help="also those already loaded")
     command.set_defaults(run=_load_logs)
 
-    command = commands.add_parser("query", help="run a ready-made query on a folder of tables")
+    command = commands.add_parser("query", parents=[result], help="run a ready-made query")
     command.add_argument("name", choices=all_queries(), metavar="name")
     command.add_argument("data_dir")
-    command.add_argument("--output", help="new folder for the result, instead of a preview")
     command.set_defaults(run=_query)
 
     commands.add_parser("list", help="describe the ready-made queries").set_defaults(run=_list)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +12,27 @@ from skyripple.functions.indices import linear_power
 from skyripple.functions.paths import format_version
 from skyripple.jobs.convert import QUARANTINE_SCHEMA, rejects
 from skyripple.operators.older import detrended_phase
-from skyripple.session import checkpoint
-from skyripple.sources.files import Paths, find_files, with_file_ids
+from skyripple.operators.skew import prepare_medians
+from skyripple.session import checkpoint, scratch_folder
+from skyripple.sources.files import Paths, find_files, qualify, with_file_ids
 from skyripple.sources.layouts import BINARY_LAYOUTS
 from skyripple.sources.recordings import inspect_recordings, read_level0
+from skyripple.sources.single_files import read_single_files, write_single_files
 from skyripple.sources.store import UnitTable
 
 LEVEL1_SCHEMA = """
     file_id bigint, prn string, datetime timestamp, sig_phi_l1 double, cycleslips int, snr double,
     elev int, azim int"""
+# What the older scripts call the columns of a level-1 file.
+OLDER_NAMES = {
+    "datetime": "Datetime",
+    "prn": "PRN",
+    "sig_phi_l1": "Sig_Phi_L1",
+    "cycleslips": "cycleslips",
+    "snr": "SNR",
+    "azim": "az",
+    "elev": "el",
+}
 
 
 def level1_table(spark: SparkSession, output_root: str) -> UnitTable:
@@ -32,36 +47,93 @@ def level1_table(spark: SparkSession, output_root: str) -> UnitTable:
     )
 
 
-def write_level1(
-    spark: SparkSession,
-    input_root: str,
-    output_root: str,
-    inputs: Paths = "",
-    catalog: DataFrame | None = None,
-) -> UnitTable:
-    """Process the zipped binary recordings among `inputs`, replacing their earlier rows.
-
-    Angles keep their sign, `snr` is linear, and no clock is removed.
-    """
-    files = checkpoint(with_file_ids(find_files(spark, input_root, inputs), catalog))
+@contextmanager
+def _inspected(files: DataFrame) -> Iterator[DataFrame]:
+    """All files with their `status`; it is `skipped` unless they are zipped binary recordings."""
     is_binary = format_version("path").isin(*BINARY_LAYOUTS)
     is_input = (F.col("path").endswith(".bin.zip") & is_binary).eqNullSafe(True)
-    inspected = checkpoint(inspect_recordings(files.where(is_input)))
-    skipped = files.where(~is_input).selectExpr("file_id", "path", "'skipped' AS reason")
+    skipped = files.where(~is_input).selectExpr("file_id", "path", "'skipped' AS status")
+    with scratch_folder(files.sparkSession, "pieces") as scratch:
+        archives = inspect_recordings(files.where(is_input), scratch)
+        yield checkpoint(archives.unionByName(skipped, allowMissingColumns=True))
+
 
-    # The records are counted per series and then processed; inflating them once is cheaper.
+def _level1_rows(inspected: DataFrame) -> DataFrame:
+    # The records are counted per series and then processed; decoding them once is cheaper.
     records = checkpoint(
         read_level0(inspected, wrap_angles=False)
         .where("datetime IS NOT NULL")
         .select("file_id", "rec_no", "datetime", "cons", "svid", "elev", "azim", "snr1", "cph1")
     )
-    rows = detrended_phase(records, keep=["snr1", "elev", "azim"]).withColumns(
+    return detrended_phase(records, keep=["snr1", "elev", "azim"]).withColumns(
         {
             "sig_phi_l1": F.col("dphi"),
             "cycleslips": F.expr("int(slip)"),
             "snr": linear_power("snr1"),
         }
     )
+
+
+def write_level1(
+    spark: SparkSession,
+    input_root: str,
+    output_root: str,
+    inputs: Paths = "",
+    catalog: DataFrame | None = None,
+) -> UnitTable:
+    """Process the zipped binary recordings among `inputs`, replacing their earlier rows.
+
+    Angles keep their sign, `snr` is linear, and no clock is removed.
+    """
     table = level1_table(spark, output_root)
-    table.replace(inspected.where("status = 'ok'"), rows, rejects(inspected).union(skipped))
+    with _inspected(with_file_ids(find_files(spark, input_root, inputs), catalog)) as inspected:
+        table.replace(inspected.where("status = 'ok'"), _level1_rows(inspected), rejects(inspected))
     return table
+
+
+def export_level1(
+    spark: SparkSession,
+    input_root: str,
+    output_folder: str,
+    inputs: Paths = "",
+    catalog: DataFrame | None = None,
+) -> DataFrame:
+    """Write the rows of `write_level1` as the older scripts expect them: one file per archive.
+
+    `X.bin.zip` gives `Xlvl1_alt.pq`, sorted by satellite and time, in place of any earlier one.
+    All files share one folder, so of archives with one name only the greatest path is exported.
+    Returns every input with its `output_name`, or else the `reason` why it has none.
+    """
+    name = "replace(substring_index(path, '/', -1), '.bin.zip', 'lvl1_alt.pq')"
+    rank = f"row_number() OVER (PARTITION BY status, {name} ORDER BY path DESC, file_id)"
+    reason = f"CASE WHEN status != 'ok' THEN status WHEN {rank} > 1 THEN 'name_clash' END"
+    with _inspected(with_file_ids(find_files(spark, input_root, inputs), catalog)) as inspected:
+        judged = inspected.withColumn("reason", F.expr(reason))
+        named = checkpoint(judged.selectExpr("*", f"nvl2(reason, NULL, {name}) AS output_path"))
+        sources, root = named.where("reason IS NULL"), qualify(spark, output_folder)
+        rows = _level1_rows(sources).withColumnsRenamed(OLDER_NAMES)
+        write_single_files(sources, rows, list(OLDER_NAMES.values()), ["PRN", "Datetime"], root)
+    return named.selectExpr("file_id", "path", "output_path AS output_name", "reason")
+
+
+def describe_level1_files(report: DataFrame, output_folder: str) -> DataFrame:
+    """One row per file that `export_level1` has written, with a summary of what is read back."""
+    written = report.where("reason IS NULL").select("file_id", "output_name")
+    uri = F.concat(F.lit(f"{qualify(report.sparkSession, output_folder)}/"), "output_name")
+    files = written.select("file_id", F.col("output_name").alias("path"), uri.alias("uri"))
+    values = LEVEL1_SCHEMA.replace("file_id bigint,", "")
+    rows = read_single_files(files, values, OLDER_NAMES, lambda *_: OLDER_NAMES).rows
+    sized = rows.withColumn("size", F.abs("sig_phi_l1"))
+    sized, median = prepare_medians(sized, ["file_id"], ["size"])
+    summaries = sized.groupBy("file_id").agg(
+        F.count("*").alias("n_rows"),
+        F.size(F.collect_set("prn")).cast("long").alias("n_satellites"),
+        F.sum("cycleslips").alias("n_slips"),
+        F.min_by("datetime", "row_no").alias("first_time"),
+        F.max_by("datetime", "row_no").alias("last_time"),
+        F.avg("snr").alias("mean_snr"),
+        F.min("elev").alias("min_el"),
+        F.expr(median["size"]).alias("median_abs_phase"),
+    )
+    counts = ["n_rows", "n_satellites", "n_slips"]
+    return written.join(summaries, "file_id", "left").fillna(0, counts)
