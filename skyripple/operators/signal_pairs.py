@@ -10,13 +10,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyripple.functions.indices import identity_r2
+from skyripple.functions.gnss import signal_slot
+from skyripple.functions.indices import identity_r2, linear_power
 from skyripple.functions.times import floor_time
 from skyripple.functions.values import lookup, present
 from skyripple.operators.jumps import remove_jumps, remove_jumps_along_slope
 from skyripple.operators.series import Series, Work, per_series
-from skyripple.operators.skew import largest_group
+from skyripple.operators.skew import as_lookup, largest_group
 from skyripple.operators.tracks import CLOCK_STEP_METRES, detrend_tracks
+from skyripple.session import checkpoint
 
 # Pairs of signals on two frequencies, most preferred first.
 PREFERRED_PAIRS = (
@@ -96,10 +98,13 @@ def pair_agreement(signal_obs: DataFrame, min_epochs: int = 0) -> DataFrame:
 
     It is null unless every epoch has a pair and there are at least `min_epochs` of them.
     """
+    return _agreement(choose_pairs(detrend_tracks(signal_obs), "dphi"), min_epochs)
+
+
+def _agreement(pairs: DataFrame, min_epochs: int = 0) -> DataFrame:
     complete = F.expr(f"count(f1) = count(*) AND count(*) >= {min_epochs}")
     return (
-        choose_pairs(detrend_tracks(signal_obs), "dphi")
-        .groupBy("log_id", "svid", floor_time("datetime", 60).alias("minbin"))
+        pairs.groupBy("log_id", "svid", floor_time("datetime", 60).alias("minbin"))
         .agg(
             F.count("*").alias("n_epochs"),
             F.count("f1").alias("n_paired"),
@@ -121,6 +126,38 @@ def best_agreeing_satellite(agreement: DataFrame) -> DataFrame:
     )
 
 
+def minute_indices(signal_obs: DataFrame) -> DataFrame:
+    """Sigma-phi and S4 per minute of each signal in slot 1, without the receiver's clock.
+
+    The clock is the phase of `ref_svid`, the satellite whose signals agree best in that minute.
+    Scores are compared to three decimals, so that rounding does not decide between equals.
+    """
+    tracks = checkpoint(detrend_tracks(signal_obs, keep=["snr"]))
+    minute = floor_time("datetime", 60)
+    pairs = checkpoint(choose_pairs(tracks, "dphi").select(*_EPOCH, "f1", "f2"))
+    best = best_agreeing_satellite(_agreement(pairs).withColumn("r2", F.round("r2", 3)))
+    best = as_lookup(best.select("log_id", "minbin", "svid"))
+    clock = pairs.withColumn("minbin", minute).join(best, best.columns, "left_semi")
+    return (
+        tracks.where(signal_slot("sig") == 1)
+        .join(clock.selectExpr("log_id", "datetime", "f1 AS clock"), ["log_id", "datetime"], "left")
+        .withColumns({"minbin": minute, "power": linear_power("snr")})
+        .groupBy("log_id", "svid", "sig", "minbin")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.expr("count(dphi - clock) AS n_samples"),
+            F.expr("stddev_samp(dphi - clock) AS sig_phi_l1"),
+            F.count_if("slip").alias("cycleslips"),
+            F.expr("try_divide(stddev_samp(power), avg(power)) AS s4"),
+        )
+        .join(best.withColumnRenamed("svid", "ref_svid"), ["log_id", "minbin"], "left")
+        .select(
+            "log_id", "svid", "sig", "minbin", "ref_svid",
+            "n_rows", "n_samples", "sig_phi_l1", "cycleslips", "s4",
+        )
+    )
+
+
 def _per_satellite(signal_obs: DataFrame, epochs: DataFrame, work: Work) -> DataFrame:
     # A satellite has no more epochs than lines, and lines can be counted without a wide shuffle.
     return per_series(epochs, _SATELLITE, work, longest=largest_group(signal_obs, _SATELLITE.keys))

@@ -71,15 +71,17 @@ def signal_coverage(signal_obs: DataFrame) -> DataFrame:
     )
 
 
-def detrend_tracks(signal_obs: DataFrame, threshold: float = SLIP_THRESHOLD) -> DataFrame:
+def detrend_tracks(
+    signal_obs: DataFrame, threshold: float = SLIP_THRESHOLD, keep: Sequence[str] = ()
+) -> DataFrame:
     """Each track's carrier phase with slips repaired and high-passed: `dphi`, in radians."""
 
     def detrend(rows: DataFrame, series: Series) -> DataFrame:
         rows = rows.where("phase IS NOT NULL").withColumn("radians", F.expr("2 * pi() * phase"))
         rows = detrend_by_bin_medians(rows.drop("phase"), series, threshold, LOG_RATE_HZ)
-        return rows.select(*_ROW, "slip", "dphi")
+        return rows.select(*_ROW, "slip", "dphi", *keep)
 
-    return per_track(signal_obs, ["phase"], detrend)
+    return per_track(signal_obs, ["phase", *keep], detrend)
 
 
 def continuous_pseudorange(

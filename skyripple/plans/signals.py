@@ -51,3 +51,8 @@ def pair_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_pair_satellite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log and minute, the satellite whose two signals agree best."""
     return signal_pairs.best_agreeing_satellite(pair_agreement(spark, data_dir))
+
+
+def signal_log_minute_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sigma-phi and S4 per signal and minute, with the best-agreeing satellite as the clock."""
+    return signal_pairs.minute_indices(read_table(spark, data_dir, "signal_obs"))
