@@ -5,10 +5,15 @@ vertical TEC per station and quarter hour. Unknowns are eliminated where they oc
 within a station's day, and receiver biases within the stations that have shared a receiver. The
 system that remains has one row per satellite, however large the network is. Its solution goes back
 to those groups of stations and gives their receivers' biases.
+
+`fit_anchored_biases` solves the same way for whole passes and short recordings together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -33,6 +38,8 @@ WINDOW_SECONDS = 900
 LINK_ERROR_TECU = 1.0
 FULL_WEIGHT_SAMPLES = 600
 PRIOR_TECU = {"receiver": 100.0, "satellite": 30.0}
+# The anchored fit instead adds this multiple of every squared bias to the squared errors.
+RIDGE = 0.01
 
 _WEIGHT = f"least(n_samples / {FULL_WEIGHT_SAMPLES}, 1) / {LINK_ERROR_TECU**2}D"
 _BIAS_SCHEMA = """
@@ -84,12 +91,12 @@ def _matrix(entries: pd.DataFrame) -> pd.DataFrame:
 
 
 def _normal_equations(links: pd.DataFrame) -> pd.DataFrame:
-    """One station-day's share, after projecting each window's vertical TEC out of its links."""
+    """One part's share, after projecting the vertical TEC of each `sky` out of its links."""
     design = pd.get_dummies(links[["receiver", "satellite"]], prefix="", prefix_sep="", dtype=float)
     scale = np.sqrt(links["weight"])
     system, slant = design.assign(**{_TEC: links["tec"]}).mul(scale, axis=0), links["slant"] * scale
-    along = system.mul(slant, axis=0).groupby(links["window_start"]).transform("sum")
-    system -= along.mul(slant / (slant**2).groupby(links["window_start"]).transform("sum"), axis=0)
+    along = system.mul(slant, axis=0).groupby(links["sky"]).transform("sum")
+    system -= along.mul(slant / (slant**2).groupby(links["sky"]).transform("sum"), axis=0)
     normal = (system[design.columns].T @ system).assign(**{_COUNT: design.sum()})
     return _entries(normal).assign(group=links["group"].iloc[0])
 
@@ -97,12 +104,12 @@ def _normal_equations(links: pd.DataFrame) -> pd.DataFrame:
 class _Group:
     """The normal equations of one group of stations, solved for its receivers."""
 
-    def __init__(self, equations: pd.DataFrame):
+    def __init__(self, equations: pd.DataFrame, prior_tecu: Mapping[str, float]):
         self.table = _matrix(equations)
         is_receiver = self.table.index.str.startswith("receiver")
         self.receivers = self.table.index[is_receiver]
         self.satellites = self.table.index[~is_receiver]
-        prior = np.eye(len(self.receivers)) / PRIOR_TECU["receiver"] ** 2
+        prior = np.eye(len(self.receivers)) / prior_tecu["receiver"] ** 2
         self.covariance = np.linalg.inv(self.table.loc[self.receivers, self.receivers] + prior)
         # How far each receiver's bias falls when a satellite's rises by one.
         self.coupling = self.covariance @ self.table.loc[self.receivers, self.satellites].to_numpy()
@@ -133,54 +140,105 @@ def _describe(table: pd.DataFrame, biases: np.ndarray, variances: np.ndarray) ->
     )
 
 
-def _satellite_covariance(table: pd.DataFrame) -> pd.DataFrame:
-    normal = table[table.index].to_numpy() + np.eye(len(table)) / PRIOR_TECU["satellite"] ** 2
-    # Only sums of a receiver's and a satellite's bias can be observed. By convention the
-    # satellite biases of each constellation add up to zero.
-    fleets = pd.get_dummies(table.index.str.split(":").str[1], dtype=float).to_numpy()
-    return pd.DataFrame(np.linalg.inv(normal + 1e4 * fleets @ fleets.T), table.index, table.index)
+def _satellite_covariance(
+    table: pd.DataFrame, prior_tecu: Mapping[str, float], zero_sum: bool
+) -> pd.DataFrame:
+    normal = table[table.index].to_numpy() + np.eye(len(table)) / prior_tecu["satellite"] ** 2
+    if zero_sum:
+        fleets = pd.get_dummies(table.index.str.split(":").str[1], dtype=float).to_numpy()
+        normal += 1e4 * fleets @ fleets.T
+    return pd.DataFrame(np.linalg.inv(normal), table.index, table.index)
 
 
-def fit_biases(links: DataFrame) -> DataFrame:
-    """From `link_means`: the bias of each satellite, and of each receiver for each constellation.
+def _solve(links: DataFrame, prior_tecu: Mapping[str, float], zero_sum: bool) -> DataFrame:
+    """The biases of links with a `weight`. Those of one station, `part` and `sky` see one TEC.
 
-    `kind` tells which; `bias_tecu` is what the hardware adds to slant TEC, and `sigma_tecu` its
-    standard error, which stays large unless the `n_links` span a range of elevations.
+    Only sums of a receiver's and a satellite's bias can be observed. With `zero_sum`, each
+    constellation's satellites add up to zero; otherwise the priors alone share the sums out.
     """
     spark = links.sparkSession
-    terms = _with_station_groups(checkpoint(links)).select(
-        "group", "station_id", "window_start", "tec", "slant",
-        utc_date("window_start").alias("day"),
+    terms = _with_station_groups(links).select(
+        "group", "station_id", "part", "sky", "tec", "slant", "weight",
         F.expr("concat_ws(':', 'receiver', left(prn, 1), receiver) AS receiver"),
         F.expr("concat_ws(':', 'satellite', left(prn, 1), prn) AS satellite"),
-        F.expr(_WEIGHT).alias("weight"),
     )
     equations = checkpoint(
-        spread_work(terms, "station_id", "day")
-        .groupBy("station_id", "day")
+        spread_work(terms, "station_id", "part")
+        .groupBy("station_id", "part")
         .applyInPandas(_normal_equations, f"{_EQUATION_SCHEMA}, group bigint")
         .groupBy("group", "bias", "term")
         .agg(F.sum("value").alias("value"))
     )
     groups = spread_work(equations, "group").groupBy("group")
-    entries = (
-        groups.applyInPandas(lambda rows: _Group(rows).satellite_equations(), _EQUATION_SCHEMA)
-        .groupBy("bias", "term")
-        .agg(F.sum("value").alias("value"))
-        .toPandas()
+    shares = groups.applyInPandas(
+        lambda rows: _Group(rows, prior_tecu).satellite_equations(), _EQUATION_SCHEMA
     )
+    entries = shares.groupBy("bias", "term").agg(F.sum("value").alias("value")).toPandas()
     if entries.empty:
         return no_rows(spark, StructType.fromDDL(_BIAS_SCHEMA))
     table = _matrix(entries)
-    covariance = _satellite_covariance(table)
+    covariance = _satellite_covariance(table, prior_tecu, zero_sum)
     biases = covariance @ table[_TEC]
     satellites = spark.createDataFrame(_describe(table, biases, np.diag(covariance)), _BIAS_SCHEMA)
     receivers = groups.applyInPandas(
-        lambda rows: _Group(rows).receiver_biases(biases, covariance), _BIAS_SCHEMA
+        lambda rows: _Group(rows, prior_tecu).receiver_biases(biases, covariance), _BIAS_SCHEMA
     )
     return receivers.unionByName(satellites)
 
 
+def fit_biases(links: DataFrame) -> DataFrame:
+    """From `link_means`: the bias of each satellite, and of each receiver for each constellation.
+
+    `kind` tells which; `bias_tecu` is what the hardware adds to slant TEC, and `sigma_tecu` its
+    standard error, which stays large unless the `n_links` span a range of elevations.
+    """
+    scope = {"part": utc_date("window_start"), "sky": F.col("window_start")}
+    weighted = checkpoint(links).withColumns(scope | {"weight": F.expr(_WEIGHT)})
+    return _solve(weighted, PRIOR_TECU, zero_sum=True)
+
+
+def minute_points(observations: DataFrame, recordings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Mean leveled `tec` and `slant` factor of each high series and minute at a station.
+
+    The `receiver` is the second piece of the recording's path; files without one are left out.
+    """
+    receivers = recordings.selectExpr("file_id", "get(split(path, '/'), 1) AS receiver").dropna()
+    points = (
+        leveled_arcs(observations, keep=["elev"])
+        .where(HIGH_ELEVATION)
+        .groupBy("file_id", "prn", floor_time("datetime", 60).alias("minbin"))
+        .agg(F.avg("tec").alias("tec"), F.avg(1 / vertical_factor("elev")).alias("slant"))
+    )
+    return with_stations(points, recordings, stations).join(receivers, "file_id")
+
+
+def fit_anchored_biases(passes: DataFrame, short: DataFrame, ridge: float = RIDGE) -> DataFrame:
+    """The biases that best explain the `minute_points` of whole passes and of short recordings.
+
+    In passes, a station's satellites share one vertical TEC per minute, which pins the biases
+    down. A short series has a vertical TEC of its own and says little, so a bias is only weakly
+    determined if none of its `n_points` are `n_pass_points`.
+    """
+    scopes = (
+        (passes, True, F.concat(F.lit("day "), utc_date("minbin")), F.unix_seconds("minbin")),
+        (short, False, F.concat(F.lit("file "), "file_id"), F.col("prn")),
+    )
+    scoped = (
+        rows.withColumns({"of_pass": F.lit(of_pass), "part": part, "sky": sky.cast("string")})
+        for rows, of_pass, part, sky in scopes
+    )
+    points = checkpoint(reduce(DataFrame.unionByName, scoped).withColumn("weight", F.lit(1.0)))
+    biases = _solve(points, dict.fromkeys(PRIOR_TECU, ridge**-0.5), zero_sum=False)
+    key = ["kind", "name", "constellation"]
+    return (
+        points.withColumn("constellation", system_letter("prn"))
+        .selectExpr("*", "stack(2, 'receiver', receiver, 'satellite', prn) AS (kind, name)")
+        .groupBy(*key)
+        .agg(F.count("*").alias("n_points"), F.count_if("of_pass").alias("n_pass_points"))
+        .join(biases.selectExpr(*key, "bias_tecu AS bias"), key)
+    )
+
+
 def _without_biases(rows: DataFrame, biases: DataFrame) -> DataFrame:
     rows = rows.withColumn("constellation", system_letter("prn"))
     for kind, column in (("receiver", "receiver"), ("satellite", "prn")):

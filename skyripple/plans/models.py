@@ -32,13 +32,16 @@ def robust_doppler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tec_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hardware bias of every receiver and satellite, fitted jointly across the network."""
-    tables = read_tables(spark, data_dir, "observations", "recordings", "stations")
-    return tec_bias.fit_biases(tec_bias.link_means(*tables))
+    """The hardware bias of every receiver and satellite, from passes and short recordings."""
+    passes, short = (
+        tec_bias.minute_points(*read_tables(spark, data_dir, records, files, "stations"))
+        for records, files in (("pass_obs", "pass_files"), ("observations", "recordings"))
+    )
+    return tec_bias.fit_anchored_biases(passes, short)
 
 
 def pass_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same biases from whole satellite passes, whose range of elevations pins them down."""
+    """The same biases with their standard errors, from whole satellite passes alone."""
     tables = read_tables(spark, data_dir, "pass_obs", "pass_files", "stations")
     return tec_bias.fit_biases(tec_bias.link_means(*tables))
 

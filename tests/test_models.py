@@ -3,10 +3,14 @@
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from skyripple.models import conditions, doppler, nowcast, tec_bias
+from skyripple.operators.stations import with_stations
 from skyripple.operators.tec import leveled_arcs
+from skyripple.plans.models import tec_bias_fit
+from skyripple.sources.tables import read_tables
 from tests.builders import (
     INF,
     NAN,
@@ -181,3 +185,29 @@ def test_every_distinct_point_gets_a_cluster_while_there_are_few(spark, tmp_path
     rows = frame(spark, "legacy_minutes", [minute(n=n, s4=level) for n, level in enumerate(levels)])
     clusters = column(conditions.cluster_conditions(rows, f"{tmp_path}/model"), "cluster", "minbin")
     assert clusters == [sorted(set(levels)).index(level) for level in levels]
+
+
+def test_the_anchored_biases_are_the_ridge_solution_of_the_whole_system(spark, data_dir):
+    parts = []
+    for records, files in (("pass_obs", "pass_files"), ("observations", "recordings")):
+        samples, paths, stations = read_tables(spark, data_dir, records, files, "stations")
+        arcs = with_stations(leveled_arcs(samples, ["elev"]), paths, stations).join(paths, "file_id")
+        rows = arcs.toArrow().to_pandas().query("20 < elev <= 90")
+        rows["m"] = (1 - (6371 * np.cos(np.radians(rows["elev"])) / 6721) ** 2) ** -0.5
+        key = ["file_id", "path", "station_id", "prn", rows["datetime"].dt.floor("min")]
+        points = rows.groupby(key)[["tec", "m"]].mean().reset_index()
+        shared = ["station_id", "datetime"] if records == "pass_obs" else ["file_id", "prn"]
+        sky = points[shared].astype(str).agg(" ".join, axis=1)
+        parts.append(points.assign(sky=sky, of_pass=records == "pass_obs"))
+    points = pd.concat(parts, ignore_index=True)
+    names = {"receiver": points["path"].str.split("/").str[1], "satellite": points["prn"]}
+    biases = pd.get_dummies(pd.DataFrame(names).add(points["prn"].str[0], axis=0), dtype=float)
+    design = np.hstack([biases, pd.get_dummies(points["sky"]).mul(points["m"], axis=0)])
+    penalty = 0.1 * np.eye(biases.shape[1], design.shape[1])
+    measured = np.append(points["tec"], np.zeros(len(penalty)))
+    solution = np.linalg.lstsq(np.vstack([design, penalty]), measured)[0]
+    columns = biases.sum(), biases[points["of_pass"]].sum(), solution
+    expected = {name: pytest.approx(row, abs=1e-5) for name, row in zip(biases, zip(*columns))}
+
+    found = map(tuple, tec_bias_fit(spark, data_dir).collect())
+    assert {"{}_{}{}".format(*row[:3]): row[3:] for row in found} == expected
