@@ -25,17 +25,17 @@ def _read(name: str) -> str:
     return _RULE.sub(lambda rule: "(\n" + _read(f"rules/{rule[1]}") + ")", text)
 
 
-def _with_dependencies(name: str, found: dict[str, str]) -> dict[str, str]:
-    if name not in found:
-        text = _read(name)
-        for used in (used for line in _USES.findall(text) for used in line.split(", ")):
-            _with_dependencies(used, found)
-        found[name] = text
-    return found
-
-
-def statement(name: str) -> str:
-    """The named statement, made self-contained."""
-    parts = _with_dependencies(name, {})
+def statement(name: str, **replaced: str) -> str:
+    """The named statement, made self-contained. Files that it uses can be `replaced` by name."""
+    parts = {}
+
+    def add(part: str) -> None:
+        if part not in parts:
+            text = replaced.get(part) or _read(part)
+            for used in (used for line in _USES.findall(text) for used in line.split(", ")):
+                add(used)
+            parts[part] = text
+
+    add(name)
     definitions = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"
