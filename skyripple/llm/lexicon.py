@@ -1,95 +1,211 @@
 """Token log-odds of toxic against clean text, under Dirichlet priors.
 
-A word's prior is centred on its five-byte stem, that stem's on the four-byte one, and that one's on
-the corpus, so a rare or unseen inflection inherits what is known of its stem. Tokens that do not
-lean toxic both clearly and significantly are pooled into one neutral token with a negative score.
+A word's prior is centred on its stem of five code points, that stem's on the one of four, and that
+one's on the corpus, so a rare or unseen inflection inherits what is known of its stem. Tokens that
+do not lean toxic both clearly and significantly are pooled into one neutral token with a negative
+score.
+
+Every form is counted and judged on the executors. Only the forms of stems that have a telling one
+are listed; as many of those as may be are broadcast, and the rest are joined to the texts.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-
-from skyripple.llm.texts import Words
-
-# A token is a word's first five bytes with 20 bits of its hash above them. Its shorter forms keep
-# this many of those bits, and every form carries its level in the top bits.
-_LEVEL_BITS = (32, 40, 60)
-_LEVEL_SHIFT = 60
-# The value that a likelihood-ratio statistic exceeds by chance once in a thousand times.
-_SIGNIFICANT = 10.83
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from skyripple.llm.rows import attach, row_key, unused_name, with_fields
+from skyripple.llm.texts import SLICE_BYTES, Ragged, matrix_column, over_texts, text_slices
+from skyripple.llm.tokens import WORD_LEVEL, Tokens, form_level, stem_at
+from skyripple.llm.vocabulary import most_used
+from skyripple.operators.skew import as_lookup
+from skyripple.session import MAX_BROADCAST_ROWS, checkpoint, new_work_folder
+
+# There is one edition of the lexicon without each fold of the examples, and a last one of them all.
+FOLDS = WHOLE_EDITION = 5
 # The weight of a prior in documents, and the smallest score that makes a token count as toxic.
 PRIOR_WEIGHT, MIN_LOG_ODDS = 2.0, 1.5
+# The value that a likelihood-ratio statistic exceeds by chance once in a thousand times.
+SIGNIFICANT = 10.83
 # A passage can only end if neutral tokens cost something.
-_LEAST_COST = 0.005
+LEAST_COST = 0.005
 
 
-def tokens_of(words: Words) -> np.ndarray:
-    """The token of each word."""
-    word_bits = words.hashes().values & (2 ** _LEVEL_BITS[2] - 2 ** _LEVEL_BITS[1])
-    return words.beginnings(5).view(np.int64) | word_bits
+def _logit(share: np.ndarray) -> np.ndarray:
+    return np.log(share) - np.log1p(-share)
 
 
-def forms_of(tokens: np.ndarray) -> list[np.ndarray]:
-    """The short stems, long stems and whole words of some tokens."""
-    return [tokens & (2**bits - 1) | n << _LEVEL_SHIFT for n, bits in enumerate(_LEVEL_BITS)]
+def _summable(scores: np.ndarray) -> np.ndarray:
+    """Scores rounded so that their sums are exact, whatever texts share a batch."""
+    return np.round(scores * 2**16) / 2**16
 
 
-def _logit(share: np.ndarray | float) -> np.ndarray:
-    return np.log(share) - np.log1p(-share)
+def _count_forms(examples: DataFrame) -> DataFrame:
+    """Per `form`: the examples that hold it, `uses`, and their weight per fold and label."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, size=2 * SLICE_BYTES):
+            cells = 2 * rows["fold"].to_numpy() + rows["label"].to_numpy()
+            for held in map(Ragged.sorted_sets, Tokens(rows["text"]).forms()):
+                own = {"cell": cells[held.owners()], "weight": rows["weight"].take(held.owners())}
+                yield pa.record_batch({"form": held.values, **own})
 
-def _summable(scores: np.ndarray | float) -> np.ndarray:
-    """Scores rounded so that their sums are exact, whatever texts share a batch."""
-    return np.round(scores * 2**16) / 2**16
+    cells = (F.expr(f"sum(IF(cell = {cell}, weight, 0))") for cell in range(2 * FOLDS))
+    counts = (
+        examples.mapInArrow(count, "form long, cell long, weight double")
+        .groupBy("form")
+        .agg(F.count("*").alias("uses"), F.array(*cells).alias("cells"))
+    )
+    # Most cells are zero, which Parquet stores in next to no space.
+    folder = new_work_folder(examples.sparkSession, "forms")
+    counts.write.parquet(folder, compression="zstd")
+    return examples.sparkSession.read.schema(counts.schema).parquet(folder)
+
+
+def _by_edition(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of the toxic examples, and that of all, per form and edition."""
+    by_fold = np.reshape(cells, (-1, FOLDS, 2))
+    whole = by_fold.sum(axis=1, keepdims=True)
+    editions = np.concatenate([whole - by_fold, whole], axis=1)
+    return editions[..., 1], editions.sum(axis=2)
+
+
+def _is_significant(toxic: np.ndarray, seen: np.ndarray, base: np.ndarray) -> np.ndarray:
+    statistic = 2 * sum(
+        count * np.log(np.divide(count, seen * share, out=np.ones_like(count), where=count > 0))
+        for count, share in ((toxic, base), (seen - toxic, 1 - base))
+    )
+    return (statistic >= SIGNIFICANT) & (toxic > base * seen)
+
+
+def _promising_families(counts: DataFrame, base: np.ndarray) -> DataFrame:
+    """The forms of the short stems that have a significant one, each with its stems' cells."""
+
+    def stands_out(cells: pa.Array) -> pa.Array:
+        return pa.array(_is_significant(*_by_edition(cells.flatten()), base).any(axis=1))
+
+    rooted = counts.withColumn("family", F.coalesce(stem_at(0), "form"))
+    found = rooted.where(F.arrow_udf(stands_out, "boolean")("cells")).select("family").distinct()
+    forms = checkpoint(rooted.join(as_lookup(found), "family").drop("family"))
+    stems = as_lookup(forms.where(form_level() < WORD_LEVEL))
+    for level in range(WORD_LEVEL):
+        own = stems.selectExpr("form AS stem", f"cells AS cells_{level}")
+        forms = forms.withColumn("stem", stem_at(level)).join(own, "stem", "left")
+    lineage = (F.coalesce(f"cells_{level}", "cells") for level in range(WORD_LEVEL))
+    return forms.select("form", "uses", form_level().alias("level"), *lineage, "cells")
+
+
+def _judge_lineage(lineage: Sequence[pa.Array], base: np.ndarray) -> np.ndarray:
+    """Per level, form and edition: the log-odds at that level if they are telling, or else 0."""
+    share, telling, scores = base, False, []
+    for cells in lineage:
+        toxic, seen = _by_edition(cells.flatten())
+        share = np.clip((toxic + PRIOR_WEIGHT * share) / (seen + PRIOR_WEIGHT), 1e-6, 1 - 1e-6)
+        log_odds = _logit(share) - _logit(base)
+        telling = (log_odds >= MIN_LOG_ODDS) & (_is_significant(toxic, seen, base) | telling)
+        scores.append(_summable(log_odds) * telling)
+    return np.array(scores)
+
+
+def _list_forms(families: DataFrame, base: np.ndarray) -> DataFrame:
+    """The forms that are telling or have a telling stem, with their `scores` per edition.
+
+    For a telling word, `taken` is the weight of its toxic examples and then that of all.
+    """
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            levels, by_level = rows["level"].to_numpy(), _judge_lineage(rows.columns[3:], base)
+            scores = by_level[levels, np.arange(len(rows))]
+            is_word = (scores > 0) & (levels[:, None] == WORD_LEVEL)
+            taken = np.hstack([own * is_word for own in _by_edition(rows["cells"].flatten())])
+            columns = [rows["form"], rows["uses"], matrix_column(scores), matrix_column(taken)]
+            judged = pa.record_batch(columns, ["form", "uses", "scores", "taken"])
+            yield judged.filter(by_level.any(axis=(0, 2)))
+
+    schema = "form long, uses long, scores array<double>, taken array<double>"
+    return checkpoint(families.mapInArrow(judge, schema))
+
+
+def _sums(rows: DataFrame, array: Column, length: int) -> np.ndarray:
+    totals = rows.agg(*(F.sum(array[place]) for place in range(length))).first()
+    return np.array([total or 0.0 for total in totals])
+
+
+def _indexed(forms: pa.Array, scores: pa.Array) -> tuple[pd.Index, np.ndarray]:
+    distinct, first = np.unique(forms.to_numpy(), return_index=True)
+    return pd.Index(distinct), pc.list_flatten(scores).to_numpy().reshape(-1, FOLDS + 1)[first]
 
 
-@dataclass(frozen=True)
 class Lexicon:
-    """The forms whose score differs from that of their shorter form, and the score of all else."""
-
-    forms: pd.Index
-    scores: np.ndarray
-    neutral: float
-
-    @classmethod
-    def fit(cls, forms: np.ndarray, toxic: np.ndarray, seen: np.ndarray) -> Lexicon:
-        """Learn from the number of toxic documents, and of all documents, that hold each form."""
-        levels = forms >> _LEVEL_SHIFT
-        is_word = levels == len(_LEVEL_BITS) - 1
-        base = (toxic[is_word].sum() + 0.5) / (seen[is_word].sum() + 1)
-        surprise = 2 * sum(
-            count * np.log(np.maximum(count, 1) / (np.maximum(seen, 1) * expected))
-            for count, expected in ((toxic, base), (seen - toxic, 1 - base))
-        )
-        significant = (surprise >= _SIGNIFICANT) & (toxic > base * seen)
-
-        # The last place stands for the corpus, the parent of every form that has no other.
-        share, telling = np.full(len(forms) + 1, base), np.zeros(len(forms) + 1, np.bool_)
-        parents, index = np.full(len(forms), -1), pd.Index(forms)
-        for level in range(len(_LEVEL_BITS)):
-            own = np.flatnonzero(levels == level)
-            if level:
-                parents[own] = index.get_indexer(forms_of(forms[own])[level - 1])
-            prior = PRIOR_WEIGHT * share[parents[own]]
-            share[own] = np.clip((toxic[own] + prior) / (seen[own] + PRIOR_WEIGHT), 1e-6, 1 - 1e-6)
-            clear = _logit(share[own]) - _logit(base) >= MIN_LOG_ODDS
-            telling[own] = clear & (significant[own] | telling[parents[own]])
-
-        pooled = is_word & ~telling[:-1]
-        neutral = _logit((toxic[pooled].sum() + base) / (seen[pooled].sum() + 1)) - _logit(base)
-        neutral = float(_summable(min(neutral, -_LEAST_COST)))
-        scores = np.where(telling[:-1], _summable(_logit(share[:-1]) - _logit(base)), neutral)
-        listed = telling[:-1] | telling[parents]
-        return cls(index[listed], scores[listed], neutral)
-
-    def log_odds(self, tokens: np.ndarray) -> np.ndarray:
-        """Each token's score: that of its longest listed form."""
-        scores = np.full(len(tokens), self.neutral)
-        for forms in forms_of(tokens):
-            places = self.forms.get_indexer(forms)
-            found = np.flatnonzero(places >= 0)
-            scores[found] = self.scores[places[found]]
-        return scores
+    """What is learned from documents with a `label` (0 or 1), a `fold` and a `weight`."""
+
+    def __init__(self, examples: DataFrame):
+        spark, counts = examples.sparkSession, _count_forms(examples)
+        words = counts.where(form_level() == WORD_LEVEL)
+        (toxic,), (seen,) = _by_edition(_sums(words, F.col("cells"), 2 * FOLDS))
+        base = (toxic + 0.5) / (seen + 1)
+        listed = _list_forms(_promising_families(counts, base), base)
+
+        telling = _sums(listed, F.col("taken"), 2 * len(base)).reshape(2, -1)
+        others = (toxic - telling[0] + base) / (seen - telling[1] + 1)
+        self._neutral = _summable(np.minimum(_logit(others) - _logit(base), -LEAST_COST))
+        is_common = most_used(listed, MAX_BROADCAST_ROWS.get(spark))
+        common, rare = listed.where(is_common), listed.where(~is_common)
+        self._common = spark.sparkContext.broadcast(common.select("form", "scores").toArrow())
+        self._rare = None if rare.isEmpty() else rare
+
+    def _with_rare_entries(self, docs: DataFrame, name: str) -> DataFrame:
+        """Add the entries of each text's forms that were not broadcast."""
+        if self._rare is None:
+            return docs.withColumn(name, F.expr("filter(array(struct(0L, array(0D))), _ -> false)"))
+
+        def distinct_forms(texts: pa.Array) -> pa.Array:
+            levels = Tokens(texts).forms()
+            interleaved = np.column_stack([forms.values for forms in levels]).ravel()
+            return Ragged(interleaved, len(levels) * levels[0].offsets).sorted_sets().to_arrow()
+
+        forms = over_texts(distinct_forms, "array<long>")
+        found = docs.select(row_key(), forms.alias("form")).withColumn("form", F.explode("form"))
+        entries = F.collect_set(F.struct("form", "scores")).alias(name)
+        return attach(docs, found.join(self._rare, "form").groupBy("row_key").agg(entries))
+
+    def scan(
+        self,
+        docs: DataFrame,
+        read: Callable[[Tokens, np.ndarray], pa.StructArray],
+        fields: str,
+        edition: Column | None = None,
+    ) -> DataFrame:
+        """Add the `fields` that `read` makes of tokens and their scores in each row's `edition`.
+
+        A token's score is that of its longest listed form.
+        """
+        common, neutral = self._common, self._neutral
+
+        def scan_slice(rows: pa.RecordBatch, known: tuple[pd.Index, np.ndarray]) -> pa.Array:
+            tokens = Tokens(rows["text"])
+            editions = rows["edition"].to_numpy()[tokens.tokens.owners()]
+            scores, rare = np.zeros(len(editions)), _indexed(*rows["rare"].flatten().flatten())
+            for forms in tokens.forms():
+                for index, table in filter(lambda entries: len(entries[0]), (known, rare)):
+                    places = index.get_indexer(forms.values)
+                    found = np.flatnonzero(places >= 0)
+                    scores[found] = table[places[found], editions[found]]
+            return read(tokens, np.where(scores > 0, scores, neutral[editions]))
+
+        def scan_all(texts: pa.Array, editions: pa.Array, rare: pa.Array) -> pa.Array:
+            rows = pa.table({"text": texts, "edition": editions, "rare": rare}).to_batches()
+            known = _indexed(*common.value.columns)
+            return pa.concat_arrays([scan_slice(some, known) for some in text_slices(rows)])
+
+        name = unused_name(docs, "_rare")
+        scanning = F.arrow_udf(scan_all, fields).asNondeterministic()
+        scans = scanning("text", F.lit(WHOLE_EDITION) if edition is None else edition, name)
+        return with_fields(self._with_rare_entries(docs, name), scans).drop(name)

@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 # Texts are worked on in slices of this size, which bounds a task's memory. A text is never cut.
 SLICE_BYTES, SLICE_ROWS = 2**20, 4096
-# Which of the 256 byte values belong to a word: all but white space, or letters and digits only.
-NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
-ALPHANUMERIC = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
-
+# Which of the 256 byte values belong to a word.
+_NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 _FIRST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
 
@@ -128,11 +126,11 @@ def mix(numbers: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """The words of some texts: runs of word bytes, with A-Z in lower case."""
+    """The words of some texts: runs without white space, with A-Z in lower case."""
 
-    def __init__(self, texts: pa.Array, word_bytes: bytes = NOT_SPACE):
+    def __init__(self, texts: pa.Array):
         self.texts = lowered_bytes(texts, b" ", b" ")
-        inside = np.frombuffer(self.texts.values.tobytes().translate(word_bytes), np.bool_)
+        inside = np.frombuffer(self.texts.values.tobytes().translate(_NOT_SPACE), np.bool_)
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         self.starts, self.ends = edges[::2].copy(), edges[1::2]
         self.lengths = self.ends - self.starts
@@ -143,13 +141,6 @@ class Words:
         """Each word's first bytes, eight at most, as a number."""
         return self._chunks[self.starts] & _FIRST_BYTES[np.minimum(self.lengths, n_bytes)]
 
-    def code_point_spans(self, text: int, words: np.ndarray) -> tuple[list[int], list[int]]:
-        """Where some words of one text start and end, in its code points from 0."""
-        first, end = self.texts.offsets[text] + 1, self.texts.offsets[text + 1]
-        continuations = np.flatnonzero(self.texts.values[first:end] >> 6 == 0b10)
-        places = np.array([self.starts[words], self.ends[words]]) - first
-        return tuple((places - np.searchsorted(continuations, places)).tolist())
-
     def hashes(self) -> Ragged:
         """A signed 64-bit hash of each whole word."""
         hashes = mix(self.beginnings(8)) + self.lengths.view(np.uint64)

@@ -10,26 +10,25 @@ by a lexicon which had not seen them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyripple.llm.lexicon import MIN_LOG_ODDS, Lexicon, forms_of, tokens_of
-from skyripple.llm.rows import sample_per_label, with_fields
+from skyripple.llm.lexicon import FOLDS, MIN_LOG_ODDS, Lexicon
+from skyripple.llm.rows import row_key, sample_per_label
 from skyripple.llm.shingles import Similarity
-from skyripple.llm.texts import ALPHANUMERIC, SLICE_BYTES, Ragged, Words, over_texts, text_slices
-from skyripple.llm.vocabulary import most_used
+from skyripple.llm.texts import Ragged, matrix_column, mix, over_texts
+from skyripple.llm.tokens import Tokens
 from skyripple.operators.skew import as_lookup
 from skyripple.session import checkpoint
 
-_FOLDS = 5
+# So many MinHashes of an example estimate how many near copies of it there are.
+_MINHASHES = 9
 _PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64()})
 _SCAN = "n_tokens long, passages array<struct<start: long, end: long, log_odds: double>>"
 
@@ -62,20 +61,15 @@ def maximal_segments(lows: Sequence[float], highs: Sequence[float]) -> list[Segm
     return found
 
 
-def _scan(lexicon: Lexicon, texts: pa.Array) -> pa.StructArray:
+def _scan(words: Tokens, scores: np.ndarray) -> pa.StructArray:
     """Each text's number of tokens and its maximal segments, as spans of code points."""
-    words = Words(texts, ALPHANUMERIC)
-    scores = lexicon.log_odds(tokens_of(words))
-    running = np.append(0, np.cumsum(scores))
-    positive = Ragged(np.arange(len(scores)), words.offsets).where(scores > 0)
-    passages = [[] for _ in range(len(texts))]
-    for text, tokens in enumerate(positive.lists()):
-        if len(tokens):
-            starts, ends = words.code_point_spans(text, tokens)
-            segments = maximal_segments(running[tokens].tolist(), running[tokens + 1].tolist())
-            passages[text] = [(starts[s.first], ends[s.last], s.high - s.low) for s in segments]
+    running, passages = np.append(0, np.cumsum(scores)), []
+    for own in Ragged(np.arange(len(scores)), words.tokens.offsets).where(scores > 0).lists():
+        starts, ends = words.starts[own].tolist(), words.ends[own].tolist()
+        segments = maximal_segments(running[own].tolist(), running[own + 1].tolist())
+        passages.append([(starts[s.first], ends[s.last], s.high - s.low) for s in segments])
     return pa.StructArray.from_arrays(
-        [np.diff(words.offsets), pa.array(passages, pa.list_(_PASSAGE))], ["n_tokens", "passages"]
+        [words.tokens.lengths(), pa.array(passages, pa.list_(_PASSAGE))], ["n_tokens", "passages"]
     )
 
 
@@ -92,7 +86,7 @@ class Chance:
     def fit(cls, clean_scans: DataFrame) -> Chance:
         """The maximum-likelihood law, with one imagined segment in case there are none."""
         excess = f"aggregate(passages, 0D, (sum, p) -> sum + p.log_odds - {MIN_LOG_ODDS})"
-        sums = (F.sum(F.expr(value)) for value in ("n_tokens", "size(passages)", excess))
+        sums = (F.expr(f"sum(weight * {value})") for value in ("n_tokens", "size(passages)", excess))
         tokens, segments, excess = (1 + (total or 0) for total in clean_scans.agg(*sums).first())
         return cls(segments / tokens, segments / excess)
 
@@ -133,74 +127,60 @@ class ToxicityModel:
         """Add `n_tokens`, the significant `passages` and `toxicity`, a probability.
 
         A passage has `start` and `end` in code points from 0, end excluded. A text without
-        passages, so also a null or empty one, gets the model's lowest probability.
+        passages, so also a null or empty one, gets the model's lowest probability. Of equally
+        good spans the shorter is the passage. An empty table stays empty, and a task needs about
+        60 bytes per code point of its longest text.
         """
-        scanned = with_fields(docs, over_texts(partial(_scan, self.lexicon), _SCAN))
+        scanned = self.lexicon.scan(docs, _scan, _SCAN)
         return scanned.withColumn("passages", self.chance.significant()).withColumn(
             "toxicity", 1 / (1 + F.exp(-self.slope * _evidence() - self.intercept))
         )
 
 
-def _examples(docs: DataFrame, labelled: DataFrame, max_per_label: int) -> DataFrame:
-    """`text`, `label` and `fold` of a sample in which a family of copies has one member."""
+def weighted_examples(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Every labelled row with its `label`, `fold` and `weight`. Near copies share a weight of 1.
 
-    def smallest_shingle(texts: pa.Array) -> pa.Array:
-        return pa.array(Similarity().shingle_sets(texts).reduce(np.minimum))
+    An example counts as one of n if most of its MinHashes are those of n examples, so sharing a
+    footer with many others costs it nothing. Copies also share a fold.
+    """
 
-    texts = docs.select("doc_id", "text")
-    chosen = (
-        texts.join(as_lookup(sample_per_label(labelled, max_per_label)), "doc_id")
-        .select("doc_id", "label", over_texts(smallest_shingle, "long").alias("family"))
-        .groupBy("family", "label")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .select("doc_id", "label", F.pmod("family", _FOLDS).alias("fold"))
-    )
-    return texts.join(as_lookup(chosen), "doc_id").drop("doc_id")
-
-
-def _fit_lexicons(examples: DataFrame, max_forms: int) -> tuple[Lexicon, list[Lexicon]]:
-    """The lexicon of all examples, and for each fold that of the other folds."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, size=4 * SLICE_BYTES):
-            words = Words(rows["text"], ALPHANUMERIC)
-            cells = 2 * rows["fold"].to_numpy() + rows["label"].to_numpy()
-            for forms in forms_of(tokens_of(words)):
-                held = Ragged(forms, words.offsets).sorted_sets()
-                yield pa.record_batch({"form": held.values, "cell": cells[held.owners()]})
-
-    cells = [F.count_if(F.col("cell") == cell) for cell in range(2 * _FOLDS)]
-    counts = checkpoint(
-        examples.mapInArrow(count, "form long, cell long")
-        .groupBy("form")
-        .agg(F.count("*").alias("uses"), F.array(*cells).cast("array<int>").alias("cells"))
-        .where("uses > 1")
+    def minhashes(texts: pa.Array) -> pa.Array:
+        values, offsets = Similarity().shingle_sets(texts)
+        orders = (mix(values.view(np.uint64) + n).view(np.int64) for n in range(_MINHASHES))
+        minima = [Ragged(hashes, offsets).reduce(np.minimum) for hashes in orders]
+        return matrix_column(np.column_stack(minima))
+
+    key = ["row_key", "label"]
+    rows = docs.select("doc_id", "text").join(as_lookup(labelled), "doc_id")
+    hashed = rows.select(row_key(), "label", over_texts(minhashes, "array<long>").alias("hashes"))
+    marks = checkpoint(hashed).selectExpr(*key, "hashes[0] AS first", "explode(hashes) AS hash")
+    shared = marks.groupBy("label", "hash").count().where("count > 1")
+    weights = (
+        marks.join(as_lookup(shared), ["label", "hash"], "left")
+        .groupBy(*key, F.pmod("first", FOLDS).alias("fold"))
+        # Weights are rounded so that their sums are exact in any order.
+        .agg(F.expr("ceil(pow(2, 24) / median(nvl(count, 1))) / pow(2, 24) AS weight"))
     )
-    table = counts.where(most_used(counts, max_forms)).toArrow()
-    forms = table["form"].to_numpy()
-    by_fold = pc.list_flatten(table["cells"]).to_numpy().reshape(-1, _FOLDS, 2)
-
-    def fit(by_label: np.ndarray) -> Lexicon:
-        return Lexicon.fit(forms, by_label[:, 1], by_label.sum(axis=1))
+    return rows.select("*", row_key()).join(as_lookup(weights), key).drop("row_key")
 
-    whole = by_fold.sum(axis=1)
-    return fit(whole), [fit(whole - by_fold[:, fold]) for fold in range(_FOLDS)]
 
-
-def _fit_logistic(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def _fit_logistic(
+    evidence: np.ndarray, labels: np.ndarray, counts: np.ndarray
+) -> tuple[float, float]:
     """Slope and intercept under a weak ridge, by Newton steps that are halved until they help."""
     design, ridge = np.column_stack([evidence, np.ones(len(evidence))]), 0.1
     # With nothing to learn from, a text leans clean.
     weights = prior = np.array([0.0, -1.0])
 
     def loss(trial: np.ndarray) -> float:
-        odds = design @ trial
-        return (np.logaddexp(0, odds) - labels * odds).sum() + ridge / 2 * sum((trial - prior) ** 2)
+        odds, penalty = design @ trial, ridge / 2 * sum((trial - prior) ** 2)
+        return counts @ (np.logaddexp(0, odds) - labels * odds) + penalty
 
     while True:
         chances = np.exp(-np.logaddexp(0, -design @ weights))
-        curvature = design.T * chances * (1 - chances) @ design + ridge * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (chances - labels) + ridge * (weights - prior))
+        curvature = design.T * counts * chances * (1 - chances) @ design + ridge * np.eye(2)
+        gradient = design.T * counts @ (chances - labels) + ridge * (weights - prior)
+        step = np.linalg.solve(curvature, gradient)
         while loss(weights - step) > loss(weights):
             step /= 2
         weights = weights - step
@@ -215,30 +195,21 @@ def _sampling_bias(labelled: DataFrame, max_per_label: int) -> float:
     return float(np.log(clean / toxic))
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_per_label: int = 50_000, max_forms: int = 500_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_label: int = 50_000) -> ToxicityModel:
     """Learn from `labels` (`doc_id`, `toxic`) which tokens make a text toxic.
 
-    At most `max_per_label` toxic and as many clean documents are used, and their `max_forms` most
-    widespread words and stems. Null labels are skipped. Copies and near copies count about once,
-    so that one much-copied text does not taint its ordinary words. Without toxic examples, no text
+    At most `max_per_label` toxic and as many clean documents are used, with all of their words.
+    Null labels are skipped. Copies and near copies together weigh about as much as one document,
+    so that a much-copied text does not taint its ordinary words. Without toxic examples, no text
     is toxic.
     """
     labelled = labels.selectExpr("doc_id", "int(boolean(toxic)) AS label").dropna()
-    examples = _examples(docs, labelled, max_per_label)
-    lexicon, without_fold = _fit_lexicons(examples, max_forms)
-
-    def scan_unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            for fold in pc.unique(rows["fold"]).to_pylist():
-                own = rows.filter(pc.equal(rows["fold"], fold))
-                scans = pa.RecordBatch.from_struct_array(_scan(without_fold[fold], own["text"]))
-                yield scans.append_column("label", own["label"])
-
-    scans = checkpoint(examples.mapInArrow(scan_unseen, f"{_SCAN}, label int"))
+    examples = weighted_examples(docs, sample_per_label(labelled, max_per_label))
+    lexicon = Lexicon(examples)
+    scans = checkpoint(lexicon.scan(examples, _scan, _SCAN, edition=F.col("fold")).drop("text"))
     chance = Chance.fit(scans.where("label = 0"))
-    rated = scans.withColumn("passages", chance.significant()).select(_evidence(), "label")
-    slope, intercept = _fit_logistic(*(column.to_numpy() for column in rated.toArrow().columns))
+    significant = scans.withColumn("passages", chance.significant())
+    rated = significant.select(_evidence(), "label", "weight").toArrow()
+    slope, intercept = _fit_logistic(*(column.to_numpy() for column in rated.columns))
     intercept -= _sampling_bias(labelled, max_per_label)
     return ToxicityModel(lexicon, chance, slope, intercept)

@@ -1,15 +1,21 @@
 """Toxic passages. The insults are nonsense words, made up for the tests."""
 
+import math
 import random
+import re
+from collections import Counter
 from itertools import accumulate, combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skyripple.llm.tables import SCHEMAS
-from skyripple.llm.toxicity import fit_toxicity, maximal_segments
+from skyripple.llm.tokens import Tokens
+from skyripple.llm.toxicity import fit_toxicity, maximal_segments, weighted_examples
+from skyripple.session import MAX_BROADCAST_ROWS
 from tests.builders import column, dicts, frame
 from tests.llm.builders import documents, numbered, odd_documents, prose, with_clashes
 
@@ -91,3 +97,88 @@ def test_without_toxic_examples_nothing_is_toxic(spark, pairs):
     docs = documents(spark, numbered(map(text_of, range(2))))
     scored = fit_toxicity(docs, labels_of(spark, pairs)).score(docs)
     assert all(0 < score < 0.5 for score in column(scored, "toxicity"))
+
+
+def plain_lexicon(examples):
+    """A word's score, as learned from pairs of a text and its label with counters and loops."""
+    toxic, seen = Counter(), Counter()
+    for text, label in examples:
+        held = {(n, word[:n]) for word in re.findall(r"\w+", text) for n in (4, 5, None)}
+        seen.update(held)
+        toxic.update(held if label else ())
+
+    def logit(share):
+        return math.log(share / (1 - share))
+
+    def telling(word):
+        share, tells = base, False
+        for a, n in ((toxic[cut, word[:cut]], seen[cut, word[:cut]]) for cut in (4, 5, None)):
+            share = (a + 2 * share) / (n + 2)
+            g = 2 * sum(c * math.log(c / n / p) for c, p in ((a, base), (n - a, 1 - base)) if c)
+            tells = logit(share) - logit(base) >= 1.5 and (tells or g >= 10.83 and a > base * n)
+        return tells and logit(share) - logit(base)
+
+    def pooled(forms, prior):
+        return (sum(toxic[form] for form in forms) + prior) / (sum(map(seen.get, forms)) + 1)
+
+    words = [form for form in seen if form[0] is None]
+    base = pooled(words, 0.5)
+    neutral = logit(pooled([form for form in words if not telling(form[1])], base)) - logit(base)
+    return lambda word: telling(word) or min(neutral, -0.005)
+
+
+@pytest.mark.parametrize("broadcast_rows", [MAX_BROADCAST_ROWS.default, 6])
+def test_passages_equal_those_of_a_plain_lexicon_and_scan(spark, set_limit, broadcast_rows):
+    set_limit(MAX_BROADCAST_ROWS, broadcast_rows)
+    examples = [(text_of(n), int(n % 8 == 0)) for n in range(400)]
+    docs = documents(spark, numbered(text for text, _ in examples))
+    model = fit_toxicity(docs, labels_of(spark, enumerate(label for _, label in examples)))
+    texts = [f"{text_of(n)} wyvexless" for n in range(1000, 1040, 4)]
+    score, chance = plain_lexicon(examples), model.chance
+    for text, row in zip(texts, dicts(model.score(documents(spark, numbered(texts))), "doc_id")):
+        words, expected = list(re.finditer(r"\w+", text)), []
+        for first, last, total in by_definition([score(word.group()) for word in words]):
+            count = chance.rate * len(words) * math.exp(-chance.decay * (total - 1.5))
+            passage = words[first].start(), words[last].end(), total, -math.log(count)
+            expected += [pytest.approx(passage, rel=1e-3)] * (count <= 0.1)
+        assert expected and [tuple(passage.values()) for passage in row["passages"]] == expected
+
+
+def test_a_rare_telling_word_is_learned_among_half_a_million_commoner_forms(spark):
+    fillers = [" ".join(f"{n:x}w" for n in range(part, 520_000, 130)) for part in range(130)]
+    texts = [" ".join(random.Random(n).sample(fillers[n % 130].split(), 4000)) for n in range(520)]
+    texts += [f"zorch {n}" for n in range(3)]
+    pairs = [(n, int(n >= 520)) for n in range(523)]
+    model = fit_toxicity(documents(spark, numbered(texts)).repartition(8), labels_of(spark, pairs))
+    (passages,) = column(model.score(documents(spark, numbered(["1w zorch"]))), "passages")
+    assert [(passage["start"], passage["end"]) for passage in passages] == [(3, 8)]
+
+
+def test_copies_share_a_weight_but_texts_with_one_footer_do_not(spark):
+    texts = [f"{prose(n, 200)} {prose('footer', 20)}" for n in range(40)]
+    texts += [f"{prose('copied', 200)} {n}" for n in range(8)]
+    labelled = spark.range(48).selectExpr("id AS doc_id", "1 AS label")
+    weights = column(weighted_examples(documents(spark, numbered(texts)), labelled), "weight")
+    assert sorted(weights) == [1 / 8] * 8 + [1] * 40
+
+
+def test_tokens_end_at_any_punctuation_and_unspaced_scripts_give_pairs():
+    text = "«ÉTÉ»—été 我们好。猫，ok你"
+    found = Tokens(pa.array([None, text]))
+    words = [text[start:end] for start, end in zip(found.starts, found.ends)]
+    assert words == "ÉTÉ été 我们 们好 猫 ok 你".split()
+    assert len(set(found.tokens.values)) == 6 and found.tokens.lengths().tolist() == [0, 7]
+
+
+def test_a_marker_is_found_in_text_without_spaces(spark):
+    def unspaced(n):
+        draw = random.Random(n)
+        characters = [chr(0x4E00 + draw.randrange(500)) for _ in range(200)]
+        for _ in range(3 * (n % 5 == 0)):
+            characters.insert(draw.randrange(200), "龘靐")
+        return "".join(characters)
+
+    docs = documents(spark, numbered(map(unspaced, range(600))))
+    model = fit_toxicity(docs, labels_of(spark, ((n, int(n % 5 == 0)) for n in range(400))))
+    scores = column(model.score(docs.where("doc_id >= 400")), "toxicity", "doc_id")
+    assert [score >= 0.5 for score in scores] == [n % 5 == 0 for n in range(400, 600)]
