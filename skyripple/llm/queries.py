@@ -16,9 +16,10 @@ from skyripple.llm.revisits import resolve_revisits, write_deduplicated
 from skyripple.llm.rows import attach
 from skyripple.llm.style_tree import extract_main_text
 from skyripple.llm.tables import read_table
-from skyripple.llm.top_k import quantize, top_k
+from skyripple.llm.top_k import top_k
 from skyripple.llm.toxicity import fit_toxicity
 from skyripple.llm.unigram import unigram_scores
+from skyripple.llm.vectors import quantize
 from skyripple.llm.warc_files import read_warc
 from skyripple.session import checkpoint, new_work_folder
 

@@ -1,140 +1,169 @@
-"""Exact top-k inner-product search with block-max pruning (Mallia, Suel and Tonellotto, 2024).
+"""Exact top-k inner-product search, pruned block by block within shards and across them.
 
-Documents are sorted so that similar ones are near, and cut into blocks of consecutive documents.
-A block keeps the largest and smallest weight of every term, here a vector's component, and a
-forward index of its documents. Summing the terms' maxima under a query bounds the score of all
-documents in a block. Each query visits the blocks in falling order of that bound, scores them
-through their forward indexes, and stops when the bound falls below its k-th best score.
+All documents are put in one order in which similar ones are near, and cut into shards whose
+`BlockIndex` is built once. Each shard publishes the term maxima of a few long runs of its blocks.
+A query first searches only its most promising shard, which gives it a k-th score. It then travels
+to the other shards whose bound reaches that score, and starts there with it as its threshold.
 
-Spark splits documents and queries into parts of bounded size, and merges the parts' best rows.
+How much is pruned depends on the data: nearly everything if the vectors form clusters, and next to
+nothing if they are spread evenly over many dimensions. The result never does.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from skyripple.llm.block_index import NO_SCORE, BlockIndex, direction_of_spread, upper_bounds
+from skyripple.llm.rows import first_per_key, uniform
+from skyripple.llm.vectors import Vectors, matrix, over_tiles, usable_vectors
+from skyripple.operators.skew import as_lookup
+from skyripple.session import checkpoint, spread_work
+
+# A task follows this many queries at once, and compares them with the bounds of so many shards.
+_QUERIES_AT_ONCE, _SHARDS_AT_ONCE = 1024, 256
+_RUNS_PER_SHARD = 32
+# The global order has about this many leaves per shard, each fitted on so many sampled vectors.
+_LEAVES_PER_SHARD, _SAMPLES_PER_LEAF = 4, 64
+_ROUTES = pa.schema({"id": pa.int64(), "target": pa.int32(), "promise": pa.float64()})
+_HITS = pa.schema(dict.fromkeys(["query_id", "id", "score"], pa.int64()))
+
+
+def _leaf_numbers(documents: Vectors, n_shards: int, most_rows: int) -> Column:
+    """Each vector's leaf in a tree of median splits, which is fitted on at most `most_rows`."""
+    width, n_leaves = documents.width, n_shards * _LEAVES_PER_SHARD
+    n_rows = min(n_leaves * _SAMPLES_PER_LEAF, most_rows)
+    drawn = documents.rows.where(uniform("id") * documents.count < 2 * n_rows)
+    sample = matrix(drawn.orderBy(uniform("id")).limit(n_rows).toArrow()["vector"], width)
+    depth = min(n_leaves, len(sample)).bit_length()
+    directions, cuts, members = np.zeros((2**depth, width)), np.zeros(2**depth), {1: sample}
+    for node in range(1, 2**depth):
+        if len(own := members.pop(node, ())):
+            directions[node] = direction_of_spread(own)
+            cuts[node] = np.median(own @ directions[node])
+            beyond = own @ directions[node] > cuts[node]
+            members |= {2 * node: own[~beyond], 2 * node + 1: own[beyond]}
+
+    def descend(vectors: pa.Array) -> pa.Array:
+        values, nodes = matrix(vectors, width), np.ones(len(vectors), np.int64)
+        for _ in range(depth):
+            nodes = 2 * nodes + ((values * directions[nodes]).sum(axis=1) > cuts[nodes])
+        return pa.array(nodes)
+
+    return F.arrow_udf(descend, "long")("vector")
+
+
+def _in_lots(queries: pa.Table, width: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Some queries at a time, with their vectors cut or padded to the documents' width."""
+    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+        lot = queries.slice(start, _QUERIES_AT_ONCE)
+        yield lot, matrix(pc.list_slice(lot["vector"], 0, width), width)
+
+
+def _route(width: int, only_best: bool, asked: pa.Table, shards: pa.Table) -> pa.Table:
+    """The shards that each query has to visit. A shard's `promise` is its best run's centre."""
+    boxes = pc.list_flatten(shards["boxes"]).to_numpy().reshape(-1, 2, _RUNS_PER_SHARD, width)
+    lowest, highest = boxes.swapaxes(0, 1).reshape(2, -1, width)
+    routes = [_ROUTES.empty_table()]
+    for lot, vectors in _in_lots(asked, width) if len(shards) else ():
+        of_runs = upper_bounds(vectors, lowest, highest), vectors @ (lowest + highest).T
+        bound, promise = (own.reshape(len(lot), len(shards), -1).max(axis=2) for own in of_runs)
+        if only_best:
+            query, shard = np.arange(len(lot)), promise.argmax(axis=1)
+        else:
+            query, shard = np.nonzero(np.maximum(bound, NO_SCORE) >= np.c_[lot["floor"]])
+        columns = [lot["id"].take(query), shards["id"].take(shard), promise[query, shard]]
+        routes.append(pa.table(columns, _ROUTES))
+    return pa.concat_tables(routes)
+
+
+class ShardedIndex:
+    """The blocks of all documents, stored once in the shared folder for any number of searches.
+
+    `blocks_scored` adds up the work of those searches as their results are computed.
+    """
 
-from skyripple.llm.texts import places_in
-from skyripple.session import checkpoint, work_partitions
-
-_NO_SCORE, _NO_ID = np.iinfo(np.int64).min + 1, np.iinfo(np.int64).max
-# A task follows this many queries at once, each through at most so many blocks per step.
-_QUERIES_AT_ONCE, _BLOCKS_AT_ONCE = 1024, 64
-
-
-def quantize(vector: str, scale: int = 256) -> Column:
-    """Each component as floor(scale * x); null if one is missing or a score could overflow."""
-    scaled = f"transform({vector}, x -> {scale} * double(x))"
-    in_range = f"aggregate({scaled}, 0D, (sum, x) -> sum + x * x) < pow(2, 62)"
-    return F.expr(f"IF({in_range}, transform({scaled}, x -> floor(x)), NULL)")
-
-
-def _similar_together(vectors: np.ndarray, rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """Blocks of rows, made by halving again and again along a direction in which they spread."""
-    if len(rows) <= size:
-        yield rows
-        return
-    centred = vectors[rows] - vectors[rows].mean(axis=0)
-    farthest = centred[np.square(centred).sum(axis=1).argmax()]
-    rows = rows[np.argsort(centred @ (centred @ farthest @ centred))]
-    half = size * math.ceil(len(rows) / size / 2)
-    yield from _similar_together(vectors, rows[:half], size)
-    yield from _similar_together(vectors, rows[half:], size)
-
-
-class BlockIndex:
-    """The blocks of one shard of documents. `blocks_scored` counts the work of its searches."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_size: int):
-        blocks = list(_similar_together(vectors, np.arange(len(ids)), block_size))
-        self._ids = [ids[rows] for rows in blocks]
-        self._forward = [vectors[rows] for rows in blocks]
-        self._highest = np.array([block.max(axis=0) for block in self._forward], np.float64).T
-        self._lowest = np.array([block.min(axis=0) for block in self._forward], np.float64).T
-        self._largest = float(np.abs(vectors).max(initial=0))
-        self.blocks_scored = 0
-
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
-        """Each query's k best documents other than itself; ties go to the smaller id."""
-        weights = queries.astype(np.float64)
-        magnitude = np.abs(weights).sum(axis=1).max() * self._largest
-        bounds = np.maximum(weights, 0) @ self._highest + np.minimum(weights, 0) @ self._lowest
-        # Doubles are exact below 2 ** 53. Beyond that, bounds get slack and scores use integers.
-        if magnitude >= 2**52:
-            bounds, weights = bounds + magnitude * 1e-9, queries
-        order = np.argsort(-bounds, axis=1)
-        bounds = np.take_along_axis(bounds, order, axis=1)
-        scores, found = np.full((len(ids), k), _NO_SCORE), np.full((len(ids), k), _NO_ID)
-
-        done = 0
-        while done < order.shape[1]:
-            step = slice(done, done + min(done + 1, _BLOCKS_AT_ONCE))
-            asking, place = np.nonzero(bounds[:, step] >= scores[:, -1:])
-            if not len(asking):
-                break
-            blocks = order[asking, done + place]
-            hits = self._score(blocks, asking, ids, weights, scores[:, -1])
-            _keep_best(scores, found, *map(np.concatenate, zip(*hits)))
-            done = step.stop
-        filled = scores > _NO_SCORE
-        asked = np.broadcast_to(ids[:, None], filled.shape)
-        return pa.table({"query_id": asked[filled], "id": found[filled], "score": scores[filled]})
-
-    def _score(self, blocks, asking, ids, queries, kth) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per block, the queries, scores and documents that reach those queries' k-th score."""
-        self.blocks_scored += len(blocks)
-        order = np.argsort(blocks)
-        distinct, starts = np.unique(blocks[order], return_index=True)
-        for block, own in zip(distinct, np.split(asking[order], starts[1:])):
-            scores = (queries[own] @ self._forward[block].T).astype(np.int64)
-            query, document = np.nonzero(scores >= kth[own, None])
-            other = ids[own[query]] != self._ids[block][document]
-            query, document = query[other], document[other]
-            yield own[query], scores[query, document], self._ids[block][document]
-
-
-def _keep_best(best_scores, best_ids, queries, scores, ids) -> None:
-    """Merge new hits into each query's sorted row of its best scores and ids."""
-    k, changed = best_scores.shape[1], np.unique(queries)
-    queries = np.append(np.repeat(changed, k), queries)
-    scores, ids = np.append(best_scores[changed], scores), np.append(best_ids[changed], ids)
-    order = np.lexsort((ids, -scores, queries))
-    top = order[np.searchsorted(queries[order], changed)[:, None] + np.arange(k)]
-    best_scores[changed], best_ids[changed] = scores[top], ids[top]
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), width), np.int64)
-    rows = np.repeat(np.arange(len(lengths)), lengths)
-    matrix[rows, places_in(lengths)] = pc.list_flatten(vectors).to_numpy()
-    return matrix
-
-
-def _usable(rows: DataFrame) -> tuple[DataFrame, int, int]:
-    """One whole vector per id, with their number and greatest length."""
-    whole = rows.select(F.col("id").cast("long"), F.col("vector").cast("array<long>")).where(
-        "id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)"
-    )
-    whole = checkpoint(whole.groupBy("id").agg(F.min("vector").alias("vector")))
-    count, width = whole.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return whole, count, width or 0
-
-
-def _deal(rows: DataFrame, own: str, parts: int, other: str, other_parts: int) -> DataFrame:
-    """Split rows into parts, and send each part to meet every part of the other side."""
-    return rows.select(
-        F.pmod(F.xxhash64("id"), parts).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))).alias(other),
-        F.col("id").alias("id"),
-        F.col("vector").alias("vector"),
-    )
+    def __init__(self, documents: DataFrame, block_size: int = 32, part_values: int = 2**22):
+        if block_size < 1:
+            raise ValueError("block_size must be positive")
+        context, usable = documents.sparkSession.sparkContext, usable_vectors(documents)
+        self._width = width = usable.width
+        self._part_rows = math.ceil(part_values / max(width, 2 * _QUERIES_AT_ONCE / block_size))
+        self.n_shards = max(math.ceil(usable.count / self._part_rows), context.defaultParallelism)
+        self.blocks_scored = context.accumulator(0)
+
+        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if held := list(batches):
+                rows = pa.Table.from_batches(held)
+                index = BlockIndex(rows["id"].to_numpy(), matrix(rows["vector"], width), block_size)
+                runs = np.arange(_RUNS_PER_SHARD) * len(index.lowest) // _RUNS_PER_SHARD
+                lowest = np.minimum.reduceat(index.lowest, runs)
+                boxes = np.append(lowest, np.maximum.reduceat(index.highest, runs))
+                yield pa.record_batch({"boxes": [boxes], "blocks": [cloudpickle.dumps(index)]})
+
+        leaf = _leaf_numbers(usable, self.n_shards, math.ceil(part_values / width))
+        self._shards = checkpoint(
+            usable.rows.withColumn("leaf", leaf)
+            .repartitionByRange(self.n_shards, "leaf", "id")
+            .mapInArrow(build, "boxes array<double>, blocks binary")
+            .withColumn("target", F.spark_partition_id())
+        )
+
+    def routes(self, queries: DataFrame, only_best: bool = False) -> DataFrame:
+        """Each query once per `target` shard whose bound reaches its `floor`, or for the best."""
+        n_batches = math.ceil((queries.count() + 1) / self._part_rows)
+        n_parts = math.ceil(self.n_shards / _SHARDS_AT_ONCE)
+        bounds = self._shards.selectExpr("target AS id", "boxes")
+        route = partial(_route, self._width, only_best)
+        routes = over_tiles(queries, n_batches, bounds, n_parts, route, from_arrow_schema(_ROUTES))
+        if only_best:
+            routes = first_per_key(routes, "id", [F.desc("promise"), "target"], 1)
+        return checkpoint(routes.drop("promise")).join(queries, "id")
+
+    def _visit(self, routed: DataFrame, k: int) -> DataFrame:
+        """The best hits of queries in their target shards. A popular shard serves several tasks."""
+        width, blocks_scored = self._width, self.blocks_scored
+
+        def search(asked: pa.Table, shard: pa.Table) -> pa.Table:
+            index, hits = cloudpickle.loads(shard["blocks"][0].as_py()), [_HITS.empty_table()]
+            for lot, vectors in _in_lots(asked, width):
+                hits.append(index.search(lot["id"].to_numpy(), vectors, k, lot["floor"].to_numpy()))
+            blocks_scored.add(index.blocks_scored)
+            return pa.concat_tables(hits)
+
+        n_batches = F.ceil(F.count("*") / self._part_rows).alias("n")
+        demand = as_lookup(routed.groupBy("target").agg(n_batches))
+
+        def by_task(side: DataFrame, batch: str) -> GroupedData:
+            batched = side.join(demand, "target").withColumn("batch", F.expr(batch))
+            return spread_work(batched, "target", "batch").groupBy("target", "batch")
+
+        asked = by_task(routed, "pmod(xxhash64(id), n)")
+        shards = by_task(self._shards.drop("boxes"), "explode(sequence(0, n - 1))")
+        return asked.cogroup(shards).applyInArrow(search, from_arrow_schema(_HITS))
+
+    def search(self, queries: DataFrame, k: int = 5) -> DataFrame:
+        """The result of `top_k` for these queries."""
+        if k < 1:
+            raise ValueError("k must be positive")
+        queries = usable_vectors(queries).rows.withColumn("floor", F.lit(NO_SCORE))
+        homes = self.routes(queries, only_best=True)
+        first = checkpoint(self._visit(homes, k))
+        kth = F.when(F.count("*") == k, F.min("score")).alias("kth")
+        raised = queries.join(first.groupBy(F.col("query_id").alias("id")).agg(kth), "id", "left")
+        onward = self.routes(raised.select("id", "vector", F.nvl("kth", "floor").alias("floor")))
+        hits = first.union(self._visit(onward.join(homes, ["id", "target"], "left_anti"), k))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+        return hits.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
 
 
 def top_k(
@@ -146,38 +175,10 @@ def top_k(
 ) -> DataFrame:
     """`query_id`, `rank` (from 1), `id` and `score` of each query's k highest inner products.
 
-    Both sides have an `id` and an integer `vector` whose squared length is below 2 ** 62, as
-    `quantize` makes it. A query never finds its own id, and ties go to the smaller id. Rows with a
-    null id, vector or component take no part; of rows with one id, only the smallest vector does.
-    Shorter vectors end in zeros. A task holds about `part_values` components of either side.
+    Both sides have an `id` and an integer `vector` of any size, as `quantize` makes it; a hit whose
+    score no long can hold is an error. A query never finds its own id, and ties go to the smaller
+    id. Rows with a null id, vector or component take no part; of rows with one id, only the
+    smallest vector does. Shorter vectors end in zeros, and an empty side gives no rows. A task, and
+    the sample that orders the documents, hold about `part_values` components of either side.
     """
-    if k < 1 or block_size < 1:
-        raise ValueError("k and block_size must be positive")
-    queries, n_queries, query_width = _usable(queries)
-    documents, n_documents, document_width = _usable(documents)
-    width = max(query_width, document_width, 1)
-    batches = max(math.ceil(n_queries * width / part_values), 1)
-    shards = max(
-        math.ceil(n_documents * max(width, 2 * _QUERIES_AT_ONCE / block_size) / part_values),
-        math.ceil(work_partitions(queries.sparkSession) / batches),
-    )
-
-    def search(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        results = [pa.table(dict.fromkeys(["query_id", "id", "score"], pa.array([], pa.int64())))]
-        if len(shard):
-            index = BlockIndex(shard["id"].to_numpy(), _matrix(shard["vector"], width), block_size)
-            for start in range(0, len(asked), _QUERIES_AT_ONCE):
-                some = asked.slice(start, _QUERIES_AT_ONCE)
-                vectors = _matrix(some["vector"], width)
-                results.append(index.search(some["id"].to_numpy(), vectors, k))
-        return pa.concat_tables(results)
-
-    tile = ["batch", "shard"]
-    best = (
-        _deal(queries, "batch", batches, "shard", shards)
-        .groupBy(tile)
-        .cogroup(_deal(documents, "shard", shards, "batch", batches).groupBy(tile))
-        .applyInArrow(search, "query_id long, id long, score long")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return best.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
+    return ShardedIndex(documents, block_size, part_values).search(queries, k)

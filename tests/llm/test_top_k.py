@@ -2,8 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
-from skyripple.llm.top_k import BlockIndex, quantize, top_k
+from skyripple.llm.block_index import BlockIndex
+from skyripple.llm.top_k import ShardedIndex, top_k
+from skyripple.llm.vectors import quantize
 from tests.builders import INF, NAN, column, frame
 from tests.llm.builders import tuples, with_clashes
 
@@ -36,10 +39,40 @@ def test_odd_vectors(spark):
 
 
 def test_quantizing_floors_and_rejects_what_is_not_finite(spark):
-    vectors = [[0.5, -0.001, 0.999], [], None, [1.0, None], [NAN], [-INF], [1e30]]
+    vectors = [[0.5, -0.001, 0.999], [], None, [1.0, None], [NAN], [-INF], [1e7]]
     rows = frame(spark, "x array<float>", [{"x": vector} for vector in vectors])
     quantized = column(rows.select(quantize("x").alias("q")), "q")
-    assert quantized == [[128, -1, 255], [], None, None, None, None, None]
+    assert quantized == [[128, -1, 255], [], None, None, None, None, [2_560_000_000]]
+
+
+def test_no_vector_is_too_large_and_only_a_real_overflow_is_an_error(spark):
+    vectors = {0: [256, 0], 1: [2_560_000_000, 0], 2: [9, 2**62]}
+    rows = table(spark, vectors.items())
+    assert sorted(tuples(top_k(rows, rows), *RESULT)) == list(by_all_pairs(vectors, vectors, 5))
+    index = BlockIndex(np.arange(3), np.array(list(vectors.values())), block_size=2)
+    for sign in (1, -1):
+        with pytest.raises(OverflowError):
+            index.search(np.array([7]), np.array([[0, 3 * sign]]), k=5)
+    with pytest.raises(PySparkException, match="does not fit a long"):
+        spark.sql("SELECT array(1e30D) AS x").select(quantize("x")).collect()
+
+
+def test_clustered_queries_visit_about_as_few_shards_however_many_there_are(spark):
+    visits, draw = {}, np.random.default_rng(0)
+    for n in (4_000, 16_000):
+        centres = draw.choice([-100, 100], (n // 250, 32))
+        vectors = centres[draw.integers(len(centres), size=n)] + draw.integers(-3, 3, (n, 32))
+        rows = table(spark, enumerate(vectors.tolist()))
+        index = ShardedIndex(rows, part_values=32_000)
+        scores = vectors[:200] @ vectors.T - 10**9 * np.eye(200, n, dtype=int)
+        floors = np.sort(scores)[:, -5].tolist()
+        asked = [{"id": q, "vector": vectors[q], "floor": floor} for q, floor in enumerate(floors)]
+        queries = frame(spark, "id long, vector array<long>, floor long", asked)
+        visits[index.n_shards] = index.routes(queries).count() / 200
+    assert visits[32] < 2 * visits[8] and visits[32] < 8
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :5].ravel().tolist()
+    assert column(index.search(queries), "id", "query_id", "rank") == best
+    assert 0 < index.blocks_scored.value < 0.05 * 200 * 500
 
 
 @pytest.mark.parametrize(("noise", "most_scored"), [(3, 0.15), (1, 0.15), (500, 1)])
