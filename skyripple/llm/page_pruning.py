@@ -4,22 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from skyripple.llm.page_tree import CONTENT, FURNITURE, PageTree
+from skyripple.llm.page_tree import CONTENT, FURNITURE, SUSPECT, UNMARKED, PageTree
 
 # The share of a node's importance that comes from below it; the rest is its own presentation.
 _ATTENUATION = 0.9
 # What is left of the importance of text outside a page's article.
 _OUTSIDE_ARTICLE = 0.25
+# And of text whose name suggests furniture, unless the page declares some other text its content.
+_SUSPECTED = 0.15
 
 
 def declared_weights(page: PageTree) -> list[float]:
     """How much the page's markup lets each element's text count."""
-    markings = []
-    for element in page.elements:
-        markings.append(max(element.marking, markings[element.parent] if markings else 0))
-    has_content = any(markings[block.element] == CONTENT for block in page.blocks)
-    weights = {CONTENT: 1.0, FURNITURE: 0.0}
-    return [weights.get(marking, _OUTSIDE_ARTICLE if has_content else 1.0) for marking in markings]
+    markings = page.inherited_markings()
+    weights = {UNMARKED: 1.0, CONTENT: 1.0, SUSPECT: _SUSPECTED, FURNITURE: 0.0}
+    if any(markings[block.element] == CONTENT for block in page.blocks):
+        weights |= {UNMARKED: _OUTSIDE_ARTICLE, SUSPECT: 0.0}
+    return [weights[marking] for marking in markings]
+
+
+def may_be_article(weight: float) -> bool:
+    """Whether a node of this declared weight can turn out to be the page's best."""
+    return weight not in (0, _OUTSIDE_ARTICLE)
 
 
 class RatedPage:
@@ -33,15 +39,28 @@ class RatedPage:
             if nodes[block["node"]]["weight"]:
                 self._sizes[block["node"]] += block["size"]
                 plain[block["node"]] += block["plain"]
+        blends = (self._blend(at, own["content"]) for at, own in enumerate(importance))
+        rates = [node["weight"] * blend for node, blend in zip(nodes, blends)]
         # The text that lies directly in each node, weighed by its importance.
-        self._masses = [
-            node["weight"] * self._blend(at, importance[at]["content"]) * plain[at]
-            for at, node in enumerate(nodes)
-        ]
-        self._best = max(
-            range(len(nodes)),
-            key=lambda at: (nodes[at]["weight"] * bool(self._sizes[at]), self._masses[at]),
-        )
+        self._masses = [rate * size for rate, size in zip(rates, plain)]
+        self._best = self._best_node(rates)
+        # Links below the best node, such as a list of sources, are part of its text.
+        below = {self._best} - {0}
+        for at, node in enumerate(nodes):
+            if node["parent"] in below:
+                below.add(at)
+                self._masses[at] = rates[at] * self._sizes[at]
+
+    def _best_node(self, rates: list[float]) -> int:
+        """The largest node that the markup favours, or a suspect that outrates all of those.
+
+        Of equal nodes, the first in the page is the best.
+        """
+        weights = [node["weight"] * bool(size) for node, size in zip(self._nodes, self._sizes)]
+        favourite = max(range(len(weights)), key=lambda at: (weights[at], self._masses[at]))
+        trusted = max(rate for rate, weight in zip(rates, weights) if weight == weights[favourite])
+        rivals = [at for at, w in enumerate(weights) if may_be_article(w) and rates[at] > trusted]
+        return max(rivals, key=self._masses.__getitem__, default=favourite)
 
     def main_text(self, threshold: float) -> str:
         """The blocks that, like all branches above them, reach `threshold` times the best node."""

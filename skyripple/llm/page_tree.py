@@ -8,8 +8,9 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# What a page's own markup says an element is.
-UNMARKED, CONTENT, FURNITURE = range(3)
+# What a page's own markup says an element is. A name only makes it a suspect, whereas a tag or a
+# role declares it to be furniture.
+UNMARKED, CONTENT, SUSPECT, FURNITURE = range(4)
 
 # Elements without an end tag; without readable text; that can hold a whole article; that lay a page
 # out; and that hold its text.
@@ -42,8 +43,14 @@ _FURNITURE_ROLES = set(
 )
 _FURNITURE_NAMES = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies footer header masthead menu nav navbar navigation newsletter notice pagination popup "
-    "promo related share sidebar social sponsor sponsored subscribe".split()
+    "cookies disqus footer header masthead menu nav navbar navigation newsletter notice pagination "
+    "popup promo related share sidebar social sponsor sponsored subscribe".split()
+)
+# Words of names that say where or in what shape something is, but not what it is.
+_NEUTRAL_NAMES = set(
+    "area article bar block bottom box button buttons container content entry form icons inner "
+    "item left link links list main media outer page panel post posts reader right section site "
+    "slot thread top unit user widget wrap wrapper".split()
 )
 # A class such as `has-sidebar` or `tag-cookies` describes an element instead of naming it.
 _DESCRIPTION = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
@@ -66,13 +73,14 @@ class Element:
     has_title: bool = False
     # Whether it holds a main heading, or the first element that is declared to be content.
     has_start: bool = False
+    has_heading: bool = False
     # The labels of its children in order, a run of equal ones counting once.
     style: list[str] = field(default_factory=list)
     labels_seen: Counter = field(default_factory=Counter)
 
 
 class Block(NamedTuple):
-    """A run of text, the element that holds it, and how many of its characters are not in links."""
+    """A run of text, the element that holds it, and its characters outside navigation links."""
 
     element: int
     text: str
@@ -103,7 +111,7 @@ class PageTree(HTMLParser):
         while len(self._open) > 1:
             self.handle_endtag(self._open[-1].tag)
         self._end_block()
-        self._unmark_wrappers()
+        self._review_markings()
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         return self.parse_bogus_comment(start, report)
@@ -115,7 +123,9 @@ class PageTree(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unread:
             self._pieces.append(data)
-            self._linked += len(data) if self._open_tags["a"] else 0
+            # Links in an article or a main heading are part of the text; elsewhere they lead away.
+            if self._open_tags["a"] and not (self._open_tags["article"] or self._open_tags["h1"]):
+                self._linked += len(data)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in _FLOW or tag in _LAYOUT
@@ -127,13 +137,9 @@ class PageTree(HTMLParser):
             return
         named = {name: value or "" for name, value in attrs}
         _, element, block, unread = self._open[-1]
-        if "id" in named and self._is_article_heading(tag):
-            # A heading's id, such as `related-work`, repeats its words and names no part of a page.
-            del named["id"]
         unread = unread or tag in _UNREAD or bool(named and self._is_hidden(named))
-        is_named = ("class" in named or "id" in named) and not self._open_tags["pre"]
-        if not unread and (is_block or is_named):
-            element = self._enter(element, tag, named, is_block)
+        if is_block and not unread:
+            element = self._enter(element, tag, named)
         self._open.append(_Open(tag, element, len(self._open) if is_block else block, unread))
         self._open_tags[tag] += 1
 
@@ -152,11 +158,6 @@ class PageTree(HTMLParser):
     def _is_hidden(named: dict[str, str]) -> bool:
         return "hidden" in named or _HIDDEN.search(named.get("style", "")) is not None
 
-    def _is_article_heading(self, tag: str) -> bool:
-        """Whether a new tag starts, or lies in, a heading below an article element."""
-        around = self._open[self._open[-1].block].tag
-        return bool(self._open_tags["article"] and {tag, around} & _HEADINGS)
-
     def _end_implied(self, tag: str) -> None:
         ended = _ENDED_BY.get(tag, ())
         while (inner := self._open[self._open[-1].block].tag) == "p" or inner in ended:
@@ -170,50 +171,82 @@ class PageTree(HTMLParser):
                 self.blocks.append(Block(self._open[-1].element, text, plain))
             self._pieces, self._linked = [], 0
 
-    def _enter(self, at: int, tag: str, named: dict[str, str], is_block: bool) -> int:
-        """The element that takes the text of a new tag: its parent's, or one of its own."""
+    def _marking(self, tag: str, role: str, names: list[set[str]], in_content: bool) -> int:
+        """What a new block says of itself, given the words of each of its names.
+
+        `share-bar` names furniture anywhere. `market-share` only mentions some, which counts
+        against a bare division of the page but not against a part of an article.
+        """
+        if {tag, role} & _CONTENT_ROLES:
+            return CONTENT
+        # Within the content, a header holds its title.
+        allowed = {"header"} if in_content else set()
+        if ({tag, role} & _FURNITURE_ROLES) - allowed:
+            return FURNITURE
+        is_division = tag == "div" and not self._open_tags["article"]
+        mentions = (own - _NEUTRAL_NAMES for own in names if (own & _FURNITURE_NAMES) - allowed)
+        is_suspect = any(is_division or words <= _FURNITURE_NAMES for words in mentions)
+        return SUSPECT if is_suspect else UNMARKED
+
+    def _enter(self, at: int, tag: str, named: dict[str, str]) -> int:
+        """The element that takes the text of a new block: its parent's, or one of its own."""
         parent = self.elements[at]
-        given = _DESCRIPTION.sub("", f"{named.get('class', '')} {named.get('id', '')}")
-        names = {name.lower() for name in _NAME_PART.findall(given)}
-        roles = {tag, named.get("role", "").lower()}
-        furniture = roles & _FURNITURE_ROLES | names & _FURNITURE_NAMES
-        if parent.in_content:
-            furniture.discard("header")
-        if not (is_block or furniture):
-            return at
-        label = ".".join([tag, *sorted(names)])
+        # A heading's id repeats its words, and names no part of a page.
+        given = f"{named.get('class', '')} {'' if tag in _HEADINGS else named.get('id', '')}"
+        names = [
+            {word.lower() for word in _NAME_PART.findall(name)}
+            for name in _DESCRIPTION.sub("", given).split()
+        ]
+        marking = self._marking(tag, named.get("role", "").lower(), names, parent.in_content)
+        label = ".".join([tag, *sorted(set().union(*names))])
         if parent.style[-1:] != [label]:
             parent.style.append(label)
-        is_content = bool(roles & _CONTENT_ROLES)
-        self._n_contents += is_content
+        self._n_contents += marking == CONTENT
         parent.has_title |= tag == "h1"
-        parent.has_start |= tag in ("h1", "main") or (is_content and self._n_contents == 1)
-        if tag in _FLOW and not (furniture or "class" in named):
+        parent.has_heading |= tag in _HEADINGS
+        parent.has_start |= tag in ("h1", "main") or (marking == CONTENT and self._n_contents == 1)
+        if tag in _FLOW and marking == UNMARKED and "class" not in named:
             return at
         self._end_block()
         parent.labels_seen[label] += 1
-        marking = FURNITURE if furniture else CONTENT if is_content else UNMARKED
         self.elements.append(
             Element(
                 at,
                 label,
                 parent.labels_seen[label],
                 marking,
-                in_content=parent.in_content or is_content,
+                in_content=parent.in_content or marking == CONTENT,
                 in_article=bool(self._open_tags["article"]) or tag not in _CONTAINERS,
             )
         )
         return len(self.elements) - 1
 
-    def _unmark_wrappers(self) -> None:
-        """What holds the article's start and most of the text is no furniture, however named."""
+    def inherited_markings(self) -> list[int]:
+        """For each element, the gravest marking on it or above it."""
+        markings = []
+        for element in self.elements:
+            markings.append(max(element.marking, markings[element.parent] if markings else 0))
+        return markings
+
+    def _review_markings(self) -> None:
+        """Clear what holds the article's start and most of the text, however it is marked.
+
+        Any heading can be that start if no unsuspected branch has one. A suspect that has no
+        heading cannot be an article, and so is furniture.
+        """
+        branches = zip(self.elements, self.inherited_markings())
+        contested = any(mark == CONTENT or not mark and own.has_heading for own, mark in branches)
         sizes = [0] * len(self.elements)
         for block in self.blocks:
             sizes[block.element] += block.plain
         total = sum(sizes)
         for at in range(len(self.elements) - 1, 0, -1):
-            element = self.elements[at]
-            if element.marking == FURNITURE and element.has_start and 2 * sizes[at] > total:
+            element, parent = self.elements[at], self.elements[self.elements[at].parent]
+            starts = element.has_start or (element.has_heading and not contested)
+            if element.marking >= SUSPECT and starts and 2 * sizes[at] > total:
                 element.marking = UNMARKED
+            elif element.marking == SUSPECT and not element.has_heading:
+                element.marking = FURNITURE
             sizes[element.parent] += sizes[at]
-            self.elements[element.parent].has_start |= element.has_start
+            parent.has_start |= element.has_start
+            parent.has_heading |= element.has_heading

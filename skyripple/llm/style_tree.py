@@ -7,7 +7,8 @@ pages. Each page then loses the branches that matter much less than its best one
 
 The tree exists only as rows of an aggregation, so a host may have any number of pages. Entropy
 cannot tell reader comments or rotating adverts from an article, and a host's only page has none;
-so a page's markup, its link text and the extent of its article weigh on the importance too.
+so a page's markup, its link text and the extent of its article weigh on the importance too. Class
+names are only a prior: the tree overrules them where they hide the one part of a site that varies.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from skyripple.llm.page_pruning import RatedPage, declared_weights
+from skyripple.llm.page_pruning import RatedPage, declared_weights, may_be_article
 from skyripple.llm.page_tree import PageTree
 from skyripple.llm.rows import without_repeats
 from skyripple.llm.texts import text_slices
@@ -77,7 +78,7 @@ def _describe(host: str, html: str) -> tuple[list, list, str, int]:
             }
         )
     blocks = [(element, _hash(text), len(text), plain) for element, text, plain in page.blocks]
-    content = str([value for node, value, *_ in blocks if weights[node] == 1])
+    content = str([value for node, value, *_ in blocks if may_be_article(weights[node])])
     return nodes, blocks, "\n".join(block.text for block in page.blocks), _hash(content, site)
 
 
@@ -152,7 +153,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     A branch goes if it is less than `threshold` times as important as the page's best node.
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by an empty line. A page that is null, or has nothing but furniture, has an empty text.
-    Repeated rows get the same text. Other columns are not returned.
+    Repeated rows get the same text. Other columns are not returned, and an empty table stays empty.
+    A task needs some tens of bytes per byte of its longest page.
     """
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 import html
 import math
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -39,6 +40,25 @@ LONE_PAGES = {
     "</div>a <![x b> < c": "a < c",
     "<div>" * 5000 + "deep": "deep",
     "": "",
+    **{
+        f"<div>Skip</div><{opening}><h2>Title</h2><p>The whole story<div class=sidebar>s": (
+            "Title\n\nThe whole story"
+        )
+        for opening in (
+            "article class='post comments-open'",
+            "main class='main-content sidebar-right'",
+            "div class=content-sidebar-wrap",
+            "form",
+        )
+    },
+    "<article>a<section id=social-impact>b</section><table class=market-share>c": "a\n\nb\n\nc",
+    "<p>At <span class=share-price>41 dollars</span> on Friday": "At 41 dollars on Friday",
+    "<article><h1 class=entry-title><a>T</a></h1>x<ul><li><a>Source</a>": "T\n\nx\n\nSource",
+    "<ul><li><a>Home</a></ul><div>The story<ul><li><a>Source</a>": "The story\n\nSource",
+    f"<article>x<div id=disqus_thread><h3>Replies</h3>{prose(3, 500)}": "x",
+    f"<div><h2>T</h2>x</div><div id=comments><h2>Replies</h2>{prose(4, 500)}": "T\n\nx",
+    "<article><div class=entry-header><h1>T</h1></div>x<div class=entry-footer>f": "T\n\nx",
+    "<div class=a>one</div><div class=b>two</div>": "one",
 }
 
 
@@ -76,6 +96,43 @@ def test_entropy_alone_finds_the_article_of_a_site(spark, oversized, broadcast):
     assert texts == [*articles, prose("top", 300)]
 
 
+def misleading_page(n):
+    """One of three layouts of a host, whose names hide the article or say nothing, and its text."""
+    title, story = prose(f"title {n}", 4), prose(f"story {n}", 30)
+    article, template = f"<h2>{title}</h2><p>{story}</p>", f"<h2>About</h2>{prose('about', 200)}"
+    layouts = [
+        f"<div class=content>{template}</div><div class=sidebar>{article}</div>",
+        f"<section>{article}</section><div>{template}</div><div class=ad>{prose(n, 9)}</div>",
+        f"<div id=a>{article}</div><div class=comments><h3>Replies</h3>{prose(-n, 90)}</div>",
+    ]
+    return layouts[n % 3], f"{title}\n\n{story}"
+
+
+def plain_style_tree(pages):
+    """Each node's number of pages and its two entropies, from one tree held in memory."""
+    styles, texts = defaultdict(Counter), defaultdict(Counter)
+    for page in map(PageTree, pages):
+        paths = []
+        for node in page.elements:
+            paths.append((paths[node.parent], node.label, node.ordinal) if paths else ())
+            styles[paths[-1]][tuple(node.style)] += 1
+        for block in page.blocks:
+            texts[paths[block.element]][block.text] += 1
+    for path, own in styles.items():
+        n, sizes = own.total(), {text: len(text) * c for text, c in texts[path].items()}
+        spread = sum(size * math.log(texts[path][text], n + 4) for text, size in sizes.items())
+        presentation = -sum(c / n * math.log(c / n, n) for c in own.values())
+        yield n, round(presentation, 9), round(1 - spread / max(sum(sizes.values()), 1), 9)
+
+
+def test_the_tree_overrules_names_and_equals_one_built_in_memory(spark):
+    pages, articles = zip(*map(misleading_page, range(90)))
+    site = pages_of(spark, [("//news.test", page) for page in pages])
+    assert column(extract_main_text(site), "text", "page_id") == list(articles)
+    nodes = tuples(site_style_trees(parse_pages(site)), "pages", "presentation", "content")
+    assert sorted(tuple(round(x, 9) for x in n) for n in nodes) == sorted(plain_style_tree(pages))
+
+
 def test_importance_is_entropy_to_the_base_of_the_page_count(spark):
     bodies = [f"<{tag}>same</{tag}>own{n}" for n, tag in enumerate(["p", "p", "h2", "h2"])]
     pages = pages_of(spark, [("//a.test", body) for body in bodies * 2])
