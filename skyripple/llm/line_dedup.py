@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyripple.llm.rows import attach, row_key
-from skyripple.operators.skew import as_lookup
+from skyripple.operators.skew import as_lookup, look_up
 from skyripple.session import checkpoint
 
 # An estimate decides alone when it is this many standard errors from the threshold.
@@ -23,13 +23,16 @@ _MARGIN_ERRORS = 6
 
 
 def hash_lines(docs: DataFrame, site: str = "source") -> DataFrame:
-    """`row_key`, `site`, `line_no` and `line_hash` of every line that is not blank."""
+    """`row_key`, `site`, `line_no`, `line_hash` and `share` of its text, per non-blank line."""
     lines = docs.select(
         row_key(),
         F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site"),
+        F.octet_length("text").alias("n_bytes"),
         F.posexplode(F.split("text", "\n")).alias("line_no", "line"),
-    ).withColumn("line", F.btrim("line", F.lit(" \t\v\f\r")))
-    return lines.where("line != ''").withColumn("line_hash", F.xxhash64("line")).drop("line")
+    )
+    bare, share = F.btrim("line", F.lit(" \t\v\f\r")), F.expr("float(octet_length(line) / n_bytes)")
+    hashed = lines.where(bare != "").withColumns({"line_hash": F.xxhash64(bare), "share": share})
+    return hashed.drop("line", "n_bytes")
 
 
 def site_sketches(lines: DataFrame, precision: int = 12) -> DataFrame:
@@ -61,28 +64,34 @@ def widespread_lines(
     return likely.where(is_certain).unionByName(counted).select("line_hash")
 
 
-def _occurrences(lines: DataFrame, boilerplate: DataFrame, with_first: bool) -> DataFrame:
-    """Per `row_key`, its boilerplate as `removed_lines`: each one's number, and if it is `first`.
+def _outside_articles(occurrences: DataFrame, in_reprints: bool) -> DataFrame:
+    """The occurrences of widespread lines, but for those that make up a reprinted article.
 
-    That is so in the document with the smallest id that has the line, and only `with_first`.
+    A line comes from the smallest id that has it. A document is an original, or else a reprint of
+    one, if over half of its bytes are widespread lines that come from that original.
     """
-    known, is_first = as_lookup(boilerplate), F.lit(False)
-    if with_first:
-        holders = lines.join(known, "line_hash").groupBy("line_hash")
-        known = as_lookup(holders.agg(F.min("row_key.id").alias("first_id")))
-        is_first = F.expr("row_key.id <=> first_id")
-    occurrence = F.struct("line_no", is_first.alias("first"))
-    return (
-        lines.join(known, "line_hash")
-        .groupBy("row_key")
-        .agg(F.sort_array(F.collect_set(occurrence)).alias("removed_lines"))
+    firsts = occurrences.groupBy("line_hash").agg(
+        F.expr("struct(min(row_key.id) AS id) AS first"), F.count("*").alias("uses")
     )
-
-
-def _lines_at(numbers: str) -> str:
-    """SQL for the text of some lines. Their `numbers` may refer to `lines`, which is split once."""
-    picked = f"array_join(transform({numbers}, number -> lines[number]), '\n')"
-    return f"transform(array(split(text, '\n')), lines -> {picked})[0]"
+    borrowed = checkpoint(
+        look_up(occurrences, checkpoint(firsts), "line_hash", F.col("uses"))
+        .groupBy("row_key", "first")
+        .agg(F.expr("collect_set(struct(line_no, share)) AS own"))
+        .selectExpr(
+            "row_key", "first", "own.line_no",
+            "aggregate(own, 0D, (sum, line) -> sum + line.share) > 0.5 AS is_most",
+            "row_key.id <=> first.id AS is_first",
+        )
+    )
+    spared = F.expr("is_most AND is_first")
+    if in_reprints:
+        origins = borrowed.groupBy("first").agg(
+            F.bool_or(spared).alias("is_original"), F.count("*").alias("uses")
+        )
+        originals = checkpoint(origins.where("is_original"))
+        borrowed = look_up(borrowed, originals, "first", F.col("uses"))
+        spared = F.expr("is_most AND is_original IS NOT NULL")
+    return borrowed.where(~spared).select("row_key", F.explode("line_no").alias("line_no"))
 
 
 def remove_boilerplate(
@@ -91,28 +100,34 @@ def remove_boilerplate(
     min_sites: int = 5,
     precision: int = 12,
     spare_originals: bool = False,
+    spare_reprints: bool = False,
 ) -> DataFrame:
     """Remove from every `text` the lines that are on at least `min_sites` different sites.
 
     Lines end at a line feed and compare without their surrounding white space. Adds `n_lines` and
     `removed_lines`, their numbers from 0. Blank lines stay, and so do null and empty texts, which
     have no lines. A row without a site loses boilerplate but adds no site to a line, and neither
-    does a repeated row.
+    does a repeated row. An empty table stays empty.
 
     An article that many sites reprint is widespread too, and would vanish from the corpus. With
     `spare_originals`, a document keeps the lines that no smaller id has, if they make up over half
     of its bytes. It still loses other boilerplate, and a text pieced together from lines of several
     earlier documents has no original. Rows without an id count as one last document.
+    `spare_reprints` also leaves the article in the documents that are over half made of it, so that
+    a search for near duplicates can still recognise them.
     """
-    lines = checkpoint(hash_lines(docs, site))
+    spares, lines = spare_originals or spare_reprints, hash_lines(docs, site)
+    lines = checkpoint(lines if spares else lines.drop("share"))
     boilerplate = widespread_lines(lines, site_sketches(lines, precision), min_sites, precision)
-    own = "filter(removed_lines, line -> line.first).line_no"
-    is_original = f"size({own}) > 0 AND 2L * octet_length({_lines_at(own)}) > octet_length(text)"
-    removed = f"array_except(removed_lines.line_no, IF({is_original}, {own}, array()))"
-    rest = _lines_at("array_except(sequence(0, size(lines) - 1), removed_lines)")
+    removed = lines.join(as_lookup(boilerplate), "line_hash")
+    if spares:
+        removed = _outside_articles(removed, spare_reprints)
+    numbers = F.sort_array(F.collect_set("line_no")).alias("removed_lines")
+    kept = "transform(array_except(sequence(0, size(lines) - 1), removed_lines), n -> lines[n])"
+    rest = f"transform(array(split(text, '\n')), lines -> array_join({kept}, '\n'))[0]"
     return (
-        attach(docs, _occurrences(lines, boilerplate, spare_originals))
-        .withColumn("removed_lines", F.expr(f"coalesce({removed}, array())"))
+        attach(docs, removed.groupBy("row_key").agg(numbers))
+        .withColumn("removed_lines", F.expr("coalesce(removed_lines, array())"))
         .withColumns(
             {
                 "text": F.expr(f"IF(size(removed_lines) = 0, text, {rest})"),

@@ -70,6 +70,15 @@ def test_an_original_is_more_than_half_widespread(spark):
     assert column(cleaned, "text", "doc_id") == ["xyz", "efgh\nuv", "", ""]
 
 
+def test_reprints_can_keep_an_article_but_never_a_notice(spark):
+    article = prose("article", 40)
+    texts = [f"{prose(0, 30)}\nnotice", "notice", article, f"{article}\nnotice\nvia b"]
+    docs = documents(spark, numbered([*texts, f"{article}\n{prose(1, 90)}"], source=str))
+    cleaned = line_dedup.remove_boilerplate(docs, min_sites=3, spare_reprints=True)
+    expected = [prose(0, 30), "", article, f"{article}\nvia b", prose(1, 90)]
+    assert column(cleaned, "text", "doc_id") == expected
+
+
 def test_sketches_of_two_crawls_merge(spark):
     crawls = [documents(spark, numbered(["shared"] * 3, first, source=str)) for first in (0, 2)]
     sketches = (line_dedup.site_sketches(line_dedup.hash_lines(crawl)) for crawl in crawls)
