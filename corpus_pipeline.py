@@ -43,14 +43,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and the documents that held nothing else.
 
-    An article that many sources reprint stays in its first copy. `n_chars` follows a text that
-    changes. Texts that were null or blank before stay.
+    An article that many sources reprint is no boilerplate. It stays in its copies, of which the
+    next stage keeps one. `n_chars`, if there is such a column, follows a text that changes. Texts
+    that were null or blank before stay.
     """
-    changed = F.size("removed_lines") > 0
-    stripped = remove_boilerplate(_pack(docs), spare_originals=True)
+    changed, rest = F.size("removed_lines") > 0, F.col("rest")
+    stripped = remove_boilerplate(_pack(docs), spare_reprints=True)
     cleaned = stripped.where(~changed | F.col("text").rlike(r"\S"))
-    n_chars = F.when(changed, F.length("text")).otherwise(F.col("rest.n_chars"))
-    return _unpack(cleaned.withColumn("rest", F.col("rest").withField("n_chars", n_chars)), docs)
+    if "n_chars" in docs.columns:
+        n_chars = F.when(changed, F.length("text")).otherwise(rest["n_chars"])
+        cleaned = cleaned.withColumn("rest", rest.withField("n_chars", n_chars))
+    return _unpack(cleaned, docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
