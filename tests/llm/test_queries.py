@@ -99,9 +99,18 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert len({(row["doc_id"], row["copy_no"]) for row in mix}) == len(mix)
 
 
-def test_one_copy_of_a_widely_reprinted_article_survives_deduplication(spark, tmp_path):
+@pytest.mark.parametrize("added", ["", "\nReposted by site {}"])
+def test_one_copy_of_a_widely_reprinted_article_survives_deduplication(spark, tmp_path, added):
     article = "\n".join(prose(f"paragraph {n}", 40) for n in range(3))
-    docs = documents(spark, numbered([article] * 8, source=str))
+    rows = numbered([article, *(article + added.format(n) for n in range(7))], source=str)
+    docs = documents(spark, rows).drop("n_chars")
     for stage in (corpus_pipeline.strip_boilerplate, corpus_pipeline.keep_one_of_each_group):
         docs = checkpoint(stage(spark, docs, str(tmp_path)))
     assert [(row["doc_id"], row["text"]) for row in dicts(docs)] == [(0, article)]
+
+
+def test_the_mix_takes_odd_rows_and_replaces_a_clashing_copy_number(spark, tmp_path):
+    docs = with_clashes(documents(spark, odd_documents())).selectExpr("*", "'extra' AS copy_no")
+    mix = dicts(corpus_pipeline.mix_sources(spark, docs, str(tmp_path)))
+    assert sorted(row["copy_no"] for row in mix if row["source"] is None) == [1, 2, 3]
+    assert all(row["text"].strip() and row["copies"] == "extra" for row in mix)
