@@ -8,6 +8,7 @@ neighbours there are its candidates. Dense parts of the corpus are thus searched
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -40,6 +41,12 @@ class Forest:
         if not 1 <= self.min_depth <= self.max_depth <= self.min_depth + 6 or self.leaf_size < 2:
             raise ValueError("max_depth must be 0 to 6 beyond min_depth, and leaf_size at least 2")
 
+    def deepened(self, depth: int, similarity: Similarity) -> list[Forest]:
+        """As many forests of regions that deep as together miss no more links than this one."""
+        chance = min(similarity.percent / 100, 0.99)
+        count = math.ceil(math.log1p(-(chance**self.min_depth)) / math.log1p(-(chance**depth)))
+        return [Forest(self.trees, depth, depth, seed=self.seed + 2 + n) for n in range(count)]
+
     def labels(self, sets: Ragged) -> np.ndarray:
         """A label per set and tree: its first `min_depth` digits hashed as one, then the others."""
         filled = sets.lengths() > 0

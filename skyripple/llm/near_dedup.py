@@ -5,12 +5,14 @@
    a prefix index over those members supplies, exactly, what the forest leaves out.
 3. Each document's most promising candidates are confirmed on the full sets. That connects nearly
    every group with about one comparison per document.
-4. Of all other candidates, only those between different components are still confirmed.
+4. Of all other candidates, only those between different components are still confirmed. Where
+   the prefix index would make that quadratic, deeper forests take its place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ from skyripple.operators.skew import as_lookup, broadcast_if_small
 from skyripple.session import checkpoint
 
 _SET = ["n_shingles", "set_sum", "set_xor"]
+# Up to this many join rows per crowded document, no deeper forest is even tried.
+_CHEAP_MEETINGS = 1000
 
 
 def _sketch(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
@@ -69,6 +73,26 @@ def _components(links: DataFrame) -> DataFrame:
     return broadcast_if_small(components, components.count())
 
 
+def cheapest_index(
+    index: PrefixIndex, texts: DataFrame, groups: DataFrame, similarity: Similarity, forest: Forest
+) -> PrefixIndex:
+    """The index of some crowded texts, or one of deeper forests if that leaves less to do.
+
+    Each step down thins the regions out but needs more trees, to keep the chance of a miss. The
+    descent ends where the postings added outweigh the meetings saved.
+    """
+    n_texts, work = texts.count(), index.meetings(groups)
+    for depth in count(forest.min_depth + 2, 2) if work > _CHEAP_MEETINGS * n_texts else ():
+        forests = forest.deepened(depth, similarity)
+        if (n_postings := n_texts * forest.trees * len(forests)) >= work:
+            break
+        deeper = PrefixIndex(texts, similarity, forests)
+        if (deeper_work := n_postings + deeper.meetings(groups)) >= work:
+            break
+        index, work = deeper, deeper_work
+    return index
+
+
 def _connect(
     originals: DataFrame, docs: DataFrame, similarity: Similarity, forest: Forest
 ) -> DataFrame:
@@ -76,7 +100,8 @@ def _connect(
     neighbours, crowded = found.where("right IS NOT NULL"), found.where("right IS NULL")
     involved = found.select(F.explode(F.array_compact(F.array("left", "right"))))
     texts = checkpoint(without_repeats(_texts_of(involved, docs), row_key()))
-    index = PrefixIndex(_texts_of(crowded.select("left"), texts), similarity)
+    crowded = _texts_of(crowded.select("left"), texts)
+    index = PrefixIndex(crowded, similarity)
 
     closest = neighbours.groupBy("right").agg(
         F.min_by("left", F.struct(-F.col("closeness"), "left")).alias("left")
@@ -88,7 +113,7 @@ def _connect(
         with_component(with_component(neighbours, groups, "left"), groups, "right")
         .where("left_component != right_component")
         .select("left", "right")
-        .unionByName(index.stray_pairs(groups))
+        .unionByName(cheapest_index(index, crowded, groups, similarity, forest).stray_pairs(groups))
         .distinct()
     )
     known = groups.selectExpr("component AS left", "node AS right")
@@ -116,11 +141,11 @@ def find_near_duplicates(
 
     Words lie between ASCII white space, with A-Z in lower case. Adds `n_shingles`, `component_id`
     (the smallest id in the group) and `kept` (whether that is the row's own id). No link is false,
-    and `Forest` states the chance that one is missed; no size of group makes it larger.
+    and `Forest` states the chance that one is missed; no size of group more than doubles it.
 
     A null or wordless text is linked with nothing. A row without an id is linked with nothing
     either; it has no component and is kept. Rows with one id are one document, which has the links
-    of all their texts.
+    of all their texts. An empty table stays empty.
     """
     return attach(docs, _groups(docs, similarity, forest).drop("count"))
 

@@ -7,17 +7,22 @@ document that merely carries a common passage starts with shingles of its own an
 Among near copies, many documents post the same shingle. Each is first tried against that shingle's
 pivot, its most promising holder. Afterwards only the strays, which are still outside the pivot's
 component, have to be tried against the other holders.
+
+Pages filled in from one template have no rare shingles, and nearly all of them are strays. For
+those, the regions of deep LSH forests can be posted in place of shingles, and searched alike.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyripple.llm.lsh_forest import Forest
 from skyripple.llm.shingles import Similarity
 from skyripple.llm.texts import Ragged, matrix_column, places_in, text_slices
 from skyripple.llm.vocabulary import count_keys, split_vocabulary
@@ -98,12 +103,36 @@ def _postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _region_postings(
+    texts: DataFrame, similarity: Similarity, forests: Sequence[Forest]
+) -> DataFrame:
+    """Like `_postings`, with each text's region in every tree standing in for a shingle."""
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            sets = similarity.shingle_sets(rows["text"])
+            own = {"doc_id": rows["doc_id"], "size": sets.lengths()}
+            own["parity"] = matrix_column(_parities(sets))
+            for forest in forests:
+                yield pa.record_batch(own | {"regions": matrix_column(forest.labels(sets))})
+
+    schema = "doc_id long, size long, parity array<long>, regions array<long>"
+    return texts.mapInArrow(locate, schema).selectExpr(
+        "explode(regions) AS shingle", "doc_id", "size", "parity",
+        f"size * 100 DIV {similarity.percent} AS reach",
+    )
+
+
 class PrefixIndex:
-    """The postings of some texts (`doc_id`, `text`) that can lead to a link."""
+    """The postings of some texts (`doc_id`, `text`) that can lead to a link.
 
-    def __init__(self, texts: DataFrame, similarity: Similarity):
+    They are early shingles, which lead to every link, unless `forests` are given.
+    """
+
+    def __init__(self, texts: DataFrame, similarity: Similarity, forests: Sequence[Forest] = ()):
         self._percent = similarity.percent
-        postings = checkpoint(_postings(texts, similarity))
+        post = partial(_region_postings, forests=forests) if forests else _postings
+        postings = checkpoint(post(texts, similarity))
         summaries = postings.groupBy("shingle").agg(
             F.max(F.struct("reach", "doc_id", "size")).alias("pivot"),
             F.min("size").alias("smallest"),
@@ -118,8 +147,7 @@ class PrefixIndex:
         possible = self._postings.where("doc_id != pivot.doc_id AND pivot.size <= reach")
         return possible.selectExpr("pivot.doc_id AS left", "doc_id AS right")
 
-    def stray_pairs(self, components: DataFrame) -> DataFrame:
-        """All pairs that could still join two of the `components` found so far."""
+    def _holders_and_strays(self, components: DataFrame) -> tuple[DataFrame, DataFrame]:
         postings = self._postings.withColumns(
             {
                 "pivot": F.col("pivot.doc_id"),
@@ -130,6 +158,15 @@ class PrefixIndex:
         strays = with_component(holders, components, "pivot").where(
             "doc_id_component != pivot_component"
         )
+        return holders, strays
+
+    def meetings(self, components: DataFrame) -> int:
+        """How many rows the join of `stray_pairs` would have to look at."""
+        return self._holders_and_strays(components)[1].agg(F.sum("holders")).first()[0] or 0
+
+    def stray_pairs(self, components: DataFrame) -> DataFrame:
+        """All pairs that could still join two of the `components` found so far."""
+        holders, strays = self._holders_and_strays(components)
         fields = F.struct("doc_id", "doc_id_component", "size", "reach", "parity")
         lefts = strays.select(
             "shingle", fields.alias("a"), F.explode(F.expr("sequence(0, salts - 1)")).alias("salt")

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from skyripple.llm.lsh_forest import Forest
-from skyripple.llm.near_dedup import find_near_duplicates
+from skyripple.llm.near_dedup import cheapest_index, find_near_duplicates
 from skyripple.llm.prefix_filter import PrefixIndex
 from skyripple.llm.shingles import Similarity
 from skyripple.session import MAX_BROADCAST_ROWS
@@ -95,6 +95,36 @@ def test_the_prefix_index_proposes_every_link_but_few_pairs(spark):
     assert len(proposed) < 1.5 * len(links)
 
 
+def template_pages(count):
+    """Pages of 100 words that differ only in ten slots of ten values, and their values."""
+    words = prose("template", 100).split()
+    values = np.random.default_rng(0).integers(10, size=(count, 10))
+    values[1:400:2, 2:] = values[:400:2, 2:]
+    pages = (
+        [f"slot{n // 10}is{own[n // 10]}" if n % 10 == 4 else word for n, word in enumerate(words)]
+        for own in values
+    )
+    return numbered(map(" ".join, pages)), values
+
+
+def test_template_pages_are_searched_deeper_instead_of_pair_by_pair(spark):
+    unconnected, meetings = frame(spark, "node long, component long", []), {}
+    for count in (2000, 8000):
+        rows, values = template_pages(count)
+        texts = documents(spark, rows).select("doc_id", "text").repartition(8)
+        exact = PrefixIndex(texts, Similarity())
+        chosen = cheapest_index(exact, texts, unconnected, Similarity(), Forest())
+        meetings[count] = exact.meetings(unconnected), chosen.meetings(unconnected)
+    assert meetings[8000][0] > 15 * meetings[2000][0]
+    assert meetings[8000][1] < 4 * meetings[2000][1] < meetings[2000][0]
+
+    # Pages are linked if they differ in at most two slots, which is just above the threshold.
+    first = [int(((values != own).sum(axis=1) <= 2).argmax()) for own in values]
+    groups = dict(tuples(find_near_duplicates(texts), "doc_id", "component_id"))
+    assert all(groups[n] == groups[linked] for n, linked in enumerate(first))
+    assert sum(linked < n for n, linked in enumerate(first)) >= 200
+
+
 def test_labels_agree_as_often_as_the_similarity_predicts():
     forest, similarity, agreeing = Forest(), Similarity(), []
     for seed in range(300):
