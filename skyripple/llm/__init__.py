@@ -2,7 +2,8 @@
 
 Documents are rows with an integer `doc_id` and a `text`. Unless it says otherwise, an operator
 returns every row it is given, repeated ones too, with its result columns added. A result column
-replaces an input column of the same name; all other columns pass through untouched.
+replaces an input column of the same name; all other columns pass through untouched. An empty table
+gives an empty result.
 
 Words, shingles and lines are compared by hashes of about 64 bits. Intermediate tables go to the
 shared folder of `skyripple.session`, so that losing an executor loses no work.

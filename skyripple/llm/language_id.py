@@ -121,7 +121,8 @@ class LanguageModel:
         """Add `lang_pred` and its probability `lang_score`, both from the whole text alone.
 
         A text that is null or has no letter gets `und` and 0. So does every text if the model
-        had no examples.
+        had no examples. A tie goes to the first language by name, and an empty table stays empty.
+        A task needs about 50 bytes per code point of its longest text.
         """
         unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("lang_score"))
         if not self.languages:

@@ -86,7 +86,7 @@ class Chance:
     def fit(cls, clean_scans: DataFrame) -> Chance:
         """The maximum-likelihood law, with one imagined segment in case there are none."""
         excess = f"aggregate(passages, 0D, (sum, p) -> sum + p.log_odds - {MIN_LOG_ODDS})"
-        sums = (F.expr(f"sum(weight * {value})") for value in ("n_tokens", "size(passages)", excess))
+        sums = (F.expr(f"sum(weight * {term})") for term in ("n_tokens", "size(passages)", excess))
         tokens, segments, excess = (1 + (total or 0) for total in clean_scans.agg(*sums).first())
         return cls(segments / tokens, segments / excess)
 

@@ -1,10 +1,14 @@
 """Language identification on made-up languages that share most of their letters."""
 
+from collections import Counter, defaultdict
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from skyripple.llm.language_id import Ftrl, fit_languages
+from skyripple.llm.rows import uniform
 from tests.builders import dicts
 from tests.llm.builders import documents, numbered, odd_documents, prose, tuples, with_clashes
 
@@ -68,3 +72,44 @@ def test_no_or_one_language_to_learn(spark, lang, expected):
     docs = documents(spark, numbered(["some words"])).withColumn("lang", F.lit(lang).cast("string"))
     found = fit_languages(docs, ftrl=Ftrl(epochs=1)).predict(docs)
     assert tuples(found, "lang_pred", "lang_score") == [expected]
+
+
+def test_probabilities_equal_those_of_a_plain_model_without_hashing(spark):
+    docs = documents(spark, corpus(0, 12, lambda _: 3))
+    examples = dicts(docs.withColumn("turn", uniform("doc_id", seed=2)), "turn")
+    sums, squares = (defaultdict(lambda: np.zeros(3)) for _ in range(2))
+
+    def grams(text):
+        padded = f" {text} "
+        return Counter(padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1))
+
+    def vector(text):
+        idf = {gram: 1 + np.log(13 / (1 + holders[gram])) for gram in grams(text)}
+        values = {gram: (1 + np.log(n)) * idf[gram] for gram, n in grams(text).items()}
+        return {gram: value / np.linalg.norm([*values.values()]) for gram, value in values.items()}
+
+    def weight(gram):
+        beyond = np.sign(sums[gram]) * np.maximum(abs(sums[gram]) - 0.02, 0)
+        return -beyond / (0.05 + np.sqrt(squares[gram]) + 0.01)
+
+    def chances(text):
+        odds = np.exp(sum(value * weight(gram) for gram, value in vector(text).items()))
+        return odds / odds.sum()
+
+    holders = Counter(gram for row in examples for gram in grams(row["text"]))
+    for row in examples * 2:
+        errors = chances(row["text"]) - [name == row["lang"] for name in LANGUAGES]
+        for gram, value in vector(row["text"]).items():
+            grown = squares[gram] + (value * errors) ** 2
+            sums[gram] += value * errors - (np.sqrt(grown) - np.sqrt(squares[gram])) * weight(gram)
+            squares[gram] = grown
+
+    for row in dicts(fit_languages(docs, ftrl=Ftrl(epochs=2)).predict(docs)):
+        best, language = max(zip(chances(row["text"]), LANGUAGES))
+        assert (row["lang_pred"], row["lang_score"]) == (language, pytest.approx(best, abs=1e-4))
+
+
+def test_a_tie_goes_to_the_first_language_even_in_megabytes_of_text(spark, model):
+    undecided = replace(model, weights=np.zeros_like(model.weights))
+    found = undecided.predict(documents(spark, numbered(["ab " * 10**6])))
+    assert tuples(found, "lang_pred", "lang_score") == [("aa", pytest.approx(1 / 3))]

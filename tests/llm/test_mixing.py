@@ -1,9 +1,13 @@
 """Mixing sources to target weights."""
 
+import math
+from itertools import groupby
+
 import numpy as np
 import pytest
 
 from skyripple.llm.mixing import apply_mix, cyclic_weights, pareto_sample, plan_mix, share_budget
+from skyripple.llm.rows import row_key, uniform
 from tests.builders import column, dicts, frame
 from tests.llm.builders import (
     documents,
@@ -68,3 +72,30 @@ def test_a_mix_meets_its_targets_on_any_partitioning(spark):
     again = plan_mix(docs.repartition(3), weights)
     assert tuples(again, "doc_id", "taken") == tuples(planned, "doc_id", "taken")
     assert apply_mix(plan).count() == sum(row["copies"] for row in planned)
+
+
+def plain_copies(rows):
+    """One source's whole copies and Pareto samples, class by class from the longest documents."""
+
+    def size_class(row):
+        return -math.floor(2 * math.log2(row["size"]))
+
+    (whole, fraction), owed = divmod(rows[0]["target"] / rows[0]["source_size"], 1), 0
+    for _, members in groupby(sorted(rows, key=size_class), size_class):
+        ids, sizes, draws = np.array([(r["doc_id"], r["size"], r["draw"]) for r in members]).T
+        wanted, drawn_size = owed + fraction * sizes.sum(), sizes @ sizes / sizes.sum()
+        n = int(np.clip(math.floor(wanted / drawn_size + 0.5), 0, len(ids)))
+        owed = wanted - min(n * drawn_size, sizes.sum())
+        inclusion = np.clip(n * sizes / sizes.sum(), 1e-9, 1)
+        first = ids[np.argsort(draws / (1 - draws) * (1 - inclusion) / inclusion)[:n]]
+        yield from ((doc_id, whole + (doc_id in first)) for doc_id in ids)
+
+
+def test_the_selection_equals_a_plain_pareto_sample(spark):
+    sizes = 1 + np.random.default_rng(1).lognormal(3, 1, 600).astype(int)
+    docs = documents(spark, numbered(["w " * n for n in sizes], source=lambda n: "aaabbc"[n % 6]))
+    draw = uniform(row_key(content=["text", "source"]))
+    rows = dicts(plan_mix(docs, cyclic_weights(docs, (1, 2, 2))).withColumn("draw", draw))
+    for source in "abc":
+        own = [row for row in rows if row["source"] == source]
+        assert {row["doc_id"]: row["copies"] for row in own} == dict(plain_copies(own))

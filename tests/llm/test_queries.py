@@ -21,8 +21,13 @@ STATED = {
     queries.nearest_embeddings: statements.NEAREST_EMBEDDINGS,
     queries.benchmark_overlap: statements.BENCHMARK_OVERLAP,
 }
-# The pipeline runs the other five operators.
 ON_EMPTY_TABLES = [
+    queries.boilerplate_free_texts,
+    queries.source_mix,
+    queries.near_duplicate_groups,
+    queries.benchmark_overlap,
+    queries.toxicity_scores,
+    queries.personal_data_report,
     queries.page_main_texts,
     queries.nearest_embeddings,
     queries.archived_pages,
