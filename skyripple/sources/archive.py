@@ -39,6 +39,8 @@ from skyripple.sources.tables import RECORD_FIELDS
 _FILE_FIELDS = "file_id bigint, path string, version string, lat0 double, lon0 double"
 ARCHIVE_SCHEMA = f"{_FILE_FIELDS}, rec_no bigint, prn string, {RECORD_FIELDS}"
 
+Condition = Column | str
+
 _OF_FILE = [field.split()[0] for field in _FILE_FIELDS.split(", ")]
 _BROKEN = (UnusableFileError, BadContentError)
 # Opening a file costs about as much as reading this many bytes, and archives inflate about so much.
@@ -183,14 +185,24 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(RawArchive)
 
 
+def _meeting(rows: DataFrame, conditions: Sequence[Condition]) -> DataFrame:
+    for condition in conditions:
+        rows = rows.where(condition)
+    return rows
+
+
 def index_archive(
     spark: SparkSession,
     input_root: str,
     index: str,
     inputs: Paths = "",
     catalog: DataFrame | None = None,
+    only: Sequence[Condition] = (),
 ) -> str:
-    """List the recordings among `inputs` into the new folder `index`, and return its full URI."""
+    """List the recordings among `inputs` into the new folder `index`, and return its full URI.
+
+    Files that fail a condition of `only`, on the columns that their path tells, are left out.
+    """
     named = {"version": format_version, "lat0": path_latitude, "lon0": path_longitude}
     files = (
         with_file_ids(find_files(spark, input_root, inputs), catalog)
@@ -201,7 +213,8 @@ def index_archive(
     plain = files.where(f"size_bytes >= {by_layout('{0.min_bytes}', '0')}")
     twins = plain.selectExpr("path || '.zip' AS path", "true AS has_text_twin")
     recordings = (
-        files.join(twins, "path", "left")
+        _meeting(files, only)
+        .join(twins, "path", "left")
         .where(f"has_text_twin IS NULL OR version = '{TEXT_VERSION}'")
         .withColumn("by_range", F.expr(f"endswith(path, '.bin') AND version != '{TEXT_VERSION}'"))
         .withColumn("piece_bytes", F.lit(piece_bytes(spark)))
@@ -216,31 +229,33 @@ def index_archive(
 def select_records(
     spark: SparkSession,
     input_root: str,
-    selection: Column | str = "true",
+    selection: Condition | Sequence[Condition] = (),
     columns: Sequence[str] | None = None,
     inputs: Paths = "",
     catalog: DataFrame | None = None,
 ) -> DataFrame:
     """These `columns` of `ARCHIVE_SCHEMA` for the records of a raw folder that meet `selection`.
 
-    The rows are those that converting everything and selecting afterwards would give. Any
-    condition is allowed. Files are skipped by those of its AND-ed parts that compare `path`,
-    `version`, `lat0`, `lon0` or `file_id` with constants, for Spark hands a source no others.
+    The rows are those that converting everything and selecting afterwards would give. A selection
+    is one condition or a list of them. One that names only `path`, `version`, `lat0`, `lon0` and
+    `file_id` skips files whatever its form. Of the others, the AND-ed comparisons of those columns
+    with constants do, for Spark hands a source nothing else.
     """
     declared = StructType.fromDDL(ARCHIVE_SCHEMA)
     columns = list(columns or declared.names)
     if unknown := set(columns) - set(declared.names):
         raise ValueError(f"the archive has no column {', '.join(sorted(unknown))}")
-    needed = {*columns, *re.findall(r"\w+", str(selection).lower())}
-    index = index_archive(spark, input_root, new_work_folder(spark, "index"), inputs, catalog)
+    conditions = [selection] if isinstance(selection, Condition) else list(selection)
+    named = [{*re.findall(r"\w+", str(each).lower())} & {*declared.names} for each in conditions]
+    of_files = [each for each, names in zip(conditions, named) if names and names <= {*_OF_FILE}]
+    folder, needed = new_work_folder(spark, "index"), set(columns).union(*named)
+    index = index_archive(spark, input_root, folder, inputs, catalog, of_files)
     register(spark)
-    return (
+    records = (
         spark.read.format(RawArchive.name())
         .schema(StructType([field for field in declared if field.name in needed]))
         .options(pushFilters=True, minTasks=spark.sparkContext.defaultParallelism)
         .load(index)
-        .where(selection)
-        # No filter moves past one that is not deterministic, so the source gets no other selection.
-        .where(F.spark_partition_id() >= 0)
-        .select(*columns)
     )
+    # No filter moves past one that is not deterministic, so the source gets no other selection.
+    return _meeting(records, conditions).where(F.spark_partition_id() >= 0).select(*columns)

@@ -95,6 +95,15 @@ def test_files_that_a_filter_rules_out_are_never_opened(spark, tmp_path):
         places("elev > 0")
 
 
+def test_a_condition_on_files_alone_skips_them_whatever_its_form(spark, tmp_path):
+    files = {"a_20.0E_10.0S_v325.bin": V325, "b_20.0W_45.0N_v326.bin": V326, "c_v324.bin": V324}
+    selection = ["abs(lat0) <= 30 OR lat0 IS NULL", F.col("rec_no") < 2]
+    selected = select_records(spark, write_files(tmp_path, files), selection, ["version"])
+    (tmp_path / "b_20.0W_45.0N_v326.bin").unlink()
+    (tmp_path / "b_20.0W_45.0N_v326.bin").mkdir()
+    assert column(selected, "version", "version") == ["v324", "v324", "v325", "v325"]
+
+
 def test_a_selection_can_be_filtered_further_and_used_again(spark, archive):
     everything = select_records(spark, archive[0], columns=["version", "svid"])
     halves = (everything.where(half) for half in ("version = 'v324'", "version != 'v324'"))
