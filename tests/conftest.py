@@ -6,7 +6,9 @@ import os
 
 import pytest
 
+from skyripple.plans.catalog import all_queries
 from skyripple.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, build_session
+from tests.builders import delivery, station, write_parquet
 
 
 @pytest.fixture(scope="session")
@@ -55,3 +57,17 @@ def oversized(set_limit):
         set_limit(MAX_BROADCAST_ROWS, 0)
 
     return beyond
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a query on these tables. Files 1 and 2 are from station 101, file 3 from nowhere near."""
+
+    def query(name, **tables):
+        files = [delivery(1, 10.5, 20.5), delivery(2, 10.5, 20.5), delivery(3, lat=50.5)]
+        known = {"recordings": files, "stations": [station(101, 10.5, 20.5)]}
+        for table, rows in (known | tables).items():
+            write_parquet(tmp_path / f"{table}.parquet", table, rows)
+        return all_queries()[name](spark, str(tmp_path))
+
+    return query

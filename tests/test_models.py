@@ -191,8 +191,8 @@ def test_the_anchored_biases_are_the_ridge_solution_of_the_whole_system(spark, d
     parts = []
     for records, files in (("pass_obs", "pass_files"), ("observations", "recordings")):
         samples, paths, stations = read_tables(spark, data_dir, records, files, "stations")
-        arcs = with_stations(leveled_arcs(samples, ["elev"]), paths, stations).join(paths, "file_id")
-        rows = arcs.toArrow().to_pandas().query("20 < elev <= 90")
+        arcs = with_stations(leveled_arcs(samples, ["elev"]), paths, stations)
+        rows = arcs.join(paths, "file_id").toArrow().to_pandas().query("20 < elev <= 90")
         rows["m"] = (1 - (6371 * np.cos(np.radians(rows["elev"])) / 6721) ** 2) ** -0.5
         key = ["file_id", "path", "station_id", "prn", rows["datetime"].dt.floor("min")]
         points = rows.groupby(key)[["tec", "m"]].mean().reset_index()

@@ -8,23 +8,18 @@ from pyspark.sql.types import StructType
 
 from skyripple.operators import compare, older
 from skyripple.operators.signal_pairs import best_agreeing_satellite
-from skyripple.plans.catalog import all_queries
 from tests.builders import (
     NAN,
     at,
     column,
-    delivery,
     dicts,
     frame,
     minute,
     recording,
     series,
-    station,
     track,
-    write_parquet,
 )
 
-QUERIES = all_queries()
 L1_HZ, L2_HZ = 1575.42e6, 1227.6e6
 METRES_PER_TECU = 40.3e16 * (1 / L2_HZ**2 - 1 / L1_HZ**2)
 LINK = "station_id bigint, file_id bigint, minbin timestamp, prn string"
@@ -32,20 +27,6 @@ LEVEL3 = f"""{LINK}, elev int, fs int, n_1 long, quality_1 int, n_cycleslip_1 lo
     sigma_phi_1 double"""
 
 
-@pytest.fixture
-def run(spark, tmp_path):
-    """Run a query on these tables. Files 1 and 2 are from station 101, file 3 from nowhere near."""
-
-    def query(name, **tables):
-        files = [delivery(1, 10.5, 20.5), delivery(2, 10.5, 20.5), delivery(3, lat=50.5)]
-        known = {"recordings": files, "stations": [station(101, 10.5, 20.5)]}
-        for table, rows in (known | tables).items():
-            write_parquet(tmp_path / f"{table}.parquet", table, rows)
-        return QUERIES[name](spark, str(tmp_path))
-
-    return query
-
-
 def expect(rows, schema, *expected):
     """Exactly these columns, types and rows, the rows being given in the order of their values."""
     assert rows.schema.toNullable() == StructType.fromDDL(schema)
