@@ -4,15 +4,19 @@ A text is the TF-IDF vector of its hashed 1- to 3-grams. The weights are learned
 follow-the-regularised-leader with L1 and L2 penalties (McMahan et al., 2013), which leaves most of
 them exactly zero. Shards of the examples learn side by side and average their state after every
 epoch. One temperature, fitted on examples kept out of training, then calibrates the probabilities.
+
+The state is a table with a row, or cell, for each feature that a language's examples have. A shard
+is sent the cells of its own features, and the changes merge by aggregation, so the driver holds
+nothing that grows with the languages but their names. Of the weights that are not zero, those of
+the most used features are broadcast up to the limit, and any others are joined.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +24,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyripple.llm.rows import sample_per_label, uniform, with_fields, without_repeats
+from skyripple.llm.rows import (
+    attach,
+    row_key,
+    sample_per_label,
+    uniform,
+    unused_name,
+    with_fields,
+    without_repeats,
+)
 from skyripple.llm.texts import Ragged, matrix_column, offsets_of, over_texts, text_slices
 from skyripple.llm.vocabulary import count_keys
 from skyripple.operators.skew import as_lookup
-from skyripple.session import checkpoint
+from skyripple.session import MAX_BROADCAST_ROWS, checkpoint, with_setting, work_partitions
 
 UNDETERMINED = "und"
 _LONGEST_GRAM, _FEATURE_BITS = 3, 18
@@ -32,6 +44,7 @@ _FEATURES = 2**_FEATURE_BITS
 _CALIBRATION_SHARE = 0.1
 # The temperatures that calibration chooses from.
 _TEMPERATURES = 2.0 ** np.linspace(-5, 3, 65)
+_CELL, _STATE = ["feature", "label"], ["sums", "squares"]
 
 
 def _count_grams(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
@@ -63,23 +76,49 @@ def _vectors(texts: pa.Array, idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.
         yield own, weights / np.sqrt(weights @ weights)
 
 
-def _logits(texts: pa.Array, idf: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    products = [values @ weights.take(own, axis=0) for own, values in _vectors(texts, idf)]
-    return np.array(products, np.float64)
+def _has_letter() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
 
+class Cells(NamedTuple):
+    """The cells that one text touches: their places, their labels and their features' values."""
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    shifted = logits - logits.max(axis=-1, keepdims=True)
-    return shifted - np.log(np.exp(shifted).sum(axis=-1, keepdims=True))
+    places: np.ndarray
+    labels: np.ndarray
+    values: np.ndarray
 
+    def logits(self, weights: np.ndarray, n_labels: int) -> np.ndarray:
+        """Each label's logit, given the weights of these cells."""
+        return np.bincount(self.labels, self.values * weights, n_labels)
 
-def _has_letter() -> Column:
-    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+class _CellIndex(NamedTuple):
+    """Some `columns` of cells in the order of their features, whose runs begin at `offsets`."""
+
+    features: np.ndarray
+    labels: np.ndarray
+    columns: np.ndarray
+    offsets: np.ndarray
+
+    def touched(self, features: np.ndarray, values: np.ndarray) -> Cells:
+        """The cells of a text's features."""
+        ends = self.offsets[1:][features]
+        sizes = ends - self.offsets[features]
+        places = np.repeat(ends - np.cumsum(sizes), sizes)
+        places += np.arange(len(places))
+        return Cells(places, self.labels[places], np.repeat(values, sizes))
+
+
+def _index(cells: pa.Table, names: list[str]) -> _CellIndex:
+    cells = cells.sort_by([(name, "ascending") for name in _CELL])
+    features, labels, *columns = (cells[name].to_numpy() for name in [*_CELL, *names])
+    offsets = offsets_of(np.bincount(features, minlength=_FEATURES))
+    return _CellIndex(features, labels, np.array(columns, np.float32), offsets)
 
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The optimiser. Its state is, per weight, the sums of adjusted and of squared gradients."""
+    """The optimiser. Its state is, per cell, the sums of adjusted and of squared gradients."""
 
     alpha: float = 1.0
     beta: float = 0.05
@@ -94,28 +133,98 @@ class Ftrl:
         shrunk = sums - np.clip(sums, -self.l1, self.l1)
         return -shrunk / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
-    def learn(
-        self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int
-    ) -> None:
+    def learn(self, state: np.ndarray, cells: Cells, label: int, n_labels: int) -> None:
         """Update the state with one example."""
-        sums, squares = own = state.take(features, axis=1)
+        sums, squares = own = state.take(cells.places, axis=1)
         weights = self.weights(own)
-        errors = np.exp(_log_softmax(values @ weights))
+        logits = cells.logits(weights, n_labels)
+        odds = np.exp(logits - logits.max())
+        errors = (odds / odds.sum()).astype(state.dtype)
         errors[label] -= 1
-        gradient = values[:, None] * errors
+        gradient = cells.values * errors[cells.labels]
         grown = squares + gradient**2
         sums += gradient - (np.sqrt(grown) - np.sqrt(squares)) / self.alpha * weights
-        state[0, features], state[1, features] = sums, grown
+        state[0, cells.places], state[1, cells.places] = sums, grown
+
+
+def _split_weights(weights: DataFrame, idf: np.ndarray) -> tuple[_CellIndex, np.ndarray]:
+    """The most used features' weights, within the broadcast limit, and which features are left."""
+    counts = weights.groupBy("feature").count().toArrow()
+    sizes, is_left = np.zeros(_FEATURES, np.int64), np.zeros(_FEATURES, np.bool_)
+    sizes[counts["feature"].to_numpy()] = counts["count"].to_numpy()
+    by_use = np.argsort(idf, kind="stable")
+    is_left[by_use] = np.cumsum(sizes[by_use]) > MAX_BROADCAST_ROWS.get(weights.sparkSession)
+
+    def fitting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (cells.filter(~is_left[cells["feature"].to_numpy()]) for cells in batches)
+
+    head = weights.mapInArrow(fitting, weights.schema).toArrow()
+    return _index(head, ["weight"]), is_left & (sizes > 0)
+
+
+def _joined_logits(
+    docs: DataFrame, weights: DataFrame, idf: np.ndarray, is_joined: np.ndarray
+) -> DataFrame:
+    """Per `row_key`, a map of `logits` by label: what the marked features of its text add."""
+    shared = docs.sparkSession.sparkContext.broadcast((idf, is_joined))
+
+    def entries(texts: pa.Array) -> pa.ListArray:
+        frequencies, marked = shared.value
+        kept = [(own[at := marked[own]], v[at]) for own, v in _vectors(texts, frequencies)]
+        columns = [np.concatenate(parts) for parts in zip(*kept)]
+        offsets = offsets_of([len(own) for own, _ in kept]).astype(np.int32)
+        pairs = pa.StructArray.from_arrays(columns, ["feature", "value"])
+        return pa.ListArray.from_arrays(offsets, pairs)
+
+    vector = over_texts(entries, "array<struct<feature: long, value: float>>").alias("vector")
+    return (
+        without_repeats(docs.select(row_key(), vector).where("size(vector) > 0"), "row_key")
+        .select("row_key", F.inline("vector"))
+        .join(weights, "feature")
+        .groupBy("row_key", "label")
+        .agg(F.expr("sum(value * weight) AS logit"))
+        .groupBy("row_key")
+        .agg(F.expr("map_from_entries(collect_list(struct(label, logit))) AS logits"))
+    )
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
+def _total_odds(logits: Column, top: Column, temperature: Column | float) -> Column:
+    """The odds of all labels together, if those of the `top` logit are 1."""
+    return _total(F.transform(logits, lambda logit: F.exp((logit - top) / temperature)))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What is learned; its size depends only on the number of languages."""
+    """What is learned. `weights` has a `feature`, `label` and `weight` wherever that is not 0."""
 
     languages: list[str]
     idf: np.ndarray
-    weights: np.ndarray
-    temperature: float
+    weights: DataFrame
+    temperature: float = 1.0
+
+    def with_logits(self, docs: DataFrame, name: str) -> DataFrame:
+        """Add the column `name`, each text's logits in the order of `languages`."""
+        head, is_joined = _split_weights(self.weights, self.idf)
+        shared = docs.sparkSession.sparkContext.broadcast((self.idf, *head))
+        n_labels = len(self.languages)
+
+        def multiply(texts: pa.Array) -> pa.ListArray:
+            idf, index = shared.value[0], _CellIndex(*shared.value[1:])
+            touched = (index.touched(*vector) for vector in _vectors(texts, idf))
+            logits = [cells.logits(index.columns[0, cells.places], n_labels) for cells in touched]
+            return matrix_column(np.array(logits, np.float64))
+
+        scored = docs.withColumn(name, over_texts(multiply, "array<double>"))
+        if not is_joined.any():
+            return scored
+        rest = unused_name(scored, "_rest")
+        joined = _joined_logits(docs, self.weights, self.idf, is_joined).toDF("row_key", rest)
+        whole = F.transform(name, lambda logit, label: logit + F.zeroifnull(F.col(rest)[label]))
+        return attach(scored, joined).withColumn(name, whole).drop(rest)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add `lang_pred` and its probability `lang_score`, both from the whole text alone.
@@ -127,16 +236,14 @@ class LanguageModel:
         unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("lang_score"))
         if not self.languages:
             return with_fields(docs, unknown)
-        shared = docs.sparkSession.sparkContext.broadcast((self.idf, self.weights))
-        languages, temperature = pa.array(self.languages), self.temperature
-
-        def classify(texts: pa.Array) -> pa.StructArray:
-            log_chances = _log_softmax(_logits(texts, *shared.value) / temperature)
-            best = languages.take(log_chances.argmax(axis=1)), np.exp(log_chances.max(axis=1))
-            return pa.StructArray.from_arrays(best, ["lang_pred", "lang_score"])
-
-        best = over_texts(classify, "lang_pred string, lang_score double")
-        return with_fields(docs, F.when(_has_letter(), best).otherwise(unknown))
+        logits, top = unused_name(docs, "_logits"), unused_name(docs, "_top")
+        scored = self.with_logits(docs, logits).withColumn(top, F.array_max(logits))
+        winner = F.array_position(logits, F.col(top)).cast("int")
+        best = F.struct(
+            F.element_at(F.lit(self.languages), winner).alias("lang_pred"),
+            (1 / _total_odds(F.col(logits), F.col(top), self.temperature)).alias("lang_score"),
+        )
+        return with_fields(scored, F.when(_has_letter(), best).otherwise(unknown)).drop(logits, top)
 
 
 def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
@@ -146,59 +253,97 @@ def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + docs.count()) / (1 + holders))).astype(np.float32)
 
 
-def _epoch(shards: DataFrame, size: int, idf: np.ndarray, state: np.ndarray, ftrl: Ftrl) -> None:
-    """Let every shard learn from `state`, then move it by the mean of their changes."""
-    shared = shards.sparkSession.sparkContext.broadcast((idf, state))
+def _seen_cells(examples: DataFrame) -> DataFrame:
+    """The `features` of each `shard` and `label`, in a row for every slice of its examples."""
 
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            vectors = _vectors(rows["text"], shared.value[0])
-            yield from zip(rows["shard"].to_pylist(), vectors, rows["label"].to_pylist())
+            features = _count_grams(rows["text"])[0]
+            owners = pa.table(rows.select(["shard", "label"])).take(features.owners())
+            cells = owners.append_column("feature", pa.array(features.values, pa.int32()))
+            lists = cells.group_by(["shard", "label"], use_threads=False)
+            lists = lists.aggregate([("feature", "distinct")])
+            yield from lists.rename_columns({"feature_distinct": "features"}).to_batches()
+
+    return examples.mapInArrow(gather, "shard long, label int, features array<int>")
+
+
+def _changes(
+    examples: DataFrame, cells: DataFrame, idf: np.ndarray, n_labels: int, ftrl: Ftrl
+) -> DataFrame:
+    """How each `shard` of examples changes its own copy of some cells, times its share of all."""
+    shared, size = examples.sparkSession.sparkContext.broadcast(idf), examples.count()
+
+    def learn(shard: pa.Table, own_cells: pa.Table) -> pa.Table:
+        index = _index(own_cells, _STATE)
+        state = index.columns.copy()
+        for rows in text_slices(shard.sort_by("turn").to_batches()):
+            for vector, label in zip(_vectors(rows["text"], shared.value), rows["label"].tolist()):
+                ftrl.learn(state, index.touched(*vector), label, n_labels)
+        change = (state - index.columns) * np.float32(len(shard) / size)
+        return pa.table([index.features, index.labels, *change], [*_CELL, *_STATE])
+
+    shards = examples.groupBy("shard").cogroup(cells.groupBy("shard"))
+    return shards.applyInArrow(learn, "feature int, label int, sums float, squares float")
+
+
+def _train(
+    examples: DataFrame, idf: np.ndarray, n_labels: int, ftrl: Ftrl, unseen_cells: bool
+) -> DataFrame:
+    """The weights that are not zero after every shard has learned for some epochs."""
+    spark = examples.sparkSession
+    tasks = max(work_partitions(spark), math.ceil(examples.count() / ftrl.shard_examples))
+    # Only a fixed plan hands its partitioning on to a checkpoint. Then no epoch moves the texts.
+    with with_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        examples = checkpoint(examples.repartition(tasks, "shard").sortWithinPartitions("shard"))
+    seen = checkpoint(_seen_cells(examples)).withColumn("feature", F.explode("features"))
+    wanted = checkpoint(seen.select("shard", "feature").distinct())
+    cells = seen.select(_CELL).distinct()
+    if unseen_cells:
+        labels = F.explode(F.sequence(F.lit(0), F.lit(n_labels - 1)))
+        cells = wanted.select("feature").distinct().withColumn("label", labels)
+    state = checkpoint(cells.withColumns(dict.fromkeys(_STATE, F.expr("float(0)"))))
+    for _ in range(ftrl.epochs):
+        copies = wanted.join(state, "feature").repartition(tasks, "shard")
+        changes = _changes(examples, copies, idf, n_labels, ftrl)
+        merged = (F.sum(name).cast("float").alias(name) for name in _STATE)
+        state = checkpoint(state.unionByName(changes).groupBy(_CELL).agg(*merged))
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, shard in groupby(examples(batches), itemgetter(0)):
-            own = shared.value[1].copy()
-            for seen, (_, vector, label) in enumerate(shard, start=1):
-                ftrl.learn(own, *vector, label)
-            change = (own - shared.value[1]).ravel()
-            cells = np.flatnonzero(change)
-            yield pa.record_batch({"cell": cells, "change": change[cells] * seen / size})
+    def weigh(sums: pa.Array, squares: pa.Array) -> pa.Array:
+        return pa.array(ftrl.weights(np.array([sums.to_numpy(), squares.to_numpy()])))
 
-    changes = shards.mapInArrow(learn, "cell long, change float").groupBy("cell").sum("change")
-    cells, change = (column.to_numpy() for column in changes.toArrow().columns)
-    state.ravel()[cells] += change
-    shared.destroy()
+    weight = F.arrow_udf(weigh, "float")(*_STATE).alias("weight")
+    return checkpoint(state.where(F.abs("sums") > ftrl.l1).select(*_CELL, weight))
 
 
-def _best_temperature(examples: DataFrame, idf: np.ndarray, weights: np.ndarray) -> float:
+def _best_temperature(examples: DataFrame, model: LanguageModel) -> float:
     """The temperature of least log loss, with labels smoothed as if one more example were wrong."""
-    shared = examples.sparkSession.sparkContext.broadcast((idf, weights))
-    doubt = 1 / (examples.count() + 2)
-
-    def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            logits, labels = _logits(rows["text"], *shared.value), rows["label"].to_numpy()
-            targets = (1 - doubt) * np.eye(logits.shape[1])[labels] + doubt / logits.shape[1]
-            loss = [-(targets * _log_softmax(logits / heat)).sum() for heat in _TEMPERATURES]
-            yield pa.record_batch({"losses": matrix_column(np.array([loss]))})
-
-    totals = (
-        examples.mapInArrow(losses, "losses array<double>")
-        .select(F.posexplode("losses").alias("choice", "loss"))
-        .groupBy("choice")
-        .agg(F.sum("loss").alias("loss"))
+    doubt, logits, heat = 1 / (examples.count() + 2), F.col("logits"), F.col("temperature")
+    target = (1 - doubt) * logits[F.col("label")] + doubt * _total(logits) / F.size(logits)
+    loss = F.log(_total_odds(logits, F.col("top"), heat)) + F.expr("top - target") / heat
+    best = (
+        model.with_logits(examples, "logits")
+        .select("logits", F.array_max(logits).alias("top"), target.alias("target"))
+        .withColumn("temperature", F.explode(F.lit(_TEMPERATURES)))
+        .groupBy("temperature")
+        .agg(F.sum(loss).alias("loss"))
+        .orderBy("loss", "temperature")
+        .first()
     )
-    best = totals.orderBy("loss", "choice").first()
-    return 1.0 if best is None else float(_TEMPERATURES[best.choice])
+    return 1.0 if best is None else best.temperature
 
 
 def fit_languages(
-    docs: DataFrame, max_per_language: int = 10_000, ftrl: Ftrl = Ftrl()
+    docs: DataFrame, max_per_language: int = 10_000, ftrl: Ftrl = Ftrl(), unseen_cells: bool = False
 ) -> LanguageModel:
     """Learn from the documents that have a `lang`.
 
     Document frequencies come from all of them, the weights from at most `max_per_language` of
     each language. Rows without an id or without a letter are no examples, and repeated ids are one.
+    A task holds one shard of the examples and the cells of their features.
+
+    A language has weights for the n-grams of its own examples. With `unseen_cells`, those of the
+    other languages can count against it too, at the price of a cell for each feature and language.
     """
     docs = docs.where(F.col("lang").isNotNull())
     idf = _inverse_frequencies(docs)
@@ -206,9 +351,9 @@ def fit_languages(
     chosen = as_lookup(sample_per_label(labelled, max_per_language))
     sizes = dict(chosen.groupBy("label").count().collect())
     languages = sorted(sizes)
-    state = np.zeros((2, _FEATURES, len(languages)), np.float32)
     if not languages:
-        return LanguageModel(languages, idf, ftrl.weights(state), 1.0)
+        no_weights = docs.sparkSession.createDataFrame([], "feature int, label int, weight float")
+        return LanguageModel(languages, idf, no_weights)
 
     texts = docs.where(_has_letter()).selectExpr("doc_id", "string(lang) AS label", "text")
     # A language with few examples needs them all for training.
@@ -218,19 +363,15 @@ def fit_languages(
     examples = checkpoint(
         without_repeats(texts.join(chosen, ["doc_id", "label"], "left_semi"), "doc_id")
         .withColumn("shard", F.pmod(F.xxhash64("doc_id"), n_shards))
-        .repartitionByRange(n_shards, "shard")
-        .sortWithinPartitions("shard", uniform("doc_id", seed=2))
         .select(
             "shard",
+            "doc_id",
             "text",
+            uniform("doc_id", seed=2).alias("turn"),
             calibrates.alias("calibrates"),
-            (F.array_position(F.lit(languages), F.col("label")) - 1).alias("label"),
+            (F.array_position(F.lit(languages), F.col("label")) - 1).cast("int").alias("label"),
         )
     )
-    training = examples.where("NOT calibrates")
-    size = max(training.count(), 1)
-    for _ in range(ftrl.epochs):
-        _epoch(training, size, idf, state, ftrl)
-    weights = ftrl.weights(state)
-    temperature = _best_temperature(examples.where("calibrates"), idf, weights)
-    return LanguageModel(languages, idf, weights, temperature)
+    weights = _train(examples.where("NOT calibrates"), idf, len(languages), ftrl, unseen_cells)
+    model = LanguageModel(languages, idf, weights)
+    return replace(model, temperature=_best_temperature(examples.where("calibrates"), model))

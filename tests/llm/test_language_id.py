@@ -1,5 +1,6 @@
 """Language identification on made-up languages that share most of their letters."""
 
+import random
 from collections import Counter, defaultdict
 from dataclasses import replace
 
@@ -7,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skyripple.llm.language_id import Ftrl, fit_languages
+from skyripple.llm.language_id import Cells, Ftrl, fit_languages
 from skyripple.llm.rows import uniform
+from skyripple.session import MAX_BROADCAST_ROWS
 from tests.builders import dicts
 from tests.llm.builders import documents, numbered, odd_documents, prose, tuples, with_clashes
 
@@ -61,10 +63,11 @@ def test_texts_without_letters_are_undetermined(spark, model):
 
 
 def test_the_l1_penalty_leaves_uninformative_weights_at_zero():
-    ftrl, state = Ftrl(l1=1.0), np.zeros((2, 3, 2))
+    ftrl, state = Ftrl(l1=1.0), np.zeros((2, 6))
     for n in range(200):
-        ftrl.learn(state, np.array([n % 2, 2]), np.ones(2), n % 2)
-    assert np.sign(ftrl.weights(state)).tolist() == [[1, -1], [-1, 1], [0, 0]]
+        places = np.arange(6).reshape(3, 2)[[n % 2, 2]].ravel()
+        ftrl.learn(state, Cells(places, places % 2, np.ones(4)), n % 2, 2)
+    assert np.sign(ftrl.weights(state)).reshape(3, 2).tolist() == [[1, -1], [-1, 1], [0, 0]]
 
 
 @pytest.mark.parametrize(("lang", "expected"), [(None, ("und", 0)), ("aa", ("aa", 1))])
@@ -74,7 +77,8 @@ def test_no_or_one_language_to_learn(spark, lang, expected):
     assert tuples(found, "lang_pred", "lang_score") == [expected]
 
 
-def test_probabilities_equal_those_of_a_plain_model_without_hashing(spark):
+@pytest.mark.parametrize("unseen_cells", [False, True])
+def test_probabilities_equal_those_of_a_plain_model_without_hashing(spark, unseen_cells):
     docs = documents(spark, corpus(0, 12, lambda _: 3))
     examples = dicts(docs.withColumn("turn", uniform("doc_id", seed=2)), "turn")
     sums, squares = (defaultdict(lambda: np.zeros(3)) for _ in range(2))
@@ -90,13 +94,15 @@ def test_probabilities_equal_those_of_a_plain_model_without_hashing(spark):
 
     def weight(gram):
         beyond = np.sign(sums[gram]) * np.maximum(abs(sums[gram]) - 0.02, 0)
-        return -beyond / (0.05 + np.sqrt(squares[gram]) + 0.01)
+        exists = [unseen_cells or (gram, name) in seen for name in LANGUAGES]
+        return -beyond * exists / (0.05 + np.sqrt(squares[gram]) + 0.01)
 
     def chances(text):
         odds = np.exp(sum(value * weight(gram) for gram, value in vector(text).items()))
         return odds / odds.sum()
 
     holders = Counter(gram for row in examples for gram in grams(row["text"]))
+    seen = {(gram, row["lang"]) for row in examples for gram in grams(row["text"])}
     for row in examples * 2:
         errors = chances(row["text"]) - [name == row["lang"] for name in LANGUAGES]
         for gram, value in vector(row["text"]).items():
@@ -104,12 +110,37 @@ def test_probabilities_equal_those_of_a_plain_model_without_hashing(spark):
             sums[gram] += value * errors - (np.sqrt(grown) - np.sqrt(squares[gram])) * weight(gram)
             squares[gram] = grown
 
-    for row in dicts(fit_languages(docs, ftrl=Ftrl(epochs=2)).predict(docs)):
+    model = fit_languages(docs, ftrl=Ftrl(epochs=2), unseen_cells=unseen_cells)
+    for row in dicts(model.predict(docs)):
         best, language = max(zip(chances(row["text"]), LANGUAGES))
         assert (row["lang_pred"], row["lang_score"]) == (language, pytest.approx(best, abs=1e-4))
 
 
 def test_a_tie_goes_to_the_first_language_even_in_megabytes_of_text(spark, model):
-    undecided = replace(model, weights=np.zeros_like(model.weights))
+    undecided = replace(model, weights=model.weights.limit(0))
     found = undecided.predict(documents(spark, numbered(["ab " * 10**6])))
     assert tuples(found, "lang_pred", "lang_score") == [("aa", pytest.approx(1 / 3))]
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_weights_beyond_the_broadcast_limit_give_the_same_results(spark, model, set_limit, most):
+    docs = with_clashes(documents(spark, corpus(7000, 60, lambda n: 1 + n % 5) + odd_documents()))
+    names = "doc_id", "text", "lang_pred", "lang_score"
+    expected = tuples(model.predict(docs), *names)
+    assert model.weights.count() > 2 * most
+    set_limit(MAX_BROADCAST_ROWS, most)
+    found = model.predict(docs)
+    assert set(found.columns) == {*docs.columns, "lang_score"}
+    assert tuples(found, *names) == [(*row[:3], pytest.approx(row[3])) for row in expected]
+
+
+def test_two_hundred_languages_need_only_the_cells_of_their_own_grams(spark):
+    def text(n):
+        letters = random.Random(n % 200).sample([chr(code) for code in range(0x4E00, 0x5000)], 9)
+        return prose(n, 15, letters[:6], letters[6:])
+
+    rows = numbered(map(text, range(2400)), lang=lambda n: f"l{n % 200}")
+    model = fit_languages(documents(spark, rows[:2000]), ftrl=Ftrl(epochs=2, shard_examples=500))
+    found = dicts(model.predict(documents(spark, rows[2000:])))
+    assert np.mean([row["lang_pred"] == row["lang"] for row in found]) >= 0.99
+    assert model.weights.count() < 2 * model.weights.select("feature").distinct().count()
