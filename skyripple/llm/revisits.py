@@ -1,7 +1,8 @@
 """Web archives that hold each payload once, with revisit records for its other captures.
 
 Only headers are shuffled by payload digest. A payload's original is found by an aggregation, so a
-payload that a third of all captures share is reduced in every task before it moves.
+payload that a third of all captures share is reduced in every task before it moves. Its revisits
+are salted when they are joined to it again.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyripple.llm.rows import without_repeats
+from skyripple.llm.rows import join_wide, without_repeats
 from skyripple.llm.warc_files import write_warc
-from skyripple.operators.skew import as_lookup
+from skyripple.operators.skew import as_lookup, look_up
 from skyripple.session import checkpoint
 
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -51,7 +52,8 @@ def _revisits(headers: DataFrame) -> DataFrame:
     )
     # Repeated rows are unfolded in two steps, so that no array is as long as their number.
     return (
-        counted.join(as_lookup(originals), "sha1")
+        look_up(counted, checkpoint(originals), "sha1", F.col("captures"))
+        .where("original IS NOT NULL")
         .withColumn("from", F.expr(f"explode(sequence(0L, count - 1, {_REPEATS_PER_ROW}))"))
         .withColumn("to", F.least("count", F.col("from") + _REPEATS_PER_ROW) - 1)
         .withColumn("repeat", F.explode(F.sequence("from", "to")))
@@ -66,7 +68,7 @@ def deduplicate(pages: DataFrame, date: datetime, min_bytes: int = 0) -> DataFra
     Of rows with equal payloads of at least `min_bytes`, the one with the smallest id is a response
     and the others are revisits of it; all smaller payloads are responses. Rows without an id come
     last, and a repeated row revisits its first copy. A null payload is empty, a missing address is
-    `about:blank`, and other columns are ignored.
+    `about:blank`, and other columns are ignored. An empty table gives no records.
     """
     captures = _captures(pages)
     is_large = F.col("payload_bytes") >= min_bytes
@@ -137,7 +139,7 @@ def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)
         .groupBy("payload_digest")
         .agg(F.min(first).alias("original"))
     )
-    completed = revisits.join(originals, "payload_digest", "left").withColumns(
+    completed = join_wide(revisits, {"payload_digest": originals}, "left").withColumns(
         {
             **{name: F.col("original")[name] for name in inherited},
             "refers_to": F.col("original.page_id"),

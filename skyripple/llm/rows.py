@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyripple.operators.skew import as_lookup
-from skyripple.session import checkpoint
+from skyripple.session import MAX_GROUP_ROWS, checkpoint
 
 # The default `row_key` as a field of a schema.
 ROW_KEY = "row_key struct<id: long, text_hash: long>"
+# A row that carries a text or a payload weighs on a task as much as this many narrow ones.
+_WIDE_ROW = 50
 
 
 def row_key(identifier: str = "doc_id", content: Sequence[str] = ("text",)) -> Column:
@@ -46,6 +48,30 @@ def attach(rows: DataFrame, results: DataFrame, key: Column | None = None) -> Da
     return with_fields(joined, F.col(found)).drop(own, found)
 
 
+def join_wide(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """Inner- or left-join checkpointed `rows` with tables too wide to broadcast, each by its key.
+
+    The rows of a hot key are salted into as many parts as their number needs, and the table's row
+    is copied once for each part. Rows without a key are spread too.
+    """
+    most = max(1, MAX_GROUP_ROWS.get(rows.sparkSession) // _WIDE_ROW)
+    draw, salt = unused_name(rows, "_draw"), unused_name(rows, "_salt")
+    # A checkpoint is always read in the same order, so a repeated task draws the same numbers.
+    joined = rows.withColumn(draw, F.xxhash64(F.monotonically_increasing_id()))
+    for key, table in tables.items():
+        hot = rows.groupBy(key).agg(F.ceil(F.count("*") / most).alias(salt)).where(F.col(salt) > 1)
+        if hot.isEmpty():
+            joined = joined.join(table, key, how)
+            continue
+        hot, parts = as_lookup(hot), F.coalesce(salt, F.lit(1))
+        own = F.when(F.isnull(key), F.col(draw)).otherwise(F.pmod(draw, parts))
+        every = F.explode(F.sequence(F.lit(0), parts - 1))
+        salted = joined.join(hot, key, "left").withColumn(salt, own)
+        copied = table.join(hot, key, "left").withColumn(salt, every)
+        joined = salted.join(copied, [key, salt], how).drop(salt)
+    return joined.drop(draw)
+
+
 def _filter_by_keys(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     own = unused_name(rows, "_key")
     keys = as_lookup(listed.select(F.col("row_key").alias(own)))

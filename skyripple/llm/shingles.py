@@ -9,7 +9,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from skyripple.llm.rows import join_wide
 from skyripple.llm.texts import Ragged, Words, mix, text_slices
+from skyripple.session import checkpoint
 
 _SIDES = ["left", "right"]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -49,13 +51,15 @@ class Similarity:
         return shared > 0 and 100 * shared >= self.percent * (len(left) + len(right) - shared)
 
     def confirm(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        """Those pairs of `left` and `right` ids whose whole texts are linked."""
+        """Those pairs of `left` and `right` ids whose whole texts are linked.
+
+        The pairs of a document that is compared with very many others are spread over tasks.
+        """
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in text_slices(batches, "left_text"):
                 sets = (self.shingle_sets(rows[f"{side}_text"]).lists() for side in _SIDES)
                 yield rows.select(_SIDES).filter(pa.array(map(self.links, *sets)))
 
-        for side in _SIDES:
-            pairs = pairs.join(texts.selectExpr(f"doc_id AS {side}", f"text AS {side}_text"), side)
-        return pairs.mapInArrow(compare, "left long, right long")
+        sides = {s: texts.selectExpr(f"doc_id AS {s}", f"text AS {s}_text") for s in _SIDES}
+        return join_wide(checkpoint(pairs), sides).mapInArrow(compare, "left long, right long")

@@ -1,11 +1,14 @@
-"""Words, ranks and samples."""
+"""Words, ranks, samples and salted joins."""
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from skyripple.llm.rows import sample_per_label, with_rank
+from skyripple.llm.rows import join_wide, sample_per_label, with_rank
 from skyripple.llm.texts import Words, text_slices
+from skyripple.session import MAX_GROUP_ROWS, checkpoint
 from tests.builders import column
 from tests.llm.builders import spaced_words, tuples
 
@@ -41,3 +44,18 @@ def test_a_sample_bounds_each_label_and_is_repeatable(spark):
     sample = tuples(sample_per_label(rows, 50), "label", "id")
     assert [label for label, _ in sample] == [0] * 50 + [1] * 5
     assert tuples(sample_per_label(rows.repartition(3), 50), "label", "id") == sample
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_wide_join_spreads_hot_and_null_keys_and_loses_no_row(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(MAX_GROUP_ROWS.setting, "500")
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    rows = checkpoint(session.range(3000).selectExpr(key, "'extra' AS _salt"))
+    table = session.range(2000).selectExpr("id AS key", "string(id) AS text")
+    joined, names = join_wide(rows, {"key": table}, how), ["key", "_salt", "text"]
+    assert joined.columns == names
+    assert tuples(joined, *names) == tuples(rows.join(table, "key", how), *names)
+    assert max(column(joined.groupBy(F.spark_partition_id()).count(), "count")) < 600
