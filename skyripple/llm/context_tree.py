@@ -174,9 +174,11 @@ def score_code_length(docs: DataFrame, training: Column, depth: int = 4) -> Data
 
     A text is its UTF-8 bytes with A-Z in lower case, and then an end mark that counts as a byte;
     a null or empty text is only that. Adds `code_bits`, `bits_per_byte` and `log10_probability`.
-    Repeated rows count each time. Without training rows every byte takes eight bits.
+    Repeated rows count each time. Without training rows every byte takes eight bits. An empty
+    table stays empty.
 
     A task holds one subtree at a time, which has at most 256 ** (depth - 1) n-grams whatever the
-    size of the corpus, and in natural text far fewer.
+    size of the corpus, and in natural text far fewer. It also needs some tens of bytes per byte of
+    its longest text.
     """
     return attach(docs, code_lengths(docs, training, depth))

@@ -215,7 +215,8 @@ def find_contamination(
 
     Adds `n_words`, `n_hit`, `hit_spans` (word positions from 0, end excluded), `items` (the ids
     of the items found, as sorted strings) and `contaminated`. A null text has no words. An item
-    without an id marks words but is not listed; repeated items count once.
+    without an id marks words but is not listed; repeated items count once. An empty table stays
+    empty, and an empty benchmark marks nothing.
     """
     return attach(docs, _overlaps(docs, benchmark, window, k))
 

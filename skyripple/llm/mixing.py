@@ -113,7 +113,8 @@ def plan_mix(
     `taken` (size times copies). The same seed gives the same mix on any partitioning.
 
     Null is a source of its own; a source without a positive weight gives nothing. A text without
-    words is never taken. Repeated rows all count, and are drawn or left together.
+    words is never taken. Repeated rows all count, and are drawn or left together. Ties in
+    rank go to the smaller id, and an empty table stays empty.
     """
     key = row_key(content=["text", "source"])
     units = checkpoint(

@@ -45,6 +45,6 @@ def score_unigrams(docs: DataFrame, training: Column) -> DataFrame:
     Tokens are the words between white space, with A-Z in lower case, and then one end token; a
     null or empty text has only that. Adds `n_tokens`, `n_known` (those seen in training),
     `train_tokens` and `base_score`, the text's log10 probability. Repeated rows count each time.
-    Without training rows every token has probability 1.
+    Without training rows every token has probability 1, and an empty table stays empty.
     """
     return attach(docs, unigram_scores(docs, training))

@@ -14,7 +14,13 @@ from hypothesis import strategies as st
 
 from skyripple.llm.tables import SCHEMAS
 from skyripple.llm.tokens import Tokens
-from skyripple.llm.toxicity import fit_toxicity, maximal_segments, weighted_examples
+from skyripple.llm.toxicity import (
+    Chance,
+    _fit_logistic,
+    fit_toxicity,
+    maximal_segments,
+    weighted_examples,
+)
 from skyripple.session import MAX_BROADCAST_ROWS
 from tests.builders import column, dicts, frame
 from tests.llm.builders import documents, numbered, odd_documents, prose, with_clashes
@@ -182,3 +188,44 @@ def test_a_marker_is_found_in_text_without_spaces(spark):
     model = fit_toxicity(docs, labels_of(spark, ((n, int(n % 5 == 0)) for n in range(400))))
     scores = column(model.score(docs.where("doc_id >= 400")), "toxicity", "doc_id")
     assert [score >= 0.5 for score in scores] == [n % 5 == 0 for n in range(400, 600)]
+
+
+def test_the_law_of_chance_segments_is_worked_out_by_hand(spark):
+    scans = spark.createDataFrame(
+        [(1.0, 59, [(2.5,), (4.5,)]), (0.5, 80, [(3.5,)]), (1.0, 0, [])],
+        "weight double, n_tokens long, passages array<struct<log_odds: double>>",
+    )
+    chance = Chance.fit(scans)
+    assert (chance.rate, chance.decay) == pytest.approx((3.5 / 100, 3.5 / 6))
+
+
+def test_the_calibration_equals_a_search_over_a_grid():
+    draw = np.random.default_rng(1)
+    evidence, counts = draw.uniform(0, 3, 60), draw.choice([0.25, 1], 60)
+    labels = (draw.logistic(size=60) < 2 * evidence - 3).astype(int)
+    slopes, intercepts = np.meshgrid(np.arange(0, 6, 0.01), np.arange(-8, 0, 0.01))
+    loss = 0.05 * (slopes**2 + (intercepts + 1) ** 2)
+    for x, label, count in zip(evidence, labels, counts):
+        chance = 1 / (1 + np.exp(-slopes * x - intercepts))
+        loss -= count * np.log(chance if label else 1 - chance)
+    best = slopes.flat[loss.argmin()], intercepts.flat[loss.argmin()]
+    assert _fit_logistic(evidence, labels, counts) == pytest.approx(best, abs=0.02)
+
+
+def test_the_probability_follows_from_the_sum_statistic_of_the_passages(spark, model):
+    texts = [f"zorch quux wyvexer {'ba ' * 20_000}" * r for r in range(4)]
+    for r, row in enumerate(dicts(model.score(documents(spark, numbered(texts))), "doc_id")):
+        surprises = [passage["surprise"] for passage in row["passages"]]
+        assert len(surprises) == r
+        total, orders = sum(surprises), math.factorial(r) * math.factorial(max(r - 1, 0))
+        together = -math.log(math.exp(-total) * total ** (r - 1) / orders) if r else 0
+        odds = math.exp(model.intercept) * (1 + max([together, *surprises])) ** model.slope
+        assert row["toxicity"] == pytest.approx(odds / (1 + odds))
+
+
+def test_a_passage_is_found_at_the_end_of_megabytes_and_none_in_an_empty_table(spark, model):
+    passage = " ".join(INSULTS * 2)
+    docs = documents(spark, numbered([f"{'bada ' * 600_000}{passage}"]))
+    (row,) = dicts(model.score(docs))
+    assert [row["text"][p["start"] : p["end"]] for p in row["passages"]] == [passage]
+    assert dicts(model.score(docs.limit(0))) == []
