@@ -6,9 +6,9 @@ them exactly zero. Shards of the examples learn side by side and average their s
 epoch. One temperature, fitted on examples kept out of training, then calibrates the probabilities.
 
 The state is a table with a row, or cell, for each feature that a language's examples have. A shard
-is sent the cells of its own features, and the changes merge by aggregation, so the driver holds
-nothing that grows with the languages but their names. Of the weights that are not zero, those of
-the most used features are broadcast up to the limit, and any others are joined.
+is sent the cells of its own features, and the changes merge by aggregation. The table is broadcast
+only while it is within the limit, and joined by shuffle beyond. Likewise, of the weights that are
+not zero, those of the most used features are broadcast, and any others are joined.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from skyripple.llm.rows import (
 )
 from skyripple.llm.texts import Ragged, matrix_column, offsets_of, over_texts, text_slices
 from skyripple.llm.vocabulary import count_keys
-from skyripple.operators.skew import as_lookup
+from skyripple.operators.skew import as_lookup, broadcast_if_small
 from skyripple.session import MAX_BROADCAST_ROWS, checkpoint, with_setting, work_partitions
 
 UNDETERMINED = "und"
@@ -268,10 +268,10 @@ def _seen_cells(examples: DataFrame) -> DataFrame:
     return examples.mapInArrow(gather, "shard long, label int, features array<int>")
 
 
-def _changes(
-    examples: DataFrame, cells: DataFrame, idf: np.ndarray, n_labels: int, ftrl: Ftrl
-) -> DataFrame:
-    """How each `shard` of examples changes its own copy of some cells, times its share of all."""
+def _shard_learner(
+    examples: DataFrame, idf: np.ndarray, n_labels: int, ftrl: Ftrl
+) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """How a shard of the examples changes its copy of some cells, times its share of them all."""
     shared, size = examples.sparkSession.sparkContext.broadcast(idf), examples.count()
 
     def learn(shard: pa.Table, own_cells: pa.Table) -> pa.Table:
@@ -283,29 +283,32 @@ def _changes(
         change = (state - index.columns) * np.float32(len(shard) / size)
         return pa.table([index.features, index.labels, *change], [*_CELL, *_STATE])
 
-    shards = examples.groupBy("shard").cogroup(cells.groupBy("shard"))
-    return shards.applyInArrow(learn, "feature int, label int, sums float, squares float")
+    return learn
+
+
+def _by_shard(rows: DataFrame, tasks: int) -> DataFrame:
+    """A checkpoint that later grouping by `shard` neither shuffles nor sorts again."""
+    # An adaptive plan would not hand its partitioning on to the checkpoint.
+    with with_setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return checkpoint(rows.repartition(tasks, "shard").sortWithinPartitions("shard"))
 
 
 def _train(
-    examples: DataFrame, idf: np.ndarray, n_labels: int, ftrl: Ftrl, unseen_cells: bool
+    examples: DataFrame, tasks: int, idf: np.ndarray, n_labels: int, ftrl: Ftrl, unseen_cells: bool
 ) -> DataFrame:
     """The weights that are not zero after every shard has learned for some epochs."""
-    spark = examples.sparkSession
-    tasks = max(work_partitions(spark), math.ceil(examples.count() / ftrl.shard_examples))
-    # Only a fixed plan hands its partitioning on to a checkpoint. Then no epoch moves the texts.
-    with with_setting(spark, "spark.sql.adaptive.enabled", "false"):
-        examples = checkpoint(examples.repartition(tasks, "shard").sortWithinPartitions("shard"))
     seen = checkpoint(_seen_cells(examples)).withColumn("feature", F.explode("features"))
-    wanted = checkpoint(seen.select("shard", "feature").distinct())
+    wanted = _by_shard(seen.select("shard", "feature").distinct(), tasks)
     cells = seen.select(_CELL).distinct()
     if unseen_cells:
         labels = F.explode(F.sequence(F.lit(0), F.lit(n_labels - 1)))
         cells = wanted.select("feature").distinct().withColumn("label", labels)
     state = checkpoint(cells.withColumns(dict.fromkeys(_STATE, F.expr("float(0)"))))
+    n_cells, learn = state.count(), _shard_learner(examples, idf, n_labels, ftrl)
     for _ in range(ftrl.epochs):
-        copies = wanted.join(state, "feature").repartition(tasks, "shard")
-        changes = _changes(examples, copies, idf, n_labels, ftrl)
+        copies = wanted.join(broadcast_if_small(state, n_cells), "feature")
+        shards = examples.groupBy("shard").cogroup(copies.groupBy("shard"))
+        changes = shards.applyInArrow(learn, "feature int, label int, sums float, squares float")
         merged = (F.sum(name).cast("float").alias(name) for name in _STATE)
         state = checkpoint(state.unionByName(changes).groupBy(_CELL).agg(*merged))
 
@@ -360,7 +363,8 @@ def fit_languages(
     common = [name for name in languages if sizes[name] * _CALIBRATION_SHARE >= 1]
     calibrates = (uniform("doc_id", seed=1) < _CALIBRATION_SHARE) & F.col("label").isin(common)
     n_shards = math.ceil(sum(sizes.values()) / ftrl.shard_examples)
-    examples = checkpoint(
+    tasks = max(work_partitions(docs.sparkSession), n_shards)
+    examples = _by_shard(
         without_repeats(texts.join(chosen, ["doc_id", "label"], "left_semi"), "doc_id")
         .withColumn("shard", F.pmod(F.xxhash64("doc_id"), n_shards))
         .select(
@@ -370,8 +374,10 @@ def fit_languages(
             uniform("doc_id", seed=2).alias("turn"),
             calibrates.alias("calibrates"),
             (F.array_position(F.lit(languages), F.col("label")) - 1).cast("int").alias("label"),
-        )
+        ),
+        tasks,
     )
-    weights = _train(examples.where("NOT calibrates"), idf, len(languages), ftrl, unseen_cells)
+    training = examples.where("NOT calibrates")
+    weights = _train(training, tasks, idf, len(languages), ftrl, unseen_cells)
     model = LanguageModel(languages, idf, weights)
     return replace(model, temperature=_best_temperature(examples.where("calibrates"), model))
