@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyripple.operators import signal_pairs, tec
+from skyripple.operators import channels, signal_pairs, tec
 from skyripple.plans.phase import read_chain
 from skyripple.sources.tables import read_table, read_tables
 
@@ -21,6 +21,11 @@ def tec_slip_repair_tecu(
     return tec.repair_tec(read_chain(spark, data_dir), threshold_tecu)
 
 
+def glonass_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each GLONASS satellite's channel by period, measured from its wavelength."""
+    return channels.channel_periods(read_table(spark, data_dir, "observations"))
+
+
 def tec_detrended(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fast fluctuation of TEC, from detrended phases."""
     return tec.tec_fluctuation(read_chain(spark, data_dir))
