@@ -3,6 +3,7 @@
 Both tables are plain Parquet and are only ever appended to: `rows/station=<s>/day=<d>/load=<id>`,
 and then `deliveries`, which says what each load has stored. A row counts while its delivery is the
 latest of its path there. So a load that stops midway is never seen, and can simply be repeated.
+Replaced rows keep their files; `copy_to` makes a store without them.
 """
 
 from __future__ import annotations
@@ -33,7 +34,16 @@ UNMATCHED = "unmatched"
 _LEVEL = LEVELS["lvl3"]
 _LAYOUT = ["station", DAY, "load"]
 _ROWS = f"station string, path string, arrived_at timestamp, {_LEVEL.schema}, load string"
-_DELIVERIES = f"{SCHEMAS['recordings']}, station string, days array<date>, load string"
+_DELIVERIES = f"{SCHEMAS['recordings']}, station string, days array<date>, load string, moves int"
+
+
+def _placed(deliveries: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add to each delivery the `station` that its path names, and the id of a new `load`."""
+    return deliveries.join(station_files(deliveries, stations), "file_id", "left").selectExpr(
+        *deliveries.columns,
+        f"nvl(string(station_id), '{UNMATCHED}') AS station",
+        f"'{uuid.uuid4()}' AS load",
+    )
 
 
 class StationStore:
@@ -46,13 +56,18 @@ class StationStore:
         writer = rows.to(StructType.fromDDL(schema)).write.options(**PARQUET_OPTIONS)
         writer.partitionBy(*layout).mode("append").parquet(f"{self.root}/{name}")
 
+    def _load(self, rows: DataFrame, deliveries: DataFrame) -> None:
+        gathered = rows.hint("rebalance", *_LAYOUT).sortWithinPartitions(*_LAYOUT, *PRODUCT_ORDER)
+        self._append("rows", gathered, _ROWS, *_LAYOUT)
+        self._append("deliveries", deliveries, _DELIVERIES)
+
     def deliveries(self) -> DataFrame:
         """The stored delivery of each path, with its `station` and the `days` that it covers."""
         system, folder = hadoop_path(self.spark, f"{self.root}/deliveries")
         if not system.exists(folder):
             return no_rows(self.spark, StructType.fromDDL(_DELIVERIES))
         stored = self.spark.read.schema(_DELIVERIES).parquet(f"{self.root}/deliveries")
-        return greatest_per_key(stored, ["path"], [*DELIVERY_ORDER, "load"])
+        return greatest_per_key(stored, ["path"], [*DELIVERY_ORDER, "moves", "load"])
 
     def merge(
         self,
@@ -68,21 +83,42 @@ class StationStore:
         fresh = newer_deliveries(deliveries, self.deliveries())
         if not (n_fresh := fresh.count()):
             return 0
-        placed = as_lookup(
-            fresh.join(station_files(fresh, stations), "file_id", "left").selectExpr(
-                *fresh.columns,
-                f"nvl(string(station_id), '{UNMATCHED}') AS station",
-                f"'{uuid.uuid4()}' AS load",
-            )
-        )
+        placed = as_lookup(_placed(fresh.withColumn("moves", F.lit(0)), stations))
         products = _LEVEL.derive(records_of(level0, fresh), settings).rows
         rows = checkpoint(products.join(placed, "file_id").withColumn(DAY, utc_date("minbin")))
-        gathered = rows.hint("rebalance", *_LAYOUT).sortWithinPartitions(*_LAYOUT, *PRODUCT_ORDER)
-        self._append("rows", gathered, _ROWS, *_LAYOUT)
         days = rows.groupBy("file_id").agg(F.collect_set(DAY).alias("days"))
-        self._append("deliveries", days.join(placed, "file_id", "right"), _DELIVERIES)
+        self._load(rows, days.join(placed, "file_id", "right"))
         return n_fresh
 
+    def relocate(self, stations: DataFrame) -> int:
+        """Move the recordings that a changed station table places elsewhere; returns how many.
+
+        A site often uploads before it is registered, or its position is corrected later. Products
+        do not depend on the station, so none is computed again, and only the stations that lose a
+        recording are read.
+        """
+        stored = self.deliveries().selectExpr(
+            "file_id", "path", "arrived_at", "days", "station AS was", "nvl(moves, 0) + 1 AS moves"
+        )
+        moved = as_lookup(_placed(checkpoint(stored), stations).where("station != was"))
+        if n_moved := moved.count():
+            losers = [name for (name,) in moved.select("was").distinct().collect()]
+            targets = moved.select("file_id", "station", "load")
+            self._load(self.read(losers).drop("station").join(targets, "file_id"), moved)
+        return n_moved
+
+    def copy_to(self, root: str) -> StationStore:
+        """A new store of only the current rows, with each station's day in as few files as fit.
+
+        Until something is merged into it, any Parquet reader gets exactly those from its `rows`,
+        provided that `root` was empty. This store must not be changed meanwhile.
+        """
+        copy, load = StationStore(self.spark, root), F.lit(str(uuid.uuid4()))
+        if not copy.deliveries().isEmpty():
+            raise ValueError(f"{root} already holds a store")
+        copy._load(self.read().withColumn("load", load), self.deliveries().withColumn("load", load))
+        return copy
+
     def read(
         self,
         stations: Collection[int | str] | None = None,
