@@ -15,6 +15,8 @@ from skyripple.jobs.levels import LEVELS
 from skyripple.jobs.logs import load_logs
 from skyripple.jobs.process import process, product_table
 from skyripple.jobs.product_files import export_products, load_product_files
+from skyripple.jobs.station_store import StationStore, station_days
+from skyripple.operators.channels import measured_entries
 from skyripple.operators.frequencies import PLAN_SCHEMA, FrequencyPlan
 from skyripple.operators.phase import PhaseSettings
 from skyripple.plans.catalog import all_queries
@@ -75,9 +77,17 @@ def _export(args: argparse.Namespace) -> None:
     export_products(table, args.level, args.output_root)
 
 
+def _stations(args: argparse.Namespace) -> DataFrame:
+    return build_session(args.master).read.schema(SCHEMAS["stations"]).parquet(args.stations)
+
+
 def _load_products(args: argparse.Namespace) -> None:
-    stations = build_session(args.master).read.schema(SCHEMAS["stations"]).parquet(args.stations)
-    load_product_files(stations, args.input_root, args.output_root, args.inputs or "")
+    load_product_files(_stations(args), args.input_root, args.output_root, args.inputs or "")
+
+
+def _relocate(args: argparse.Namespace) -> None:
+    n_moved = StationStore(build_session(args.master), args.store_root).relocate(_stations(args))
+    print(f"{n_moved} recordings moved")
 
 
 def _load_logs(args: argparse.Namespace) -> None:
@@ -98,6 +108,17 @@ def _select(args: argparse.Namespace) -> None:
     _deliver(select_records(spark, args.input_root, args.selection, args.columns), args.output)
 
 
+def _station(args: argparse.Namespace) -> None:
+    store = StationStore(build_session(args.master), args.store_root)
+    rows = store.read(args.ids or None, args.days)
+    _deliver(station_days(rows) if args.summary else rows, args.output)
+
+
+def _measure_channels(args: argparse.Namespace) -> None:
+    records = level0_table(build_session(args.master), args.level0_root).rows()
+    _deliver(measured_entries(records.where("datetime IS NOT NULL")), args.output)
+
+
 def _query(args: argparse.Namespace) -> None:
     _deliver(all_queries()[args.name](build_session(args.master), args.data_dir), args.output)
 
@@ -171,6 +192,22 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--redo", action="store_true", help="also those already loaded")
     command.set_defaults(run=_load_logs)
 
+    command = commands.add_parser("station", parents=[result], help="read the station store")
+    command.add_argument("store_root")
+    command.add_argument("ids", nargs="*", help="station ids or 'unmatched'; all by default")
+    command.add_argument("--days", nargs="+", help="such as 2025-03-02")
+    command.add_argument("--summary", action="store_true", help="one row per station and day")
+    command.set_defaults(run=_station)
+
+    command = commands.add_parser("relocate", help="fit the station store to changed stations")
+    command.add_argument("store_root")
+    command.add_argument("--stations", required=True, help="Parquet table of the stations")
+    command.set_defaults(run=_relocate)
+
+    command = commands.add_parser("channels", parents=[result], help="measure a frequency plan")
+    command.add_argument("level0_root", help="the output root of the convert command")
+    command.set_defaults(run=_measure_channels)
+
     command = commands.add_parser("query", parents=[result], help="run a ready-made query")
     command.add_argument("name", choices=all_queries(), metavar="name")
     command.add_argument("data_dir")

@@ -4,8 +4,20 @@ from datetime import date
 
 import pytest
 
+from skyripple.cli import main
 from skyripple.jobs.station_store import UNMATCHED, StationStore, station_days
-from tests.builders import at, column, delivery, dicts, frame, recording, series, spoil, station
+from tests.builders import (
+    at,
+    column,
+    delivery,
+    dicts,
+    frame,
+    recording,
+    series,
+    spoil,
+    station,
+    write_parquet,
+)
 
 
 def test_loads_replace_whole_recordings_and_a_station_is_read_alone(spark, tmp_path, monkeypatch):
@@ -48,3 +60,39 @@ def test_loads_replace_whole_recordings_and_a_station_is_read_alone(spark, tmp_p
     spoil(tmp_path, "rows/*/day=2025-03-0[24]/*/*.parquet")
     assert column(store.read(days=[date(2025, 3, 3), "2025-03-04"]), "prn") == ["G04"]
     assert store.read([102], ["2025-03-03"]).isEmpty()
+
+
+def test_recordings_follow_a_changed_station_table_and_a_copy_holds_only_current_rows(
+    spark, tmp_path
+):
+    contents = {n: series([1.0], svid=n) + series([1.0], svid=n, start=86400) for n in (1, 2, 3)}
+    rows = [row for n, content in contents.items() for row in recording(content, file_id=n)]
+    observations, store = frame(spark, "observations", rows), StationStore(spark, tmp_path / "old")
+    offered = [delivery(1), delivery(2, lat=30.0, name="b"), delivery(3, lat=30.0, name="b")]
+    one, both = [station(101, 10.0, 20.0)], [station(101, 10.0, 20.0), station(102, 30.0, 20.0)]
+
+    def merge(deliveries, sites):
+        sites = frame(spark, "stations", sites)
+        return store.merge(frame(spark, "recordings", deliveries), observations, sites)
+
+    def placed(rows):
+        return [(row["station"], row["prn"]) for row in dicts(rows, "prn")]
+
+    merge(offered[:2], one)
+    before = dicts(store.read().drop("station"), "prn", "minbin")
+    write_parquet(tmp_path / "stations.parquet", "stations", both)
+    main(["relocate", store.root, "--stations", f"{tmp_path}/stations.parquet"])
+    assert placed(store.read([102, UNMATCHED])) == [("102", "G02")] * 2
+    assert [store.relocate(frame(spark, "stations", sites)) for sites in (both, one)] == [0, 1]
+    assert dicts(store.read().drop("station"), "prn", "minbin") == before
+
+    # However often a recording was moved, its next delivery replaces it.
+    assert merge(offered, both) == 1
+    copy = store.copy_to(tmp_path / "new")
+    plain = spark.read.parquet(f"{copy.root}/rows")
+    assert placed(plain) == [(101, "G01")] * 2 + [(102, "G03")] * 2
+    spoil(tmp_path, "old/rows/*/*/*/*.parquet")
+    main(["station", copy.root, "102", "--days", "2025-03-03", "--output", f"{tmp_path}/read"])
+    assert placed(spark.read.parquet(f"{tmp_path}/read")) == [("102", "G03")]
+    with pytest.raises(ValueError, match="already holds"):
+        copy.copy_to(store.root)
