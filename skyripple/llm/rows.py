@@ -22,6 +22,15 @@ def row_key(identifier: str = "doc_id", content: Sequence[str] = ("text",)) -> C
     return F.struct(F.col(identifier).cast("long").alias("id"), *hashes).alias("row_key")
 
 
+def once(*columns: Column) -> Column:
+    """These named columns, computed once per row even if a later step explodes that row.
+
+    Generated code puts off a plain projection until its value is used. Behind an explosion, a
+    text's hash would so be taken again for each of its words or lines.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """`name`, changed if need be so that it clashes with no column of `rows`."""
     taken = {column.lower() for column in rows.columns}
