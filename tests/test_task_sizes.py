@@ -5,8 +5,11 @@ import re
 import pytest
 
 from skyripple.operators.observations import first_of_each_epoch
+from skyripple.operators.phase import PhaseChain
+from skyripple.operators.products import rated_sigma_phi
 from skyripple.session import TASK_ROWS
 from tests.builders import dicts, frame, recording, series
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
@@ -37,3 +40,19 @@ def test_epochs_are_dealt_by_their_number_and_never_held_together(spark, overfil
     assert shuffle_tasks(epochs) == [n_tasks] and "HashAggregate" not in plan_of(epochs)
     found = [(r["elev"], r["n_records"], r["differing"]) for r in dicts(epochs, "rec_no")]
     assert found == [(45, 2, False), (45, 2, True), (45, 2, True)] + [(45, 1, False)] * 597
+
+
+@pytest.fixture(scope="module")
+def chain(spark):
+    """Three satellites for one minute at 10 Hz."""
+    phases = {svid: [1e8 + 2.0 * n + n % svid / 100 for n in range(600)] for svid in (2, 3, 5)}
+    records = recording(*(series(own, svid) for svid, own in phases.items()))
+    return PhaseChain(frame(spark, "observations", records))
+
+
+def test_the_phase_chain_sizes_its_shuffles_by_its_samples(chain, overfill):
+    expected = rated_sigma_phi(chain, "elev", bands=(1,)).toArrow()
+    n_tasks = overfill(1800)
+    minutes = rated_sigma_phi(chain, "elev", bands=(1,))
+    assert shuffle_tasks(minutes) == shuffle_tasks(chain.clock()) == [n_tasks] * 2
+    assert_same_rows(minutes.toArrow(), expected)
