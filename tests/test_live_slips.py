@@ -7,11 +7,18 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skyripple.operators.observations import MINUTE_KEY
+from skyripple.operators.observations import MINUTE_KEY, samples_of
 from skyripple.operators.rates import profile_files
 from skyripple.operators.slips import fill_gaps, find_slips
 from skyripple.plans import sql
-from skyripple.streaming.slips import SLIP_COUNTS, PhaseTail, slips_table, start_slip_counts
+from skyripple.streaming.slips import (
+    _RECORD,
+    SLIP_COUNTS,
+    PhaseTail,
+    _packets,
+    slips_table,
+    start_slip_counts,
+)
 from tests.builders import Inbox, at, frame, recording, rough_phase, series
 from tests.comparison import assert_same_rows, run_sql
 
@@ -92,3 +99,18 @@ def test_a_silent_recording_is_judged_for_now_and_later_forgotten(spark, tmp_pat
         query = start_slip_counts(table, inbox.stream, rates, **timers)
         query.awaitTermination()
         assert (totals(table, "file_id = 1"), state_rows(query)) == (expected, n_kept)
+
+
+def test_samples_reach_the_processor_as_one_packet_per_series(spark):
+    phases = {5: [*slipping(99), 0.0], 6: slipping(100, 50)}
+    epochs = list(zip(*(series(own, svid) for svid, own in phases.items())))
+    rows = recording(*epochs) + recording(*epochs, file_id=2**62)
+    observations = frame(spark, "observations", rows)
+    rated = samples_of(observations).join(profile_files(observations), "file_id")
+    packets = _packets(rated.repartition(1)).collect()
+    assert sorted(p[:2] for p in packets) == [(n, s) for n in (1, 2**62) for s in ("G05", "G06")]
+    for packet in packets:
+        records = np.sort(np.frombuffer(packet.records, _RECORD), order="rec_no")
+        expected = [phase or np.nan for phase in phases[int(packet.prn[1:])]]
+        np.testing.assert_array_equal(records["cph1"], expected)
+        assert np.isnan(records["cph2"]).all()
