@@ -6,7 +6,7 @@ import pytest
 
 from skyripple.operators.observations import first_of_each_epoch
 from skyripple.operators.phase import PhaseChain
-from skyripple.operators.products import rated_sigma_phi
+from skyripple.operators.products import full_rate_products, rated_sigma_phi
 from skyripple.session import TASK_ROWS
 from tests.builders import dicts, frame, recording, series
 from tests.comparison import assert_same_rows
@@ -56,3 +56,12 @@ def test_the_phase_chain_sizes_its_shuffles_by_its_samples(chain, overfill):
     minutes = rated_sigma_phi(chain, "elev", bands=(1,))
     assert shuffle_tasks(minutes) == shuffle_tasks(chain.clock()) == [n_tasks] * 2
     assert_same_rows(minutes.toArrow(), expected)
+
+
+def test_full_rate_windows_share_the_sized_shuffles(chain, overfill):
+    expected = full_rate_products(chain).toArrow()
+    n_tasks = overfill(1800)
+    records = full_rate_products(chain)
+    assert shuffle_tasks(records) == [n_tasks] * 2
+    assert plan_of(records).count("Exchange hashpartitioning") == 2
+    assert_same_rows(records.toArrow(), expected)
