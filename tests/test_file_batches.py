@@ -4,8 +4,11 @@ import tracemalloc
 
 import pyarrow as pa
 
+from skyripple.session import PIECE_BYTES
 from skyripple.sources.files import each_row
 from skyripple.sources.pieces import _run_tasks
+from skyripple.sources.recordings import read_recordings
+from tests.builders import column, v325_record
 
 
 def test_small_files_leave_a_task_in_small_batches(spark):
@@ -26,3 +29,11 @@ def test_a_long_list_of_files_is_never_all_python_objects():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert in_order == len(batch) and peak < batch.nbytes / 4
+
+
+def test_binary_pieces_are_decoded_by_the_worker_that_reads_them(spark, tmp_path, set_limit):
+    (tmp_path / "log_v325.bin").write_bytes(b"".join(map(v325_record, range(100))))
+    set_limit(PIECE_BYTES, 1000)
+    records = read_recordings(spark, str(tmp_path), "v325")
+    assert records._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert column(records, "towe", "rec_no") == list(range(100))
