@@ -7,7 +7,7 @@ import pytest
 from skyripple.operators.observations import first_of_each_epoch
 from skyripple.operators.phase import PhaseChain
 from skyripple.operators.products import full_rate_products, rated_sigma_phi
-from skyripple.session import TASK_ROWS
+from skyripple.session import TASK_BYTES, TASK_ROWS
 from tests.builders import dicts, frame, recording, series
 from tests.comparison import assert_same_rows
 
@@ -65,3 +65,13 @@ def test_full_rate_windows_share_the_sized_shuffles(chain, overfill):
     assert shuffle_tasks(records) == [n_tasks] * 2
     assert plan_of(records).count("Exchange hashpartitioning") == 2
     assert_same_rows(records.toArrow(), expected)
+
+
+def test_wide_samples_get_more_tasks_for_their_sorts_by_minute(spark, chain, set_limit):
+    expected, cores = full_rate_products(chain).toArrow(), spark.sparkContext.defaultParallelism
+    # With one task per core, this leaves room for 200 bytes a sample.
+    set_limit(TASK_BYTES, 1800 * 200 // cores)
+    records = full_rate_products(chain)
+    assert shuffle_tasks(records) == [2 * cores, cores]
+    assert shuffle_tasks(chain.select("clock_term")) == [cores, cores]
+    assert_same_rows(records.toArrow(), expected)
