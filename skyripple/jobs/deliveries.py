@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyripple.jobs.convert import stored_records
 from skyripple.jobs.levels import PRODUCT_ORDER, level_named, level_of
 from skyripple.operators.phase import STANDARD, PhaseSettings
+from skyripple.operators.products import shared_seconds
 from skyripple.operators.skew import as_lookup, broadcast_if_small
 from skyripple.session import checkpoint
 from skyripple.sources.store import UnitTable, by_day, greatest_per_key
@@ -66,17 +70,29 @@ def newer_deliveries(offered: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def merge_deliveries(
-    table: UnitTable, deliveries: DataFrame, level0: Level0, settings: PhaseSettings = STANDARD
+    table: UnitTable | Sequence[UnitTable],
+    deliveries: DataFrame,
+    level0: Level0,
+    settings: PhaseSettings = STANDARD,
 ) -> int:
     """Process the deliveries that are newer than what the table holds for their path.
 
     Each replaces its recording whole. Offering a delivery again, or an older one, does nothing.
-    Returns the number of recordings that were added or replaced.
+    Several tables, such as one per level, share the full-rate work and are then written in turn.
+    Returns the number of recordings that were added or replaced in any of them.
     """
-    fresh = newer_deliveries(deliveries, table.units())
-    n_fresh = fresh.count()
-    if n_fresh:
-        products = level_of(table).derive(records_of(level0, fresh), settings).rows
+    due = []
+    for target in [table] if isinstance(table, UnitTable) else table:
+        fresh = newer_deliveries(deliveries, target.units())
+        if n_fresh := fresh.count():
+            due.append((target, fresh, n_fresh))
+    if not due:
+        return 0
+    wanted = reduce(lambda some, more: some.union(more).distinct(), (own for _, own, _ in due))
+    records = records_of(level0, wanted)
+    seconds = shared_seconds(records, settings) if len(due) > 1 else None
+    for target, fresh, n_fresh in due:
+        products = level_of(target).derive(records, settings, seconds).rows
         products = products.join(broadcast_if_small(fresh, n_fresh), "file_id")
-        table.replace(fresh, by_day(products, "minbin", *PRODUCT_ORDER))
-    return n_fresh
+        target.replace(fresh, by_day(products, "minbin", *PRODUCT_ORDER))
+    return wanted.count()

@@ -96,10 +96,10 @@ def export_product_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recording's level-2 and level-3 file, published again if it was delivered again."""
     observations, recordings = read_tables(spark, data_dir, "observations", "recordings")
     stored, published = (new_work_folder(spark, name) for name in ("delivered", "published"))
+    tables = [deliveries.delivered_table(spark, f"{stored}/{level}", level) for level in LEVELS]
     for delivered in _first_and_later(observations, recordings):
-        for level in LEVELS:
-            table = deliveries.delivered_table(spark, f"{stored}/{level}", level)
-            deliveries.merge_deliveries(table, delivered, observations)
+        deliveries.merge_deliveries(tables, delivered, observations)
+        for level, table in zip(LEVELS, tables):
             export_products(table, level, published)
     return reduce(DataFrame.union, (describe_exports(spark, level, published) for level in LEVELS))
 
